@@ -6,7 +6,9 @@ from datetime import datetime, timedelta, timezone
 
 from sensorgrid.functions.sql import quoted
 
-DAY_SECONDS = 86_400
+HOUR_SECONDS = 3_600
+DAY_SECONDS = 24 * HOUR_SECONDS
+WEEK_SECONDS = 7 * DAY_SECONDS
 
 _DATE = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _MINUTE = f"{_DATE}[T ][0-9]{{2}}:[0-9]{{2}}"
@@ -75,6 +77,12 @@ def utc_text(ts: str) -> str:
     return f"concat(replace({_wall_clock_text(f'unix_seconds({ts})')}, ' ', 'T'), 'Z')"
 
 
+def precise_utc_text(ts: str) -> str:
+    """Like :func:`utc_text`, but with the fraction if there is one, so that it reads back as the same instant."""
+    fraction = f"pmod(unix_micros({ts}), 1000000)"
+    return f"replace({utc_text(ts)}, 'Z', IF({fraction} = 0, 'Z', format_string('.%06dZ', {fraction})))"
+
+
 def local_text(ts: str, zone: str) -> str:
     """Like ``2025-07-01 03:05:00``, with any fraction cut off."""
     return _wall_clock_text(_local_seconds(ts, zone))

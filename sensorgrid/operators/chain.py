@@ -20,6 +20,26 @@ def stored_grid(slots: DataFrame, registry: DataFrame | None, settings: FillSett
     return materialize(interpolate(networked, settings), "grid")
 
 
+def resample_and_store(readings: DataFrame, registry: DataFrame | None, settings: FillSettings) -> DataFrame:
+    """Like :func:`stored_grid`, starting from readings."""
+    settings = with_measured_span(readings, settings)
+    return stored_grid(slot_means(readings, settings), registry, settings)
+
+
+def _split(grid: DataFrame, settings: FillSettings, unmeasured_too: bool) -> tuple[DataFrame, DataFrame]:
+    lacks_value = has_hole(settings, unmeasured_too)
+    return grid.where(f"NOT {lacks_value}"), grid.where(lacks_value)
+
+
+def split_and_fill_from_donors(
+    grid: DataFrame, settings: FillSettings, donors: DataFrame | None = None, unmeasured_too: bool = False
+) -> tuple[DataFrame, DataFrame]:
+    """Tier 2 on a stored grid. Returns the rows that lacked nothing, and the others with their fills."""
+    complete, holed = _split(grid, settings, unmeasured_too)
+    fills = donor_fills(grid, find_donors(grid, settings) if donors is None else donors, settings)
+    return complete, materialize(merge_fills(holed, fills, settings), "donor-filled")
+
+
 def fill_slots(
     slots: DataFrame,
     registry: DataFrame | None,
@@ -37,13 +57,13 @@ def fill_slots(
         donors: Donor pairs to use in place of the grid's own, as from ``find_donors``.
         medians: Medians to use in place of the grid's own, as from ``hourly_medians``.
     """
-    registry = registry if donors is not None or settings.donors_possible else None
     grid = stored_grid(slots, registry, settings)
-    fillable = has_hole(settings, include_unmeasured=medians is not None)
-    complete, holed = grid.where(f"NOT {fillable}"), grid.where(fillable)
-    if registry is not None:
-        fills = donor_fills(grid, find_donors(grid, settings) if donors is None else donors, settings)
-        holed = materialize(merge_fills(holed, fills, settings), "donor-filled")
+    # Medians from elsewhere can fill even a metric that has no value in this grid.
+    unmeasured_too = medians is not None
+    if registry is not None and (donors is not None or settings.donors_possible):
+        complete, holed = split_and_fill_from_donors(grid, settings, donors, unmeasured_too)
+    else:
+        complete, holed = _split(grid, settings, unmeasured_too)
     if medians is None:
         medians = hourly_medians(complete.unionByName(holed), settings, needed_by=holed)
     return mark_outages(complete.unionByName(fill_from_medians(holed, medians, settings)), settings)

@@ -15,6 +15,7 @@ from sensorgrid.operators.gaps import donors_may_fill, list_gaps
 from sensorgrid.operators.networks import time_axis, with_axis_run
 from sensorgrid.operators.ordered import each_between
 from sensorgrid.operators.provenance import RAW, SPATIAL
+from sensorgrid.operators.shape import of_metric
 from sensorgrid.operators.tiles import donor_sums, merge_moments, period_moments
 from sensorgrid.settings import FillSettings
 
@@ -30,7 +31,7 @@ def with_correlation(moments: DataFrame, settings: FillSettings, flat_within: fl
 
 def correlations(grid: DataFrame, settings: FillSettings) -> DataFrame:
     """Per metric and ordered pair of one city's sensors that share a slot: their moments and ``r``."""
-    pairs = with_correlation(merge_moments(period_moments(grid, settings), settings), settings)
+    pairs = with_correlation(merge_moments(period_moments(grid, settings)), settings)
 
     def seen_from(own: str, other: str) -> str:
         return f"{own}, {other}, {own}_mean, {other}_mean, {own}_squares, {other}_squares"
@@ -54,13 +55,13 @@ def find_donors(grid: DataFrame, settings: FillSettings) -> DataFrame:
     return select_donors(correlations(grid, settings), settings)
 
 
-def eligible_gaps(grid: DataFrame, settings: FillSettings, axis: DataFrame | None = None) -> DataFrame:
+def eligible_gaps(grid: DataFrame, settings: FillSettings) -> DataFrame:
     """The gaps whose length on the city's time axis is one for donors.
 
     A city-wide blackout adds nothing to a gap, while axis slots beyond the sensor's own span do.
     """
     gaps = list_gaps(grid.where("city IS NOT NULL"), settings, keep=["city", "panels"])
-    measured = with_axis_run(gaps, time_axis(grid, settings) if axis is None else axis, settings)
+    measured = with_axis_run(gaps, time_axis(grid, settings), settings)
     return measured.where(donors_may_fill("run_slots", settings))
 
 
@@ -72,17 +73,16 @@ def donor_fills(grid: DataFrame, donors: DataFrame, settings: FillSettings) -> D
 
 def lookup_donor_values(cells: DataFrame, donors: DataFrame, grid: DataFrame, settings: FillSettings) -> DataFrame:
     """Repeats each cell for every donor that has a value in its slot, with that value and the pair's ``r``."""
-
-    def of_metric(suffix: str) -> str:
-        return f"CASE metric {' '.join(f'WHEN {metric!r} THEN {metric}{suffix}' for metric in settings.metrics)} END"
-
     target = [*settings.series_key, "metric"]
     outcomes = [f"{metric}_outcome" for metric in settings.metrics]
     supply = grid.selectExpr(*settings.scope, "sensor AS donor", "slot", *settings.metrics, *outcomes)
     return (
         cells.join(donors.select(*target, "donor", "r"), target)
         .join(supply, [*settings.scope, "donor", "slot"])
-        .select(*cells.columns, "donor", "r", *named(donor_value=of_metric(""), donor_observed=f"{of_metric('_outcome')} = {RAW}"))
+        .select(*cells.columns, "donor", "r", *named(
+            donor_value=of_metric("{m}", settings.metrics),
+            donor_observed=f"{of_metric('{m}_outcome', settings.metrics)} = {RAW}",
+        ))
         .where("donor_value IS NOT NULL")
     )
 

@@ -29,6 +29,13 @@ def has_hole(settings: FillSettings, include_unmeasured: bool = False) -> str:
     )
 
 
+def measured_series(grid: DataFrame, settings: FillSettings, keep: Sequence[str] = ()) -> DataFrame:
+    """One row per sensor and ``metric`` that has a value somewhere. Each sensor's first row tells."""
+    return per_metric(
+        grid.where("slot = first_slot"), settings.metrics, [*settings.series_key, *keep], where=f"NOT {never_measured('{m}')}"
+    )
+
+
 def list_gaps(grid: DataFrame, settings: FillSettings, keep: Sequence[str] = ()) -> DataFrame:
     """One row per sensor, metric and run of nulls, from ``gap_first`` to ``gap_last``.
 

@@ -51,6 +51,11 @@ def usable(readings: DataFrame, settings: FillSettings = DEFAULTS) -> DataFrame:
     return readings.where(HAS_KEY).withColumns(columns(cleaned, slot=bucket("ts", settings.slot_seconds)))
 
 
+def signs_of_life(readings: DataFrame, settings: FillSettings = DEFAULTS) -> DataFrame:
+    """The sensor, time and slot of each reading that has at least one finite metric."""
+    return usable(readings, settings).where(has_value(settings)).select("sensor", "ts", "slot")
+
+
 def with_measured_span(readings: DataFrame, settings: FillSettings = DEFAULTS) -> FillSettings:
     """The settings with ``scope_minutes`` taken from the data, at the cost of one scan of ``ts``.
 

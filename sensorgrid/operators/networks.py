@@ -8,6 +8,7 @@ slot's position on it is a bit count, not a sort of all slots.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from sensorgrid.functions.sql import named
 from sensorgrid.operators.ordered import each_between
@@ -20,6 +21,14 @@ def sensor_cities(registry: DataFrame) -> DataFrame:
     return registry.where("city IS NOT NULL").select("sensor", "city")
 
 
+def in_place(rows: DataFrame, city: str | None, country: str | None) -> DataFrame:
+    """The rows of one city and country. None means any."""
+    for column, wanted in (("city", city), ("country", country)):
+        if wanted is not None:
+            rows = rows.where(F.col(column) == wanted)
+    return rows
+
+
 def with_network(rows: DataFrame, registry: DataFrame, settings: FillSettings) -> DataFrame:
     """Adds each sensor's ``city`` and the number of ``panels`` that the city's sensors are split into.
 

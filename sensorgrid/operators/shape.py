@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from sensorgrid.functions.numbers import finite, whole_number
 from sensorgrid.functions.sql import any_of, named
@@ -23,6 +23,8 @@ _CSV_NAMES = {
     "o3": "O3", "so2": "SO2", "co": "CO", "nox": "NOX", "tsp": "TSP", "voc": "VOC",
 }
 
+WEEKDAY_AND_HOUR = ("int(week_hour div 24) AS local_weekday", "week_hour % 24 AS local_hour")
+
 
 def reading_types(metrics: Sequence[str]) -> dict[str, str]:
     """The columns of a table of readings, in order, with their types."""
@@ -60,6 +62,11 @@ def slot_start(settings: FillSettings, slot: str = "slot") -> str:
     return bucket_start(slot, settings.slot_seconds)
 
 
+def run_columns(first: str, last: str, settings: FillSettings) -> list[Column]:
+    """How reports show a run of slots: the starts of its first and last slots, and its length."""
+    return named(first_ts=slot_start(settings, first), last_ts=slot_start(settings, last), slots=f"({last}) - ({first}) + 1")
+
+
 def publish(grid: DataFrame, settings: FillSettings, keep: Sequence[str] = ()) -> DataFrame:
     """A working grid in the published layout: time, metadata, metrics, label and UTC text."""
     ts = slot_start(settings)
@@ -72,6 +79,17 @@ def publish_values(grid: DataFrame, settings: FillSettings) -> DataFrame:
     return publish(grid, settings).select("sensor", "ts", *settings.metrics, "data_source")
 
 
+def for_each_metric(templates: Mapping[str, str], metrics: Sequence[str]) -> dict[str, str]:
+    """Each template once per metric, under the name ``<metric>_<name>`` and with ``{m}`` as the metric."""
+    return {f"{metric}_{name}": text.replace("{m}", metric) for metric in metrics for name, text in templates.items()}
+
+
+def of_metric(template: str, metrics: Sequence[str]) -> str:
+    """The template's value for the metric that a row names in its column ``metric``."""
+    cases = " ".join(f"WHEN '{metric}' THEN {template.replace('{m}', metric)}" for metric in metrics)
+    return f"CASE metric {cases} END"
+
+
 def per_metric(
     rows: DataFrame, metrics: Sequence[str], keep: Sequence[str], where: str | None = None, **fields: str
 ) -> DataFrame:

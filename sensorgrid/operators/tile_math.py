@@ -39,8 +39,7 @@ def pair_moments(rows: pa.Table, metrics: Sequence[str], schema: pa.Schema) -> p
     """Means and centred second moments, over shared slots, of the sensor pairs that this tile owns."""
     tile = _Matrices(rows)
     panel = rows["panel"].to_numpy()[tile.first_rows]
-    same_panel_tile = rows["low_panel"][0] == rows["high_panel"][0]
-    owned = np.triu((panel[:, None] != panel[None, :]) | same_panel_tile, 1)
+    owned = _owned_pairs(panel, rows)
     parts = []
     for metric in metrics:
         sensor, donor, moments = _moments(tile.of(metric), owned)
@@ -51,6 +50,12 @@ def pair_moments(rows: pa.Table, metrics: Sequence[str], schema: pa.Schema) -> p
     return pa.concat_tables(parts)
 
 
+def _owned_pairs(panel: np.ndarray, rows: pa.Table) -> np.ndarray:
+    """A tile of two panels owns the pairs across them; a tile of one panel, those within it."""
+    one_panel = rows["low_panel"][0] == rows["high_panel"][0]
+    return np.triu((panel[:, None] != panel[None, :]) | one_panel, 1)
+
+
 def _moments(values: np.ndarray, owned: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     known = ~np.isnan(values)
     mask = known.astype(float)
@@ -71,12 +76,15 @@ def _moments(values: np.ndarray, owned: np.ndarray) -> tuple[np.ndarray, np.ndar
     doubtful = (x_squares <= _TRUSTED_SHARE * squares[x, y] + floor) | (y_squares <= _TRUSTED_SHARE * squares[y, x] + floor)
     for pair in np.flatnonzero(doubtful):
         both = known[x[pair]] & known[y[pair]]
-        a, b = values[x[pair], both], values[y[pair], both]
-        da, db = a - a.mean(), b - b.mean()
-        moments[1:, pair] = a.mean(), b.mean(), da @ da, db @ db, da @ db, a.min(), a.max(), b.min(), b.max()
+        moments[:, pair] = _direct_moments(values[x[pair], both], values[y[pair], both])
     return x, y, moments
 
 
+def _direct_moments(a: np.ndarray, b: np.ndarray) -> tuple:
+    da, db = a - a.mean(), b - b.mean()
+    return len(a), a.mean(), b.mean(), da @ da, db @ db, da @ db, a.min(), a.max(), b.min(), b.max()
+
+
 def donor_sums(spans: pa.Table, rows: pa.Table, schema: pa.Schema) -> pa.Table:
     """For each slot of each span, sums over those of its ``donors`` that have a value there."""
     if spans.num_rows == 0 or rows.num_rows == 0:
@@ -114,3 +122,60 @@ def donor_sums(spans: pa.Table, rows: pa.Table, schema: pa.Schema) -> pa.Table:
     echoed = spans.drop_columns("donors").take(np.concatenate(span_of)[found])
     fields = dict(zip(SUMS, totals[:, found]), slot=np.concatenate(slot_of)[found])
     return pa.table({name: fields[name] if name in fields else echoed[name] for name in schema.names}, schema=schema)
+
+
+def _unpack(lists: pa.ListArray, width: int) -> np.ndarray:
+    """Lists of ``place`` and ``value`` as the rows of a matrix, with NaN in the other places."""
+    matrix = np.full((len(lists), width), np.nan)
+    points = lists.flatten()
+    row = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
+    matrix[row, points.field("place").to_numpy()] = points.field("value").to_numpy()
+    return matrix
+
+
+def coarse_curves(series: pa.ListArray, step: int) -> pa.ListArray:
+    """Each series averaged over ``step`` places at a time."""
+    points = series.flatten()
+    row = np.repeat(np.arange(len(series)), series.value_lengths().to_numpy())
+    cells, cell = np.unique((row << 32) + points.field("place").to_numpy() // step, return_inverse=True)
+    means = np.bincount(cell, weights=points.field("value").to_numpy()) / np.bincount(cell)
+    coarse = pa.StructArray.from_arrays([cells.astype(np.int32), means], names=["place", "value"])
+    return pa.ListArray.from_arrays(np.searchsorted(cells >> 32, np.arange(len(series) + 1)).astype(np.int32), coarse)
+
+
+def curve_buckets(curves: pa.ListArray, width: int, tables: int, digits: int, directions: int) -> pa.ListArray:
+    """Per curve, one bucket in each hash table. A digit is the random direction that the curve is closest to."""
+    values = _unpack(curves, width)
+    centred = values - np.nanmedian(values, axis=1, keepdims=True)
+    limit = 4 * np.nanmean(np.abs(centred), axis=1, keepdims=True)
+    tamed = np.clip(centred, -limit, limit)
+    tamed = np.nan_to_num(tamed - np.nanmean(tamed, axis=1, keepdims=True))
+    buckets = np.zeros((len(values), tables), dtype=np.int64)
+    random = np.random.default_rng(0)
+    for table in range(tables):
+        for _ in range(digits):
+            along = tamed @ random.standard_normal((width, directions))
+            buckets[:, table] = buckets[:, table] * 2 * directions + np.hstack([along, -along]).argmax(axis=1)
+    return pa.ListArray.from_arrays(np.arange(len(values) + 1, dtype=np.int32) * tables, buckets.ravel())
+
+
+def alike_curves(rows: pa.Table, width: int, least_r: float) -> pa.Table:
+    """The tile's pairs from different networks whose curves correlate by at least ``least_r``."""
+    sensor, network = rows["sensor"].to_numpy(), rows["network"].to_numpy()
+    owned = _owned_pairs(rows["panel"].to_numpy(), rows) & (network[:, None] != network[None, :])
+    x, y, moments = _moments(_unpack(rows["curve"].combine_chunks(), width), owned)
+    found = dict(zip(MOMENTS, moments))
+    alike = found["products"] > least_r * np.sqrt(found["sensor_squares"] * found["donor_squares"])
+    ends = np.sort([sensor[x[alike]], sensor[y[alike]]], axis=0)
+    return pa.table({"sensor": ends[0], "donor": ends[1]})
+
+
+def listed_moments(own: pa.ListArray, other: pa.ListArray, width: int) -> pa.StructArray:
+    """The moments of each row's two series; null where they share no slot."""
+    moments = np.zeros((len(own), len(MOMENTS)))
+    for row in range(len(own)):
+        a, b = _unpack(own.slice(row, 1), width)[0], _unpack(other.slice(row, 1), width)[0]
+        both = ~np.isnan(a + b)
+        if both.any():
+            moments[row] = _direct_moments(a[both], b[both])
+    return pa.StructArray.from_arrays(list(moments.T), names=MOMENTS, mask=pa.array(moments[:, 0] == 0))

@@ -21,6 +21,9 @@ from sensorgrid.operators.ordered import each_between
 from sensorgrid.runtime import shipped
 from sensorgrid.settings import FillSettings
 
+# With these columns, a row that is repeated for each ``other_panel`` reaches every tile of its own panel.
+PANEL_PAIR = {"low_panel": "least(panel, other_panel)", "high_panel": "greatest(panel, other_panel)"}
+
 
 def _panel(sensor: str) -> str:
     return f"int(pmod(xxhash64({sensor}), panels))"
@@ -30,12 +33,16 @@ def _period(slot: str, settings: FillSettings) -> str:
     return f"floor({slot} / {settings.tile_slots}D)"
 
 
+def meet_panels(rows: DataFrame) -> DataFrame:
+    """Gives each sensor's rows its ``panel``, and repeats them for every ``other_panel`` of its ``panels``."""
+    return rows.select("*", *named(panel=_panel("sensor"), other_panel="explode(sequence(0, panels - 1))"))
+
+
 def _tile_rows(grid: DataFrame, settings: FillSettings) -> DataFrame:
     """Each row that has a value, once for every panel of its city that it must meet."""
-    return grid.where(f"city IS NOT NULL AND {has_value(settings)}").select(
-        *settings.network_key, "panels", "sensor", "slot", *settings.metrics,
-        *named(period=_period("slot", settings), panel=_panel("sensor"), other_panel="explode(sequence(0, panels - 1))"),
-    )
+    return meet_panels(grid.where(f"city IS NOT NULL AND {has_value(settings)}").select(
+        *settings.network_key, "panels", "sensor", "slot", *settings.metrics, *named(period=_period("slot", settings))
+    ))
 
 
 def _schema(source: DataFrame, copied: Sequence[str], added: dict) -> StructType:
@@ -50,18 +57,16 @@ def period_moments(grid: DataFrame, settings: FillSettings) -> DataFrame:
     clearly varies has infinite ``_low`` and ``_high`` bounds; only near-constant ones get exact ones.
     """
     key = [*settings.network_key, "panels", "period"]
-    rows = _tile_rows(grid, settings).select(
-        "*", *named(low_panel="least(panel, other_panel)", high_panel="greatest(panel, other_panel)")
-    ).drop("other_panel")
+    rows = _tile_rows(grid, settings).select("*", *named(PANEL_PAIR)).drop("other_panel")
     added = {"metric": StringType(), "sensor": LongType(), "donor": LongType()}
     schema = _schema(rows, key, added | dict.fromkeys(tile_math.MOMENTS, DoubleType()))
     compute, metrics, layout = shipped(tile_math.pair_moments), settings.metrics, to_arrow_schema(schema)
     return rows.groupBy(*key, "low_panel", "high_panel").applyInArrow(lambda tile: compute(tile, metrics, layout), schema)
 
 
-def merge_moments(moments: DataFrame, settings: FillSettings) -> DataFrame:
+def merge_moments(moments: DataFrame) -> DataFrame:
     """Joins the periods of each pair. They are re-centred first, which stays exact where raw sums would cancel."""
-    pair = [*settings.network_key, "panels", "metric", "sensor", "donor"]
+    pair = [name for name in moments.columns if name not in ("period", *tile_math.MOMENTS)]
     whole = f"OVER (PARTITION BY {', '.join(pair)})"
     shifts, merged = {}, {"shared_slots": "bigint(sum(shared_slots))"}
     for side in ("sensor", "donor"):
@@ -75,8 +80,8 @@ def merge_moments(moments: DataFrame, settings: FillSettings) -> DataFrame:
     return moments.select("*", *named(shifts)).groupBy(*pair).agg(*named(merged))
 
 
-def donor_sums(grid: DataFrame, spans: DataFrame, donors: DataFrame, settings: FillSettings) -> DataFrame:
-    """Per slot of each span in which a donor has a value: sums over those donors.
+def panel_sums(grid: DataFrame, spans: DataFrame, donors: DataFrame, settings: FillSettings) -> DataFrame:
+    """Per slot of each span and panel of donors: sums over the donors that have a value there, if any has.
 
     Args:
         grid: The donors' values, with the columns of ``with_network``.
@@ -87,21 +92,29 @@ def donor_sums(grid: DataFrame, spans: DataFrame, donors: DataFrame, settings: F
         The span, the ``slot``, ``donor_count``, ``best_r``, ``weight_sum`` (of r), ``weighted_sum``
         (of r times the value) and ``calibrated_sum`` (of r times the value on the sensor's own scale).
     """
-    span = [*settings.network_key, "sensor", "metric", "gap_first", "gap_last"]
     target = [*settings.series_key, "metric"]
+    span = [*target, "gap_first", "gap_last"]
     donor_lists = donors.groupBy(*target, *named(panel=_panel("donor"))).agg(
         *named(donors=f"collect_list(struct({', '.join(tile_math.DONOR_TERMS)}))")
     )
     requests = each_between(
-        spans.select(*span, *named(other_panel=_panel("sensor"))).join(donor_lists, target),
+        spans.select(*span, "city", *named(other_panel=_panel("sensor"))).join(donor_lists, target),
         _period("gap_first", settings), _period("gap_last", settings), "period",
     )
     tile = [*settings.network_key, "period", "panel", "other_panel"]
     schema = _schema(requests, span, {"slot": LongType()} | dict.fromkeys(tile_math.SUMS, DoubleType()))
     compute, layout = shipped(tile_math.donor_sums), to_arrow_schema(schema)
     supply = _tile_rows(grid, settings).drop("panels")
-    partial = requests.groupBy(*tile).cogroup(supply.toDF(*supply.columns).groupBy(*tile)).applyInArrow(
+    return requests.groupBy(*tile).cogroup(supply.toDF(*supply.columns).groupBy(*tile)).applyInArrow(
         lambda wanted, rows: compute(wanted, rows, layout), schema
     )
+
+
+def donor_sums(grid: DataFrame, spans: DataFrame, donors: DataFrame, settings: FillSettings) -> DataFrame:
+    """Like :func:`panel_sums`, with all panels added up: one row per span and slot."""
     totals = {name: f"sum({name})" for name in ("weight_sum", "weighted_sum", "calibrated_sum")}
-    return partial.groupBy(*span, "slot").agg(*named(totals, donor_count="int(sum(donor_count))", best_r="max(best_r)"))
+    return (
+        panel_sums(grid, spans, donors, settings)
+        .groupBy(*settings.series_key, "metric", "gap_first", "gap_last", "slot")
+        .agg(*named(totals, donor_count="int(sum(donor_count))", best_r="max(best_r)"))
+    )

@@ -25,17 +25,21 @@ def archive_table(
     return KeyedTable(spark, path, {**grid_types(settings.metrics), **(extra or {})}, SLOT_KEY, folders)
 
 
-def append_to_archive(rows: DataFrame, path: str, settings: FillSettings = DEFAULTS) -> None:
-    """Adds grid rows as new, time-ordered files. Nothing is read or rewritten, so slots may repeat."""
+def write_by_month(rows: DataFrame, path: str, zone: str, mode: str) -> None:
+    """Writes rows that may repeat a slot as time-ordered files. An oversized sensor month is split over tasks."""
     (
-        conform(rows, grid_types(settings.metrics))
-        .select("*", *named(local_month=local_month("ts", settings.zone)))
+        rows.select("*", *named(local_month=local_month("ts", zone)))
         .hint("rebalance", "sensor", "local_month")
         .sortWithinPartitions("sensor", "local_month", "ts")
-        .write.mode("append").partitionBy("sensor", "local_month").parquet(path)
+        .write.mode(mode).partitionBy("sensor", "local_month").parquet(path)
     )
 
 
+def append_to_archive(rows: DataFrame, path: str, settings: FillSettings = DEFAULTS) -> None:
+    """Adds grid rows as new files, always in the same layout. Nothing is read or rewritten, so slots may repeat."""
+    write_by_month(conform(rows, grid_types(settings.metrics)), path, settings.zone, mode="append")
+
+
 def read_appended(spark: SparkSession, path: str, settings: FillSettings = DEFAULTS) -> DataFrame:
     """Every row of an append-only archive, with its ``local_month``."""
     types = {**grid_types(settings.metrics), "local_month": "string"}

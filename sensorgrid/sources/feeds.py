@@ -15,15 +15,21 @@ from sensorgrid.sources.stations import station_readings, station_status
 DEVICE, STATION = "device", "station"
 PAYLOAD_STATUSES = ("ok", "empty", "corrupt", "failed")
 
+# These feeds send no metadata. All that is known of a sensor's place comes from the registry.
+_LOCATION = ("sensor", "sensor AS location_id", "country AS location_country")
+
 
 def attach_registry(readings: DataFrame, registry: DataFrame, feed: str, keep: Sequence[str] = ()) -> DataFrame:
     """One feed's readings in the extended layout, once for each sensor registered under their ``device_key``."""
-    routes = registry.where(F.col("feed") == feed).selectExpr(
-        "device_key", "sensor", "sensor AS location_id", "country AS location_country"
-    )
+    routes = registry.where(F.col("feed") == feed).selectExpr("device_key", *_LOCATION)
     return conform(readings.join(routes, "device_key"), reading_types(EXTENDED_METRICS), keep)
 
 
+def with_location(slots: DataFrame, registry: DataFrame) -> DataFrame:
+    """Adds these feeds' metadata to slot means. It never changes, so it need not be searched for in each slot."""
+    return slots.join(registry.selectExpr(*_LOCATION), "sensor", "left")
+
+
 def unified_readings(devices: DataFrame, stations: DataFrame, registry: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     """The readings of both payload tables as one table with 16 metrics."""
     return attach_registry(device_readings(devices), registry, DEVICE).unionByName(
@@ -36,6 +42,11 @@ def both_feeds(devices: DataFrame, stations: DataFrame) -> DataFrame:
     return devices.withColumn("feed", F.lit(DEVICE)).unionByName(stations.withColumn("feed", F.lit(STATION)))
 
 
+def split_feeds(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Undoes :func:`both_feeds`."""
+    return rows.where(F.col("feed") == DEVICE).drop("feed"), rows.where(F.col("feed") == STATION).drop("feed")
+
+
 def payload_status(devices: DataFrame, stations: DataFrame) -> DataFrame:
     """Every payload of both feeds with its ``feed``, ``status`` and ``entry_count``."""
     return both_feeds(device_status(devices), station_status(stations))
