@@ -21,13 +21,14 @@ from sensorgrid.operators.networks import sensor_cities
 from sensorgrid.operators.ordered import along, each_between, following
 from sensorgrid.operators.realign import recover_lines
 from sensorgrid.operators.shape import grid_types
-from sensorgrid.plans.filling import fill_readings, readings_and_registry
+from sensorgrid.plans.filling import fill_readings
 from sensorgrid.runtime import exists, materialize, output_folder, run_together, store
 from sensorgrid.settings import CORE, DEFAULTS, WINDOWS, FillSettings, IngestWindows
 from sensorgrid.sinks import csv_files
 from sensorgrid.sinks.archive import append_to_archive, archive_table, read_appended, write_by_month
 from sensorgrid.sinks.reports import count_by, report
 from sensorgrid.sources.monthly_files import monthly_lines
+from sensorgrid.sources.inputs import readings_and_registry
 from sensorgrid.sources.tables import read_bodies, read_table
 
 

@@ -15,9 +15,9 @@ from sensorgrid.operators.grid import has_value, interpolate, slot_means, with_m
 from sensorgrid.operators.networks import axis_slots_between, time_axis, with_axis_run, with_network
 from sensorgrid.operators.shape import per_metric, slot_start
 from sensorgrid.operators.tiles import donor_sums
-from sensorgrid.plans.filling import readings_and_registry
 from sensorgrid.runtime import materialize, output_folder, run_together, store
 from sensorgrid.settings import DEFAULTS, FillSettings
+from sensorgrid.sources.inputs import readings_and_registry
 
 
 def _stored_grid(spark: SparkSession, tables: str, settings: FillSettings) -> DataFrame:

@@ -15,10 +15,10 @@ from sensorgrid.operators.networks import with_network
 from sensorgrid.operators.ordered import along
 from sensorgrid.operators.shape import for_each_metric, per_metric, publish_values, slot_start
 from sensorgrid.operators.tiles import panel_sums
-from sensorgrid.plans.grids import read_readings
 from sensorgrid.plans.ingest import ProfileRun
 from sensorgrid.runtime import materialize, run_together
 from sensorgrid.settings import CORE, DEFAULTS, WINDOWS, FillSettings, IngestWindows
+from sensorgrid.sources.inputs import read_readings
 from sensorgrid.sources.tables import read_bodies, read_table
 
 # Two values closer than this count as the same.

@@ -11,13 +11,14 @@ from sensorgrid.functions.times import HOUR_SECONDS, bucket, bucket_start, micro
 from sensorgrid.operators.grid import HAS_KEY
 from sensorgrid.operators.networks import sensor_cities
 from sensorgrid.operators.shape import for_each_metric, per_metric
-from sensorgrid.plans.feeds import read_admitted, scan_station_csv, unify_feeds
+from sensorgrid.plans.feeds import scan_station_csv, unify_feeds
 from sensorgrid.runtime import materialize
 from sensorgrid.settings import CORE_METRICS, DEFAULTS, WINDOWS, FillSettings, IngestWindows
 from sensorgrid.sources import records
 from sensorgrid.sources.csv_bodies import split_bodies
 from sensorgrid.sources.json_bodies import length_of
 from sensorgrid.sources.stations import STATION_HEADERS, TIME_HEADER
+from sensorgrid.sources.inputs import read_admitted
 from sensorgrid.sources.tables import read_bodies, read_table
 
 

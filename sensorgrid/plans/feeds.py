@@ -14,20 +14,10 @@ from sensorgrid.settings import CORE_METRICS, DEFAULTS, METADATA_TYPES, WINDOWS,
 from sensorgrid.sinks.quarantine import set_payloads_aside
 from sensorgrid.sinks.reports import count_by, report
 from sensorgrid.sources import devices, feeds, records, stations
+from sensorgrid.sources.inputs import read_payloads
 from sensorgrid.sources.tables import read_bodies, read_table
 
 
-def read_payloads(spark: SparkSession, tables: str) -> tuple[DataFrame, DataFrame]:
-    """The device payloads and the station payloads."""
-    return read_bodies(spark, tables, "device_payloads"), read_bodies(spark, tables, "station_payloads")
-
-
-def read_admitted(spark: SparkSession, tables: str, windows: IngestWindows = WINDOWS) -> DataFrame:
-    """The record feed's readings that the core jobs work on."""
-    pages, registry = read_bodies(spark, tables, "record_pages"), read_table(spark, tables, "sensor_registry")
-    return records.admitted_records(pages, registry, windows)
-
-
 def scan_record_pages(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """One typed row per record of the record feed. Pages that cannot be read are listed and counted."""
     folder = output_folder(spark, output)

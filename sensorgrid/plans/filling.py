@@ -20,13 +20,10 @@ from sensorgrid.operators.tile_math import DONOR_TERMS
 from sensorgrid.runtime import materialize, output_folder, run_together, store
 from sensorgrid.settings import DEFAULTS, FillSettings
 from sensorgrid.sinks.reports import report
+from sensorgrid.sources.inputs import readings_and_registry
 from sensorgrid.sources.tables import read_table
 
 
-def readings_and_registry(spark: SparkSession, tables: str) -> tuple[DataFrame, DataFrame]:
-    return read_table(spark, tables, "readings"), read_table(spark, tables, "sensor_registry")
-
-
 def fill_readings(spark: SparkSession, tables: str, *, settings: FillSettings = DEFAULTS) -> DataFrame:
     """All four tiers over the whole history: a regular, gap-filled, labelled grid per sensor."""
     return fill_gaps(*readings_and_registry(spark, tables), settings)

@@ -16,9 +16,9 @@ from sensorgrid.operators.ordered import along, closing, following, numbered, op
 from sensorgrid.operators.provenance import RAW
 from sensorgrid.operators.shape import for_each_metric, of_metric, per_metric, run_columns, slot_start
 from sensorgrid.plans.feeds import clean_records, unify_feeds
-from sensorgrid.plans.grids import read_readings
 from sensorgrid.runtime import materialize
 from sensorgrid.settings import CORE_METRICS, DEFAULTS, EXTENDED_METRICS, FillSettings
+from sensorgrid.sources.inputs import read_readings
 from sensorgrid.sources.tables import read_table
 
 

@@ -14,15 +14,10 @@ from sensorgrid.operators.shape import WEEKDAY_AND_HOUR, per_metric, publish, pu
 from sensorgrid.runtime import run_together
 from sensorgrid.settings import DEFAULTS, FillSettings
 from sensorgrid.sinks.reports import report
+from sensorgrid.sources.inputs import read_readings
 from sensorgrid.sources.tables import read_table
 
 
-def read_readings(spark: SparkSession, tables: str, settings: FillSettings) -> tuple[DataFrame, FillSettings]:
-    """The flat readings, and the settings with the time that they span."""
-    readings = read_table(spark, tables, "readings")
-    return readings, grid.with_measured_span(readings, settings)
-
-
 def _slot_rows(slots: DataFrame, settings: FillSettings, *counts: str) -> DataFrame:
     return slots.select(
         "sensor", *named(ts=slot_start(settings)), *counts, *named(has_raw=grid.has_value(settings)),

@@ -19,7 +19,6 @@ from sensorgrid.operators.merge import SLOT_KEY, best_row
 from sensorgrid.operators.networks import in_place
 from sensorgrid.operators.provenance import count_outcomes
 from sensorgrid.operators.shape import grid_types, publish
-from sensorgrid.plans.feeds import read_payloads
 from sensorgrid.runtime import materialize, output_folder, run_together
 from sensorgrid.settings import CORE, DEFAULTS, EXTENDED, WINDOWS, FillSettings, IngestWindows, Profile
 from sensorgrid.sinks.archive import BATCH_TYPES, archive_table
@@ -28,6 +27,7 @@ from sensorgrid.sinks.keyed_table import KeyedTable
 from sensorgrid.sinks.quarantine import set_payloads_aside, set_records_aside
 from sensorgrid.sinks.reports import count_by, report
 from sensorgrid.sources import feeds, records
+from sensorgrid.sources.inputs import read_payloads
 from sensorgrid.sources.tables import read_bodies, read_table
 
 

@@ -19,7 +19,12 @@ _open_scope: contextvars.ContextVar[str | None] = contextvars.ContextVar("scratc
 
 def build_session(name: str = "sensorgrid", options: dict[str, str] | None = None) -> SparkSession:
     """A session with the web page off. Any other session works as well: no job depends on its zone."""
-    defaults = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
+    defaults = {
+        "spark.sql.session.timeZone": "UTC",
+        "spark.ui.enabled": "false",
+        # One run of the chain generates more classes than the default cache holds, so a stream would recompile them all.
+        "spark.sql.codegen.cache.maxEntries": "2000",
+    }
     return SparkSession.builder.appName(name).config(map={**defaults, **(options or {})}).getOrCreate()
 
 
