@@ -32,6 +32,11 @@ def whole_number(text: str) -> str:
     return f"coalesce(try_cast({text} AS bigint), IF({exact} = floor({exact}), try_cast({exact} AS bigint), NULL))"
 
 
+def median_of_sorted(values: str) -> str:
+    """The middle of a sorted array, or the mean of its two middle values; null if it is empty."""
+    return f"((get({values}, int((size({values}) - 1) div 2)) + get({values}, int(size({values}) div 2))) / 2)"
+
+
 def round_half_even(number: str, digits: int) -> str:
     """Rounds halves to the even digit, where a half is anything within 1e-9 of one.
 

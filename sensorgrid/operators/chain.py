@@ -4,20 +4,28 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from sensorgrid.functions.sql import named
 from sensorgrid.operators.climatology import fill_from_medians, hourly_medians, mark_outages
-from sensorgrid.operators.donors import donor_fills, find_donors, merge_fills
+from sensorgrid.operators.donors import donor_fills, eligible_gaps, find_donors, merge_fills
 from sensorgrid.operators.gaps import has_hole
 from sensorgrid.operators.grid import interpolate, slot_means, with_measured_span
 from sensorgrid.operators.networks import with_network
 from sensorgrid.operators.shape import publish
+from sensorgrid.operators.tiles import Tiles
 from sensorgrid.runtime import materialize
 from sensorgrid.settings import DEFAULTS, FillSettings
 
 
-def stored_grid(slots: DataFrame, registry: DataFrame | None, settings: FillSettings) -> DataFrame:
-    """Tier 1, computed once for the steps that read it again; with a registry, ready for donor work."""
+def stored_grid(
+    slots: DataFrame, registry: DataFrame | None, settings: FillSettings, fill_unmeasured: bool = False
+) -> DataFrame:
+    """Tier 1, computed once for the steps that read it again, with ``has_hole`` on the rows that they may fill.
+
+    With a registry, it also has each sensor's network and is ready for donor work.
+    """
     networked = slots if registry is None else with_network(slots, registry, settings)
-    return materialize(interpolate(networked, settings), "grid")
+    grid = interpolate(networked, settings).select("*", *named(has_hole=has_hole(settings, fill_unmeasured)))
+    return materialize(grid, "grid")
 
 
 def resample_and_store(readings: DataFrame, registry: DataFrame | None, settings: FillSettings) -> DataFrame:
@@ -26,18 +34,17 @@ def resample_and_store(readings: DataFrame, registry: DataFrame | None, settings
     return stored_grid(slot_means(readings, settings), registry, settings)
 
 
-def _split(grid: DataFrame, settings: FillSettings, unmeasured_too: bool) -> tuple[DataFrame, DataFrame]:
-    lacks_value = has_hole(settings, unmeasured_too)
-    return grid.where(f"NOT {lacks_value}"), grid.where(lacks_value)
+def fill_holes_from_donors(grid: DataFrame, settings: FillSettings, donors: DataFrame | None = None) -> DataFrame:
+    """Tier 2 on a stored grid: its rows with a hole, with their donor fills, stored in turn."""
+    tiles = Tiles(grid, settings)
+    donors = find_donors(tiles, settings) if donors is None else donors
+    fills = donor_fills(tiles, eligible_gaps(grid, settings), donors, settings)
+    return materialize(merge_fills(grid.where("has_hole"), fills, settings), "donor-filled")
 
 
-def split_and_fill_from_donors(
-    grid: DataFrame, settings: FillSettings, donors: DataFrame | None = None, unmeasured_too: bool = False
-) -> tuple[DataFrame, DataFrame]:
-    """Tier 2 on a stored grid. Returns the rows that lacked nothing, and the others with their fills."""
-    complete, holed = _split(grid, settings, unmeasured_too)
-    fills = donor_fills(grid, find_donors(grid, settings) if donors is None else donors, settings)
-    return complete, materialize(merge_fills(holed, fills, settings), "donor-filled")
+def with_holes_replaced(grid: DataFrame, holed: DataFrame) -> DataFrame:
+    """A stored grid's complete rows together with a newer version of the others."""
+    return grid.where("NOT has_hole").unionByName(holed)
 
 
 def fill_slots(
@@ -57,16 +64,13 @@ def fill_slots(
         donors: Donor pairs to use in place of the grid's own, as from ``find_donors``.
         medians: Medians to use in place of the grid's own, as from ``hourly_medians``.
     """
-    grid = stored_grid(slots, registry, settings)
     # Medians from elsewhere can fill even a metric that has no value in this grid.
-    unmeasured_too = medians is not None
-    if registry is not None and (donors is not None or settings.donors_possible):
-        complete, holed = split_and_fill_from_donors(grid, settings, donors, unmeasured_too)
-    else:
-        complete, holed = _split(grid, settings, unmeasured_too)
+    grid = stored_grid(slots, registry, settings, fill_unmeasured=medians is not None)
+    use_donors = registry is not None and (donors is not None or settings.donors_possible)
+    holed = fill_holes_from_donors(grid, settings, donors) if use_donors else grid.where("has_hole")
     if medians is None:
-        medians = hourly_medians(complete.unionByName(holed), settings, needed_by=holed)
-    return mark_outages(complete.unionByName(fill_from_medians(holed, medians, settings)), settings)
+        medians = hourly_medians(with_holes_replaced(grid, holed), settings, needed_by=holed)
+    return mark_outages(with_holes_replaced(grid, fill_from_medians(holed, medians, settings)), settings)
 
 
 def fill_grid(readings: DataFrame, registry: DataFrame | None, settings: FillSettings = DEFAULTS) -> DataFrame:

@@ -7,12 +7,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from sensorgrid.functions.numbers import median_of_sorted
 from sensorgrid.functions.sql import any_of, columns, named
 from sensorgrid.functions.times import hour_of_week
-from sensorgrid.operators.gaps import gap_length, is_outage, medians_may_fill, never_measured
+from sensorgrid.operators.gaps import is_outage, medians_may_fill, never_measured
 from sensorgrid.operators.grid import has_value
-from sensorgrid.operators.provenance import CLIMATOLOGY, SENSOR_DOWN
-from sensorgrid.operators.shape import slot_start
+from sensorgrid.operators.provenance import CLIMATOLOGY, SENSOR_DOWN, gap_length
+from sensorgrid.operators.shape import for_each_metric, slot_start
 from sensorgrid.settings import FillSettings
 
 
@@ -35,10 +36,10 @@ def hourly_medians(grid: DataFrame, settings: FillSettings, needed_by: DataFrame
     if needed_by is not None:
         wanting = needed_by.where(any_of(_wants_median(metric, settings) for metric in settings.metrics))
         values = values.join(with_week_hour(wanting, settings).select(*key).distinct(), key)
-    summary = {}
-    for metric in settings.metrics:
-        summary |= {f"{metric}_median": f"median({metric})", f"{metric}_slots": f"count({metric})"}
-    return values.groupBy(*key).agg(*named(summary))
+    # For groups this small, a sorted list is three times as fast as the ``median`` aggregate.
+    lists = values.groupBy(*key).agg(*named({metric: f"sort_array(collect_list({metric}))" for metric in settings.metrics}))
+    summary = {"median": median_of_sorted("{m}"), "slots": "bigint(size({m}))"}
+    return lists.select(*key, *named(for_each_metric(summary, settings.metrics)))
 
 
 def fill_from_medians(grid: DataFrame, medians: DataFrame, settings: FillSettings) -> DataFrame:
@@ -48,7 +49,7 @@ def fill_from_medians(grid: DataFrame, medians: DataFrame, settings: FillSetting
         fits = f"{_wants_median(metric, settings)} AND {metric}_median IS NOT NULL"
         filled |= {
             metric: f"IF({fits}, {metric}_median, {metric})",
-            f"{metric}_outcome": f"IF({fits}, {CLIMATOLOGY}, {metric}_outcome)",
+            f"{metric}_state": f"IF({fits}, {CLIMATOLOGY}, {metric}_state)",
         }
     with_medians = with_week_hour(grid, settings).join(medians, [*settings.series_key, "week_hour"], "left")
     return with_medians.withColumns(columns(filled)).select(*grid.columns)
@@ -61,5 +62,5 @@ def mark_outages(grid: DataFrame, settings: FillSettings) -> DataFrame:
         down = is_outage(gap_length(metric), settings)
         if settings.skip_unmeasured:
             down += f" AND NOT {never_measured(metric)}"
-        marked[f"{metric}_outcome"] = f"IF({down}, {SENSOR_DOWN}, {metric}_outcome)"
+        marked[f"{metric}_state"] = f"IF({down}, {SENSOR_DOWN}, {metric}_state)"
     return grid.withColumns(columns(marked))

@@ -1,8 +1,7 @@
 """Tier 2: filling medium gaps from the correlated sensors of the same city.
 
-"Spatial" means correlated, not near: the feeds carry no coordinates. Every function takes a
-working grid with the columns of :func:`~sensorgrid.operators.networks.with_network` and reads it
-more than once, so the grid should be stored.
+"Spatial" means correlated, not near: the feeds carry no coordinates. A grid here is one
+from :func:`~sensorgrid.operators.chain.stored_grid`.
 """
 
 from __future__ import annotations
@@ -14,9 +13,9 @@ from sensorgrid.functions.sql import columns, named
 from sensorgrid.operators.gaps import donors_may_fill, list_gaps
 from sensorgrid.operators.networks import time_axis, with_axis_run
 from sensorgrid.operators.ordered import each_between
-from sensorgrid.operators.provenance import RAW, SPATIAL
+from sensorgrid.operators.provenance import RAW, SPATIAL, gap_state
 from sensorgrid.operators.shape import of_metric
-from sensorgrid.operators.tiles import donor_sums, merge_moments, period_moments
+from sensorgrid.operators.tiles import Tiles, merge_moments, merge_sums
 from sensorgrid.settings import FillSettings
 
 WEIGHTED_MEAN = round_half_even("weighted_sum / weight_sum", 2)
@@ -29,9 +28,9 @@ def with_correlation(moments: DataFrame, settings: FillSettings, flat_within: fl
     return moments.select("*", *named(r=f"IF({defined}, IF(abs({r}) > 1, sign({r}), {r}), NULL)"))
 
 
-def correlations(grid: DataFrame, settings: FillSettings) -> DataFrame:
+def correlations(tiles: Tiles, settings: FillSettings) -> DataFrame:
     """Per metric and ordered pair of one city's sensors that share a slot: their moments and ``r``."""
-    pairs = with_correlation(merge_moments(period_moments(grid, settings)), settings)
+    pairs = with_correlation(merge_moments(tiles.moments()), settings)
 
     def seen_from(own: str, other: str) -> str:
         return f"{own}, {other}, {own}_mean, {other}_mean, {own}_squares, {other}_squares"
@@ -51,8 +50,8 @@ def select_donors(pairs: DataFrame, settings: FillSettings) -> DataFrame:
     )
 
 
-def find_donors(grid: DataFrame, settings: FillSettings) -> DataFrame:
-    return select_donors(correlations(grid, settings), settings)
+def find_donors(tiles: Tiles, settings: FillSettings) -> DataFrame:
+    return select_donors(correlations(tiles, settings), settings)
 
 
 def eligible_gaps(grid: DataFrame, settings: FillSettings) -> DataFrame:
@@ -60,28 +59,29 @@ def eligible_gaps(grid: DataFrame, settings: FillSettings) -> DataFrame:
 
     A city-wide blackout adds nothing to a gap, while axis slots beyond the sensor's own span do.
     """
-    gaps = list_gaps(grid.where("city IS NOT NULL"), settings, keep=["city", "panels"])
+    gaps = list_gaps(grid.where("has_hole AND city IS NOT NULL"), settings, keep=["city", "panels", "first_slot"])
     measured = with_axis_run(gaps, time_axis(grid, settings), settings)
-    return measured.where(donors_may_fill("run_slots", settings))
+    return measured.where(donors_may_fill("run_slots", settings)).drop("known_before", "known_after", "run_slots")
 
 
-def donor_fills(grid: DataFrame, donors: DataFrame, settings: FillSettings) -> DataFrame:
-    """One row per cell that donors can fill; ``fill_value`` is their r-weighted mean, to 2 decimals."""
-    sums = donor_sums(grid, eligible_gaps(grid, settings), donors, settings)
+def donor_fills(tiles: Tiles, gaps: DataFrame, donors: DataFrame, settings: FillSettings) -> DataFrame:
+    """One row per cell of the gaps that donors can fill; ``fill_value`` is their r-weighted mean, to 2 decimals."""
+    # With a gap in one task, adding up the panels and :func:`merge_fills` share this shuffle.
+    sums = merge_sums(tiles.donor_sums(gaps, donors).repartition(*settings.series_key, "gap_first"))
     return sums.select("*", *named(fill_value=WEIGHTED_MEAN))
 
 
 def lookup_donor_values(cells: DataFrame, donors: DataFrame, grid: DataFrame, settings: FillSettings) -> DataFrame:
     """Repeats each cell for every donor that has a value in its slot, with that value and the pair's ``r``."""
     target = [*settings.series_key, "metric"]
-    outcomes = [f"{metric}_outcome" for metric in settings.metrics]
+    outcomes = [f"{metric}_state" for metric in settings.metrics]
     supply = grid.selectExpr(*settings.scope, "sensor AS donor", "slot", *settings.metrics, *outcomes)
     return (
         cells.join(donors.select(*target, "donor", "r"), target)
         .join(supply, [*settings.scope, "donor", "slot"])
         .select(*cells.columns, "donor", "r", *named(
             donor_value=of_metric("{m}", settings.metrics),
-            donor_observed=f"{of_metric('{m}_outcome', settings.metrics)} = {RAW}",
+            donor_observed=f"{of_metric('{m}_state', settings.metrics)} = {RAW}",
         ))
         .where("donor_value IS NOT NULL")
     )
@@ -93,28 +93,24 @@ def merge_fills(grid: DataFrame, fills: DataFrame, settings: FillSettings) -> Da
     # A gap holds at most ``donor_slots`` fills, so this window is small.
     in_gap = f"OVER (PARTITION BY {', '.join(gap)} ORDER BY slot)"
     pieces = (
-        fills.select(*gap, "slot", "fill_value", *named(
+        fills.select(*gap, "first_slot", "slot", "fill_value", *named(
             null_from=f"IF(lag(slot) {in_gap} IS NULL, gap_first, slot)",
             null_to=f"coalesce(lead(slot) {in_gap} - 1, gap_last)",
         ))
         .selectExpr(
-            *settings.series_key, "metric",
+            *settings.series_key, "metric", "first_slot",
             """stack(3, null_from, slot - 1, NULL, slot, slot, fill_value, slot + 1, null_to, NULL)
                AS (piece_first, piece_last, fill_value)""",
         )
         .where("piece_first <= piece_last")
+        .select("*", *named(new_state=f"IF(fill_value IS NULL, {gap_state('piece_first', 'piece_last')}, {SPATIAL})"))
     )
     patch, patched = {}, {}
     for metric in settings.metrics:
-        for part in ("fill_value", "piece_first", "piece_last"):
+        for part in ("fill_value", "new_state"):
             patch[f"{metric}_{part}"] = f"max(IF(metric = '{metric}', {part}, NULL))"
-        filled = f"{metric}_fill_value IS NOT NULL"
-        patched |= {
-            metric: f"coalesce({metric}, {metric}_fill_value)",
-            f"{metric}_outcome": f"IF({filled}, {SPATIAL}, {metric}_outcome)",
-            f"{metric}_gap_first": f"IF({filled}, NULL, coalesce({metric}_piece_first, {metric}_gap_first))",
-            f"{metric}_gap_last": f"IF({filled}, NULL, coalesce({metric}_piece_last, {metric}_gap_last))",
-        }
+        patched[metric] = f"coalesce({metric}, {metric}_fill_value)"
+        patched[f"{metric}_state"] = f"coalesce({metric}_new_state, {metric}_state)"
     row = [*settings.series_key, "slot"]
     patches = each_between(pieces, "piece_first", "piece_last", "slot", settings.block_slots).groupBy(*row).agg(*named(patch))
     return grid.join(patches, row, "left").withColumns(columns(patched)).select(*grid.columns)

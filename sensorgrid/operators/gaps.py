@@ -7,18 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from sensorgrid.functions.sql import any_of, named
+from sensorgrid.operators.provenance import gap_first, gap_length, gap_state
 from sensorgrid.operators.shape import per_metric
 from sensorgrid.settings import FillSettings
 
 
-def gap_length(metric: str) -> str:
-    """The length of the run of nulls that holds a cell; 0 for a known cell."""
-    return f"coalesce({metric}_gap_last - {metric}_gap_first + 1, 0)"
-
-
 def never_measured(metric: str) -> str:
     """True if the metric is null over the sensor's whole span."""
-    return f"({metric}_gap_first <=> first_slot AND {metric}_gap_last <=> last_slot)"
+    return f"({metric}_state = {gap_state('first_slot', 'last_slot')})"
 
 
 def has_hole(settings: FillSettings, include_unmeasured: bool = False) -> str:
@@ -41,14 +37,18 @@ def list_gaps(grid: DataFrame, settings: FillSettings, keep: Sequence[str] = ())
 
     ``known_before`` and ``known_after`` are the slots around the run, null at the span's edges.
     """
-    return per_metric(
-        grid, settings.metrics, [*settings.series_key, *keep],
-        where="{m}_gap_first = slot",
+    series = [*settings.series_key, *keep]
+    starts = per_metric(
+        grid, settings.metrics, [*series, "slot", "first_slot", "last_slot"],
+        where=f"{gap_first('{m}')} = slot", gap_state="{m}_state",
+    )
+    beyond = f"slot + {gap_length('gap')}"
+    return starts.select(*series, "metric", *named(
         gap_first="slot",
-        gap_last="{m}_gap_last",
+        gap_last=f"{beyond} - 1",
         known_before="IF(slot > first_slot, slot - 1, NULL)",
-        known_after="IF({m}_gap_last < last_slot, {m}_gap_last + 1, NULL)",
-    )
+        known_after=f"IF({beyond} <= last_slot, {beyond}, NULL)",
+    ))
 
 
 def donors_may_fill(length: str, settings: FillSettings) -> str:

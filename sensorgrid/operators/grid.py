@@ -7,8 +7,8 @@ The tiers hand each other a *working grid*: one row per sensor and ``slot`` (slo
 epoch) with the sensor's ``first_slot`` and ``last_slot``, the metadata, and per metric
 
 * ``<metric>``: the value, or null;
-* ``<metric>_outcome``: how it came about (see :mod:`sensorgrid.operators.provenance`);
-* ``<metric>_gap_first`` and ``<metric>_gap_last``: for a null cell, the ends of its run of nulls.
+* ``<metric>_state``: how the value came about or, while there is none, where its run of nulls
+  starts and ends (see :mod:`sensorgrid.operators.provenance`).
 
 Because every null cell knows its run, no later tier has to sort a series again.
 """
@@ -23,7 +23,7 @@ from sensorgrid.functions.numbers import finite, round_half_even
 from sensorgrid.functions.sql import columns, first_known, named
 from sensorgrid.functions.times import bucket, instant
 from sensorgrid.operators.ordered import Look, along, closing, each_between, following, opening, previous
-from sensorgrid.operators.provenance import INTERPOLATED, RAW, UNFILLED
+from sensorgrid.operators.provenance import INTERPOLATED, RAW, gap_state
 from sensorgrid.settings import DEFAULTS, FillSettings
 
 HAS_KEY = "sensor IS NOT NULL AND ts IS NOT NULL"
@@ -78,7 +78,8 @@ def slot_totals(readings: DataFrame, settings: FillSettings = DEFAULTS) -> DataF
         totals[f"{name}_first"] = f"min(IF({name} IS NULL, NULL, {ranked}))"
     for metric in settings.metrics:
         totals |= {f"{metric}_sum": f"sum({metric})", f"{metric}_count": f"count({metric})"}
-    return usable(readings, settings).groupBy(*settings.series_key, "slot").agg(*named(totals))
+    # Metadata makes this a sorting aggregate, which is quickest with the most varied key first.
+    return usable(readings, settings).groupBy("slot", *settings.series_key).agg(*named(totals))
 
 
 def add_totals(totals: DataFrame, settings: FillSettings, **more: str) -> DataFrame:
@@ -167,11 +168,10 @@ def interpolate(slots: DataFrame, settings: FillSettings = DEFAULTS) -> DataFram
         lines |= _line(metric, settings)
         on_line[f"{metric}_on_line"] = f"{metric}_slope * (slot - {metric}_origin) + {metric}_base"
         unreached = f"slot >= {metric}_null_from AND slot <= {metric}_null_to"
+        in_gap = gap_state(f"{metric}_null_from", f"{metric}_null_to")
         cells |= {
             metric: f"IF({unreached}, NULL, {round_half_even(f'{metric}_on_line', 2)})",
-            f"{metric}_outcome": f"IF({unreached}, {UNFILLED}, IF(slot = {metric}_origin, {RAW}, {INTERPOLATED}))",
-            f"{metric}_gap_first": f"IF({unreached}, {metric}_null_from, NULL)",
-            f"{metric}_gap_last": f"IF({unreached}, {metric}_null_to, NULL)",
+            f"{metric}_state": f"IF({unreached}, {in_gap}, IF(slot = {metric}_origin, {RAW}L, {INTERPOLATED}L))",
         }
     passed = [name for name in slots.columns if name not in ("slot", "reading_count", *settings.metrics)]
     passed += ["first_slot", "last_slot"]

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from sensorgrid.functions.sql import count_true, first_known, named, text_array
 
-# A working grid holds one of these codes in ``<metric>_outcome``. The first four rank as row labels do.
+# A settled cell's state is one of these codes. The first four rank as row labels do.
 UNFILLED, INTERPOLATED, RAW, SPATIAL, CLIMATOLOGY, SENSOR_DOWN = range(6)
 OUTCOMES = ("unfilled", "interpolated", "raw", "spatial", "climatology", "sensor_down")
 
@@ -16,6 +16,29 @@ OUTCOMES = ("unfilled", "interpolated", "raw", "spatial", "climatology", "sensor
 ROW_LABELS = ("raw", "interpolated", "spatial", "climatology", "sensor_down")
 
 
+def gap_state(first: str, last: str) -> str:
+    """The state of a cell in the run of nulls from slot ``first`` to slot ``last``.
+
+    It is negative and packs the run's offset from ``first_slot`` with its length. One column
+    rather than three halves the width of a grid, and with it the cost of storing and joining it.
+    """
+    return f"-(shiftleft({first} - first_slot, 32) + {last} - {first} + 1)"
+
+
+def gap_first(metric: str) -> str:
+    """The first slot of the run of nulls that holds a cell; null for a settled cell."""
+    return f"IF({metric}_state < 0, first_slot + shiftright(-{metric}_state, 32), NULL)"
+
+
+def gap_length(metric: str) -> str:
+    """The length of the run of nulls that holds a cell; 0 for a settled cell."""
+    return f"IF({metric}_state < 0, -{metric}_state & {2**32 - 1}L, 0L)"
+
+
+def outcome(metric: str) -> str:
+    return f"int(greatest({metric}_state, {UNFILLED}))"
+
+
 def outcome_name(code: str) -> str:
     return f"{text_array(OUTCOMES)}[{code}]"
 
@@ -27,16 +50,16 @@ def row_label(metrics: Sequence[str]) -> str:
     one donor fill makes the row ``spatial``, one observation ``raw`` and one interpolated cell
     ``interpolated``. A row with no value at all is ``sensor_down``.
     """
-    codes = [f"{metric}_outcome" for metric in metrics]
+    codes = [f"{metric}_state" for metric in metrics]
     late_tiers = [f"IF({code} >= {CLIMATOLOGY}, {code}, NULL)" for code in reversed(codes)]
     deciding = first_known([*late_tiers, f"greatest({', '.join(codes)}, {UNFILLED})"])
-    return f"{text_array(('sensor_down', *OUTCOMES[1:]))}[{deciding}]"
+    return f"{text_array(('sensor_down', *OUTCOMES[1:]))}[int({deciding})]"
 
 
 def count_outcomes(grid: DataFrame, metrics: Sequence[str]) -> dict[str, int]:
     """How many cells of a working grid have each outcome."""
     counts = {
-        name: f"coalesce(sum({count_true(f'{metric}_outcome = {code}' for metric in metrics)}), 0)"
+        name: f"coalesce(sum({count_true(f'{outcome(metric)} = {code}' for metric in metrics)}), 0)"
         for code, name in enumerate(OUTCOMES)
     }
     return grid.agg(*named(counts)).first().asDict()

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 MOMENTS = (
     "shared_slots", "sensor_mean", "donor_mean", "sensor_squares", "donor_squares", "products",
@@ -19,25 +20,40 @@ _TRUSTED_SHARE = 1e-4
 _TRUSTED_VARIANCE = 1e-12
 
 
+def pack(batches: Iterable[pa.RecordBatch], key: Sequence[str], metrics: Sequence[str]) -> Iterator[pa.RecordBatch]:
+    """Turns each run of rows with one key into one row, with its ``slots`` and ``values`` as raw bytes."""
+    for batch in batches:
+        starts_run = np.arange(batch.num_rows) == 0
+        for name in key:
+            starts_run[1:] |= pc.not_equal(batch[name][1:], batch[name][:-1]).to_numpy(zero_copy_only=False)
+        starts = np.flatnonzero(starts_run)
+        values = np.column_stack([batch[metric].to_numpy(zero_copy_only=False) for metric in metrics])
+        packed = batch.select(key).take(starts)
+        for name, column in (("slots", batch["slot"].to_numpy()), ("values", values)):
+            packed = packed.append_column(name, pa.array([run.tobytes() for run in np.split(column, starts)[1:]], pa.binary()))
+        yield packed
+
+
 class _Matrices:
-    """A tile's rows as one sensors-by-slots matrix per metric, with NaN where there is no value."""
+    """A tile's packed rows as one sensors-by-slots matrix per metric, with NaN where there is no value."""
 
-    def __init__(self, rows: pa.Table):
-        self._rows = rows
-        self.sensors, self.first_rows, self._row = np.unique(
-            rows["sensor"].to_numpy(), return_index=True, return_inverse=True
-        )
-        self.slots, self._column = np.unique(rows["slot"].to_numpy(), return_inverse=True)
+    def __init__(self, packed: pa.Table, metrics: Sequence[str]):
+        slots = [np.frombuffer(run, np.int64) for run in packed["slots"].to_pylist()]
+        values = np.frombuffer(b"".join(packed["values"].to_pylist()), np.float64).reshape(-1, len(metrics))
+        self._values = dict(zip(metrics, values.T))
+        self.sensors, self.first_rows, row = np.unique(packed["sensor"].to_numpy(), return_index=True, return_inverse=True)
+        self._row = np.repeat(row, [len(run) for run in slots])
+        self.slots, self._column = np.unique(np.concatenate(slots), return_inverse=True)
 
     def of(self, metric: str) -> np.ndarray:
         values = np.full((len(self.sensors), len(self.slots)), np.nan)
-        values[self._row, self._column] = self._rows[metric].to_numpy()
+        values[self._row, self._column] = self._values[metric]
         return values
 
 
 def pair_moments(rows: pa.Table, metrics: Sequence[str], schema: pa.Schema) -> pa.Table:
     """Means and centred second moments, over shared slots, of the sensor pairs that this tile owns."""
-    tile = _Matrices(rows)
+    tile = _Matrices(rows, metrics)
     panel = rows["panel"].to_numpy()[tile.first_rows]
     owned = _owned_pairs(panel, rows)
     parts = []
@@ -85,11 +101,11 @@ def _direct_moments(a: np.ndarray, b: np.ndarray) -> tuple:
     return len(a), a.mean(), b.mean(), da @ da, db @ db, da @ db, a.min(), a.max(), b.min(), b.max()
 
 
-def donor_sums(spans: pa.Table, rows: pa.Table, schema: pa.Schema) -> pa.Table:
+def donor_sums(spans: pa.Table, rows: pa.Table, metrics: Sequence[str], schema: pa.Schema) -> pa.Table:
     """For each slot of each span, sums over those of its ``donors`` that have a value there."""
     if spans.num_rows == 0 or rows.num_rows == 0:
         return schema.empty_table()
-    tile = _Matrices(rows)
+    tile = _Matrices(rows, metrics)
     lists = spans["donors"].combine_chunks()
     ends = np.cumsum(lists.value_lengths().to_numpy())
     starts = np.concatenate([[0], ends[:-1]])
@@ -98,12 +114,12 @@ def donor_sums(spans: pa.Table, rows: pa.Table, schema: pa.Schema) -> pa.Table:
     in_tile = tile.sensors[donor_row] == donor
     first = np.searchsorted(tile.slots, spans["gap_first"].to_numpy())
     beyond = np.searchsorted(tile.slots, spans["gap_last"].to_numpy(), side="right")
-    metrics = spans["metric"].to_numpy()
+    span_metrics = spans["metric"].to_numpy()
 
     span_of, slot_of, sums = [], [], []
-    for metric in np.unique(metrics):
+    for metric in np.unique(span_metrics):
         matrix = tile.of(metric)
-        for span in np.flatnonzero(metrics == metric):
+        for span in np.flatnonzero(span_metrics == metric):
             own, period = slice(starts[span], ends[span]), slice(first[span], beyond[span])
             values, weights = matrix[donor_row[own], period], r[own]
             known = ~np.isnan(values) & in_tile[own, None]

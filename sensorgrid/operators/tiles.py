@@ -3,7 +3,7 @@
 A self-join on the slot would emit n² rows for each slot of a city with n sensors. Instead the
 city's sensors are hashed into *panels* and time is cut into *periods*. A *tile* is two panels
 over one period: its size is bounded however large the city or long the history, and inside it
-the work is a few matrix products. Spark shuffles rows to their tiles and adds up the tiles' results.
+the work is a few matrix products. Spark shuffles the series to their tiles and adds up the results.
 """
 
 from __future__ import annotations
@@ -12,16 +12,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from sensorgrid.functions.sql import named
+from sensorgrid.functions.sql import columns, named
 from sensorgrid.operators import tile_math
 from sensorgrid.operators.grid import has_value
 from sensorgrid.operators.ordered import each_between
 from sensorgrid.runtime import shipped
 from sensorgrid.settings import FillSettings
 
-# With these columns, a row that is repeated for each ``other_panel`` reaches every tile of its own panel.
 PANEL_PAIR = {"low_panel": "least(panel, other_panel)", "high_panel": "greatest(panel, other_panel)"}
 
 
@@ -29,39 +28,70 @@ def _panel(sensor: str) -> str:
     return f"int(pmod(xxhash64({sensor}), panels))"
 
 
-def _period(slot: str, settings: FillSettings) -> str:
-    return f"floor({slot} / {settings.tile_slots}D)"
+def to_tiles(rows: DataFrame) -> DataFrame:
+    """Gives a sensor's rows its ``panel``, and repeats them for each pair of panels that includes it."""
+    repeated = rows.select("*", *named(panel=_panel("sensor"), other_panel="explode(sequence(0, panels - 1))"))
+    return repeated.select("*", *named(PANEL_PAIR)).drop("other_panel")
 
 
-def meet_panels(rows: DataFrame) -> DataFrame:
-    """Gives each sensor's rows its ``panel``, and repeats them for every ``other_panel`` of its ``panels``."""
-    return rows.select("*", *named(panel=_panel("sensor"), other_panel="explode(sequence(0, panels - 1))"))
+def _schema(source: DataFrame, copied: Sequence[str], added: dict[str, str]) -> StructType:
+    types = {name: dict(source.dtypes)[name] for name in copied} | added
+    return StructType.fromDDL(", ".join(f"{name} {kind}" for name, kind in types.items()))
 
 
-def _tile_rows(grid: DataFrame, settings: FillSettings) -> DataFrame:
-    """Each row that has a value, once for every panel of its city that it must meet."""
-    return meet_panels(grid.where(f"city IS NOT NULL AND {has_value(settings)}").select(
-        *settings.network_key, "panels", "sensor", "slot", *settings.metrics, *named(period=_period("slot", settings))
-    ))
+class Tiles:
+    """A grid's values, arranged in tiles. When both methods are used in one query, they share the shuffle.
 
-
-def _schema(source: DataFrame, copied: Sequence[str], added: dict) -> StructType:
-    types = {name: source.schema[name].dataType for name in copied} | added
-    return StructType([StructField(name, kind) for name, kind in types.items()])
-
-
-def period_moments(grid: DataFrame, settings: FillSettings) -> DataFrame:
-    """Per metric, ``period`` and pair of one city's sensors (``sensor < donor``): moments over shared slots.
-
-    ``grid`` needs the columns of :func:`~sensorgrid.operators.networks.with_network`. A pair that
-    clearly varies has infinite ``_low`` and ``_high`` bounds; only near-constant ones get exact ones.
+    The grid needs the columns of :func:`~sensorgrid.operators.networks.with_network`.
     """
-    key = [*settings.network_key, "panels", "period"]
-    rows = _tile_rows(grid, settings).select("*", *named(PANEL_PAIR)).drop("other_panel")
-    added = {"metric": StringType(), "sensor": LongType(), "donor": LongType()}
-    schema = _schema(rows, key, added | dict.fromkeys(tile_math.MOMENTS, DoubleType()))
-    compute, metrics, layout = shipped(tile_math.pair_moments), settings.metrics, to_arrow_schema(schema)
-    return rows.groupBy(*key, "low_panel", "high_panel").applyInArrow(lambda tile: compute(tile, metrics, layout), schema)
+
+    def __init__(self, grid: DataFrame, settings: FillSettings):
+        self._settings = settings
+        self._key = [*settings.network_key, "period", *PANEL_PAIR]
+        series, metrics = [*settings.network_key, "panels", "sensor", "period"], settings.metrics
+        rows = grid.where(f"city IS NOT NULL AND {has_value(settings)}").withColumns(columns(period=self._period("slot")))
+        pack = shipped(tile_math.pack)
+        # Packed before the shuffle, thousands of a sensor's slots are sorted and converted as one row.
+        self._rows = to_tiles(rows.select(*series, "slot", *metrics).mapInArrow(
+            lambda batches: pack(batches, series, metrics), _schema(rows, series, {"slots": "binary", "values": "binary"})
+        ))
+
+    def _period(self, slot: str) -> str:
+        return f"floor({slot} / {self._settings.tile_slots}D)"
+
+    def moments(self) -> DataFrame:
+        """Per metric, ``period`` and pair of one city's sensors (``sensor < donor``): moments over shared slots.
+
+        A pair that clearly varies has infinite ``_low`` and ``_high`` bounds; near-constant ones get exact ones.
+        """
+        added = {"metric": "string", "sensor": "bigint", "donor": "bigint"} | dict.fromkeys(tile_math.MOMENTS, "double")
+        schema = _schema(self._rows, [*self._settings.network_key, "panels", "period"], added)
+        compute, metrics, layout = shipped(tile_math.pair_moments), self._settings.metrics, to_arrow_schema(schema)
+        return self._rows.groupBy(*self._key).applyInArrow(lambda tile: compute(tile, metrics, layout), schema)
+
+    def donor_sums(self, spans: DataFrame, donors: DataFrame) -> DataFrame:
+        """Per slot of each span and panel of donors: sums over the donors that have a value there, if any has.
+
+        Args:
+            spans: A ``sensor``, its network, a ``metric`` and the slots from ``gap_first`` to ``gap_last``.
+            donors: A ``sensor``, a ``metric``, a ``donor``, and their ``r``, ``slope`` and ``intercept``.
+
+        Returns:
+            The span, the ``slot``, ``donor_count``, ``best_r``, ``weight_sum`` (of r), ``weighted_sum``
+            (of r times the value) and ``calibrated_sum`` (of r times the value on the sensor's own scale).
+        """
+        target = [*self._settings.series_key, "metric"]
+        span = [name for name in spans.columns if name not in ("city", "panels")]
+        donor_lists = donors.groupBy(*target, *named(panel=_panel("donor"))).agg(
+            *named(donors=f"collect_list(struct({', '.join(tile_math.DONOR_TERMS)}))")
+        )
+        wanted = spans.select(*span, "city", *named(other_panel=_panel("sensor"))).join(donor_lists, target)
+        requests = each_between(wanted.select("*", *named(PANEL_PAIR)), self._period("gap_first"), self._period("gap_last"), "period")
+        schema = _schema(requests, span, {"slot": "bigint"} | dict.fromkeys(tile_math.SUMS, "double"))
+        compute, metrics, layout = shipped(tile_math.donor_sums), self._settings.metrics, to_arrow_schema(schema)
+        # Both sides stem from one grid; renaming makes their columns distinct for Spark.
+        together = requests.toDF(*requests.columns).groupBy(*self._key).cogroup(self._rows.groupBy(*self._key))
+        return together.applyInArrow(lambda asked, tile: compute(asked, tile, metrics, layout), schema)
 
 
 def merge_moments(moments: DataFrame) -> DataFrame:
@@ -80,41 +110,8 @@ def merge_moments(moments: DataFrame) -> DataFrame:
     return moments.select("*", *named(shifts)).groupBy(*pair).agg(*named(merged))
 
 
-def panel_sums(grid: DataFrame, spans: DataFrame, donors: DataFrame, settings: FillSettings) -> DataFrame:
-    """Per slot of each span and panel of donors: sums over the donors that have a value there, if any has.
-
-    Args:
-        grid: The donors' values, with the columns of ``with_network``.
-        spans: A ``sensor``, its network, a ``metric`` and the slots from ``gap_first`` to ``gap_last``.
-        donors: A ``sensor``, a ``metric``, a ``donor``, and their ``r``, ``slope`` and ``intercept``.
-
-    Returns:
-        The span, the ``slot``, ``donor_count``, ``best_r``, ``weight_sum`` (of r), ``weighted_sum``
-        (of r times the value) and ``calibrated_sum`` (of r times the value on the sensor's own scale).
-    """
-    target = [*settings.series_key, "metric"]
-    span = [*target, "gap_first", "gap_last"]
-    donor_lists = donors.groupBy(*target, *named(panel=_panel("donor"))).agg(
-        *named(donors=f"collect_list(struct({', '.join(tile_math.DONOR_TERMS)}))")
-    )
-    requests = each_between(
-        spans.select(*span, "city", *named(other_panel=_panel("sensor"))).join(donor_lists, target),
-        _period("gap_first", settings), _period("gap_last", settings), "period",
-    )
-    tile = [*settings.network_key, "period", "panel", "other_panel"]
-    schema = _schema(requests, span, {"slot": LongType()} | dict.fromkeys(tile_math.SUMS, DoubleType()))
-    compute, layout = shipped(tile_math.donor_sums), to_arrow_schema(schema)
-    supply = _tile_rows(grid, settings).drop("panels")
-    return requests.groupBy(*tile).cogroup(supply.toDF(*supply.columns).groupBy(*tile)).applyInArrow(
-        lambda wanted, rows: compute(wanted, rows, layout), schema
-    )
-
-
-def donor_sums(grid: DataFrame, spans: DataFrame, donors: DataFrame, settings: FillSettings) -> DataFrame:
-    """Like :func:`panel_sums`, with all panels added up: one row per span and slot."""
+def merge_sums(sums: DataFrame) -> DataFrame:
+    """Adds up the panels of :meth:`Tiles.donor_sums`: one row per span and slot."""
     totals = {name: f"sum({name})" for name in ("weight_sum", "weighted_sum", "calibrated_sum")}
-    return (
-        panel_sums(grid, spans, donors, settings)
-        .groupBy(*settings.series_key, "metric", "gap_first", "gap_last", "slot")
-        .agg(*named(totals, donor_count="int(sum(donor_count))", best_r="max(best_r)"))
-    )
+    cell = [name for name in sums.columns if name not in tile_math.SUMS]
+    return sums.groupBy(*cell).agg(*named(totals, donor_count="int(sum(donor_count))", best_r="max(best_r)"))

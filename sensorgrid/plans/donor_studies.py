@@ -14,7 +14,7 @@ from sensorgrid.operators.gaps import list_gaps, measured_series, never_measured
 from sensorgrid.operators.grid import has_value, interpolate, slot_means, with_measured_span
 from sensorgrid.operators.networks import axis_slots_between, time_axis, with_axis_run, with_network
 from sensorgrid.operators.shape import per_metric, slot_start
-from sensorgrid.operators.tiles import donor_sums
+from sensorgrid.operators.tiles import Tiles
 from sensorgrid.runtime import materialize, output_folder, run_together, store
 from sensorgrid.settings import DEFAULTS, FillSettings
 from sensorgrid.sources.inputs import readings_and_registry
@@ -28,7 +28,8 @@ def _correlations(spark: SparkSession, tables: str, settings: FillSettings) -> D
     """All pairs of a grid that nothing else reads, and that is therefore not stored."""
     readings, registry = readings_and_registry(spark, tables)
     settings = with_measured_span(readings, settings.values_only())
-    return donors.correlations(interpolate(with_network(slot_means(readings, settings), registry, settings), settings), settings)
+    grid = interpolate(with_network(slot_means(readings, settings), registry, settings), settings)
+    return donors.correlations(Tiles(grid, settings), settings)
 
 
 def sensor_matrix(spark: SparkSession, tables: str, *, settings: FillSettings = DEFAULTS) -> DataFrame:
@@ -84,7 +85,7 @@ def sensor_correlation(spark: SparkSession, tables: str, *, settings: FillSettin
 def select_donors(spark: SparkSession, tables: str, *, settings: FillSettings = DEFAULTS) -> DataFrame:
     """For each sensor and metric, the sensors that may fill its gaps. The list is empty if there are none."""
     grid = _stored_grid(spark, tables, settings)
-    chosen = donors.find_donors(grid, settings).select("sensor", "metric", "donor", "r")
+    chosen = donors.find_donors(Tiles(grid, settings), settings).select("sensor", "metric", "donor", "r")
     return measured_series(grid, settings).unionByName(chosen, allowMissingColumns=True).groupBy("sensor", "metric").agg(
         *named(donors="sort_array(collect_list(donor))", donor_count="int(count(donor))", best_r="max(r)")
     )
@@ -93,23 +94,24 @@ def select_donors(spark: SparkSession, tables: str, *, settings: FillSettings =
 def donor_contributions(spark: SparkSession, tables: str, *, settings: FillSettings = DEFAULTS) -> DataFrame:
     """Every donor fill traced back to the values and weights that made it."""
     grid = _stored_grid(spark, tables, settings)
-    pairs = materialize(donors.find_donors(grid, settings), "donors")
-    fills = donors.donor_fills(grid, pairs, settings).select("sensor", "metric", "slot", "weight_sum", "fill_value")
+    pairs, _, fills = _pairs_cells_and_fills(grid, settings)
+    fills = fills.select("sensor", "metric", "slot", "weight_sum", "fill_value")
     return donors.lookup_donor_values(fills, pairs, grid, settings).select(
         "sensor", *named(ts=slot_start(settings)), "metric", "donor", "donor_value", "donor_observed", "r",
         *named(weight="r / weight_sum"), "fill_value",
     )
 
 
-def _donors_and_cells(grid: DataFrame, settings: FillSettings) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The donor pairs, the eligible gaps, and those gaps' cells on the time axis."""
-    axis = time_axis(grid, settings)
+def _pairs_cells_and_fills(grid: DataFrame, settings: FillSettings) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The donor pairs, the eligible cells on the time axis, and those of them that donors fill."""
+    tiles = Tiles(grid, settings)
     pairs, gaps = run_together(
         grid.sparkSession,
-        lambda: materialize(donors.find_donors(grid, settings), "donors"),
+        lambda: materialize(donors.find_donors(tiles, settings), "donors"),
         lambda: materialize(donors.eligible_gaps(grid, settings), "gaps"),
     )
-    return pairs, gaps, axis_slots_between(gaps, "gap_first", "gap_last", axis, settings)
+    cells = axis_slots_between(gaps, "gap_first", "gap_last", time_axis(grid, settings), settings)
+    return pairs, cells, donors.donor_fills(tiles, gaps, pairs, settings)
 
 
 def donor_threshold_sweep(
@@ -121,12 +123,12 @@ def donor_threshold_sweep(
     """
     settings = settings.but(min_correlation=min(percents) / 100)
     grid = _stored_grid(spark, tables, settings)
-    pairs, gaps, cells = _donors_and_cells(grid, settings)
+    pairs, cells, fills = _pairs_cells_and_fills(grid, settings)
     tally = spark.range(1).select(*named(metric=f"explode({text_array(settings.metrics)})"))
     for part in (
         pairs.select("metric", "r"),
         cells.select("metric", "slot"),
-        donor_sums(grid, gaps, pairs, settings).select("metric", "best_r"),
+        fills.select("metric", "best_r"),
     ):
         tally = tally.unionByName(part, allowMissingColumns=True)
     levels = ", ".join(
@@ -140,7 +142,7 @@ def donor_threshold_sweep(
 def donor_groups(spark: SparkSession, tables: str, *, settings: FillSettings = DEFAULTS) -> DataFrame:
     """The sets of sensors joined by chains of donors: which sensors of a network can cover for each other."""
     grid = _stored_grid(spark, tables, settings)
-    links = materialize(donors.find_donors(grid, settings).select("metric", "sensor", "donor"), "links")
+    links = materialize(donors.find_donors(Tiles(grid, settings), settings).select("metric", "sensor", "donor"), "links")
     members = linked_groups(measured_series(grid, settings), links)
     sizes = members.groupBy("metric", "group_id").agg(*named(group_size="count(*)"))
     return members.join(sizes, ["metric", "group_id"]).select("metric", "sensor", "group_id", "group_size", "hops")
@@ -149,9 +151,8 @@ def donor_groups(spark: SparkSession, tables: str, *, settings: FillSettings = D
 def cascade_spatial_fill(spark: SparkSession, tables: str, *, settings: FillSettings = DEFAULTS) -> DataFrame:
     """Tier 2 repeated until nothing changes, so that fills reach sensors whose own donors were down too."""
     grid = _stored_grid(spark, tables, settings)
-    pairs, gaps, cells = _donors_and_cells(grid, settings)
-    first_fills = donor_sums(grid, gaps, pairs, settings).select("*", *named(fill_value=donors.WEIGHTED_MEAN))
-    return cascade_fills(cells, first_fills, pairs).select(
+    pairs, cells, fills = _pairs_cells_and_fills(grid, settings)
+    return cascade_fills(cells, fills, pairs).select(
         "sensor", *named(ts=slot_start(settings)), "metric", "fill_value", "fill_round"
     )
 
@@ -174,7 +175,8 @@ def donor_calibration(
 def calibrated_spatial_fill(spark: SparkSession, tables: str, *, settings: FillSettings = DEFAULTS) -> DataFrame:
     """Each donor fill beside the value it gets when the donors are first put on the sensor's own scale."""
     grid = _stored_grid(spark, tables, settings)
-    return donors.donor_fills(grid, donors.find_donors(grid, settings), settings).select(
+    tiles = Tiles(grid, settings)
+    return donors.donor_fills(tiles, donors.eligible_gaps(grid, settings), donors.find_donors(tiles, settings), settings).select(
         "sensor", *named(ts=slot_start(settings)), "metric", "donor_count",
         *named(plain_value="fill_value", calibrated_value="calibrated_sum / weight_sum"),
     )

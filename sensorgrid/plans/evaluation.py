@@ -6,6 +6,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sensorgrid.functions.numbers import median_of_sorted
 from sensorgrid.functions.sql import count_true, named, quoted
 from sensorgrid.functions.times import local_date
 from sensorgrid.operators import grid
@@ -14,7 +15,7 @@ from sensorgrid.operators.donors import find_donors
 from sensorgrid.operators.networks import with_network
 from sensorgrid.operators.ordered import along
 from sensorgrid.operators.shape import for_each_metric, per_metric, publish_values, slot_start
-from sensorgrid.operators.tiles import panel_sums
+from sensorgrid.operators.tiles import Tiles
 from sensorgrid.plans.ingest import ProfileRun
 from sensorgrid.runtime import materialize, run_together
 from sensorgrid.settings import CORE, DEFAULTS, WINDOWS, FillSettings, IngestWindows
@@ -41,8 +42,8 @@ def _interpolation_errors(slots: DataFrame, settings: FillSettings) -> DataFrame
 
 def _donor_errors(slots: DataFrame, settings: FillSettings) -> DataFrame:
     spans = slots.where("city IS NOT NULL").groupBy("sensor", "city", "panels").agg(*named(gap_first="min(slot)", gap_last="max(slot)"))
-    pairs = find_donors(grid.interpolate(slots, settings), settings)
-    sums = panel_sums(slots, per_metric(spans, settings.metrics, spans.columns), pairs, settings)
+    pairs = find_donors(Tiles(grid.interpolate(slots, settings), settings), settings)
+    sums = Tiles(slots, settings).donor_sums(per_metric(spans, settings.metrics, spans.columns), pairs)
     estimate = "sum(IF(metric = '{m}', weighted_sum, NULL)) / sum(IF(metric = '{m}', weight_sum, NULL))"
     estimates = sums.groupBy("sensor", "slot").agg(*named(for_each_metric({"estimate": estimate}, settings.metrics)))
     return _errors(slots.join(estimates, ["sensor", "slot"]), "{m}_estimate", settings)
@@ -63,7 +64,7 @@ def _median_errors(slots: DataFrame, settings: FillSettings) -> DataFrame:
         )
         .selectExpr(
             "metric",
-            "(get(others, int((size(others) - 1) div 2)) + get(others, int(size(others) div 2))) / 2 AS median",
+            f"{median_of_sorted('others')} AS median",
             "explode_outer(own) AS observed",
         )
         .selectExpr("metric", "median - observed AS error")
@@ -74,7 +75,7 @@ def tier_holdout_errors(spark: SparkSession, tables: str, *, settings: FillSetti
     """Per metric and method, how well every observed slot mean can be estimated from the other slot means."""
     readings, settings = read_readings(spark, tables, settings.values_only())
     registry = read_table(spark, tables, "sensor_registry")
-    slots = materialize(with_network(grid.slot_means(readings, settings), registry, settings), "slots")
+    slots = materialize(with_network(grid.slot_means(readings, settings), registry, settings).sortWithinPartitions("sensor", "slot"), "slots")
     methods = {"interpolated": _interpolation_errors, "spatial": _donor_errors, "climatology": _median_errors}
     scores = [
         errors(slots, settings).groupBy("metric").agg(*named(

@@ -8,15 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sensorgrid.functions.sql import first_label, named
 from sensorgrid.functions.times import local_date
-from sensorgrid.operators.chain import fill_gaps, fill_grid, fill_slots, resample_and_store, split_and_fill_from_donors
+from sensorgrid.operators.chain import fill_gaps, fill_grid, fill_holes_from_donors, fill_slots, resample_and_store, with_holes_replaced
 from sensorgrid.operators.climatology import hourly_medians
 from sensorgrid.operators.donors import find_donors
-from sensorgrid.operators.gaps import gap_length, is_outage, never_measured
+from sensorgrid.operators.gaps import is_outage, never_measured
 from sensorgrid.operators.grid import has_value, in_time_range, slot_means, with_measured_span
 from sensorgrid.operators.networks import with_network
-from sensorgrid.operators.provenance import RAW, count_outcomes, outcome_name, row_label
+from sensorgrid.operators.provenance import RAW, count_outcomes, gap_first, gap_length, outcome, outcome_name, row_label
 from sensorgrid.operators.shape import for_each_metric, per_metric, publish, publish_values, run_columns, slot_start
 from sensorgrid.operators.tile_math import DONOR_TERMS
+from sensorgrid.operators.tiles import Tiles
 from sensorgrid.runtime import materialize, output_folder, run_together, store
 from sensorgrid.settings import DEFAULTS, FillSettings
 from sensorgrid.sinks.reports import report
@@ -39,9 +40,10 @@ def spatial_fill(
 ) -> DataFrame:
     """Tiers 1 and 2: medium gaps take the correlation-weighted mean of the city's correlated sensors."""
     settings = settings.values_only()
-    complete, holed = split_and_fill_from_donors(resample_and_store(*readings_and_registry(spark, tables), settings), settings)
+    grid = resample_and_store(*readings_and_registry(spark, tables), settings)
+    holed = fill_holes_from_donors(grid, settings)
     report(spark, output, "spatial_fill", filled_cells=count_outcomes(holed, settings.metrics)["spatial"])
-    return publish_values(complete.unionByName(holed), settings)
+    return publish_values(with_holes_replaced(grid, holed), settings)
 
 
 def climatology_fill(
@@ -49,9 +51,9 @@ def climatology_fill(
 ) -> DataFrame:
     """Tiers 1, 3 and 4, without donors: gaps of up to a day take the usual value, longer ones are marked."""
     settings = settings.values_only()
-    outcomes = [f"{metric}_outcome" for metric in settings.metrics]
+    states = [f"{metric}_state" for metric in settings.metrics]
     filled = fill_grid(read_table(spark, tables, "readings"), None, settings)
-    filled = materialize(filled.select("sensor", "slot", *settings.metrics, *outcomes), "filled")
+    filled = materialize(filled.select("sensor", "slot", *settings.metrics, *states), "filled")
     cells = count_outcomes(filled, settings.metrics)
     report(spark, output, "climatology_fill", filled_cells=cells["climatology"], down_cells=cells["sensor_down"])
     return publish_values(filled, settings)
@@ -60,15 +62,16 @@ def climatology_fill(
 def flag_outages(spark: SparkSession, tables: str, *, settings: FillSettings = DEFAULTS) -> DataFrame:
     """Tier 4: the gaps still too long to fill after the donors, and whether one channel or the sensor was down."""
     settings = settings.values_only()
-    complete, holed = split_and_fill_from_donors(resample_and_store(*readings_and_registry(spark, tables), settings), settings)
+    grid = resample_and_store(*readings_and_registry(spark, tables), settings)
+    holed = fill_holes_from_donors(grid, settings)
     cells = per_metric(
-        complete.unionByName(holed).select("*", *named(alive=has_value(settings))), settings.metrics, ["sensor", "alive"],
+        with_holes_replaced(grid, holed).select("*", *named(alive=has_value(settings))), settings.metrics, ["sensor", "alive"],
         where=is_outage(gap_length("{m}"), settings),
-        gap_first="{m}_gap_first", gap_last="{m}_gap_last", whole_span=never_measured("{m}"),
+        gap_first=gap_first("{m}"), length=gap_length("{m}"), whole_span=never_measured("{m}"),
     )
     kind = first_label({"never_measured": "bool_or(whole_span)", "channel": "bool_or(alive)"}, otherwise="whole_sensor")
-    outages = cells.groupBy("sensor", "metric", "gap_first", "gap_last").agg(*named(kind=kind))
-    return outages.select("sensor", "metric", *run_columns("gap_first", "gap_last", settings), "kind")
+    outages = cells.groupBy("sensor", "metric", "gap_first", "length").agg(*named(kind=kind))
+    return outages.select("sensor", "metric", *run_columns("gap_first", "gap_first + length - 1", settings), "kind")
 
 
 def _labelled_grid(spark: SparkSession, tables: str, settings: FillSettings) -> DataFrame:
@@ -79,15 +82,15 @@ def _labelled_grid(spark: SparkSession, tables: str, settings: FillSettings) ->
 def cell_provenance(spark: SparkSession, tables: str, *, settings: FillSettings = DEFAULTS) -> DataFrame:
     """The filled grid with one row per cell and that cell's own outcome, which the row's label can hide."""
     return per_metric(
-        _labelled_grid(spark, tables, settings), settings.metrics, ["sensor", "ts", "data_source"], cell_value="{m}", code="{m}_outcome"
+        _labelled_grid(spark, tables, settings), settings.metrics, ["sensor", "ts", "data_source"], cell_value="{m}", code=outcome("{m}")
     ).select("sensor", "ts", "metric", "cell_value", *named(outcome=outcome_name("code")), "data_source")
 
 
 def fill_summary(spark: SparkSession, tables: str, *, settings: FillSettings = DEFAULTS) -> DataFrame:
     """Per metric and outcome: how many cells and sensors, and how many of the cells sit in a row labelled otherwise."""
-    outcomes = [f"{metric}_outcome" for metric in settings.metrics]
+    outcomes = named({metric: outcome(metric) for metric in settings.metrics})
     patterns = _labelled_grid(spark, tables, settings).groupBy("sensor", "data_source", *outcomes).agg(*named(slots="count(*)"))
-    cells = per_metric(patterns, settings.metrics, ["sensor", "data_source", "slots"], outcome=outcome_name("{m}_outcome"))
+    cells = per_metric(patterns, settings.metrics, ["sensor", "data_source", "slots"], outcome=outcome_name("{m}"))
     return cells.groupBy("metric", "outcome").agg(*named(
         cells="sum(slots)", sensors="count(DISTINCT sensor)", other_label_cells="sum(IF(data_source = outcome, 0, slots))"
     ))
@@ -97,9 +100,9 @@ def city_daily_means(spark: SparkSession, tables: str, *, settings: FillSettings
     """Each city's daily means from the filled grid beside those from observations alone."""
     figures = {
         "known_cells": "count({m})",
-        "raw_cells": f"count_if({{m}}_outcome = {RAW})",
+        "raw_cells": f"count_if({{m}}_state = {RAW})",
         "filled_mean": "avg({m})",
-        "raw_mean": f"avg(IF({{m}}_outcome = {RAW}, {{m}}, NULL))",
+        "raw_mean": f"avg(IF({{m}}_state = {RAW}, {{m}}, NULL))",
     }
     days = (
         _labelled_grid(spark, tables, settings).where("city IS NOT NULL")
@@ -119,7 +122,7 @@ def learn_history(
     grid = resample_and_store(in_time_range(readings, None, end), registry, settings)
     donors, _ = run_together(
         spark,
-        lambda: store(find_donors(grid, settings).select("metric", "sensor", *DONOR_TERMS, "shared_slots"), f"{output}/donors"),
+        lambda: store(find_donors(Tiles(grid, settings), settings).select("metric", "sensor", *DONOR_TERMS, "shared_slots"), f"{output}/donors"),
         lambda: store(hourly_medians(grid, settings), f"{output}/medians"),
     )
     return donors

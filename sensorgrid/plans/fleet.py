@@ -96,7 +96,7 @@ def stuck_value_runs(spark: SparkSession, tables: str, *, settings: FillSettings
     alike = (
         cells.join(materialize(suspects, "flat-chunks"), ["sensor", "chunk"])
         .where(f"{of_metric('{m}', settings.metrics)} = stuck_value")
-        .select(*run, "slot", *named(observed=f"{of_metric('{m}_outcome', settings.metrics)} = {RAW}"))
+        .select(*run, "slot", *named(observed=f"{of_metric('{m}_state', settings.metrics)} = {RAW}"))
     )
     return (
         numbered(alike, run, "slot", grid.slot_block(settings), "place")

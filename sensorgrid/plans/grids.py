@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from sensorgrid.functions.sql import first_known, named
 from sensorgrid.operators import grid
 from sensorgrid.operators.climatology import hourly_medians
-from sensorgrid.operators.gaps import classify_gaps, gap_length, list_gaps
+from sensorgrid.operators.gaps import classify_gaps, list_gaps
 from sensorgrid.operators.ordered import numbered
-from sensorgrid.operators.provenance import INTERPOLATED, RAW, UNFILLED
+from sensorgrid.operators.provenance import INTERPOLATED, RAW, gap_length
 from sensorgrid.operators.shape import WEEKDAY_AND_HOUR, per_metric, publish, publish_values, run_columns, slot_start
 from sensorgrid.runtime import run_together
 from sensorgrid.settings import DEFAULTS, FillSettings
@@ -80,9 +80,9 @@ def sensor_coverage(spark: SparkSession, tables: str, *, settings: FillSettings
         first_ts=slot_start(settings, "min(slot)"),
         last_ts=slot_start(settings, "max(slot)"),
         total_slots="count(*)",
-        raw_slots=f"count_if(signal_outcome = {RAW})",
-        interpolated_slots=f"count_if(signal_outcome = {INTERPOLATED})",
-        missing_slots=f"count_if(signal_outcome = {UNFILLED})",
+        raw_slots=f"count_if(signal_state = {RAW})",
+        interpolated_slots=f"count_if(signal_state = {INTERPOLATED})",
+        missing_slots="count_if(signal IS NULL)",
     ))
 
 

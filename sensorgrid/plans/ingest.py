@@ -146,7 +146,7 @@ def _window_batches(run: ProfileRun, intake: _Intake, start: datetime | None, en
 def _backfill(run: ProfileRun, intake: _Intake, start: datetime | None, end: datetime | None) -> DataFrame:
     metrics = run.profile.metrics
     grid = run.fill_history(in_time_range(intake.readings, start, end))
-    rows = materialize(publish(grid, run.settings, keep=["city", *(f"{metric}_outcome" for metric in metrics)]), "history")
+    rows = materialize(publish(grid, run.settings, keep=["city", *(f"{metric}_state" for metric in metrics)]), "history")
     _, cells, screened = run_together(
         run.spark,
         lambda: run.archive.upsert(rows.selectExpr("*", "NULL AS batch_number")),

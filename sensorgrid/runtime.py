@@ -13,6 +13,17 @@ from contextlib import contextmanager
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+SESSION_TUNING = {
+    # JSON objects may repeat a key. As in most readers, the last one counts.
+    "spark.sql.variant.allowDuplicateKeys": "true",
+    # The JVM never compiles a longer method, and 16 metrics in one stage would make one.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A small shuffle of occupied slots can become a large grid, so it should keep its tasks.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256KB",
+    # Where the registry is too large to broadcast, a busy sensor's side of the join must always be split.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
+
 _RUN_FOLDER = f"sensorgrid-{uuid.uuid4().hex}"
 _open_scope: contextvars.ContextVar[str | None] = contextvars.ContextVar("scratch_scope", default=None)
 
@@ -22,10 +33,18 @@ def build_session(name: str = "sensorgrid", options: dict[str, str] | None = Non
     defaults = {
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
-        # One run of the chain generates more classes than the default cache holds, so a stream would recompile them all.
+        # The chain generates more classes than the default cache holds, so a stream would recompile them all.
         "spark.sql.codegen.cache.maxEntries": "2000",
     }
-    return SparkSession.builder.appName(name).config(map={**defaults, **(options or {})}).getOrCreate()
+    return tuned(SparkSession.builder.appName(name).config(map={**defaults, **(options or {})}).getOrCreate())
+
+
+def tuned(spark: SparkSession) -> SparkSession:
+    """Applies ``SESSION_TUNING`` to a session, except where its owner has set a value."""
+    for name, value in SESSION_TUNING.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -99,7 +118,7 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Deals out a scan that has fewer splits than there are cores. A larger scan is left alone."""
+    """Deals out a scan that is too small to have a split for every core. A larger scan is left alone."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
 

@@ -13,8 +13,6 @@ def with_document(payloads: DataFrame, schema: str) -> DataFrame:
     The text is parsed once, as a variant. Casting that nulls a mistyped field and nothing else,
     where ``from_json`` would lose the field's whole array.
     """
-    # Otherwise Spark rejects an object that repeats a key. As in most readers, the last one counts.
-    payloads.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # The parser stops after the first value. A marker behind the body shows that nothing was left over.
     marker = "string(hash(body))"
     parsed = payloads.select("*", *named(_parsed=f"try_parse_json(concat('[', body, ',', {marker}, ']'))"))

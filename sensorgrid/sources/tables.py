@@ -6,7 +6,7 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sensorgrid.runtime import spread
+from sensorgrid.runtime import spread, tuned
 
 _MEASUREMENT = (
     "sampling_rate string, software_version string, location_id bigint, location_country string, "
@@ -45,7 +45,7 @@ SCHEMAS = {
 
 def read_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
     """One table of the folder ``tables``."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{tables}/{name}.parquet")
+    return tuned(spark).read.schema(SCHEMAS[name]).parquet(f"{tables}/{name}.parquet")
 
 
 def read_bodies(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -55,7 +55,7 @@ def read_bodies(spark: SparkSession, tables: str, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, tables: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """One table as a stream of its files, those that are there and those that land later."""
-    reader = spark.readStream.schema(SCHEMAS[name])
+    reader = tuned(spark).readStream.schema(SCHEMAS[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A plain path must be a folder, but a pattern may also match a table that is a single file.

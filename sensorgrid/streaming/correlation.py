@@ -9,7 +9,7 @@ from sensorgrid.operators.donors import with_correlation
 from sensorgrid.operators.grid import slot_totals
 from sensorgrid.operators.networks import sensor_cities, with_network
 from sensorgrid.operators.tile_math import MOMENTS
-from sensorgrid.operators.tiles import merge_moments, period_moments
+from sensorgrid.operators.tiles import Tiles, merge_moments
 from sensorgrid.runtime import materialize, output_folder, run_together
 from sensorgrid.settings import DEFAULTS, FillSettings
 from sensorgrid.sinks.keyed_table import KeyedTable, sensor_shard
@@ -51,7 +51,7 @@ def stream_donor_correlation(
         days = totals.select("city", *named(period=state.period)).distinct()
         _, touched = run_together(spark, lambda: state.add(totals, batch_id), lambda: materialize(days.join(cities, "city"), "touched"))
         slots = with_network(state.totals_of(touched.select("sensor", "period")), registry, settings)
-        moments.upsert(materialize(period_moments(slots, settings), "moments"))
+        moments.upsert(materialize(Tiles(slots, settings).moments(), "moments"))
         merged = merge_moments(moments.read().join(touched.select("sensor").distinct(), "sensor", "left_semi"))
         current = with_correlation(merged.where(f"shared_slots >= {settings.min_shared_slots}"), settings, _FLAT_WITHIN)
         pairs.upsert(materialize(current.select("*", *named(is_donor=f"(r >= {settings.min_correlation}D) IS TRUE")), "pairs"))

@@ -112,7 +112,7 @@ def record_pages():
 
     for window in range(6):
         slots = range(window * 60, window * 60 + 61)
-        found = [record(sensor, slot) for sensor in (21, 22, 23) for slot in slots if window != 3 and not (sensor != 22 and 70 < slot < 110)]
+        found = [record(sensor, slot) for sensor in (21, 22, 23) for slot in slots if window != 3 and not (sensor != 21 and 70 < slot < 110)]
         page(window, 1, {"next": "?page=2", "results": found[:90]}, window)
         page(window, 2, {"next": None, "results": found[90:]}, window)
     plain = record(21, 3)

@@ -19,7 +19,7 @@ TIMES = {
     "fill_from_history": {"split": START + 140 * SLOT},
     "silent_sensors": {"as_of": START + 620 * SLOT},
 }
-BATCH_JOBS = sorted(name for name in EXPECTED if not name.startswith("stream_"))
+BATCH_JOBS = sorted(name for name in EXPECTED if "stream" not in name)
 
 
 @pytest.mark.parametrize("name", BATCH_JOBS)
