@@ -15,6 +15,7 @@ _MINUTE = f"{_DATE}[T ][0-9]{{2}}:[0-9]{{2}}"
 _SECOND = rf"{_MINUTE}:[0-9]{{2}}(?:\.[0-9]+)?"
 _OFFSET = "(?:Z|[+-][0-9]{2}(?::?[0-9]{2})?)"
 _WALL_CLOCK = f"{_DATE} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}"
+OFFSET_TIME = _WALL_CLOCK + "[+-][0-9]{2}:[0-9]{2}"
 _EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 
 
@@ -48,7 +49,7 @@ def parse_local_time(text: str, zone: str) -> str:
 
 def parse_offset_time(text: str) -> str:
     """Text like ``2025-07-31 03:00:00+03:00``, and no other form, as an instant."""
-    return f"try_cast(IF({_is(text, _WALL_CLOCK + '[+-][0-9]{2}:[0-9]{2}')}, {text}, NULL) AS timestamp)"
+    return f"try_cast(IF({_is(text, OFFSET_TIME)}, {text}, NULL) AS timestamp)"
 
 
 def bucket(ts: str, seconds: int) -> str:

@@ -30,85 +30,88 @@ def pack(batches: Iterable[pa.RecordBatch], key: Sequence[str], metrics: Sequenc
         values = np.column_stack([batch[metric].to_numpy(zero_copy_only=False) for metric in metrics])
         packed = batch.select(key).take(starts)
         for name, column in (("slots", batch["slot"].to_numpy()), ("values", values)):
-            packed = packed.append_column(name, pa.array([run.tobytes() for run in np.split(column, starts)[1:]], pa.binary()))
+            runs = [run.tobytes() for run in np.split(column, starts)[1:]]
+            packed = packed.append_column(name, pa.array(runs, pa.binary()))
         yield packed
 
 
-class _Matrices:
+class _Tile:
     """A tile's packed rows as one sensors-by-slots matrix per metric, with NaN where there is no value."""
 
     def __init__(self, packed: pa.Table, metrics: Sequence[str]):
         slots = [np.frombuffer(run, np.int64) for run in packed["slots"].to_pylist()]
         values = np.frombuffer(b"".join(packed["values"].to_pylist()), np.float64).reshape(-1, len(metrics))
-        self._values = dict(zip(metrics, values.T))
-        self.sensors, self.first_rows, row = np.unique(packed["sensor"].to_numpy(), return_index=True, return_inverse=True)
-        self._row = np.repeat(row, [len(run) for run in slots])
+        self.sensors, first_run, row = np.unique(packed["sensor"].to_numpy(), return_index=True, return_inverse=True)
         self.slots, self._column = np.unique(np.concatenate(slots), return_inverse=True)
+        self.per_sensor = packed.drop_columns(["slots", "values"]).take(first_run)
+        self._row = np.repeat(row, [len(run) for run in slots])
+        self._values = dict(zip(metrics, values.T))
 
-    def of(self, metric: str) -> np.ndarray:
+    def matrix(self, metric: str) -> np.ndarray:
         values = np.full((len(self.sensors), len(self.slots)), np.nan)
         values[self._row, self._column] = self._values[metric]
         return values
 
+    def differ(self, column: str) -> np.ndarray:
+        """Which pairs of sensors differ in a column."""
+        values = self.per_sensor[column].to_numpy()
+        return values[:, None] != values[None, :]
 
-def pair_moments(rows: pa.Table, metrics: Sequence[str], schema: pa.Schema) -> pa.Table:
+    def own_pairs(self) -> np.ndarray:
+        """The listed ``partners`` if there are any; else the pairs across two panels, or within a single one."""
+        if "partners" in self.per_sensor.column_names:
+            return np.array([np.isin(self.sensors, partners) for partners in self.per_sensor["partners"].to_pylist()])
+        one_panel = self.per_sensor["low_panel"][0] == self.per_sensor["high_panel"][0]
+        return np.triu(self.differ("panel") | one_panel, 1)
+
+
+def pair_moments(packed: pa.Table, metrics: Sequence[str], schema: pa.Schema) -> pa.Table:
     """Means and centred second moments, over shared slots, of the sensor pairs that this tile owns."""
-    tile = _Matrices(rows, metrics)
-    panel = rows["panel"].to_numpy()[tile.first_rows]
-    owned = _owned_pairs(panel, rows)
-    parts = []
+    tile = _Tile(packed, metrics)
+    owned, parts = tile.own_pairs(), []
     for metric in metrics:
-        sensor, donor, moments = _moments(tile.of(metric), owned)
-        fields = dict(zip(MOMENTS, moments), sensor=tile.sensors[sensor], donor=tile.sensors[donor])
-        fields["metric"] = pa.repeat(metric, len(sensor))
-        fields |= {name: pa.repeat(rows[name][0], len(sensor)) for name in schema.names if name not in fields}
+        sensor, donor, fields = _moments(tile.matrix(metric), owned)
+        fields |= {"sensor": tile.sensors[sensor], "donor": tile.sensors[donor], "metric": pa.repeat(metric, len(donor))}
+        fields |= {name: pa.repeat(packed[name][0], len(donor)) for name in schema.names if name not in fields}
         parts.append(pa.table(fields, schema=schema))
     return pa.concat_tables(parts)
 
 
-def _owned_pairs(panel: np.ndarray, rows: pa.Table) -> np.ndarray:
-    """A tile of two panels owns the pairs across them; a tile of one panel, those within it."""
-    one_panel = rows["low_panel"][0] == rows["high_panel"][0]
-    return np.triu((panel[:, None] != panel[None, :]) | one_panel, 1)
-
-
-def _moments(values: np.ndarray, owned: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _moments(values: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray, dict[str, np.ndarray]]:
+    """The two row numbers and the ``MOMENTS`` of each wanted pair of rows that shares a slot."""
     known = ~np.isnan(values)
     mask = known.astype(float)
     level = np.nansum(values, axis=1) / np.maximum(mask.sum(axis=1), 1)
     centred = np.where(known, values - level[:, None], 0.0)
-    shared, sums, squares = mask @ mask.T, centred @ mask.T, (centred * centred) @ mask.T
-    x, y = np.nonzero(owned & (shared > 0))
-    count = shared[x, y]
-    x_squares, y_squares = squares[x, y] - sums[x, y] ** 2 / count, squares[y, x] - sums[y, x] ** 2 / count
-    products = (centred @ centred.T)[x, y] - sums[x, y] * sums[y, x] / count
+
+    # Entry (i, j) of each matrix is about row i, over the slots that it shares with row j.
+    shared, raw_squares = mask @ mask.T, (centred * centred) @ mask.T
+    means = (centred @ mask.T) / np.maximum(shared, 1)
+    squares = raw_squares - shared * means * means
+    products = centred @ centred.T - shared * means * means.T
+
+    x, y = np.nonzero(wanted & (shared > 0))
     varies = np.full(len(x), np.inf)
-    moments = np.array([
-        count, level[x] + sums[x, y] / count, level[y] + sums[y, x] / count,
-        x_squares, y_squares, products, -varies, varies, -varies, varies,
-    ])
+    levels = [level[x] + means[x, y], level[y] + means[y, x]]
+    moments = np.array([shared[x, y], *levels, squares[x, y], squares[y, x], products[x, y], *[-varies, varies] * 2])
+
     # Subtraction cannot tell a constant series from rounding noise, so such pairs are looked at one by one.
-    floor = _TRUSTED_VARIANCE * count
-    doubtful = (x_squares <= _TRUSTED_SHARE * squares[x, y] + floor) | (y_squares <= _TRUSTED_SHARE * squares[y, x] + floor)
-    for pair in np.flatnonzero(doubtful):
+    doubtful = squares <= _TRUSTED_SHARE * raw_squares + _TRUSTED_VARIANCE * shared
+    for pair in np.flatnonzero(doubtful[x, y] | doubtful[y, x]):
         both = known[x[pair]] & known[y[pair]]
-        moments[:, pair] = _direct_moments(values[x[pair], both], values[y[pair], both])
-    return x, y, moments
-
+        a, b = values[x[pair], both], values[y[pair], both]
+        da, db = a - a.mean(), b - b.mean()
+        moments[1:, pair] = a.mean(), b.mean(), da @ da, db @ db, da @ db, a.min(), a.max(), b.min(), b.max()
+    return x, y, dict(zip(MOMENTS, moments))
 
-def _direct_moments(a: np.ndarray, b: np.ndarray) -> tuple:
-    da, db = a - a.mean(), b - b.mean()
-    return len(a), a.mean(), b.mean(), da @ da, db @ db, da @ db, a.min(), a.max(), b.min(), b.max()
 
-
-def donor_sums(spans: pa.Table, rows: pa.Table, metrics: Sequence[str], schema: pa.Schema) -> pa.Table:
-    """For each slot of each span, sums over those of its ``donors`` that have a value there."""
-    if spans.num_rows == 0 or rows.num_rows == 0:
+def donor_sums(spans: pa.Table, packed: pa.Table, metrics: Sequence[str], schema: pa.Schema) -> pa.Table:
+    """For each slot of each span, the ``SUMS`` over those of its ``donors`` that have a value there."""
+    if spans.num_rows == 0 or packed.num_rows == 0:
         return schema.empty_table()
-    tile = _Matrices(rows, metrics)
+    tile = _Tile(packed, metrics)
     lists = spans["donors"].combine_chunks()
-    ends = np.cumsum(lists.value_lengths().to_numpy())
-    starts = np.concatenate([[0], ends[:-1]])
+    borders = np.cumsum([0, *lists.value_lengths().to_numpy()])
     donor, r, slope, intercept = (lists.flatten().field(name).to_numpy() for name in DONOR_TERMS)
     donor_row = np.minimum(np.searchsorted(tile.sensors, donor), len(tile.sensors) - 1)
     in_tile = tile.sensors[donor_row] == donor
@@ -118,21 +121,17 @@ def donor_sums(spans: pa.Table, rows: pa.Table, metrics: Sequence[str], schema:
 
     span_of, slot_of, sums = [], [], []
     for metric in np.unique(span_metrics):
-        matrix = tile.of(metric)
+        matrix = tile.matrix(metric)
         for span in np.flatnonzero(span_metrics == metric):
-            own, period = slice(starts[span], ends[span]), slice(first[span], beyond[span])
+            own, period = slice(borders[span], borders[span + 1]), slice(first[span], beyond[span])
             values, weights = matrix[donor_row[own], period], r[own]
             known = ~np.isnan(values) & in_tile[own, None]
             values = np.where(known, values, 0.0)
+            calibrated = (weights * slope[own]) @ values + (weights * intercept[own]) @ known
+            best = (weights[:, None] * known).max(axis=0)
+            sums.append([known.sum(axis=0), weights @ known, weights @ values, calibrated, best])
             span_of.append(np.full(values.shape[1], span))
             slot_of.append(tile.slots[period])
-            sums.append([
-                known.sum(axis=0),
-                weights @ known,
-                weights @ values,
-                (weights * slope[own]) @ values + (weights * intercept[own]) @ known,
-                (weights[:, None] * known).max(axis=0),
-            ])
     totals = np.hstack(sums)
     found = totals[0] > 0
     echoed = spans.drop_columns("donors").take(np.concatenate(span_of)[found])
@@ -140,58 +139,27 @@ def donor_sums(spans: pa.Table, rows: pa.Table, metrics: Sequence[str], schema:
     return pa.table({name: fields[name] if name in fields else echoed[name] for name in schema.names}, schema=schema)
 
 
-def _unpack(lists: pa.ListArray, width: int) -> np.ndarray:
-    """Lists of ``place`` and ``value`` as the rows of a matrix, with NaN in the other places."""
-    matrix = np.full((len(lists), width), np.nan)
-    points = lists.flatten()
-    row = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
-    matrix[row, points.field("place").to_numpy()] = points.field("value").to_numpy()
-    return matrix
-
-
-def coarse_curves(series: pa.ListArray, step: int) -> pa.ListArray:
-    """Each series averaged over ``step`` places at a time."""
-    points = series.flatten()
-    row = np.repeat(np.arange(len(series)), series.value_lengths().to_numpy())
-    cells, cell = np.unique((row << 32) + points.field("place").to_numpy() // step, return_inverse=True)
-    means = np.bincount(cell, weights=points.field("value").to_numpy()) / np.bincount(cell)
-    coarse = pa.StructArray.from_arrays([cells.astype(np.int32), means], names=["place", "value"])
-    return pa.ListArray.from_arrays(np.searchsorted(cells >> 32, np.arange(len(series) + 1)).astype(np.int32), coarse)
-
-
-def curve_buckets(curves: pa.ListArray, width: int, tables: int, digits: int, directions: int) -> pa.ListArray:
-    """Per curve, one bucket in each hash table. A digit is the random direction that the curve is closest to."""
-    values = _unpack(curves, width)
-    centred = values - np.nanmedian(values, axis=1, keepdims=True)
-    limit = 4 * np.nanmean(np.abs(centred), axis=1, keepdims=True)
-    tamed = np.clip(centred, -limit, limit)
-    tamed = np.nan_to_num(tamed - np.nanmean(tamed, axis=1, keepdims=True))
-    buckets = np.zeros((len(values), tables), dtype=np.int64)
+def hash_buckets(packed: pa.Table, width: int, tables: int, digits: int, directions: int) -> pa.Table:
+    """Each sensor's bucket in every hash table. A bucket's digits are the random directions closest to the curve."""
+    tile = _Tile(packed, ["value"])
+    curves = tile.matrix("value")
+    curves -= np.nanmedian(curves, axis=1, keepdims=True)
+    spike = 4 * np.nanmean(np.abs(curves), axis=1, keepdims=True)
+    curves = np.clip(curves, -spike, spike)
+    curves = np.nan_to_num(curves - np.nanmean(curves, axis=1, keepdims=True))
+    buckets = np.zeros((len(curves), tables), dtype=np.int64)
+    # Every task draws the same directions.
     random = np.random.default_rng(0)
     for table in range(tables):
         for _ in range(digits):
-            along = tamed @ random.standard_normal((width, directions))
+            along = curves @ random.standard_normal((width, directions))[tile.slots]
             buckets[:, table] = buckets[:, table] * 2 * directions + np.hstack([along, -along]).argmax(axis=1)
-    return pa.ListArray.from_arrays(np.arange(len(values) + 1, dtype=np.int32) * tables, buckets.ravel())
-
-
-def alike_curves(rows: pa.Table, width: int, least_r: float) -> pa.Table:
-    """The tile's pairs from different networks whose curves correlate by at least ``least_r``."""
-    sensor, network = rows["sensor"].to_numpy(), rows["network"].to_numpy()
-    owned = _owned_pairs(rows["panel"].to_numpy(), rows) & (network[:, None] != network[None, :])
-    x, y, moments = _moments(_unpack(rows["curve"].combine_chunks(), width), owned)
-    found = dict(zip(MOMENTS, moments))
-    alike = found["products"] > least_r * np.sqrt(found["sensor_squares"] * found["donor_squares"])
-    ends = np.sort([sensor[x[alike]], sensor[y[alike]]], axis=0)
-    return pa.table({"sensor": ends[0], "donor": ends[1]})
-
-
-def listed_moments(own: pa.ListArray, other: pa.ListArray, width: int) -> pa.StructArray:
-    """The moments of each row's two series; null where they share no slot."""
-    moments = np.zeros((len(own), len(MOMENTS)))
-    for row in range(len(own)):
-        a, b = _unpack(own.slice(row, 1), width)[0], _unpack(other.slice(row, 1), width)[0]
-        both = ~np.isnan(a + b)
-        if both.any():
-            moments[row] = _direct_moments(a[both], b[both])
-    return pa.StructArray.from_arrays(list(moments.T), names=MOMENTS, mask=pa.array(moments[:, 0] == 0))
+    return tile.per_sensor.select(["sensor", "period"]).append_column("buckets", pa.array(list(buckets)))
+
+
+def alike_pairs(packed: pa.Table, least_r: float) -> pa.Table:
+    """The tile's pairs from different networks that correlate by more than ``least_r``."""
+    tile = _Tile(packed, ["value"])
+    x, y, moments = _moments(tile.matrix("value"), tile.own_pairs() & tile.differ("network"))
+    alike = moments["products"] > least_r * np.sqrt(moments["sensor_squares"] * moments["donor_squares"])
+    return pa.table({"sensor": tile.sensors[x[alike]], "donor": tile.sensors[y[alike]]})

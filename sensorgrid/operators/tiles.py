@@ -39,6 +39,24 @@ def _schema(source: DataFrame, copied: Sequence[str], added: dict[str, str]) ->
     return StructType.fromDDL(", ".join(f"{name} {kind}" for name, kind in types.items()))
 
 
+def pack_series(rows: DataFrame, key: Sequence[str], metrics: Sequence[str]) -> DataFrame:
+    """Packs neighbouring rows with one non-null key into one row, so that a shuffle moves series, not slots."""
+    pack = shipped(tile_math.pack)
+    schema = _schema(rows, key, {"slots": "binary", "values": "binary"})
+    return rows.select(*key, "slot", *metrics).mapInArrow(lambda batches: pack(batches, key, metrics), schema)
+
+
+def tile_moments(series: DataFrame, tile: Sequence[str], keep: Sequence[str], metrics: Sequence[str]) -> DataFrame:
+    """The moments of each tile's pairs, from packed series.
+
+    A pair that clearly varies has infinite ``_low`` and ``_high`` bounds; near-constant ones get exact ones.
+    """
+    added = {"metric": "string", "sensor": "bigint", "donor": "bigint"} | dict.fromkeys(tile_math.MOMENTS, "double")
+    schema = _schema(series, keep, added)
+    compute, layout = shipped(tile_math.pair_moments), to_arrow_schema(schema)
+    return series.groupBy(*tile).applyInArrow(lambda packed: compute(packed, metrics, layout), schema)
+
+
 class Tiles:
     """A grid's values, arranged in tiles. When both methods are used in one query, they share the shuffle.
 
@@ -48,26 +66,16 @@ class Tiles:
     def __init__(self, grid: DataFrame, settings: FillSettings):
         self._settings = settings
         self._key = [*settings.network_key, "period", *PANEL_PAIR]
-        series, metrics = [*settings.network_key, "panels", "sensor", "period"], settings.metrics
         rows = grid.where(f"city IS NOT NULL AND {has_value(settings)}").withColumns(columns(period=self._period("slot")))
-        pack = shipped(tile_math.pack)
-        # Packed before the shuffle, thousands of a sensor's slots are sorted and converted as one row.
-        self._rows = to_tiles(rows.select(*series, "slot", *metrics).mapInArrow(
-            lambda batches: pack(batches, series, metrics), _schema(rows, series, {"slots": "binary", "values": "binary"})
-        ))
+        self._rows = to_tiles(pack_series(rows, [*settings.network_key, "panels", "sensor", "period"], settings.metrics))
 
     def _period(self, slot: str) -> str:
         return f"floor({slot} / {self._settings.tile_slots}D)"
 
     def moments(self) -> DataFrame:
-        """Per metric, ``period`` and pair of one city's sensors (``sensor < donor``): moments over shared slots.
-
-        A pair that clearly varies has infinite ``_low`` and ``_high`` bounds; near-constant ones get exact ones.
-        """
-        added = {"metric": "string", "sensor": "bigint", "donor": "bigint"} | dict.fromkeys(tile_math.MOMENTS, "double")
-        schema = _schema(self._rows, [*self._settings.network_key, "panels", "period"], added)
-        compute, metrics, layout = shipped(tile_math.pair_moments), self._settings.metrics, to_arrow_schema(schema)
-        return self._rows.groupBy(*self._key).applyInArrow(lambda tile: compute(tile, metrics, layout), schema)
+        """Per metric, ``period`` and pair of one city's sensors (``sensor < donor``): moments over shared slots."""
+        keep = [*self._settings.network_key, "panels", "period"]
+        return tile_moments(self._rows, self._key, keep, self._settings.metrics)
 
     def donor_sums(self, spans: DataFrame, donors: DataFrame) -> DataFrame:
         """Per slot of each span and panel of donors: sums over the donors that have a value there, if any has.

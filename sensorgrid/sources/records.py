@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from sensorgrid.functions.numbers import decimal_number, finite, round_half_even, whole_number
-from sensorgrid.functions.sql import first_label, named, quoted
+from sensorgrid.functions.sql import columns, first_label, named, quoted
 from sensorgrid.functions.times import instant, parse_instant
 from sensorgrid.settings import METADATA_TYPES, WINDOWS, IngestWindows
 from sensorgrid.sources.json_bodies import length_of, with_document
@@ -67,25 +67,31 @@ def _with_numbers(records: DataFrame) -> DataFrame:
 
 
 def _mean_of(value_type: str) -> str:
-    """The mean of a record's numbers under one name, to 4 decimals. One NaN among them makes it null."""
-    mean = f"""aggregate(
-        filter(numbers, m -> m.name = {value_type}),
+    """The mean of a record's numbers under one name."""
+    return f"""aggregate(
+        filter(numbers, m -> m.name = {value_type}).number,
         named_struct('total', 0D, 'n', 0),
-        (so_far, m) -> named_struct('total', so_far.total + m.number, 'n', so_far.n + 1),
+        (so_far, number) -> named_struct('total', so_far.total + number, 'n', so_far.n + 1),
         whole -> try_divide(whole.total, whole.n))"""
-    return f"transform(array({mean}), mean -> {round_half_even(finite('mean'), 4)})[0]"
+
+
+def _as_reading(mean: str) -> str:
+    """A record's mean to 4 decimals. One NaN among its numbers makes it null."""
+    return round_half_even(finite(mean), 4)
 
 
 def with_metrics(records: DataFrame) -> DataFrame:
     """Replaces ``measurements`` with one column per core metric, averaging repeats within a record."""
-    metrics = {metric: _mean_of(quoted(value_type)) for metric, value_type in VALUE_TYPES.items()}
-    return _with_numbers(records).select("*", *named(metrics)).drop("measurements", "numbers")
+    means = {metric: _mean_of(quoted(value_type)) for metric, value_type in VALUE_TYPES.items()}
+    averaged = _with_numbers(records).select("*", *named(means)).drop("measurements", "numbers")
+    return averaged.withColumns(columns({metric: _as_reading(metric) for metric in means}))
 
 
 def with_measurement_means(records: DataFrame) -> DataFrame:
     """Adds ``means``, a map from every measurement name in a record, mapped or not, to its mean."""
     means = f"map_from_entries(transform(array_distinct(numbers.name), name -> struct(name, {_mean_of('name')})))"
-    return _with_numbers(records).select("*", *named(means=means)).drop("numbers")
+    rounded = f"transform_values({means}, (name, mean) -> {_as_reading('mean')})"
+    return _with_numbers(records).select("*", *named(means=rounded)).drop("numbers")
 
 
 def screen_records(records: DataFrame, registry: DataFrame, windows: IngestWindows = WINDOWS) -> DataFrame:
