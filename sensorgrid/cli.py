@@ -66,7 +66,9 @@ def job_arguments(function, given: dict) -> dict:
     arguments = {}
     for option in _options(function):
         if dataclasses.is_dataclass(option.default):
-            changes = {field.name: given[field.name] for field in dataclasses.fields(option.default) if field.name in given}
+            changes = {
+                field.name: given[field.name] for field in dataclasses.fields(option.default) if field.name in given
+            }
             arguments[option.name] = dataclasses.replace(option.default, **changes)
         elif option.name in given:
             arguments[option.name] = given[option.name]

@@ -26,10 +26,12 @@ def monthly_file_name(sensor: str, month: str) -> str:
 
 def batch_profile(name: str) -> str:
     """The profile that a file belongs to by its prefix and suffix; null for any other file."""
-    return first_label({
-        profile.name: f"startswith({name}, {quoted(profile.batch_prefix)}) AND endswith({name}, '.csv')"
-        for profile in PROFILES
-    })
+    return first_label(
+        {
+            profile.name: f"startswith({name}, {quoted(profile.batch_prefix)}) AND endswith({name}, '.csv')"
+            for profile in PROFILES
+        }
+    )
 
 
 def batch_number(name: str) -> str:

@@ -44,7 +44,8 @@ def daily_waves(hour: str, harmonics: int = 2) -> dict[str, str]:
     """The time of day as smooth features."""
     return {
         f"day_{wave}_{harmonic}": f"{wave}({hour} * {2 * math.pi * harmonic / 24}D)"
-        for harmonic in range(1, harmonics + 1) for wave in ("sin", "cos")
+        for harmonic in range(1, harmonics + 1)
+        for wave in ("sin", "cos")
     }
 
 
@@ -52,10 +53,12 @@ def fit_linear(training: DataFrame, features: Sequence[str], path: str) -> Pipel
     """Fits and saves a ridge regression of ``target``, weighted by ``weight``. None if there is nothing to learn from."""
     if training.isEmpty():
         return None
-    model = Pipeline(stages=[
-        VectorAssembler(inputCols=list(features), outputCol="features"),
-        LinearRegression(labelCol="target", weightCol="weight", solver="normal", regParam=1e-3),
-    ]).fit(training)
+    model = Pipeline(
+        stages=[
+            VectorAssembler(inputCols=list(features), outputCol="features"),
+            LinearRegression(labelCol="target", weightCol="weight", solver="normal", regParam=1e-3),
+        ]
+    ).fit(training)
     model.save(path)
     return model
 
@@ -69,7 +72,9 @@ def scored(predictions: DataFrame, folder: str | None, name: str) -> DataFrame:
     """Stores predictions and reports their mean absolute error beside the baseline's."""
     predictions = materialize(predictions, "predictions")
     errors = predictions.agg(*named(
-        tested="count(observed)", model_mae="avg(abs(predicted - observed))", baseline_mae="avg(abs(baseline - observed))"
+        tested="count(observed)",
+        model_mae="avg(abs(predicted - observed))",
+        baseline_mae="avg(abs(baseline - observed))",
     ))
     report(predictions.sparkSession, folder, name, **errors.first().asDict())
     return predictions

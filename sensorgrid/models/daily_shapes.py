@@ -19,10 +19,14 @@ _SEEDS = range(10)
 
 def daily_shapes(slots: DataFrame, zone: str) -> DataFrame:
     """Per sensor that covers the whole day: its 24 hourly medians, divided by their mean."""
-    hours = slots.groupBy("sensor", *named(hour=f"{hour_of_week('ts', zone)} % {_HOURS}")).agg(*named(median="median(observed)"))
+    hours = slots.groupBy("sensor", *named(hour=f"{hour_of_week('ts', zone)} % {_HOURS}")).agg(
+        *named(median="median(observed)")
+    )
     days = hours.groupBy("sensor").agg(*named(medians="sort_array(collect_list(struct(hour, median))).median"))
     levelled = days.select("*", *named(level=f"aggregate(medians, 0D, (total, median) -> total + median) / {_HOURS}"))
-    return levelled.where(f"size(medians) = {_HOURS} AND level > 0").select("sensor", *named(shape="transform(medians, median -> median / level)"))
+    return levelled.where(f"size(medians) = {_HOURS} AND level > 0").select(
+        "sensor", *named(shape="transform(medians, median -> median / level)")
+    )
 
 
 def _assign(shapes: DataFrame, clusters: int) -> DataFrame:
@@ -38,15 +42,27 @@ def _assign(shapes: DataFrame, clusters: int) -> DataFrame:
 
 
 def daily_shape_clusters(
-    spark: SparkSession, tables: str, output: str | None = None, *, metric: str = "pm2_5", clusters: int = 4, settings: FillSettings = DEFAULTS
+    spark: SparkSession,
+    tables: str,
+    output: str | None = None,
+    *,
+    metric: str = "pm2_5",
+    clusters: int = 4,
+    settings: FillSettings = DEFAULTS,
 ) -> DataFrame:
     """Clusters sensors by their daily curve, to find sites that behave alike across cities.
 
     A cluster is named after its lowest sensor. The centres are stored in ``<output>/centres``.
     """
-    members = _assign(materialize(daily_shapes(observed_slots(spark, tables, metric, settings), settings.zone), "shapes"), clusters)
+    members = _assign(
+        materialize(daily_shapes(observed_slots(spark, tables, metric, settings), settings.zone), "shapes"), clusters
+    )
     centre = f"array({', '.join(f'avg(shape[{hour}])' for hour in range(_HOURS))})"
-    centres = materialize(members.groupBy("cluster").agg(*named(cluster_id="min(sensor)", sensors="count(*)", centre=centre)), "centres")
+    centres = materialize(
+        members.groupBy("cluster").agg(*named(cluster_id="min(sensor)", sensors="count(*)", centre=centre)), "centres"
+    )
     store(centres.drop("cluster"), f"{output_folder(spark, output)}/centres")
-    distance = "sqrt(aggregate(zip_with(shape, centre, (a, b) -> (a - b) * (a - b)), 0D, (total, square) -> total + square))"
+    distance = (
+        "sqrt(aggregate(zip_with(shape, centre, (a, b) -> (a - b) * (a - b)), 0D, (total, square) -> total + square))"
+    )
     return members.join(centres, "cluster").select("sensor", "shape", "cluster_id", *named(distance=distance))

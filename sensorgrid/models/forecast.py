@@ -8,7 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sensorgrid.functions.sql import named
 from sensorgrid.functions.times import HOUR_SECONDS, bucket, bucket_start, hour_of_week, instant
-from sensorgrid.models.common import clamp, daily_waves, fit_linear, from_scale, observed_slots, predict, scored, to_scale
+from sensorgrid.models.common import (
+    clamp,
+    daily_waves,
+    fit_linear,
+    from_scale,
+    observed_slots,
+    predict,
+    scored,
+    to_scale,
+)
 from sensorgrid.runtime import materialize, output_folder, store
 from sensorgrid.settings import DEFAULTS, FillSettings
 
@@ -20,9 +29,9 @@ def _hours_with_past(slots: DataFrame) -> DataFrame:
 
     Every hour is sent ahead to the two that follow it, so no sensor's hours need to be sorted.
     """
-    hours = slots.groupBy("sensor", *named(hour=bucket("ts", HOUR_SECONDS))).agg(*named(
-        mean="avg(observed)", typical=to_scale("median(observed)"), latest=to_scale("max_by(observed, slot)")
-    ))
+    hours = slots.groupBy("sensor", *named(hour=bucket("ts", HOUR_SECONDS))).agg(
+        *named(mean="avg(observed)", typical=to_scale("median(observed)"), latest=to_scale("max_by(observed, slot)"))
+    )
 
     def hours_ago(age: int, value: str) -> str:
         return f"max(IF(age = {age}, {value}, NULL))"
@@ -31,15 +40,24 @@ def _hours_with_past(slots: DataFrame) -> DataFrame:
         hours.selectExpr("*", "explode(array(0, 1, 2)) AS age")
         .groupBy("sensor", *named(hour_start=bucket_start("hour + age", HOUR_SECONDS)))
         .agg(*named(
-            observed=hours_ago(0, "mean"), baseline=hours_ago(1, "mean"),
-            anchor=hours_ago(1, "typical"), latest=hours_ago(1, "latest"), earlier=hours_ago(2, "typical"),
+            observed=hours_ago(0, "mean"),
+            baseline=hours_ago(1, "mean"),
+            anchor=hours_ago(1, "typical"),
+            latest=hours_ago(1, "latest"),
+            earlier=hours_ago(2, "typical"),
         ))
         .where("observed IS NOT NULL AND baseline IS NOT NULL")
     )
 
 
 def next_hour_forecast(
-    spark: SparkSession, tables: str, output: str | None = None, *, split: datetime, metric: str = "pm2_5", settings: FillSettings = DEFAULTS
+    spark: SparkSession,
+    tables: str,
+    output: str | None = None,
+    *,
+    split: datetime,
+    metric: str = "pm2_5",
+    settings: FillSettings = DEFAULTS,
 ) -> DataFrame:
     """Learns from the hours before ``split`` and forecasts each later hour from observations before it.
 
@@ -50,10 +68,15 @@ def next_hour_forecast(
     folder = output_folder(spark, output)
     is_training = f"hour_start < {instant(split)}"
     hours = _hours_with_past(observed_slots(spark, tables, metric, settings)).select("*", *named(
-        day_hour=f"{hour_of_week('hour_start', settings.zone)} % 24", target=clamp(f"{to_scale('observed')} - anchor", _LARGEST_STEP)
+        day_hour=f"{hour_of_week('hour_start', settings.zone)} % 24",
+        target=clamp(f"{to_scale('observed')} - anchor", _LARGEST_STEP),
     ))
     hours = materialize(hours, "hours")
-    habits = hours.where(is_training).groupBy("sensor", "day_hour").agg(*named(steps="sum(target)", anchors="sum(anchor)", days="count(*)"))
+    habits = (
+        hours.where(is_training)
+        .groupBy("sensor", "day_hour")
+        .agg(*named(steps="sum(target)", anchors="sum(anchor)", days="count(*)"))
+    )
     habits = store(habits, f"{folder}/model/habits")
 
     def on_other_days(total: str, own: str) -> str:
@@ -63,12 +86,16 @@ def next_hour_forecast(
     other_days = on_other_days("days", "1")
     features = {
         "usual_step": f"{on_other_days('steps', 'target')} / ({other_days} + 2)",
-        "above_usual": clamp(f"anchor - try_divide({on_other_days('anchors', 'anchor')}, {other_days})", 2 * _LARGEST_STEP),
+        "above_usual": clamp(
+            f"anchor - try_divide({on_other_days('anchors', 'anchor')}, {other_days})", 2 * _LARGEST_STEP
+        ),
         "last_minutes": clamp("latest - anchor", _LARGEST_STEP / 2),
         "last_hours": clamp("anchor - earlier", _LARGEST_STEP),
         "skew": clamp(f"{to_scale('baseline')} - anchor", _LARGEST_STEP / 10),
     }
-    features = {name: f"coalesce({value}, 0)" for name, value in features.items()} | daily_waves("day_hour", harmonics=4)
+    features = {name: f"coalesce({value}, 0)" for name, value in features.items()} | daily_waves(
+        "day_hour", harmonics=4
+    )
     described = hours.join(habits, ["sensor", "day_hour"], "left").select("*", *named(features, weight="1D"))
     model = fit_linear(described.where(is_training), features, f"{folder}/model/regression")
     forecasts = predict(model, described.where(f"NOT {is_training}")).select(

@@ -8,7 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sensorgrid.functions.sql import named
 from sensorgrid.functions.times import hour_of_week, instant
-from sensorgrid.models.common import clamp, daily_waves, fit_linear, from_scale, observed_slots, predict, scored, to_scale
+from sensorgrid.models.common import (
+    clamp,
+    daily_waves,
+    fit_linear,
+    from_scale,
+    observed_slots,
+    predict,
+    scored,
+    to_scale,
+)
 from sensorgrid.operators.networks import sensor_cities
 from sensorgrid.runtime import materialize, output_folder, store
 from sensorgrid.settings import DEFAULTS, FillSettings
@@ -24,18 +33,31 @@ def _with_peers(slots: DataFrame, levels: DataFrame) -> DataFrame:
 
     The mean of the others is the city's sum less the sensor's own, so no pairs are formed.
     """
-    anomalies = slots.join(levels, "sensor", "left").select(
-        "*", *named(target=clamp(f"{to_scale('observed')} - {to_scale('baseline')}", _LARGEST_ANOMALY))
-    ).select("*", *named(units=f"bigint(target * {_UNITS})"))
+    anomalies = (
+        slots.join(levels, "sensor", "left")
+        .select("*", *named(target=clamp(f"{to_scale('observed')} - {to_scale('baseline')}", _LARGEST_ANOMALY)))
+        .select("*", *named(units=f"bigint(target * {_UNITS})"))
+    )
     city = anomalies.groupBy("city", "slot").agg(*named(reporting="count(*)", rated="count(units)", total="sum(units)"))
     return anomalies.join(city.where("reporting > 1"), ["city", "slot"]).select(
-        "sensor", "ts", "observed", "baseline", "training_slots", "target",
+        "sensor",
+        "ts",
+        "observed",
+        "baseline",
+        "training_slots",
+        "target",
         *named(peers=f"coalesce(try_divide(total - units, rated - 1), 0) / {_UNITS}D", peer_count="rated - 1"),
     )
 
 
 def learned_gap_model(
-    spark: SparkSession, tables: str, output: str | None = None, *, split: datetime, metric: str = "pm2_5", settings: FillSettings = DEFAULTS
+    spark: SparkSession,
+    tables: str,
+    output: str | None = None,
+    *,
+    split: datetime,
+    metric: str = "pm2_5",
+    settings: FillSettings = DEFAULTS,
 ) -> DataFrame:
     """Learns from the slots before ``split`` how each sensor follows its city, and estimates the later slots.
 
@@ -47,19 +69,29 @@ def learned_gap_model(
     is_training = f"ts < {instant(split)}"
     cities = sensor_cities(read_table(spark, tables, "sensor_registry"))
     slots = materialize(observed_slots(spark, tables, metric, settings).join(cities, "sensor"), "slots")
-    levels = slots.where(is_training).groupBy("sensor").agg(*named(baseline="median(observed)", training_slots="count(*)"))
-    rows = _with_peers(slots, store(levels, f"{folder}/model/levels")).where(f"training_slots >= {settings.min_shared_slots}")
+    levels = (
+        slots.where(is_training).groupBy("sensor").agg(*named(baseline="median(observed)", training_slots="count(*)"))
+    )
+    rows = _with_peers(slots, store(levels, f"{folder}/model/levels")).where(
+        f"training_slots >= {settings.min_shared_slots}"
+    )
     rows = materialize(rows, "peers")
 
     # With little overlap, the slope is drawn towards 0 and the fleet-wide terms take over.
     slope = "regr_sxy(target, peers) / (regr_sxx(target, peers) + 1)"
-    lines = rows.where(is_training).groupBy("sensor").agg(*named(slope=slope, offset=f"avg(target) - {slope} * avg(peers)"))
+    lines = (
+        rows.where(is_training).groupBy("sensor").agg(*named(slope=slope, offset=f"avg(target) - {slope} * avg(peers)"))
+    )
     own_line = "coalesce(offset + slope * peers, 0)"
     features = {
-        "own_line": own_line, "city_mean": "peers", "thin_support": f"{own_line} / (peer_count + 1)",
+        "own_line": own_line,
+        "city_mean": "peers",
+        "thin_support": f"{own_line} / (peer_count + 1)",
         **daily_waves(hour_of_week("ts", settings.zone)),
     }
-    described = rows.join(store(lines, f"{folder}/model/lines"), "sensor", "left").select("*", *named(features, weight="1D"))
+    described = rows.join(store(lines, f"{folder}/model/lines"), "sensor", "left").select(
+        "*", *named(features, weight="1D")
+    )
     model = fit_linear(described.where(is_training), features, f"{folder}/model/regression")
     estimates = predict(model, described.where(f"NOT {is_training}")).select(
         "sensor", "ts", "observed", "baseline", *named(predicted=from_scale(f"{to_scale('baseline')} + prediction"))

@@ -29,18 +29,23 @@ _LOADING_RIDGE = "0.02D * count(*)"
 _HIDDEN = f"pmod(pmod(sensor, 10) + {bucket('ts', 3 * HOUR_SECONDS)}, 10) = 0"
 
 
-def _ridge(rows: DataFrame, key: Sequence[str], inputs: Sequence[str], outputs: Sequence[str], penalty: str) -> DataFrame:
+def _ridge(
+    rows: DataFrame, key: Sequence[str], inputs: Sequence[str], outputs: Sequence[str], penalty: str
+) -> DataFrame:
     """Per key, the coefficients of ``anomaly`` on ``inputs``, by Gauss-Jordan elimination of the normal equations."""
     size = len(inputs)
     terms = [*inputs, "anomaly"]
     system = rows.groupBy(*key).agg(*named({
         f"a{i}_{j}": f"sum({terms[min(i, j)]} * {terms[max(i, j)]})" + (f" + {penalty}" if i == j else "")
-        for i in range(size) for j in range(size + 1)
+        for i in range(size)
+        for j in range(size + 1)
     }))
     for pivot in range(size):
         system = system.withColumns(columns({
             f"a{i}_{j}": f"a{i}_{j} - a{i}_{pivot} / a{pivot}_{pivot} * a{pivot}_{j}"
-            for i in range(size) if i != pivot for j in range(pivot + 1, size + 1)
+            for i in range(size)
+            if i != pivot
+            for j in range(pivot + 1, size + 1)
         }))
     return system.select(*key, *named({name: f"a{i}_{size} / a{i}_{i}" for i, name in enumerate(outputs)}))
 
@@ -56,13 +61,22 @@ def fit_patterns(cells: DataFrame, sensors: DataFrame, rank: int, sweeps: int) -
         return _ridge(cells.join(loadings, "sensor"), ["city", "slot"], loads, shapes, _PATTERN_RIDGE)
 
     for _ in range(sweeps):
-        loadings = materialize(_ridge(cells.join(patterns(), ["city", "slot"]), ["sensor"], shapes, loads, _LOADING_RIDGE), "loadings")
+        loadings = materialize(
+            _ridge(cells.join(patterns(), ["city", "slot"]), ["sensor"], shapes, loads, _LOADING_RIDGE), "loadings"
+        )
     return loadings, patterns(), " + ".join(f"{load} * {shape}" for load, shape in zip(loads, shapes))
 
 
 def low_rank_fill(
-    spark: SparkSession, tables: str, output: str | None = None, *,
-    metric: str = "pm2_5", rank: int = 3, sweeps: int = 4, hold_out: bool = True, settings: FillSettings = DEFAULTS,
+    spark: SparkSession,
+    tables: str,
+    output: str | None = None,
+    *,
+    metric: str = "pm2_5",
+    rank: int = 3,
+    sweeps: int = 4,
+    hold_out: bool = True,
+    settings: FillSettings = DEFAULTS,
 ) -> DataFrame:
     """Estimates every missing slot in which another sensor of the city has a value.
 
@@ -71,10 +85,16 @@ def low_rank_fill(
     """
     cities = sensor_cities(read_table(spark, tables, "sensor_registry"))
     slots = observed_slots(spark, tables, metric, settings).join(cities, "sensor")
-    slots = materialize(slots.select("city", "sensor", "slot", "observed", *named(hidden=_HIDDEN if hold_out else "false")), "slots")
+    slots = materialize(
+        slots.select("city", "sensor", "slot", "observed", *named(hidden=_HIDDEN if hold_out else "false")), "slots"
+    )
     visible = slots.where("NOT hidden")
     sensors = visible.groupBy("sensor", "city").agg(*named(
-        baseline="avg(observed)", level=f"avg({to_scale('observed')})", first_slot="min(slot)", last_slot="max(slot)", cells="count(*)"
+        baseline="avg(observed)",
+        level=f"avg({to_scale('observed')})",
+        first_slot="min(slot)",
+        last_slot="max(slot)",
+        cells="count(*)",
     ))
     sensors = materialize(sensors.where(f"cells >= {settings.min_shared_slots}"), "sensors")
     cells = visible.join(sensors.select("sensor", "level"), "sensor").select(
@@ -87,6 +107,10 @@ def low_rank_fill(
         .where("hidden IS NOT FALSE")
     )
     estimates = wanted.join(patterns, ["city", "slot"]).select(
-        "sensor", *named(ts=slot_start(settings)), "observed", "baseline", *named(predicted=from_scale(f"level + {product}"))
+        "sensor",
+        *named(ts=slot_start(settings)),
+        "observed",
+        "baseline",
+        *named(predicted=from_scale(f"level + {product}")),
     )
     return scored(estimates, output, "low_rank_fill")

@@ -37,7 +37,9 @@ def hourly_medians(grid: DataFrame, settings: FillSettings, needed_by: DataFrame
         wanting = needed_by.where(any_of(_wants_median(metric, settings) for metric in settings.metrics))
         values = values.join(with_week_hour(wanting, settings).select(*key).distinct(), key)
     # For groups this small, a sorted list is three times as fast as the ``median`` aggregate.
-    lists = values.groupBy(*key).agg(*named({metric: f"sort_array(collect_list({metric}))" for metric in settings.metrics}))
+    lists = values.groupBy(*key).agg(
+        *named({metric: f"sort_array(collect_list({metric}))" for metric in settings.metrics})
+    )
     summary = {"median": median_of_sorted("{m}"), "slots": "bigint(size({m}))"}
     return lists.select(*key, *named(for_each_metric(summary, settings.metrics)))
 

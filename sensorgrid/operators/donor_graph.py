@@ -19,8 +19,10 @@ def linked_groups(series: DataFrame, links: DataFrame) -> DataFrame:
     key = ["metric", "sensor"]
     state = series.select(*key, *named(group_id="sensor", hops="0", changed="true"))
     while True:
-        offers = state.where("changed").join(links, key).selectExpr(
-            "metric", "donor AS sensor", "group_id", "hops + 1 AS hops", "true AS changed"
+        offers = (
+            state.where("changed")
+            .join(links, key)
+            .selectExpr("metric", "donor AS sensor", "group_id", "hops + 1 AS hops", "true AS changed")
         )
         held = state.selectExpr(*key, "group_id", "hops", "false AS changed")
         best = held.unionByName(offers).groupBy(*key).agg(*named(best="min(struct(group_id, hops, changed))"))
@@ -47,7 +49,8 @@ def cascade_fills(cells: DataFrame, first_fills: DataFrame, donors: DataFrame) -
         reached = (
             still_null.join(donors, ["sensor", "metric"])
             .join(newest.withColumnRenamed("sensor", "donor"), ["donor", "metric", "slot"])
-            .groupBy(*cell).agg(*named(weighted_sum="sum(r * fill_value)", weight_sum="sum(r)"))
+            .groupBy(*cell)
+            .agg(*named(weighted_sum="sum(r * fill_value)", weight_sum="sum(r)"))
         )
         state = still_null.join(reached.select(*cell, *named(fill_value=WEIGHTED_MEAN)), cell, "left")
     result = state.select("*", *named(fill_round="CAST(NULL AS int)"))

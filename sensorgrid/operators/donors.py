@@ -37,7 +37,12 @@ def correlations(tiles: Tiles, settings: FillSettings) -> DataFrame:
 
     forward, backward = seen_from("sensor", "donor"), seen_from("donor", "sensor")
     return pairs.selectExpr(
-        *settings.network_key, "panels", "metric", "shared_slots", "r", "products",
+        *settings.network_key,
+        "panels",
+        "metric",
+        "shared_slots",
+        "r",
+        "products",
         f"stack(2, {forward}, {backward}) AS ({forward})",
     )
 
@@ -112,5 +117,7 @@ def merge_fills(grid: DataFrame, fills: DataFrame, settings: FillSettings) -> Da
         patched[metric] = f"coalesce({metric}, {metric}_fill_value)"
         patched[f"{metric}_state"] = f"coalesce({metric}_new_state, {metric}_state)"
     row = [*settings.series_key, "slot"]
-    patches = each_between(pieces, "piece_first", "piece_last", "slot", settings.block_slots).groupBy(*row).agg(*named(patch))
+    patches = (
+        each_between(pieces, "piece_first", "piece_last", "slot", settings.block_slots).groupBy(*row).agg(*named(patch))
+    )
     return grid.join(patches, row, "left").withColumns(columns(patched)).select(*grid.columns)

@@ -28,7 +28,10 @@ def has_hole(settings: FillSettings, include_unmeasured: bool = False) -> str:
 def measured_series(grid: DataFrame, settings: FillSettings, keep: Sequence[str] = ()) -> DataFrame:
     """One row per sensor and ``metric`` that has a value somewhere. Each sensor's first row tells."""
     return per_metric(
-        grid.where("slot = first_slot"), settings.metrics, [*settings.series_key, *keep], where=f"NOT {never_measured('{m}')}"
+        grid.where("slot = first_slot"),
+        settings.metrics,
+        [*settings.series_key, *keep],
+        where=f"NOT {never_measured('{m}')}",
     )
 
 
@@ -39,8 +42,11 @@ def list_gaps(grid: DataFrame, settings: FillSettings, keep: Sequence[str] = ())
     """
     series = [*settings.series_key, *keep]
     starts = per_metric(
-        grid, settings.metrics, [*series, "slot", "first_slot", "last_slot"],
-        where=f"{gap_first('{m}')} = slot", gap_state="{m}_state",
+        grid,
+        settings.metrics,
+        [*series, "slot", "first_slot", "last_slot"],
+        where=f"{gap_first('{m}')} = slot",
+        gap_state="{m}_state",
     )
     beyond = f"slot + {gap_length('gap')}"
     return starts.select(*series, "metric", *named(

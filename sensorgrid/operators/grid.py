@@ -93,7 +93,9 @@ def add_totals(totals: DataFrame, settings: FillSettings, **more: str) -> DataFr
 def means_of(totals: DataFrame, settings: FillSettings) -> DataFrame:
     """Turns slot totals into slot means."""
     return totals.select(
-        *settings.series_key, "slot", "reading_count",
+        *settings.series_key,
+        "slot",
+        "reading_count",
         *named({name: f"{name}_first.value" for name in settings.metadata}),
         *named({metric: f"try_divide({metric}_sum, {metric}_count)" for metric in settings.metrics}),
     )
@@ -113,7 +115,9 @@ def slot_block(settings: FillSettings, slot: str = "slot") -> str | None:
 
 def with_known_slots(slots: DataFrame, settings: FillSettings) -> DataFrame:
     """Adds ``<metric>_slot``: the slot where the metric has a value, else null."""
-    return slots.select("*", *named({f"{metric}_slot": f"IF({metric} IS NULL, NULL, slot)" for metric in settings.metrics}))
+    return slots.select(
+        "*", *named({f"{metric}_slot": f"IF({metric} IS NULL, NULL, slot)" for metric in settings.metrics})
+    )
 
 
 def neighbour_looks(settings: FillSettings, inclusive: bool) -> dict[str, Look]:
@@ -135,8 +139,15 @@ def _stretches(slots: DataFrame, settings: FillSettings, **looks: Look) -> DataF
     for name in settings.metadata:
         carried |= {f"{name}_latest": previous(name, inclusive=True), f"{name}_next": following(name)}
     linked = along(
-        slots.drop("reading_count").selectExpr("*", "slot AS span"), settings.series_key, "slot", slot_block(settings),
-        next_slot=following("slot"), first_slot=opening("span"), last_slot=closing("span"), **carried, **looks,
+        slots.drop("reading_count").selectExpr("*", "slot AS span"),
+        settings.series_key,
+        "slot",
+        slot_block(settings),
+        next_slot=following("slot"),
+        first_slot=opening("span"),
+        last_slot=closing("span"),
+        **carried,
+        **looks,
     )
     metadata = {name: f"coalesce({name}_latest, {name}_next)" for name in settings.metadata}
     return linked.withColumns(

@@ -22,8 +22,10 @@ def best_row(
         raise ValueError("give exactly one of lowest and highest")
     rest = [name for name in rows.columns if name not in key]
     chosen = f"{'min_by' if lowest else 'max_by'}(struct({', '.join(rest)}), {lowest or highest})"
-    return rows.groupBy(*key).agg(*named(_best=chosen, **more)).select(
-        *(name if name in key else f"_best.{name}" for name in rows.columns), *more
+    return (
+        rows.groupBy(*key)
+        .agg(*named(_best=chosen, **more))
+        .select(*(name if name in key else f"_best.{name}" for name in rows.columns), *more)
     )
 
 

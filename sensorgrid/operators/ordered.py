@@ -102,9 +102,9 @@ def _stand_ins(blocked: DataFrame, keys: Sequence[str], order: str, looks: dict[
     summaries = blocked.groupBy(*keys, "_block").agg(
         *named({name: look.summary.format(column=look.column, order=order) for name, look in looks.items()})
     )
-    outside = summaries.select(
-        *keys, "_block", *named({f"_{name}": look.between_blocks(name).over(keys, "_block") for name, look in looks.items()})
-    )
+    outside = summaries.select(*keys, "_block", *named({
+        f"_{name}": look.between_blocks(name).over(keys, "_block") for name, look in looks.items()
+    }))
     cases: dict[str, list[str]] = {}
     for name, look in looks.items():
         cases.setdefault(look.column, []).append(f"WHEN {look.side} THEN _{name}")

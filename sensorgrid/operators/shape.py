@@ -64,7 +64,9 @@ def slot_start(settings: FillSettings, slot: str = "slot") -> str:
 
 def run_columns(first: str, last: str, settings: FillSettings) -> list[Column]:
     """How reports show a run of slots: the starts of its first and last slots, and its length."""
-    return named(first_ts=slot_start(settings, first), last_ts=slot_start(settings, last), slots=f"({last}) - ({first}) + 1")
+    return named(
+        first_ts=slot_start(settings, first), last_ts=slot_start(settings, last), slots=f"({last}) - ({first}) + 1"
+    )
 
 
 def publish(grid: DataFrame, settings: FillSettings, keep: Sequence[str] = ()) -> DataFrame:

@@ -71,7 +71,11 @@ def pair_moments(packed: pa.Table, metrics: Sequence[str], schema: pa.Schema) ->
     owned, parts = tile.own_pairs(), []
     for metric in metrics:
         sensor, donor, fields = _moments(tile.matrix(metric), owned)
-        fields |= {"sensor": tile.sensors[sensor], "donor": tile.sensors[donor], "metric": pa.repeat(metric, len(donor))}
+        fields |= {
+            "sensor": tile.sensors[sensor],
+            "donor": tile.sensors[donor],
+            "metric": pa.repeat(metric, len(donor)),
+        }
         fields |= {name: pa.repeat(packed[name][0], len(donor)) for name in schema.names if name not in fields}
         parts.append(pa.table(fields, schema=schema))
     return pa.concat_tables(parts)

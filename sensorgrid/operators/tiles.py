@@ -66,8 +66,12 @@ class Tiles:
     def __init__(self, grid: DataFrame, settings: FillSettings):
         self._settings = settings
         self._key = [*settings.network_key, "period", *PANEL_PAIR]
-        rows = grid.where(f"city IS NOT NULL AND {has_value(settings)}").withColumns(columns(period=self._period("slot")))
-        self._rows = to_tiles(pack_series(rows, [*settings.network_key, "panels", "sensor", "period"], settings.metrics))
+        rows = grid.where(f"city IS NOT NULL AND {has_value(settings)}").withColumns(
+            columns(period=self._period("slot"))
+        )
+        self._rows = to_tiles(
+            pack_series(rows, [*settings.network_key, "panels", "sensor", "period"], settings.metrics)
+        )
 
     def _period(self, slot: str) -> str:
         return f"floor({slot} / {self._settings.tile_slots}D)"
@@ -94,7 +98,9 @@ class Tiles:
             *named(donors=f"collect_list(struct({', '.join(tile_math.DONOR_TERMS)}))")
         )
         wanted = spans.select(*span, "city", *named(other_panel=_panel("sensor"))).join(donor_lists, target)
-        requests = each_between(wanted.select("*", *named(PANEL_PAIR)), self._period("gap_first"), self._period("gap_last"), "period")
+        requests = each_between(
+            wanted.select("*", *named(PANEL_PAIR)), self._period("gap_first"), self._period("gap_last"), "period"
+        )
         schema = _schema(requests, span, {"slot": "bigint"} | dict.fromkeys(tile_math.SUMS, "double"))
         compute, metrics, layout = shipped(tile_math.donor_sums), self._settings.metrics, to_arrow_schema(schema)
         # Both sides stem from one grid; renaming makes their columns distinct for Spark.

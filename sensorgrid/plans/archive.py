@@ -32,7 +32,9 @@ from sensorgrid.sources.inputs import readings_and_registry
 from sensorgrid.sources.tables import read_bodies, read_table
 
 
-def _store_archive(rows: DataFrame, output: str | None, settings: FillSettings, extra: Mapping[str, str] | None = None) -> DataFrame:
+def _store_archive(
+    rows: DataFrame, output: str | None, settings: FillSettings, extra: Mapping[str, str] | None = None
+) -> DataFrame:
     spark = rows.sparkSession
     rows = materialize(rows, "archive")
     archive_table(spark, f"{output_folder(spark, output)}/archive", settings, extra).upsert(rows)
@@ -48,11 +50,19 @@ def dedup_archive(
 ) -> DataFrame:
     """Repairs the append-only archive: keeps the newest row of each sensor and slot, and counts its copies."""
     newest = newest_rows(read_table(spark, tables, "slot_archive"), copies="count(*)")
-    return _store_archive(newest.select(*grid_types(settings.metrics), "line_id", "copies"), output, settings, {"line_id": "bigint"})
+    return _store_archive(
+        newest.select(*grid_types(settings.metrics), "line_id", "copies"), output, settings, {"line_id": "bigint"}
+    )
 
 
 def replay_range(
-    spark: SparkSession, tables: str, output: str | None = None, *, start: datetime, end: datetime, settings: FillSettings = DEFAULTS
+    spark: SparkSession,
+    tables: str,
+    output: str | None = None,
+    *,
+    start: datetime,
+    end: datetime,
+    settings: FillSettings = DEFAULTS,
 ) -> DataFrame:
     """Fills the readings from ``start`` up to ``end`` anew and merges them into the archive, leaving no duplicates."""
     readings, registry = readings_and_registry(spark, tables)
@@ -61,28 +71,49 @@ def replay_range(
 
 
 def merge_late_readings(
-    spark: SparkSession, tables: str, output: str | None = None, *,
-    settings: FillSettings = DEFAULTS, windows: IngestWindows = WINDOWS,
+    spark: SparkSession,
+    tables: str,
+    output: str | None = None,
+    *,
+    settings: FillSettings = DEFAULTS,
+    windows: IngestWindows = WINDOWS,
 ) -> DataFrame:
     """Fills anew only the windows in which a sensor has late readings, and merges them into the archive."""
-    readings = read_table(spark, tables, "readings").where(HAS_KEY).select("*", *named(batch_number=windows.number("ts")))
+    readings = (
+        read_table(spark, tables, "readings").where(HAS_KEY).select("*", *named(batch_number=windows.number("ts")))
+    )
     unit = ["sensor", "batch_number"]
-    touched = readings.join(materialize(readings.where(windows.is_late("ts", "received_at")).select(*unit).distinct(), "late"), unit)
+    touched = readings.join(
+        materialize(readings.where(windows.is_late("ts", "received_at")).select(*unit).distinct(), "late"), unit
+    )
     refilled = fill_gaps(touched, None, settings.but(scope=("batch_number",), scope_minutes=windows.minutes))
-    return _store_archive(upsert_rows(read_table(spark, tables, "slot_archive"), refilled.drop("batch_number")), output, settings)
+    return _store_archive(
+        upsert_rows(read_table(spark, tables, "slot_archive"), refilled.drop("batch_number")), output, settings
+    )
 
 
 def _describe_files(spark: SparkSession, root: str, settings: FillSettings) -> DataFrame:
     """What each CSV file under a folder holds when it is read back."""
-    return csv_files.read_csv_files(spark, root, settings).groupBy("file_path").agg(*named(
-        row_count="count(*)", sensors="count(DISTINCT sensor)", first_ts="min(ts)", last_ts="max(ts)",
-        empty_cells=f"sum({count_true(f'{metric} IS NULL' for metric in settings.metrics)})",
-    ))
+    return (
+        csv_files.read_csv_files(spark, root, settings)
+        .groupBy("file_path")
+        .agg(*named(
+            row_count="count(*)",
+            sensors="count(DISTINCT sensor)",
+            first_ts="min(ts)",
+            last_ts="max(ts)",
+            empty_cells=f"sum({count_true(f'{metric} IS NULL' for metric in settings.metrics)})",
+        ))
+    )
 
 
 def write_batches(
-    spark: SparkSession, tables: str, output: str | None = None, *,
-    settings: FillSettings = DEFAULTS, windows: IngestWindows = WINDOWS,
+    spark: SparkSession,
+    tables: str,
+    output: str | None = None,
+    *,
+    settings: FillSettings = DEFAULTS,
+    windows: IngestWindows = WINDOWS,
 ) -> DataFrame:
     """Exports the archive as one CSV per city and window, and describes each file as it reads back."""
     root = f"{output_folder(spark, output)}/batches"
@@ -92,7 +123,9 @@ def write_batches(
     def in_batches(rows: DataFrame) -> DataFrame:
         return rows.join(cities, "sensor").select("*", *named(batch_number=windows.number("ts")))
 
-    csv_files.write_batch_files(csv_files.with_batch_name(in_batches(newest_rows(archive)), CORE, windows), root, settings)
+    csv_files.write_batch_files(
+        csv_files.with_batch_name(in_batches(newest_rows(archive)), CORE, windows), root, settings
+    )
     batches = csv_files.with_batch_name(in_batches(archive).select("city", "batch_number").distinct(), CORE, windows)
     located = batches.select("*", *named(file_path=csv_files.BATCH_PATH))
     return located.join(_describe_files(spark, root, settings), "file_path").drop("file_path")
@@ -129,25 +162,43 @@ def append_sensor_months(
     before, filled = run_together(spark, count_old_rows, lambda: fill_readings(spark, tables, settings=settings))
     append_to_archive(filled, path, settings)
     after = read_appended(spark, path, settings).groupBy(*month).agg(*named(rows_after="count(*)"))
-    return after.join(before, month, "left").select(*month, *named(
-        archive_name=monthly_file_name(*month), rows_before="coalesce(old_rows, 0)", rows_added="rows_after - coalesce(old_rows, 0)"
-    ), "rows_after")
+    return after.join(before, month, "left").select(
+        *month,
+        *named(
+            archive_name=monthly_file_name(*month),
+            rows_before="coalesce(old_rows, 0)",
+            rows_added="rows_after - coalesce(old_rows, 0)",
+        ),
+        "rows_after",
+    )
 
 
 def sensor_month_counts(spark: SparkSession, tables: str, *, settings: FillSettings = DEFAULTS) -> DataFrame:
     """The archive's rows, distinct slots, conflicting slots and labels per sensor and local month."""
     labels = {
-        "raw_rows": "raw", "interpolated_rows": "interpolated", "spatial_rows": "spatial",
-        "climatology_rows": "climatology", "down_rows": "sensor_down",
+        "raw_rows": "raw",
+        "interpolated_rows": "interpolated",
+        "spatial_rows": "spatial",
+        "climatology_rows": "climatology",
+        "down_rows": "sensor_down",
     }
     content = f"struct(data_source, {', '.join(settings.metrics)})"
-    slots = read_table(spark, tables, "slot_archive").groupBy(*SLOT_KEY).agg(*named(
-        {name: f"count_if(data_source = '{label}')" for name, label in labels.items()},
-        copies="count(*)", differ=f"min({content}) < max({content})",
-    ))
-    return _with_month(slots, settings).groupBy("sensor", "local_month").agg(
-        *named(row_count="sum(copies)", slots="count(*)", conflicting_slots="count_if(differ)"),
-        *named({name: f"sum({name})" for name in labels}),
+    slots = (
+        read_table(spark, tables, "slot_archive")
+        .groupBy(*SLOT_KEY)
+        .agg(*named(
+            {name: f"count_if(data_source = '{label}')" for name, label in labels.items()},
+            copies="count(*)",
+            differ=f"min({content}) < max({content})",
+        ))
+    )
+    return (
+        _with_month(slots, settings)
+        .groupBy("sensor", "local_month")
+        .agg(
+            *named(row_count="sum(copies)", slots="count(*)", conflicting_slots="count_if(differ)"),
+            *named({name: f"sum({name})" for name in labels}),
+        )
     )
 
 
@@ -161,12 +212,19 @@ def archive_holes(spark: SparkSession, tables: str, *, settings: FillSettings =
         .select("sensor", *named(hole_start=f"timestamp_micros(unix_micros(ts) + {step})"), "hole_end")
     )
     # Cut into hours, the range join becomes an equi-join that spreads even one sensor's readings.
-    hours = each_between(holes, bucket("hole_start", HOUR_SECONDS), bucket("hole_end", HOUR_SECONDS), "hour", settings.block_slots)
+    hours = each_between(
+        holes, bucket("hole_start", HOUR_SECONDS), bucket("hole_end", HOUR_SECONDS), "hour", settings.block_slots
+    )
     readings = read_table(spark, tables, "readings").select("sensor", "ts", *named(hour=bucket("ts", HOUR_SECONDS)))
     hole = ["sensor", "hole_start", "hole_end"]
     inside = materialize(hours, "holes")
     found = readings.join(inside, ["sensor", "hour"]).where("ts >= hole_start AND ts < hole_end").select(*hole, "ts")
-    counted = inside.select(*hole).unionByName(found, allowMissingColumns=True).groupBy(*hole).agg(*named(reading_count="count(ts)"))
+    counted = (
+        inside.select(*hole)
+        .unionByName(found, allowMissingColumns=True)
+        .groupBy(*hole)
+        .agg(*named(reading_count="count(ts)"))
+    )
     missing = f"({micros_between('hole_start', 'hole_end')} + {step} - 1) div {step}"
     return counted.select(*hole, *named(missing_slots=missing), "reading_count")
 
@@ -197,7 +255,12 @@ def realign_archive_files(
     lines = materialize(monthly_lines(read_bodies(spark, tables, "archive_files")), "lines")
     repairs = materialize(recover_lines(lines, windows), "repairs")
     kept = ["file_path", "line_no", "piece_no", *grid_types(DEFAULTS.metrics)]
-    usable = lines.where("is_sound").selectExpr("*", "1 AS piece_no").select(*kept).unionByName(repairs.where("repair != 'lost'").select(*kept))
+    usable = (
+        lines.where("is_sound")
+        .selectExpr("*", "1 AS piece_no")
+        .select(*kept)
+        .unionByName(repairs.where("repair != 'lost'").select(*kept))
+    )
     _store_archive(best_row(usable, SLOT_KEY, highest="struct(file_path, line_no, piece_no)"), folder, DEFAULTS)
     report(spark, folder, "realign_archive_files", pieces=count_by(repairs, "repair"))
     return repairs

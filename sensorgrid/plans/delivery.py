@@ -21,7 +21,9 @@ _QUEUE = ["city", "profile"]
 
 
 def _batch_files(manifest: DataFrame) -> DataFrame:
-    named_files = manifest.select(*_FILE, *named(profile=batch_profile("file_name"), batch_number=batch_number("file_name")))
+    named_files = manifest.select(
+        *_FILE, *named(profile=batch_profile("file_name"), batch_number=batch_number("file_name"))
+    )
     return named_files.where("profile IS NOT NULL")
 
 
@@ -37,9 +39,15 @@ def offer(files: DataFrame, replies: DataFrame) -> DataFrame:
     is a minimum over the queue, so no queue has to be walked.
     """
     latest = replies.groupBy(*_FILE).agg(*named(status="max_by(http_status, struct(replied_at, reply_id))"))
-    answered = files.join(latest, _FILE, "left").select("*", *named(accepted=f"(status IN {ACCEPTED_STATUSES}) IS TRUE"))
+    answered = files.join(latest, _FILE, "left").select(
+        "*", *named(accepted=f"(status IN {ACCEPTED_STATUSES}) IS TRUE")
+    )
     in_order = text_array(profile.name for profile in PROFILES if profile.delivers_in_order)
-    stops = answered.where(f"NOT accepted AND array_contains({in_order}, profile)").groupBy(*_QUEUE).agg(*named(stop="min(file_name)"))
+    stops = (
+        answered.where(f"NOT accepted AND array_contains({in_order}, profile)")
+        .groupBy(*_QUEUE)
+        .agg(*named(stop="min(file_name)"))
+    )
     return answered.join(stops, _QUEUE, "left").select(*files.columns, *named(
         outcome=first_label({"held": "file_name > stop", "delivered": "accepted"}, otherwise="failed"),
         http_status="IF(file_name > stop, NULL, status)",
@@ -67,7 +75,9 @@ def deliver_batches(spark: SparkSession, tables: str, output: str | None = None)
         new_lines = ledger.exceptAll(kept)
         ledger = ledger.unionByName(kept)
     files = materialize(undelivered(read_table(spark, tables, "batch_manifest"), ledger), "undelivered")
-    outcomes = materialize(offer(files.where("batch_number IS NOT NULL"), read_table(spark, tables, "upload_replies")), "outcomes")
+    outcomes = materialize(
+        offer(files.where("batch_number IS NOT NULL"), read_table(spark, tables, "upload_replies")), "outcomes"
+    )
     delivered = outcomes.where("outcome = 'delivered'").selectExpr("city", "file_name AS entry")
     new_lines.unionByName(delivered).write.mode("append").parquet(f"{folder}/delivery_ledger.parquet")
     skipped = count_and_name(files.where("batch_number IS NULL"), "concat(city, '/', file_name)")
@@ -88,7 +98,11 @@ def batch_sequence_audit(spark: SparkSession, tables: str) -> DataFrame:
     sequenced = along(placed, _QUEUE, "place", "range_no", covered=highest_before("window_end"))
     uses = ranged.groupBy(*_QUEUE, "batch_number").agg(*named(number_reused="count(*) > 1"))
     continuity = first_label(
-        {"follows": "window_start = covered", "overlaps": "window_start < covered", "after_hole": "window_start > covered"},
+        {
+            "follows": "window_start = covered",
+            "overlaps": "window_start < covered",
+            "after_hole": "window_start > covered",
+        },
         otherwise="first",
     )
     return sequenced.join(uses, [*_QUEUE, "batch_number"]).select(*files.columns, "number_reused", *named(

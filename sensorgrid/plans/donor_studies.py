@@ -40,17 +40,32 @@ def sensor_matrix(spark: SparkSession, tables: str, *, settings: FillSettings =
     grid = _stored_grid(spark, tables, settings).where("city IS NOT NULL")
     metrics = settings.metrics
     measures = ", ".join(f"NOT {never_measured(metric)} AS {metric}" for metric in metrics)
-    rosters = grid.where("slot = first_slot").groupBy("city").agg(*named(roster=f"sort_array(collect_list(struct(sensor, {measures})))"))
-    slots = grid.where(has_value(settings)).groupBy("city", "slot").agg(*named(present=f"collect_list(struct(sensor, {', '.join(metrics)}))"))
+    rosters = (
+        grid.where("slot = first_slot")
+        .groupBy("city")
+        .agg(*named(roster=f"sort_array(collect_list(struct(sensor, {measures})))"))
+    )
+    slots = (
+        grid.where(has_value(settings))
+        .groupBy("city", "slot")
+        .agg(*named(present=f"collect_list(struct(sensor, {', '.join(metrics)}))"))
+    )
     blank = ", ".join(f"CAST(NULL AS double) AS {metric}" for metric in metrics)
     absent = f"transform(array_except(roster.sensor, present.sensor), id -> struct(id AS sensor, {blank}))"
-    aligned = slots.join(rosters, "city").select("*", *named(ts=slot_start(settings), everyone=f"sort_array(concat(present, {absent}))"))
+    aligned = slots.join(rosters, "city").select(
+        "*", *named(ts=slot_start(settings), everyone=f"sort_array(concat(present, {absent}))")
+    )
     rows = per_metric(
-        aligned, metrics, ["city", "ts", "roster.sensor AS ids"],
-        where="array_max(present.{m}) IS NOT NULL", measured="roster.{m}", cells="everyone.{m}",
+        aligned,
+        metrics,
+        ["city", "ts", "roster.sensor AS ids"],
+        where="array_max(present.{m}) IS NOT NULL",
+        measured="roster.{m}",
+        cells="everyone.{m}",
     )
     return rows.select("city", "metric", "ts", *named(
-        sensors="filter(ids, (id, place) -> measured[place])", cell_values="filter(cells, (cell, place) -> measured[place])"
+        sensors="filter(ids, (id, place) -> measured[place])",
+        cell_values="filter(cells, (cell, place) -> measured[place])",
     ))
 
 
@@ -64,14 +79,19 @@ def matrix_cells(spark: SparkSession, tables: str, *, settings: FillSettings = D
         return per_metric(grid.where(f"slot = {edge}"), settings.metrics, series, where="{m} IS NOT NULL", **ends)
 
     gaps = (
-        list_gaps(grid, settings, keep=["city"]).drop("gap_first", "gap_last")
+        list_gaps(grid, settings, keep=["city"])
+        .drop("gap_first", "gap_last")
         .unionByName(beyond_span("first_slot", known_after="slot"), allowMissingColumns=True)
         .unionByName(beyond_span("last_slot", known_before="slot"), allowMissingColumns=True)
     )
     extents = axis.groupBy("city", "metric").agg(*named(axis_from="min(word) * 64", axis_to="max(word) * 64 + 63"))
     runs = with_axis_run(gaps, axis, settings).where("run_slots > 0").join(extents, ["city", "metric"])
-    empty = axis_slots_between(runs, "coalesce(known_before + 1, axis_from)", "coalesce(known_after - 1, axis_to)", axis, settings)
-    known = per_metric(grid, settings.metrics, [*series, "slot"], where="{m} IS NOT NULL", cell_value="{m}", run_slots="0L")
+    empty = axis_slots_between(
+        runs, "coalesce(known_before + 1, axis_from)", "coalesce(known_after - 1, axis_to)", axis, settings
+    )
+    known = per_metric(
+        grid, settings.metrics, [*series, "slot"], where="{m} IS NOT NULL", cell_value="{m}", run_slots="0L"
+    )
     return known.unionByName(empty, allowMissingColumns=True).select(
         "city", "metric", *named(ts=slot_start(settings)), "sensor", "cell_value", "run_slots"
     )
@@ -86,8 +106,11 @@ def select_donors(spark: SparkSession, tables: str, *, settings: FillSettings =
     """For each sensor and metric, the sensors that may fill its gaps. The list is empty if there are none."""
     grid = _stored_grid(spark, tables, settings)
     chosen = donors.find_donors(Tiles(grid, settings), settings).select("sensor", "metric", "donor", "r")
-    return measured_series(grid, settings).unionByName(chosen, allowMissingColumns=True).groupBy("sensor", "metric").agg(
-        *named(donors="sort_array(collect_list(donor))", donor_count="int(count(donor))", best_r="max(r)")
+    return (
+        measured_series(grid, settings)
+        .unionByName(chosen, allowMissingColumns=True)
+        .groupBy("sensor", "metric")
+        .agg(*named(donors="sort_array(collect_list(donor))", donor_count="int(count(donor))", best_r="max(r)"))
     )
 
 
@@ -97,8 +120,15 @@ def donor_contributions(spark: SparkSession, tables: str, *, settings: FillSetti
     pairs, _, fills = _pairs_cells_and_fills(grid, settings)
     fills = fills.select("sensor", "metric", "slot", "weight_sum", "fill_value")
     return donors.lookup_donor_values(fills, pairs, grid, settings).select(
-        "sensor", *named(ts=slot_start(settings)), "metric", "donor", "donor_value", "donor_observed", "r",
-        *named(weight="r / weight_sum"), "fill_value",
+        "sensor",
+        *named(ts=slot_start(settings)),
+        "metric",
+        "donor",
+        "donor_value",
+        "donor_observed",
+        "r",
+        *named(weight="r / weight_sum"),
+        "fill_value",
     )
 
 
@@ -115,7 +145,11 @@ def _pairs_cells_and_fills(grid: DataFrame, settings: FillSettings) -> tuple[Dat
 
 
 def donor_threshold_sweep(
-    spark: SparkSession, tables: str, *, percents: Sequence[int] = (50, 60, 70, 80, 90), settings: FillSettings = DEFAULTS
+    spark: SparkSession,
+    tables: str,
+    *,
+    percents: Sequence[int] = (50, 60, 70, 80, 90),
+    settings: FillSettings = DEFAULTS,
 ) -> DataFrame:
     """How many donor pairs and fillable cells each least correlation, given in percent, would leave.
 
@@ -142,7 +176,9 @@ def donor_threshold_sweep(
 def donor_groups(spark: SparkSession, tables: str, *, settings: FillSettings = DEFAULTS) -> DataFrame:
     """The sets of sensors joined by chains of donors: which sensors of a network can cover for each other."""
     grid = _stored_grid(spark, tables, settings)
-    links = materialize(donors.find_donors(Tiles(grid, settings), settings).select("metric", "sensor", "donor"), "links")
+    links = materialize(
+        donors.find_donors(Tiles(grid, settings), settings).select("metric", "sensor", "donor"), "links"
+    )
     members = linked_groups(measured_series(grid, settings), links)
     sizes = members.groupBy("metric", "group_id").agg(*named(group_size="count(*)"))
     return members.join(sizes, ["metric", "group_id"]).select("metric", "sensor", "group_id", "group_size", "hops")
@@ -163,7 +199,12 @@ def donor_calibration(
     """Fits and stores the gain and offset from each donor to its sensor: the bias that plain fills ignore."""
     spread_apart = "greatest(sensor_squares + donor_squares - 2 * products, 0) / shared_slots"
     fits = donors.select_donors(_correlations(spark, tables, settings), settings).select(
-        "metric", "sensor", "donor", "shared_slots", "slope", "intercept",
+        "metric",
+        "sensor",
+        "donor",
+        "shared_slots",
+        "slope",
+        "intercept",
         *named(
             rmse_before=f"sqrt({spread_apart} + pow(sensor_mean - donor_mean, 2))",
             rmse_after=f"sqrt(least(greatest(sensor_squares - slope * products, 0) / shared_slots, {spread_apart}))",
@@ -176,7 +217,12 @@ def calibrated_spatial_fill(spark: SparkSession, tables: str, *, settings: FillS
     """Each donor fill beside the value it gets when the donors are first put on the sensor's own scale."""
     grid = _stored_grid(spark, tables, settings)
     tiles = Tiles(grid, settings)
-    return donors.donor_fills(tiles, donors.eligible_gaps(grid, settings), donors.find_donors(tiles, settings), settings).select(
-        "sensor", *named(ts=slot_start(settings)), "metric", "donor_count",
+    return donors.donor_fills(
+        tiles, donors.eligible_gaps(grid, settings), donors.find_donors(tiles, settings), settings
+    ).select(
+        "sensor",
+        *named(ts=slot_start(settings)),
+        "metric",
+        "donor_count",
         *named(plain_value="fill_value", calibrated_value="calibrated_sum / weight_sum"),
     )

@@ -41,7 +41,11 @@ def _interpolation_errors(slots: DataFrame, settings: FillSettings) -> DataFrame
 
 
 def _donor_errors(slots: DataFrame, settings: FillSettings) -> DataFrame:
-    spans = slots.where("city IS NOT NULL").groupBy("sensor", "city", "panels").agg(*named(gap_first="min(slot)", gap_last="max(slot)"))
+    spans = (
+        slots.where("city IS NOT NULL")
+        .groupBy("sensor", "city", "panels")
+        .agg(*named(gap_first="min(slot)", gap_last="max(slot)"))
+    )
     pairs = find_donors(Tiles(grid.interpolate(slots, settings), settings), settings)
     sums = Tiles(slots, settings).donor_sums(per_metric(spans, settings.metrics, spans.columns), pairs)
     estimate = "sum(IF(metric = '{m}', weighted_sum, NULL)) / sum(IF(metric = '{m}', weight_sum, NULL))"
@@ -62,11 +66,7 @@ def _median_errors(slots: DataFrame, settings: FillSettings) -> DataFrame:
             "filter(cells, cell -> cell.day = held_out).value AS own",
             "filter(cells, cell -> cell.day != held_out).value AS others",
         )
-        .selectExpr(
-            "metric",
-            f"{median_of_sorted('others')} AS median",
-            "explode_outer(own) AS observed",
-        )
+        .selectExpr("metric", f"{median_of_sorted('others')} AS median", "explode_outer(own) AS observed")
         .selectExpr("metric", "median - observed AS error")
     )
 
@@ -75,11 +75,20 @@ def tier_holdout_errors(spark: SparkSession, tables: str, *, settings: FillSetti
     """Per metric and method, how well every observed slot mean can be estimated from the other slot means."""
     readings, settings = read_readings(spark, tables, settings.values_only())
     registry = read_table(spark, tables, "sensor_registry")
-    slots = materialize(with_network(grid.slot_means(readings, settings), registry, settings).sortWithinPartitions("sensor", "slot"), "slots")
+    slots = materialize(
+        with_network(grid.slot_means(readings, settings), registry, settings).sortWithinPartitions("sensor", "slot"),
+        "slots",
+    )
     methods = {"interpolated": _interpolation_errors, "spatial": _donor_errors, "climatology": _median_errors}
     scores = [
-        errors(slots, settings).groupBy("metric").agg(*named(
-            method=quoted(method), cells="count(error)", bias="avg(error)", mae="avg(abs(error))", rmse="sqrt(avg(error * error))"
+        errors(slots, settings)
+        .groupBy("metric")
+        .agg(*named(
+            method=quoted(method),
+            cells="count(error)",
+            bias="avg(error)",
+            mae="avg(abs(error))",
+            rmse="sqrt(avg(error * error))",
         ))
         for method, errors in methods.items()
     ]
@@ -97,13 +106,18 @@ def window_vs_backfill(
         lambda: publish_values(run.fill_history(readings), run.settings),
         lambda: run.fill_windows(grid.slot_means(run.with_batch_number(readings), run.per_window())),
     )
-    before = windowed.selectExpr("sensor", "ts", "data_source AS label_before", *(f"{metric} AS {metric}_before" for metric in CORE.metrics))
+    before = windowed.selectExpr(
+        "sensor", "ts", "data_source AS label_before", *(f"{metric} AS {metric}_before" for metric in CORE.metrics)
+    )
     changes = {
         "gained_cells": "{m} IS NOT NULL AND {m}_before IS NULL",
         "lost_cells": "{m} IS NULL AND {m}_before IS NOT NULL",
         "changed_cells": f"abs({{m}} - {{m}}_before) > {_SAME_WITHIN}D",
     }
-    counts = {name: f"sum({count_true(test.replace('{m}', metric) for metric in CORE.metrics)})" for name, test in changes.items()}
+    counts = {
+        name: f"sum({count_true(test.replace('{m}', metric) for metric in CORE.metrics)})"
+        for name, test in changes.items()
+    }
     return (
         whole.join(before, ["sensor", "ts"], "left")
         .groupBy(*named(backfill_label="data_source", window_label="coalesce(label_before, 'absent')"))

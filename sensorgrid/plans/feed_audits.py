@@ -29,15 +29,23 @@ def page_chain_audit(spark: SparkSession, tables: str) -> DataFrame:
         records.parse_pages(read_bodies(spark, tables, "record_pages"))
         .groupBy("fetch_id", *request, "page_no")
         .agg(*named(
-            copies="count(*)", records=f"sum({length_of('document.results')})",
-            broken="bool_or(document.results IS NULL)", goes_on="bool_or(document.next IS NOT NULL)",
+            copies="count(*)",
+            records=f"sum({length_of('document.results')})",
+            broken="bool_or(document.results IS NULL)",
+            goes_on="bool_or(document.next IS NOT NULL)",
         ))
     )
     status = first_label(
-        {"broken": "bool_or(broken)", "missing_pages": "min(page_no) != 1 OR max(page_no) != count(*)", "cut_short": "max_by(goes_on, page_no)"},
+        {
+            "broken": "bool_or(broken)",
+            "missing_pages": "min(page_no) != 1 OR max(page_no) != count(*)",
+            "cut_short": "max_by(goes_on, page_no)",
+        },
         otherwise="complete",
     )
-    fetches = pages.groupBy("fetch_id", *request).agg(*named(page_count="sum(copies)", record_count="sum(records)", status=status))
+    fetches = pages.groupBy("fetch_id", *request).agg(
+        *named(page_count="sum(copies)", record_count="sum(records)", status=status)
+    )
     fetches = materialize(fetches, "fetches")
     requests = fetches.groupBy(*request).agg(*named(needs_refetch="bool_and(status != 'complete')"))
     return fetches.join(requests, request).select(*fetches.columns, "needs_refetch")
@@ -48,23 +56,36 @@ def measurement_census(spark: SparkSession, tables: str) -> DataFrame:
     scanned = records.scan_records(read_bodies(spark, tables, "record_pages"))
     # Sorted by name, a record's second entry of a name is found by looking two places back.
     by_name = "sort_array(transform(measurements, m -> struct(m.value_type AS value_type, m.value AS value)))"
-    is_second = "get(sorted, at - 1).value_type <=> m.value_type AND NOT get(sorted, at - 2).value_type <=> m.value_type"
-    entries = scanned.select("sensor", *named(sorted=by_name)).selectExpr(
-        "sensor",
-        f"inline(transform(sorted, (m, at) -> struct(m.value_type AS value_type, {finite_number('m.value')} AS number, {is_second} AS is_second)))",
+    is_second = (
+        "get(sorted, at - 1).value_type <=> m.value_type AND NOT get(sorted, at - 2).value_type <=> m.value_type"
+    )
+    entries = (
+        scanned.select("sensor", *named(sorted=by_name)).selectExpr(
+            "sensor",
+            f"inline(transform(sorted, (m, at) -> struct(m.value_type AS value_type, {finite_number('m.value')} AS number, {is_second} AS is_second)))",
+        )
+    )
+    return (
+        entries.where("value_type IS NOT NULL")
+        .groupBy("value_type")
+        .agg(*named(
+            is_mapped=f"array_contains({text_array(records.VALUE_TYPES.values())}, value_type)",
+            entries="count(*)",
+            numeric_entries="count(number)",
+            sensors="count(DISTINCT sensor)",
+            repeating_records="count_if(is_second)",
+            min_value="min(number)",
+            max_value="max(number)",
+        ))
     )
-    return entries.where("value_type IS NOT NULL").groupBy("value_type").agg(*named(
-        is_mapped=f"array_contains({text_array(records.VALUE_TYPES.values())}, value_type)",
-        entries="count(*)", numeric_entries="count(number)", sensors="count(DISTINCT sensor)",
-        repeating_records="count_if(is_second)", min_value="min(number)", max_value="max(number)",
-    ))
 
 
 def station_header_drift(spark: SparkSession, tables: str) -> DataFrame:
     """The CSV layouts that each station has sent, with the expected columns they lack and the unknown ones they have."""
     expected = text_array([TIME_HEADER, *STATION_HEADERS.values()])
     layouts = (
-        split_bodies(read_bodies(spark, tables, "station_payloads")).where("array_size(data_lines) > 0")
+        split_bodies(read_bodies(spark, tables, "station_payloads"))
+        .where("array_size(data_lines) > 0")
         .groupBy("device_key", "header_line")
         .agg(*named(payloads="count(*)", first_fetched="min(fetched_at)", last_fetched="max(fetched_at)"))
     )
@@ -77,12 +98,21 @@ def station_header_drift(spark: SparkSession, tables: str) -> DataFrame:
 
 def ingest_summary(spark: SparkSession, tables: str, *, windows: IngestWindows = WINDOWS) -> DataFrame:
     """Records, sensors and unusable rows per ingest window. Readings that belong to no window count under number 0."""
-    summary = read_table(spark, tables, "readings").groupBy(*named(batch_number=f"greatest({windows.number('ts')}, 0)")).agg(*named(
-        records="count(*)", distinct_ids="count(DISTINCT id)", sensors="count(DISTINCT sensor)",
-        no_sensor_rows="count_if(sensor IS NULL)", no_value_rows=f"count_if({first_known(map(finite, CORE_METRICS))} IS NULL)",
-    ))
+    summary = (
+        read_table(spark, tables, "readings")
+        .groupBy(*named(batch_number=f"greatest({windows.number('ts')}, 0)"))
+        .agg(*named(
+            records="count(*)",
+            distinct_ids="count(DISTINCT id)",
+            sensors="count(DISTINCT sensor)",
+            no_sensor_rows="count_if(sensor IS NULL)",
+            no_value_rows=f"count_if({first_known(map(finite, CORE_METRICS))} IS NULL)",
+        ))
+    )
     number = "nullif(batch_number, 0)"
-    return summary.select("batch_number", *named(window_start=windows.start(number), window_end=windows.end(number)), *summary.columns[1:])
+    return summary.select(
+        "batch_number", *named(window_start=windows.start(number), window_end=windows.end(number)), *summary.columns[1:]
+    )
 
 
 def late_arrival_loss(
@@ -90,17 +120,22 @@ def late_arrival_loss(
 ) -> DataFrame:
     """Per sensor, how much data arrived after the cursor had passed its window, so that no fetch would read it."""
     slots = (
-        read_table(spark, tables, "readings").where(HAS_KEY)
+        read_table(spark, tables, "readings")
+        .where(HAS_KEY)
         .groupBy("sensor", *named(slot=bucket("ts", settings.slot_seconds)))
         .agg(*named(
-            readings="count(*)", late=f"count_if({windows.is_late('ts', 'received_at')})",
+            readings="count(*)",
+            late=f"count_if({windows.is_late('ts', 'received_at')})",
             late_window=f"min(IF({windows.is_late('ts', 'received_at')}, {windows.number('ts')}, NULL))",
             delay=f"max({micros_between('ts', 'received_at')})",
         ))
     )
     return slots.groupBy("sensor").agg(*named(
-        reading_count="sum(readings)", late_readings="sum(late)", late_windows="count(DISTINCT late_window)",
-        lost_slots="count_if(late = readings)", max_delay_seconds="(max(delay) - pmod(max(delay), 1000000)) div 1000000",
+        reading_count="sum(readings)",
+        late_readings="sum(late)",
+        late_windows="count(DISTINCT late_window)",
+        lost_slots="count_if(late = readings)",
+        max_delay_seconds="(max(delay) - pmod(max(delay), 1000000)) div 1000000",
     ))
 
 
@@ -111,30 +146,51 @@ def cross_feed_agreement(spark: SparkSession, tables: str, *, windows: IngestWin
     def sensor_hours(readings: DataFrame, is_core: str) -> DataFrame:
         return readings.groupBy("sensor", *named(hour=bucket("ts", HOUR_SECONDS))).agg(*named(means, is_core=is_core))
 
-    both = sensor_hours(read_admitted(spark, tables, windows), "true").unionByName(sensor_hours(unify_feeds(spark, tables), "false"))
+    both = sensor_hours(read_admitted(spark, tables, windows), "true").unionByName(
+        sensor_hours(unify_feeds(spark, tables), "false")
+    )
     sides = {"core": "avg(IF(is_core, {m}, NULL))", "extended": "avg(IF(is_core, NULL, {m}))"}
     city_hours = (
         both.join(sensor_cities(read_table(spark, tables, "sensor_registry")), "sensor")
-        .groupBy("city", "hour").agg(*named(for_each_metric(sides, CORE_METRICS)))
+        .groupBy("city", "hour")
+        .agg(*named(for_each_metric(sides, CORE_METRICS)))
+    )
+    shared = per_metric(
+        city_hours,
+        CORE_METRICS,
+        ["city"],
+        where="{m}_core + {m}_extended IS NOT NULL",
+        core="{m}_core",
+        other="{m}_extended",
     )
-    shared = per_metric(city_hours, CORE_METRICS, ["city"], where="{m}_core + {m}_extended IS NOT NULL", core="{m}_core", other="{m}_extended")
     return shared.groupBy("city", "metric").agg(*named(
-        shared_hours="count(*)", core_mean="avg(core)", extended_mean="avg(other)", mean_abs_diff="avg(abs(core - other))"
+        shared_hours="count(*)",
+        core_mean="avg(core)",
+        extended_mean="avg(other)",
+        mean_abs_diff="avg(abs(core - other))",
     ))
 
 
 def wind_direction_means(spark: SparkSession, tables: str) -> DataFrame:
     """Hourly wind direction per station as a compass mean, beside the plain mean that makes 180 of 350 and 10."""
     hours = (
-        scan_station_csv(spark, tables).where("wind_direction IS NOT NULL")
+        scan_station_csv(spark, tables)
+        .where("wind_direction IS NOT NULL")
         .groupBy("device_key", *named(hour_start=bucket_start(bucket("ts", HOUR_SECONDS), HOUR_SECONDS)))
         .agg(*named(
-            reading_count="count(*)", plain_mean="avg(wind_direction)",
-            east="avg(sin(radians(wind_direction % 360)))", north="avg(cos(radians(wind_direction % 360)))",
+            reading_count="count(*)",
+            plain_mean="avg(wind_direction)",
+            east="avg(sin(radians(wind_direction % 360)))",
+            north="avg(cos(radians(wind_direction % 360)))",
         ))
         .select("*", *named(steadiness=round_half_even("hypot(east, north)", 4)))
     )
     bearing = round_half_even("pmod(degrees(atan2(east, north)), 360D)", 2)
     return hours.select(
-        "device_key", "hour_start", "reading_count", "plain_mean", *named(compass_mean=f"IF(steadiness > 0, {bearing} % 360, NULL)"), "steadiness"
+        "device_key",
+        "hour_start",
+        "reading_count",
+        "plain_mean",
+        *named(compass_mean=f"IF(steadiness > 0, {bearing} % 360, NULL)"),
+        "steadiness",
     )

@@ -8,7 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sensorgrid.functions.sql import first_label, named
 from sensorgrid.functions.times import local_date
-from sensorgrid.operators.chain import fill_gaps, fill_grid, fill_holes_from_donors, fill_slots, resample_and_store, with_holes_replaced
+from sensorgrid.operators.chain import (
+    fill_gaps,
+    fill_grid,
+    fill_holes_from_donors,
+    fill_slots,
+    resample_and_store,
+    with_holes_replaced,
+)
 from sensorgrid.operators.climatology import hourly_medians
 from sensorgrid.operators.donors import find_donors
 from sensorgrid.operators.gaps import is_outage, never_measured
@@ -65,9 +72,13 @@ def flag_outages(spark: SparkSession, tables: str, *, settings: FillSettings = D
     grid = resample_and_store(*readings_and_registry(spark, tables), settings)
     holed = fill_holes_from_donors(grid, settings)
     cells = per_metric(
-        with_holes_replaced(grid, holed).select("*", *named(alive=has_value(settings))), settings.metrics, ["sensor", "alive"],
+        with_holes_replaced(grid, holed).select("*", *named(alive=has_value(settings))),
+        settings.metrics,
+        ["sensor", "alive"],
         where=is_outage(gap_length("{m}"), settings),
-        gap_first=gap_first("{m}"), length=gap_length("{m}"), whole_span=never_measured("{m}"),
+        gap_first=gap_first("{m}"),
+        length=gap_length("{m}"),
+        whole_span=never_measured("{m}"),
     )
     kind = first_label({"never_measured": "bool_or(whole_span)", "channel": "bool_or(alive)"}, otherwise="whole_sensor")
     outages = cells.groupBy("sensor", "metric", "gap_first", "length").agg(*named(kind=kind))
@@ -82,17 +93,27 @@ def _labelled_grid(spark: SparkSession, tables: str, settings: FillSettings) ->
 def cell_provenance(spark: SparkSession, tables: str, *, settings: FillSettings = DEFAULTS) -> DataFrame:
     """The filled grid with one row per cell and that cell's own outcome, which the row's label can hide."""
     return per_metric(
-        _labelled_grid(spark, tables, settings), settings.metrics, ["sensor", "ts", "data_source"], cell_value="{m}", code=outcome("{m}")
+        _labelled_grid(spark, tables, settings),
+        settings.metrics,
+        ["sensor", "ts", "data_source"],
+        cell_value="{m}",
+        code=outcome("{m}"),
     ).select("sensor", "ts", "metric", "cell_value", *named(outcome=outcome_name("code")), "data_source")
 
 
 def fill_summary(spark: SparkSession, tables: str, *, settings: FillSettings = DEFAULTS) -> DataFrame:
     """Per metric and outcome: how many cells and sensors, and how many of the cells sit in a row labelled otherwise."""
     outcomes = named({metric: outcome(metric) for metric in settings.metrics})
-    patterns = _labelled_grid(spark, tables, settings).groupBy("sensor", "data_source", *outcomes).agg(*named(slots="count(*)"))
+    patterns = (
+        _labelled_grid(spark, tables, settings)
+        .groupBy("sensor", "data_source", *outcomes)
+        .agg(*named(slots="count(*)"))
+    )
     cells = per_metric(patterns, settings.metrics, ["sensor", "data_source", "slots"], outcome=outcome_name("{m}"))
     return cells.groupBy("metric", "outcome").agg(*named(
-        cells="sum(slots)", sensors="count(DISTINCT sensor)", other_label_cells="sum(IF(data_source = outcome, 0, slots))"
+        cells="sum(slots)",
+        sensors="count(DISTINCT sensor)",
+        other_label_cells="sum(IF(data_source = outcome, 0, slots))",
     ))
 
 
@@ -105,11 +126,14 @@ def city_daily_means(spark: SparkSession, tables: str, *, settings: FillSettings
         "raw_mean": f"avg(IF({{m}}_state = {RAW}, {{m}}, NULL))",
     }
     days = (
-        _labelled_grid(spark, tables, settings).where("city IS NOT NULL")
+        _labelled_grid(spark, tables, settings)
+        .where("city IS NOT NULL")
         .groupBy("city", *named(local_date=local_date("ts", settings.zone)))
         .agg(*named(for_each_metric(figures, settings.metrics), cells="count(*)"))
     )
-    by_metric = per_metric(days, settings.metrics, ["city", "local_date", "cells"], **{name: f"{{m}}_{name}" for name in figures})
+    by_metric = per_metric(
+        days, settings.metrics, ["city", "local_date", "cells"], **{name: f"{{m}}_{name}" for name in figures}
+    )
     return by_metric.select("city", "metric", "local_date", "cells", *figures)
 
 
@@ -122,7 +146,10 @@ def learn_history(
     grid = resample_and_store(in_time_range(readings, None, end), registry, settings)
     donors, _ = run_together(
         spark,
-        lambda: store(find_donors(Tiles(grid, settings), settings).select("metric", "sensor", *DONOR_TERMS, "shared_slots"), f"{output}/donors"),
+        lambda: store(
+            find_donors(Tiles(grid, settings), settings).select("metric", "sensor", *DONOR_TERMS, "shared_slots"),
+            f"{output}/donors",
+        ),
         lambda: store(hourly_medians(grid, settings), f"{output}/medians"),
     )
     return donors

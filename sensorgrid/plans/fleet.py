@@ -22,17 +22,28 @@ from sensorgrid.sources.inputs import read_readings
 from sensorgrid.sources.tables import read_table
 
 
-def silent_sensors(spark: SparkSession, tables: str, *, as_of: datetime, settings: FillSettings = DEFAULTS) -> DataFrame:
+def silent_sensors(
+    spark: SparkSession, tables: str, *, as_of: datetime, settings: FillSettings = DEFAULTS
+) -> DataFrame:
     """Every registered sensor of any feed as ``live``, ``down`` (silent for longer than a fillable gap) or ``never_seen``."""
 
     def signs(readings: DataFrame, metrics: tuple[str, ...]) -> DataFrame:
-        return grid.signs_of_life(grid.in_time_range(readings, None, as_of, include_end=True), settings.but(metrics=metrics))
+        return grid.signs_of_life(
+            grid.in_time_range(readings, None, as_of, include_end=True), settings.but(metrics=metrics)
+        )
 
-    seen = reduce(DataFrame.unionByName, [
-        signs(read_table(spark, tables, "readings"), CORE_METRICS),
-        signs(clean_records(spark, tables), CORE_METRICS),
-        signs(unify_feeds(spark, tables, settings=settings), EXTENDED_METRICS),
-    ]).groupBy("sensor").agg(*named(last_seen="max(ts)"))
+    seen = (
+        reduce(
+            DataFrame.unionByName,
+            [
+                signs(read_table(spark, tables, "readings"), CORE_METRICS),
+                signs(clean_records(spark, tables), CORE_METRICS),
+                signs(unify_feeds(spark, tables, settings=settings), EXTENDED_METRICS),
+            ],
+        )
+        .groupBy("sensor")
+        .agg(*named(last_seen="max(ts)"))
+    )
     too_long = f"{micros_between('last_seen', instant(as_of))} > {settings.climatology_minutes * 60_000_000}L"
     status = first_label({"never_seen": "last_seen IS NULL", "down": too_long}, otherwise="live")
     registry = read_table(spark, tables, "sensor_registry")
@@ -45,17 +56,29 @@ def network_blackouts(spark: SparkSession, tables: str, *, settings: FillSetting
     active = grid.signs_of_life(readings, settings).select("sensor", "slot").distinct()
     # A sensor joins at its first slot and leaves at its last, so a running sum counts those in service.
     changes = (
-        active.groupBy("sensor").agg(*named(joins="min(slot)", leaves="max(slot)"))
+        active.groupBy("sensor")
+        .agg(*named(joins="min(slot)", leaves="max(slot)"))
         .selectExpr("sensor", "stack(2, joins, 1L, leaves, -1L) AS (slot, change)")
     )
     city_slots = (
-        active.selectExpr("*", "0L AS change").unionByName(changes)
+        active.selectExpr("*", "0L AS change")
+        .unionByName(changes)
         .join(sensor_cities(read_table(spark, tables, "sensor_registry")), "sensor")
-        .groupBy("city", "slot").agg(*named(change="sum(change)"))
+        .groupBy("city", "slot")
+        .agg(*named(change="sum(change)"))
+    )
+    linked = along(
+        city_slots,
+        ["city"],
+        "slot",
+        grid.slot_block(settings),
+        resumed=following("slot"),
+        earlier=total_before("change"),
     )
-    linked = along(city_slots, ["city"], "slot", grid.slot_block(settings), resumed=following("slot"), earlier=total_before("change"))
     return linked.where(f"resumed - slot - 1 > {settings.interpolation_slots}").select(
-        "city", *run_columns("slot + 1", "resumed - 1", settings), *named(sensors_affected="coalesce(earlier, 0) + change")
+        "city",
+        *run_columns("slot + 1", "resumed - 1", settings),
+        *named(sensors_affected="coalesce(earlier, 0) + change"),
     )
 
 
@@ -64,16 +87,26 @@ def metadata_history(spark: SparkSession, tables: str, *, settings: FillSettings
     tracked = ("location_id", "software_version")
     readings, settings = read_readings(spark, tables, settings.but(metadata=tracked))
     block = grid.slot_block(settings)
-    looks = {f"{name}_before": previous(name) for name in tracked} | {f"{name}_after": following(name) for name in tracked}
+    looks = {f"{name}_before": previous(name) for name in tracked} | {
+        f"{name}_after": following(name) for name in tracked
+    }
     slots = grid.slot_means(readings, settings).selectExpr("sensor", "slot", "slot AS span", *tracked)
     changes = (
         along(slots, ["sensor"], "slot", block, first_slot=opening("span"), last_slot=closing("span"), **looks)
         .where(any_of(["slot = first_slot", *(f"{name} != {name}_before" for name in tracked)]))
-        .select("sensor", "slot", "last_slot", *named({name: f"coalesce({name}, {name}_before, {name}_after)" for name in tracked}))
+        .select("sensor", "slot", "last_slot", *named({
+            name: f"coalesce({name}, {name}_before, {name}_after)" for name in tracked
+        }))
     )
     return numbered(changes, ["sensor"], "slot", block, "version", next_change=following("slot")).select(
-        "sensor", *named(version_no="int(version)"), *tracked,
-        *named(valid_from=slot_start(settings), valid_to=slot_start(settings, "next_change"), slots="coalesce(next_change, last_slot + 1) - slot"),
+        "sensor",
+        *named(version_no="int(version)"),
+        *tracked,
+        *named(
+            valid_from=slot_start(settings),
+            valid_to=slot_start(settings, "next_change"),
+            slots="coalesce(next_change, last_slot + 1) - slot",
+        ),
     )
 
 
@@ -85,13 +118,16 @@ def stuck_value_runs(spark: SparkSession, tables: str, *, settings: FillSettings
     """
     readings, settings = read_readings(spark, tables, settings.values_only())
     width = max((settings.donor_slots + 1) // 2, 1)
-    cells = stored_grid(grid.slot_means(readings, settings), None, settings).select("*", *named(chunk=f"floor(slot / {width}D)"))
+    cells = stored_grid(grid.slot_means(readings, settings), None, settings).select(
+        "*", *named(chunk=f"floor(slot / {width}D)")
+    )
     flat = {"flat": f"IF(count({{m}}) = {width} AND min({{m}}) = max({{m}}), min({{m}}), NULL)"}
     chunks = cells.groupBy("sensor", "chunk").agg(*named(for_each_metric(flat, settings.metrics)))
     run = ["sensor", "metric", "stuck_value"]
     suspects = (
         per_metric(chunks, settings.metrics, ["sensor", "chunk"], where="{m}_flat IS NOT NULL", stuck_value="{m}_flat")
-        .selectExpr(*run, "explode(sequence(chunk - 1, chunk + 1)) AS chunk").distinct()
+        .selectExpr(*run, "explode(sequence(chunk - 1, chunk + 1)) AS chunk")
+        .distinct()
     )
     alike = (
         cells.join(materialize(suspects, "flat-chunks"), ["sensor", "chunk"])

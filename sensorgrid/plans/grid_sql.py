@@ -88,7 +88,9 @@ cells AS (
 _METRICS = ("humidity", "temperature", "pm1", "pm10", "pm2_5")
 _METADATA = ("id", "sampling_rate", "software_version", "location_id", "location_country")
 _WIDE = ", ".join(f"max(value) FILTER (metric = '{name}') AS {name}" for name in _METRICS)
-_EARLIEST = ", ".join(f"first({name} ORDER BY ts, id, {name}) FILTER ({name} IS NOT NULL) AS {name}" for name in _METADATA)
+_EARLIEST = ", ".join(
+    f"first({name} ORDER BY ts, id, {name}) FILTER ({name} IS NOT NULL) AS {name}" for name in _METADATA
+)
 _CARRIED = ", ".join(
     f"coalesce(last_value({name} IGNORE NULLS) OVER forward, last_value({name} IGNORE NULLS) OVER backward) AS {name}"
     for name in _METADATA

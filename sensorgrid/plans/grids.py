@@ -20,8 +20,12 @@ from sensorgrid.sources.tables import read_table
 
 def _slot_rows(slots: DataFrame, settings: FillSettings, *counts: str) -> DataFrame:
     return slots.select(
-        "sensor", *named(ts=slot_start(settings)), *counts, *named(has_raw=grid.has_value(settings)),
-        *settings.metadata, *settings.metrics,
+        "sensor",
+        *named(ts=slot_start(settings)),
+        *counts,
+        *named(has_raw=grid.has_value(settings)),
+        *settings.metadata,
+        *settings.metrics,
     )
 
 
@@ -41,9 +45,9 @@ def resample_grid(
 ) -> DataFrame:
     """Tier 1: the labelled grid, interpolated near known values. Reports the readings that had no place on it."""
     readings = read_table(spark, tables, "readings")
-    unplaced = readings.where(f"NOT ({grid.HAS_KEY})").agg(
-        *named(dropped_readings="count(*)", without_sensor="count_if(sensor IS NULL)", without_time="count_if(ts IS NULL)")
-    )
+    unplaced = readings.where(f"NOT ({grid.HAS_KEY})").agg(*named(
+        dropped_readings="count(*)", without_sensor="count_if(sensor IS NULL)", without_time="count_if(ts IS NULL)"
+    ))
     bounded, dropped = run_together(spark, lambda: grid.with_measured_span(readings, settings), unplaced.first)
     report(spark, output, "resample_grid", **dropped.asDict())
     return publish(grid.resample(readings, bounded), bounded)
@@ -60,7 +64,9 @@ def gap_runs(spark: SparkSession, tables: str, *, settings: FillSettings = DEFAU
     readings, settings = read_readings(spark, tables, settings.values_only())
     gaps = list_gaps(grid.resample(readings, settings), settings)
     in_order = numbered(gaps, ["sensor", "metric"], "gap_first", grid.slot_block(settings, "gap_first"), "gap_no")
-    runs = in_order.select("sensor", "metric", *named(gap_no="int(gap_no)"), *run_columns("gap_first", "gap_last", settings))
+    runs = in_order.select(
+        "sensor", "metric", *named(gap_no="int(gap_no)"), *run_columns("gap_first", "gap_last", settings)
+    )
     return classify_gaps(runs, "slots", settings)
 
 
@@ -75,15 +81,21 @@ def sensor_coverage(spark: SparkSession, tables: str, *, settings: FillSettings
     """Per sensor, how many slots were observed, interpolated and still missing."""
     readings, settings = read_readings(spark, tables, settings.values_only())
     # Only the presence of some value matters, so one stand-in metric does for all of them.
-    present = grid.usable(readings, settings).select("sensor", "ts", *named(signal=f"{first_known(settings.metrics)} * 0"))
-    return grid.resample(present, settings.but(metrics=("signal",))).groupBy("sensor").agg(*named(
-        first_ts=slot_start(settings, "min(slot)"),
-        last_ts=slot_start(settings, "max(slot)"),
-        total_slots="count(*)",
-        raw_slots=f"count_if(signal_state = {RAW})",
-        interpolated_slots=f"count_if(signal_state = {INTERPOLATED})",
-        missing_slots="count_if(signal IS NULL)",
-    ))
+    present = grid.usable(readings, settings).select(
+        "sensor", "ts", *named(signal=f"{first_known(settings.metrics)} * 0")
+    )
+    return (
+        grid.resample(present, settings.but(metrics=("signal",)))
+        .groupBy("sensor")
+        .agg(*named(
+            first_ts=slot_start(settings, "min(slot)"),
+            last_ts=slot_start(settings, "max(slot)"),
+            total_slots="count(*)",
+            raw_slots=f"count_if(signal_state = {RAW})",
+            interpolated_slots=f"count_if(signal_state = {INTERPOLATED})",
+            missing_slots="count_if(signal IS NULL)",
+        ))
+    )
 
 
 def climatology_profile(spark: SparkSession, tables: str, *, settings: FillSettings = DEFAULTS) -> DataFrame:
@@ -91,5 +103,10 @@ def climatology_profile(spark: SparkSession, tables: str, *, settings: FillSetti
     readings, settings = read_readings(spark, tables, settings.values_only())
     medians = hourly_medians(grid.resample(readings, settings), settings)
     return per_metric(
-        medians, settings.metrics, ["sensor", "week_hour"], where="{m}_slots > 0", slots="{m}_slots", median_value="{m}_median"
+        medians,
+        settings.metrics,
+        ["sensor", "week_hour"],
+        where="{m}_slots > 0",
+        slots="{m}_slots",
+        median_value="{m}_median",
     ).selectExpr("sensor", "metric", *WEEKDAY_AND_HOUR, "slots", "median_value")

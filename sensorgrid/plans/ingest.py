@@ -43,7 +43,13 @@ class ProfileRun:
 
     @classmethod
     def open(
-        cls, profile: Profile, spark: SparkSession, tables: str, output: str | None, limits: FillSettings, windows: IngestWindows
+        cls,
+        profile: Profile,
+        spark: SparkSession,
+        tables: str,
+        output: str | None,
+        limits: FillSettings,
+        windows: IngestWindows,
     ) -> ProfileRun:
         return cls(profile, read_table(spark, tables, "sensor_registry"), output_folder(spark, output), limits, windows)
 
@@ -70,7 +76,9 @@ class ProfileRun:
 
     def with_batch_number(self, readings: DataFrame) -> DataFrame:
         """The readings from the origin on, each with the number of its ingest window."""
-        return in_time_range(readings, self.windows.origin, None).select("*", *named(batch_number=self.windows.number("ts")))
+        return in_time_range(readings, self.windows.origin, None).select(
+            "*", *named(batch_number=self.windows.number("ts"))
+        )
 
     def fill(self, slots: DataFrame, settings: FillSettings) -> DataFrame:
         """Slot means to a fully filled working grid."""
@@ -97,7 +105,9 @@ class ProfileRun:
             distinct = materialize(best_row(rows, SLOT_KEY, highest="batch_number"), "slots") if cuts_slots else rows
             self.archive.upsert(distinct)
 
-        files, _ = run_together(self.spark, lambda: write_batch_files(rows, f"{self.folder}/batches", self.settings), update_archive)
+        files, _ = run_together(
+            self.spark, lambda: write_batch_files(rows, f"{self.folder}/batches", self.settings), update_archive
+        )
         return files
 
     def write_windows(self, rows: DataFrame) -> int:
@@ -122,13 +132,19 @@ class _Intake:
 
 def _record_intake(run: ProfileRun, tables: str, city: str | None, country: str | None) -> _Intake:
     screened = run.screen_pages(read_bodies(run.spark, tables, "record_pages"))
-    return _Intake(in_place(screened.where("reason IS NULL"), city, country), lambda: set_records_aside(screened, run.folder))
+    return _Intake(
+        in_place(screened.where("reason IS NULL"), city, country), lambda: set_records_aside(screened, run.folder)
+    )
 
 
 def _payload_intake(run: ProfileRun, tables: str) -> _Intake:
     payloads = read_payloads(run.spark, tables)
-    readings = in_time_range(feeds.unified_readings(*payloads, run.registry, run.settings.zone), run.windows.origin, None)
-    return _Intake(readings, lambda: count_by(set_payloads_aside(feeds.payload_status(*payloads), run.folder), "status"))
+    readings = in_time_range(
+        feeds.unified_readings(*payloads, run.registry, run.settings.zone), run.windows.origin, None
+    )
+    return _Intake(
+        readings, lambda: count_by(set_payloads_aside(feeds.payload_status(*payloads), run.folder), "status")
+    )
 
 
 def _window_batches(run: ProfileRun, intake: _Intake, start: datetime | None, end: datetime | None) -> DataFrame:
@@ -146,7 +162,9 @@ def _window_batches(run: ProfileRun, intake: _Intake, start: datetime | None, en
 def _backfill(run: ProfileRun, intake: _Intake, start: datetime | None, end: datetime | None) -> DataFrame:
     metrics = run.profile.metrics
     grid = run.fill_history(in_time_range(intake.readings, start, end))
-    rows = materialize(publish(grid, run.settings, keep=["city", *(f"{metric}_state" for metric in metrics)]), "history")
+    rows = materialize(
+        publish(grid, run.settings, keep=["city", *(f"{metric}_state" for metric in metrics)]), "history"
+    )
     _, cells, screened = run_together(
         run.spark,
         lambda: run.archive.upsert(rows.selectExpr("*", "NULL AS batch_number")),
@@ -158,9 +176,16 @@ def _backfill(run: ProfileRun, intake: _Intake, start: datetime | None, end: dat
 
 
 def core_window_batches(
-    spark: SparkSession, tables: str, output: str | None = None, *,
-    start: datetime | None = None, end: datetime | None = None, city: str | None = None, country: str | None = None,
-    settings: FillSettings = DEFAULTS, windows: IngestWindows = WINDOWS,
+    spark: SparkSession,
+    tables: str,
+    output: str | None = None,
+    *,
+    start: datetime | None = None,
+    end: datetime | None = None,
+    city: str | None = None,
+    country: str | None = None,
+    settings: FillSettings = DEFAULTS,
+    windows: IngestWindows = WINDOWS,
 ) -> DataFrame:
     """Record-feed pages to gap-filled batches: one CSV per city and window, each window filled alone.
 
@@ -172,9 +197,14 @@ def core_window_batches(
 
 
 def extended_window_batches(
-    spark: SparkSession, tables: str, output: str | None = None, *,
-    start: datetime | None = None, end: datetime | None = None,
-    settings: FillSettings = DEFAULTS, windows: IngestWindows = WINDOWS,
+    spark: SparkSession,
+    tables: str,
+    output: str | None = None,
+    *,
+    start: datetime | None = None,
+    end: datetime | None = None,
+    settings: FillSettings = DEFAULTS,
+    windows: IngestWindows = WINDOWS,
 ) -> DataFrame:
     """Device and station payloads to gap-filled 16-metric batches: one CSV per city and window."""
     run = ProfileRun.open(EXTENDED, spark, tables, output, settings, windows)
@@ -182,9 +212,16 @@ def extended_window_batches(
 
 
 def core_backfill(
-    spark: SparkSession, tables: str, output: str | None = None, *,
-    start: datetime | None = None, end: datetime | None = None, city: str | None = None, country: str | None = None,
-    settings: FillSettings = DEFAULTS, windows: IngestWindows = WINDOWS,
+    spark: SparkSession,
+    tables: str,
+    output: str | None = None,
+    *,
+    start: datetime | None = None,
+    end: datetime | None = None,
+    city: str | None = None,
+    country: str | None = None,
+    settings: FillSettings = DEFAULTS,
+    windows: IngestWindows = WINDOWS,
 ) -> DataFrame:
     """Rebuilds the record feed's archive from its whole history at once.
 
@@ -195,9 +232,14 @@ def core_backfill(
 
 
 def extended_backfill(
-    spark: SparkSession, tables: str, output: str | None = None, *,
-    start: datetime | None = None, end: datetime | None = None,
-    settings: FillSettings = DEFAULTS, windows: IngestWindows = WINDOWS,
+    spark: SparkSession,
+    tables: str,
+    output: str | None = None,
+    *,
+    start: datetime | None = None,
+    end: datetime | None = None,
+    settings: FillSettings = DEFAULTS,
+    windows: IngestWindows = WINDOWS,
 ) -> DataFrame:
     """Rebuilds the device and station archive from the whole history. The two feeds can be each other's donors."""
     run = ProfileRun.open(EXTENDED, spark, tables, output, settings, windows)

@@ -127,8 +127,7 @@ def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Runs independent Spark actions at the same time and returns their results in order."""
     with ThreadPoolExecutor(len(actions)) as pool:
         running = [
-            pool.submit(contextvars.copy_context().run, inheritable_thread_target(spark)(action))
-            for action in actions
+            pool.submit(contextvars.copy_context().run, inheritable_thread_target(spark)(action)) for action in actions
         ]
         return [future.result() for future in running]
 

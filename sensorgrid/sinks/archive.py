@@ -31,7 +31,9 @@ def write_by_month(rows: DataFrame, path: str, zone: str, mode: str) -> None:
         rows.select("*", *named(local_month=local_month("ts", zone)))
         .hint("rebalance", "sensor", "local_month")
         .sortWithinPartitions("sensor", "local_month", "ts")
-        .write.mode(mode).partitionBy("sensor", "local_month").parquet(path)
+        .write.mode(mode)
+        .partitionBy("sensor", "local_month")
+        .parquet(path)
     )
 
 

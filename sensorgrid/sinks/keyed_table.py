@@ -88,7 +88,11 @@ class KeyedTable:
         return rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in self.types.items()))
 
     def _no_rows(self) -> DataFrame:
-        return self.spark.range(1).selectExpr(*(f"CAST(NULL AS {kind}) AS {name}" for name, kind in self.types.items())).limit(0)
+        return (
+            self.spark.range(1)
+            .selectExpr(*(f"CAST(NULL AS {kind}) AS {name}" for name, kind in self.types.items()))
+            .limit(0)
+        )
 
     @property
     def _file(self) -> str:

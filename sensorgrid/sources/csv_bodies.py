@@ -13,7 +13,9 @@ from sensorgrid.functions.sql import named, quoted
 def split_bodies(bodies: DataFrame) -> DataFrame:
     """Adds ``header_line``, its ``header`` names and the ``data_lines``. All are null for a blank body."""
     lines = bodies.select("*", *named(_lines=csv_lines("body")))
-    parts = named(header_line="get(_lines, 0)", data_lines="IF(array_size(_lines) > 0, slice(_lines, 2, size(_lines)), NULL)")
+    parts = named(
+        header_line="get(_lines, 0)", data_lines="IF(array_size(_lines) > 0, slice(_lines, 2, size(_lines)), NULL)"
+    )
     return lines.select(*bodies.columns, *parts).select("*", *named(header=csv_cells("header_line")))
 
 

@@ -28,12 +28,14 @@ PRECEDENCE = "struct(tier != 'instant', payload_id, entry_no)"
 _PAYLOAD_COLUMNS = ("payload_id", "device_key", "window_start", "window_end", "fetched_at")
 
 # Plain keys stay variants: a key that is present with a null value must still hide the later choices.
-_ENTRY = ", ".join([
-    "ts: string",
-    *(f"{key}: struct<conc: string>" for key in OBJECT_KEYS.values()),
-    *(f"{key}: variant" for keys in PLAIN_KEYS.values() for key in keys),
-    *(f"{key}_sum: string, {key}_count: string" for key in RATIO_KEYS.values()),
-])
+_ENTRY = ", ".join(
+    [
+        "ts: string",
+        *(f"{key}: struct<conc: string>" for key in OBJECT_KEYS.values()),
+        *(f"{key}: variant" for keys in PLAIN_KEYS.values() for key in keys),
+        *(f"{key}_sum: string, {key}_count: string" for key in RATIO_KEYS.values()),
+    ]
+)
 HISTORY_SCHEMA = f"struct<historical: struct<instant: array<struct<{_ENTRY}>>, hourly: array<struct<{_ENTRY}>>>>"
 
 
@@ -44,7 +46,9 @@ def scan_history(payloads: DataFrame) -> DataFrame:
         "stack(2, 'instant', document.historical.instant, 'hourly', document.historical.hourly) AS (tier, entries)",
     )
     entries = tiers.selectExpr(*_PAYLOAD_COLUMNS, "tier", "posexplode(entries) AS (position, entry)")
-    return entries.select(*_PAYLOAD_COLUMNS, "tier", "entry", *named(entry_no="position + 1", ts=parse_instant("entry.ts")))
+    return entries.select(
+        *_PAYLOAD_COLUMNS, "tier", "entry", *named(entry_no="position + 1", ts=parse_instant("entry.ts"))
+    )
 
 
 def flatten_history(payloads: DataFrame) -> DataFrame:
@@ -54,7 +58,9 @@ def flatten_history(payloads: DataFrame) -> DataFrame:
         choices = {f"entry.{key}": f"try_cast(entry.{key} AS string)" for key in PLAIN_KEYS[metric]}
         if metric in OBJECT_KEYS:
             choices = {f"entry.{OBJECT_KEYS[metric]}": f"entry.{OBJECT_KEYS[metric]}.conc", **choices}
-        found[f"{metric}_text"] = f"CASE {' '.join(f'WHEN {key} IS NOT NULL THEN {text}' for key, text in choices.items())} END"
+        found[
+            f"{metric}_text"
+        ] = f"CASE {' '.join(f'WHEN {key} IS NOT NULL THEN {text}' for key, text in choices.items())} END"
         resolved[metric] = finite_number(f"{metric}_text")
         if metric in RATIO_KEYS:
             total, count = (finite_number(f"entry.{RATIO_KEYS[metric]}_{part}") for part in ("sum", "count"))

@@ -38,11 +38,14 @@ def scan_records(pages: DataFrame, keep: Sequence[str] = (), with_broken: bool =
     With ``with_broken``, a page that cannot be read gives one row whose ``record_no`` is 0, so
     that a single pass over the JSON serves both the job and its quarantine.
     """
-    exploded = parse_pages(pages).selectExpr(
-        "page_id", *keep, "document.results IS NULL AS is_broken", "document.results AS results"
-    ).selectExpr("page_id", *keep, "is_broken", "posexplode_outer(results) AS (position, record)")
+    exploded = (
+        parse_pages(pages)
+        .selectExpr("page_id", *keep, "document.results IS NULL AS is_broken", "document.results AS results")
+        .selectExpr("page_id", *keep, "is_broken", "posexplode_outer(results) AS (position, record)")
+    )
     return exploded.where("position IS NOT NULL" + (" OR is_broken" if with_broken else "")).select(
-        "page_id", *keep,
+        "page_id",
+        *keep,
         *named(
             record_no="coalesce(position + 1, 0)",
             sensor=whole_number("record.sensor"),
@@ -96,15 +99,17 @@ def with_measurement_means(records: DataFrame) -> DataFrame:
 
 def screen_records(records: DataFrame, registry: DataFrame, windows: IngestWindows = WINDOWS) -> DataFrame:
     """Adds the registry's ``city`` and ``country``, and the ``reason`` to reject a record (null if none)."""
-    reason = first_label({
-        BROKEN_PAGE: "record_no = 0",
-        "bad_time": "ts IS NULL",
-        "no_sensor": "sensor IS NULL",
-        "before_origin": f"ts < {instant(windows.origin)}",
-        "unregistered": "registered IS NULL",
-        "not_public": "is_public IS NOT TRUE",
-        "no_city": "city IS NULL",
-    })
+    reason = first_label(
+        {
+            BROKEN_PAGE: "record_no = 0",
+            "bad_time": "ts IS NULL",
+            "no_sensor": "sensor IS NULL",
+            "before_origin": f"ts < {instant(windows.origin)}",
+            "unregistered": "registered IS NULL",
+            "not_public": "is_public IS NOT TRUE",
+            "no_city": "city IS NULL",
+        }
+    )
     known = registry.selectExpr("sensor", "city", "country", "is_public", "true AS registered")
     return records.join(known, "sensor", "left").select(*records.columns, "city", "country", *named(reason=reason))
 

@@ -24,8 +24,13 @@ _PAIR_TYPES = {"city": "string", "sensor": "bigint", "donor": "bigint"}
 
 
 def stream_donor_correlation(
-    spark: SparkSession, tables: str, output: str | None = None, *,
-    metric: str = "pm2_5", settings: FillSettings = DEFAULTS, pace: Pace = UNTIL_CAUGHT_UP,
+    spark: SparkSession,
+    tables: str,
+    output: str | None = None,
+    *,
+    metric: str = "pm2_5",
+    settings: FillSettings = DEFAULTS,
+    pace: Pace = UNTIL_CAUGHT_UP,
 ) -> DataFrame:
     """Keeps each pair's correlation over all slot means so far, and whether it makes the two donors.
 
@@ -38,23 +43,33 @@ def stream_donor_correlation(
     state = SlotState(spark, f"{folder}/slots", settings.values_only().but(metrics=(metric,)))
     settings = state.settings.but(tile_slots=state.day_slots)
     moments = KeyedTable(
-        spark, f"{folder}/moments", _PAIR_TYPES | {"period": "bigint"} | dict.fromkeys(MOMENTS, "double"),
-        ("sensor", "donor", "period"), {"period": "period", "shard": sensor_shard()},
+        spark,
+        f"{folder}/moments",
+        _PAIR_TYPES | {"period": "bigint"} | dict.fromkeys(MOMENTS, "double"),
+        ("sensor", "donor", "period"),
+        {"period": "period", "shard": sensor_shard()},
     )
     pairs = KeyedTable(
-        spark, f"{folder}/pairs", _PAIR_TYPES | {"shared_slots": "bigint", "r": "double", "is_donor": "boolean"},
-        ("sensor", "donor"), {"shard": sensor_shard()},
+        spark,
+        f"{folder}/pairs",
+        _PAIR_TYPES | {"shared_slots": "bigint", "r": "double", "is_donor": "boolean"},
+        ("sensor", "donor"),
+        {"shard": sensor_shard()},
     )
 
     def handle(readings: DataFrame, batch_id: int) -> None:
         totals = materialize(slot_totals(readings, settings).join(cities, "sensor"), "totals")
         days = totals.select("city", *named(period=state.period)).distinct()
-        _, touched = run_together(spark, lambda: state.add(totals, batch_id), lambda: materialize(days.join(cities, "city"), "touched"))
+        _, touched = run_together(
+            spark, lambda: state.add(totals, batch_id), lambda: materialize(days.join(cities, "city"), "touched")
+        )
         slots = with_network(state.totals_of(touched.select("sensor", "period")), registry, settings)
         moments.upsert(materialize(Tiles(slots, settings).moments(), "moments"))
         merged = merge_moments(moments.read().join(touched.select("sensor").distinct(), "sensor", "left_semi"))
         current = with_correlation(merged.where(f"shared_slots >= {settings.min_shared_slots}"), settings, _FLAT_WITHIN)
-        pairs.upsert(materialize(current.select("*", *named(is_donor=f"(r >= {settings.min_correlation}D) IS TRUE")), "pairs"))
+        pairs.upsert(
+            materialize(current.select("*", *named(is_donor=f"(r >= {settings.min_correlation}D) IS TRUE")), "pairs")
+        )
 
     run_stream(pace.read(spark, tables, "readings").select("sensor", "ts", metric), folder, handle, pace)
     return pairs.read()

@@ -22,8 +22,16 @@ from sensorgrid.streaming.slot_state import SlotState
 
 
 def _grid_table(spark: SparkSession, folder: str, settings: FillSettings, **extra: str) -> KeyedTable:
-    types = {"sensor": "bigint", "ts": "timestamp", **dict.fromkeys(settings.metrics, "double"), "data_source": "string", **extra}
-    return KeyedTable(spark, f"{folder}/grid", types, SLOT_KEY, {"day": local_date("ts", "UTC"), "shard": sensor_shard()})
+    types = {
+        "sensor": "bigint",
+        "ts": "timestamp",
+        **dict.fromkeys(settings.metrics, "double"),
+        "data_source": "string",
+        **extra,
+    }
+    return KeyedTable(
+        spark, f"{folder}/grid", types, SLOT_KEY, {"day": local_date("ts", "UTC"), "shard": sensor_shard()}
+    )
 
 
 def _spanning(periods: DataFrame, state: SlotState) -> FillSettings:
@@ -33,8 +41,13 @@ def _spanning(periods: DataFrame, state: SlotState) -> FillSettings:
 
 
 def stream_slot_means(
-    spark: SparkSession, tables: str, output: str | None = None, *,
-    settings: FillSettings = DEFAULTS, windows: IngestWindows = WINDOWS, pace: Pace = UNTIL_CAUGHT_UP,
+    spark: SparkSession,
+    tables: str,
+    output: str | None = None,
+    *,
+    settings: FillSettings = DEFAULTS,
+    windows: IngestWindows = WINDOWS,
+    pace: Pace = UNTIL_CAUGHT_UP,
 ) -> DataFrame:
     """Keeps each sensor's slot means, leaving out and counting the readings that arrived behind the cursor.
 
@@ -47,12 +60,16 @@ def stream_slot_means(
     def handle(readings: DataFrame, batch_id: int) -> None:
         _, late = run_together(
             spark,
-            lambda: state.add(materialize(slot_totals(readings.where(f"NOT {is_late}"), state.settings), "totals"), batch_id),
+            lambda: state.add(
+                materialize(slot_totals(readings.where(f"NOT {is_late}"), state.settings), "totals"), batch_id
+            ),
             readings.where(is_late).count,
         )
         report(spark, folder, f"micro_batch_{batch_id:08d}", late_readings=late)
 
-    stream = pace.read(spark, tables, "readings").where(HAS_KEY).select("sensor", "ts", "received_at", *settings.metrics)
+    stream = (
+        pace.read(spark, tables, "readings").where(HAS_KEY).select("sensor", "ts", "received_at", *settings.metrics)
+    )
     run_stream(stream, folder, handle, pace)
     return state.table.read().select("sensor", "ts", "reading_count", *settings.metrics)
 
@@ -72,19 +89,38 @@ def _days_to_revise(days: DataFrame, touched: DataFrame, settings: FillSettings)
     needs = along(known, ["sensor"], "period", None, **looks).select(
         "sensor", *named(day="period", needs=f"array_distinct(array_compact(array(period, {', '.join(looks)})))")
     )
-    stale = needs.selectExpr("*", "explode(needs) AS period").join(touched, ["sensor", "period"], "left_semi").drop("period")
-    return stale.selectExpr("*", "explode(needs) AS period").groupBy("sensor", "period").agg(*named(is_stale="bool_or(period = day)"))
+    stale = (
+        needs.selectExpr("*", "explode(needs) AS period")
+        .join(touched, ["sensor", "period"], "left_semi")
+        .drop("period")
+    )
+    return (
+        stale.selectExpr("*", "explode(needs) AS period")
+        .groupBy("sensor", "period")
+        .agg(*named(is_stale="bool_or(period = day)"))
+    )
 
 
 def stream_resample(
-    spark: SparkSession, tables: str, output: str | None = None, *, settings: FillSettings = DEFAULTS, pace: Pace = UNTIL_CAUGHT_UP
+    spark: SparkSession,
+    tables: str,
+    output: str | None = None,
+    *,
+    settings: FillSettings = DEFAULTS,
+    pace: Pace = UNTIL_CAUGHT_UP,
 ) -> DataFrame:
     """Keeps the interpolated grid current. A reading, however late, revises its slot and the fills that rest on it."""
     folder = output_folder(spark, output)
     state = SlotState(spark, f"{folder}/slots", settings.values_only())
     flags = list(for_each_metric({"known": ""}, settings.metrics))
     day = ["sensor", "period"]
-    days = KeyedTable(spark, f"{folder}/days", dict.fromkeys(day, "bigint") | dict.fromkeys(flags, "boolean"), tuple(day), {"shard": sensor_shard()})
+    days = KeyedTable(
+        spark,
+        f"{folder}/days",
+        dict.fromkeys(day, "bigint") | dict.fromkeys(flags, "boolean"),
+        tuple(day),
+        {"shard": sensor_shard()},
+    )
     grid = _grid_table(spark, folder, settings)
 
     def merge_days(stored: DataFrame, new: DataFrame) -> DataFrame:
@@ -92,14 +128,20 @@ def stream_resample(
 
     def handle(readings: DataFrame, batch_id: int) -> None:
         totals = materialize(slot_totals(readings, state.settings), "totals")
-        touched = totals.groupBy("sensor", *named(period=state.period)).agg(*named(for_each_metric({"known": "max({m}_count) > 0"}, settings.metrics)))
+        touched = totals.groupBy("sensor", *named(period=state.period)).agg(
+            *named(for_each_metric({"known": "max({m}_count) > 0"}, settings.metrics))
+        )
 
         def plan_revision() -> DataFrame:
             days.upsert(touched, merge_days)
             return materialize(_days_to_revise(days.read_beside(touched), touched, settings), "revised-days")
 
         _, loaded = run_together(spark, lambda: state.add(totals, batch_id), plan_revision)
-        slots = means_of(state.table.read_beside(loaded), state.settings).select("*", *named(period=state.period)).join(loaded, day)
+        slots = (
+            means_of(state.table.read_beside(loaded), state.settings)
+            .select("*", *named(period=state.period))
+            .join(loaded, day)
+        )
         revised = interpolate(slots, _spanning(loaded, state)).where("is_stale")
         grid.upsert(materialize(publish_values(revised, settings), "revised"))
 
@@ -114,7 +156,9 @@ def _revision_ranges(known: DataFrame, arrived: DataFrame, registry: DataFrame,
     A sensor without a city is a network of its own.
     """
     newest = list(for_each_metric({"newest": ""}, settings.metrics))
-    both = known.selectExpr("sensor", *(f"{name} AS old_{name}" for name in ["newest", *newest])).join(arrived, "sensor", "full")
+    both = known.selectExpr("sensor", *(f"{name} AS old_{name}" for name in ["newest", *newest])).join(
+        arrived, "sensor", "full"
+    )
     closed_gaps = [f"IF({name} IS NULL, NULL, old_{name})" for name in newest]
     sensors = both.join(sensor_cities(registry), "sensor", "left").select("sensor", "old_newest", *named(
         {name: f"greatest({name}, old_{name})" for name in ["newest", *newest]},
@@ -124,7 +168,9 @@ def _revision_ranges(known: DataFrame, arrived: DataFrame, registry: DataFrame,
     # A gap changes tier for as long as it is shorter than an outage.
     settling = settings.climatology_slots + 2 * settings.interpolation_slots + 1
     clocks = sensors.groupBy("network").agg(*named(
-        now="max(newest)", revise_from=f"least(min(changed_from), max(old_newest)) - {settling}", is_touched="count(changed_from) > 0"
+        now="max(newest)",
+        revise_from=f"least(min(changed_from), max(old_newest)) - {settling}",
+        is_touched="count(changed_from) > 0",
     ))
     return sensors.join(clocks.where("is_touched"), "network").select("sensor", "newest", *newest, "now", "revise_from")
 
@@ -134,13 +180,20 @@ def _with_revisions(stored: DataFrame, new: DataFrame) -> DataFrame:
     content = f"struct({', '.join(name for name in new.columns if name not in (*SLOT_KEY, 'revision'))})"
     old = stored.selectExpr(*SLOT_KEY, f"{content} AS before", "revision")
     return old.join(new.selectExpr(*SLOT_KEY, f"{content} AS after"), list(SLOT_KEY), "full").selectExpr(
-        *SLOT_KEY, "inline(array(coalesce(after, before)))", "coalesce(revision + IF(before != after, 1, 0), 1) AS revision"
+        *SLOT_KEY,
+        "inline(array(coalesce(after, before)))",
+        "coalesce(revision + IF(before != after, 1, 0), 1) AS revision",
     )
 
 
 def stream_provisional_fill(
-    spark: SparkSession, tables: str, output: str | None = None, *,
-    history_days: int = 28, settings: FillSettings = DEFAULTS, pace: Pace = UNTIL_CAUGHT_UP,
+    spark: SparkSession,
+    tables: str,
+    output: str | None = None,
+    *,
+    history_days: int = 28,
+    settings: FillSettings = DEFAULTS,
+    pace: Pace = UNTIL_CAUGHT_UP,
 ) -> DataFrame:
     """Keeps a filled grid that runs up to each city's newest slot, with stand-in values for gaps still open.
 
@@ -154,26 +207,41 @@ def stream_provisional_fill(
     registry = read_table(spark, tables, "sensor_registry")
     state = SlotState(spark, f"{folder}/slots", settings.values_only().but(skip_unmeasured=True))
     newest = for_each_metric({"newest": "max(IF({m}_count > 0, slot, NULL))"}, settings.metrics)
-    sensors = KeyedTable(spark, f"{folder}/sensors", dict.fromkeys(["sensor", "newest", *newest], "bigint"), ("sensor",), {"shard": sensor_shard()})
+    sensors = KeyedTable(
+        spark,
+        f"{folder}/sensors",
+        dict.fromkeys(["sensor", "newest", *newest], "bigint"),
+        ("sensor",),
+        {"shard": sensor_shard()},
+    )
     grid = _grid_table(spark, folder, settings, is_open="boolean", revision="int")
 
     def handle(readings: DataFrame, batch_id: int) -> None:
         totals = materialize(slot_totals(readings, state.settings), "totals")
         arrived = totals.groupBy("sensor").agg(*named(newest, newest="max(slot)", oldest="min(slot)"))
         _, ranges = run_together(
-            spark, lambda: state.add(totals, batch_id), lambda: materialize(_revision_ranges(sensors.read(), arrived, registry, settings), "ranges")
+            spark,
+            lambda: state.add(totals, batch_id),
+            lambda: materialize(_revision_ranges(sensors.read(), arrived, registry, settings), "ranges"),
+        )
+        first_day, today = (
+            f"floor(revise_from / {state.day_slots}D) - {history_days}",
+            f"floor(now / {state.day_slots}D)",
         )
-        first_day, today = f"floor(revise_from / {state.day_slots}D) - {history_days}", f"floor(now / {state.day_slots}D)"
         periods = each_between(ranges, first_day, today, "period").select("sensor", "period")
         # An empty slot at the city's newest time draws a silent sensor's grid up to it.
         clock = ranges.where("newest < now").selectExpr("sensor", "now AS slot")
         slots = means_of(state.totals_of(periods), state.settings).unionByName(clock, allowMissingColumns=True)
         filled = (
-            fill_slots(slots, registry, _spanning(periods, state)).join(ranges, "sensor")
+            fill_slots(slots, registry, _spanning(periods, state))
+            .join(ranges, "sensor")
             .where("slot >= revise_from AND newest >= first_slot")
             .select("*", *named(is_open=f"{any_of(f'slot > {name}' for name in newest)} IS TRUE", revision="1"))
         )
-        grid.upsert(materialize(publish(filled, settings, keep=["is_open", "revision"]).select(*grid.types), "revised"), _with_revisions)
+        grid.upsert(
+            materialize(publish(filled, settings, keep=["is_open", "revision"]).select(*grid.types), "revised"),
+            _with_revisions,
+        )
         # Last, so that a repeated micro-batch still sees which gaps it closed.
         sensors.upsert(ranges)
 

@@ -24,8 +24,16 @@ def _in_touched_batches(touched: DataFrame, run: ProfileRun, state: SlotState) -
     """Every sensor and window that shares a batch file with a touched one: files are rewritten whole."""
     # As a struct, a null city matches too. Sensors without a city share their batches.
     places = run.registry.selectExpr("sensor", "struct(city) AS place")
-    batches = touched.select("sensor", "batch_number").distinct().join(places, "sensor").select("place", "batch_number").distinct()
-    return materialize(batches.join(places, "place").select("sensor", "batch_number", *named(period=state.period)), "touched")
+    batches = (
+        touched.select("sensor", "batch_number")
+        .distinct()
+        .join(places, "sensor")
+        .select("place", "batch_number")
+        .distinct()
+    )
+    return materialize(
+        batches.join(places, "place").select("sensor", "batch_number", *named(period=state.period)), "touched"
+    )
 
 
 def _rewrite(run: ProfileRun, slots: DataFrame) -> int:
@@ -37,8 +45,13 @@ def _archive_content(run: ProfileRun) -> DataFrame:
 
 
 def core_stream_ingest(
-    spark: SparkSession, tables: str, output: str | None = None, *,
-    settings: FillSettings = DEFAULTS, windows: IngestWindows = WINDOWS, pace: Pace = UNTIL_CAUGHT_UP,
+    spark: SparkSession,
+    tables: str,
+    output: str | None = None,
+    *,
+    settings: FillSettings = DEFAULTS,
+    windows: IngestWindows = WINDOWS,
+    pace: Pace = UNTIL_CAUGHT_UP,
 ) -> DataFrame:
     """Keeps the record feed's batch files and archive current as pages arrive, and returns the archive."""
     run = ProfileRun.open(CORE, spark, tables, output, settings, windows)
@@ -48,8 +61,12 @@ def core_stream_ingest(
         screened = run.screen_pages(spread(pages))
 
         def revise() -> int:
-            totals = materialize(slot_totals(run.with_batch_number(screened.where("reason IS NULL")), state.settings), "totals")
-            _, touched = run_together(spark, lambda: state.add(totals, batch_id), lambda: _in_touched_batches(totals, run, state))
+            totals = materialize(
+                slot_totals(run.with_batch_number(screened.where("reason IS NULL")), state.settings), "totals"
+            )
+            _, touched = run_together(
+                spark, lambda: state.add(totals, batch_id), lambda: _in_touched_batches(totals, run, state)
+            )
             return _rewrite(run, means_of(state.totals_of(touched), state.settings))
 
         files, counts = run_together(spark, revise, lambda: set_records_aside(screened, run.folder))
@@ -60,8 +77,13 @@ def core_stream_ingest(
 
 
 def extended_stream_ingest(
-    spark: SparkSession, tables: str, output: str | None = None, *,
-    settings: FillSettings = DEFAULTS, windows: IngestWindows = WINDOWS, pace: Pace = UNTIL_CAUGHT_UP,
+    spark: SparkSession,
+    tables: str,
+    output: str | None = None,
+    *,
+    settings: FillSettings = DEFAULTS,
+    windows: IngestWindows = WINDOWS,
+    pace: Pace = UNTIL_CAUGHT_UP,
 ) -> DataFrame:
     """Keeps the device and station batch files and archive current as payloads arrive, and returns the archive.
 
@@ -71,17 +93,29 @@ def extended_stream_ingest(
     run = ProfileRun.open(EXTENDED, spark, tables, output, settings, windows)
     state = SlotState(spark, f"{run.folder}/station_slots", run.per_window())
     rank = {"payload_id": "bigint", "tier": "string", "entry_no": "int"}
-    types = {"sensor": "bigint", "ts": "timestamp", "batch_number": "bigint", **rank, **dict.fromkeys(EXTENDED.metrics, "double")}
-    entries = KeyedTable(spark, f"{run.folder}/device_entries", types, SLOT_KEY, {"period": state.period, "shard": sensor_shard()})
+    types = {
+        "sensor": "bigint",
+        "ts": "timestamp",
+        "batch_number": "bigint",
+        **rank,
+        **dict.fromkeys(EXTENDED.metrics, "double"),
+    }
+    entries = KeyedTable(
+        spark, f"{run.folder}/device_entries", types, SLOT_KEY, {"period": state.period, "shard": sensor_shard()}
+    )
 
     def add_devices(payloads: DataFrame) -> DataFrame:
         readings = feeds.attach_registry(devices.device_readings(payloads), run.registry, feeds.DEVICE, keep=list(rank))
         readings = materialize(run.with_batch_number(readings), "entries")
-        entries.upsert(readings, lambda stored, new: best_row(stored.unionByName(new), SLOT_KEY, lowest=devices.PRECEDENCE))
+        entries.upsert(
+            readings, lambda stored, new: best_row(stored.unionByName(new), SLOT_KEY, lowest=devices.PRECEDENCE)
+        )
         return readings
 
     def add_stations(payloads: DataFrame, batch_id: int) -> DataFrame:
-        readings = feeds.attach_registry(stations.station_readings(payloads, settings.zone), run.registry, feeds.STATION)
+        readings = feeds.attach_registry(
+            stations.station_readings(payloads, settings.zone), run.registry, feeds.STATION
+        )
         totals = materialize(slot_totals(run.with_batch_number(readings), state.settings), "totals")
         state.add(totals, batch_id)
         return totals
@@ -92,10 +126,14 @@ def extended_stream_ingest(
             spark,
             lambda: add_devices(from_devices),
             lambda: add_stations(from_stations, batch_id),
-            lambda: count_by(set_payloads_aside(feeds.payload_status(from_devices, from_stations), run.folder), "status"),
+            lambda: count_by(
+                set_payloads_aside(feeds.payload_status(from_devices, from_stations), run.folder), "status"
+            ),
         )
         touched = _in_touched_batches(new_entries.unionByName(new_totals, allowMissingColumns=True), run, state)
-        device_slots = slot_means(entries.read_beside(touched).join(touched, ["sensor", "batch_number"], "left_semi"), state.settings)
+        device_slots = slot_means(
+            entries.read_beside(touched).join(touched, ["sensor", "batch_number"], "left_semi"), state.settings
+        )
         files = _rewrite(run, device_slots.unionByName(means_of(state.totals_of(touched), state.settings)))
         report(spark, run.folder, f"micro_batch_{batch_id:08d}", input=counts, batch_files=files)
 

@@ -21,7 +21,12 @@ _STATUS_COUNTS = {f"{status}_payloads": status for status in feeds.PAYLOAD_STATU
 
 
 def stream_sensor_status(
-    spark: SparkSession, tables: str, output: str | None = None, *, settings: FillSettings = DEFAULTS, pace: Pace = UNTIL_CAUGHT_UP
+    spark: SparkSession,
+    tables: str,
+    output: str | None = None,
+    *,
+    settings: FillSettings = DEFAULTS,
+    pace: Pace = UNTIL_CAUGHT_UP,
 ) -> DataFrame:
     """Keeps each sensor's latest value per metric. A late row is counted but never displaces a later one.
 
@@ -33,16 +38,35 @@ def stream_sensor_status(
         "first": "min(IF({m} IS NULL, NULL, ts))",
         "latest": "max(IF({m} IS NULL, NULL, struct(ts, id, {m} AS value)))",
     }
-    types = {"sensor": "bigint", "metric": "string", "value_count": "bigint", "first_ts": "timestamp", "last_ts": "timestamp", "latest_value": "double"}
+    types = {
+        "sensor": "bigint",
+        "metric": "string",
+        "value_count": "bigint",
+        "first_ts": "timestamp",
+        "last_ts": "timestamp",
+        "latest_value": "double",
+    }
     status = KeyedTable(spark, f"{folder}/status", types, ("sensor", "metric"), {"shard": sensor_shard()})
 
     def handle(changed: DataFrame, batch_id: int) -> None:
-        status.upsert(per_metric(
-            materialize(changed, "changed"), settings.metrics, ["sensor"], where="{m}_count > 0",
-            value_count="{m}_count", first_ts="{m}_first", last_ts="{m}_latest.ts", latest_value="{m}_latest.value",
-        ))
+        status.upsert(
+            per_metric(
+                materialize(changed, "changed"),
+                settings.metrics,
+                ["sensor"],
+                where="{m}_count > 0",
+                value_count="{m}_count",
+                first_ts="{m}_first",
+                last_ts="{m}_latest.ts",
+                latest_value="{m}_latest.value",
+            )
+        )
 
-    totals = usable(pace.read(spark, tables, "readings"), settings).groupBy("sensor").agg(*named(for_each_metric(figures, settings.metrics)))
+    totals = (
+        usable(pace.read(spark, tables, "readings"), settings)
+        .groupBy("sensor")
+        .agg(*named(for_each_metric(figures, settings.metrics)))
+    )
     run_stream(totals, folder, handle, pace, mode="update")
     return status.read()
 
@@ -54,12 +78,18 @@ def _join_spells(spells: DataFrame, longest_silence: str) -> DataFrame:
     return (
         spells.select("*", *named(after_outage=f"{micros_between(heard_until, 'first_seen')} > {longest_silence}"))
         .select("*", *named(spell=f"count_if(after_outage) OVER ({in_order})"))
-        .groupBy("sensor", "spell").agg(*named(first_seen="min(first_seen)", last_seen="max(last_seen)"))
+        .groupBy("sensor", "spell")
+        .agg(*named(first_seen="min(first_seen)", last_seen="max(last_seen)"))
     )
 
 
 def stream_outage_alerts(
-    spark: SparkSession, tables: str, output: str | None = None, *, settings: FillSettings = DEFAULTS, pace: Pace = UNTIL_CAUGHT_UP
+    spark: SparkSession,
+    tables: str,
+    output: str | None = None,
+    *,
+    settings: FillSettings = DEFAULTS,
+    pace: Pace = UNTIL_CAUGHT_UP,
 ) -> DataFrame:
     """Keeps an alert for every silence longer than a fillable gap. ``resumed_at`` is null while it lasts.
 
@@ -68,7 +98,13 @@ def stream_outage_alerts(
     folder = output_folder(spark, output)
     limit = f"{settings.climatology_minutes * 60_000_000}L"
     shard = {"shard": sensor_shard()}
-    spells = KeyedTable(spark, f"{folder}/spells", {"sensor": "bigint", "first_seen": "timestamp", "last_seen": "timestamp"}, ("sensor", "first_seen"), shard)
+    spells = KeyedTable(
+        spark,
+        f"{folder}/spells",
+        {"sensor": "bigint", "first_seen": "timestamp", "last_seen": "timestamp"},
+        ("sensor", "first_seen"),
+        shard,
+    )
     alert_types = {"sensor": "bigint", "last_seen": "timestamp", "resumed_at": "timestamp", "silent_minutes": "bigint"}
     alerts = KeyedTable(spark, f"{folder}/alerts", alert_types, ("sensor", "last_seen"), shard)
 
@@ -77,12 +113,20 @@ def stream_outage_alerts(
         new = signs.groupBy("sensor", *named(bucket=bucket("ts", settings.climatology_minutes * 60))).agg(
             *named(first_seen="min(ts)", last_seen="max(ts)")
         )
-        spells.upsert(materialize(_join_spells(new, limit), "spells"), lambda stored, added: _join_spells(stored.unionByName(added), limit))
+        spells.upsert(
+            materialize(_join_spells(new, limit), "spells"),
+            lambda stored, added: _join_spells(stored.unionByName(added), limit),
+        )
         known = spells.read()
         now = known.selectExpr("coalesce(unix_micros(max(last_seen)), 0)").first()[0]
         silence = f"(coalesce(unix_micros(resumed_at), {now}L) - unix_micros(last_seen))"
-        silences = known.select("*", *named(resumed_at="lead(first_seen) OVER (PARTITION BY sensor ORDER BY first_seen)"))
-        alerts.replace(silences.where(f"{silence} > {limit}").select("*", *named(silent_minutes=f"{silence} div 60000000")), also_beside=known)
+        silences = known.select(
+            "*", *named(resumed_at="lead(first_seen) OVER (PARTITION BY sensor ORDER BY first_seen)")
+        )
+        alerts.replace(
+            silences.where(f"{silence} > {limit}").select("*", *named(silent_minutes=f"{silence} div 60000000")),
+            also_beside=known,
+        )
 
     run_stream(signs_of_life(pace.read(spark, tables, "readings"), settings), folder, handle, pace)
     return alerts.read()
@@ -91,9 +135,14 @@ def stream_outage_alerts(
 def _fold_settled(fetches: DataFrame) -> DataFrame:
     """Folds a device's fetches up to its last good one into that one. Only later ones can still join a streak."""
     last_ok = fetches.where("status = 'ok'").groupBy(*_DEVICE).agg(*named(last_ok="max(place)"))
-    return fetches.join(last_ok, _DEVICE, "left").groupBy(*_DEVICE, *named(folded="greatest(place, last_ok)")).agg(*named(
-        {name: f"sum({name})" for name in _STATUS_COUNTS}, status="max_by(status, place)", batch_id="max(batch_id)"
-    )).withColumnRenamed("folded", "place")
+    return (
+        fetches.join(last_ok, _DEVICE, "left")
+        .groupBy(*_DEVICE, *named(folded="greatest(place, last_ok)"))
+        .agg(*named(
+            {name: f"sum({name})" for name in _STATUS_COUNTS}, status="max_by(status, place)", batch_id="max(batch_id)"
+        ))
+        .withColumnRenamed("folded", "place")
+    )
 
 
 def stream_payload_health(
@@ -102,7 +151,11 @@ def stream_payload_health(
     """Keeps, per device and station, its fetches by status and how many in a row have brought no data."""
     folder = output_folder(spark, output)
     counts = dict.fromkeys(_DEVICE, "string") | dict.fromkeys(_STATUS_COUNTS, "bigint")
-    log_types = counts | {"place": "struct<fetched_at: timestamp, payload_id: bigint>", "status": "string", "batch_id": "bigint"}
+    log_types = counts | {
+        "place": "struct<fetched_at: timestamp, payload_id: bigint>",
+        "status": "string",
+        "batch_id": "bigint",
+    }
     log = KeyedTable(spark, f"{folder}/fetches", log_types, (*_DEVICE, "place"), _DEVICE_SHARD)
     health_types = counts | {"last_status": "string", "bad_streak": "bigint", "last_ok_at": "timestamp"}
     health = KeyedTable(spark, f"{folder}/health", health_types, tuple(_DEVICE), _DEVICE_SHARD)
@@ -110,16 +163,24 @@ def stream_payload_health(
     def handle(payloads: DataFrame, batch_id: int) -> None:
         fetches = feeds.payload_status(*feeds.split_feeds(spread(payloads))).select(*_DEVICE, "status", *named(
             {name: f"IF(status = '{status}', 1L, 0L)" for name, status in _STATUS_COUNTS.items()},
-            place="struct(fetched_at, payload_id)", batch_id=f"{batch_id}L",
+            place="struct(fetched_at, payload_id)",
+            batch_id=f"{batch_id}L",
         ))
         fetches = materialize(fetches, "fetches")
-        log.upsert(_fold_settled(fetches), lambda stored, new: _fold_settled(stored.unionByName(not_yet_merged(stored, new, _DEVICE, batch_id))))
-        health.replace(log.read_beside(fetches).groupBy(*_DEVICE).agg(*named(
-            {name: f"sum({name})" for name in _STATUS_COUNTS},
-            last_status="max_by(status, place)",
-            bad_streak="count_if(status != 'ok')",
-            last_ok_at="max(IF(status = 'ok', place.fetched_at, NULL))",
-        )))
+        log.upsert(
+            _fold_settled(fetches),
+            lambda stored, new: _fold_settled(stored.unionByName(not_yet_merged(stored, new, _DEVICE, batch_id))),
+        )
+        health.replace(
+            log.read_beside(fetches)
+            .groupBy(*_DEVICE)
+            .agg(*named(
+                {name: f"sum({name})" for name in _STATUS_COUNTS},
+                last_status="max_by(status, place)",
+                bad_streak="count_if(status != 'ok')",
+                last_ok_at="max(IF(status = 'ok', place.fetched_at, NULL))",
+            ))
+        )
 
     stream = feeds.both_feeds(pace.read(spark, tables, "device_payloads"), pace.read(spark, tables, "station_payloads"))
     run_stream(stream, folder, handle, pace)

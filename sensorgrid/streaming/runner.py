@@ -46,8 +46,11 @@ def run_stream(
 
     trigger = {"processingTime": f"{pace.poll_seconds} seconds"} if pace.poll_seconds else {"availableNow": True}
     query = (
-        stream.writeStream.outputMode(mode).foreachBatch(handle_and_tidy)
-        .option("checkpointLocation", f"{folder}/progress").trigger(**trigger).start()
+        stream.writeStream.outputMode(mode)
+        .foreachBatch(handle_and_tidy)
+        .option("checkpointLocation", f"{folder}/progress")
+        .trigger(**trigger)
+        .start()
     )
     try:
         query.awaitTermination()

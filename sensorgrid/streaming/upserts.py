@@ -15,21 +15,33 @@ from sensorgrid.streaming.runner import UNTIL_CAUGHT_UP, Pace, run_stream
 
 
 def stream_archive_upsert(
-    spark: SparkSession, tables: str, output: str | None = None, *, settings: FillSettings = DEFAULTS, pace: Pace = UNTIL_CAUGHT_UP
+    spark: SparkSession,
+    tables: str,
+    output: str | None = None,
+    *,
+    settings: FillSettings = DEFAULTS,
+    pace: Pace = UNTIL_CAUGHT_UP,
 ) -> DataFrame:
     """Keeps a duplicate-free archive from the stream of appended grid rows: the highest ``line_id`` of a slot wins."""
     folder = output_folder(spark, output)
     archive = archive_table(spark, f"{folder}/archive", settings, {"line_id": "bigint"})
 
     def handle(rows: DataFrame, batch_id: int) -> None:
-        archive.upsert(materialize(newest_rows(rows), "newest"), lambda stored, new: newest_rows(stored.unionByName(new)))
+        archive.upsert(
+            materialize(newest_rows(rows), "newest"), lambda stored, new: newest_rows(stored.unionByName(new))
+        )
 
     run_stream(pace.read(spark, tables, "slot_archive"), folder, handle, pace)
     return archive.read()
 
 
 def stream_device_dedup(
-    spark: SparkSession, tables: str, output: str | None = None, *, windows: IngestWindows = WINDOWS, pace: Pace = UNTIL_CAUGHT_UP
+    spark: SparkSession,
+    tables: str,
+    output: str | None = None,
+    *,
+    windows: IngestWindows = WINDOWS,
+    pace: Pace = UNTIL_CAUGHT_UP,
 ) -> DataFrame:
     """Keeps one reading per device and time from overlapping histories.
 
@@ -38,11 +50,15 @@ def stream_device_dedup(
     folder = output_folder(spark, output)
     types = {"device_key": "string", "ts": "timestamp", "payload_id": "bigint", "tier": "string", "entry_no": "int"}
     folders = {"month": local_month("ts", "UTC"), "device": "xxhash64(device_key)"}
-    winners = KeyedTable(spark, f"{folder}/readings", types | dict.fromkeys(DEVICE_METRICS, "double"), ("device_key", "ts"), folders)
+    winners = KeyedTable(
+        spark, f"{folder}/readings", types | dict.fromkeys(DEVICE_METRICS, "double"), ("device_key", "ts"), folders
+    )
 
     def handle(payloads: DataFrame, batch_id: int) -> None:
         plausible = flatten_history(spread(payloads)).where(f"ts >= {instant(windows.origin)} AND ts <= fetched_at")
-        winners.upsert(materialize(best_entries(plausible), "entries"), lambda stored, new: best_entries(stored.unionByName(new)))
+        winners.upsert(
+            materialize(best_entries(plausible), "entries"), lambda stored, new: best_entries(stored.unionByName(new))
+        )
 
     run_stream(pace.read(spark, tables, "device_payloads"), folder, handle, pace)
     return winners.read().drop("entry_no")

@@ -6,8 +6,21 @@ from itertools import combinations, count
 
 from tests.brute_force.basics import CORE, LOCAL, cities, grouped, mean, weekday_and_hour
 from tests.brute_force.filling import (
-    REACH, axis_cells, compare, copy_of, donor_fills, donors_of, eligible_cells, first_tier, pairs_of, put_fills,
-    second_tier_fills, sensor_correlation, slot_means, values_by_time, weighted,
+    REACH,
+    axis_cells,
+    compare,
+    copy_of,
+    donor_fills,
+    donors_of,
+    eligible_cells,
+    first_tier,
+    pairs_of,
+    put_fills,
+    second_tier_fills,
+    sensor_correlation,
+    slot_means,
+    values_by_time,
+    weighted,
 )
 
 
@@ -17,21 +30,30 @@ def matrix_cells(tables):
 
 def sensor_matrix(tables):
     return [
-        cells[0] | {"sensors": [cell["sensor"] for cell in cells], "cell_values": [cell["cell_value"] for cell in cells]}
+        cells[0]
+        | {"sensors": [cell["sensor"] for cell in cells], "cell_values": [cell["cell_value"] for cell in cells]}
         for cells in grouped(matrix_cells(tables), "city", "metric", "ts").values()
     ]
 
 
 def measured(tables):
-    return [(sensor, metric) for metric in CORE for sensor, values in values_by_time(first_tier(tables), metric).items() if values]
+    return [
+        (sensor, metric)
+        for metric in CORE
+        for sensor, values in values_by_time(first_tier(tables), metric).items()
+        if values
+    ]
 
 
 def select_donors(tables):
     donors = donors_of(sensor_correlation(tables))
     return [
         {
-            "sensor": sensor, "metric": metric, "donors": sorted(pair["donor"] for pair in donors[sensor, metric]),
-            "donor_count": len(donors[sensor, metric]), "best_r": max((pair["r"] for pair in donors[sensor, metric]), default=None),
+            "sensor": sensor,
+            "metric": metric,
+            "donors": sorted(pair["donor"] for pair in donors[sensor, metric]),
+            "donor_count": len(donors[sensor, metric]),
+            "best_r": max((pair["r"] for pair in donors[sensor, metric]), default=None),
         }
         for sensor, metric in measured(tables)
     ]
@@ -40,7 +62,8 @@ def select_donors(tables):
 def donor_contributions(tables):
     return [
         fill | pair | {"weight": pair["r"] / sum(other["r"] for other in fill["present"])}
-        for fill in second_tier_fills(tables) for pair in fill["present"]
+        for fill in second_tier_fills(tables)
+        for pair in fill["present"]
     ]
 
 
@@ -50,10 +73,15 @@ def donor_threshold_sweep(tables):
         cells = [cell for cell in eligible_cells(tables) if cell["metric"] == metric]
         for percent in (50, 60, 70, 80, 90):
             donors = donors_of([pair for pair in sensor_correlation(tables) if pair["metric"] == metric], percent / 100)
-            rows.append({
-                "metric": metric, "min_r_percent": percent, "donor_pairs": sum(map(len, donors.values())),
-                "eligible_cells": len(cells), "filled_cells": len(donor_fills(first_tier(tables), cells, donors)),
-            })
+            rows.append(
+                {
+                    "metric": metric,
+                    "min_r_percent": percent,
+                    "donor_pairs": sum(map(len, donors.values())),
+                    "eligible_cells": len(cells),
+                    "filled_cells": len(donor_fills(first_tier(tables), cells, donors)),
+                }
+            )
     return rows
 
 
@@ -65,7 +93,15 @@ def donor_groups(tables):
             for far in (pair["donor"] for pair in donors[near, metric] if pair["donor"] not in hops):
                 hops[far] = hops[near] + 1
                 queue.append(far)
-        rows.append({"metric": metric, "sensor": sensor, "group_id": min(hops), "group_size": len(hops), "hops": hops[min(hops)]})
+        rows.append(
+            {
+                "metric": metric,
+                "sensor": sensor,
+                "group_id": min(hops),
+                "group_size": len(hops),
+                "hops": hops[min(hops)],
+            }
+        )
     return rows
 
 
@@ -77,18 +113,24 @@ def cascade_spatial_fill(tables):
         if not fills:
             return rows + [cell | {"fill_value": None, "fill_round": None} for cell in waiting.values()]
         put_fills(grid, fills)
-        rows += [waiting.pop((fill["sensor"], fill["ts"], fill["metric"])) | fill | {"fill_round": number} for fill in fills]
+        rows += [
+            waiting.pop((fill["sensor"], fill["ts"], fill["metric"])) | fill | {"fill_round": number} for fill in fills
+        ]
 
 
 def donor_calibration(tables):
     rows = []
     for pair in (pair for pairs in donors_of(sensor_correlation(tables)).values() for pair in pairs):
         slope, intercept = statistics.linear_regression(pair["y"], pair["x"])
-        rows.append(pair | {
-            "slope": slope, "intercept": intercept,
-            "rmse_before": math.sqrt(mean((x - y) ** 2 for x, y in zip(pair["x"], pair["y"]))),
-            "rmse_after": math.sqrt(mean((x - intercept - slope * y) ** 2 for x, y in zip(pair["x"], pair["y"]))),
-        })
+        rows.append(
+            pair
+            | {
+                "slope": slope,
+                "intercept": intercept,
+                "rmse_before": math.sqrt(mean((x - y) ** 2 for x, y in zip(pair["x"], pair["y"]))),
+                "rmse_after": math.sqrt(mean((x - intercept - slope * y) ** 2 for x, y in zip(pair["x"], pair["y"]))),
+            }
+        )
     return rows
 
 
@@ -100,13 +142,21 @@ def calibrated_spatial_fill(tables):
         return fit["intercept"] + fit["slope"] * pair["donor_value"]
 
     return [
-        fill | {"donor_count": len(fill["present"]), "plain_value": fill["fill_value"], "calibrated_value": weighted(fill["present"], translated)}
+        fill
+        | {
+            "donor_count": len(fill["present"]),
+            "plain_value": fill["fill_value"],
+            "calibrated_value": weighted(fill["present"], translated),
+        }
         for fill in second_tier_fills(tables)
     ]
 
 
 def sparse_grid(tables):
-    return {sensor: sorted(rows, key=lambda row: row["ts"]) for (sensor,), rows in grouped(slot_means(tables), "sensor").items()}
+    return {
+        sensor: sorted(rows, key=lambda row: row["ts"])
+        for (sensor,), rows in grouped(slot_means(tables), "sensor").items()
+    }
 
 
 def stream_donor_correlation(tables):
@@ -125,7 +175,14 @@ def cross_city_pairs(tables):
         if a not in city_of or city_of[a] != city_of.get(b):
             pair = compare(values[a], values[b])
             if pair["r"] is not None and pair["r"] >= 0.7:
-                pairs.append(pair | {"sensor": a, "donor": b, "is_owed": 2 * pair["shared_slots"] >= max(len(values[a]), len(values[b]))})
+                pairs.append(
+                    pair
+                    | {
+                        "sensor": a,
+                        "donor": b,
+                        "is_owed": 2 * pair["shared_slots"] >= max(len(values[a]), len(values[b])),
+                    }
+                )
     return pairs
 
 
@@ -138,7 +195,9 @@ def tier_holdout_errors(tables):
             times = list(own)
             for before, ts, after in zip(times, times[1:], times[2:]):
                 if max(ts - before, after - ts) <= REACH:
-                    errors["interpolated"].append(own[before] + (own[after] - own[before]) * ((ts - before) / (after - before)) - own[ts])
+                    errors["interpolated"].append(
+                        own[before] + (own[after] - own[before]) * ((ts - before) / (after - before)) - own[ts]
+                    )
             for ts in times:
                 if present := [pair for pair in donors[sensor, metric] if ts in values[pair["donor"]]]:
                     errors["spatial"].append(weighted(present, lambda pair, ts=ts: values[pair["donor"]][ts]) - own[ts])
@@ -147,7 +206,15 @@ def tier_holdout_errors(tables):
                     if others := [own[ts] for ts in hour if ts not in day]:
                         errors["climatology"] += [statistics.median(others) - own[ts] for ts in day]
         rows += [
-            {"metric": metric, "method": method, "cells": len(found), "bias": mean(found), "mae": mean(map(abs, found)), "rmse": math.sqrt(mean(e * e for e in found))}
-            for method, found in errors.items() if found
+            {
+                "metric": metric,
+                "method": method,
+                "cells": len(found),
+                "bias": mean(found),
+                "mae": mean(map(abs, found)),
+                "rmse": math.sqrt(mean(e * e for e in found)),
+            }
+            for method, found in errors.items()
+            if found
         ]
     return rows

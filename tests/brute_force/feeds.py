@@ -7,7 +7,22 @@ import re
 from functools import cache
 
 from tests.brute_force.basics import (
-    CORE, EXTENDED, HOUR, LOCAL, METADATA, ORIGIN, cities, finite, floor_to, grouped, known, mean, number, parse_time, rounded, whole,
+    CORE,
+    EXTENDED,
+    HOUR,
+    LOCAL,
+    METADATA,
+    ORIGIN,
+    cities,
+    finite,
+    floor_to,
+    grouped,
+    known,
+    mean,
+    number,
+    parse_time,
+    rounded,
+    whole,
 )
 
 VALUE_TYPES = {"P0": "pm1", "P1": "pm10", "P2": "pm2_5", "humidity": "humidity", "temperature": "temperature"}
@@ -60,16 +75,22 @@ def scan_record_pages(tables):
     for page in tables.record_pages:
         for record_no, record in enumerate(map(as_dict, page_results(page) or []), 1):
             location, entries = as_dict(record.get("location")), as_list(record.get("sensordatavalues"))
-            rows.append({
-                "page_id": page["page_id"], "record_no": record_no,
-                "sensor": whole(record.get("sensor")), "id": whole(record.get("id")),
-                "ts_text": as_text(record.get("timestamp")), "ts": parse_time(record.get("timestamp")),
-                "sampling_rate": as_text(record.get("sampling_rate")),
-                "software_version": as_text(record.get("software_version")),
-                "location_id": whole(location.get("id")), "location_country": as_text(location.get("country")),
-                "measurement_count": len(entries),
-                "entries": [(entry.get("value_type"), entry.get("value")) for entry in map(as_dict, entries)],
-            })
+            rows.append(
+                {
+                    "page_id": page["page_id"],
+                    "record_no": record_no,
+                    "sensor": whole(record.get("sensor")),
+                    "id": whole(record.get("id")),
+                    "ts_text": as_text(record.get("timestamp")),
+                    "ts": parse_time(record.get("timestamp")),
+                    "sampling_rate": as_text(record.get("sampling_rate")),
+                    "software_version": as_text(record.get("software_version")),
+                    "location_id": whole(location.get("id")),
+                    "location_country": as_text(location.get("country")),
+                    "measurement_count": len(entries),
+                    "entries": [(entry.get("value_type"), entry.get("value")) for entry in map(as_dict, entries)],
+                }
+            )
     return rows
 
 
@@ -90,9 +111,14 @@ def clean_records(tables):
 def mean_within_record(tables):
     rows = []
     for record in scan_record_pages(tables):
-        numbers = [(name, math.nan if str(value).strip().lower() == "nan" else number(value)) for name, value in record["entries"]]
+        numbers = [
+            (name, math.nan if str(value).strip().lower() == "nan" else number(value))
+            for name, value in record["entries"]
+        ]
         for (name,), entries in grouped([entry for entry in numbers if None not in entry], 0).items():
-            rows.append(record | {"value_type": name, "mean_value": rounded(finite(mean(value for _, value in entries)), 4)})
+            rows.append(
+                record | {"value_type": name, "mean_value": rounded(finite(mean(value for _, value in entries)), 4)}
+            )
     return rows
 
 
@@ -136,35 +162,54 @@ def device_value(entry, plain, nested=None, ratio=None):
 
 def device_entries(payload):
     history = as_dict(as_dict(json_object(payload["body"])).get("historical"))
-    return [(tier, no, as_dict(entry)) for tier in ("instant", "hourly") for no, entry in enumerate(as_list(history.get(tier)), 1)]
+    return [
+        (tier, no, as_dict(entry))
+        for tier in ("instant", "hourly")
+        for no, entry in enumerate(as_list(history.get(tier)), 1)
+    ]
 
 
 @cache
 def flatten_device_history(tables):
     return [
-        payload | {
-            "tier": tier, "entry_no": entry_no, "ts": parse_time(entry.get("ts")),
-            "pm2_5": device_value(entry, ["p2"], "pm25", "p2"), "pm10": device_value(entry, ["p1"], "pm10", "p1"),
-            "pm1": device_value(entry, ["pm1", "p01"], ratio="p01"), "co2": device_value(entry, ["co2", "co"], ratio="co"),
-            "pressure": device_value(entry, ["pr"]), "temperature": device_value(entry, ["tp"]), "humidity": device_value(entry, ["hm"]),
+        payload
+        | {
+            "tier": tier,
+            "entry_no": entry_no,
+            "ts": parse_time(entry.get("ts")),
+            "pm2_5": device_value(entry, ["p2"], "pm25", "p2"),
+            "pm10": device_value(entry, ["p1"], "pm10", "p1"),
+            "pm1": device_value(entry, ["pm1", "p01"], ratio="p01"),
+            "co2": device_value(entry, ["co2", "co"], ratio="co"),
+            "pressure": device_value(entry, ["pr"]),
+            "temperature": device_value(entry, ["tp"]),
+            "humidity": device_value(entry, ["hm"]),
         }
-        for payload in tables.device_payloads for tier, entry_no, entry in device_entries(payload)
+        for payload in tables.device_payloads
+        for tier, entry_no, entry in device_entries(payload)
     ]
 
 
 def winners(entries):
     return [
-        min(rivals, key=lambda row: (row["tier"] == "hourly", row["payload_id"], row["entry_no"])) | {"copies": len(rivals)}
+        min(rivals, key=lambda row: (row["tier"] == "hourly", row["payload_id"], row["entry_no"]))
+        | {"copies": len(rivals)}
         for rivals in grouped(entries, "device_key", "ts").values()
     ]
 
 
 def dedup_device_history(tables):
-    return winners(row for row in flatten_device_history(tables) if row["ts"] and row["window_start"] <= row["ts"] <= row["window_end"])
+    return winners(
+        row
+        for row in flatten_device_history(tables)
+        if row["ts"] and row["window_start"] <= row["ts"] <= row["window_end"]
+    )
 
 
 def stream_device_dedup(tables):
-    return winners(row for row in flatten_device_history(tables) if row["ts"] and ORIGIN <= row["ts"] <= row["fetched_at"])
+    return winners(
+        row for row in flatten_device_history(tables) if row["ts"] and ORIGIN <= row["ts"] <= row["fetched_at"]
+    )
 
 
 @cache
@@ -197,7 +242,8 @@ def isolate_bad_payloads(tables):
 
     return [
         payload | dict(zip(("status", "entry_count"), judge(feed, payload)), feed=feed)
-        for feed, payloads in (("device", tables.device_payloads), ("station", tables.station_payloads)) for payload in payloads
+        for feed, payloads in (("device", tables.device_payloads), ("station", tables.station_payloads))
+        for payload in payloads
     ]
 
 
@@ -206,10 +252,15 @@ def stream_payload_health(tables):
     for payloads in grouped(isolate_bad_payloads(tables), "feed", "device_key").values():
         payloads.sort(key=lambda row: (row["fetched_at"], row["payload_id"]), reverse=True)
         statuses = [row["status"] for row in payloads]
-        rows.append(payloads[0] | {f"{status}_payloads": statuses.count(status) for status in ("ok", "empty", "corrupt", "failed")} | {
-            "last_status": statuses[0], "bad_streak": [*statuses, "ok"].index("ok"),
-            "last_ok_at": max((row["fetched_at"] for row in payloads if row["status"] == "ok"), default=None),
-        })
+        rows.append(
+            payloads[0]
+            | {f"{status}_payloads": statuses.count(status) for status in ("ok", "empty", "corrupt", "failed")}
+            | {
+                "last_status": statuses[0],
+                "bad_streak": [*statuses, "ok"].index("ok"),
+                "last_ok_at": max((row["fetched_at"] for row in payloads if row["status"] == "ok"), default=None),
+            }
+        )
     return rows
 
 
@@ -217,9 +268,12 @@ def stream_payload_health(tables):
 def unify_feeds(tables):
     routes = grouped(tables.sensor_registry, "feed", "device_key")
     return [
-        dict.fromkeys(METADATA + EXTENDED) | row | {"sensor": entry["sensor"], "location_id": entry["sensor"], "location_country": entry["country"]}
+        dict.fromkeys(METADATA + EXTENDED)
+        | row
+        | {"sensor": entry["sensor"], "location_id": entry["sensor"], "location_country": entry["country"]}
         for feed, rows in (("device", dedup_device_history(tables)), ("station", scan_station_csv(tables)))
-        for row in rows for entry in routes[feed, row["device_key"]]
+        for row in rows
+        for entry in routes[feed, row["device_key"]]
     ]
 
 
@@ -231,31 +285,49 @@ def page_chain_audit(tables):
             status = "broken"
         elif numbers != set(range(1, max(numbers) + 1)):
             status = "missing_pages"
-        elif any(json_object(page["body"]).get("next") is not None for page in pages if page["page_no"] == max(numbers)):
+        elif any(
+            json_object(page["body"]).get("next") is not None for page in pages if page["page_no"] == max(numbers)
+        ):
             status = "cut_short"
         else:
             status = "complete"
-        rows.append(pages[0] | {"page_count": len(pages), "record_count": sum(len(page_results(page) or []) for page in pages), "status": status})
+        rows.append(
+            pages[0]
+            | {
+                "page_count": len(pages),
+                "record_count": sum(len(page_results(page) or []) for page in pages),
+                "status": status,
+            }
+        )
     return [
         fetch | {"needs_refetch": all(other["status"] != "complete" for other in fetches)}
-        for fetches in grouped(rows, "city", "window_start", "window_end").values() for fetch in fetches
+        for fetches in grouped(rows, "city", "window_start", "window_end").values()
+        for fetch in fetches
     ]
 
 
 def measurement_census(tables):
     entries = [
         {"name": name, "number": finite(number(value)), "sensor": record["sensor"], "record": place}
-        for place, record in enumerate(scan_record_pages(tables)) for name, value in record["entries"] if name is not None
+        for place, record in enumerate(scan_record_pages(tables))
+        for name, value in record["entries"]
+        if name is not None
     ]
     rows = []
     for (name,), group in grouped(entries, "name").items():
         numbers = known(entry["number"] for entry in group)
-        rows.append({
-            "value_type": name, "is_mapped": name in VALUE_TYPES, "entries": len(group), "numeric_entries": len(numbers),
-            "sensors": len(known({entry["sensor"] for entry in group})),
-            "repeating_records": sum(len(same) > 1 for same in grouped(group, "record").values()),
-            "min_value": min(numbers, default=None), "max_value": max(numbers, default=None),
-        })
+        rows.append(
+            {
+                "value_type": name,
+                "is_mapped": name in VALUE_TYPES,
+                "entries": len(group),
+                "numeric_entries": len(numbers),
+                "sensors": len(known({entry["sensor"] for entry in group})),
+                "repeating_records": sum(len(same) > 1 for same in grouped(group, "record").values()),
+                "min_value": min(numbers, default=None),
+                "max_value": max(numbers, default=None),
+            }
+        )
     return rows
 
 
@@ -264,9 +336,13 @@ def station_header_drift(tables):
     with_data = [payload for payload in tables.station_payloads if len(csv_lines(payload["body"])) > 1]
     return [
         {
-            "device_key": key, "header_line": header, "payloads": len(group),
-            "first_fetched": min(row["fetched_at"] for row in group), "last_fetched": max(row["fetched_at"] for row in group),
-            "missing_names": sorted(expected - set(cells_of(header))), "unknown_names": sorted(set(cells_of(header)) - expected - {""}),
+            "device_key": key,
+            "header_line": header,
+            "payloads": len(group),
+            "first_fetched": min(row["fetched_at"] for row in group),
+            "last_fetched": max(row["fetched_at"] for row in group),
+            "missing_names": sorted(expected - set(cells_of(header))),
+            "unknown_names": sorted(set(cells_of(header)) - expected - {""}),
         }
         for (key, header), group in grouped(with_data, "device_key", lambda row: csv_lines(row["body"])[0]).items()
     ]
@@ -279,17 +355,25 @@ def cross_feed_agreement(tables):
         usable = [row for row in readings if row["sensor"] in city_of and row[metric] is not None]
         return {
             key: mean(mean(row[metric] for row in own) for own in grouped(group, "sensor").values())
-            for key, group in grouped(usable, lambda row: city_of[row["sensor"]], lambda row: floor_to(row["ts"], HOUR)).items()
+            for key, group in grouped(
+                usable, lambda row: city_of[row["sensor"]], lambda row: floor_to(row["ts"], HOUR)
+            ).items()
         }
 
     rows = []
     for metric in CORE:
         core, other = hourly(admitted(tables), metric), hourly(unify_feeds(tables), metric)
         for (city,), hours in grouped(core.keys() & other.keys(), 0).items():
-            rows.append({
-                "city": city, "metric": metric, "shared_hours": len(hours), "core_mean": mean(core[hour] for hour in hours),
-                "extended_mean": mean(other[hour] for hour in hours), "mean_abs_diff": mean(abs(core[hour] - other[hour]) for hour in hours),
-            })
+            rows.append(
+                {
+                    "city": city,
+                    "metric": metric,
+                    "shared_hours": len(hours),
+                    "core_mean": mean(core[hour] for hour in hours),
+                    "extended_mean": mean(other[hour] for hour in hours),
+                    "mean_abs_diff": mean(abs(core[hour] - other[hour]) for hour in hours),
+                }
+            )
     return rows
 
 
@@ -300,8 +384,14 @@ def wind_direction_means(tables):
         directions = [row["wind_direction"] for row in group]
         east, north = (mean(part(math.radians(direction)) for direction in directions) for part in (math.sin, math.cos))
         steadiness = rounded(math.hypot(east, north), 4)
-        rows.append({
-            "device_key": key, "hour_start": hour, "reading_count": len(group), "plain_mean": mean(directions), "steadiness": steadiness,
-            "compass_mean": rounded(math.degrees(math.atan2(east, north)) % 360, 2) % 360 if steadiness else None,
-        })
+        rows.append(
+            {
+                "device_key": key,
+                "hour_start": hour,
+                "reading_count": len(group),
+                "plain_mean": mean(directions),
+                "steadiness": steadiness,
+                "compass_mean": rounded(math.degrees(math.atan2(east, north)) % 360, 2) % 360 if steadiness else None,
+            }
+        )
     return rows

@@ -8,7 +8,23 @@ from functools import cache
 from itertools import permutations
 
 from tests.brute_force.basics import (
-    CORE, DAY, LOCAL, METADATA, SLOT, cities, finite, floor_to, grouped, has_value, is_late, keyed, known, mean, rounded, runs, weekday_and_hour,
+    CORE,
+    DAY,
+    LOCAL,
+    METADATA,
+    SLOT,
+    cities,
+    finite,
+    floor_to,
+    grouped,
+    has_value,
+    is_late,
+    keyed,
+    known,
+    mean,
+    rounded,
+    runs,
+    weekday_and_hour,
 )
 
 REACH, DONOR_LIMIT = timedelta(minutes=30), timedelta(minutes=360)
@@ -28,7 +44,9 @@ def means(readings, metrics=CORE, step=SLOT):
         row = {"sensor": sensor, "ts": ts, "reading_count": len(group)}
         row |= {metric: mean(finite(reading[metric]) for reading in group) for metric in metrics}
         for name in METADATA:
-            ranked = [(one["ts"], one["id"] is None, one["id"] or 0, one[name]) for one in group if one[name] is not None]
+            ranked = [
+                (one["ts"], one["id"] is None, one["id"] or 0, one[name]) for one in group if one[name] is not None
+            ]
             row[name] = min(ranked)[-1] if ranked else None
         rows.append(row | {"has_raw": has_value(row, metrics)})
     return rows
@@ -40,7 +58,9 @@ def dense(readings, metrics=CORE, step=SLOT):
         at = {row["ts"]: row for row in slots}
         first, last = min(at), max(at)
         blank = dict.fromkeys(metrics + METADATA) | {"sensor": sensor, "has_raw": False}
-        series = [at.get(ts, blank | {"ts": ts}) for ts in (first + n * step for n in range((last - first) // step + 1))]
+        series = [
+            at.get(ts, blank | {"ts": ts}) for ts in (first + n * step for n in range((last - first) // step + 1))
+        ]
         for direction in (series, series[::-1]):
             for before, row in zip(direction, direction[1:]):
                 row.update({name: before[name] for name in METADATA if row[name] is None})
@@ -59,7 +79,11 @@ def interpolated(readings, metrics=CORE, step=SLOT, whole_gaps=False):
                 if value is None:
                     after = bisect(places, place)
                     ends = places[max(after - 1, 0) : after + 1]
-                    gap = (places[after] if after < len(places) else len(series)) - (places[after - 1] if after else -1) - 1
+                    gap = (
+                        (places[after] if after < len(places) else len(series))
+                        - (places[after - 1] if after else -1)
+                        - 1
+                    )
                     if not ends or (gap if whole_gaps else min(abs(end - place) for end in ends)) > reach:
                         outcome = "unfilled"
                     else:
@@ -67,13 +91,17 @@ def interpolated(readings, metrics=CORE, step=SLOT, whole_gaps=False):
                         value, outcome = values[ends[0]] * (1 - share) + values[ends[-1]] * share, "interpolated"
                 row[metric], row["outcome", metric] = rounded(value, 2), outcome
         for row in series:
-            row["data_source"] = "raw" if row["has_raw"] else "interpolated" if has_value(row, metrics) else "sensor_down"
+            row["data_source"] = (
+                "raw" if row["has_raw"] else "interpolated" if has_value(row, metrics) else "sensor_down"
+            )
             row["timestamp_utc"] = f"{row['ts']:%Y-%m-%dT%H:%M:%SZ}"
     return grid
 
 
 def values_by_time(grid, metric):
-    return {sensor: {row["ts"]: row[metric] for row in series if row[metric] is not None} for sensor, series in grid.items()}
+    return {
+        sensor: {row["ts"]: row[metric] for row in series if row[metric] is not None} for sensor, series in grid.items()
+    }
 
 
 def compare(own, other, flat_within=0.0):
@@ -89,7 +117,10 @@ def pairs_of(grid, city_of, metrics=CORE, flat_within=0.0):
         values = values_by_time(grid, metric)
         for (city,), sensors in grouped([sensor for sensor in grid if sensor in city_of], city_of.get).items():
             for sensor, donor in permutations(sensors, 2):
-                pairs.append({"city": city, "metric": metric, "sensor": sensor, "donor": donor} | compare(values[sensor], values[donor], flat_within))
+                pairs.append(
+                    {"city": city, "metric": metric, "sensor": sensor, "donor": donor}
+                    | compare(values[sensor], values[donor], flat_within)
+                )
     return [pair for pair in pairs if pair["shared_slots"]]
 
 
@@ -100,21 +131,29 @@ def donors_of(pairs, least=0.7):
 def axis_cells(grid, city_of, metrics=CORE):
     for metric in metrics:
         values = values_by_time(grid, metric)
-        for (city,), sensors in grouped([sensor for sensor in sorted(grid) if sensor in city_of and values[sensor]], city_of.get).items():
+        for (city,), sensors in grouped(
+            [sensor for sensor in sorted(grid) if sensor in city_of and values[sensor]], city_of.get
+        ).items():
             axis = sorted({ts for sensor in sensors for ts in values[sensor]})
             for sensor in sensors:
                 for is_known, start, length in runs(ts in values[sensor] for ts in axis):
                     for ts in axis[start : start + length]:
                         yield {
-                            "city": city, "metric": metric, "ts": ts, "sensor": sensor,
-                            "cell_value": values[sensor].get(ts), "run_slots": 0 if is_known else length,
+                            "city": city,
+                            "metric": metric,
+                            "ts": ts,
+                            "sensor": sensor,
+                            "cell_value": values[sensor].get(ts),
+                            "run_slots": 0 if is_known else length,
                         }
 
 
 def eligible(grid, city_of, metrics=CORE, step=SLOT):
     return [
-        cell for cell in axis_cells(grid, city_of, metrics)
-        if REACH // step < cell["run_slots"] <= DONOR_LIMIT // step and grid[cell["sensor"]][0]["ts"] <= cell["ts"] <= grid[cell["sensor"]][-1]["ts"]
+        cell
+        for cell in axis_cells(grid, city_of, metrics)
+        if REACH // step < cell["run_slots"] <= DONOR_LIMIT // step
+        and grid[cell["sensor"]][0]["ts"] <= cell["ts"] <= grid[cell["sensor"]][-1]["ts"]
     ]
 
 
@@ -130,10 +169,13 @@ def weighted(pairs, value=lambda pair: pair["donor_value"]):
 def donor_fills(grid, cells, donors, step=SLOT):
     fills = []
     for cell in cells:
-        rows = [(pair, row_at(grid, pair["donor"], cell["ts"], step)) for pair in donors[cell["sensor"], cell["metric"]]]
+        rows = [
+            (pair, row_at(grid, pair["donor"], cell["ts"], step)) for pair in donors[cell["sensor"], cell["metric"]]
+        ]
         present = [
             pair | {"donor_value": row[cell["metric"]], "donor_observed": row["outcome", cell["metric"]] == "raw"}
-            for pair, row in rows if row.get(cell["metric"]) is not None
+            for pair, row in rows
+            if row.get(cell["metric"]) is not None
         ]
         if present:
             fills.append(cell | {"fill_value": rounded(weighted(present), 2), "present": present})
@@ -143,7 +185,9 @@ def donor_fills(grid, cells, donors, step=SLOT):
 def put_fills(grid, fills, step=SLOT):
     for fill in fills:
         metric = fill["metric"]
-        row_at(grid, fill["sensor"], fill["ts"], step).update({metric: fill["fill_value"], ("outcome", metric): "spatial", "data_source": "spatial"})
+        row_at(grid, fill["sensor"], fill["ts"], step).update(
+            {metric: fill["fill_value"], ("outcome", metric): "spatial", "data_source": "spatial"}
+        )
     return grid
 
 
@@ -234,20 +278,40 @@ def value_runs(grid):
         for metric in CORE:
             for value, start, length in runs(row[metric] for row in series):
                 rows = series[start : start + length]
-                yield {"sensor": sensor, "metric": metric, "first_ts": rows[0]["ts"], "last_ts": rows[-1]["ts"], "slots": length, "value": value, "rows": rows}
+                yield {
+                    "sensor": sensor,
+                    "metric": metric,
+                    "first_ts": rows[0]["ts"],
+                    "last_ts": rows[-1]["ts"],
+                    "slots": length,
+                    "value": value,
+                    "rows": rows,
+                }
 
 
 def gap_runs(tables):
     gaps = [run for run in value_runs(first_tier(tables)) if run["value"] is None]
     return [
-        gap | {"gap_no": gap_no, "spatial_eligible": 7 <= gap["slots"] <= 72, "climatology_eligible": gap["slots"] <= 288, "is_outage": gap["slots"] > 288}
-        for own in grouped(gaps, "sensor", "metric").values() for gap_no, gap in enumerate(own, 1)
+        gap
+        | {
+            "gap_no": gap_no,
+            "spatial_eligible": 7 <= gap["slots"] <= 72,
+            "climatology_eligible": gap["slots"] <= 288,
+            "is_outage": gap["slots"] > 288,
+        }
+        for own in grouped(gaps, "sensor", "metric").values()
+        for gap_no, gap in enumerate(own, 1)
     ]
 
 
 def gap_lengths(tables):
-    lengths = {(gap["sensor"], row["ts"], gap["metric"]): gap["slots"] for gap in gap_runs(tables) for row in gap["rows"]}
-    return [row | {f"{metric}_gap_slots": lengths.get((row["sensor"], row["ts"], metric), 0) for metric in CORE} for row in resample_grid(tables)]
+    lengths = {
+        (gap["sensor"], row["ts"], gap["metric"]): gap["slots"] for gap in gap_runs(tables) for row in gap["rows"]
+    }
+    return [
+        row | {f"{metric}_gap_slots": lengths.get((row["sensor"], row["ts"], metric), 0) for metric in CORE}
+        for row in resample_grid(tables)
+    ]
 
 
 def sensor_coverage(tables):
@@ -261,8 +325,16 @@ def sensor_coverage(tables):
 
 def climatology_profile(tables):
     return [
-        {"sensor": sensor, "metric": metric, "local_weekday": weekday, "local_hour": hour, "slots": len(values), "median_value": statistics.median(values)}
-        for (sensor, metric, (weekday, hour)), values in usual_values(first_tier(tables)).items() if values
+        {
+            "sensor": sensor,
+            "metric": metric,
+            "local_weekday": weekday,
+            "local_hour": hour,
+            "slots": len(values),
+            "median_value": statistics.median(values),
+        }
+        for (sensor, metric, (weekday, hour)), values in usual_values(first_tier(tables)).items()
+        if values
     ]
 
 
@@ -302,15 +374,26 @@ def flag_outages(tables):
 
 def cell_provenance(tables):
     return [
-        {"sensor": row["sensor"], "ts": row["ts"], "metric": metric, "cell_value": row[metric], "outcome": row["outcome", metric], "data_source": row["data_source"]}
-        for row in fill_readings(tables) for metric in CORE
+        {
+            "sensor": row["sensor"],
+            "ts": row["ts"],
+            "metric": metric,
+            "cell_value": row[metric],
+            "outcome": row["outcome", metric],
+            "data_source": row["data_source"],
+        }
+        for row in fill_readings(tables)
+        for metric in CORE
     ]
 
 
 def fill_summary(tables):
     return [
         {
-            "metric": metric, "outcome": outcome, "cells": len(cells), "sensors": len({cell["sensor"] for cell in cells}),
+            "metric": metric,
+            "outcome": outcome,
+            "cells": len(cells),
+            "sensors": len({cell["sensor"] for cell in cells}),
             "other_label_cells": sum(cell["data_source"] != outcome for cell in cells),
         }
         for (metric, outcome), cells in grouped(cell_provenance(tables), "metric", "outcome").items()
@@ -319,12 +402,27 @@ def fill_summary(tables):
 
 def city_daily_means(tables):
     city_of, rows = cities(tables), []
-    days = grouped(cell_provenance(tables), lambda cell: city_of.get(cell["sensor"]), "metric", lambda cell: cell["ts"].astimezone(LOCAL).date())
+    days = grouped(
+        cell_provenance(tables),
+        lambda cell: city_of.get(cell["sensor"]),
+        "metric",
+        lambda cell: cell["ts"].astimezone(LOCAL).date(),
+    )
     for (city, metric, day), cells in days.items():
-        values, raw = known(cell["cell_value"] for cell in cells), [cell["cell_value"] for cell in cells if cell["outcome"] == "raw"]
+        values, raw = known(cell["cell_value"] for cell in cells), [
+            cell["cell_value"] for cell in cells if cell["outcome"] == "raw"
+        ]
         if city is not None:
-            rows.append({
-                "city": city, "metric": metric, "local_date": day, "cells": len(cells), "known_cells": len(values),
-                "raw_cells": len(raw), "filled_mean": mean(values), "raw_mean": mean(raw),
-            })
+            rows.append(
+                {
+                    "city": city,
+                    "metric": metric,
+                    "local_date": day,
+                    "cells": len(cells),
+                    "known_cells": len(values),
+                    "raw_cells": len(raw),
+                    "filled_mean": mean(values),
+                    "raw_mean": mean(raw),
+                }
+            )
     return rows

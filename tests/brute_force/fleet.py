@@ -3,37 +3,68 @@
 from datetime import timedelta
 
 from tests.brute_force.basics import (
-    CORE, DAY, EXTENDED, ORIGIN, SLOT, WINDOW, cities, finite, floor_to, grouped, has_value, is_late, keyed, known, runs, window_number,
+    CORE,
+    DAY,
+    EXTENDED,
+    ORIGIN,
+    SLOT,
+    WINDOW,
+    cities,
+    finite,
+    floor_to,
+    grouped,
+    has_value,
+    is_late,
+    keyed,
+    known,
+    runs,
+    window_number,
 )
 from tests.brute_force.feeds import clean_records, unify_feeds
 from tests.brute_force.filling import first_tier, value_runs
 
 
 def extract_public_readings(tables, start, end):
-    public = {row["sensor"]: row for row in tables.sensor_registry if row["is_public"] and None not in (row["city"], row["country"])}
+    public = {
+        row["sensor"]: row
+        for row in tables.sensor_registry
+        if row["is_public"] and None not in (row["city"], row["country"])
+    }
     return [
         row | public[row["sensor"]] | {metric: finite(row[metric]) for metric in CORE}
-        for row in keyed(tables.readings) if row["sensor"] in public and start <= row["ts"] <= end
+        for row in keyed(tables.readings)
+        if row["sensor"] in public and start <= row["ts"] <= end
     ]
 
 
 def ingest_summary(tables):
     return [
         {
-            "batch_number": n, "window_start": ORIGIN + (n - 1) * WINDOW if n else None, "window_end": ORIGIN + n * WINDOW if n else None,
-            "records": len(rows), "distinct_ids": len({row["id"] for row in rows}), "sensors": len(known({row["sensor"] for row in rows})),
-            "no_sensor_rows": sum(row["sensor"] is None for row in rows), "no_value_rows": sum(not has_value(row) for row in rows),
+            "batch_number": n,
+            "window_start": ORIGIN + (n - 1) * WINDOW if n else None,
+            "window_end": ORIGIN + n * WINDOW if n else None,
+            "records": len(rows),
+            "distinct_ids": len({row["id"] for row in rows}),
+            "sensors": len(known({row["sensor"] for row in rows})),
+            "no_sensor_rows": sum(row["sensor"] is None for row in rows),
+            "no_value_rows": sum(not has_value(row) for row in rows),
         }
-        for (n,), rows in grouped(tables.readings, lambda row: max(window_number(row["ts"]), 0) if row["ts"] else 0).items()
+        for (n,), rows in grouped(
+            tables.readings, lambda row: max(window_number(row["ts"]), 0) if row["ts"] else 0
+        ).items()
     ]
 
 
 def late_arrival_loss(tables):
     return [
         {
-            "sensor": sensor, "reading_count": len(rows), "late_readings": sum(map(is_late, rows)),
+            "sensor": sensor,
+            "reading_count": len(rows),
+            "late_readings": sum(map(is_late, rows)),
             "late_windows": len({window_number(row["ts"]) for row in rows if is_late(row)}),
-            "lost_slots": sum(all(map(is_late, slot)) for slot in grouped(rows, lambda row: floor_to(row["ts"], SLOT)).values()),
+            "lost_slots": sum(
+                all(map(is_late, slot)) for slot in grouped(rows, lambda row: floor_to(row["ts"], SLOT)).values()
+            ),
             "max_delay_seconds": max(row["received_at"] - row["ts"] for row in rows) // timedelta(seconds=1),
         }
         for (sensor,), rows in grouped(keyed(tables.readings), "sensor").items()
@@ -44,13 +75,19 @@ def silent_sensors(tables, as_of):
     everything = keyed(tables.readings + clean_records(tables) + unify_feeds(tables))
     seen, rows = grouped([row for row in everything if row["ts"] <= as_of and has_value(row, EXTENDED)], "sensor"), []
     for entry in tables.sensor_registry:
-        last = max((row["ts"] for row in seen[entry["sensor"],]), default=None)
-        rows.append(entry | {"last_seen": last, "status": "never_seen" if last is None else "down" if as_of - last > DAY else "live"})
+        last = max((row["ts"] for row in seen[(entry["sensor"],)]), default=None)
+        rows.append(
+            entry
+            | {"last_seen": last, "status": "never_seen" if last is None else "down" if as_of - last > DAY else "live"}
+        )
     return rows
 
 
 def signs_of_life(tables):
-    return {sensor: sorted({row["ts"] for row in rows}) for (sensor,), rows in grouped(filter(has_value, keyed(tables.readings)), "sensor").items()}
+    return {
+        sensor: sorted({row["ts"] for row in rows})
+        for (sensor,), rows in grouped(filter(has_value, keyed(tables.readings)), "sensor").items()
+    }
 
 
 def network_blackouts(tables):
@@ -60,7 +97,15 @@ def network_blackouts(tables):
         for before, after in zip(active, active[1:]):
             if (slots := (after - before) // SLOT - 1) > 6:
                 affected = sum(signs[sensor][0] < before + SLOT and signs[sensor][-1] >= after for sensor in sensors)
-                rows.append({"city": city, "first_ts": before + SLOT, "last_ts": after - SLOT, "slots": slots, "sensors_affected": affected})
+                rows.append(
+                    {
+                        "city": city,
+                        "first_ts": before + SLOT,
+                        "last_ts": after - SLOT,
+                        "slots": slots,
+                        "sensors_affected": affected,
+                    }
+                )
     return rows
 
 
@@ -68,33 +113,61 @@ def stream_outage_alerts(tables):
     signs = signs_of_life(tables)
     now = max((times[-1] for times in signs.values()), default=None)
     return [
-        {"sensor": sensor, "last_seen": last, "resumed_at": resumed, "silent_minutes": ((resumed or now) - last) // timedelta(minutes=1)}
-        for sensor, times in signs.items() for last, resumed in zip(times, [*times[1:], None]) if (resumed or now) - last > DAY
+        {
+            "sensor": sensor,
+            "last_seen": last,
+            "resumed_at": resumed,
+            "silent_minutes": ((resumed or now) - last) // timedelta(minutes=1),
+        }
+        for sensor, times in signs.items()
+        for last, resumed in zip(times, [*times[1:], None])
+        if (resumed or now) - last > DAY
     ]
 
 
 def stream_sensor_status(tables):
     rows = []
     for metric in CORE:
-        for (sensor,), own in grouped([row for row in keyed(tables.readings) if finite(row[metric]) is not None], "sensor").items():
+        for (sensor,), own in grouped(
+            [row for row in keyed(tables.readings) if finite(row[metric]) is not None], "sensor"
+        ).items():
             last_ts, _, value = max((row["ts"], row["id"], row[metric]) for row in own)
-            rows.append({"sensor": sensor, "metric": metric, "value_count": len(own), "first_ts": min(row["ts"] for row in own), "last_ts": last_ts, "latest_value": value})
+            rows.append(
+                {
+                    "sensor": sensor,
+                    "metric": metric,
+                    "value_count": len(own),
+                    "first_ts": min(row["ts"] for row in own),
+                    "last_ts": last_ts,
+                    "latest_value": value,
+                }
+            )
     return rows
 
 
 def metadata_history(tables):
     return [
-        series[start] | {
-            "version_no": version_no, "valid_from": series[start]["ts"], "slots": length,
+        series[start]
+        | {
+            "version_no": version_no,
+            "valid_from": series[start]["ts"],
+            "slots": length,
             "valid_to": series[start + length]["ts"] if start + length < len(series) else None,
         }
         for series in first_tier(tables).values()
-        for version_no, (_, start, length) in enumerate(runs((row["location_id"], row["software_version"]) for row in series), 1)
+        for version_no, (_, start, length) in enumerate(
+            runs((row["location_id"], row["software_version"]) for row in series), 1
+        )
     ]
 
 
 def stuck_value_runs(tables):
     return [
-        run | {"stuck_value": run["value"], "observed_slots": sum(row["outcome", run["metric"]] == "raw" for row in run["rows"])}
-        for run in value_runs(first_tier(tables)) if run["value"] is not None and run["slots"] > 72
+        run
+        | {
+            "stuck_value": run["value"],
+            "observed_slots": sum(row["outcome", run["metric"]] == "raw" for row in run["rows"]),
+        }
+        for run in value_runs(first_tier(tables))
+        if run["value"] is not None and run["slots"] > 72
     ]

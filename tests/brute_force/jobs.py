@@ -5,20 +5,43 @@ from bisect import bisect_left
 from functools import cache
 
 from tests.brute_force.basics import (
-    CORE, EXTENDED, LOCAL, ORIGIN, SLOT, WINDOW, batch_name, cities, finite, grouped, is_late, keyed, local_month, number, parse_time, whole, window_number,
+    CORE,
+    EXTENDED,
+    LOCAL,
+    ORIGIN,
+    SLOT,
+    WINDOW,
+    batch_name,
+    cities,
+    finite,
+    grouped,
+    is_late,
+    keyed,
+    local_month,
+    number,
+    parse_time,
+    whole,
+    window_number,
 )
 from tests.brute_force.feeds import admitted, by_header, cells_of, csv_lines, unify_feeds
 from tests.brute_force.filling import fill_readings, filled
 
 PREFIXES = {"core": "batch_", "extended": "new_source_batch_"}
-LABELS = {"raw_rows": "raw", "interpolated_rows": "interpolated", "spatial_rows": "spatial", "climatology_rows": "climatology", "down_rows": "sensor_down"}
+LABELS = {
+    "raw_rows": "raw",
+    "interpolated_rows": "interpolated",
+    "spatial_rows": "spatial",
+    "climatology_rows": "climatology",
+    "down_rows": "sensor_down",
+}
 
 
 def window_by_window(tables, readings, metrics):
     city_of = cities(tables)
     return [
         row | {"batch_number": batch, "city": city_of.get(row["sensor"])}
-        for (batch,), window in grouped(readings, lambda row: window_number(row["ts"])).items() if batch >= 1
+        for (batch,), window in grouped(readings, lambda row: window_number(row["ts"])).items()
+        if batch >= 1
         for row in filled(window, city_of, metrics)
     ]
 
@@ -47,21 +70,31 @@ def core_backfill(tables):
 
 
 def extended_backfill(tables):
-    return filled([row for row in unify_feeds(tables) if row["ts"] >= ORIGIN], cities(tables), EXTENDED, skip_unmeasured=True)
+    return filled(
+        [row for row in unify_feeds(tables) if row["ts"] >= ORIGIN], cities(tables), EXTENDED, skip_unmeasured=True
+    )
 
 
 def window_vs_backfill(tables):
     windowed = {(row["sensor"], row["ts"]): row for row in core_window_batches(tables)}
-    matched = [(row, windowed.get((row["sensor"], row["ts"]), {"data_source": "absent"})) for row in core_backfill(tables)]
+    matched = [
+        (row, windowed.get((row["sensor"], row["ts"]), {"data_source": "absent"})) for row in core_backfill(tables)
+    ]
     rows = []
-    for (after, before), group in grouped(matched, lambda both: both[0]["data_source"], lambda both: both[1]["data_source"]).items():
+    for (after, before), group in grouped(
+        matched, lambda both: both[0]["data_source"], lambda both: both[1]["data_source"]
+    ).items():
         cells = [(new[metric], old.get(metric)) for new, old in group for metric in CORE]
-        rows.append({
-            "backfill_label": after, "window_label": before, "row_count": len(group),
-            "gained_cells": sum(new is not None and old is None for new, old in cells),
-            "lost_cells": sum(new is None and old is not None for new, old in cells),
-            "changed_cells": sum(None not in (new, old) and abs(new - old) > 0.001 for new, old in cells),
-        })
+        rows.append(
+            {
+                "backfill_label": after,
+                "window_label": before,
+                "row_count": len(group),
+                "gained_cells": sum(new is not None and old is None for new, old in cells),
+                "lost_cells": sum(new is None and old is not None for new, old in cells),
+                "changed_cells": sum(None not in (new, old) and abs(new - old) > 0.001 for new, old in cells),
+            }
+        )
     return rows
 
 
@@ -72,10 +105,16 @@ def plan_ingest_windows(tables):
         start, window_no = parse_time(text) if text else ORIGIN, 1
         while start and start < cursor["woke_at"]:
             end = min(start + WINDOW, cursor["woke_at"])
-            rows.append(cursor | {
-                "window_no": window_no, "window_start": start, "window_end": end,
-                "local_start": f"{start.astimezone(LOCAL):%Y-%m-%d %H:%M:%S}", "local_end": f"{end.astimezone(LOCAL):%Y-%m-%d %H:%M:%S}",
-            })
+            rows.append(
+                cursor
+                | {
+                    "window_no": window_no,
+                    "window_start": start,
+                    "window_end": end,
+                    "local_start": f"{start.astimezone(LOCAL):%Y-%m-%d %H:%M:%S}",
+                    "local_end": f"{end.astimezone(LOCAL):%Y-%m-%d %H:%M:%S}",
+                }
+            )
             start, window_no = end, window_no + 1
     return rows
 
@@ -91,16 +130,27 @@ def catch_up_from_cursor(tables):
                 start, end = window["window_start"], window["window_end"]
                 grid = filled([row for row in by_city[city] if start <= row["ts"] < end], city_of, metrics)
                 if labels := [row["data_source"] for row in grid]:
-                    rows.append(window | {
-                        "profile": profile, "batch_number": counter, "file_name": batch_name(PREFIXES[profile], counter, start, end),
-                        "row_count": len(labels), "raw_rows": labels.count("raw"), "down_rows": labels.count("sensor_down"), "grid": grid,
-                    })
+                    rows.append(
+                        window
+                        | {
+                            "profile": profile,
+                            "batch_number": counter,
+                            "file_name": batch_name(PREFIXES[profile], counter, start, end),
+                            "row_count": len(labels),
+                            "raw_rows": labels.count("raw"),
+                            "down_rows": labels.count("sensor_down"),
+                            "grid": grid,
+                        }
+                    )
                     counter += 1
     return rows
 
 
 def dedup_archive(tables):
-    return [max(rows, key=lambda row: row["line_id"]) | {"copies": len(rows)} for rows in grouped(tables.slot_archive, "sensor", "ts").values()]
+    return [
+        max(rows, key=lambda row: row["line_id"]) | {"copies": len(rows)}
+        for rows in grouped(tables.slot_archive, "sensor", "ts").values()
+    ]
 
 
 def stream_archive_upsert(tables):
@@ -126,8 +176,10 @@ def merge_late_readings(tables):
 
 def described(rows):
     return {
-        "row_count": len(rows), "sensors": len({row["sensor"] for row in rows}),
-        "first_ts": min(row["ts"] for row in rows), "last_ts": max(row["ts"] for row in rows),
+        "row_count": len(rows),
+        "sensors": len({row["sensor"] for row in rows}),
+        "first_ts": min(row["ts"] for row in rows),
+        "last_ts": max(row["ts"] for row in rows),
         "empty_cells": sum(finite(row[metric]) is None for row in rows for metric in CORE),
     }
 
@@ -136,8 +188,15 @@ def write_batches(tables):
     city_of = cities(tables)
     kept = [row for row in dedup_archive(tables) if row["ts"] >= ORIGIN and row["sensor"] in city_of]
     return [
-        {"city": city, "batch_number": n, "file_name": batch_name("batch_", n, ORIGIN + (n - 1) * WINDOW, ORIGIN + n * WINDOW)} | described(rows)
-        for (city, n), rows in grouped(kept, lambda row: city_of[row["sensor"]], lambda row: window_number(row["ts"])).items()
+        {
+            "city": city,
+            "batch_number": n,
+            "file_name": batch_name("batch_", n, ORIGIN + (n - 1) * WINDOW, ORIGIN + n * WINDOW),
+        }
+        | described(rows)
+        for (city, n), rows in grouped(
+            kept, lambda row: city_of[row["sensor"]], lambda row: window_number(row["ts"])
+        ).items()
     ]
 
 
@@ -149,11 +208,17 @@ def write_sensor_months(tables):
 
 
 def append_sensor_months(tables):
-    old, new = grouped(tables.slot_archive, "sensor", local_month), grouped(fill_readings(tables), "sensor", local_month)
+    old, new = grouped(tables.slot_archive, "sensor", local_month), grouped(
+        fill_readings(tables), "sensor", local_month
+    )
     return [
         {
-            "sensor": key[0], "local_month": key[1], "archive_name": f"sensor_{key[0]}_{key[1]}.csv",
-            "rows_before": len(old[key]), "rows_added": len(new[key]), "rows_after": len(old[key]) + len(new[key]),
+            "sensor": key[0],
+            "local_month": key[1],
+            "archive_name": f"sensor_{key[0]}_{key[1]}.csv",
+            "rows_before": len(old[key]),
+            "rows_added": len(new[key]),
+            "rows_after": len(old[key]) + len(new[key]),
         }
         for key in old.keys() | new.keys()
     ]
@@ -165,9 +230,13 @@ def sensor_month_counts(tables):
 
     return [
         {
-            "sensor": sensor, "local_month": month, "row_count": len(rows), "slots": len(grouped(rows, "ts")),
+            "sensor": sensor,
+            "local_month": month,
+            "row_count": len(rows),
+            "slots": len(grouped(rows, "ts")),
             "conflicting_slots": sum(len(set(map(content, copies))) > 1 for copies in grouped(rows, "ts").values()),
-        } | {name: sum(row["data_source"] == label for row in rows) for name, label in LABELS.items()}
+        }
+        | {name: sum(row["data_source"] == label for row in rows) for name, label in LABELS.items()}
         for (sensor, month), rows in grouped(tables.slot_archive, "sensor", local_month).items()
     ]
 
@@ -178,10 +247,15 @@ def archive_holes(tables):
         times, measured = sorted({row["ts"] for row in archived}), sorted(row["ts"] for row in readings[sensor])
         for start, end in zip((ts + SLOT for ts in times), times[1:]):
             if start < end:
-                rows.append({
-                    "sensor": sensor[0], "hole_start": start, "hole_end": end, "missing_slots": -((start - end) // SLOT),
-                    "reading_count": bisect_left(measured, end) - bisect_left(measured, start),
-                })
+                rows.append(
+                    {
+                        "sensor": sensor[0],
+                        "hole_start": start,
+                        "hole_end": end,
+                        "missing_slots": -((start - end) // SLOT),
+                        "reading_count": bisect_left(measured, end) - bisect_left(measured, start),
+                    }
+                )
     return rows
 
 
@@ -191,11 +265,21 @@ def load_archive_files(tables):
         lines = csv_lines(file["body"])
         for line_no, line in enumerate(lines[1:], 1):
             cells = by_header(lines[0], line)
-            row = {name: cells.get(name) or None for name in ("sampling_rate", "software_version", "location_country", "data_source", "timestamp_utc")}
+            row = {
+                name: cells.get(name) or None
+                for name in ("sampling_rate", "software_version", "location_country", "data_source", "timestamp_utc")
+            }
             row |= {name: whole(cells.get(name)) for name in ("id", "sensor", "location_id")}
-            row |= {metric: finite(number(cells.get(metric.upper() if metric.startswith("pm") else metric))) for metric in CORE}
+            row |= {
+                metric: finite(number(cells.get(metric.upper() if metric.startswith("pm") else metric)))
+                for metric in CORE
+            }
             row["ts"] = parse_time(cells.get("timestamp"), r"\d{4}-\d\d-\d\d \d\d:\d\d:\d\d[+-]\d\d:\d\d")
-            if len(cells_of(line)) == len(cells_of(lines[0])) and None not in (row["ts"], row["sensor"]) and row["data_source"] in LABELS.values():
+            if (
+                len(cells_of(line)) == len(cells_of(lines[0]))
+                and None not in (row["ts"], row["sensor"])
+                and row["data_source"] in LABELS.values()
+            ):
                 rows.append(row | {"file_path": file["file_path"], "line_no": line_no})
     return rows
 
@@ -210,7 +294,11 @@ def pending_batches(tables):
                 field = name.split("_")[prefix.count("_")]
                 if re.fullmatch("[0-9]{1,18}", field):
                     files.append(file | {"profile": profile, "batch_number": int(field)})
-    return [file | {"queue_position": place} for queue in grouped(files, "city", "profile").values() for place, file in enumerate(queue, 1)]
+    return [
+        file | {"queue_position": place}
+        for queue in grouped(files, "city", "profile").values()
+        for place, file in enumerate(queue, 1)
+    ]
 
 
 def deliver_batches(tables):
@@ -229,15 +317,39 @@ def deliver_batches(tables):
 def batch_sequence_audit(tables):
     bound, files, rows = r"(\d{4}-\d\d-\d\dT\d\d-\d\d-\d\dZ)", [], []
     for file in tables.batch_manifest:
-        if found := re.fullmatch(rf"(new_source_)?batch_(\d{{1,18}})_{bound}_to_{bound}\.csv", file["file_name"], re.ASCII):
+        if found := re.fullmatch(
+            rf"(new_source_)?batch_(\d{{1,18}})_{bound}_to_{bound}\.csv", file["file_name"], re.ASCII
+        ):
             start, end = (parse_time(text[:10] + text[10:].replace("-", ":")) for text in found.groups()[2:])
             if start and end:
-                files.append(file | {"profile": "extended" if found[1] else "core", "batch_number": int(found[2]), "window_start": start, "window_end": end})
-    for queue in grouped(sorted(files, key=lambda row: (row["window_start"], row["file_name"])), "city", "profile").values():
+                files.append(
+                    file
+                    | {
+                        "profile": "extended" if found[1] else "core",
+                        "batch_number": int(found[2]),
+                        "window_start": start,
+                        "window_end": end,
+                    }
+                )
+    for queue in grouped(
+        sorted(files, key=lambda row: (row["window_start"], row["file_name"])), "city", "profile"
+    ).values():
         for place, file in enumerate(queue):
-            ahead = (file["window_start"] - max((row["window_end"] for row in queue[:place]), default=file["window_start"])).total_seconds()
-            rows.append(file | {
-                "number_reused": sum(row["batch_number"] == file["batch_number"] for row in queue) > 1, "hole_seconds": int(max(ahead, 0)),
-                "continuity": "first" if place == 0 else "follows" if ahead == 0 else "overlaps" if ahead < 0 else "after_hole",
-            })
+            ahead = (
+                file["window_start"] - max((row["window_end"] for row in queue[:place]), default=file["window_start"])
+            ).total_seconds()
+            rows.append(
+                file
+                | {
+                    "number_reused": sum(row["batch_number"] == file["batch_number"] for row in queue) > 1,
+                    "hole_seconds": int(max(ahead, 0)),
+                    "continuity": "first"
+                    if place == 0
+                    else "follows"
+                    if ahead == 0
+                    else "overlaps"
+                    if ahead < 0
+                    else "after_hole",
+                }
+            )
     return rows

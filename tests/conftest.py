@@ -11,15 +11,18 @@ from tests.support import Tables, write_tables
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     """The zone is neither UTC nor the sensors' own, to show that no job depends on it."""
-    session = build_session("tests", {
-        "spark.master": "local[*]",
-        "spark.sql.shuffle.partitions": "8",
-        "spark.sql.session.timeZone": "America/New_York",
-        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-        "spark.driver.memory": "6g",
-        "spark.ui.showConsoleProgress": "false",
-        "spark.log.level": "ERROR",
-    })
+    session = build_session(
+        "tests",
+        {
+            "spark.master": "local[*]",
+            "spark.sql.shuffle.partitions": "8",
+            "spark.sql.session.timeZone": "America/New_York",
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+            "spark.driver.memory": "6g",
+            "spark.ui.showConsoleProgress": "false",
+            "spark.log.level": "ERROR",
+        },
+    )
     yield session
     session.stop()
 

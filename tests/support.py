@@ -10,8 +10,12 @@ import pyarrow.parquet as pq
 from sensorgrid.sources.tables import SCHEMAS
 
 _ARROW_TYPES = {
-    "bigint": pa.int64(), "int": pa.int32(), "double": pa.float64(), "string": pa.string(),
-    "boolean": pa.bool_(), "timestamp": pa.timestamp("us", tz="UTC"),
+    "bigint": pa.int64(),
+    "int": pa.int32(),
+    "double": pa.float64(),
+    "string": pa.string(),
+    "boolean": pa.bool_(),
+    "timestamp": pa.timestamp("us", tz="UTC"),
 }
 
 
@@ -62,7 +66,11 @@ def _same(a, b):
 
 def _order(row):
     """Sorts by the exact columns first, so that noise in a float cannot reorder rows."""
-    exact = [value.timestamp() if isinstance(value, datetime) else value for value in row if not isinstance(value, (float, list))]
+    exact = [
+        value.timestamp() if isinstance(value, datetime) else value
+        for value in row
+        if not isinstance(value, (float, list))
+    ]
     return repr(exact), [f"{value:.6g}" for value in row if isinstance(value, float)]
 
 
@@ -73,4 +81,6 @@ def assert_rows(actual, expected):
     names = list(actual[0]) if actual else []
     found, wanted = (sorted(([row[name] for name in names] for row in rows), key=_order) for rows in (actual, expected))
     for a, b in zip(found, wanted):
-        assert a == b or _same(a, b), f"{dict(zip(names, a))} differs in { {n: y for n, x, y in zip(names, a, b) if not _same(x, y)} }"
+        assert a == b or _same(
+            a, b
+        ), f"{dict(zip(names, a))} differs in { {n: y for n, x, y in zip(names, a, b) if not _same(x, y)} }"

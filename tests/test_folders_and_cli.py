@@ -37,8 +37,11 @@ def test_options_become_arguments_and_settings():
     line = "core_backfill in --output out --city Alder --start 2025-07-01T03:00+03:00 --donor-minutes 120 --whole-gaps-only --minutes 60"
     given = vars(cli.build_parser().parse_args(line.split()))
     assert cli.job_arguments(all_jobs()["core_backfill"], given) == {
-        "output": "out", "city": "Alder", "start": datetime(2025, 7, 1, tzinfo=UTC),
-        "settings": FillSettings(donor_minutes=120, whole_gaps_only=True), "windows": IngestWindows(minutes=60),
+        "output": "out",
+        "city": "Alder",
+        "start": datetime(2025, 7, 1, tzinfo=UTC),
+        "settings": FillSettings(donor_minutes=120, whole_gaps_only=True),
+        "windows": IngestWindows(minutes=60),
     }
 
 

@@ -11,7 +11,10 @@ from tests.support import assert_rows
 
 JOBS = all_jobs()
 EXPECTED = {
-    name: getattr(module, name) for module in (donors, feeds, filling, fleet, jobs) for name in JOBS if hasattr(module, name)
+    name: getattr(module, name)
+    for module in (donors, feeds, filling, fleet, jobs)
+    for name in JOBS
+    if hasattr(module, name)
 }
 TIMES = {
     "extract_public_readings": {"start": START + 10 * SLOT, "end": START + 200 * SLOT},
@@ -30,18 +33,34 @@ def test_job_matches_brute_force(spark, odd, name):
     assert_rows(JOBS[name](spark, odd.folder, **times), expected)
 
 
-@pytest.mark.parametrize("name", [
-    "fill_readings", "sensor_correlation", "calibrated_spatial_fill", "tier_holdout_errors",
-    "gap_runs", "metadata_history", "network_blackouts", "stuck_value_runs",
-])
+@pytest.mark.parametrize(
+    "name",
+    [
+        "fill_readings",
+        "sensor_correlation",
+        "calibrated_spatial_fill",
+        "tier_holdout_errors",
+        "gap_runs",
+        "metadata_history",
+        "network_blackouts",
+        "stuck_value_runs",
+    ],
+)
 def test_result_does_not_depend_on_how_work_is_divided(spark, odd, name):
     tiny = FillSettings(block_slots=17, panel_sensors=3, tile_slots=50)
     assert_rows(JOBS[name](spark, odd.folder, settings=tiny), EXPECTED[name](odd))
 
 
-@pytest.mark.parametrize(("name", "columns"), [
-    ("fill_readings", 14), ("core_backfill", 14), ("extended_backfill", 25), ("core_stream_ingest", 16), ("write_batches", 8),
-])
+@pytest.mark.parametrize(
+    ("name", "columns"),
+    [
+        ("fill_readings", 14),
+        ("core_backfill", 14),
+        ("extended_backfill", 25),
+        ("core_stream_ingest", 16),
+        ("write_batches", 8),
+    ],
+)
 def test_empty_input_gives_no_rows_but_every_column(spark, empty, name, columns):
     result = JOBS[name](spark, empty.folder)
     assert (result.count(), len(result.columns)) == (0, columns)
@@ -56,4 +75,6 @@ def test_made_up_tables_reach_every_case(odd):
     assert len({row["outcome"] for row in jobs.deliver_batches(odd)}) == 3
     assert {None, 1, 2, 3} <= {row["fill_round"] for row in donors.cascade_spatial_fill(odd)}
     assert max(row["hops"] for row in donors.donor_groups(odd)) >= 3
-    assert "spatial" in {row["data_source"] for row in jobs.core_backfill(odd)} & {row["data_source"] for row in jobs.extended_backfill(odd)}
+    assert "spatial" in {row["data_source"] for row in jobs.core_backfill(odd)} & {
+        row["data_source"] for row in jobs.extended_backfill(odd)
+    }

@@ -34,7 +34,9 @@ def test_window_job_writes_batches_archive_and_quarantine_and_repeats_them_exact
     first, expected = files_under(tmp_path), jobs.core_window_batches(odd)
     batches = files_under(tmp_path / "core/batches")
     assert Counter((row["city"], row["batch_number"]) for row in expected) == {
-        (unquote(path.split("/")[0].removeprefix("city=")), int(path.split("/")[1].split("_")[1])): len(csv_rows(content))
+        (unquote(path.split("/")[0].removeprefix("city=")), int(path.split("/")[1].split("_")[1])): len(
+            csv_rows(content)
+        )
         for path, content in batches.items()
     }
     assert "core/archive/sensor=21/local_month=2025-08/rows.parquet" in first
@@ -43,7 +45,10 @@ def test_window_job_writes_batches_archive_and_quarantine_and_repeats_them_exact
     reasons = Counter(row["reason"] for row in expected_feeds.quarantine_records(odd))
     reasons["broken_page"] = sum(expected_feeds.page_results(page) is None for page in odd.record_pages)
     assert Counter(row["reason"] for row in collect(spark.read.parquet(str(tmp_path / "core/quarantine")))) == reasons
-    assert report_of(tmp_path / "core/reports/window_batches.json")["input"] == {**reasons, "accepted": len(expected_feeds.admitted(odd))}
+    assert report_of(tmp_path / "core/reports/window_batches.json")["input"] == {
+        **reasons,
+        "accepted": len(expected_feeds.admitted(odd)),
+    }
 
     ingest.core_window_batches(spark, odd.folder, str(tmp_path))
     assert files_under(tmp_path) == first
@@ -51,7 +56,10 @@ def test_window_job_writes_batches_archive_and_quarantine_and_repeats_them_exact
 
 def test_window_job_runs_whole_windows_of_one_city(spark, odd):
     rows = ingest.core_window_batches(spark, odd.folder, start=START + 6 * HOUR, end=START + 11 * HOUR, city=ALDER)
-    assert_rows(rows, [row for row in jobs.core_window_batches(odd) if row["city"] == ALDER and row["batch_number"] in (145, 146)])
+    assert_rows(
+        rows,
+        [row for row in jobs.core_window_batches(odd) if row["city"] == ALDER and row["batch_number"] in (145, 146)],
+    )
 
 
 def test_backfill_reports_the_cells_of_each_tier(spark, odd, tmp_path):
@@ -92,14 +100,23 @@ def test_catch_up_finishes_a_stopped_run_before_it_goes_on(spark, tmp_path, monk
 
     expected = jobs.catch_up_from_cursor(first)
     resumed = [
-        cursor | {"last_timestamp": early[0]["woke_at"].isoformat()}
-        | {f"{batch['profile']}_counter": batch["batch_number"] + 1 for batch in expected if batch["city"] == cursor["city"]}
+        cursor
+        | {"last_timestamp": early[0]["woke_at"].isoformat()}
+        | {
+            f"{batch['profile']}_counter": batch["batch_number"] + 1
+            for batch in expected
+            if batch["city"] == cursor["city"]
+        }
         for cursor in rows["ingest_cursors"][:2]
     ]
     expected += jobs.catch_up_from_cursor(write_tables(tmp_path / "resumed", **rows | {"ingest_cursors": resumed}))
     assert_rows(batches, expected)
-    assert sorted(path.name for path in (tmp_path / "output").rglob("*.csv")) == sorted(batch["file_name"] for batch in expected)
-    slots = {(row["sensor"], row["ts"]): row for batch in expected if batch["profile"] == "core" for row in batch["grid"]}
+    assert sorted(path.name for path in (tmp_path / "output").rglob("*.csv")) == sorted(
+        batch["file_name"] for batch in expected
+    )
+    slots = {
+        (row["sensor"], row["ts"]): row for batch in expected if batch["profile"] == "core" for row in batch["grid"]
+    }
     assert_rows(archive_table(spark, f"{output}/core/archive").read(), list(slots.values()))
 
     cursors = {row["city"]: row["last_timestamp"] for row in collect(catch_up.saved_cursors(spark, output).read())}
@@ -114,7 +131,9 @@ def test_a_second_delivery_session_offers_only_what_is_left(spark, odd, tmp_path
     assert_rows(second, [row for row in first if row["outcome"] != "delivered"])
     delivered = [{"city": row["city"], "entry": row["file_name"]} for row in first if row["outcome"] == "delivered"]
     assert_rows(Tables(tmp_path).delivery_ledger, odd.delivery_ledger + delivered)
-    assert "Alder/batch_7.csv" in report_of(tmp_path / "reports/deliver_batches.json")["skipped_without_number"]["names"]
+    assert "Alder/batch_7.csv" in report_of(
+        tmp_path / "reports/deliver_batches.json"
+    )["skipped_without_number"]["names"]
 
 
 def test_records_are_either_accepted_or_rejected(spark, odd, tmp_path):
@@ -148,17 +167,37 @@ def test_merging_late_readings_again_changes_nothing(spark, odd, tmp_path):
 def test_stored_history_is_enough_to_fill_new_readings(spark, odd, tmp_path):
     split, history = START + 140 * SLOT, str(tmp_path / "history")
     learn_history(spark, odd.folder, history, end=split)
-    recent = write_tables(tmp_path, sensor_registry=odd.sensor_registry, readings=[row for row in keyed(odd.readings) if row["ts"] >= split])
+    recent = write_tables(
+        tmp_path,
+        sensor_registry=odd.sensor_registry,
+        readings=[row for row in keyed(odd.readings) if row["ts"] >= split],
+    )
     assert_rows(fill_with_history(spark, recent.folder, history=history), filling.fill_from_history(odd, split))
 
 
 def test_an_upsert_touches_only_its_own_files(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path / "odd name é"), {"key": "bigint", "part": "string", "value": "string"}, ("key",), {"folder": "part"})
-    table.upsert(spark.createDataFrame([(1, "a/b", "old"), (2, "a/b", "old"), (3, None, "old"), (4, "x" * 300, "old")], table.schema))
+    table = KeyedTable(
+        spark,
+        str(tmp_path / "odd name é"),
+        {"key": "bigint", "part": "string", "value": "string"},
+        ("key",),
+        {"folder": "part"},
+    )
+    table.upsert(
+        spark.createDataFrame(
+            [(1, "a/b", "old"), (2, "a/b", "old"), (3, None, "old"), (4, "x" * 300, "old")], table.schema
+        )
+    )
     before = {path: path.stat().st_mtime_ns for path in tmp_path.rglob("rows.parquet")}
     table.upsert(spark.createDataFrame([(2, "a/b", None), (5, "..", "new")], table.schema))
     assert [path.parent.name for path in before if path.stat().st_mtime_ns != before[path]] == ["folder=a%2Fb"]
-    assert {row["key"]: row["value"] for row in collect(table.read())} == {1: "old", 2: None, 3: "old", 4: "old", 5: "new"}
+    assert {row["key"]: row["value"] for row in collect(table.read())} == {
+        1: "old",
+        2: None,
+        3: "old",
+        4: "old",
+        5: "new",
+    }
 
 
 def test_scratch_tables_live_in_the_shared_folder_until_their_scope_ends(spark):

@@ -29,7 +29,9 @@ def reading(sensor, ts, **values):
 @pytest.mark.parametrize("name", STREAMS)
 def test_stream_survives_disorder_and_a_crash(spark, odd, tmp_path, monkeypatch, name):
     """Half of the rows arrive at random, then the rest. The second run dies right after its last write."""
-    shuffled = {table: random.Random(7).sample(getattr(odd, table), len(getattr(odd, table))) for table in STREAMED_TABLES}
+    shuffled = {
+        table: random.Random(7).sample(getattr(odd, table), len(getattr(odd, table))) for table in STREAMED_TABLES
+    }
     tables, output = tmp_path / "tables", str(tmp_path / "output")
     write_tables(tables, sensor_registry=odd.sensor_registry, **{table: rows[::2] for table, rows in shuffled.items()})
     replace, writes, fatal_write = KeyedTable.replace, count(1), None
@@ -78,7 +80,9 @@ def test_a_reading_revises_fills_that_lie_days_away(spark, tmp_path):
     ]
     for chunk in chunks:
         land(tmp_path, "readings", chunk)
-        assert_rows(stream_resample(spark, str(tmp_path), str(tmp_path / "output")), filling.resample_grid(Tables(tmp_path)))
+        assert_rows(
+            stream_resample(spark, str(tmp_path), str(tmp_path / "output")), filling.resample_grid(Tables(tmp_path))
+        )
 
 
 def test_an_alert_opens_closes_and_is_withdrawn(spark, tmp_path):
@@ -97,7 +101,15 @@ def test_stand_ins_are_corrected_as_a_gap_grows_and_closes(spark, tmp_path):
     land(tmp_path, "sensor_registry", [{"sensor": sensor, "feed": "flat", "city": "Alder"} for sensor in (1, 2)])
 
     def publish_up_to(first, last, sensors):
-        land(tmp_path, "readings", [reading(sensor, START + slot * SLOT, **air(slot, 0, noise)) for sensor in sensors for slot in range(first, last)])
+        land(
+            tmp_path,
+            "readings",
+            [
+                reading(sensor, START + slot * SLOT, **air(slot, 0, noise))
+                for sensor in sensors
+                for slot in range(first, last)
+            ],
+        )
         rows = collect(stream_provisional_fill(spark, str(tmp_path), str(tmp_path / "output")))
         watched = next(row for row in rows if (row["sensor"], row["ts"]) == (1, START + 130 * SLOT))
         return rows, (watched["data_source"], watched["is_open"], watched["revision"])

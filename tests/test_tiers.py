@@ -22,19 +22,31 @@ ZERO = int(ORIGIN.timestamp()) // 300
 def slots_of(spark, series, settings=ONE_METRIC):
     """``series`` maps each sensor to its slots' values: a number, or a tuple with one per metric."""
     rows = [
-        (sensor, ZERO + slot, *(None if value is None else float(value) for value in (values if isinstance(values, tuple) else [values])))
-        for sensor, cells in series.items() for slot, values in cells.items()
+        (
+            sensor,
+            ZERO + slot,
+            *(None if value is None else float(value) for value in (values if isinstance(values, tuple) else [values])),
+        )
+        for sensor, cells in series.items()
+        for slot, values in cells.items()
     ]
-    return spark.createDataFrame(rows, ", ".join(["sensor bigint", "slot bigint", *(f"{metric} double" for metric in settings.metrics)]))
+    return spark.createDataFrame(
+        rows, ", ".join(["sensor bigint", "slot bigint", *(f"{metric} double" for metric in settings.metrics)])
+    )
 
 
 def cells_of(grid, settings=ONE_METRIC):
-    return {(row["sensor"], row["slot"] - ZERO): (row["pm2_5"], row["data_source"]) for row in collect(publish(grid, settings, keep=["slot"]))}
+    return {
+        (row["sensor"], row["slot"] - ZERO): (row["pm2_5"], row["data_source"])
+        for row in collect(publish(grid, settings, keep=["slot"]))
+    }
 
 
 def test_interpolation_reaches_six_slots_from_each_side(spark):
     left_open = {6: [], 12: [], 13: [7], 20: range(7, 15)}
-    cells = cells_of(interpolate(slots_of(spark, {length: {0: 0, length + 1: length + 1} for length in left_open}), ONE_METRIC))
+    cells = cells_of(
+        interpolate(slots_of(spark, {length: {0: 0, length + 1: length + 1} for length in left_open}), ONE_METRIC)
+    )
     for length, unreached in left_open.items():
         for slot in range(1, length + 1):
             assert cells[length, slot] == ((None, "sensor_down") if slot in unreached else (slot, "interpolated"))
@@ -51,9 +63,11 @@ def city(number, length=120, gap=range(40, 48), also_null=()):
     """A target and five neighbours whose r with it is 1, 0.8, 0.6, -1 and undefined."""
     shapes = [(50, 10, 0), (60, 10, 0), (40, 4, 3), (40, 3, 4), (50, -10, 0), (7.1, 0, 0)]
     return {
-        number * 10 + member: {
+        number * 10
+        + member: {
             slot: level + a * (1, 1, -1, -1)[slot % 4] + b * (1, -1)[slot % 2]
-            for slot in range(length) if not (member == 1 and slot in gap) and (member, slot) not in also_null
+            for slot in range(length)
+            if not (member == 1 and slot in gap) and (member, slot) not in also_null
         }
         for member, (level, a, b) in enumerate(shapes, 1)
     }
@@ -67,14 +81,21 @@ def registry_of(spark, series):
 def donor_filled(spark):
     blackout = [(member, slot) for member in range(1, 7) for slot in (50, 51)]
     series = (
-        city(1) | city(2, also_null=[(2, 40)]) | city(3, length=107) | city(4, length=108)
-        | city(5, 200, range(40, 112)) | city(6, 200, range(40, 113)) | city(7, 200, range(40, 114), blackout)
+        city(1)
+        | city(2, also_null=[(2, 40)])
+        | city(3, length=107)
+        | city(4, length=108)
+        | city(5, 200, range(40, 112))
+        | city(6, 200, range(40, 113))
+        | city(7, 200, range(40, 114), blackout)
     )
     return cells_of(fill_slots(slots_of(spark, series), registry_of(spark, series), NO_INTERPOLATION))
 
 
 def test_donors_are_weighted_by_their_correlation(donor_filled):
-    assert [donor_filled[11, slot] for slot in range(40, 48)] == [(value, "spatial") for value in (59.78, 57.11, 45.11, 42.44)] * 2
+    assert [donor_filled[11, slot] for slot in range(40, 48)] == [
+        (value, "spatial") for value in (59.78, 57.11, 45.11, 42.44)
+    ] * 2
 
 
 def test_a_donor_without_a_value_has_no_weight(donor_filled):
@@ -110,16 +131,22 @@ def test_the_last_metric_with_a_late_outcome_labels_the_row(spark, skip_unmeasur
     settings = NO_INTERPOLATION.but(metrics=("humidity", "pm2_5"), skip_unmeasured=skip_unmeasured)
     outage_and_short_gap = {slot: (1 if slot == 0 else None, None if slot == 5 else 1) for slot in range(300)}
     series = {
-        1: outage_and_short_gap, 2: {slot: values[::-1] for slot, values in outage_and_short_gap.items()},
-        3: dict.fromkeys(range(300), (None, 1)), 4: dict.fromkeys(range(61), (None, 1)),
+        1: outage_and_short_gap,
+        2: {slot: values[::-1] for slot, values in outage_and_short_gap.items()},
+        3: dict.fromkeys(range(300), (None, 1)),
+        4: dict.fromkeys(range(61), (None, 1)),
     }
     cells = cells_of(fill_slots(slots_of(spark, series, settings), None, settings), settings)
     assert [cells[sensor, 5][1] for sensor in series] == ["climatology", "sensor_down", label, "raw"]
 
 
 def test_each_part_of_a_scope_is_filled_alone(spark, odd):
-    readings = spark.read.parquet(f"{odd.folder}/readings.parquet").selectExpr("*", "unix_seconds(ts) div 100000 AS part")
-    filled = fill_gaps(readings, spark.read.parquet(f"{odd.folder}/sensor_registry.parquet"), FillSettings(scope=("part",)))
+    readings = spark.read.parquet(f"{odd.folder}/readings.parquet").selectExpr(
+        "*", "unix_seconds(ts) div 100000 AS part"
+    )
+    filled = fill_gaps(
+        readings, spark.read.parquet(f"{odd.folder}/sensor_registry.parquet"), FillSettings(scope=("part",))
+    )
     parts = grouped(keyed(odd.readings), lambda row: int(row["ts"].timestamp() / 100_000))
     expected = [row | {"part": part} for (part,), rows in parts.items() for row in filling.filled(rows, cities(odd))]
     assert "spatial" in {row["data_source"] for row in expected}
