@@ -50,13 +50,13 @@ def daily_waves(hour: str, harmonics: int = 2) -> dict[str, str]:
 
 
 def fit_linear(training: DataFrame, features: Sequence[str], path: str) -> PipelineModel | None:
-    """Fits and saves a ridge regression of ``target``, weighted by ``weight``. None if there is nothing to learn from."""
+    """Fits and saves a ridge regression of ``target``. None if there is nothing to learn from."""
     if training.isEmpty():
         return None
     model = Pipeline(
         stages=[
             VectorAssembler(inputCols=list(features), outputCol="features"),
-            LinearRegression(labelCol="target", weightCol="weight", solver="normal", regParam=1e-3),
+            LinearRegression(labelCol="target", solver="normal", regParam=1e-3),
         ]
     ).fit(training)
     model.save(path)

@@ -96,7 +96,7 @@ def next_hour_forecast(
     features = {name: f"coalesce({value}, 0)" for name, value in features.items()} | daily_waves(
         "day_hour", harmonics=4
     )
-    described = hours.join(habits, ["sensor", "day_hour"], "left").select("*", *named(features, weight="1D"))
+    described = hours.join(habits, ["sensor", "day_hour"], "left").select("*", *named(features))
     model = fit_linear(described.where(is_training), features, f"{folder}/model/regression")
     forecasts = predict(model, described.where(f"NOT {is_training}")).select(
         "sensor", "hour_start", "observed", "baseline", *named(predicted=from_scale("anchor + prediction"))

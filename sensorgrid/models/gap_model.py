@@ -89,9 +89,7 @@ def learned_gap_model(
         "thin_support": f"{own_line} / (peer_count + 1)",
         **daily_waves(hour_of_week("ts", settings.zone)),
     }
-    described = rows.join(store(lines, f"{folder}/model/lines"), "sensor", "left").select(
-        "*", *named(features, weight="1D")
-    )
+    described = rows.join(store(lines, f"{folder}/model/lines"), "sensor", "left").select("*", *named(features))
     model = fit_linear(described.where(is_training), features, f"{folder}/model/regression")
     estimates = predict(model, described.where(f"NOT {is_training}")).select(
         "sensor", "ts", "observed", "baseline", *named(predicted=from_scale(f"{to_scale('baseline')} + prediction"))

@@ -28,12 +28,6 @@ def stored_grid(
     return materialize(grid, "grid")
 
 
-def resample_and_store(readings: DataFrame, registry: DataFrame | None, settings: FillSettings) -> DataFrame:
-    """Like :func:`stored_grid`, starting from readings."""
-    settings = with_measured_span(readings, settings)
-    return stored_grid(slot_means(readings, settings), registry, settings)
-
-
 def fill_holes_from_donors(grid: DataFrame, settings: FillSettings, donors: DataFrame | None = None) -> DataFrame:
     """Tier 2 on a stored grid: its rows with a hole, with their donor fills, stored in turn."""
     tiles = Tiles(grid, settings)

@@ -12,7 +12,7 @@ from sensorgrid.runtime import materialize
 
 
 def linked_groups(series: DataFrame, links: DataFrame) -> DataFrame:
-    """Per ``metric`` and ``sensor``: the lowest sensor that a chain of links reaches (``group_id``), and in how few ``hops``.
+    """Per metric and sensor: ``group_id``, the lowest sensor that links lead to, and the fewest ``hops`` to it.
 
     ``links`` is a stored table that holds each ``sensor`` and ``donor`` in both directions.
     """

@@ -15,7 +15,7 @@ from sensorgrid.operators.networks import time_axis, with_axis_run
 from sensorgrid.operators.ordered import each_between
 from sensorgrid.operators.provenance import RAW, SPATIAL, gap_state
 from sensorgrid.operators.shape import of_metric
-from sensorgrid.operators.tiles import Tiles, merge_moments, merge_sums
+from sensorgrid.operators.tiles import Tiles, merge_sums
 from sensorgrid.settings import FillSettings
 
 WEIGHTED_MEAN = round_half_even("weighted_sum / weight_sum", 2)
@@ -23,14 +23,15 @@ WEIGHTED_MEAN = round_half_even("weighted_sum / weight_sum", 2)
 
 def with_correlation(moments: DataFrame, settings: FillSettings, flat_within: float = 0.0) -> DataFrame:
     """Adds Pearson's ``r``: null over too few slots, or if either sensor's values lie ``flat_within`` each other."""
-    defined = f"shared_slots >= {settings.min_shared_slots} AND least(sensor_range, donor_range) > {flat_within}D"
+    narrower_range = "least(sensor_high - sensor_low, donor_high - donor_low)"
+    defined = f"shared_slots >= {settings.min_shared_slots} AND {narrower_range} > {flat_within}D"
     r = "nanvl(try_divide(products, sqrt(sensor_squares) * sqrt(donor_squares)), NULL)"
     return moments.select("*", *named(r=f"IF({defined}, IF(abs({r}) > 1, sign({r}), {r}), NULL)"))
 
 
 def correlations(tiles: Tiles, settings: FillSettings) -> DataFrame:
     """Per metric and ordered pair of one city's sensors that share a slot: their moments and ``r``."""
-    pairs = with_correlation(merge_moments(tiles.moments()), settings)
+    pairs = with_correlation(tiles.moments(), settings)
 
     def seen_from(own: str, other: str) -> str:
         return f"{own}, {other}, {own}_mean, {other}_mean, {own}_squares, {other}_squares"

@@ -108,9 +108,7 @@ def slot_means(readings: DataFrame, settings: FillSettings = DEFAULTS) -> DataFr
 
 def slot_block(settings: FillSettings, slot: str = "slot") -> str | None:
     """The block for :func:`~sensorgrid.operators.ordered.along`, or None if no series is longer than one."""
-    if settings.scope_minutes is not None and settings.scope_minutes <= settings.block_slots * settings.slot_minutes:
-        return None
-    return f"floor({slot} / {settings.block_slots}D)"
+    return None if settings.spans_at_most(settings.block_slots) else f"floor({slot} / {settings.block_slots}D)"
 
 
 def with_known_slots(slots: DataFrame, settings: FillSettings) -> DataFrame:

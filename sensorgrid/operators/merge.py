@@ -34,13 +34,25 @@ def newest_rows(archive: DataFrame, **more: str) -> DataFrame:
     return best_row(archive, SLOT_KEY, highest="line_id", **more)
 
 
-def upsert_rows(archive: DataFrame, new_rows: DataFrame) -> DataFrame:
-    """An append-only archive with new rows merged in: one row per sensor and slot, and its ``merge_action``.
+def merge_archive(appended: DataFrame, stored: DataFrame, new_rows: DataFrame | None = None) -> DataFrame:
+    """One row per sensor and slot from an append-only archive, the result of earlier merges, and new rows.
 
-    A new row wins whole. Removing the archive's duplicates and merging share one shuffle.
+    A new row wins whole. Otherwise the highest ``line_id`` does; a stored row carries the highest
+    that it has met, so only a line appended since then displaces it. All of this is one shuffle.
+
+    Adds ``copies`` (the slot's appended lines), ``merge_action`` and whether the row ``is_stored`` already.
     """
-    both = archive.selectExpr(*new_rows.columns, "false AS is_new", "line_id").unionByName(
-        new_rows.selectExpr("*", "true AS is_new", "0L AS line_id")
+    rivals = appended.selectExpr(*stored.columns, "false AS is_stored", "false AS is_new")
+    rivals = rivals.unionByName(stored.selectExpr("*", "true AS is_stored", "false AS is_new"))
+    if new_rows is not None:
+        flagged = new_rows.selectExpr("*", "false AS is_stored", "true AS is_new")
+        rivals = rivals.unionByName(flagged, allowMissingColumns=True)
+    merged = best_row(
+        rivals,
+        SLOT_KEY,
+        highest="struct(is_new, line_id, is_stored)",
+        newest_line="max(line_id)",
+        copies="count_if(NOT is_new AND NOT is_stored)",
+        merge_action=first_label({"inserted": "bool_and(is_new)", "updated": "bool_or(is_new)"}, otherwise="kept"),
     )
-    action = first_label({"inserted": "bool_and(is_new)", "updated": "bool_or(is_new)"}, otherwise="kept")
-    return best_row(both, SLOT_KEY, highest="struct(is_new, line_id)", merge_action=action).drop("is_new", "line_id")
+    return merged.drop("is_new", "line_id").withColumnRenamed("newest_line", "line_id")

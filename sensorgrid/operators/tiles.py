@@ -52,13 +52,13 @@ def tile_moments(series: DataFrame, tile: Sequence[str], keep: Sequence[str], me
     A pair that clearly varies has infinite ``_low`` and ``_high`` bounds; near-constant ones get exact ones.
     """
     added = {"metric": "string", "sensor": "bigint", "donor": "bigint"} | dict.fromkeys(tile_math.MOMENTS, "double")
-    schema = _schema(series, keep, added)
+    schema = _schema(series, keep, added | {"shared_slots": "bigint"})
     compute, layout = shipped(tile_math.pair_moments), to_arrow_schema(schema)
     return series.groupBy(*tile).applyInArrow(lambda packed: compute(packed, metrics, layout), schema)
 
 
 class Tiles:
-    """A grid's values, arranged in tiles. When both methods are used in one query, they share the shuffle.
+    """A grid's values, arranged in tiles. Moments and donor sums in one query share the shuffle.
 
     The grid needs the columns of :func:`~sensorgrid.operators.networks.with_network`.
     """
@@ -73,14 +73,22 @@ class Tiles:
             pack_series(rows, [*settings.network_key, "panels", "sensor", "period"], settings.metrics)
         )
 
+    @property
+    def _has_one_period(self) -> bool:
+        return self._settings.spans_at_most(self._settings.tile_slots)
+
     def _period(self, slot: str) -> str:
-        return f"floor({slot} / {self._settings.tile_slots}D)"
+        return "0L" if self._has_one_period else f"floor({slot} / {self._settings.tile_slots}D)"
 
-    def moments(self) -> DataFrame:
+    def period_moments(self) -> DataFrame:
         """Per metric, ``period`` and pair of one city's sensors (``sensor < donor``): moments over shared slots."""
         keep = [*self._settings.network_key, "panels", "period"]
         return tile_moments(self._rows, self._key, keep, self._settings.metrics)
 
+    def moments(self) -> DataFrame:
+        """The same over all time. With a single period, unwanted pairs can be dropped before any shuffle."""
+        return self.period_moments().drop("period") if self._has_one_period else merge_moments(self.period_moments())
+
     def donor_sums(self, spans: DataFrame, donors: DataFrame) -> DataFrame:
         """Per slot of each span and panel of donors: sums over the donors that have a value there, if any has.
 
@@ -112,13 +120,14 @@ def merge_moments(moments: DataFrame) -> DataFrame:
     """Joins the periods of each pair. They are re-centred first, which stays exact where raw sums would cancel."""
     pair = [name for name in moments.columns if name not in ("period", *tile_math.MOMENTS)]
     whole = f"OVER (PARTITION BY {', '.join(pair)})"
-    shifts, merged = {}, {"shared_slots": "bigint(sum(shared_slots))"}
+    shifts, merged = {}, {"shared_slots": "sum(shared_slots)"}
     for side in ("sensor", "donor"):
         shifts[f"{side}_shift"] = f"{side}_mean - sum(shared_slots * {side}_mean) {whole} / sum(shared_slots) {whole}"
         merged |= {
             f"{side}_mean": f"sum(shared_slots * {side}_mean) / sum(shared_slots)",
             f"{side}_squares": f"sum({side}_squares + shared_slots * {side}_shift * {side}_shift)",
-            f"{side}_range": f"max({side}_high) - min({side}_low)",
+            f"{side}_low": f"min({side}_low)",
+            f"{side}_high": f"max({side}_high)",
         }
     merged["products"] = "sum(products + shared_slots * sensor_shift * donor_shift)"
     return moments.select("*", *named(shifts)).groupBy(*pair).agg(*named(merged))

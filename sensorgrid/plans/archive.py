@@ -1,12 +1,11 @@
 """Keeping the archive: repair, replay, export and inventory.
 
-Jobs that change the archive write the result to ``<output>/archive`` and never touch their
-input, so a stop loses nothing and a rerun finishes the work.
+Repairs, replays and late merges all keep one duplicate-free table, ``<output>/archive``, and build
+on each other's results. They never touch their input, so a stop loses nothing and a rerun finishes the work.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +15,7 @@ from sensorgrid.functions.sql import count_true, named
 from sensorgrid.functions.times import HOUR_SECONDS, WEEK_SECONDS, bucket, local_month, micros_between
 from sensorgrid.operators.chain import fill_gaps
 from sensorgrid.operators.grid import HAS_KEY, in_time_range
-from sensorgrid.operators.merge import SLOT_KEY, best_row, newest_rows, upsert_rows
+from sensorgrid.operators.merge import SLOT_KEY, best_row, merge_archive, newest_rows
 from sensorgrid.operators.networks import sensor_cities
 from sensorgrid.operators.ordered import along, each_between, following
 from sensorgrid.operators.realign import recover_lines
@@ -27,18 +26,19 @@ from sensorgrid.settings import CORE, DEFAULTS, WINDOWS, FillSettings, IngestWin
 from sensorgrid.sinks import csv_files
 from sensorgrid.sinks.archive import append_to_archive, archive_table, read_appended, write_by_month
 from sensorgrid.sinks.reports import count_by, report
-from sensorgrid.sources.monthly_files import monthly_lines
 from sensorgrid.sources.inputs import readings_and_registry
+from sensorgrid.sources.monthly_files import monthly_lines
 from sensorgrid.sources.tables import read_bodies, read_table
 
 
-def _store_archive(
-    rows: DataFrame, output: str | None, settings: FillSettings, extra: Mapping[str, str] | None = None
+def _merge_and_store(
+    spark: SparkSession, tables: str, output: str | None, settings: FillSettings, new_rows: DataFrame | None = None
 ) -> DataFrame:
-    spark = rows.sparkSession
-    rows = materialize(rows, "archive")
-    archive_table(spark, f"{output_folder(spark, output)}/archive", settings, extra).upsert(rows)
-    return rows
+    """Brings the stored archive up to date and returns all of it. Only files with a changed row are rewritten."""
+    archive = archive_table(spark, f"{output_folder(spark, output)}/archive", settings, {"line_id": "bigint"})
+    merged = materialize(merge_archive(read_table(spark, tables, "slot_archive"), archive.read(), new_rows), "archive")
+    archive.upsert(merged.where("NOT is_stored"))
+    return merged.drop("is_stored")
 
 
 def _with_month(rows: DataFrame, settings: FillSettings) -> DataFrame:
@@ -49,10 +49,7 @@ def dedup_archive(
     spark: SparkSession, tables: str, output: str | None = None, *, settings: FillSettings = DEFAULTS
 ) -> DataFrame:
     """Repairs the append-only archive: keeps the newest row of each sensor and slot, and counts its copies."""
-    newest = newest_rows(read_table(spark, tables, "slot_archive"), copies="count(*)")
-    return _store_archive(
-        newest.select(*grid_types(settings.metrics), "line_id", "copies"), output, settings, {"line_id": "bigint"}
-    )
+    return _merge_and_store(spark, tables, output, settings).drop("merge_action")
 
 
 def replay_range(
@@ -67,7 +64,7 @@ def replay_range(
     """Fills the readings from ``start`` up to ``end`` anew and merges them into the archive, leaving no duplicates."""
     readings, registry = readings_and_registry(spark, tables)
     replayed = fill_gaps(in_time_range(readings, start, end), registry, settings)
-    return _store_archive(upsert_rows(read_table(spark, tables, "slot_archive"), replayed), output, settings)
+    return _merge_and_store(spark, tables, output, settings, replayed).drop("line_id", "copies")
 
 
 def merge_late_readings(
@@ -87,9 +84,7 @@ def merge_late_readings(
         materialize(readings.where(windows.is_late("ts", "received_at")).select(*unit).distinct(), "late"), unit
     )
     refilled = fill_gaps(touched, None, settings.but(scope=("batch_number",), scope_minutes=windows.minutes))
-    return _store_archive(
-        upsert_rows(read_table(spark, tables, "slot_archive"), refilled.drop("batch_number")), output, settings
-    )
+    return _merge_and_store(spark, tables, output, settings, refilled.drop("batch_number")).drop("line_id", "copies")
 
 
 def _describe_files(spark: SparkSession, root: str, settings: FillSettings) -> DataFrame:
@@ -134,7 +129,7 @@ def write_batches(
 def write_sensor_months(
     spark: SparkSession, tables: str, output: str | None = None, *, settings: FillSettings = DEFAULTS
 ) -> DataFrame:
-    """Exports the archive as one duplicate-free CSV per sensor and local month, and describes each file as it reads back."""
+    """Exports the archive as one CSV per sensor and local month, and describes each file as it reads back."""
     root = f"{output_folder(spark, output)}/monthly"
     csv_files.write_monthly_files(newest_rows(read_table(spark, tables, "slot_archive")), root, settings)
     return _describe_files(spark, root, settings)
@@ -157,19 +152,15 @@ def append_sensor_months(
         else:
             old = _with_month(read_table(spark, tables, "slot_archive"), settings)
             append_to_archive(old, path, settings)
-        return materialize(old.groupBy(*month).agg(*named(old_rows="count(*)")), "counts")
+        return materialize(old.groupBy(*month).agg(*named(rows_before="count(*)")), "counts")
 
     before, filled = run_together(spark, count_old_rows, lambda: fill_readings(spark, tables, settings=settings))
     append_to_archive(filled, path, settings)
+    added = _with_month(filled, settings).groupBy(*month).agg(*named(rows_added="count(*)"))
     after = read_appended(spark, path, settings).groupBy(*month).agg(*named(rows_after="count(*)"))
-    return after.join(before, month, "left").select(
-        *month,
-        *named(
-            archive_name=monthly_file_name(*month),
-            rows_before="coalesce(old_rows, 0)",
-            rows_added="rows_after - coalesce(old_rows, 0)",
-        ),
-        "rows_after",
+    counts = after.join(before, month, "left").join(added, month, "left").fillna(0)
+    return counts.select(
+        *month, *named(archive_name=monthly_file_name(*month)), "rows_before", "rows_added", "rows_after"
     )
 
 
@@ -261,6 +252,7 @@ def realign_archive_files(
         .select(*kept)
         .unionByName(repairs.where("repair != 'lost'").select(*kept))
     )
-    _store_archive(best_row(usable, SLOT_KEY, highest="struct(file_path, line_no, piece_no)"), folder, DEFAULTS)
+    newest = best_row(usable, SLOT_KEY, highest="struct(file_path, line_no, piece_no)")
+    archive_table(spark, f"{folder}/archive").upsert(newest)
     report(spark, folder, "realign_archive_files", pieces=count_by(repairs, "repair"))
     return repairs

@@ -8,28 +8,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sensorgrid.functions.sql import named, text_array
 from sensorgrid.operators import donors
-from sensorgrid.operators.chain import resample_and_store
 from sensorgrid.operators.donor_graph import cascade_fills, linked_groups
 from sensorgrid.operators.gaps import list_gaps, measured_series, never_measured
-from sensorgrid.operators.grid import has_value, interpolate, slot_means, with_measured_span
+from sensorgrid.operators.grid import has_value, interpolate, slot_means
 from sensorgrid.operators.networks import axis_slots_between, time_axis, with_axis_run, with_network
 from sensorgrid.operators.shape import per_metric, slot_start
 from sensorgrid.operators.tiles import Tiles
 from sensorgrid.runtime import materialize, output_folder, run_together, store
 from sensorgrid.settings import DEFAULTS, FillSettings
-from sensorgrid.sources.inputs import readings_and_registry
-
-
-def _stored_grid(spark: SparkSession, tables: str, settings: FillSettings) -> DataFrame:
-    return resample_and_store(*readings_and_registry(spark, tables), settings.values_only())
+from sensorgrid.sources.inputs import read_grid, read_readings
+from sensorgrid.sources.tables import read_table
 
 
 def _correlations(spark: SparkSession, tables: str, settings: FillSettings) -> DataFrame:
-    """All pairs of a grid that nothing else reads, and that is therefore not stored."""
-    readings, registry = readings_and_registry(spark, tables)
-    settings = with_measured_span(readings, settings.values_only())
-    grid = interpolate(with_network(slot_means(readings, settings), registry, settings), settings)
-    return donors.correlations(Tiles(grid, settings), settings)
+    """The pairs of a grid that nothing else reads, and that is therefore not stored."""
+    readings, settings = read_readings(spark, tables, settings.values_only())
+    slots = with_network(slot_means(readings, settings), read_table(spark, tables, "sensor_registry"), settings)
+    return donors.correlations(Tiles(interpolate(slots, settings), settings), settings)
 
 
 def sensor_matrix(spark: SparkSession, tables: str, *, settings: FillSettings = DEFAULTS) -> DataFrame:
@@ -37,7 +32,8 @@ def sensor_matrix(spark: SparkSession, tables: str, *, settings: FillSettings =
 
     A row holds a whole city, so this suits export and inspection. ``matrix_cells`` has no such limit.
     """
-    grid = _stored_grid(spark, tables, settings).where("city IS NOT NULL")
+    grid, settings = read_grid(spark, tables, settings)
+    grid = grid.where("city IS NOT NULL")
     metrics = settings.metrics
     measures = ", ".join(f"NOT {never_measured(metric)} AS {metric}" for metric in metrics)
     rosters = (
@@ -71,7 +67,8 @@ def sensor_matrix(spark: SparkSession, tables: str, *, settings: FillSettings =
 
 def matrix_cells(spark: SparkSession, tables: str, *, settings: FillSettings = DEFAULTS) -> DataFrame:
     """The cities' matrices as one row per cell, null ones too, with each gap's length on the shared time axis."""
-    grid = _stored_grid(spark, tables, settings).where("city IS NOT NULL")
+    grid, settings = read_grid(spark, tables, settings)
+    grid = grid.where("city IS NOT NULL")
     axis = materialize(time_axis(grid, settings), "axis")
     series = ["city", "sensor"]
 
@@ -104,7 +101,7 @@ def sensor_correlation(spark: SparkSession, tables: str, *, settings: FillSettin
 
 def select_donors(spark: SparkSession, tables: str, *, settings: FillSettings = DEFAULTS) -> DataFrame:
     """For each sensor and metric, the sensors that may fill its gaps. The list is empty if there are none."""
-    grid = _stored_grid(spark, tables, settings)
+    grid, settings = read_grid(spark, tables, settings)
     chosen = donors.find_donors(Tiles(grid, settings), settings).select("sensor", "metric", "donor", "r")
     return (
         measured_series(grid, settings)
@@ -116,7 +113,7 @@ def select_donors(spark: SparkSession, tables: str, *, settings: FillSettings =
 
 def donor_contributions(spark: SparkSession, tables: str, *, settings: FillSettings = DEFAULTS) -> DataFrame:
     """Every donor fill traced back to the values and weights that made it."""
-    grid = _stored_grid(spark, tables, settings)
+    grid, settings = read_grid(spark, tables, settings)
     pairs, _, fills = _pairs_cells_and_fills(grid, settings)
     fills = fills.select("sensor", "metric", "slot", "weight_sum", "fill_value")
     return donors.lookup_donor_values(fills, pairs, grid, settings).select(
@@ -156,7 +153,7 @@ def donor_threshold_sweep(
     One pass serves all thresholds: a cell is fillable up to the best r among its available donors.
     """
     settings = settings.but(min_correlation=min(percents) / 100)
-    grid = _stored_grid(spark, tables, settings)
+    grid, settings = read_grid(spark, tables, settings)
     pairs, cells, fills = _pairs_cells_and_fills(grid, settings)
     tally = spark.range(1).select(*named(metric=f"explode({text_array(settings.metrics)})"))
     for part in (
@@ -175,7 +172,7 @@ def donor_threshold_sweep(
 
 def donor_groups(spark: SparkSession, tables: str, *, settings: FillSettings = DEFAULTS) -> DataFrame:
     """The sets of sensors joined by chains of donors: which sensors of a network can cover for each other."""
-    grid = _stored_grid(spark, tables, settings)
+    grid, settings = read_grid(spark, tables, settings)
     links = materialize(
         donors.find_donors(Tiles(grid, settings), settings).select("metric", "sensor", "donor"), "links"
     )
@@ -186,7 +183,7 @@ def donor_groups(spark: SparkSession, tables: str, *, settings: FillSettings = D
 
 def cascade_spatial_fill(spark: SparkSession, tables: str, *, settings: FillSettings = DEFAULTS) -> DataFrame:
     """Tier 2 repeated until nothing changes, so that fills reach sensors whose own donors were down too."""
-    grid = _stored_grid(spark, tables, settings)
+    grid, settings = read_grid(spark, tables, settings)
     pairs, cells, fills = _pairs_cells_and_fills(grid, settings)
     return cascade_fills(cells, fills, pairs).select(
         "sensor", *named(ts=slot_start(settings)), "metric", "fill_value", "fill_round"
@@ -215,7 +212,7 @@ def donor_calibration(
 
 def calibrated_spatial_fill(spark: SparkSession, tables: str, *, settings: FillSettings = DEFAULTS) -> DataFrame:
     """Each donor fill beside the value it gets when the donors are first put on the sensor's own scale."""
-    grid = _stored_grid(spark, tables, settings)
+    grid, settings = read_grid(spark, tables, settings)
     tiles = Tiles(grid, settings)
     return donors.donor_fills(
         tiles, donors.eligible_gaps(grid, settings), donors.find_donors(tiles, settings), settings

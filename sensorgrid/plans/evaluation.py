@@ -36,7 +36,8 @@ def _interpolation_errors(slots: DataFrame, settings: FillSettings) -> DataFrame
     looks = grid.neighbour_looks(settings, inclusive=False)
     linked = along(grid.with_known_slots(slots, settings), ["sensor"], "slot", grid.slot_block(settings), **looks)
     near = f"greatest(slot - {{m}}_left_slot, {{m}}_right_slot - slot) <= {settings.interpolation_slots}"
-    line = "({m}_right_value - {m}_left_value) / ({m}_right_slot - {m}_left_slot) * (slot - {m}_left_slot) + {m}_left_value"
+    slope = "({m}_right_value - {m}_left_value) / ({m}_right_slot - {m}_left_slot)"
+    line = slope + " * (slot - {m}_left_slot) + {m}_left_value"
     return _errors(linked, f"IF({near}, {line}, NULL)", settings)
 
 

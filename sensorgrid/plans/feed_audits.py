@@ -16,9 +16,9 @@ from sensorgrid.runtime import materialize
 from sensorgrid.settings import CORE_METRICS, DEFAULTS, WINDOWS, FillSettings, IngestWindows
 from sensorgrid.sources import records
 from sensorgrid.sources.csv_bodies import split_bodies
+from sensorgrid.sources.inputs import read_admitted
 from sensorgrid.sources.json_bodies import length_of
 from sensorgrid.sources.stations import STATION_HEADERS, TIME_HEADER
-from sensorgrid.sources.inputs import read_admitted
 from sensorgrid.sources.tables import read_bodies, read_table
 
 
@@ -52,18 +52,16 @@ def page_chain_audit(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def measurement_census(spark: SparkSession, tables: str) -> DataFrame:
-    """Every measurement name in the record feed, also those that no grid column takes, and how usable its values are."""
+    """Every measurement name in the record feed, mapped to a metric or not, and how usable its values are."""
     scanned = records.scan_records(read_bodies(spark, tables, "record_pages"))
-    # Sorted by name, a record's second entry of a name is found by looking two places back.
     by_name = "sort_array(transform(measurements, m -> struct(m.value_type AS value_type, m.value AS value)))"
-    is_second = (
-        "get(sorted, at - 1).value_type <=> m.value_type AND NOT get(sorted, at - 2).value_type <=> m.value_type"
-    )
+    # Sorted by name, a record's second entry of a name is found by looking two places back.
+    one_back, two_back = (f"get(sorted, at - {places}).value_type <=> m.value_type" for places in (1, 2))
+    marked = f"transform(sorted, (m, at) -> struct(m AS entry, {one_back} AND NOT {two_back} AS is_second))"
     entries = (
-        scanned.select("sensor", *named(sorted=by_name)).selectExpr(
-            "sensor",
-            f"inline(transform(sorted, (m, at) -> struct(m.value_type AS value_type, {finite_number('m.value')} AS number, {is_second} AS is_second)))",
-        )
+        scanned.select("sensor", *named(sorted=by_name))
+        .selectExpr("sensor", f"inline({marked})")
+        .select("sensor", "entry.value_type", "is_second", *named(number=finite_number("entry.value")))
     )
     return (
         entries.where("value_type IS NOT NULL")
@@ -81,7 +79,7 @@ def measurement_census(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def station_header_drift(spark: SparkSession, tables: str) -> DataFrame:
-    """The CSV layouts that each station has sent, with the expected columns they lack and the unknown ones they have."""
+    """The CSV layouts that each station has sent, with their missing and their unknown columns."""
     expected = text_array([TIME_HEADER, *STATION_HEADERS.values()])
     layouts = (
         split_bodies(read_bodies(spark, tables, "station_payloads"))

@@ -13,7 +13,7 @@ from sensorgrid.operators.chain import (
     fill_grid,
     fill_holes_from_donors,
     fill_slots,
-    resample_and_store,
+    stored_grid,
     with_holes_replaced,
 )
 from sensorgrid.operators.climatology import hourly_medians
@@ -28,7 +28,7 @@ from sensorgrid.operators.tiles import Tiles
 from sensorgrid.runtime import materialize, output_folder, run_together, store
 from sensorgrid.settings import DEFAULTS, FillSettings
 from sensorgrid.sinks.reports import report
-from sensorgrid.sources.inputs import readings_and_registry
+from sensorgrid.sources.inputs import read_grid, readings_and_registry
 from sensorgrid.sources.tables import read_table
 
 
@@ -46,8 +46,7 @@ def spatial_fill(
     spark: SparkSession, tables: str, output: str | None = None, *, settings: FillSettings = DEFAULTS
 ) -> DataFrame:
     """Tiers 1 and 2: medium gaps take the correlation-weighted mean of the city's correlated sensors."""
-    settings = settings.values_only()
-    grid = resample_and_store(*readings_and_registry(spark, tables), settings)
+    grid, settings = read_grid(spark, tables, settings)
     holed = fill_holes_from_donors(grid, settings)
     report(spark, output, "spatial_fill", filled_cells=count_outcomes(holed, settings.metrics)["spatial"])
     return publish_values(with_holes_replaced(grid, holed), settings)
@@ -68,8 +67,7 @@ def climatology_fill(
 
 def flag_outages(spark: SparkSession, tables: str, *, settings: FillSettings = DEFAULTS) -> DataFrame:
     """Tier 4: the gaps still too long to fill after the donors, and whether one channel or the sensor was down."""
-    settings = settings.values_only()
-    grid = resample_and_store(*readings_and_registry(spark, tables), settings)
+    grid, settings = read_grid(spark, tables, settings)
     holed = fill_holes_from_donors(grid, settings)
     cells = per_metric(
         with_holes_replaced(grid, holed).select("*", *named(alive=has_value(settings))),
@@ -141,9 +139,10 @@ def learn_history(
     spark: SparkSession, tables: str, output: str, *, end: datetime | None = None, settings: FillSettings = DEFAULTS
 ) -> DataFrame:
     """Stores the ``donors`` and ``medians`` of the readings before ``end`` in a new folder; returns the donors."""
-    settings = settings.values_only()
     readings, registry = readings_and_registry(spark, tables)
-    grid = resample_and_store(in_time_range(readings, None, end), registry, settings)
+    history = in_time_range(readings, None, end)
+    settings = with_measured_span(history, settings.values_only())
+    grid = stored_grid(slot_means(history, settings), registry, settings)
     donors, _ = run_together(
         spark,
         lambda: store(

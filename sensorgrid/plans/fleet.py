@@ -25,7 +25,7 @@ from sensorgrid.sources.tables import read_table
 def silent_sensors(
     spark: SparkSession, tables: str, *, as_of: datetime, settings: FillSettings = DEFAULTS
 ) -> DataFrame:
-    """Every registered sensor of any feed as ``live``, ``down`` (silent for longer than a fillable gap) or ``never_seen``."""
+    """Every registered sensor of any feed as ``live``, ``down`` (silent for over a day) or ``never_seen``."""
 
     def signs(readings: DataFrame, metrics: tuple[str, ...]) -> DataFrame:
         return grid.signs_of_life(

@@ -69,7 +69,7 @@ class FillSettings:
     scope_minutes: int | None = None
     block_slots: int = 65_536
     panel_sensors: int = 128
-    tile_slots: int = 4_096
+    tile_slots: int = 8_192
 
     def __post_init__(self) -> None:
         names = (*self.metrics, *self.metadata, *self.scope)
@@ -93,6 +93,10 @@ class FillSettings:
         """These settings without metadata, for jobs that do not return it."""
         return replace(self, metadata=())
 
+    def spans_at_most(self, slots: int) -> bool:
+        """Whether every series is known to have no more than this many slots."""
+        return self.scope_minutes is not None and self.scope_minutes // self.slot_minutes + 2 <= slots
+
     @property
     def slot_seconds(self) -> int:
         return self.slot_minutes * 60
@@ -122,9 +126,7 @@ class FillSettings:
     @property
     def donors_possible(self) -> bool:
         """False when a series is too short to correlate, or the limits leave donors no gap."""
-        if self.donor_slots <= self.interpolation_slots:
-            return False
-        return self.scope_minutes is None or self.scope_minutes // self.slot_minutes + 2 >= self.min_shared_slots
+        return self.donor_slots > self.interpolation_slots and not self.spans_at_most(self.min_shared_slots - 1)
 
 
 @dataclass(frozen=True)

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sensorgrid.operators.grid import with_measured_span
+from sensorgrid.operators.chain import stored_grid
+from sensorgrid.operators.grid import slot_means, with_measured_span
 from sensorgrid.settings import WINDOWS, FillSettings, IngestWindows
 from sensorgrid.sources.records import admitted_records
 from sensorgrid.sources.tables import read_bodies, read_table
@@ -20,6 +21,12 @@ def read_readings(spark: SparkSession, tables: str, settings: FillSettings) -> t
     return readings, with_measured_span(readings, settings)
 
 
+def read_grid(spark: SparkSession, tables: str, settings: FillSettings) -> tuple[DataFrame, FillSettings]:
+    """The flat readings as a stored, interpolated grid without metadata, and the settings that go with it."""
+    readings, settings = read_readings(spark, tables, settings.values_only())
+    return stored_grid(slot_means(readings, settings), read_table(spark, tables, "sensor_registry"), settings), settings
+
+
 def read_payloads(spark: SparkSession, tables: str) -> tuple[DataFrame, DataFrame]:
     """The device payloads and the station payloads."""
     return read_bodies(spark, tables, "device_payloads"), read_bodies(spark, tables, "station_payloads")

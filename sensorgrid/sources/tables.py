@@ -53,11 +53,9 @@ def read_bodies(spark: SparkSession, tables: str, name: str) -> DataFrame:
     return spread(read_table(spark, tables, name))
 
 
-def stream_table(spark: SparkSession, tables: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+def stream_table(spark: SparkSession, tables: str, name: str, files_per_batch: int) -> DataFrame:
     """One table as a stream of its files, those that are there and those that land later."""
-    reader = tuned(spark).readStream.schema(SCHEMAS[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = tuned(spark).readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
     # A plain path must be a folder, but a pattern may also match a table that is a single file.
     literal_folder = re.sub(r"([\\*?\[\]{}])", r"\\\1", str(tables))
     return reader.parquet(f"{literal_folder}/{name}.{{parquet}}")

@@ -41,7 +41,7 @@ def stream_donor_correlation(
     registry = read_table(spark, tables, "sensor_registry")
     cities = sensor_cities(registry)
     state = SlotState(spark, f"{folder}/slots", settings.values_only().but(metrics=(metric,)))
-    settings = state.settings.but(tile_slots=state.day_slots)
+    settings = state.settings.but(tile_slots=state.day_slots, scope_minutes=None)
     moments = KeyedTable(
         spark,
         f"{folder}/moments",
@@ -64,7 +64,7 @@ def stream_donor_correlation(
             spark, lambda: state.add(totals, batch_id), lambda: materialize(days.join(cities, "city"), "touched")
         )
         slots = with_network(state.totals_of(touched.select("sensor", "period")), registry, settings)
-        moments.upsert(materialize(Tiles(slots, settings).moments(), "moments"))
+        moments.upsert(materialize(Tiles(slots, settings).period_moments(), "moments"))
         merged = merge_moments(moments.read().join(touched.select("sensor").distinct(), "sensor", "left_semi"))
         current = with_correlation(merged.where(f"shared_slots >= {settings.min_shared_slots}"), settings, _FLAT_WITHIN)
         pairs.upsert(

@@ -72,7 +72,7 @@ def stream_sensor_status(
 
 
 def _join_spells(spells: DataFrame, longest_silence: str) -> DataFrame:
-    """Merges a sensor's spells of activity that overlap or lie close together. It has one per outage, and a few new ones."""
+    """Merges a sensor's spells of activity that no outage separates. It has at most one stored spell a day."""
     in_order = "PARTITION BY sensor ORDER BY first_seen, last_seen"
     heard_until = f"max(last_seen) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     return (

@@ -1,4 +1,4 @@
-"""Driving a stream through a micro-batch handler."""
+"""Running a stream through a micro-batch handler."""
 
 from __future__ import annotations
 
@@ -16,11 +16,11 @@ class Pace:
     """How a stream takes its input.
 
     Attributes:
-        files_per_batch: The most files in one micro-batch. None takes all that are new.
+        files_per_batch: The most files in one micro-batch.
         poll_seconds: Keep running and look for new files this often. None stops once caught up.
     """
 
-    files_per_batch: int | None = None
+    files_per_batch: int = 1000
     poll_seconds: int | None = None
 
     def read(self, spark: SparkSession, tables: str, name: str) -> DataFrame:

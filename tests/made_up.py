@@ -367,23 +367,22 @@ def station_payloads():
                 "﻿" + "\r\n".join([",".join(shuffled), " ", *(line(slot, shuffled) for slot in slots[::-2]), ""]),
             )
         )
-    bodies += (
-        [
-            ("odd", window, body)
-            for window, body in enumerate(
-                [
-                    '\n"TIMESTAMP",PM10,PM10,WINDDIRECTION\n2025-07-31 03:00:00,1,2,0,surplus\nno clock,1\n2025-07-31 03:01:00,,,180\n2025-07-31 04:02:00\n'
-                    '2025-07-31T03:03:00,1\n2025-07-31 24:00:00,1\n"2025-07-31 05:00:00","1e1",x,"359.999\n',
-                    None,
-                    "",
-                    "﻿",
-                    "TIMESTAMP,PM10\r\n",
-                    "Timestamp,PM10\n2025-07-31 03:00:00,1",
-                    "<html>\n</html>",
-                ]
-            )
-        ]
-    )
+    bodies += [
+        ("odd", window, body)
+        for window, body in enumerate(
+            [
+                '\n"TIMESTAMP",PM10,PM10,WINDDIRECTION\n2025-07-31 03:00:00,1,2,0,surplus\n'
+                'no clock,1\n2025-07-31 03:01:00,,,180\n2025-07-31 04:02:00\n'
+                '2025-07-31T03:03:00,1\n2025-07-31 24:00:00,1\n"2025-07-31 05:00:00","1e1",x,"359.999\n',
+                None,
+                "",
+                "﻿",
+                "TIMESTAMP,PM10\r\n",
+                "Timestamp,PM10\n2025-07-31 03:00:00,1",
+                "<html>\n</html>",
+            ]
+        )
+    ]
     bodies.append(("st-a", 0, "TIMESTAMP,PM10\n2000-01-01 00:00:00,5"))
     return [payload(number, *body) for number, body in enumerate(bodies)]
 

@@ -34,7 +34,10 @@ def test_monthly_files_round_trip(spark, sample, tmp_path):
 
 
 def test_options_become_arguments_and_settings():
-    line = "core_backfill in --output out --city Alder --start 2025-07-01T03:00+03:00 --donor-minutes 120 --whole-gaps-only --minutes 60"
+    line = (
+        "core_backfill in --output out --city Alder --start 2025-07-01T03:00+03:00"
+        " --donor-minutes 120 --whole-gaps-only --minutes 60"
+    )
     given = vars(cli.build_parser().parse_args(line.split()))
     assert cli.job_arguments(all_jobs()["core_backfill"], given) == {
         "output": "out",
