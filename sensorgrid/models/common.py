@@ -1,4 +1,4 @@
-"""What the models share: their input, their scale and their score."""
+"""What the models share: their scale, their fitting and their score."""
 
 from __future__ import annotations
 
@@ -8,22 +8,11 @@ from collections.abc import Sequence
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from sensorgrid.functions.sql import named
-from sensorgrid.operators.grid import slot_means
-from sensorgrid.operators.shape import slot_start
 from sensorgrid.runtime import materialize
-from sensorgrid.settings import FillSettings
 from sensorgrid.sinks.reports import report
-from sensorgrid.sources.tables import read_table
-
-
-def observed_slots(spark: SparkSession, tables: str, metric: str, settings: FillSettings) -> DataFrame:
-    """The ``sensor``, ``slot``, ``ts`` and ``observed`` mean of every slot in which the metric was measured."""
-    settings = settings.values_only().but(metrics=(metric,))
-    slots = slot_means(read_table(spark, tables, "readings"), settings).where(f"{metric} IS NOT NULL")
-    return slots.select("sensor", "slot", *named(ts=slot_start(settings), observed=metric))
 
 
 def to_scale(value: str) -> str:

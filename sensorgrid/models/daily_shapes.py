@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sensorgrid.functions.sql import named
 from sensorgrid.functions.times import hour_of_week
-from sensorgrid.models.common import observed_slots
 from sensorgrid.runtime import materialize, output_folder, store
 from sensorgrid.settings import DEFAULTS, FillSettings
+from sensorgrid.sources.inputs import read_observed
 
 _HOURS = 24
 _MOST_ITERATIONS = 300
@@ -55,7 +55,7 @@ def daily_shape_clusters(
     A cluster is named after its lowest sensor. The centres are stored in ``<output>/centres``.
     """
     members = _assign(
-        materialize(daily_shapes(observed_slots(spark, tables, metric, settings), settings.zone), "shapes"), clusters
+        materialize(daily_shapes(read_observed(spark, tables, metric, settings), settings.zone), "shapes"), clusters
     )
     centre = f"array({', '.join(f'avg(shape[{hour}])' for hour in range(_HOURS))})"
     centres = materialize(

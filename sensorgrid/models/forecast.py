@@ -8,18 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sensorgrid.functions.sql import named
 from sensorgrid.functions.times import HOUR_SECONDS, bucket, bucket_start, hour_of_week, instant
-from sensorgrid.models.common import (
-    clamp,
-    daily_waves,
-    fit_linear,
-    from_scale,
-    observed_slots,
-    predict,
-    scored,
-    to_scale,
-)
+from sensorgrid.models.common import clamp, daily_waves, fit_linear, from_scale, predict, scored, to_scale
 from sensorgrid.runtime import materialize, output_folder, store
 from sensorgrid.settings import DEFAULTS, FillSettings
+from sensorgrid.sources.inputs import read_observed
 
 _LARGEST_STEP = 0.7
 
@@ -67,7 +59,7 @@ def next_hour_forecast(
     """
     folder = output_folder(spark, output)
     is_training = f"hour_start < {instant(split)}"
-    hours = _hours_with_past(observed_slots(spark, tables, metric, settings)).select("*", *named(
+    hours = _hours_with_past(read_observed(spark, tables, metric, settings)).select("*", *named(
         day_hour=f"{hour_of_week('hour_start', settings.zone)} % 24",
         target=clamp(f"{to_scale('observed')} - anchor", _LARGEST_STEP),
     ))

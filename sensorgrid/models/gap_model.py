@@ -8,19 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sensorgrid.functions.sql import named
 from sensorgrid.functions.times import hour_of_week, instant
-from sensorgrid.models.common import (
-    clamp,
-    daily_waves,
-    fit_linear,
-    from_scale,
-    observed_slots,
-    predict,
-    scored,
-    to_scale,
-)
+from sensorgrid.models.common import clamp, daily_waves, fit_linear, from_scale, predict, scored, to_scale
 from sensorgrid.operators.networks import sensor_cities
 from sensorgrid.runtime import materialize, output_folder, store
 from sensorgrid.settings import DEFAULTS, FillSettings
+from sensorgrid.sources.inputs import read_observed
 from sensorgrid.sources.tables import read_table
 
 _LARGEST_ANOMALY = 2.0
@@ -68,7 +60,7 @@ def learned_gap_model(
     folder = output_folder(spark, output)
     is_training = f"ts < {instant(split)}"
     cities = sensor_cities(read_table(spark, tables, "sensor_registry"))
-    slots = materialize(observed_slots(spark, tables, metric, settings).join(cities, "sensor"), "slots")
+    slots = materialize(read_observed(spark, tables, metric, settings).join(cities, "sensor"), "slots")
     levels = (
         slots.where(is_training).groupBy("sensor").agg(*named(baseline="median(observed)", training_slots="count(*)"))
     )

@@ -13,12 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sensorgrid.functions.sql import columns, named
 from sensorgrid.functions.times import HOUR_SECONDS, bucket
-from sensorgrid.models.common import clamp, from_scale, observed_slots, scored, to_scale
+from sensorgrid.models.common import clamp, from_scale, scored, to_scale
 from sensorgrid.operators.networks import sensor_cities
 from sensorgrid.operators.ordered import each_between
 from sensorgrid.operators.shape import slot_start
 from sensorgrid.runtime import materialize, spread
 from sensorgrid.settings import DEFAULTS, FillSettings
+from sensorgrid.sources.inputs import read_observed
 from sensorgrid.sources.tables import read_table
 
 _LARGEST_ANOMALY = 2.0
@@ -84,7 +85,7 @@ def low_rank_fill(
     beside its estimate. The baseline is the sensor's mean.
     """
     cities = sensor_cities(read_table(spark, tables, "sensor_registry"))
-    slots = observed_slots(spark, tables, metric, settings).join(cities, "sensor")
+    slots = read_observed(spark, tables, metric, settings).join(cities, "sensor")
     slots = materialize(
         slots.select("city", "sensor", "slot", "observed", *named(hidden=_HIDDEN if hold_out else "false")), "slots"
     )

@@ -10,7 +10,7 @@ from sensorgrid.operators.donors import donor_fills, eligible_gaps, find_donors,
 from sensorgrid.operators.gaps import has_hole
 from sensorgrid.operators.grid import interpolate, slot_means, with_measured_span
 from sensorgrid.operators.networks import with_network
-from sensorgrid.operators.shape import publish
+from sensorgrid.operators.shape import conform, publish, reading_types
 from sensorgrid.operators.tiles import Tiles
 from sensorgrid.runtime import materialize
 from sensorgrid.settings import DEFAULTS, FillSettings
@@ -76,6 +76,10 @@ def fill_grid(readings: DataFrame, registry: DataFrame | None, settings: FillSet
 def fill_gaps(readings: DataFrame, registry: DataFrame | None = None, settings: FillSettings = DEFAULTS) -> DataFrame:
     """Readings to a regular, gap-filled, labelled grid: one row per sensor and slot of its span.
 
-    ``readings`` needs ``sensor``, ``ts``, and the metrics, metadata and scope that the settings name.
+    ``readings`` needs ``sensor``, ``ts`` and the settings' scope. Other types are converted, a time
+    without a zone is UTC, and absent metrics and metadata are null. ``registry`` needs ``sensor`` and ``city``.
     """
-    return publish(fill_grid(readings, registry, settings), settings, keep=settings.scope)
+    if missing := {"sensor", "ts"} - set(readings.columns):
+        raise ValueError(f"the readings lack the columns {sorted(missing)}")
+    typed = conform(readings, reading_types(settings.metrics), keep=settings.scope)
+    return publish(fill_grid(typed, registry, settings), settings, keep=settings.scope)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 
 from sensorgrid.functions.numbers import finite, whole_number
 from sensorgrid.functions.sql import any_of, named
-from sensorgrid.functions.times import bucket_start, utc_text
+from sensorgrid.functions.times import bucket_start, parse_instant, utc_text
 from sensorgrid.operators.provenance import row_label
 from sensorgrid.settings import METADATA_TYPES, FillSettings
 
@@ -52,6 +52,8 @@ def conform(rows: DataFrame, types: Mapping[str, str], keep: Sequence[str] = ())
             return name
         if wanted == "bigint":
             return whole_number(f"string({name})")
+        if wanted == "timestamp":
+            return parse_instant(f"string({name})")
         converted = f"try_cast({name} AS {wanted})"
         return finite(converted) if wanted == "double" else converted
 

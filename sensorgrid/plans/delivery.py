@@ -10,7 +10,7 @@ from sensorgrid.functions.text import stripped
 from sensorgrid.operators.ordered import along, highest_before, in_ranges, numbered
 from sensorgrid.runtime import exists, materialize, output_folder
 from sensorgrid.settings import PROFILES
-from sensorgrid.sinks.reports import count_and_name, count_by, report
+from sensorgrid.sinks.reports import count_by, report, report_rows
 from sensorgrid.sources.tables import read_table
 
 # The statuses with which the receiving service accepts a file.
@@ -80,8 +80,8 @@ def deliver_batches(spark: SparkSession, tables: str, output: str | None = None)
     )
     delivered = outcomes.where("outcome = 'delivered'").selectExpr("city", "file_name AS entry")
     new_lines.unionByName(delivered).write.mode("append").parquet(f"{folder}/delivery_ledger.parquet")
-    skipped = count_and_name(files.where("batch_number IS NULL"), "concat(city, '/', file_name)")
-    report(spark, folder, "deliver_batches", outcomes=count_by(outcomes, "outcome"), skipped_without_number=skipped)
+    report_rows(files.where("batch_number IS NULL").select(*_FILE), folder, "files_without_number")
+    report(spark, folder, "deliver_batches", outcomes=count_by(outcomes, "outcome"))
     return outcomes
 
 

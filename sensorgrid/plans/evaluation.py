@@ -16,11 +16,11 @@ from sensorgrid.operators.networks import with_network
 from sensorgrid.operators.ordered import along
 from sensorgrid.operators.shape import for_each_metric, per_metric, publish_values, slot_start
 from sensorgrid.operators.tiles import Tiles
-from sensorgrid.plans.ingest import ProfileRun
+from sensorgrid.plans.profile_run import ProfileRun
 from sensorgrid.runtime import materialize, run_together
 from sensorgrid.settings import CORE, DEFAULTS, WINDOWS, FillSettings, IngestWindows
 from sensorgrid.sources.inputs import read_readings
-from sensorgrid.sources.tables import read_bodies, read_table
+from sensorgrid.sources.tables import read_table
 
 # Two values closer than this count as the same.
 _SAME_WITHIN = 0.001
@@ -100,8 +100,8 @@ def window_vs_backfill(
     spark: SparkSession, tables: str, *, settings: FillSettings = DEFAULTS, windows: IngestWindows = WINDOWS
 ) -> DataFrame:
     """What rebuilding the record feed's whole history changes against the window-by-window run, label by label."""
-    run = ProfileRun.open(CORE, spark, tables, None, settings.values_only(), windows)
-    readings = run.screen_pages(read_bodies(spark, tables, "record_pages")).where("reason IS NULL")
+    run = ProfileRun(CORE, spark, tables, None, settings.values_only(), windows)
+    readings = run.take_in(None, None).readings
     whole, windowed = run_together(
         spark,
         lambda: publish_values(run.fill_history(readings), run.settings),

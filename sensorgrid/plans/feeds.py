@@ -12,19 +12,17 @@ from sensorgrid.operators.networks import in_place
 from sensorgrid.runtime import materialize, output_folder, run_together, store
 from sensorgrid.settings import CORE_METRICS, DEFAULTS, WINDOWS, FillSettings, IngestWindows
 from sensorgrid.sinks.quarantine import set_payloads_aside
-from sensorgrid.sinks.reports import count_by, report
+from sensorgrid.sinks.reports import count_by, report, report_rows
 from sensorgrid.sources import devices, feeds, records, stations
 from sensorgrid.sources.inputs import read_payloads
 from sensorgrid.sources.tables import read_bodies, read_table
 
 
 def scan_record_pages(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """One typed row per record of the record feed. Pages that cannot be read are listed and counted."""
-    folder = output_folder(spark, output)
+    """One typed row per record of the record feed. Pages that cannot be read are reported."""
     scanned = records.scan_records(read_bodies(spark, tables, "record_pages"), with_broken=True)
     scanned = materialize(scanned.drop("measurements"), "records")
-    broken = store(scanned.where("record_no = 0").select("page_id"), f"{folder}/broken_pages")
-    report(spark, folder, "scan_record_pages", broken_pages=broken.count())
+    report_rows(scanned.where("record_no = 0").select("page_id"), output_folder(spark, output), "broken_pages")
     return scanned.where("record_no > 0")
 
 

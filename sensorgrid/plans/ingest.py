@@ -1,157 +1,30 @@
-"""The main jobs: from stored payloads to gap-filled batch files and archives.
-
-Each profile has a folder of its own under ``output``, holding ``batches``, ``archive``,
-``quarantine`` and ``reports``. Running a job again leaves the same files.
-"""
+"""The main jobs: from stored payloads to gap-filled batch files and archives. A rerun leaves the same files."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sensorgrid.functions.sql import named
-from sensorgrid.operators.chain import fill_slots
-from sensorgrid.operators.grid import in_time_range, slot_means, with_measured_span
-from sensorgrid.operators.merge import SLOT_KEY, best_row
+from sensorgrid.operators.grid import slot_means
 from sensorgrid.operators.networks import in_place
 from sensorgrid.operators.provenance import count_outcomes
 from sensorgrid.operators.shape import grid_types, publish
-from sensorgrid.runtime import materialize, output_folder, run_together
-from sensorgrid.settings import CORE, DEFAULTS, EXTENDED, WINDOWS, FillSettings, IngestWindows, Profile
-from sensorgrid.sinks.archive import BATCH_TYPES, archive_table
-from sensorgrid.sinks.csv_files import with_batch_name, write_batch_files
-from sensorgrid.sinks.keyed_table import KeyedTable
-from sensorgrid.sinks.quarantine import set_payloads_aside, set_records_aside
-from sensorgrid.sinks.reports import count_by, report
-from sensorgrid.sources import feeds, records
-from sensorgrid.sources.inputs import read_payloads
-from sensorgrid.sources.tables import read_bodies, read_table
-
-
-@dataclass(frozen=True)
-class ProfileRun:
-    """The steps that the batch, catch-up and streaming jobs of one profile share."""
-
-    profile: Profile
-    registry: DataFrame
-    output: str
-    limits: FillSettings = DEFAULTS
-    windows: IngestWindows = WINDOWS
-
-    @classmethod
-    def open(
-        cls,
-        profile: Profile,
-        spark: SparkSession,
-        tables: str,
-        output: str | None,
-        limits: FillSettings,
-        windows: IngestWindows,
-    ) -> ProfileRun:
-        return cls(profile, read_table(spark, tables, "sensor_registry"), output_folder(spark, output), limits, windows)
-
-    @property
-    def spark(self) -> SparkSession:
-        return self.registry.sparkSession
-
-    @property
-    def folder(self) -> str:
-        return f"{self.output}/{self.profile.name}"
-
-    @property
-    def settings(self) -> FillSettings:
-        settings = self.limits.but(metrics=self.profile.metrics)
-        return settings.values_only() if self.profile is EXTENDED else settings
-
-    @property
-    def archive(self) -> KeyedTable:
-        return archive_table(self.spark, f"{self.folder}/archive", self.settings, BATCH_TYPES)
-
-    def per_window(self, column: str = "batch_number") -> FillSettings:
-        """The settings that fill each window, numbered in this column, alone."""
-        return self.settings.but(scope=(column,), scope_minutes=self.windows.minutes)
-
-    def with_batch_number(self, readings: DataFrame) -> DataFrame:
-        """The readings from the origin on, each with the number of its ingest window."""
-        return in_time_range(readings, self.windows.origin, None).select(
-            "*", *named(batch_number=self.windows.number("ts"))
-        )
-
-    def fill(self, slots: DataFrame, settings: FillSettings) -> DataFrame:
-        """Slot means to a fully filled working grid."""
-        located = feeds.with_location(slots, self.registry) if self.profile is EXTENDED else slots
-        return fill_slots(located, self.registry, settings)
-
-    def fill_windows(self, slots: DataFrame, column: str = "batch_number") -> DataFrame:
-        """Slot means per window to finished rows, led by their city and window."""
-        settings = self.per_window(column)
-        return publish(self.fill(slots, settings), settings, keep=["city", column])
-
-    def fill_history(self, readings: DataFrame) -> DataFrame:
-        """All readings at once to a working grid. Over long spans, unmeasured metrics would label every row as down."""
-        settings = with_measured_span(readings, self.settings.but(skip_unmeasured=True))
-        return self.fill(slot_means(readings, settings), settings)
-
-    def write(self, rows: DataFrame, cuts_slots: bool) -> int:
-        """Writes stored, finished rows to the batches named in ``file_name`` and to the archive.
-
-        A window border inside a slot puts that slot in two batches. The archive keeps the later one.
-        """
-
-        def update_archive() -> None:
-            distinct = materialize(best_row(rows, SLOT_KEY, highest="batch_number"), "slots") if cuts_slots else rows
-            self.archive.upsert(distinct)
-
-        files, _ = run_together(
-            self.spark, lambda: write_batch_files(rows, f"{self.folder}/batches", self.settings), update_archive
-        )
-        return files
-
-    def write_windows(self, rows: DataFrame) -> int:
-        """Like :meth:`write`, for batches that are ingest windows. Returns the number of files."""
-        slot = self.settings.slot_seconds
-        cuts_slots = bool(self.windows.seconds % slot or self.windows.origin.timestamp() % slot)
-        return self.write(with_batch_name(rows, self.profile, self.windows), cuts_slots)
-
-    def screen_pages(self, pages: DataFrame) -> DataFrame:
-        """Parses pages once, into stored readings with a ``reason`` on those rejected and on broken pages."""
-        flat = records.with_metrics(records.scan_records(pages, with_broken=True))
-        return materialize(records.screen_records(flat, self.registry, self.windows), "screened")
-
+from sensorgrid.plans.profile_run import ProfileRun
+from sensorgrid.runtime import materialize, run_together
+from sensorgrid.settings import CORE, DEFAULTS, EXTENDED, WINDOWS, FillSettings, IngestWindows
+from sensorgrid.sinks.reports import report
 
-@dataclass(frozen=True)
-class _Intake:
-    """A feed's usable readings, and the action that quarantines and counts the rest."""
-
-    readings: DataFrame
-    set_aside: Callable[[], dict[str, int]]
-
-
-def _record_intake(run: ProfileRun, tables: str, city: str | None, country: str | None) -> _Intake:
-    screened = run.screen_pages(read_bodies(run.spark, tables, "record_pages"))
-    return _Intake(
-        in_place(screened.where("reason IS NULL"), city, country), lambda: set_records_aside(screened, run.folder)
-    )
-
-
-def _payload_intake(run: ProfileRun, tables: str) -> _Intake:
-    payloads = read_payloads(run.spark, tables)
-    readings = in_time_range(
-        feeds.unified_readings(*payloads, run.registry, run.settings.zone), run.windows.origin, None
-    )
-    return _Intake(
-        readings, lambda: count_by(set_payloads_aside(feeds.payload_status(*payloads), run.folder), "status")
-    )
 
+def _window_batches(
+    run: ProfileRun, start: datetime | None, end: datetime | None, city: str | None = None, country: str | None = None
+) -> DataFrame:
+    # Half a window must never replace the file of a whole one, so the range grows to window borders.
+    intake = run.take_in(start and run.windows.floor(start), end and run.windows.ceil(end))
 
-def _window_batches(run: ProfileRun, intake: _Intake, start: datetime | None, end: datetime | None) -> DataFrame:
     def fill_and_write() -> tuple[DataFrame, int]:
-        # Half a window must never replace the file of a whole one, so the range grows to window borders.
-        readings = in_time_range(intake.readings, start and run.windows.floor(start), end and run.windows.ceil(end))
-        rows = materialize(run.fill_windows(slot_means(run.with_batch_number(readings), run.per_window())), "batches")
+        slots = slot_means(run.with_batch_number(in_place(intake.readings, city, country)), run.per_window())
+        rows = materialize(run.fill_windows(slots), "batches")
         return rows, run.write_windows(rows)
 
     (rows, files), screened = run_together(run.spark, fill_and_write, intake.set_aside)
@@ -159,17 +32,24 @@ def _window_batches(run: ProfileRun, intake: _Intake, start: datetime | None, en
     return rows
 
 
-def _backfill(run: ProfileRun, intake: _Intake, start: datetime | None, end: datetime | None) -> DataFrame:
-    metrics = run.profile.metrics
-    grid = run.fill_history(in_time_range(intake.readings, start, end))
-    rows = materialize(
-        publish(grid, run.settings, keep=["city", *(f"{metric}_state" for metric in metrics)]), "history"
-    )
-    _, cells, screened = run_together(
+def _backfill(
+    run: ProfileRun, start: datetime | None, end: datetime | None, city: str | None = None, country: str | None = None
+) -> DataFrame:
+    intake, metrics = run.take_in(start, end), run.profile.metrics
+
+    def fill() -> DataFrame:
+        # Record pages are stored as they are taken in; payloads are not.
+        readings = intake.readings if run.profile is CORE else materialize(intake.readings, "readings")
+        grid = run.fill_history(in_place(readings, city, country))
+        return materialize(
+            publish(grid, run.settings, keep=["city", *(f"{name}_state" for name in metrics)]), "history"
+        )
+
+    rows, screened = run_together(run.spark, fill, intake.set_aside)
+    _, cells = run_together(
         run.spark,
         lambda: run.archive.upsert(rows.selectExpr("*", "NULL AS batch_number")),
         lambda: count_outcomes(rows, metrics),
-        intake.set_aside,
     )
     report(run.spark, run.folder, "backfill", input=screened, cells=cells)
     return rows.select(*grid_types(metrics))
@@ -192,8 +72,7 @@ def core_window_batches(
     Every window that overlaps the time from ``start`` up to ``end`` is run whole. A record belongs
     to the window of its own time, whatever page held it.
     """
-    run = ProfileRun.open(CORE, spark, tables, output, settings, windows)
-    return _window_batches(run, _record_intake(run, tables, city, country), start, end)
+    return _window_batches(ProfileRun(CORE, spark, tables, output, settings, windows), start, end, city, country)
 
 
 def extended_window_batches(
@@ -207,8 +86,7 @@ def extended_window_batches(
     windows: IngestWindows = WINDOWS,
 ) -> DataFrame:
     """Device and station payloads to gap-filled 16-metric batches: one CSV per city and window."""
-    run = ProfileRun.open(EXTENDED, spark, tables, output, settings, windows)
-    return _window_batches(run, _payload_intake(run, tables), start, end)
+    return _window_batches(ProfileRun(EXTENDED, spark, tables, output, settings, windows), start, end)
 
 
 def core_backfill(
@@ -227,8 +105,7 @@ def core_backfill(
 
     A single window is too short to correlate sensors or to see an outage; here all four tiers work.
     """
-    run = ProfileRun.open(CORE, spark, tables, output, settings, windows)
-    return _backfill(run, _record_intake(run, tables, city, country), start, end)
+    return _backfill(ProfileRun(CORE, spark, tables, output, settings, windows), start, end, city, country)
 
 
 def extended_backfill(
@@ -242,6 +119,4 @@ def extended_backfill(
     windows: IngestWindows = WINDOWS,
 ) -> DataFrame:
     """Rebuilds the device and station archive from the whole history. The two feeds can be each other's donors."""
-    run = ProfileRun.open(EXTENDED, spark, tables, output, settings, windows)
-    intake = _payload_intake(run, tables)
-    return _backfill(run, _Intake(materialize(intake.readings, "readings"), intake.set_aside), start, end)
+    return _backfill(ProfileRun(EXTENDED, spark, tables, output, settings, windows), start, end)

@@ -67,7 +67,7 @@ class FillSettings:
     skip_unmeasured: bool = False
     scope: tuple[str, ...] = ()
     scope_minutes: int | None = None
-    block_slots: int = 65_536
+    block_slots: int = 262_144
     panel_sensors: int = 128
     tile_slots: int = 8_192
 
@@ -81,6 +81,8 @@ class FillSettings:
             raise ValueError("slot, block, panel and tile sizes must be positive")
         if min(self.interpolation_minutes, self.donor_minutes, self.climatology_minutes) < 0:
             raise ValueError("gap limits cannot be negative")
+        if not set(self.metadata) <= set(METADATA_TYPES):
+            raise ValueError(f"metadata must be among {tuple(METADATA_TYPES)}")
         if not 0 < self.min_correlation <= 1:
             raise ValueError("min_correlation must be above 0 and at most 1")
         ZoneInfo(self.zone)
@@ -133,13 +135,18 @@ class FillSettings:
 class IngestWindows:
     """The left-closed windows in which feeds are fetched, numbered from 1 at ``origin``.
 
-    A reading is late when it arrives more than ``pause_minutes`` after its window ended.
     The methods that take text take and return SQL expressions.
+
+    Attributes:
+        pause_minutes: A reading is late when it arrives more than this long after its window ended.
+        stray_minutes: How far outside its requested window a payload's readings can lie. With a
+            bound, a job for a time range skips the other payloads; with None, it reads them all.
     """
 
     origin: datetime = datetime(2025, 7, 1, tzinfo=timezone.utc)
     minutes: int = 300
     pause_minutes: int = 30
+    stray_minutes: int | None = None
 
     def __post_init__(self) -> None:
         if self.origin.tzinfo is None or self.origin.microsecond:

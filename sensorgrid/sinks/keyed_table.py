@@ -69,7 +69,7 @@ class KeyedTable:
         write_named(self._typed(rows).select("*", *named(_file=self._file)), self.path, self.key, emptied=emptied)
 
     def upsert(self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame] | None = None) -> None:
-        """Adds rows, one per key. They are read twice, so they should be cheap to compute.
+        """Adds rows, one per key.
 
         ``combine(stored, new)`` gives the touched files' new content. By default a new row
         replaces the stored one of its key.
@@ -79,6 +79,7 @@ class KeyedTable:
             self.replace(rows)
             return
         with scratch_scope(self.spark):
+            rows = materialize(rows, "new")
             self.replace(materialize((combine or self._prefer_new)(self.read_beside(rows), rows), "merged"))
 
     def _prefer_new(self, stored: DataFrame, new: DataFrame) -> DataFrame:

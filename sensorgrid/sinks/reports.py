@@ -13,18 +13,16 @@ from sensorgrid.sinks.file_tasks import write_text
 
 log = logging.getLogger("sensorgrid")
 
-_NAMES_IN_REPORT = 1000
-
 
 def count_by(rows: DataFrame, label: str) -> dict[str, int]:
     """Row counts per value of an expression that has a fixed handful of values."""
     return dict(sorted(rows.groupBy(*named(label=label)).count().collect()))
 
 
-def count_and_name(rows: DataFrame, name: str) -> dict:
-    """How many rows need someone's attention, and as many of their names as a report can usefully show."""
-    names = [row[0] for row in rows.select(*named(name=name)).orderBy("name").take(_NAMES_IN_REPORT)]
-    return {"count": len(names) if len(names) < _NAMES_IN_REPORT else rows.count(), "names": names}
+def report_rows(rows: DataFrame, folder: str, name: str) -> None:
+    """Adds rows that need someone's attention to the JSON lines in ``reports/<name>``, and logs their number."""
+    rows.selectExpr("*", "now() AS reported_at").write.mode("append").json(f"{folder}/reports/{name}")
+    log.info("%s: %d, listed in %s/reports/%s", name, rows.count(), folder, name)
 
 
 def report(spark: SparkSession, folder: str | None, name: str, **figures) -> None:

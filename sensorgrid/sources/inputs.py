@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
+from sensorgrid.functions.sql import named
+from sensorgrid.functions.times import instant
 from sensorgrid.operators.chain import stored_grid
 from sensorgrid.operators.grid import slot_means, with_measured_span
+from sensorgrid.operators.shape import slot_start
+from sensorgrid.runtime import spread
 from sensorgrid.settings import WINDOWS, FillSettings, IngestWindows
 from sensorgrid.sources.records import admitted_records
 from sensorgrid.sources.tables import read_bodies, read_table
@@ -27,6 +33,25 @@ def read_grid(spark: SparkSession, tables: str, settings: FillSettings) -> tuple
     return stored_grid(slot_means(readings, settings), read_table(spark, tables, "sensor_registry"), settings), settings
 
 
+def read_observed(spark: SparkSession, tables: str, metric: str, settings: FillSettings) -> DataFrame:
+    """The ``sensor``, ``slot``, ``ts`` and ``observed`` mean of every slot in which the metric was measured."""
+    settings = settings.values_only().but(metrics=(metric,))
+    slots = slot_means(read_table(spark, tables, "readings"), settings).where(f"{metric} IS NOT NULL")
+    return slots.select("sensor", "slot", *named(ts=slot_start(settings), observed=metric))
+
+
+def read_fetches(
+    spark: SparkSession, tables: str, name: str, start: datetime | None, end: datetime | None, stray_minutes: int | None
+) -> DataFrame:
+    """The pages or payloads that can hold a reading in a time range, if readings stray this far from their window."""
+    fetches = read_table(spark, tables, name)
+    if stray_minutes is not None and start is not None:
+        fetches = fetches.where(f"window_end >= {instant(start - timedelta(minutes=stray_minutes))}")
+    if stray_minutes is not None and end is not None:
+        fetches = fetches.where(f"window_start <= {instant(end + timedelta(minutes=stray_minutes))}")
+    return spread(fetches)
+
+
 def read_payloads(spark: SparkSession, tables: str) -> tuple[DataFrame, DataFrame]:
     """The device payloads and the station payloads."""
     return read_bodies(spark, tables, "device_payloads"), read_bodies(spark, tables, "station_payloads")

@@ -64,12 +64,10 @@ def stream_donor_correlation(
             spark, lambda: state.add(totals, batch_id), lambda: materialize(days.join(cities, "city"), "touched")
         )
         slots = with_network(state.totals_of(touched.select("sensor", "period")), registry, settings)
-        moments.upsert(materialize(Tiles(slots, settings).period_moments(), "moments"))
+        moments.upsert(Tiles(slots, settings).period_moments())
         merged = merge_moments(moments.read().join(touched.select("sensor").distinct(), "sensor", "left_semi"))
         current = with_correlation(merged.where(f"shared_slots >= {settings.min_shared_slots}"), settings, _FLAT_WITHIN)
-        pairs.upsert(
-            materialize(current.select("*", *named(is_donor=f"(r >= {settings.min_correlation}D) IS TRUE")), "pairs")
-        )
+        pairs.upsert(current.select("*", *named(is_donor=f"(r >= {settings.min_correlation}D) IS TRUE")))
 
     run_stream(pace.read(spark, tables, "readings").select("sensor", "ts", metric), folder, handle, pace)
     return pairs.read()

@@ -143,7 +143,7 @@ def stream_resample(
             .join(loaded, day)
         )
         revised = interpolate(slots, _spanning(loaded, state)).where("is_stale")
-        grid.upsert(materialize(publish_values(revised, settings), "revised"))
+        grid.upsert(publish_values(revised, settings))
 
     run_stream(pace.read(spark, tables, "readings").select("sensor", "ts", *settings.metrics), folder, handle, pace)
     return grid.read()
@@ -238,10 +238,7 @@ def stream_provisional_fill(
             .where("slot >= revise_from AND newest >= first_slot")
             .select("*", *named(is_open=f"{any_of(f'slot > {name}' for name in newest)} IS TRUE", revision="1"))
         )
-        grid.upsert(
-            materialize(publish(filled, settings, keep=["is_open", "revision"]).select(*grid.types), "revised"),
-            _with_revisions,
-        )
+        grid.upsert(publish(filled, settings, keep=["is_open", "revision"]), _with_revisions)
         # Last, so that a repeated micro-batch still sees which gaps it closed.
         sensors.upsert(ranges)
 

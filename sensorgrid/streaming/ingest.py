@@ -8,13 +8,12 @@ from sensorgrid.functions.sql import named
 from sensorgrid.operators.grid import means_of, slot_means, slot_totals
 from sensorgrid.operators.merge import SLOT_KEY, best_row
 from sensorgrid.operators.shape import grid_types
-from sensorgrid.plans.ingest import ProfileRun
+from sensorgrid.plans.profile_run import ProfileRun
 from sensorgrid.runtime import materialize, run_together, spread
 from sensorgrid.settings import CORE, DEFAULTS, EXTENDED, WINDOWS, FillSettings, IngestWindows
 from sensorgrid.sinks.archive import BATCH_TYPES
 from sensorgrid.sinks.keyed_table import KeyedTable, sensor_shard
-from sensorgrid.sinks.quarantine import set_payloads_aside, set_records_aside
-from sensorgrid.sinks.reports import count_by, report
+from sensorgrid.sinks.reports import report
 from sensorgrid.sources import devices, feeds, stations
 from sensorgrid.streaming.runner import UNTIL_CAUGHT_UP, Pace, run_stream
 from sensorgrid.streaming.slot_state import SlotState
@@ -54,22 +53,20 @@ def core_stream_ingest(
     pace: Pace = UNTIL_CAUGHT_UP,
 ) -> DataFrame:
     """Keeps the record feed's batch files and archive current as pages arrive, and returns the archive."""
-    run = ProfileRun.open(CORE, spark, tables, output, settings, windows)
+    run = ProfileRun(CORE, spark, tables, output, settings, windows)
     state = SlotState(spark, f"{run.folder}/slots", run.per_window())
 
     def handle(pages: DataFrame, batch_id: int) -> None:
-        screened = run.screen_pages(spread(pages))
+        intake = run.take_in_pages(spread(pages))
 
         def revise() -> int:
-            totals = materialize(
-                slot_totals(run.with_batch_number(screened.where("reason IS NULL")), state.settings), "totals"
-            )
+            totals = materialize(slot_totals(run.with_batch_number(intake.readings), state.settings), "totals")
             _, touched = run_together(
                 spark, lambda: state.add(totals, batch_id), lambda: _in_touched_batches(totals, run, state)
             )
             return _rewrite(run, means_of(state.totals_of(touched), state.settings))
 
-        files, counts = run_together(spark, revise, lambda: set_records_aside(screened, run.folder))
+        files, counts = run_together(spark, revise, intake.set_aside)
         report(spark, run.folder, f"micro_batch_{batch_id:08d}", input=counts, batch_files=files)
 
     run_stream(pace.read(spark, tables, "record_pages"), run.folder, handle, pace)
@@ -90,7 +87,7 @@ def extended_stream_ingest(
     Station lines only add up, so their slot totals are kept. A device entry can be displaced by a
     better one, so the entries themselves are.
     """
-    run = ProfileRun.open(EXTENDED, spark, tables, output, settings, windows)
+    run = ProfileRun(EXTENDED, spark, tables, output, settings, windows)
     state = SlotState(spark, f"{run.folder}/station_slots", run.per_window())
     rank = {"payload_id": "bigint", "tier": "string", "entry_no": "int"}
     types = {
@@ -126,9 +123,7 @@ def extended_stream_ingest(
             spark,
             lambda: add_devices(from_devices),
             lambda: add_stations(from_stations, batch_id),
-            lambda: count_by(
-                set_payloads_aside(feeds.payload_status(from_devices, from_stations), run.folder), "status"
-            ),
+            lambda: run.screen_payloads(from_devices, from_stations),
         )
         touched = _in_touched_batches(new_entries.unionByName(new_totals, allowMissingColumns=True), run, state)
         device_slots = slot_means(

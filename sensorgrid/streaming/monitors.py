@@ -51,7 +51,7 @@ def stream_sensor_status(
     def handle(changed: DataFrame, batch_id: int) -> None:
         status.upsert(
             per_metric(
-                materialize(changed, "changed"),
+                changed,
                 settings.metrics,
                 ["sensor"],
                 where="{m}_count > 0",
@@ -113,10 +113,7 @@ def stream_outage_alerts(
         new = signs.groupBy("sensor", *named(bucket=bucket("ts", settings.climatology_minutes * 60))).agg(
             *named(first_seen="min(ts)", last_seen="max(ts)")
         )
-        spells.upsert(
-            materialize(_join_spells(new, limit), "spells"),
-            lambda stored, added: _join_spells(stored.unionByName(added), limit),
-        )
+        spells.upsert(_join_spells(new, limit), lambda stored, added: _join_spells(stored.unionByName(added), limit))
         known = spells.read()
         now = known.selectExpr("coalesce(unix_micros(max(last_seen)), 0)").first()[0]
         silence = f"(coalesce(unix_micros(resumed_at), {now}L) - unix_micros(last_seen))"

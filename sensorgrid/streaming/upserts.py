@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sensorgrid.functions.times import instant, local_month
 from sensorgrid.operators.merge import newest_rows
-from sensorgrid.runtime import materialize, output_folder, spread
+from sensorgrid.runtime import output_folder, spread
 from sensorgrid.settings import DEFAULTS, WINDOWS, FillSettings, IngestWindows
 from sensorgrid.sinks.archive import archive_table
 from sensorgrid.sinks.keyed_table import KeyedTable
@@ -27,9 +27,7 @@ def stream_archive_upsert(
     archive = archive_table(spark, f"{folder}/archive", settings, {"line_id": "bigint"})
 
     def handle(rows: DataFrame, batch_id: int) -> None:
-        archive.upsert(
-            materialize(newest_rows(rows), "newest"), lambda stored, new: newest_rows(stored.unionByName(new))
-        )
+        archive.upsert(newest_rows(rows), lambda stored, new: newest_rows(stored.unionByName(new)))
 
     run_stream(pace.read(spark, tables, "slot_archive"), folder, handle, pace)
     return archive.read()
@@ -56,9 +54,7 @@ def stream_device_dedup(
 
     def handle(payloads: DataFrame, batch_id: int) -> None:
         plausible = flatten_history(spread(payloads)).where(f"ts >= {instant(windows.origin)} AND ts <= fetched_at")
-        winners.upsert(
-            materialize(best_entries(plausible), "entries"), lambda stored, new: best_entries(stored.unionByName(new))
-        )
+        winners.upsert(best_entries(plausible), lambda stored, new: best_entries(stored.unionByName(new)))
 
     run_stream(pace.read(spark, tables, "device_payloads"), folder, handle, pace)
     return winners.read().drop("entry_no")

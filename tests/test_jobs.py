@@ -1,5 +1,8 @@
 """Every job whose result can be stated exactly, against its brute-force version on dirty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+from typing import NamedTuple
+
 import pytest
 
 from sensorgrid import FillSettings
@@ -23,47 +26,60 @@ TIMES = {
     "silent_sensors": {"as_of": START + 620 * SLOT},
 }
 BATCH_JOBS = sorted(name for name in EXPECTED if "stream" not in name)
+DIVIDED_JOBS = (
+    "fill_readings", "sensor_correlation", "calibrated_spatial_fill", "tier_holdout_errors",
+    "gap_runs", "metadata_history", "network_blackouts", "stuck_value_runs",
+)
+TINY_UNITS = FillSettings(block_slots=17, panel_sensors=3, tile_slots=50)
+COLUMN_COUNTS = {
+    "fill_readings": 14,
+    "core_backfill": 14,
+    "extended_backfill": 25,
+    "core_stream_ingest": 16,
+    "write_batches": 8,
+}
+
+
+class Case(NamedTuple):
+    job: str
+    in_tiny_units: bool = False
+    on_empty_tables: bool = False
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, odd, empty):
+    """Starts the jobs of all selected cases, a few at a time. On tables this small, planning is most of the work."""
+
+    def run(case):
+        tables = empty if case.on_empty_tables else odd
+        options = {"settings": TINY_UNITS} if case.in_tiny_units else {}
+        return JOBS[case.job](spark, tables.folder, **TIMES.get(case.job, {}), **options).toArrow()
+
+    cases = [item.callspec.params["case"] for item in request.session.items if "results" in item.fixturenames]
+    pool = ThreadPoolExecutor(4)
+    yield {case: pool.submit(run, case) for case in cases}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", BATCH_JOBS)
-def test_job_matches_brute_force(spark, odd, name):
-    times = TIMES.get(name, {})
-    expected = EXPECTED[name](odd, **times)
+def for_jobs(names, **variation):
+    return pytest.mark.parametrize("case", [Case(name, **variation) for name in names], ids=list(names))
+
+
+@for_jobs(BATCH_JOBS)
+def test_job_matches_brute_force(results, odd, case):
+    expected = EXPECTED[case.job](odd, **TIMES.get(case.job, {}))
     assert expected, "the made-up tables must give this job something to do"
-    assert_rows(JOBS[name](spark, odd.folder, **times), expected)
-
-
-@pytest.mark.parametrize(
-    "name",
-    [
-        "fill_readings",
-        "sensor_correlation",
-        "calibrated_spatial_fill",
-        "tier_holdout_errors",
-        "gap_runs",
-        "metadata_history",
-        "network_blackouts",
-        "stuck_value_runs",
-    ],
-)
-def test_result_does_not_depend_on_how_work_is_divided(spark, odd, name):
-    tiny = FillSettings(block_slots=17, panel_sensors=3, tile_slots=50)
-    assert_rows(JOBS[name](spark, odd.folder, settings=tiny), EXPECTED[name](odd))
-
-
-@pytest.mark.parametrize(
-    ("name", "columns"),
-    [
-        ("fill_readings", 14),
-        ("core_backfill", 14),
-        ("extended_backfill", 25),
-        ("core_stream_ingest", 16),
-        ("write_batches", 8),
-    ],
-)
-def test_empty_input_gives_no_rows_but_every_column(spark, empty, name, columns):
-    result = JOBS[name](spark, empty.folder)
-    assert (result.count(), len(result.columns)) == (0, columns)
+    assert_rows(results[case].result().to_pylist(), expected)
+
+
+@for_jobs(DIVIDED_JOBS, in_tiny_units=True)
+def test_result_does_not_depend_on_how_work_is_divided(results, odd, case):
+    assert_rows(results[case].result().to_pylist(), EXPECTED[case.job](odd))
+
+
+@for_jobs(COLUMN_COUNTS, on_empty_tables=True)
+def test_empty_input_gives_no_rows_but_every_column(results, case):
+    assert results[case].result().shape == (0, COLUMN_COUNTS[case.job])
 
 
 def test_made_up_tables_reach_every_case(odd):

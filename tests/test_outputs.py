@@ -8,8 +8,10 @@ from urllib.parse import unquote
 
 import pytest
 
+from sensorgrid import IngestWindows
 from sensorgrid.plans import archive, catch_up, delivery, feeds, ingest
 from sensorgrid.plans.filling import fill_with_history, learn_history
+from sensorgrid.plans.profile_run import ProfileRun
 from sensorgrid.runtime import materialize, scratch_scope
 from sensorgrid.sinks.archive import archive_table
 from sensorgrid.sinks.keyed_table import KeyedTable
@@ -18,7 +20,7 @@ from tests.brute_force import filling, jobs
 from tests.brute_force.basics import CORE, HOUR, LOCAL, SLOT, finite, keyed
 from tests.made_up import ALDER, MONTHLY_HEADER, START
 from tests.made_up import tables as made_up_tables
-from tests.support import Tables, assert_rows, collect, files_under, write_tables
+from tests.support import Tables, assert_rows, collect, files_under, land, write_tables
 
 
 def csv_rows(content):
@@ -29,6 +31,10 @@ def report_of(path):
     return json.loads(path.read_text())
 
 
+def reported(folder, column):
+    return {json.loads(line)[column] for path in folder.glob("*.json") for line in path.read_text().splitlines()}
+
+
 def test_window_job_writes_batches_archive_and_quarantine_and_repeats_them_exactly(spark, odd, tmp_path):
     ingest.core_window_batches(spark, odd.folder, str(tmp_path))
     first, expected = files_under(tmp_path), jobs.core_window_batches(odd)
@@ -62,6 +68,15 @@ def test_window_job_runs_whole_windows_of_one_city(spark, odd):
     )
 
 
+def test_a_bound_on_stray_readings_spares_the_other_pages(spark, odd, tmp_path):
+    windows = IngestWindows(stray_minutes=10)
+    rows = ingest.core_window_batches(
+        spark, odd.folder, str(tmp_path), start=START + 20 * HOUR, end=START + 25 * HOUR, windows=windows
+    )
+    assert_rows(rows, [row for row in jobs.core_window_batches(odd) if row["batch_number"] == 148])
+    assert report_of(tmp_path / "core/reports/window_batches.json")["input"] == {"accepted": 2 * 3 * 61}
+
+
 def test_backfill_reports_the_cells_of_each_tier(spark, odd, tmp_path):
     ingest.core_backfill(spark, odd.folder, str(tmp_path))
     cells = report_of(tmp_path / "core/reports/backfill.json")["cells"]
@@ -86,7 +101,7 @@ def test_catch_up_finishes_a_stopped_run_before_it_goes_on(spark, tmp_path, monk
     rows, output = made_up_tables(), str(tmp_path / "output")
     early = [cursor | {"woke_at": START + 9 * HOUR + SLOT / 3} for cursor in rows["ingest_cursors"]]
     first = write_tables(tmp_path / "first", **rows | {"ingest_cursors": early})
-    write = ingest.ProfileRun.write
+    write = ProfileRun.write
 
     def write_core_only(run, *arguments, **options):
         if run.profile.name == "extended":
@@ -94,7 +109,7 @@ def test_catch_up_finishes_a_stopped_run_before_it_goes_on(spark, tmp_path, monk
         return write(run, *arguments, **options)
 
     with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="power"):
-        patch.setattr(ingest.ProfileRun, "write", write_core_only)
+        patch.setattr(ProfileRun, "write", write_core_only)
         catch_up.catch_up_from_cursor(spark, first.folder, output)
     batches = catch_up.catch_up_from_cursor(spark, write_tables(tmp_path / "second", **rows).folder, output)
 
@@ -122,7 +137,7 @@ def test_catch_up_finishes_a_stopped_run_before_it_goes_on(spark, tmp_path, monk
     cursors = {row["city"]: row["last_timestamp"] for row in collect(catch_up.saved_cursors(spark, output).read())}
     assert cursors[ALDER] == cursors["Blank"] == "2025-07-31T21:07:00Z"
     assert cursors["Ahead"] == "2026-01-01 00:00:00"
-    assert report_of(tmp_path / "output/reports/unreadable_cursors.json") == {"count": 1, "names": ["Unreadable"]}
+    assert reported(tmp_path / "output/reports/unreadable_cursors", "city") == {"Unreadable"}
 
 
 def test_a_second_delivery_session_offers_only_what_is_left(spark, odd, tmp_path):
@@ -131,17 +146,25 @@ def test_a_second_delivery_session_offers_only_what_is_left(spark, odd, tmp_path
     assert_rows(second, [row for row in first if row["outcome"] != "delivered"])
     delivered = [{"city": row["city"], "entry": row["file_name"]} for row in first if row["outcome"] == "delivered"]
     assert_rows(Tables(tmp_path).delivery_ledger, odd.delivery_ledger + delivered)
-    assert "Alder/batch_7.csv" in report_of(
-        tmp_path / "reports/deliver_batches.json"
-    )["skipped_without_number"]["names"]
-
-
+    assert "batch_7.csv" in reported(tmp_path / "reports/files_without_number", "file_name")
 def test_records_are_either_accepted_or_rejected(spark, odd, tmp_path):
     feeds.quarantine_records(spark, odd.folder, str(tmp_path))
     assert_rows(spark.read.parquet(str(tmp_path / "accepted")), expected_feeds.admitted(odd))
     assert_rows(spark.read.parquet(str(tmp_path / "rejected")), expected_feeds.quarantine_records(odd))
 
 
+def test_device_entries_keep_their_keys_even_null_ones(spark, odd):
+    entries = collect(feeds.scan_device_history(spark, odd.folder))
+    keys = {
+        (row["payload_id"], row["tier"], row["entry_no"]): set(json.loads(row["entry_json"] or "{}")) for row in entries
+    }
+    assert keys == {
+        (payload["payload_id"], tier, entry_no): set(entry)
+        for payload in odd.device_payloads
+        for tier, entry_no, entry in expected_feeds.device_entries(payload)
+    }
+
+
 def test_bad_payloads_are_kept_with_their_bodies(spark, odd, tmp_path):
     feeds.isolate_bad_payloads(spark, odd.folder, str(tmp_path))
     bad = [row for row in expected_feeds.isolate_bad_payloads(odd) if row["status"] in ("failed", "corrupt")]
@@ -164,6 +187,18 @@ def test_merging_late_readings_again_changes_nothing(spark, odd, tmp_path):
     assert_rows(archive_table(spark, str(tmp_path / "archive")).read(), jobs.merge_late_readings(odd))
 
 
+def test_a_repair_keeps_earlier_merges_unless_a_newer_line_was_appended(spark, odd, tmp_path):
+    tables, output = write_tables(tmp_path, readings=odd.readings, slot_archive=odd.slot_archive), str(
+        tmp_path / "output"
+    )
+    merged = collect(archive.merge_late_readings(spark, tables.folder, output))
+    updated = next(row for row in merged if row["merge_action"] == "updated")
+    newer = updated | {"line_id": 10_000, "pm1": 123.0}
+    land(tmp_path, "slot_archive", [newer])
+    archive.dedup_archive(spark, tables.folder, output)
+    assert_rows(archive_table(spark, f"{output}/archive").read(), [newer if row is updated else row for row in merged])
+
+
 def test_stored_history_is_enough_to_fill_new_readings(spark, odd, tmp_path):
     split, history = START + 140 * SLOT, str(tmp_path / "history")
     learn_history(spark, odd.folder, history, end=split)

@@ -140,6 +140,16 @@ def test_the_last_metric_with_a_late_outcome_labels_the_row(spark, skip_unmeasur
     assert [cells[sensor, 5][1] for sensor in series] == ["climatology", "sensor_down", label, "raw"]
 
 
+def test_loosely_typed_readings_with_a_metric_of_their_own(spark):
+    rows = [("7", "2025-07-01 00:01:00", "10"), ("7.0", "2025-07-01T03:11:00+03:00", "30"), ("x", "never", "1")]
+    grid = fill_gaps(
+        spark.createDataFrame(rows, "sensor string, ts string, value string"), settings=FillSettings(metrics=("value",))
+    )
+    assert sorted(
+        (row["timestamp_utc"][11:16], row["value"], row["data_source"], row["id"]) for row in collect(grid)
+    ) == [("00:00", 10, "raw", None), ("00:05", 20, "interpolated", None), ("00:10", 30, "raw", None)]
+
+
 def test_each_part_of_a_scope_is_filled_alone(spark, odd):
     readings = spark.read.parquet(f"{odd.folder}/readings.parquet").selectExpr(
         "*", "unix_seconds(ts) div 100000 AS part"
