@@ -36,12 +36,18 @@ _ENTRY = ", ".join(
         *(f"{key}_sum: string, {key}_count: string" for key in RATIO_KEYS.values()),
     ]
 )
-HISTORY_SCHEMA = f"struct<historical: struct<instant: array<struct<{_ENTRY}>>, hourly: array<struct<{_ENTRY}>>>>"
+ENTRY_SCHEMA = f"struct<{_ENTRY}>"
 
 
-def scan_history(payloads: DataFrame) -> DataFrame:
+def _with_history(payloads: DataFrame, entry_type: str) -> DataFrame:
+    return with_document(
+        payloads, f"struct<historical: struct<instant: array<{entry_type}>, hourly: array<{entry_type}>>>"
+    )
+
+
+def scan_history(payloads: DataFrame, entry_type: str = ENTRY_SCHEMA) -> DataFrame:
     """One row per ``entry`` of each readable payload, with its ``tier``, ``entry_no`` and ``ts``."""
-    tiers = with_document(payloads, HISTORY_SCHEMA).selectExpr(
+    tiers = _with_history(payloads, entry_type).selectExpr(
         *_PAYLOAD_COLUMNS,
         "stack(2, 'instant', document.historical.instant, 'hourly', document.historical.hourly) AS (tier, entries)",
     )
@@ -89,6 +95,5 @@ def device_status(payloads: DataFrame) -> DataFrame:
         {"failed": "body IS NULL", "ok": "entry_count > 0", "corrupt": f"document IS NULL AND NOT {is_blank('body')}"},
         otherwise="empty",
     )
-    outline = "struct<historical: struct<instant: array<struct<ts: string>>, hourly: array<struct<ts: string>>>>"
-    counted = with_document(payloads, outline).select("*", *named(entry_count=entry_count))
+    counted = _with_history(payloads, "struct<ts: string>").select("*", *named(entry_count=entry_count))
     return counted.select(*payloads.columns, *named(status=status), "entry_count")

@@ -153,16 +153,13 @@ def test_records_are_either_accepted_or_rejected(spark, odd, tmp_path):
     assert_rows(spark.read.parquet(str(tmp_path / "rejected")), expected_feeds.quarantine_records(odd))
 
 
-def test_device_entries_keep_their_keys_even_null_ones(spark, odd):
+def test_device_entries_are_scanned_whole(spark, odd):
+    bodies = {payload["payload_id"]: payload["body"] for payload in odd.device_payloads}
     entries = collect(feeds.scan_device_history(spark, odd.folder))
-    keys = {
-        (row["payload_id"], row["tier"], row["entry_no"]): set(json.loads(row["entry_json"] or "{}")) for row in entries
-    }
-    assert keys == {
-        (payload["payload_id"], tier, entry_no): set(entry)
-        for payload in odd.device_payloads
-        for tier, entry_no, entry in expected_feeds.device_entries(payload)
-    }
+    for row in entries:
+        history = json.loads(bodies[row["payload_id"]])["historical"]
+        assert json.loads(row.pop("entry_json")) == history[row["tier"]][row["entry_no"] - 1]
+    assert_rows(entries, expected_feeds.flatten_device_history(odd))
 
 
 def test_bad_payloads_are_kept_with_their_bodies(spark, odd, tmp_path):
