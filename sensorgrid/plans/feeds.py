@@ -64,7 +64,7 @@ def quarantine_records(
 
 def scan_device_history(spark: SparkSession, tables: str) -> DataFrame:
     """Every entry of the device histories with its time and its whole JSON, in which a new dialect would show."""
-    entries = devices.scan_history(read_bodies(spark, tables, "device_payloads"), entry_type="variant")
+    entries = devices.scan_history(read_bodies(spark, tables, "device_payloads"), as_variant=True)
     return entries.select("payload_id", "tier", "entry_no", "device_key", "ts", *named(entry_json="to_json(entry)"))
 
 

@@ -45,16 +45,17 @@ def _with_history(payloads: DataFrame, entry_type: str) -> DataFrame:
     )
 
 
-def scan_history(payloads: DataFrame, entry_type: str = ENTRY_SCHEMA) -> DataFrame:
+def scan_history(payloads: DataFrame, as_variant: bool = False) -> DataFrame:
     """One row per ``entry`` of each readable payload, with its ``tier``, ``entry_no`` and ``ts``."""
+    entry_type, time = (
+        ("variant", "try_variant_get(entry, '$.ts', 'string')") if as_variant else (ENTRY_SCHEMA, "entry.ts")
+    )
     tiers = _with_history(payloads, entry_type).selectExpr(
         *_PAYLOAD_COLUMNS,
         "stack(2, 'instant', document.historical.instant, 'hourly', document.historical.hourly) AS (tier, entries)",
     )
     entries = tiers.selectExpr(*_PAYLOAD_COLUMNS, "tier", "posexplode(entries) AS (position, entry)")
-    return entries.select(
-        *_PAYLOAD_COLUMNS, "tier", "entry", *named(entry_no="position + 1", ts=parse_instant("entry.ts"))
-    )
+    return entries.select(*_PAYLOAD_COLUMNS, "tier", "entry", *named(entry_no="position + 1", ts=parse_instant(time)))
 
 
 def flatten_history(payloads: DataFrame) -> DataFrame:
