@@ -6,14 +6,14 @@ Stored bodies each have their own header and ragged lines, so they are split her
 
 from __future__ import annotations
 
-from sensorgrid.functions.sql import quoted
+from sensorgrid.functions.sql import any_of, quoted
 
-_BYTE_ORDER_MARK = quoted("﻿")
+_BYTE_ORDER_MARK = quoted("\ufeff")
 _LINE_END = quoted(r"\r?\n")
 _NOT_BLANK = quoted(r"(?U)\S")
 _CELL_AND_COMMA = quoted(r'(?s)("(?:[^"]++|"")*+"[^,]*+|".*|[^,]*+),')
 _QUOTED_CELL = quoted(r'(?s)\A"((?:[^"]++|"")*+)"?')
-_NEEDS_QUOTES = quoted(r'[",\r\n]|\A\z')
+_SPECIAL_CHARACTERS = '",\r\n'
 
 
 def csv_lines(body: str) -> str:
@@ -34,4 +34,5 @@ def csv_cells(line: str) -> str:
 def csv_field(text: str) -> str:
     """Text as a CSV field. Null gives an empty field and empty text a pair of quotes."""
     escaped = f"""concat('"', replace({text}, '"', '""'), '"')"""
-    return f"CASE WHEN {text} IS NULL THEN '' WHEN {text} RLIKE {_NEEDS_QUOTES} THEN {escaped} ELSE {text} END"
+    needs_quotes = any_of([f"{text} = ''", *(f"contains({text}, {quoted(mark)})" for mark in _SPECIAL_CHARACTERS)])
+    return f"CASE WHEN {text} IS NULL THEN '' WHEN {needs_quotes} THEN {escaped} ELSE {text} END"

@@ -23,6 +23,11 @@ def columns(expressions: Mapping[str, str] | None = None, /, **more: str) -> dic
     return {name: F.expr(expression) for name, expression in {**(expressions or {}), **more}.items()}
 
 
+def computed_once(expression: str) -> str:
+    """A costly expression as the output of a one-row generator, so that filters pushed down do not repeat it."""
+    return f"explode(array({expression}))"
+
+
 def any_of(conditions: Iterable[str]) -> str:
     return "(" + " OR ".join(conditions) + ")"
 

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from sensorgrid.functions.sql import named
-from sensorgrid.operators.climatology import fill_from_medians, hourly_medians, mark_outages
-from sensorgrid.operators.donors import donor_fills, eligible_gaps, find_donors, merge_fills
+from sensorgrid.operators.climatology import fill_from_medians, fill_from_own_medians, hourly_medians, mark_outages
+from sensorgrid.operators.donors import donor_fills, eligible_gaps, merge_fills
 from sensorgrid.operators.gaps import has_hole
 from sensorgrid.operators.grid import interpolate, slot_means, with_measured_span
-from sensorgrid.operators.networks import with_network
+from sensorgrid.operators.networks import sensor_cities, with_network
 from sensorgrid.operators.shape import conform, publish, reading_types
 from sensorgrid.operators.tiles import Tiles
 from sensorgrid.runtime import materialize
@@ -30,9 +30,7 @@ def stored_grid(
 
 def fill_holes_from_donors(grid: DataFrame, settings: FillSettings, donors: DataFrame | None = None) -> DataFrame:
     """Tier 2 on a stored grid: its rows with a hole, with their donor fills, stored in turn."""
-    tiles = Tiles(grid, settings)
-    donors = find_donors(tiles, settings) if donors is None else donors
-    fills = donor_fills(tiles, eligible_gaps(grid, settings), donors, settings)
+    fills = donor_fills(Tiles(grid, settings), eligible_gaps(grid, settings), settings, donors)
     return materialize(merge_fills(grid.where("has_hole"), fills, settings), "donor-filled")
 
 
@@ -50,17 +48,21 @@ def fill_slots(
 ) -> DataFrame:
     """Slot means to a working grid that has been through all four tiers.
 
-    After Tier 1 most rows are complete. They stay where they are; only the rows with a hole
-    go through the joins of the later tiers.
+    Where there can be no donors, a series needs nothing but itself, and all tiers run in the task
+    that orders it. Otherwise the grid is stored after Tier 1. Most of its rows are then complete
+    and stay where they are; only those with a hole go through the joins of the later tiers.
 
     Args:
         registry: Gives each ``sensor`` its ``city``. Without it, no donors are used.
         donors: Donor pairs to use in place of the grid's own, as from ``find_donors``.
         medians: Medians to use in place of the grid's own, as from ``hourly_medians``.
     """
+    use_donors = registry is not None and (donors is not None or settings.donors_possible)
+    if not use_donors and medians is None:
+        placed = slots if registry is None else slots.join(sensor_cities(registry), "sensor", "left")
+        return mark_outages(fill_from_own_medians(interpolate(placed, settings), settings), settings)
     # Medians from elsewhere can fill even a metric that has no value in this grid.
     grid = stored_grid(slots, registry, settings, fill_unmeasured=medians is not None)
-    use_donors = registry is not None and (donors is not None or settings.donors_possible)
     holed = fill_holes_from_donors(grid, settings, donors) if use_donors else grid.where("has_hole")
     if medians is None:
         medians = hourly_medians(with_holes_replaced(grid, holed), settings, needed_by=holed)

@@ -5,7 +5,7 @@ Medians are exact. A group is one sensor's slots in one hour of the week: 12 val
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from sensorgrid.functions.numbers import median_of_sorted
 from sensorgrid.functions.sql import any_of, columns, named
@@ -44,8 +44,8 @@ def hourly_medians(grid: DataFrame, settings: FillSettings, needed_by: DataFrame
     return lists.select(*key, *named(for_each_metric(summary, settings.metrics)))
 
 
-def fill_from_medians(grid: DataFrame, medians: DataFrame, settings: FillSettings) -> DataFrame:
-    """Tier 3: cells in gaps of up to ``climatology_minutes`` take their hour's median, if there is one."""
+def _median_fills(settings: FillSettings) -> dict[str, Column]:
+    """Each metric's new value and state, given its ``_median``."""
     filled = {}
     for metric in settings.metrics:
         fits = f"{_wants_median(metric, settings)} AND {metric}_median IS NOT NULL"
@@ -53,8 +53,21 @@ def fill_from_medians(grid: DataFrame, medians: DataFrame, settings: FillSetting
             metric: f"IF({fits}, {metric}_median, {metric})",
             f"{metric}_state": f"IF({fits}, {CLIMATOLOGY}, {metric}_state)",
         }
+    return columns(filled)
+
+
+def fill_from_medians(grid: DataFrame, medians: DataFrame, settings: FillSettings) -> DataFrame:
+    """Tier 3: cells in gaps of up to ``climatology_minutes`` take their hour's median, if there is one."""
     with_medians = with_week_hour(grid, settings).join(medians, [*settings.series_key, "week_hour"], "left")
-    return with_medians.withColumns(columns(filled)).select(*grid.columns)
+    return with_medians.withColumns(_median_fills(settings)).select(*grid.columns)
+
+
+def fill_from_own_medians(grid: DataFrame, settings: FillSettings) -> DataFrame:
+    """Tier 3 with the grid's own medians. Straight after interpolation it needs no further shuffle."""
+    median = f"median({{m}}) OVER (PARTITION BY {', '.join(settings.series_key)}, week_hour)"
+    medians = for_each_metric({"median": median}, settings.metrics)
+    with_medians = with_week_hour(grid, settings).select("*", *named(medians))
+    return with_medians.withColumns(_median_fills(settings)).select(*grid.columns)
 
 
 def mark_outages(grid: DataFrame, settings: FillSettings) -> DataFrame:

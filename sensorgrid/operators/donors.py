@@ -6,6 +6,8 @@ from :func:`~sensorgrid.operators.chain.stored_grid`.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from sensorgrid.functions.numbers import round_half_even
@@ -70,10 +72,18 @@ def eligible_gaps(grid: DataFrame, settings: FillSettings) -> DataFrame:
     return measured.where(donors_may_fill("run_slots", settings)).drop("known_before", "known_after", "run_slots")
 
 
-def donor_fills(tiles: Tiles, gaps: DataFrame, donors: DataFrame, settings: FillSettings) -> DataFrame:
-    """One row per cell of the gaps that donors can fill; ``fill_value`` is their r-weighted mean, to 2 decimals."""
+def donor_fills(
+    tiles: Tiles, gaps: DataFrame, settings: FillSettings, donors: DataFrame | None = None, also: Sequence[str] = ()
+) -> DataFrame:
+    """One row per cell of the gaps that donors can fill; ``fill_value`` is their r-weighted mean, to 2 decimals.
+
+    ``donors`` are pairs as from :func:`find_donors`. Without them, the tiles' own are used.
+    ``also`` names further sums of :meth:`~sensorgrid.operators.tiles.Tiles.donor_sums`.
+    """
+    if donors is None and not tiles.hold_whole_series:
+        donors = find_donors(tiles, settings)
     # With a gap in one task, adding up the panels and :func:`merge_fills` share this shuffle.
-    sums = merge_sums(tiles.donor_sums(gaps, donors).repartition(*settings.series_key, "gap_first"))
+    sums = merge_sums(tiles.donor_sums(gaps, donors, also).repartition(*settings.series_key, "gap_first"))
     return sums.select("*", *named(fill_value=WEIGHTED_MEAN))
 
 

@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 MOMENTS = (
-    "shared_slots", "sensor_mean", "donor_mean", "sensor_squares", "donor_squares", "products",
-    "sensor_low", "sensor_high", "donor_low", "donor_high",
+    "shared_slots", "products",
+    "sensor_mean", "sensor_squares", "sensor_low", "sensor_high",
+    "donor_mean", "donor_squares", "donor_low", "donor_high",
 )
-SUMS = ("donor_count", "weight_sum", "weighted_sum", "calibrated_sum", "best_r")
 DONOR_TERMS = ("donor", "r", "slope", "intercept")
 
 # A sum of squares below this share of its uncentred size, or this much per slot, is recomputed directly.
@@ -21,133 +21,178 @@ _TRUSTED_VARIANCE = 1e-12
 
 
 def pack(batches: Iterable[pa.RecordBatch], key: Sequence[str], metrics: Sequence[str]) -> Iterator[pa.RecordBatch]:
-    """Turns each run of rows with one key into one row, with its ``slots`` and ``values`` as raw bytes."""
+    """Turns each run of rows with one key into one row per ``metric``, with its known ``values`` as raw bytes.
+
+    Their slots travel as ``steps`` from one to the next, which a shuffle compresses to almost nothing.
+    """
     for batch in batches:
         starts_run = np.arange(batch.num_rows) == 0
         for name in key:
             starts_run[1:] |= pc.not_equal(batch[name][1:], batch[name][:-1]).to_numpy(zero_copy_only=False)
-        starts = np.flatnonzero(starts_run)
-        values = np.column_stack([batch[metric].to_numpy(zero_copy_only=False) for metric in metrics])
-        packed = batch.select(key).take(starts)
-        for name, column in (("slots", batch["slot"].to_numpy()), ("values", values)):
-            runs = [run.tobytes() for run in np.split(column, starts)[1:]]
-            packed = packed.append_column(name, pa.array(runs, pa.binary()))
-        yield packed
+        run_of_row = np.cumsum(starts_run)
+        for metric in metrics:
+            values = batch[metric].to_numpy(zero_copy_only=False)
+            known = np.flatnonzero(~np.isnan(values))
+            starts = np.flatnonzero(np.diff(run_of_row[known], prepend=0))
+            slots = batch["slot"].to_numpy()[known]
+            steps = np.diff(slots, prepend=0)
+            steps[starts] = slots[starts]
+            yield (
+                batch.select(key)
+                .take(known[starts])
+                .append_column("metric", pa.repeat(metric, len(starts)))
+                .append_column("steps", _cut_into_bytes(steps, starts))
+                .append_column("values", _cut_into_bytes(values[known], starts))
+            )
+
+
+def _cut_into_bytes(numbers: np.ndarray, starts: np.ndarray) -> pa.Array:
+    borders = (np.append(starts, len(numbers)) * numbers.itemsize).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(borders), pa.py_buffer(numbers)])
 
 
 class _Tile:
-    """A tile's packed rows as one sensors-by-slots matrix per metric, with NaN where there is no value."""
+    """A tile's packed rows as ``values``: a row per sensor and a column per slot, with NaN for no value."""
 
-    def __init__(self, packed: pa.Table, metrics: Sequence[str]):
-        slots = [np.frombuffer(run, np.int64) for run in packed["slots"].to_pylist()]
-        values = np.frombuffer(b"".join(packed["values"].to_pylist()), np.float64).reshape(-1, len(metrics))
+    def __init__(self, packed: pa.Table):
+        runs = [np.frombuffer(steps, np.int64).cumsum() for steps in packed["steps"].to_pylist()]
+        slots = np.concatenate(runs)
         self.sensors, first_run, row = np.unique(packed["sensor"].to_numpy(), return_index=True, return_inverse=True)
-        self.slots, self._column = np.unique(np.concatenate(slots), return_inverse=True)
-        self.per_sensor = packed.drop_columns(["slots", "values"]).take(first_run)
-        self._row = np.repeat(row, [len(run) for run in slots])
-        self._values = dict(zip(metrics, values.T))
-
-    def matrix(self, metric: str) -> np.ndarray:
-        values = np.full((len(self.sensors), len(self.slots)), np.nan)
-        values[self._row, self._column] = self._values[metric]
-        return values
-
-    def differ(self, column: str) -> np.ndarray:
-        """Which pairs of sensors differ in a column."""
+        self.per_sensor = packed.drop_columns(["steps", "values"]).take(first_run)
+        self.slots = np.arange(slots.min(), slots.max() + 1)
+        self.values = np.full((len(self.sensors), len(self.slots)), np.nan)
+        cells = np.repeat(row, [len(run) for run in runs]), slots - self.slots[0]
+        self.values[cells] = np.frombuffer(b"".join(packed["values"].to_pylist()), np.float64)
+
+    def compare(self, column: str, relation: np.ufunc) -> np.ndarray:
+        """A relation between the values that each two sensors have in a column."""
         values = self.per_sensor[column].to_numpy()
-        return values[:, None] != values[None, :]
+        return relation.outer(values, values)
 
     def own_pairs(self) -> np.ndarray:
-        """The listed ``partners`` if there are any; else the pairs across two panels, or within a single one."""
+        """The listed ``partners`` if there are any; else each pair across two panels, or within a single one, once."""
         if "partners" in self.per_sensor.column_names:
             return np.array([np.isin(self.sensors, partners) for partners in self.per_sensor["partners"].to_pylist()])
         one_panel = self.per_sensor["low_panel"][0] == self.per_sensor["high_panel"][0]
-        return np.triu(self.differ("panel") | one_panel, 1)
-
-
-def pair_moments(packed: pa.Table, metrics: Sequence[str], schema: pa.Schema) -> pa.Table:
-    """Means and centred second moments, over shared slots, of the sensor pairs that this tile owns."""
-    tile = _Tile(packed, metrics)
-    owned, parts = tile.own_pairs(), []
-    for metric in metrics:
-        sensor, donor, fields = _moments(tile.matrix(metric), owned)
-        fields |= {
-            "sensor": tile.sensors[sensor],
-            "donor": tile.sensors[donor],
-            "metric": pa.repeat(metric, len(donor)),
-        }
-        fields |= {name: pa.repeat(packed[name][0], len(donor)) for name in schema.names if name not in fields}
-        parts.append(pa.table(fields, schema=schema))
-    return pa.concat_tables(parts)
+        return self.compare("sensor" if one_panel else "panel", np.less)
 
 
-def _moments(values: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray, dict[str, np.ndarray]]:
-    """The two row numbers and the ``MOMENTS`` of each wanted pair of rows that shares a slot."""
+def _centred(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each row's mean, its departures from that, and a mask. The last two are 0 where there is no value."""
     known = ~np.isnan(values)
-    mask = known.astype(float)
-    level = np.nansum(values, axis=1) / np.maximum(mask.sum(axis=1), 1)
-    centred = np.where(known, values - level[:, None], 0.0)
+    level = np.sum(values, axis=1, where=known) / known.sum(axis=1)
+    return level, np.where(known, values - level[:, None], 0.0), known.astype(float)
 
-    # Entry (i, j) of each matrix is about row i, over the slots that it shares with row j.
-    shared, raw_squares = mask @ mask.T, (centred * centred) @ mask.T
-    means = (centred @ mask.T) / np.maximum(shared, 1)
-    squares = raw_squares - shared * means * means
-    products = centred @ centred.T - shared * means * means.T
 
-    x, y = np.nonzero(wanted & (shared > 0))
-    varies = np.full(len(x), np.inf)
-    levels = [level[x] + means[x, y], level[y] + means[y, x]]
-    moments = np.array([shared[x, y], *levels, squares[x, y], squares[y, x], products[x, y], *[-varies, varies] * 2])
+def _moments(values: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray, dict[str, np.ndarray]]:
+    """The lower and higher row number and the ``MOMENTS`` of each wanted pair of rows that shares a slot."""
+    rows, columns = np.flatnonzero(wanted.any(axis=1)), np.flatnonzero(wanted.any(axis=0))
+    (level_a, a, has_a), (level_b, b, has_b) = _centred(values[rows]), _centred(values[columns])
+    overlap = has_a @ has_b.T
+    at = np.nonzero(wanted[np.ix_(rows, columns)] & (overlap > 0))
+    shared, pair = overlap[at], np.array([rows[at[0]], columns[at[1]]])
+
+    # These have a row for each side of the pairs, and cover only the slots that the two sides share.
+    shifts = np.array([(a @ has_b.T)[at], (has_a @ b.T)[at]]) / shared
+    raw_squares = np.array([((a * a) @ has_b.T)[at], (has_a @ (b * b).T)[at]])
+    means = np.array([level_a[at[0]], level_b[at[1]]]) + shifts
+    squares = raw_squares - shared * shifts * shifts
+    lows, highs = np.full(pair.shape, -np.inf), np.full(pair.shape, np.inf)
+    products = (a @ b.T)[at] - shared * shifts[0] * shifts[1]
 
     # Subtraction cannot tell a constant series from rounding noise, so such pairs are looked at one by one.
     doubtful = squares <= _TRUSTED_SHARE * raw_squares + _TRUSTED_VARIANCE * shared
-    for pair in np.flatnonzero(doubtful[x, y] | doubtful[y, x]):
-        both = known[x[pair]] & known[y[pair]]
-        a, b = values[x[pair], both], values[y[pair], both]
-        da, db = a - a.mean(), b - b.mean()
-        moments[1:, pair] = a.mean(), b.mean(), da @ da, db @ db, da @ db, a.min(), a.max(), b.min(), b.max()
-    return x, y, dict(zip(MOMENTS, moments))
+    for one in np.flatnonzero(doubtful.any(axis=0)):
+        both = values[pair[:, one]]
+        both = both.compress(~np.isnan(both).any(axis=0), axis=1)
+        means[:, one], lows[:, one], highs[:, one] = both.mean(axis=1), both.min(axis=1), both.max(axis=1)
+        first, second = both - means[:, one, None]
+        squares[:, one], products[one] = (first @ first, second @ second), first @ second
 
+    sides = np.stack([means, squares, lows, highs], axis=1)
+    lower, higher = np.where(pair[0] < pair[1], sides, sides[::-1])
+    return pair.min(axis=0), pair.max(axis=0), dict(zip(MOMENTS, [shared, products, *lower, *higher]))
 
-def donor_sums(spans: pa.Table, packed: pa.Table, metrics: Sequence[str], schema: pa.Schema) -> pa.Table:
-    """For each slot of each span, the ``SUMS`` over those of its ``donors`` that have a value there."""
+
+def _correlation(moments: dict[str, np.ndarray]) -> np.ndarray:
+    """Pearson's r, or NaN where either sensor is constant."""
+    varies = (moments["sensor_low"] < moments["sensor_high"]) & (moments["donor_low"] < moments["donor_high"])
+    scale = np.sqrt(moments["sensor_squares"]) * np.sqrt(moments["donor_squares"])
+    return np.clip(moments["products"] / np.where(varies & (scale > 0), scale, np.nan), -1, 1)
+
+
+def pair_moments(packed: pa.Table, schema: pa.Schema) -> pa.Table:
+    """Means and centred second moments, over shared slots, of the sensor pairs that this tile owns."""
+    tile = _Tile(packed)
+    sensor, donor, fields = _moments(tile.values, tile.own_pairs())
+    fields |= {"sensor": tile.sensors[sensor], "donor": tile.sensors[donor]}
+    fields |= {name: pa.repeat(packed[name][0], len(donor)) for name in schema.names if name not in fields}
+    return pa.table(fields, schema=schema)
+
+
+def listed_donors(targets: pa.Table, tile: _Tile) -> np.ndarray:
+    """The r, slope and intercept of the targets' listed ``donors``, as three targets-by-sensors matrices."""
+    lists = targets["donors"].combine_chunks()
+    donor, *terms = (lists.flatten().field(name).to_numpy() for name in DONOR_TERMS)
+    present = np.isin(donor, tile.sensors)
+    target, row = lists.value_parent_indices().to_numpy()[present], np.searchsorted(tile.sensors, donor[present])
+    lines = np.zeros((3, targets.num_rows, len(tile.sensors)))
+    lines[:, target, row] = np.array(terms)[:, present]
+    return lines
+
+
+def correlated_donors(targets: pa.Table, tile: _Tile, least_r: float, least_shared: int) -> np.ndarray:
+    """Like :func:`listed_donors`, but found in the tile itself, which must hold the targets' whole history."""
+    wanted = targets["sensor"].to_numpy()
+    is_target = np.isin(tile.sensors, wanted)
+    lower, higher, moments = _moments(tile.values, tile.own_pairs() & np.logical_or.outer(is_target, is_target))
+    r = _correlation(moments)
+    good = (moments["shared_slots"] >= least_shared) & (r >= least_r)
+    pairs = {name: column[good] for name, column in dict(moments, r=r, sensor=lower, donor=higher).items()}
+    lines = np.zeros((3, len(tile.sensors), len(tile.sensors)))
+    for own, other in (("sensor", "donor"), ("donor", "sensor")):
+        slope = pairs["products"] / pairs[f"{other}_squares"]
+        lines[:, pairs[own], pairs[other]] = pairs["r"], slope, pairs[f"{own}_mean"] - slope * pairs[f"{other}_mean"]
+    return lines[:, np.searchsorted(tile.sensors, wanted)]
+
+
+def donor_sums(
+    spans: pa.Table, packed: pa.Table, find_donors: Callable[[pa.Table, _Tile], np.ndarray], schema: pa.Schema
+) -> pa.Table:
+    """For each slot of each span, the sums that the schema asks for, over the donors that have a value there."""
     if spans.num_rows == 0 or packed.num_rows == 0:
         return schema.empty_table()
-    tile = _Tile(packed, metrics)
-    lists = spans["donors"].combine_chunks()
-    borders = np.cumsum([0, *lists.value_lengths().to_numpy()])
-    donor, r, slope, intercept = (lists.flatten().field(name).to_numpy() for name in DONOR_TERMS)
-    donor_row = np.minimum(np.searchsorted(tile.sensors, donor), len(tile.sensors) - 1)
-    in_tile = tile.sensors[donor_row] == donor
+    tile = _Tile(packed)
+    _, one_span_each, target_of = np.unique(spans["sensor"].to_numpy(), return_index=True, return_inverse=True)
+    r, slope, intercept = find_donors(spans.take(one_span_each), tile)
+
     first = np.searchsorted(tile.slots, spans["gap_first"].to_numpy())
     beyond = np.searchsorted(tile.slots, spans["gap_last"].to_numpy(), side="right")
-    span_metrics = spans["metric"].to_numpy()
-
-    span_of, slot_of, sums = [], [], []
-    for metric in np.unique(span_metrics):
-        matrix = tile.matrix(metric)
-        for span in np.flatnonzero(span_metrics == metric):
-            own, period = slice(borders[span], borders[span + 1]), slice(first[span], beyond[span])
-            values, weights = matrix[donor_row[own], period], r[own]
-            known = ~np.isnan(values) & in_tile[own, None]
-            values = np.where(known, values, 0.0)
-            calibrated = (weights * slope[own]) @ values + (weights * intercept[own]) @ known
-            best = (weights[:, None] * known).max(axis=0)
-            sums.append([known.sum(axis=0), weights @ known, weights @ values, calibrated, best])
-            span_of.append(np.full(values.shape[1], span))
-            slot_of.append(tile.slots[period])
-    totals = np.hstack(sums)
-    found = totals[0] > 0
-    echoed = spans.drop_columns("donors").take(np.concatenate(span_of)[found])
-    fields = dict(zip(SUMS, totals[:, found]), slot=np.concatenate(slot_of)[found])
-    return pa.table({name: fields[name] if name in fields else echoed[name] for name in schema.names}, schema=schema)
+    span_of = np.repeat(np.arange(spans.num_rows), beyond - first)
+    column_of = np.concatenate([np.arange(start, end) for start, end in zip(first, beyond)])
+    cells = target_of[span_of], column_of
+
+    known = np.isfinite(tile.values).astype(float)
+    values = np.where(known, tile.values, 0.0)
+    sums = {"weight_sum": (r @ known)[cells], "weighted_sum": (r @ values)[cells]}
+    if "donor_count" in schema.names:
+        sums["donor_count"] = ((r > 0) @ known)[cells]
+    if "calibrated_sum" in schema.names:
+        sums["calibrated_sum"] = ((r * slope) @ values + (r * intercept) @ known)[cells]
+    if "best_r" in schema.names:
+        offered = (r[target, :, None] * known[:, start:end] for target, start, end in zip(target_of, first, beyond))
+        sums["best_r"] = np.concatenate([weights.max(axis=0) for weights in offered])
+
+    found = sums["weight_sum"] > 0
+    fields = {name: column[found] for name, column in dict(sums, slot=tile.slots[column_of]).items()}
+    fields |= {name: spans[name].take(span_of[found]) for name in schema.names if name not in fields}
+    return pa.table(fields, schema=schema)
 
 
 def hash_buckets(packed: pa.Table, width: int, tables: int, digits: int, directions: int) -> pa.Table:
     """Each sensor's bucket in every hash table. A bucket's digits are the random directions closest to the curve."""
-    tile = _Tile(packed, ["value"])
-    curves = tile.matrix("value")
-    curves -= np.nanmedian(curves, axis=1, keepdims=True)
+    tile = _Tile(packed)
+    curves = tile.values - np.nanmedian(tile.values, axis=1, keepdims=True)
     spike = 4 * np.nanmean(np.abs(curves), axis=1, keepdims=True)
     curves = np.clip(curves, -spike, spike)
     curves = np.nan_to_num(curves - np.nanmean(curves, axis=1, keepdims=True))
@@ -163,7 +208,7 @@ def hash_buckets(packed: pa.Table, width: int, tables: int, digits: int, directi
 
 def alike_pairs(packed: pa.Table, least_r: float) -> pa.Table:
     """The tile's pairs from different networks that correlate by more than ``least_r``."""
-    tile = _Tile(packed, ["value"])
-    x, y, moments = _moments(tile.matrix("value"), tile.own_pairs() & tile.differ("network"))
-    alike = moments["products"] > least_r * np.sqrt(moments["sensor_squares"] * moments["donor_squares"])
-    return pa.table({"sensor": tile.sensors[x[alike]], "donor": tile.sensors[y[alike]]})
+    tile = _Tile(packed)
+    sensor, donor, moments = _moments(tile.values, tile.own_pairs() & tile.compare("network", np.not_equal))
+    alike = _correlation(moments) > least_r
+    return pa.table({"sensor": tile.sensors[sensor[alike]], "donor": tile.sensors[donor[alike]]})

@@ -1,14 +1,15 @@
 """Sensor-by-sensor work without a row per pair and slot.
 
 A self-join on the slot would emit n² rows for each slot of a city with n sensors. Instead the
-city's sensors are hashed into *panels* and time is cut into *periods*. A *tile* is two panels
-over one period: its size is bounded however large the city or long the history, and inside it
-the work is a few matrix products. Spark shuffles the series to their tiles and adds up the results.
+city's sensors are hashed into *panels* and time is cut into *periods*. A *tile* is one metric of two
+panels over one period: its size is bounded however large the city or long the history, and inside
+it the work is a few matrix products. Spark shuffles the series to their tiles and adds up the results.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -23,6 +24,15 @@ from sensorgrid.settings import FillSettings
 
 PANEL_PAIR = {"low_panel": "least(panel, other_panel)", "high_panel": "greatest(panel, other_panel)"}
 
+# What a tile can tell about a cell's donors, and how the answers of several tiles combine.
+_SUMS = {
+    "weight_sum": "sum(weight_sum)",
+    "weighted_sum": "sum(weighted_sum)",
+    "calibrated_sum": "sum(calibrated_sum)",
+    "donor_count": "int(sum(donor_count))",
+    "best_r": "max(best_r)",
+}
+
 
 def _panel(sensor: str) -> str:
     return f"int(pmod(xxhash64({sensor}), panels))"
@@ -40,21 +50,21 @@ def _schema(source: DataFrame, copied: Sequence[str], added: dict[str, str]) ->
 
 
 def pack_series(rows: DataFrame, key: Sequence[str], metrics: Sequence[str]) -> DataFrame:
-    """Packs neighbouring rows with one non-null key into one row, so that a shuffle moves series, not slots."""
+    """Packs neighbouring rows with one non-null key into a row per metric, so a shuffle moves series, not slots."""
     pack = shipped(tile_math.pack)
-    schema = _schema(rows, key, {"slots": "binary", "values": "binary"})
+    schema = _schema(rows, key, {"metric": "string", "steps": "binary", "values": "binary"})
     return rows.select(*key, "slot", *metrics).mapInArrow(lambda batches: pack(batches, key, metrics), schema)
 
 
-def tile_moments(series: DataFrame, tile: Sequence[str], keep: Sequence[str], metrics: Sequence[str]) -> DataFrame:
-    """The moments of each tile's pairs, from packed series.
+def tile_moments(series: DataFrame, tile: Sequence[str], keep: Sequence[str]) -> DataFrame:
+    """The moments of each tile's pairs, from packed series of one metric.
 
     A pair that clearly varies has infinite ``_low`` and ``_high`` bounds; near-constant ones get exact ones.
     """
-    added = {"metric": "string", "sensor": "bigint", "donor": "bigint"} | dict.fromkeys(tile_math.MOMENTS, "double")
+    added = {"sensor": "bigint", "donor": "bigint"} | dict.fromkeys(tile_math.MOMENTS, "double")
     schema = _schema(series, keep, added | {"shared_slots": "bigint"})
     compute, layout = shipped(tile_math.pair_moments), to_arrow_schema(schema)
-    return series.groupBy(*tile).applyInArrow(lambda packed: compute(packed, metrics, layout), schema)
+    return series.groupBy(*tile).applyInArrow(lambda packed: compute(packed, layout), schema)
 
 
 class Tiles:
@@ -65,55 +75,67 @@ class Tiles:
 
     def __init__(self, grid: DataFrame, settings: FillSettings):
         self._settings = settings
-        self._key = [*settings.network_key, "period", *PANEL_PAIR]
-        rows = grid.where(f"city IS NOT NULL AND {has_value(settings)}").withColumns(
-            columns(period=self._period("slot"))
-        )
-        self._rows = to_tiles(
-            pack_series(rows, [*settings.network_key, "panels", "sensor", "period"], settings.metrics)
-        )
+        self._key = [*settings.network_key, "metric", "period", *PANEL_PAIR]
+        rows = grid.where(f"city IS NOT NULL AND {has_value(settings)}")
+        rows = rows.withColumns(columns(period=self._period("slot")))
+        series = [*settings.network_key, "panels", "sensor", "period"]
+        self._rows = to_tiles(pack_series(rows, series, settings.metrics))
 
     @property
-    def _has_one_period(self) -> bool:
+    def hold_whole_series(self) -> bool:
+        """Whether there is only one period, so that a tile can judge its own pairs."""
         return self._settings.spans_at_most(self._settings.tile_slots)
 
     def _period(self, slot: str) -> str:
-        return "0L" if self._has_one_period else f"floor({slot} / {self._settings.tile_slots}D)"
+        return "0L" if self.hold_whole_series else f"floor({slot} / {self._settings.tile_slots}D)"
 
     def period_moments(self) -> DataFrame:
         """Per metric, ``period`` and pair of one city's sensors (``sensor < donor``): moments over shared slots."""
-        keep = [*self._settings.network_key, "panels", "period"]
-        return tile_moments(self._rows, self._key, keep, self._settings.metrics)
+        return tile_moments(self._rows, self._key, keep=[*self._settings.network_key, "panels", "metric", "period"])
 
     def moments(self) -> DataFrame:
         """The same over all time. With a single period, unwanted pairs can be dropped before any shuffle."""
-        return self.period_moments().drop("period") if self._has_one_period else merge_moments(self.period_moments())
+        per_period = self.period_moments()
+        return per_period.drop("period") if self.hold_whole_series else merge_moments(per_period)
 
-    def donor_sums(self, spans: DataFrame, donors: DataFrame) -> DataFrame:
+    def donor_sums(self, spans: DataFrame, donors: DataFrame | None = None, also: Sequence[str] = ()) -> DataFrame:
         """Per slot of each span and panel of donors: sums over the donors that have a value there, if any has.
 
         Args:
             spans: A ``sensor``, its network, a ``metric`` and the slots from ``gap_first`` to ``gap_last``.
             donors: A ``sensor``, a ``metric``, a ``donor``, and their ``r``, ``slope`` and ``intercept``.
+                Tiles that hold whole series can do without, and then no pair ever becomes a row.
+            also: Any of ``donor_count``, ``best_r`` and ``calibrated_sum`` (of r times the value on the
+                sensor's own scale).
 
         Returns:
-            The span, the ``slot``, ``donor_count``, ``best_r``, ``weight_sum`` (of r), ``weighted_sum``
-            (of r times the value) and ``calibrated_sum`` (of r times the value on the sensor's own scale).
+            The span, the ``slot``, ``weight_sum`` (of r), ``weighted_sum`` (of r times the value) and ``also``.
         """
-        target = [*self._settings.series_key, "metric"]
+        settings = self._settings
         span = [name for name in spans.columns if name not in ("city", "panels")]
-        donor_lists = donors.groupBy(*target, *named(panel=_panel("donor"))).agg(
-            *named(donors=f"collect_list(struct({', '.join(tile_math.DONOR_TERMS)}))")
-        )
-        wanted = spans.select(*span, "city", *named(other_panel=_panel("sensor"))).join(donor_lists, target)
-        requests = each_between(
-            wanted.select("*", *named(PANEL_PAIR)), self._period("gap_first"), self._period("gap_last"), "period"
-        )
-        schema = _schema(requests, span, {"slot": "bigint"} | dict.fromkeys(tile_math.SUMS, "double"))
-        compute, metrics, layout = shipped(tile_math.donor_sums), self._settings.metrics, to_arrow_schema(schema)
+        if donors is not None:
+            wanted, find = self._with_donor_lists(spans, donors), tile_math.listed_donors
+        elif self.hold_whole_series:
+            least = {"least_r": settings.min_correlation, "least_shared": settings.min_shared_slots}
+            wanted, find = to_tiles(spans), partial(tile_math.correlated_donors, **least)
+        else:
+            raise ValueError("series longer than one tile need their donors listed")
+        requests = each_between(wanted, self._period("gap_first"), self._period("gap_last"), "period")
+        sums = dict.fromkeys(["weight_sum", "weighted_sum", *also], "double")
+        schema = _schema(requests, span, {"slot": "bigint"} | sums)
+        compute, layout = shipped(tile_math.donor_sums), to_arrow_schema(schema)
         # Both sides stem from one grid; renaming makes their columns distinct for Spark.
         together = requests.toDF(*requests.columns).groupBy(*self._key).cogroup(self._rows.groupBy(*self._key))
-        return together.applyInArrow(lambda asked, tile: compute(asked, tile, metrics, layout), schema)
+        return together.applyInArrow(lambda asked, tile: compute(asked, tile, find, layout), schema)
+
+    def _with_donor_lists(self, spans: DataFrame, donors: DataFrame) -> DataFrame:
+        """Repeats each span for every tile that holds donors of its sensor, with the list of those ``donors``."""
+        target = [*self._settings.series_key, "metric"]
+        lists = donors.groupBy(*target, *named(panel=_panel("donor"))).agg(
+            *named(donors=f"collect_list(struct({', '.join(tile_math.DONOR_TERMS)}))")
+        )
+        listed = spans.select("*", *named(other_panel=_panel("sensor"))).join(lists, target)
+        return listed.select("*", *named(PANEL_PAIR))
 
 
 def merge_moments(moments: DataFrame) -> DataFrame:
@@ -135,6 +157,5 @@ def merge_moments(moments: DataFrame) -> DataFrame:
 
 def merge_sums(sums: DataFrame) -> DataFrame:
     """Adds up the panels of :meth:`Tiles.donor_sums`: one row per span and slot."""
-    totals = {name: f"sum({name})" for name in ("weight_sum", "weighted_sum", "calibrated_sum")}
-    cell = [name for name in sums.columns if name not in tile_math.SUMS]
-    return sums.groupBy(*cell).agg(*named(totals, donor_count="int(sum(donor_count))", best_r="max(best_r)"))
+    cell = [name for name in sums.columns if name not in _SUMS]
+    return sums.groupBy(*cell).agg(*named({name: total for name, total in _SUMS.items() if name in sums.columns}))

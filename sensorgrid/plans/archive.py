@@ -10,7 +10,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sensorgrid.functions.names import monthly_file_name
+from sensorgrid.functions.names import batch_file_name, monthly_file_name
 from sensorgrid.functions.sql import count_true, named
 from sensorgrid.functions.times import HOUR_SECONDS, WEEK_SECONDS, bucket, local_month, micros_between
 from sensorgrid.operators.chain import fill_gaps
@@ -118,11 +118,12 @@ def write_batches(
     def in_batches(rows: DataFrame) -> DataFrame:
         return rows.join(cities, "sensor").select("*", *named(batch_number=windows.number("ts")))
 
-    csv_files.write_batch_files(
-        csv_files.with_batch_name(in_batches(newest_rows(archive)), CORE, windows), root, settings
-    )
-    batches = csv_files.with_batch_name(in_batches(archive).select("city", "batch_number").distinct(), CORE, windows)
-    located = batches.select("*", *named(file_path=csv_files.BATCH_PATH))
+    rows = csv_files.with_window_bounds(in_batches(newest_rows(archive)), windows)
+    csv_files.write_batch_files(rows, root, CORE, settings)
+    batches = csv_files.with_window_bounds(in_batches(archive).select("city", "batch_number").distinct(), windows)
+    name = batch_file_name(CORE.batch_prefix, "batch_number", "window_start", "window_end")
+    path = csv_files.batch_path("city", name)
+    located = batches.select("city", "batch_number", *named(file_name=name, file_path=path))
     return located.join(_describe_files(spark, root, settings), "file_path").drop("file_path")
 
 

@@ -129,7 +129,9 @@ def donor_contributions(spark: SparkSession, tables: str, *, settings: FillSetti
     )
 
 
-def _pairs_cells_and_fills(grid: DataFrame, settings: FillSettings) -> tuple[DataFrame, DataFrame, DataFrame]:
+def _pairs_cells_and_fills(
+    grid: DataFrame, settings: FillSettings, also: Sequence[str] = ()
+) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The donor pairs, the eligible cells on the time axis, and those of them that donors fill."""
     tiles = Tiles(grid, settings)
     pairs, gaps = run_together(
@@ -138,7 +140,7 @@ def _pairs_cells_and_fills(grid: DataFrame, settings: FillSettings) -> tuple[Dat
         lambda: materialize(donors.eligible_gaps(grid, settings), "gaps"),
     )
     cells = axis_slots_between(gaps, "gap_first", "gap_last", time_axis(grid, settings), settings)
-    return pairs, cells, donors.donor_fills(tiles, gaps, pairs, settings)
+    return pairs, cells, donors.donor_fills(tiles, gaps, settings, pairs, also)
 
 
 def donor_threshold_sweep(
@@ -154,7 +156,7 @@ def donor_threshold_sweep(
     """
     settings = settings.but(min_correlation=min(percents) / 100)
     grid, settings = read_grid(spark, tables, settings)
-    pairs, cells, fills = _pairs_cells_and_fills(grid, settings)
+    pairs, cells, fills = _pairs_cells_and_fills(grid, settings, also=["best_r"])
     tally = spark.range(1).select(*named(metric=f"explode({text_array(settings.metrics)})"))
     for part in (
         pairs.select("metric", "r"),
@@ -213,10 +215,8 @@ def donor_calibration(
 def calibrated_spatial_fill(spark: SparkSession, tables: str, *, settings: FillSettings = DEFAULTS) -> DataFrame:
     """Each donor fill beside the value it gets when the donors are first put on the sensor's own scale."""
     grid, settings = read_grid(spark, tables, settings)
-    tiles = Tiles(grid, settings)
-    return donors.donor_fills(
-        tiles, donors.eligible_gaps(grid, settings), donors.find_donors(tiles, settings), settings
-    ).select(
+    gaps = donors.eligible_gaps(grid, settings)
+    return donors.donor_fills(Tiles(grid, settings), gaps, settings, also=["donor_count", "calibrated_sum"]).select(
         "sensor",
         *named(ts=slot_start(settings)),
         "metric",

@@ -68,7 +68,7 @@ class FillSettings:
     scope: tuple[str, ...] = ()
     scope_minutes: int | None = None
     block_slots: int = 262_144
-    panel_sensors: int = 128
+    panel_sensors: int = 384
     tile_slots: int = 8_192
 
     def __post_init__(self) -> None:

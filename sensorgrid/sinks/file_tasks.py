@@ -6,7 +6,7 @@ import posixpath
 import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
-from itertools import groupby
+from itertools import groupby, pairwise
 from operator import itemgetter
 
 import pyarrow as pa
@@ -42,22 +42,23 @@ def _replacing(filesystem: fs.FileSystem, path: str) -> Iterator[pa.NativeFile]:
 
 
 def _by_file(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, Iterator[pa.RecordBatch]]]:
-    """Groups batches that are sorted by ``_file`` into one stream of rows per file, holding none of them whole."""
+    """Cuts batches into one stream of rows per file, holding none whole. ``_new_file`` names a file where it starts."""
 
     def runs() -> Iterator[tuple[str, pa.RecordBatch]]:
+        name = None
         for batch in batches:
-            encoded = pc.run_end_encode(batch["_file"])
-            ends = encoded.run_ends.to_pylist()
-            for name, start, end in zip(encoded.values.to_pylist(), [0, *ends], ends):
+            starts = pc.indices_nonzero(batch["_new_file"].is_valid()).to_pylist()
+            for start, end in pairwise(sorted({0, *starts, batch.num_rows})):
                 run = batch.slice(start, end - start)
-                yield name, run.filter(run["_is_row"]).drop_columns(["_file", "_is_row"])
+                name = run["_new_file"][0].as_py() or name
+                yield name, run.drop_columns(["_new_file", "_is_row"]).filter(run["_is_row"])
 
     for name, group in groupby(runs(), key=itemgetter(0)):
         yield name, map(itemgetter(1), group)
 
 
 def write_files(batches: Iterable[pa.RecordBatch], root: str, header: str | None) -> Iterator[pa.RecordBatch]:
-    """Writes each ``_file`` as Parquet or, given a header, as text from the column ``line``. Yields the file count."""
+    """Writes each file as Parquet or, given a header, as text from the column ``line``. Yields the file count."""
     filesystem, base = _locate(root)
     files = 0
     for name, parts in _by_file(batches):
@@ -85,10 +86,10 @@ def _write_lines(stream: pa.NativeFile, header: str, parts: Iterator[pa.RecordBa
 
 
 def read_files(names: Iterable[pa.RecordBatch], root: str, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    """The rows of those Parquet files named in ``_file`` that exist."""
+    """The rows of those Parquet files named in ``path`` that exist."""
     filesystem, base = _locate(root)
     for batch in names:
-        for found in filesystem.get_file_info([f"{base}/{name}" for name in batch["_file"].to_pylist()]):
+        for found in filesystem.get_file_info([f"{base}/{name}" for name in batch["path"].to_pylist()]):
             if found.is_file:
                 with pq.ParquetFile(found.path, filesystem=filesystem) as stored:
                     for rows in stored.iter_batches(columns=schema.names, use_threads=False):

@@ -9,9 +9,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from sensorgrid.functions.sql import named
 from sensorgrid.runtime import exists, materialize, scratch_scope
-from sensorgrid.sinks.named_files import folder_name, read_named, write_named
+from sensorgrid.sinks.named_files import FileLayout, folder_name, read_named, write_named
 
 SENSORS_PER_SHARD = 256
 
@@ -61,12 +60,14 @@ class KeyedTable:
         Materialize whatever is made of them before writing it back: a task that is run again
         would otherwise read files that have been replaced in the meantime.
         """
-        return read_named(self._files(rows), self.path, self.schema) if self.exists() else self._no_rows()
+        if not self.exists():
+            return self._no_rows()
+        return read_named(self._layout.files_of(rows), self.path, self._layout, self.schema)
 
     def replace(self, rows: DataFrame, also_beside: DataFrame | None = None) -> None:
         """Makes ``rows`` the whole content of their files, and of those that ``also_beside`` would fall in."""
-        emptied = None if also_beside is None else self._files(also_beside).distinct()
-        write_named(self._typed(rows).select("*", *named(_file=self._file)), self.path, self.key, emptied=emptied)
+        emptied = None if also_beside is None else self._layout.files_of(also_beside)
+        write_named(self._typed(rows), self.path, self._layout, self.key, emptied=emptied)
 
     def upsert(self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame] | None = None) -> None:
         """Adds rows, one per key.
@@ -95,10 +96,10 @@ class KeyedTable:
             .limit(0)
         )
 
-    @property
-    def _file(self) -> str:
-        segments = [folder_name(name, value) for name, value in self.folders.items()]
-        return f"concat_ws('/', {', '.join(segments)}, 'rows.parquet')"
-
-    def _files(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*named(_file=self._file))
+    @cached_property
+    def _layout(self) -> FileLayout:
+        segments = [folder_name(name, f"_{name}") for name in self.folders]
+        return FileLayout(
+            key={f"_{name}": value for name, value in self.folders.items()},
+            path=f"concat_ws('/', {', '.join(segments)}, 'rows.parquet')",
+        )

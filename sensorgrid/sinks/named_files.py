@@ -8,12 +8,15 @@ name and renames them. A task that is run twice writes the same files twice.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from sensorgrid.functions.sql import named
 from sensorgrid.runtime import qualified, shipped
 from sensorgrid.sinks import file_tasks
 
@@ -27,32 +30,55 @@ def folder_name(column: str, value: str) -> str:
     return f"concat('{column}=', coalesce({fitted}, '__HIVE_DEFAULT_PARTITION__'))"
 
 
+@dataclass(frozen=True)
+class FileLayout:
+    """Which file a row belongs in.
+
+    Attributes:
+        key: Cheap expressions over a row that tell files apart, by name.
+        path: The expression over those names that gives a file's path. It is worked out once per file.
+    """
+
+    key: Mapping[str, str]
+    path: str
+
+    def files_of(self, rows: DataFrame) -> DataFrame:
+        """The keys of the files that these rows fall in."""
+        return rows.select(*named(self.key)).distinct()
+
+
 def write_named(
-    rows: DataFrame, root: str, order: Sequence[str], header: str | None = None, emptied: DataFrame | None = None
+    rows: DataFrame,
+    root: str,
+    layout: FileLayout,
+    order: Sequence[str],
+    header: str | None = None,
+    emptied: DataFrame | None = None,
 ) -> int:
-    """Writes each row to the file under ``root`` that its ``_file`` column names; returns the number of files.
+    """Writes each row to its file under ``root`` and returns the number of files.
 
     Args:
         order: The order of the rows within a file.
         header: If given, files are text, made of this line and the column ``line``. Otherwise Parquet.
-        emptied: Further ``_file`` names that are written even if no row is left for them.
+        emptied: The keys of further files, which are written even if no row is left for them.
     """
-    marked = rows.selectExpr("*", "true AS _is_row")
+    marked = rows.select("*", *named(layout.key, _is_row="true"))
     if emptied is not None:
-        marked = marked.unionByName(emptied.selectExpr("_file", "false AS _is_row"), allowMissingColumns=True)
-    arranged = marked.repartition("_file").sortWithinPartitions("_file", *order)
-    if header is not None:
-        arranged = arranged.select("_file", "_is_row", "line")
+        marked = marked.unionByName(emptied.selectExpr("*", "false AS _is_row"), allowMissingColumns=True)
+    place = F.row_number().over(Window.partitionBy(*layout.key).orderBy(*order))
+    arranged = marked.withColumn("_place", place).sortWithinPartitions(*layout.key, *order)
+    content = rows.columns if header is None else ["line"]
+    labelled = arranged.select(*named(_new_file=f"IF(_place = 1, {layout.path}, NULL)"), "_is_row", *content)
     write, location = shipped(file_tasks.write_files), qualified(rows.sparkSession, root)
-    per_task = arranged.mapInArrow(lambda batches: write(batches, location, header), "files bigint")
+    per_task = labelled.mapInArrow(lambda batches: write(batches, location, header), "files bigint")
     return per_task.selectExpr("coalesce(sum(files), 0)").first()[0]
 
 
-def read_named(names: DataFrame, root: str, schema: StructType) -> DataFrame:
-    """The rows of the Parquet files named in ``_file``. No folder is listed, so the cost follows the names alone."""
-    read, layout = shipped(file_tasks.read_files), to_arrow_schema(schema)
-    spark = names.sparkSession
+def read_named(files: DataFrame, root: str, layout: FileLayout, schema: StructType) -> DataFrame:
+    """The rows of the Parquet files with these keys. No folder is listed, so the cost follows the keys alone."""
+    read, arrow_schema = shipped(file_tasks.read_files), to_arrow_schema(schema)
+    spark = files.sparkSession
     location = qualified(spark, root)
     # A name is a few bytes but stands for a whole file, so Spark must not size these tasks by their input.
-    dealt = names.select("_file").distinct().repartition(spark.sparkContext.defaultParallelism, "_file")
-    return dealt.mapInArrow(lambda batches: read(batches, location, layout), schema)
+    dealt = files.select(*named(path=layout.path)).repartition(spark.sparkContext.defaultParallelism, "path")
+    return dealt.mapInArrow(lambda batches: read(batches, location, arrow_schema), schema)

@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from sensorgrid.functions.csv_text import csv_cells, csv_lines
-from sensorgrid.functions.sql import named, quoted
+from sensorgrid.functions.sql import computed_once, named, quoted
 
 
 def split_bodies(bodies: DataFrame) -> DataFrame:
@@ -32,7 +32,6 @@ def data_lines(bodies: DataFrame, keep: Sequence[str], headers: Mapping[str, str
         .selectExpr(*keep, *positions, "width", "posexplode_outer(data_lines) AS (position, line)")
         .where("position IS NOT NULL")
     )
-    # As the output of a generator, the cells are split once even where a filter on them is pushed down.
-    cells = lines.selectExpr("*", f"explode(array({csv_cells('line')})) AS cells")
+    cells = lines.select("*", *named(cells=computed_once(csv_cells("line"))))
     texts = {column: f"get(cells, {column}_at)" for column in headers}
     return cells.select(*keep, "line", *named(texts, line_no="position + 1", fits_header="size(cells) = width"))

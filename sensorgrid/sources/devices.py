@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from sensorgrid.functions.numbers import finite, finite_number, round_half_even
-from sensorgrid.functions.sql import first_label, named
+from sensorgrid.functions.sql import computed_once, first_label, named
 from sensorgrid.functions.text import is_blank
 from sensorgrid.functions.times import parse_instant
 from sensorgrid.operators.merge import best_row
@@ -40,22 +40,20 @@ ENTRY_SCHEMA = f"struct<{_ENTRY}>"
 
 
 def _with_history(payloads: DataFrame, entry_type: str) -> DataFrame:
-    return with_document(
-        payloads, f"struct<historical: struct<instant: array<{entry_type}>, hourly: array<{entry_type}>>>"
-    )
+    entries = f"array<{entry_type}>"
+    return with_document(payloads, f"struct<historical: struct<instant: {entries}, hourly: {entries}>>")
 
 
 def scan_history(payloads: DataFrame, as_variant: bool = False) -> DataFrame:
     """One row per ``entry`` of each readable payload, with its ``tier``, ``entry_no`` and ``ts``."""
-    entry_type, time = (
-        ("variant", "try_variant_get(entry, '$.ts', 'string')") if as_variant else (ENTRY_SCHEMA, "entry.ts")
-    )
-    tiers = _with_history(payloads, entry_type).selectExpr(
+    time = "try_variant_get(entry, '$.ts', 'string')" if as_variant else "entry.ts"
+    tiers = _with_history(payloads, "variant" if as_variant else ENTRY_SCHEMA).selectExpr(
         *_PAYLOAD_COLUMNS,
         "stack(2, 'instant', document.historical.instant, 'hourly', document.historical.hourly) AS (tier, entries)",
     )
     entries = tiers.selectExpr(*_PAYLOAD_COLUMNS, "tier", "posexplode(entries) AS (position, entry)")
-    return entries.select(*_PAYLOAD_COLUMNS, "tier", "entry", *named(entry_no="position + 1", ts=parse_instant(time)))
+    timed = named(entry_no="position + 1", ts=computed_once(parse_instant(time)))
+    return entries.select(*_PAYLOAD_COLUMNS, "tier", "entry", *timed)
 
 
 def flatten_history(payloads: DataFrame) -> DataFrame:
@@ -65,9 +63,8 @@ def flatten_history(payloads: DataFrame) -> DataFrame:
         choices = {f"entry.{key}": f"try_cast(entry.{key} AS string)" for key in PLAIN_KEYS[metric]}
         if metric in OBJECT_KEYS:
             choices = {f"entry.{OBJECT_KEYS[metric]}": f"entry.{OBJECT_KEYS[metric]}.conc", **choices}
-        found[
-            f"{metric}_text"
-        ] = f"CASE {' '.join(f'WHEN {key} IS NOT NULL THEN {text}' for key, text in choices.items())} END"
+        first_present = " ".join(f"WHEN {key} IS NOT NULL THEN {text}" for key, text in choices.items())
+        found[f"{metric}_text"] = f"CASE {first_present} END"
         resolved[metric] = finite_number(f"{metric}_text")
         if metric in RATIO_KEYS:
             total, count = (finite_number(f"entry.{RATIO_KEYS[metric]}_{part}") for part in ("sum", "count"))

@@ -62,22 +62,27 @@ def scan_records(pages: DataFrame, keep: Sequence[str] = (), with_broken: bool =
     )
 
 
-def _with_numbers(records: DataFrame) -> DataFrame:
-    """Adds ``numbers``: the measurements that have a name and a numeric value. The text ``nan`` counts as NaN."""
-    number = f"coalesce({decimal_number('m.value')}, IF(lower(trim(m.value)) = 'nan', double('nan'), NULL))"
-    parsed = f"transform(measurements, m -> named_struct('name', m.value_type, 'number', {number}))"
-    return records.select("*", *named(numbers=f"filter({parsed}, m -> m.name IS NOT NULL AND m.number IS NOT NULL)"))
-
-
 def _mean_of(value_type: str) -> str:
-    """The mean of a record's numbers under one name."""
+    """The mean of a record's numeric values under one name. The text ``nan`` counts as NaN."""
+    number = f"coalesce({decimal_number('text')}, IF(lower(trim(text)) = 'nan', double('nan'), NULL))"
     return f"""aggregate(
-        filter(numbers, m -> m.name = {value_type}).number,
+        transform(filter(measurements, m -> m.value_type = {value_type}).value, text -> {number}),
         named_struct('total', 0D, 'n', 0),
-        (so_far, number) -> named_struct('total', so_far.total + number, 'n', so_far.n + 1),
+        (so_far, number) -> IF(number IS NULL, so_far, named_struct('total', so_far.total + number, 'n', so_far.n + 1)),
         whole -> try_divide(whole.total, whole.n))"""
 
 
+def _value_of(value_type: str) -> str:
+    """Like :func:`_mean_of`, given the record's ``names``. Most names come once and are simply looked up."""
+    only_value = f"get(measurements, int(array_position(names, {value_type})) - 1).value"
+    repeats = f"array_size(array_remove(names, {value_type})) < array_size(names) - 1"
+    return f"IF({repeats}, {_mean_of(value_type)}, {decimal_number(only_value)})"
+
+
+def _with_names(records: DataFrame) -> DataFrame:
+    return records.selectExpr("*", "measurements.value_type AS names")
+
+
 def _as_reading(mean: str) -> str:
     """A record's mean to 4 decimals. One NaN among its numbers makes it null."""
     return round_half_even(finite(mean), 4)
@@ -85,16 +90,18 @@ def _as_reading(mean: str) -> str:
 
 def with_metrics(records: DataFrame) -> DataFrame:
     """Replaces ``measurements`` with one column per core metric, averaging repeats within a record."""
-    means = {metric: _mean_of(quoted(value_type)) for metric, value_type in VALUE_TYPES.items()}
-    averaged = _with_numbers(records).select("*", *named(means)).drop("measurements", "numbers")
+    means = {metric: _value_of(quoted(value_type)) for metric, value_type in VALUE_TYPES.items()}
+    averaged = _with_names(records).select("*", *named(means)).drop("measurements", "names")
     return averaged.withColumns(columns({metric: _as_reading(metric) for metric in means}))
 
 
 def with_measurement_means(records: DataFrame) -> DataFrame:
-    """Adds ``means``, a map from every measurement name in a record, mapped or not, to its mean."""
-    means = f"map_from_entries(transform(array_distinct(numbers.name), name -> struct(name, {_mean_of('name')})))"
+    """Adds ``means``, a map from every measurement name that has a number in a record, mapped or not, to its mean."""
+    is_number = f"{decimal_number('m.value')} IS NOT NULL OR lower(trim(m.value)) = 'nan'"
+    counted = f"array_distinct(filter(measurements, m -> m.value_type IS NOT NULL AND ({is_number})).value_type)"
+    means = f"map_from_entries(transform({counted}, name -> struct(name, {_value_of('name')})))"
     rounded = f"transform_values({means}, (name, mean) -> {_as_reading('mean')})"
-    return _with_numbers(records).select("*", *named(means=rounded)).drop("numbers")
+    return _with_names(records).select("*", *named(means=rounded)).drop("names")
 
 
 def screen_records(records: DataFrame, registry: DataFrame, windows: IngestWindows = WINDOWS) -> DataFrame:
