@@ -108,6 +108,10 @@ def local_month(ts: str, zone: str) -> str:
     return f"left(string({local_date(ts, zone)}), 7)"
 
 
+def hour_of_day(ts: str, zone: str) -> str:
+    return f"int(pmod(floor({_local_seconds(ts, zone)} / 3600D), 24))"
+
+
 def hour_of_week(ts: str, zone: str) -> str:
     """Local hours since Monday 00:00, so 24 times the weekday (Monday is 0) plus the hour."""
     return f"int(pmod(floor({_local_seconds(ts, zone)} / 3600D) + 72, 168))"

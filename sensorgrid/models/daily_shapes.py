@@ -7,7 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 
 from sensorgrid.functions.sql import named
-from sensorgrid.functions.times import hour_of_week
+from sensorgrid.functions.times import hour_of_day
 from sensorgrid.runtime import materialize, output_folder, store
 from sensorgrid.settings import DEFAULTS, FillSettings
 from sensorgrid.sources.inputs import read_observed
@@ -19,14 +19,11 @@ _SEEDS = range(10)
 
 def daily_shapes(slots: DataFrame, zone: str) -> DataFrame:
     """Per sensor that covers the whole day: its 24 hourly medians, divided by their mean."""
-    hours = slots.groupBy("sensor", *named(hour=f"{hour_of_week('ts', zone)} % {_HOURS}")).agg(
-        *named(median="median(observed)")
-    )
+    hours = slots.groupBy("sensor", *named(hour=hour_of_day("ts", zone))).agg(*named(median="median(observed)"))
     days = hours.groupBy("sensor").agg(*named(medians="sort_array(collect_list(struct(hour, median))).median"))
     levelled = days.select("*", *named(level=f"aggregate(medians, 0D, (total, median) -> total + median) / {_HOURS}"))
-    return levelled.where(f"size(medians) = {_HOURS} AND level > 0").select(
-        "sensor", *named(shape="transform(medians, median -> median / level)")
-    )
+    whole_days = levelled.where(f"size(medians) = {_HOURS} AND level > 0")
+    return whole_days.select("sensor", *named(shape="transform(medians, median -> median / level)"))
 
 
 def _assign(shapes: DataFrame, clusters: int) -> DataFrame:
@@ -54,15 +51,12 @@ def daily_shape_clusters(
 
     A cluster is named after its lowest sensor. The centres are stored in ``<output>/centres``.
     """
-    members = _assign(
-        materialize(daily_shapes(read_observed(spark, tables, metric, settings), settings.zone), "shapes"), clusters
-    )
+    shapes = daily_shapes(read_observed(spark, tables, metric, settings), settings.zone)
+    members = _assign(materialize(shapes, "shapes"), clusters)
     centre = f"array({', '.join(f'avg(shape[{hour}])' for hour in range(_HOURS))})"
-    centres = materialize(
-        members.groupBy("cluster").agg(*named(cluster_id="min(sensor)", sensors="count(*)", centre=centre)), "centres"
-    )
+    centres = members.groupBy("cluster").agg(*named(cluster_id="min(sensor)", sensors="count(*)", centre=centre))
+    centres = materialize(centres, "centres")
     store(centres.drop("cluster"), f"{output_folder(spark, output)}/centres")
-    distance = (
-        "sqrt(aggregate(zip_with(shape, centre, (a, b) -> (a - b) * (a - b)), 0D, (total, square) -> total + square))"
-    )
+    squares = "zip_with(shape, centre, (a, b) -> (a - b) * (a - b))"
+    distance = f"sqrt(aggregate({squares}, 0D, (total, square) -> total + square))"
     return members.join(centres, "cluster").select("sensor", "shape", "cluster_id", *named(distance=distance))

@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from sensorgrid.functions.sql import named
-from sensorgrid.functions.times import HOUR_SECONDS, bucket, bucket_start, hour_of_week, instant
+from sensorgrid.functions.times import HOUR_SECONDS, bucket, bucket_start, hour_of_day, instant
 from sensorgrid.models.common import clamp, daily_waves, fit_linear, from_scale, predict, scored, to_scale
 from sensorgrid.runtime import materialize, output_folder, store
 from sensorgrid.settings import DEFAULTS, FillSettings
@@ -60,7 +60,7 @@ def next_hour_forecast(
     folder = output_folder(spark, output)
     is_training = f"hour_start < {instant(split)}"
     hours = _hours_with_past(read_observed(spark, tables, metric, settings)).select("*", *named(
-        day_hour=f"{hour_of_week('hour_start', settings.zone)} % 24",
+        day_hour=hour_of_day("hour_start", settings.zone),
         target=clamp(f"{to_scale('observed')} - anchor", _LARGEST_STEP),
     ))
     hours = materialize(hours, "hours")
@@ -76,18 +76,16 @@ def next_hour_forecast(
         return f"({total} - IF({is_training}, {own}, 0))"
 
     other_days = on_other_days("days", "1")
+    usual_anchor = f"try_divide({on_other_days('anchors', 'anchor')}, {other_days})"
     features = {
         "usual_step": f"{on_other_days('steps', 'target')} / ({other_days} + 2)",
-        "above_usual": clamp(
-            f"anchor - try_divide({on_other_days('anchors', 'anchor')}, {other_days})", 2 * _LARGEST_STEP
-        ),
+        "above_usual": clamp(f"anchor - {usual_anchor}", 2 * _LARGEST_STEP),
         "last_minutes": clamp("latest - anchor", _LARGEST_STEP / 2),
         "last_hours": clamp("anchor - earlier", _LARGEST_STEP),
         "skew": clamp(f"{to_scale('baseline')} - anchor", _LARGEST_STEP / 10),
     }
-    features = {name: f"coalesce({value}, 0)" for name, value in features.items()} | daily_waves(
-        "day_hour", harmonics=4
-    )
+    features = {name: f"coalesce({value}, 0)" for name, value in features.items()}
+    features |= daily_waves("day_hour", harmonics=4)
     described = hours.join(habits, ["sensor", "day_hour"], "left").select("*", *named(features))
     model = fit_linear(described.where(is_training), features, f"{folder}/model/regression")
     forecasts = predict(model, described.where(f"NOT {is_training}")).select(

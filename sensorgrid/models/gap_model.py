@@ -20,6 +20,17 @@ _LARGEST_ANOMALY = 2.0
 _UNITS = 1_000_000
 
 
+def _levels(slots: DataFrame) -> DataFrame:
+    """Each sensor's exact median. It is taken over slot means, of which a year has 105,120 at most."""
+    return slots.groupBy("sensor").agg(*named(baseline="median(observed)", training_slots="count(*)"))
+
+
+def _own_lines(rows: DataFrame) -> DataFrame:
+    """Each sensor's line on its peers. With little overlap the slope is drawn to 0, and fleet-wide terms take over."""
+    slope = "regr_sxy(target, peers) / (regr_sxx(target, peers) + 1)"
+    return rows.groupBy("sensor").agg(*named(slope=slope, offset=f"avg(target) - {slope} * avg(peers)"))
+
+
 def _with_peers(slots: DataFrame, levels: DataFrame) -> DataFrame:
     """Adds ``target``, a slot's departure from its sensor's level, and ``peers``, the other sensors' mean one.
 
@@ -61,19 +72,9 @@ def learned_gap_model(
     is_training = f"ts < {instant(split)}"
     cities = sensor_cities(read_table(spark, tables, "sensor_registry"))
     slots = materialize(read_observed(spark, tables, metric, settings).join(cities, "sensor"), "slots")
-    levels = (
-        slots.where(is_training).groupBy("sensor").agg(*named(baseline="median(observed)", training_slots="count(*)"))
-    )
-    rows = _with_peers(slots, store(levels, f"{folder}/model/levels")).where(
-        f"training_slots >= {settings.min_shared_slots}"
-    )
-    rows = materialize(rows, "peers")
-
-    # With little overlap, the slope is drawn towards 0 and the fleet-wide terms take over.
-    slope = "regr_sxy(target, peers) / (regr_sxx(target, peers) + 1)"
-    lines = (
-        rows.where(is_training).groupBy("sensor").agg(*named(slope=slope, offset=f"avg(target) - {slope} * avg(peers)"))
-    )
+    levels = store(_levels(slots.where(is_training)), f"{folder}/model/levels")
+    rows = materialize(_with_peers(slots, levels).where(f"training_slots >= {settings.min_shared_slots}"), "peers")
+    lines = store(_own_lines(rows.where(is_training)), f"{folder}/model/lines")
     own_line = "coalesce(offset + slope * peers, 0)"
     features = {
         "own_line": own_line,
@@ -81,7 +82,7 @@ def learned_gap_model(
         "thin_support": f"{own_line} / (peer_count + 1)",
         **daily_waves(hour_of_week("ts", settings.zone)),
     }
-    described = rows.join(store(lines, f"{folder}/model/lines"), "sensor", "left").select("*", *named(features))
+    described = rows.join(lines, "sensor", "left").select("*", *named(features))
     model = fit_linear(described.where(is_training), features, f"{folder}/model/regression")
     estimates = predict(model, described.where(f"NOT {is_training}")).select(
         "sensor", "ts", "observed", "baseline", *named(predicted=from_scale(f"{to_scale('baseline')} + prediction"))

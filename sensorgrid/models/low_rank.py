@@ -62,9 +62,8 @@ def fit_patterns(cells: DataFrame, sensors: DataFrame, rank: int, sweeps: int) -
         return _ridge(cells.join(loadings, "sensor"), ["city", "slot"], loads, shapes, _PATTERN_RIDGE)
 
     for _ in range(sweeps):
-        loadings = materialize(
-            _ridge(cells.join(patterns(), ["city", "slot"]), ["sensor"], shapes, loads, _LOADING_RIDGE), "loadings"
-        )
+        refitted = _ridge(cells.join(patterns(), ["city", "slot"]), ["sensor"], shapes, loads, _LOADING_RIDGE)
+        loadings = materialize(refitted, "loadings")
     return loadings, patterns(), " + ".join(f"{load} * {shape}" for load, shape in zip(loads, shapes))
 
 
@@ -86,9 +85,8 @@ def low_rank_fill(
     """
     cities = sensor_cities(read_table(spark, tables, "sensor_registry"))
     slots = read_observed(spark, tables, metric, settings).join(cities, "sensor")
-    slots = materialize(
-        slots.select("city", "sensor", "slot", "observed", *named(hidden=_HIDDEN if hold_out else "false")), "slots"
-    )
+    hidden = named(hidden=_HIDDEN if hold_out else "false")
+    slots = materialize(slots.select("city", "sensor", "slot", "observed", *hidden), "slots")
     visible = slots.where("NOT hidden")
     sensors = visible.groupBy("sensor", "city").agg(*named(
         baseline="avg(observed)",

@@ -15,7 +15,7 @@ from sensorgrid.functions.sql import columns, named
 from sensorgrid.operators.gaps import donors_may_fill, list_gaps
 from sensorgrid.operators.networks import time_axis, with_axis_run
 from sensorgrid.operators.ordered import each_between
-from sensorgrid.operators.provenance import RAW, SPATIAL, gap_state
+from sensorgrid.operators.provenance import RAW, SPATIAL, gap_state, state_columns
 from sensorgrid.operators.shape import of_metric
 from sensorgrid.operators.tiles import Tiles, merge_sums
 from sensorgrid.settings import FillSettings
@@ -90,8 +90,8 @@ def donor_fills(
 def lookup_donor_values(cells: DataFrame, donors: DataFrame, grid: DataFrame, settings: FillSettings) -> DataFrame:
     """Repeats each cell for every donor that has a value in its slot, with that value and the pair's ``r``."""
     target = [*settings.series_key, "metric"]
-    outcomes = [f"{metric}_state" for metric in settings.metrics]
-    supply = grid.selectExpr(*settings.scope, "sensor AS donor", "slot", *settings.metrics, *outcomes)
+    states = state_columns(settings.metrics)
+    supply = grid.selectExpr(*settings.scope, "sensor AS donor", "slot", *settings.metrics, *states)
     return (
         cells.join(donors.select(*target, "donor", "r"), target)
         .join(supply, [*settings.scope, "donor", "slot"])
@@ -103,24 +103,32 @@ def lookup_donor_values(cells: DataFrame, donors: DataFrame, grid: DataFrame, se
     )
 
 
-def merge_fills(grid: DataFrame, fills: DataFrame, settings: FillSettings) -> DataFrame:
-    """Puts donor fills into a working grid and shortens the gaps that they cut."""
+def _cut_gaps(fills: DataFrame, settings: FillSettings) -> DataFrame:
+    """Every cell of the gaps that have a fill, with its ``fill_value`` (if any) and ``new_state``.
+
+    Each fill answers for itself and the nulls after it; a gap's first fill also for those before it.
+    """
     gap = [*settings.series_key, "metric", "gap_first"]
     # A gap holds at most ``donor_slots`` fills, so this window is small.
     in_gap = f"OVER (PARTITION BY {', '.join(gap)} ORDER BY slot)"
+    reaches = fills.select(*gap, "first_slot", "slot", "fill_value", *named(
+        null_from=f"IF(lag(slot) {in_gap} IS NULL, gap_first, slot)",
+        null_to=f"coalesce(lead(slot) {in_gap} - 1, gap_last)",
+    ))
+    three_pieces = """stack(3,
+        null_from, slot - 1, NULL,
+        slot, slot, fill_value,
+        slot + 1, null_to, NULL) AS (piece_first, piece_last, fill_value)"""
     pieces = (
-        fills.select(*gap, "first_slot", "slot", "fill_value", *named(
-            null_from=f"IF(lag(slot) {in_gap} IS NULL, gap_first, slot)",
-            null_to=f"coalesce(lead(slot) {in_gap} - 1, gap_last)",
-        ))
-        .selectExpr(
-            *settings.series_key, "metric", "first_slot",
-            """stack(3, null_from, slot - 1, NULL, slot, slot, fill_value, slot + 1, null_to, NULL)
-               AS (piece_first, piece_last, fill_value)""",
-        )
+        reaches.selectExpr(*settings.series_key, "metric", "first_slot", three_pieces)
         .where("piece_first <= piece_last")
         .select("*", *named(new_state=f"IF(fill_value IS NULL, {gap_state('piece_first', 'piece_last')}, {SPATIAL})"))
     )
+    return each_between(pieces, "piece_first", "piece_last", "slot", settings.block_slots)
+
+
+def merge_fills(grid: DataFrame, fills: DataFrame, settings: FillSettings) -> DataFrame:
+    """Puts donor fills into a working grid and shortens the gaps that they cut."""
     patch, patched = {}, {}
     for metric in settings.metrics:
         for part in ("fill_value", "new_state"):
@@ -128,7 +136,5 @@ def merge_fills(grid: DataFrame, fills: DataFrame, settings: FillSettings) -> Da
         patched[metric] = f"coalesce({metric}, {metric}_fill_value)"
         patched[f"{metric}_state"] = f"coalesce({metric}_new_state, {metric}_state)"
     row = [*settings.series_key, "slot"]
-    patches = (
-        each_between(pieces, "piece_first", "piece_last", "slot", settings.block_slots).groupBy(*row).agg(*named(patch))
-    )
+    patches = _cut_gaps(fills, settings).groupBy(*row).agg(*named(patch))
     return grid.join(patches, row, "left").withColumns(columns(patched)).select(*grid.columns)

@@ -111,15 +111,13 @@ def slot_block(settings: FillSettings, slot: str = "slot") -> str | None:
     return None if settings.spans_at_most(settings.block_slots) else f"floor({slot} / {settings.block_slots}D)"
 
 
-def with_known_slots(slots: DataFrame, settings: FillSettings) -> DataFrame:
+def _with_known_slots(slots: DataFrame, settings: FillSettings) -> DataFrame:
     """Adds ``<metric>_slot``: the slot where the metric has a value, else null."""
-    return slots.select(
-        "*", *named({f"{metric}_slot": f"IF({metric} IS NULL, NULL, slot)" for metric in settings.metrics})
-    )
+    known = {f"{metric}_slot": f"IF({metric} IS NULL, NULL, slot)" for metric in settings.metrics}
+    return slots.select("*", *named(known))
 
 
-def neighbour_looks(settings: FillSettings, inclusive: bool) -> dict[str, Look]:
-    """Each metric's nearest known value and its slot, to the left and to the right."""
+def _neighbour_looks(settings: FillSettings, inclusive: bool) -> dict[str, Look]:
     looks = {}
     for metric in settings.metrics:
         for source, part in ((metric, "value"), (f"{metric}_slot", "slot")):
@@ -128,6 +126,12 @@ def neighbour_looks(settings: FillSettings, inclusive: bool) -> dict[str, Look]:
     return looks
 
 
+def with_neighbours(slots: DataFrame, settings: FillSettings) -> DataFrame:
+    """Adds each metric's nearest other values: ``<metric>_left_value``, ``_left_slot``, and the same to the right."""
+    looks = _neighbour_looks(settings, inclusive=False)
+    return along(_with_known_slots(slots, settings), settings.series_key, "slot", slot_block(settings), **looks)
+
+
 def _stretches(slots: DataFrame, settings: FillSettings, **looks: Look) -> DataFrame:
     """Makes each occupied slot stand for itself and the empty ones after it, with metadata carried along.
 
@@ -135,22 +139,21 @@ def _stretches(slots: DataFrame, settings: FillSettings, **looks: Look) -> DataF
     """
     carried = {}
     for name in settings.metadata:
-        carried |= {f"{name}_latest": previous(name, inclusive=True), f"{name}_next": following(name)}
+        carried |= {f"{name}_latest": previous(name, inclusive=True), f"{name}_earliest": opening(name)}
     linked = along(
-        slots.drop("reading_count").selectExpr("*", "slot AS span"),
+        slots.drop("reading_count"),
         settings.series_key,
         "slot",
         slot_block(settings),
         next_slot=following("slot"),
-        first_slot=opening("span"),
-        last_slot=closing("span"),
+        first_slot=opening("slot"),
+        last_slot=closing("slot"),
         **carried,
         **looks,
     )
-    metadata = {name: f"coalesce({name}_latest, {name}_next)" for name in settings.metadata}
-    return linked.withColumns(
-        columns(metadata, stretch_first="slot", stretch_last="coalesce(next_slot - 1, slot)")
-    ).drop("slot", "span", "next_slot", *carried)
+    metadata = {name: f"coalesce({name}_latest, {name}_earliest)" for name in settings.metadata}
+    bounds = {"stretch_first": "slot", "stretch_last": "coalesce(next_slot - 1, slot)"}
+    return linked.withColumns(columns(metadata | bounds)).drop("slot", "next_slot", *carried)
 
 
 def _every_slot(stretches: DataFrame, settings: FillSettings) -> DataFrame:
@@ -171,7 +174,7 @@ def interpolate(slots: DataFrame, settings: FillSettings = DEFAULTS) -> DataFram
     A cell with a known value on one side only takes that value. All cells are rounded to
     2 decimals. Other columns of ``slots`` pass on to the empty slots that follow them.
     """
-    looks = neighbour_looks(settings, inclusive=True)
+    looks = _neighbour_looks(settings, inclusive=True)
     lines, on_line, cells = {}, {}, {}
     for metric in settings.metrics:
         lines |= _line(metric, settings)
@@ -184,7 +187,7 @@ def interpolate(slots: DataFrame, settings: FillSettings = DEFAULTS) -> DataFram
         }
     passed = [name for name in slots.columns if name not in ("slot", "reading_count", *settings.metrics)]
     passed += ["first_slot", "last_slot"]
-    stretches = _stretches(with_known_slots(slots, settings), settings, **looks)
+    stretches = _stretches(_with_known_slots(slots, settings), settings, **looks)
     dense = _every_slot(stretches.select(*passed, "stretch_first", "stretch_last", *named(lines)), settings)
     return dense.select("*", *named(on_line)).select(*passed, "slot", *named(cells))
 

@@ -40,7 +40,7 @@ def merge_archive(appended: DataFrame, stored: DataFrame, new_rows: DataFrame |
     A new row wins whole. Otherwise the highest ``line_id`` does; a stored row carries the highest
     that it has met, so only a line appended since then displaces it. All of this is one shuffle.
 
-    Adds ``copies`` (the slot's appended lines), ``merge_action`` and whether the row ``is_stored`` already.
+    Adds ``copies`` (the slot's appended lines) and ``merge_action``.
     """
     rivals = appended.selectExpr(*stored.columns, "false AS is_stored", "false AS is_new")
     rivals = rivals.unionByName(stored.selectExpr("*", "true AS is_stored", "false AS is_new"))
@@ -55,4 +55,4 @@ def merge_archive(appended: DataFrame, stored: DataFrame, new_rows: DataFrame |
         copies="count_if(NOT is_new AND NOT is_stored)",
         merge_action=first_label({"inserted": "bool_and(is_new)", "updated": "bool_or(is_new)"}, otherwise="kept"),
     )
-    return merged.drop("is_new", "line_id").withColumnRenamed("newest_line", "line_id")
+    return merged.drop("is_new", "is_stored", "line_id").withColumnRenamed("newest_line", "line_id")

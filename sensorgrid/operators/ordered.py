@@ -39,6 +39,10 @@ class Look:
         call = self.function.format(column=self.column)
         return f"{call} OVER (PARTITION BY {', '.join(partition)} ORDER BY {order} {self.frame})"
 
+    def within_block(self, name: str) -> Look:
+        """This look over a block and its stand-ins. One at the whole series needs no more than its stand-in."""
+        return replace(self, column=f"_{name}") if self.frame == _ALL_ROWS else self
+
     def between_blocks(self, summary_column: str) -> Look:
         """This look over block summaries, where a block's own rows do not count as earlier ones."""
         return replace(self, column=summary_column, frame=_EARLIER_ROWS if self.frame == _ROWS_SO_FAR else self.frame)
@@ -82,19 +86,20 @@ def along(rows: DataFrame, keys: Sequence[str], order: str, block: str | None, /
         order: A column that is unique within a series.
         block: An expression that never falls as ``order`` rises and takes each value for a
             bounded number of rows. None says that a whole series is small enough for one task.
-        looks: At most one backward and one forward look per input column.
+        looks: Besides ``opening`` and ``closing``, at most one in each direction per input column.
 
     With a block, ``rows`` is read twice. That is cheap when it comes straight from a table or
     from an aggregate, whose shuffle Spark reuses.
     """
-    if len({(look.column, look.side) for look in looks.values()}) < len(looks):
-        raise ValueError("two looks in one direction need a column each")
     if block is None:
         return rows.select("*", *named({name: look.over(keys, order) for name, look in looks.items()}))
+    inner = {name: look.within_block(name) for name, look in looks.items()}
+    if len({(look.column, look.side) for look in inner.values()}) < len(looks):
+        raise ValueError("two looks in one direction need a column each")
     blocked = rows.selectExpr("*", f"{block} AS _block", "0 AS _side")
     padded = blocked.unionByName(_stand_ins(blocked, keys, order, looks), allowMissingColumns=True)
-    seen = {name: look.over([*keys, "_block"], f"_side, {order}") for name, look in looks.items()}
-    return padded.select("*", *named(seen)).where("_side = 0").drop("_block", "_side")
+    seen = {name: look.over([*keys, "_block"], f"_side, {order}") for name, look in inner.items()}
+    return padded.select("*", *named(seen)).where("_side = 0").select(*rows.columns, *looks)
 
 
 def _stand_ins(blocked: DataFrame, keys: Sequence[str], order: str, looks: dict[str, Look]) -> DataFrame:
@@ -107,7 +112,7 @@ def _stand_ins(blocked: DataFrame, keys: Sequence[str], order: str, looks: dict[
     }))
     cases: dict[str, list[str]] = {}
     for name, look in looks.items():
-        cases.setdefault(look.column, []).append(f"WHEN {look.side} THEN _{name}")
+        cases.setdefault(look.within_block(name).column, []).append(f"WHEN {look.side} THEN _{name}")
     return outside.selectExpr("*", f"explode(array({_BEFORE}, {_AFTER})) AS _side").select(
         *keys, "_block", "_side", *named({column: f"CASE _side {' '.join(arms)} END" for column, arms in cases.items()})
     )

@@ -16,6 +16,10 @@ OUTCOMES = ("unfilled", "interpolated", "raw", "spatial", "climatology", "sensor
 ROW_LABELS = ("raw", "interpolated", "spatial", "climatology", "sensor_down")
 
 
+def state_columns(metrics: Sequence[str]) -> list[str]:
+    return [f"{metric}_state" for metric in metrics]
+
+
 def gap_state(first: str, last: str) -> str:
     """The state of a cell in the run of nulls from slot ``first`` to slot ``last``.
 
@@ -50,7 +54,7 @@ def row_label(metrics: Sequence[str]) -> str:
     one donor fill makes the row ``spatial``, one observation ``raw`` and one interpolated cell
     ``interpolated``. A row with no value at all is ``sensor_down``.
     """
-    codes = [f"{metric}_state" for metric in metrics]
+    codes = state_columns(metrics)
     late_tiers = [f"IF({code} >= {CLIMATOLOGY}, {code}, NULL)" for code in reversed(codes)]
     deciding = first_known([*late_tiers, f"greatest({', '.join(codes)}, {UNFILLED})"])
     return f"{text_array(('sensor_down', *OUTCOMES[1:]))}[int({deciding})]"

@@ -12,44 +12,46 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sensorgrid.functions.names import batch_file_name, monthly_file_name
 from sensorgrid.functions.sql import count_true, named
-from sensorgrid.functions.times import HOUR_SECONDS, WEEK_SECONDS, bucket, local_month, micros_between
+from sensorgrid.functions.times import HOUR_SECONDS, WEEK_SECONDS, bucket, micros_between
 from sensorgrid.operators.chain import fill_gaps
 from sensorgrid.operators.grid import HAS_KEY, in_time_range
-from sensorgrid.operators.merge import SLOT_KEY, best_row, merge_archive, newest_rows
+from sensorgrid.operators.merge import SLOT_KEY, best_row, newest_rows
 from sensorgrid.operators.networks import sensor_cities
 from sensorgrid.operators.ordered import along, each_between, following
 from sensorgrid.operators.realign import recover_lines
 from sensorgrid.operators.shape import grid_types
 from sensorgrid.plans.filling import fill_readings
 from sensorgrid.runtime import exists, materialize, output_folder, run_together, store
-from sensorgrid.settings import CORE, DEFAULTS, WINDOWS, FillSettings, IngestWindows
+from sensorgrid.settings import CORE, DEFAULTS, WINDOWS, FillSettings, IngestWindows, profile_named
 from sensorgrid.sinks import csv_files
-from sensorgrid.sinks.archive import append_to_archive, archive_table, read_appended, write_by_month
+from sensorgrid.sinks.archive import (
+    SENSOR_MONTH,
+    MergedArchive,
+    append_to_archive,
+    archive_table,
+    read_appended,
+    with_month,
+    write_by_month,
+)
 from sensorgrid.sinks.reports import count_by, report
 from sensorgrid.sources.inputs import readings_and_registry
 from sensorgrid.sources.monthly_files import monthly_lines
 from sensorgrid.sources.tables import read_bodies, read_table
 
 
-def _merge_and_store(
-    spark: SparkSession, tables: str, output: str | None, settings: FillSettings, new_rows: DataFrame | None = None
+def _merge_new_rows(
+    spark: SparkSession, tables: str, output: str | None, settings: FillSettings, new_rows: DataFrame
 ) -> DataFrame:
-    """Brings the stored archive up to date and returns all of it. Only files with a changed row are rewritten."""
-    archive = archive_table(spark, f"{output_folder(spark, output)}/archive", settings, {"line_id": "bigint"})
-    merged = materialize(merge_archive(read_table(spark, tables, "slot_archive"), archive.read(), new_rows), "archive")
-    archive.upsert(merged.where("NOT is_stored"))
-    return merged.drop("is_stored")
-
-
-def _with_month(rows: DataFrame, settings: FillSettings) -> DataFrame:
-    return rows.select("*", *named(local_month=local_month("ts", settings.zone)))
+    archive = MergedArchive(spark, output_folder(spark, output), settings)
+    return archive.update(read_table(spark, tables, "slot_archive"), new_rows)
 
 
 def dedup_archive(
     spark: SparkSession, tables: str, output: str | None = None, *, settings: FillSettings = DEFAULTS
 ) -> DataFrame:
     """Repairs the append-only archive: keeps the newest row of each sensor and slot, and counts its copies."""
-    return _merge_and_store(spark, tables, output, settings).drop("merge_action")
+    archive = MergedArchive(spark, output_folder(spark, output), settings)
+    return archive.repair(read_table(spark, tables, "slot_archive"))
 
 
 def replay_range(
@@ -64,7 +66,7 @@ def replay_range(
     """Fills the readings from ``start`` up to ``end`` anew and merges them into the archive, leaving no duplicates."""
     readings, registry = readings_and_registry(spark, tables)
     replayed = fill_gaps(in_time_range(readings, start, end), registry, settings)
-    return _merge_and_store(spark, tables, output, settings, replayed).drop("line_id", "copies")
+    return _merge_new_rows(spark, tables, output, settings, replayed)
 
 
 def merge_late_readings(
@@ -76,15 +78,13 @@ def merge_late_readings(
     windows: IngestWindows = WINDOWS,
 ) -> DataFrame:
     """Fills anew only the windows in which a sensor has late readings, and merges them into the archive."""
-    readings = (
-        read_table(spark, tables, "readings").where(HAS_KEY).select("*", *named(batch_number=windows.number("ts")))
-    )
+    readings = read_table(spark, tables, "readings").where(HAS_KEY)
+    readings = readings.select("*", *named(batch_number=windows.number("ts")))
     unit = ["sensor", "batch_number"]
-    touched = readings.join(
-        materialize(readings.where(windows.is_late("ts", "received_at")).select(*unit).distinct(), "late"), unit
-    )
-    refilled = fill_gaps(touched, None, settings.but(scope=("batch_number",), scope_minutes=windows.minutes))
-    return _merge_and_store(spark, tables, output, settings, refilled.drop("batch_number")).drop("line_id", "copies")
+    late = materialize(readings.where(windows.is_late("ts", "received_at")).select(*unit).distinct(), "late")
+    per_window = settings.but(scope=("batch_number",), scope_minutes=windows.minutes)
+    refilled = fill_gaps(readings.join(late, unit), None, per_window)
+    return _merge_new_rows(spark, tables, output, settings, refilled.drop("batch_number"))
 
 
 def _describe_files(spark: SparkSession, root: str, settings: FillSettings) -> DataFrame:
@@ -128,12 +128,26 @@ def write_batches(
 
 
 def write_sensor_months(
-    spark: SparkSession, tables: str, output: str | None = None, *, settings: FillSettings = DEFAULTS
+    spark: SparkSession,
+    tables: str,
+    output: str | None = None,
+    *,
+    profile: str | None = None,
+    settings: FillSettings = DEFAULTS,
 ) -> DataFrame:
-    """Exports the archive as one CSV per sensor and local month, and describes each file as it reads back."""
-    root = f"{output_folder(spark, output)}/monthly"
-    csv_files.write_monthly_files(newest_rows(read_table(spark, tables, "slot_archive")), root, settings)
-    return _describe_files(spark, root, settings)
+    """Exports an archive as one CSV per sensor and local month, and describes each file as it reads back.
+
+    That is ``slot_archive`` or, given a ``profile`` (core or extended), the one that the ingest jobs
+    keep in ``output``. The files go to ``monthly`` beside it.
+    """
+    folder = output_folder(spark, output)
+    if profile is None:
+        rows = newest_rows(read_table(spark, tables, "slot_archive"))
+    else:
+        folder, settings = f"{folder}/{profile}", settings.but(metrics=profile_named(profile).metrics)
+        rows = archive_table(spark, f"{folder}/archive", settings).read()
+    csv_files.write_monthly_files(rows, f"{folder}/monthly", settings)
+    return _describe_files(spark, f"{folder}/monthly", settings)
 
 
 def append_sensor_months(
@@ -145,24 +159,28 @@ def append_sensor_months(
     Appending is cheap because it merges nothing, so running it twice adds the rows twice.
     """
     path = f"{output_folder(spark, output)}/appended"
-    month = ["sensor", "local_month"]
+
+    def count_by_month(rows: DataFrame, name: str) -> DataFrame:
+        return with_month(rows, settings.zone).groupBy(*SENSOR_MONTH).agg(*named({name: "count(*)"}))
 
     def count_old_rows() -> DataFrame:
         if exists(spark, path):
             old = read_appended(spark, path, settings)
         else:
-            old = _with_month(read_table(spark, tables, "slot_archive"), settings)
+            old = read_table(spark, tables, "slot_archive")
             append_to_archive(old, path, settings)
-        return materialize(old.groupBy(*month).agg(*named(rows_before="count(*)")), "counts")
+        return materialize(count_by_month(old, "rows_before"), "counts")
 
     before, filled = run_together(spark, count_old_rows, lambda: fill_readings(spark, tables, settings=settings))
     append_to_archive(filled, path, settings)
-    added = _with_month(filled, settings).groupBy(*month).agg(*named(rows_added="count(*)"))
-    after = read_appended(spark, path, settings).groupBy(*month).agg(*named(rows_after="count(*)"))
-    counts = after.join(before, month, "left").join(added, month, "left").fillna(0)
-    return counts.select(
-        *month, *named(archive_name=monthly_file_name(*month)), "rows_before", "rows_added", "rows_after"
+    counts = (
+        count_by_month(read_appended(spark, path, settings), "rows_after")
+        .join(before, SENSOR_MONTH, "left")
+        .join(count_by_month(filled, "rows_added"), SENSOR_MONTH, "left")
+        .fillna(0)
     )
+    name = named(archive_name=monthly_file_name(*SENSOR_MONTH))
+    return counts.select(*SENSOR_MONTH, *name, "rows_before", "rows_added", "rows_after")
 
 
 def sensor_month_counts(spark: SparkSession, tables: str, *, settings: FillSettings = DEFAULTS) -> DataFrame:
@@ -185,8 +203,8 @@ def sensor_month_counts(spark: SparkSession, tables: str, *, settings: FillSetti
         ))
     )
     return (
-        _with_month(slots, settings)
-        .groupBy("sensor", "local_month")
+        with_month(slots, settings.zone)
+        .groupBy(*SENSOR_MONTH)
         .agg(
             *named(row_count="sum(copies)", slots="count(*)", conflicting_slots="count_if(differ)"),
             *named({name: f"sum({name})" for name in labels}),

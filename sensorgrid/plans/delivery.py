@@ -21,10 +21,8 @@ _QUEUE = ["city", "profile"]
 
 
 def _batch_files(manifest: DataFrame) -> DataFrame:
-    named_files = manifest.select(
-        *_FILE, *named(profile=batch_profile("file_name"), batch_number=batch_number("file_name"))
-    )
-    return named_files.where("profile IS NOT NULL")
+    from_name = named(profile=batch_profile("file_name"), batch_number=batch_number("file_name"))
+    return manifest.select(*_FILE, *from_name).where("profile IS NOT NULL")
 
 
 def undelivered(manifest: DataFrame, ledger: DataFrame) -> DataFrame:
@@ -39,9 +37,7 @@ def offer(files: DataFrame, replies: DataFrame) -> DataFrame:
     is a minimum over the queue, so no queue has to be walked.
     """
     latest = replies.groupBy(*_FILE).agg(*named(status="max_by(http_status, struct(replied_at, reply_id))"))
-    answered = files.join(latest, _FILE, "left").select(
-        "*", *named(accepted=f"(status IN {ACCEPTED_STATUSES}) IS TRUE")
-    )
+    answered = files.join(latest, _FILE, "left").selectExpr("*", f"(status IN {ACCEPTED_STATUSES}) IS TRUE AS accepted")
     in_order = text_array(profile.name for profile in PROFILES if profile.delivers_in_order)
     stops = (
         answered.where(f"NOT accepted AND array_contains({in_order}, profile)")
@@ -75,9 +71,8 @@ def deliver_batches(spark: SparkSession, tables: str, output: str | None = None)
         new_lines = ledger.exceptAll(kept)
         ledger = ledger.unionByName(kept)
     files = materialize(undelivered(read_table(spark, tables, "batch_manifest"), ledger), "undelivered")
-    outcomes = materialize(
-        offer(files.where("batch_number IS NOT NULL"), read_table(spark, tables, "upload_replies")), "outcomes"
-    )
+    replies = read_table(spark, tables, "upload_replies")
+    outcomes = materialize(offer(files.where("batch_number IS NOT NULL"), replies), "outcomes")
     delivered = outcomes.where("outcome = 'delivered'").selectExpr("city", "file_name AS entry")
     new_lines.unionByName(delivered).write.mode("append").parquet(f"{folder}/delivery_ledger.parquet")
     report_rows(files.where("batch_number IS NULL").select(*_FILE), folder, "files_without_number")

@@ -157,12 +157,9 @@ def donor_threshold_sweep(
     settings = settings.but(min_correlation=min(percents) / 100)
     grid, settings = read_grid(spark, tables, settings)
     pairs, cells, fills = _pairs_cells_and_fills(grid, settings, also=["best_r"])
+    # Every metric gets its rows, even one for which nothing qualifies.
     tally = spark.range(1).select(*named(metric=f"explode({text_array(settings.metrics)})"))
-    for part in (
-        pairs.select("metric", "r"),
-        cells.select("metric", "slot"),
-        fills.select("metric", "best_r"),
-    ):
+    for part in (pairs.select("metric", "r"), cells.select("metric", "slot"), fills.select("metric", "best_r")):
         tally = tally.unionByName(part, allowMissingColumns=True)
     levels = ", ".join(
         f"""struct({percent} AS min_r_percent, count_if(r >= {percent / 100}D) AS donor_pairs,
@@ -175,10 +172,8 @@ def donor_threshold_sweep(
 def donor_groups(spark: SparkSession, tables: str, *, settings: FillSettings = DEFAULTS) -> DataFrame:
     """The sets of sensors joined by chains of donors: which sensors of a network can cover for each other."""
     grid, settings = read_grid(spark, tables, settings)
-    links = materialize(
-        donors.find_donors(Tiles(grid, settings), settings).select("metric", "sensor", "donor"), "links"
-    )
-    members = linked_groups(measured_series(grid, settings), links)
+    links = donors.find_donors(Tiles(grid, settings), settings).select("metric", "sensor", "donor")
+    members = linked_groups(measured_series(grid, settings), materialize(links, "links"))
     sizes = members.groupBy("metric", "group_id").agg(*named(group_size="count(*)"))
     return members.join(sizes, ["metric", "group_id"]).select("metric", "sensor", "group_id", "group_size", "hops")
 

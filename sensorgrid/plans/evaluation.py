@@ -13,7 +13,6 @@ from sensorgrid.operators import grid
 from sensorgrid.operators.climatology import with_week_hour
 from sensorgrid.operators.donors import find_donors
 from sensorgrid.operators.networks import with_network
-from sensorgrid.operators.ordered import along
 from sensorgrid.operators.shape import for_each_metric, per_metric, publish_values, slot_start
 from sensorgrid.operators.tiles import Tiles
 from sensorgrid.plans.profile_run import ProfileRun
@@ -33,8 +32,7 @@ def _errors(rows: DataFrame, estimate: str, settings: FillSettings) -> DataFrame
 
 
 def _interpolation_errors(slots: DataFrame, settings: FillSettings) -> DataFrame:
-    looks = grid.neighbour_looks(settings, inclusive=False)
-    linked = along(grid.with_known_slots(slots, settings), ["sensor"], "slot", grid.slot_block(settings), **looks)
+    linked = grid.with_neighbours(slots, settings)
     near = f"greatest(slot - {{m}}_left_slot, {{m}}_right_slot - slot) <= {settings.interpolation_slots}"
     slope = "({m}_right_value - {m}_left_value) / ({m}_right_slot - {m}_left_slot)"
     line = slope + " * (slot - {m}_left_slot) + {m}_left_value"
@@ -76,10 +74,8 @@ def tier_holdout_errors(spark: SparkSession, tables: str, *, settings: FillSetti
     """Per metric and method, how well every observed slot mean can be estimated from the other slot means."""
     readings, settings = read_readings(spark, tables, settings.values_only())
     registry = read_table(spark, tables, "sensor_registry")
-    slots = materialize(
-        with_network(grid.slot_means(readings, settings), registry, settings).sortWithinPartitions("sensor", "slot"),
-        "slots",
-    )
+    slots = with_network(grid.slot_means(readings, settings), registry, settings)
+    slots = materialize(slots.sortWithinPartitions("sensor", "slot"), "slots")
     methods = {"interpolated": _interpolation_errors, "spatial": _donor_errors, "climatology": _median_errors}
     scores = [
         errors(slots, settings)

@@ -7,16 +7,18 @@ from pyspark.sql import DataFrame, SparkSession
 from sensorgrid.functions.csv_text import csv_cells
 from sensorgrid.functions.numbers import finite, finite_number, round_half_even
 from sensorgrid.functions.sql import first_known, first_label, named, text_array
-from sensorgrid.functions.times import HOUR_SECONDS, bucket, bucket_start, micros_between
+from sensorgrid.functions.times import HOUR_SECONDS, WEEK_SECONDS, bucket, bucket_start, micros_between
 from sensorgrid.operators.grid import HAS_KEY
 from sensorgrid.operators.networks import sensor_cities
+from sensorgrid.operators.ordered import along, highest_before
 from sensorgrid.operators.shape import for_each_metric, per_metric
 from sensorgrid.plans.feeds import scan_station_csv, unify_feeds
 from sensorgrid.runtime import materialize
 from sensorgrid.settings import CORE_METRICS, DEFAULTS, WINDOWS, FillSettings, IngestWindows
 from sensorgrid.sources import records
 from sensorgrid.sources.csv_bodies import split_bodies
-from sensorgrid.sources.inputs import read_admitted
+from sensorgrid.sources.feeds import payload_status
+from sensorgrid.sources.inputs import read_admitted, read_payloads
 from sensorgrid.sources.json_bodies import length_of
 from sensorgrid.sources.stations import STATION_HEADERS, TIME_HEADER
 from sensorgrid.sources.tables import read_bodies, read_table
@@ -51,6 +53,33 @@ def page_chain_audit(spark: SparkSession, tables: str) -> DataFrame:
     return fetches.join(requests, request).select(*fetches.columns, "needs_refetch")
 
 
+def refetch_ranges(spark: SparkSession, tables: str) -> DataFrame:
+    """Per device and station, the time that no good payload covers, between its first request and its last.
+
+    The cursor moves on whether or not these fetches succeed, so this is the list of what to ask for again.
+    """
+    device = ["feed", "device_key"]
+    statuses = payload_status(*read_payloads(spark, tables))
+    requests = materialize(statuses.select(*device, "window_start", "window_end", "status"), "requests")
+    # Two empty ranges mark the ends of the requested time, so that failures at either end show as well.
+    ends = (
+        requests.groupBy(*device)
+        .agg(*named(edges="array(min(window_start), max(window_end))"))
+        .selectExpr(*device, "explode(edges) AS window_start")
+        .selectExpr("*", "window_start AS window_end")
+    )
+    covered = (
+        ends.unionByName(requests.where("status = 'ok' AND window_start < window_end").drop("status"))
+        .groupBy(*device, "window_start")
+        .agg(*named(window_end="max(window_end)"))
+    )
+    week = bucket("window_start", WEEK_SECONDS)
+    linked = along(covered, device, "window_start", week, missing_from=highest_before("window_end"))
+    return linked.where("window_start > missing_from").select(*device, "missing_from", *named(
+        missing_to="window_start", missing_minutes=f"{micros_between('missing_from', 'window_start')} div 60000000"
+    ))
+
+
 def measurement_census(spark: SparkSession, tables: str) -> DataFrame:
     """Every measurement name in the record feed, mapped to a metric or not, and how usable its values are."""
     scanned = records.scan_records(read_bodies(spark, tables, "record_pages"))

@@ -35,10 +35,8 @@ def clean_records(spark: SparkSession, tables: str) -> DataFrame:
 def mean_within_record(spark: SparkSession, tables: str) -> DataFrame:
     """Each record's mean per measurement name, including the names that no grid column takes."""
     averaged = records.with_measurement_means(records.scan_records(read_bodies(spark, tables, "record_pages")))
-    entries = averaged.selectExpr(
-        "page_id", "record_no", "sensor", "ts", "explode_outer(means) AS (value_type, mean_value)"
-    )
-    return entries.where("value_type IS NOT NULL")
+    entries = "explode_outer(means) AS (value_type, mean_value)"
+    return averaged.selectExpr("page_id", "record_no", "sensor", "ts", entries).where("value_type IS NOT NULL")
 
 
 def quarantine_records(
@@ -47,9 +45,8 @@ def quarantine_records(
     """Splits the record feed into ``accepted`` and ``rejected`` (by reason) tables, and returns the rejected."""
     folder = output_folder(spark, output)
     flat = records.with_metrics(records.scan_records(read_bodies(spark, tables, "record_pages")))
-    screened = materialize(
-        records.screen_records(flat, read_table(spark, tables, "sensor_registry"), windows), "screened"
-    )
+    registry = read_table(spark, tables, "sensor_registry")
+    screened = materialize(records.screen_records(flat, registry, windows), "screened")
     rejected = screened.where("reason IS NOT NULL").select("page_id", "record_no", "id", "sensor", "ts_text", "reason")
     accepted = screened.where("reason IS NULL").select(*records.RECORD_COLUMNS, *CORE_METRICS)
     *_, counts = run_together(
@@ -92,9 +89,8 @@ def isolate_bad_payloads(spark: SparkSession, tables: str, output: str | None =
 
 def unify_feeds(spark: SparkSession, tables: str, *, settings: FillSettings = DEFAULTS) -> DataFrame:
     """The readings of all registered devices and stations in one table with 16 metrics."""
-    return feeds.unified_readings(
-        *read_payloads(spark, tables), read_table(spark, tables, "sensor_registry"), settings.zone
-    )
+    registry = read_table(spark, tables, "sensor_registry")
+    return feeds.unified_readings(*read_payloads(spark, tables), registry, settings.zone)
 
 
 def extract_public_readings(

@@ -21,7 +21,16 @@ from sensorgrid.operators.donors import find_donors
 from sensorgrid.operators.gaps import is_outage, never_measured
 from sensorgrid.operators.grid import has_value, in_time_range, slot_means, with_measured_span
 from sensorgrid.operators.networks import with_network
-from sensorgrid.operators.provenance import RAW, count_outcomes, gap_first, gap_length, outcome, outcome_name, row_label
+from sensorgrid.operators.provenance import (
+    RAW,
+    count_outcomes,
+    gap_first,
+    gap_length,
+    outcome,
+    outcome_name,
+    row_label,
+    state_columns,
+)
 from sensorgrid.operators.shape import for_each_metric, per_metric, publish, publish_values, run_columns, slot_start
 from sensorgrid.operators.tile_math import DONOR_TERMS
 from sensorgrid.operators.tiles import Tiles
@@ -57,9 +66,8 @@ def climatology_fill(
 ) -> DataFrame:
     """Tiers 1, 3 and 4, without donors: gaps of up to a day take the usual value, longer ones are marked."""
     settings = settings.values_only()
-    states = [f"{metric}_state" for metric in settings.metrics]
     filled = fill_grid(read_table(spark, tables, "readings"), None, settings)
-    filled = materialize(filled.select("sensor", "slot", *settings.metrics, *states), "filled")
+    filled = materialize(filled.select("sensor", "slot", *settings.metrics, *state_columns(settings.metrics)), "filled")
     cells = count_outcomes(filled, settings.metrics)
     report(spark, output, "climatology_fill", filled_cells=cells["climatology"], down_cells=cells["sensor_down"])
     return publish_values(filled, settings)
@@ -143,12 +151,10 @@ def learn_history(
     history = in_time_range(readings, None, end)
     settings = with_measured_span(history, settings.values_only())
     grid = stored_grid(slot_means(history, settings), registry, settings)
+    pairs = find_donors(Tiles(grid, settings), settings).select("metric", "sensor", *DONOR_TERMS, "shared_slots")
     donors, _ = run_together(
         spark,
-        lambda: store(
-            find_donors(Tiles(grid, settings), settings).select("metric", "sensor", *DONOR_TERMS, "shared_slots"),
-            f"{output}/donors",
-        ),
+        lambda: store(pairs, f"{output}/donors"),
         lambda: store(hourly_medians(grid, settings), f"{output}/medians"),
     )
     return donors

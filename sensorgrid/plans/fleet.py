@@ -87,15 +87,15 @@ def metadata_history(spark: SparkSession, tables: str, *, settings: FillSettings
     tracked = ("location_id", "software_version")
     readings, settings = read_readings(spark, tables, settings.but(metadata=tracked))
     block = grid.slot_block(settings)
-    looks = {f"{name}_before": previous(name) for name in tracked} | {
-        f"{name}_after": following(name) for name in tracked
-    }
-    slots = grid.slot_means(readings, settings).selectExpr("sensor", "slot", "slot AS span", *tracked)
+    looks = {"first_slot": opening("slot"), "last_slot": closing("slot")}
+    for name in tracked:
+        looks |= {f"{name}_before": previous(name), f"{name}_earliest": opening(name)}
+    slots = grid.slot_means(readings, settings).select("sensor", "slot", *tracked)
     changes = (
-        along(slots, ["sensor"], "slot", block, first_slot=opening("span"), last_slot=closing("span"), **looks)
+        along(slots, ["sensor"], "slot", block, **looks)
         .where(any_of(["slot = first_slot", *(f"{name} != {name}_before" for name in tracked)]))
         .select("sensor", "slot", "last_slot", *named({
-            name: f"coalesce({name}, {name}_before, {name}_after)" for name in tracked
+            name: f"coalesce({name}, {name}_before, {name}_earliest)" for name in tracked
         }))
     )
     return numbered(changes, ["sensor"], "slot", block, "version", next_change=following("slot")).select(

@@ -5,7 +5,7 @@ The statements read the input tables as views. They favour plainness over speed;
 
 _ROUNDED = "round_even(round(({value}) * 5e8) / 5e6, 0) / 100 + 0"
 
-_INTERPOLATED = f"""
+INTERPOLATION_STEPS = f"""
 timed AS (
     SELECT *, floor(epoch_us(ts) / 300e6)::BIGINT AS slot FROM readings WHERE sensor IS NOT NULL AND ts IS NOT NULL
 ),
@@ -32,7 +32,7 @@ interpolated AS MATERIALIZED (
     FROM neighbours
 )"""
 
-_FILLED = f"""{_INTERPOLATED},
+FILLING_STEPS = f"""{INTERPOLATION_STEPS},
 known AS MATERIALIZED (
     SELECT city, metric, sensor, slot, value FROM interpolated JOIN sensor_registry USING (sensor)
     WHERE city IS NOT NULL AND value IS NOT NULL
@@ -108,28 +108,28 @@ SELECT to_timestamp(slot * 300) AS ts, id, sampling_rate, sensor, software_versi
        strftime(make_timestamp(slot * 300000000), '%Y-%m-%dT%H:%M:%SZ') AS timestamp_utc
 FROM wide JOIN carried USING (sensor, slot)"""
 
-INTERPOLATED_GRID = f"""WITH {_INTERPOLATED},
+INTERPOLATED_GRID = f"""WITH {INTERPOLATION_STEPS},
 cells AS (
     SELECT *, CASE WHEN bool_or(observed) OVER one_slot THEN 'raw' WHEN count(value) OVER one_slot > 0
                    THEN 'interpolated' ELSE 'sensor_down' END AS data_source
     FROM interpolated WINDOW one_slot AS (PARTITION BY sensor, slot)
 ), {_PUBLISHED}"""
 
-FILLED_GRID = f"WITH {_FILLED}, {_PUBLISHED}"
+FILLED_GRID = f"WITH {FILLING_STEPS}, {_PUBLISHED}"
 
-CELLS_PER_OUTCOME = f"""WITH {_FILLED}
+CELLS_PER_OUTCOME = f"""WITH {FILLING_STEPS}
 SELECT metric, outcome, count(*) AS cells, count(DISTINCT sensor) AS sensors,
        count(*) FILTER (data_source <> outcome) AS other_label_cells
 FROM cells GROUP BY ALL"""
 
-GAP_RUNS = f"""WITH {_INTERPOLATED},
+GAP_RUNS = f"""WITH {INTERPOLATION_STEPS},
 runs AS (SELECT *, count(value) OVER (PARTITION BY sensor, metric ORDER BY slot) AS run FROM interpolated)
 SELECT sensor, metric, (row_number() OVER (PARTITION BY sensor, metric ORDER BY run))::INT AS gap_no,
        to_timestamp(min(slot) * 300) AS first_ts, to_timestamp(max(slot) * 300) AS last_ts, count(*) AS slots,
        slots BETWEEN 7 AND 72 AS spatial_eligible, slots <= 288 AS climatology_eligible, slots > 288 AS is_outage
 FROM runs WHERE value IS NULL GROUP BY sensor, metric, run"""
 
-SLOTS_PER_SENSOR = f"""WITH {_INTERPOLATED},
+SLOTS_PER_SENSOR = f"""WITH {INTERPOLATION_STEPS},
 slots AS (SELECT sensor, slot, bool_or(observed) AS raw, count(value) > 0 AS known FROM interpolated GROUP BY ALL)
 SELECT sensor, to_timestamp(min(slot) * 300) AS first_ts, to_timestamp(max(slot) * 300) AS last_ts,
        count(*) AS total_slots, count(*) FILTER (raw) AS raw_slots,

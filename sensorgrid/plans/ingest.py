@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sensorgrid.operators.grid import slot_means
 from sensorgrid.operators.networks import in_place
-from sensorgrid.operators.provenance import count_outcomes
+from sensorgrid.operators.provenance import count_outcomes, state_columns
 from sensorgrid.operators.shape import grid_types, publish
 from sensorgrid.plans.profile_run import ProfileRun
 from sensorgrid.runtime import materialize, run_together
@@ -41,9 +41,7 @@ def _backfill(
         # Record pages are stored as they are taken in; payloads are not.
         readings = intake.readings if run.profile is CORE else materialize(intake.readings, "readings")
         grid = run.fill_history(in_place(readings, city, country))
-        return materialize(
-            publish(grid, run.settings, keep=["city", *(f"{name}_state" for name in metrics)]), "history"
-        )
+        return materialize(publish(grid, run.settings, keep=["city", *state_columns(metrics)]), "history")
 
     rows, screened = run_together(run.spark, fill, intake.set_aside)
     _, cells = run_together(

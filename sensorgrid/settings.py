@@ -197,3 +197,10 @@ PROFILES = (CORE, EXTENDED)
 
 DEFAULTS = FillSettings()
 WINDOWS = IngestWindows()
+
+
+def profile_named(name: str) -> Profile:
+    by_name = {profile.name: profile for profile in PROFILES}
+    if name not in by_name:
+        raise ValueError(f"the profile must be one of {list(by_name)}")
+    return by_name[name]

@@ -8,14 +8,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sensorgrid.functions.sql import named
 from sensorgrid.functions.times import local_month
-from sensorgrid.operators.merge import SLOT_KEY
+from sensorgrid.operators.merge import SLOT_KEY, merge_archive
 from sensorgrid.operators.shape import conform, grid_types
+from sensorgrid.runtime import materialize
 from sensorgrid.settings import DEFAULTS, FillSettings
-from sensorgrid.sinks.keyed_table import KeyedTable
+from sensorgrid.sinks.keyed_table import KeyedTable, sensor_shard
 
 # The columns by which a window-by-window run tells which batch file holds a row.
 BATCH_TYPES = {"city": "string", "batch_number": "bigint"}
 
+SENSOR_MONTH = ["sensor", "local_month"]
+
+
+def with_month(rows: DataFrame, zone: str) -> DataFrame:
+    return rows.select("*", *named(local_month=local_month("ts", zone)))
+
 
 def archive_table(
     spark: SparkSession, path: str, settings: FillSettings = DEFAULTS, extra: Mapping[str, str] | None = None
@@ -25,14 +32,65 @@ def archive_table(
     return KeyedTable(spark, path, {**grid_types(settings.metrics), **(extra or {})}, SLOT_KEY, folders)
 
 
+class MergedArchive:
+    """The duplicate-free form of an append-only table of grid ``lines``, kept in ``<folder>/archive``.
+
+    A tally beside it says how many lines each sensor month had when it was last merged. It is
+    written after the archive, so whatever a stopped merge left undone is still due.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, settings: FillSettings = DEFAULTS):
+        self._zone = settings.zone
+        self._columns = list(grid_types(settings.metrics))
+        self._table = archive_table(spark, f"{folder}/archive", settings, {"line_id": "bigint"})
+        self._tally = KeyedTable(
+            spark,
+            f"{folder}/merged_lines",
+            types={"sensor": "bigint", "local_month": "string", "lines": "bigint"},
+            key=tuple(SENSOR_MONTH),
+            folders={"shard": sensor_shard()},
+        )
+
+    def repair(self, lines: DataFrame) -> DataFrame:
+        """Merges all lines, and returns the archive with each slot's newest ``line_id`` and number of ``copies``."""
+        return self._merge(lines, self._table.read()).select(*self._columns, "line_id", "copies")
+
+    def update(self, lines: DataFrame, new_rows: DataFrame) -> DataFrame:
+        """Merges new rows and lines, and returns the whole archive with each row's ``merge_action``.
+
+        Only the sensor months that have gained a row or a line are shuffled and rewritten.
+        """
+        if not self._tally.exists():
+            return self._merge(lines, self._table.read(), new_rows).select(*self._columns, "merge_action")
+        due = materialize(self._due_months(lines, new_rows), "due-months")
+        due_lines = with_month(lines, self._zone).join(due.select(*SENSOR_MONTH), SENSOR_MONTH)
+        merged = self._merge(due_lines, self._table.read_beside(due), new_rows)
+        others = with_month(self._table.read(), self._zone).join(due, SENSOR_MONTH, "left_anti")
+        kept = others.selectExpr(*self._columns, "'kept' AS merge_action")
+        return merged.select(*kept.columns).unionByName(kept)
+
+    def _due_months(self, lines: DataFrame, new_rows: DataFrame) -> DataFrame:
+        """The sensor months to merge, each with a ``ts`` inside it."""
+        counts = with_month(lines, self._zone).groupBy(*SENSOR_MONTH).agg(*named(lines="count(*)", ts="min(ts)"))
+        grown = counts.join(self._tally.read(), [*SENSOR_MONTH, "lines"], "left_anti")
+        touched = grown.select(*SLOT_KEY).unionByName(new_rows.select(*SLOT_KEY))
+        return with_month(touched, self._zone).groupBy(*SENSOR_MONTH).agg(*named(ts="min(ts)"))
+
+    def _merge(self, lines: DataFrame, stored: DataFrame, new_rows: DataFrame | None = None) -> DataFrame:
+        merged = materialize(merge_archive(lines, stored, new_rows), "archive")
+        self._table.replace(merged)
+        self._tally.upsert(with_month(merged, self._zone).groupBy(*SENSOR_MONTH).agg(*named(lines="sum(copies)")))
+        return merged
+
+
 def write_by_month(rows: DataFrame, path: str, zone: str, mode: str) -> None:
     """Writes rows that may repeat a slot as time-ordered files. An oversized sensor month is split over tasks."""
     (
-        rows.select("*", *named(local_month=local_month("ts", zone)))
-        .hint("rebalance", "sensor", "local_month")
-        .sortWithinPartitions("sensor", "local_month", "ts")
+        with_month(rows, zone)
+        .hint("rebalance", *SENSOR_MONTH)
+        .sortWithinPartitions(*SENSOR_MONTH, "ts")
         .write.mode(mode)
-        .partitionBy("sensor", "local_month")
+        .partitionBy(*SENSOR_MONTH)
         .parquet(path)
     )
 
@@ -43,6 +101,6 @@ def append_to_archive(rows: DataFrame, path: str, settings: FillSettings = DEFAU
 
 
 def read_appended(spark: SparkSession, path: str, settings: FillSettings = DEFAULTS) -> DataFrame:
-    """Every row of an append-only archive, with its ``local_month``."""
-    types = {**grid_types(settings.metrics), "local_month": "string"}
+    """Every row of an append-only archive."""
+    types = grid_types(settings.metrics)
     return spark.read.schema(", ".join(f"{name} {kind}" for name, kind in types.items())).parquet(path).select(*types)

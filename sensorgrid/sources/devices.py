@@ -24,6 +24,7 @@ DEVICE_METRICS = tuple(PLAIN_KEYS)
 
 # Of two entries for one device and time, the lower wins.
 PRECEDENCE = "struct(tier != 'instant', payload_id, entry_no)"
+PRECEDENCE_TYPES = {"payload_id": "bigint", "tier": "string", "entry_no": "int"}
 
 _PAYLOAD_COLUMNS = ("payload_id", "device_key", "window_start", "window_end", "fetched_at")
 

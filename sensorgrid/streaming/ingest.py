@@ -23,16 +23,10 @@ def _in_touched_batches(touched: DataFrame, run: ProfileRun, state: SlotState) -
     """Every sensor and window that shares a batch file with a touched one: files are rewritten whole."""
     # As a struct, a null city matches too. Sensors without a city share their batches.
     places = run.registry.selectExpr("sensor", "struct(city) AS place")
-    batches = (
-        touched.select("sensor", "batch_number")
-        .distinct()
-        .join(places, "sensor")
-        .select("place", "batch_number")
-        .distinct()
-    )
-    return materialize(
-        batches.join(places, "place").select("sensor", "batch_number", *named(period=state.period)), "touched"
-    )
+    windows = touched.select("sensor", "batch_number").distinct()
+    batches = windows.join(places, "sensor").select("place", "batch_number").distinct()
+    members = batches.join(places, "place").select("sensor", "batch_number", *named(period=state.period))
+    return materialize(members, "touched")
 
 
 def _rewrite(run: ProfileRun, slots: DataFrame) -> int:
@@ -73,6 +67,18 @@ def core_stream_ingest(
     return _archive_content(run)
 
 
+def _entries_table(run: ProfileRun, state: SlotState) -> KeyedTable:
+    """The best device entry so far of each sensor and time, in files cut like the state's."""
+    types = {"sensor": "bigint", "ts": "timestamp", "batch_number": "bigint"} | devices.PRECEDENCE_TYPES
+    types |= dict.fromkeys(EXTENDED.metrics, "double")
+    folders = {"period": state.period, "shard": sensor_shard()}
+    return KeyedTable(run.spark, f"{run.folder}/device_entries", types, SLOT_KEY, folders)
+
+
+def _better_entries(stored: DataFrame, new: DataFrame) -> DataFrame:
+    return best_row(stored.unionByName(new), SLOT_KEY, lowest=devices.PRECEDENCE)
+
+
 def extended_stream_ingest(
     spark: SparkSession,
     tables: str,
@@ -89,30 +95,18 @@ def extended_stream_ingest(
     """
     run = ProfileRun(EXTENDED, spark, tables, output, settings, windows)
     state = SlotState(spark, f"{run.folder}/station_slots", run.per_window())
-    rank = {"payload_id": "bigint", "tier": "string", "entry_no": "int"}
-    types = {
-        "sensor": "bigint",
-        "ts": "timestamp",
-        "batch_number": "bigint",
-        **rank,
-        **dict.fromkeys(EXTENDED.metrics, "double"),
-    }
-    entries = KeyedTable(
-        spark, f"{run.folder}/device_entries", types, SLOT_KEY, {"period": state.period, "shard": sensor_shard()}
-    )
+    entries = _entries_table(run, state)
 
     def add_devices(payloads: DataFrame) -> DataFrame:
-        readings = feeds.attach_registry(devices.device_readings(payloads), run.registry, feeds.DEVICE, keep=list(rank))
+        winners = devices.device_readings(payloads)
+        readings = feeds.attach_registry(winners, run.registry, feeds.DEVICE, keep=list(devices.PRECEDENCE_TYPES))
         readings = materialize(run.with_batch_number(readings), "entries")
-        entries.upsert(
-            readings, lambda stored, new: best_row(stored.unionByName(new), SLOT_KEY, lowest=devices.PRECEDENCE)
-        )
+        entries.upsert(readings, _better_entries)
         return readings
 
     def add_stations(payloads: DataFrame, batch_id: int) -> DataFrame:
-        readings = feeds.attach_registry(
-            stations.station_readings(payloads, settings.zone), run.registry, feeds.STATION
-        )
+        lines = stations.station_readings(payloads, settings.zone)
+        readings = feeds.attach_registry(lines, run.registry, feeds.STATION)
         totals = materialize(slot_totals(run.with_batch_number(readings), state.settings), "totals")
         state.add(totals, batch_id)
         return totals
@@ -126,10 +120,9 @@ def extended_stream_ingest(
             lambda: run.screen_payloads(from_devices, from_stations),
         )
         touched = _in_touched_batches(new_entries.unionByName(new_totals, allowMissingColumns=True), run, state)
-        device_slots = slot_means(
-            entries.read_beside(touched).join(touched, ["sensor", "batch_number"], "left_semi"), state.settings
-        )
-        files = _rewrite(run, device_slots.unionByName(means_of(state.totals_of(touched), state.settings)))
+        device_entries = entries.read_beside(touched).join(touched, ["sensor", "batch_number"], "left_semi")
+        station_slots = means_of(state.totals_of(touched), state.settings)
+        files = _rewrite(run, slot_means(device_entries, state.settings).unionByName(station_slots))
         report(spark, run.folder, f"micro_batch_{batch_id:08d}", input=counts, batch_files=files)
 
     stream = feeds.both_feeds(pace.read(spark, tables, "device_payloads"), pace.read(spark, tables, "station_payloads"))

@@ -16,9 +16,27 @@ from sensorgrid.streaming.runner import UNTIL_CAUGHT_UP, Pace, run_stream
 from sensorgrid.streaming.slot_state import not_yet_merged
 
 _DEVICE = ["feed", "device_key"]
-_DEVICE_SHARD = {"shard": "pmod(hash(device_key), 16)"}
+_SENSOR_SHARD = {"shard": sensor_shard()}
 _STATUS_COUNTS = {f"{status}_payloads": status for status in feeds.PAYLOAD_STATUSES}
 
+_STATUS_TYPES = {
+    "sensor": "bigint",
+    "metric": "string",
+    "value_count": "bigint",
+    "first_ts": "timestamp",
+    "last_ts": "timestamp",
+    "latest_value": "double",
+}
+_SPELL_TYPES = {"sensor": "bigint", "first_seen": "timestamp", "last_seen": "timestamp"}
+_ALERT_TYPES = {"sensor": "bigint", "last_seen": "timestamp", "resumed_at": "timestamp", "silent_minutes": "bigint"}
+_COUNT_TYPES = dict.fromkeys(_DEVICE, "string") | dict.fromkeys(_STATUS_COUNTS, "bigint")
+_FETCH_TYPES = _COUNT_TYPES | {
+    "place": "struct<fetched_at: timestamp, payload_id: bigint>",
+    "status": "string",
+    "batch_id": "bigint",
+}
+_HEALTH_TYPES = _COUNT_TYPES | {"last_status": "string", "bad_streak": "bigint", "last_ok_at": "timestamp"}
+
 
 def stream_sensor_status(
     spark: SparkSession,
@@ -33,40 +51,24 @@ def stream_sensor_status(
     The state is one row per sensor and does not grow with time, so Spark's state store holds it.
     """
     folder = output_folder(spark, output)
+    status = KeyedTable(spark, f"{folder}/status", _STATUS_TYPES, ("sensor", "metric"), _SENSOR_SHARD)
     figures = {
         "count": "count({m})",
         "first": "min(IF({m} IS NULL, NULL, ts))",
         "latest": "max(IF({m} IS NULL, NULL, struct(ts, id, {m} AS value)))",
     }
-    types = {
-        "sensor": "bigint",
-        "metric": "string",
-        "value_count": "bigint",
-        "first_ts": "timestamp",
-        "last_ts": "timestamp",
-        "latest_value": "double",
+    shown = {
+        "value_count": "{m}_count",
+        "first_ts": "{m}_first",
+        "last_ts": "{m}_latest.ts",
+        "latest_value": "{m}_latest.value",
     }
-    status = KeyedTable(spark, f"{folder}/status", types, ("sensor", "metric"), {"shard": sensor_shard()})
 
     def handle(changed: DataFrame, batch_id: int) -> None:
-        status.upsert(
-            per_metric(
-                changed,
-                settings.metrics,
-                ["sensor"],
-                where="{m}_count > 0",
-                value_count="{m}_count",
-                first_ts="{m}_first",
-                last_ts="{m}_latest.ts",
-                latest_value="{m}_latest.value",
-            )
-        )
-
-    totals = (
-        usable(pace.read(spark, tables, "readings"), settings)
-        .groupBy("sensor")
-        .agg(*named(for_each_metric(figures, settings.metrics)))
-    )
+        status.upsert(per_metric(changed, settings.metrics, ["sensor"], where="{m}_count > 0", **shown))
+
+    readings = usable(pace.read(spark, tables, "readings"), settings)
+    totals = readings.groupBy("sensor").agg(*named(for_each_metric(figures, settings.metrics)))
     run_stream(totals, folder, handle, pace, mode="update")
     return status.read()
 
@@ -83,6 +85,17 @@ def _join_spells(spells: DataFrame, longest_silence: str) -> DataFrame:
     )
 
 
+def _silences(spells: DataFrame, longest_silence: str) -> DataFrame:
+    """The overlong silence after each spell, up to the next one or to the newest sign of life of any sensor."""
+    now = spells.selectExpr("coalesce(unix_micros(max(last_seen)), 0)").first()[0]
+    silence = f"(coalesce(unix_micros(resumed_at), {now}L) - unix_micros(last_seen))"
+    return (
+        spells.select("*", *named(resumed_at="lead(first_seen) OVER (PARTITION BY sensor ORDER BY first_seen)"))
+        .where(f"{silence} > {longest_silence}")
+        .select("*", *named(silent_minutes=f"{silence} div 60000000"))
+    )
+
+
 def stream_outage_alerts(
     spark: SparkSession,
     tables: str,
@@ -97,33 +110,16 @@ def stream_outage_alerts(
     """
     folder = output_folder(spark, output)
     limit = f"{settings.climatology_minutes * 60_000_000}L"
-    shard = {"shard": sensor_shard()}
-    spells = KeyedTable(
-        spark,
-        f"{folder}/spells",
-        {"sensor": "bigint", "first_seen": "timestamp", "last_seen": "timestamp"},
-        ("sensor", "first_seen"),
-        shard,
-    )
-    alert_types = {"sensor": "bigint", "last_seen": "timestamp", "resumed_at": "timestamp", "silent_minutes": "bigint"}
-    alerts = KeyedTable(spark, f"{folder}/alerts", alert_types, ("sensor", "last_seen"), shard)
+    spells = KeyedTable(spark, f"{folder}/spells", _SPELL_TYPES, ("sensor", "first_seen"), _SENSOR_SHARD)
+    alerts = KeyedTable(spark, f"{folder}/alerts", _ALERT_TYPES, ("sensor", "last_seen"), _SENSOR_SHARD)
 
     def handle(signs: DataFrame, batch_id: int) -> None:
         # No outage fits inside a bucket as long as the limit, so its first and last signs stand for all.
-        new = signs.groupBy("sensor", *named(bucket=bucket("ts", settings.climatology_minutes * 60))).agg(
-            *named(first_seen="min(ts)", last_seen="max(ts)")
-        )
+        buckets = signs.groupBy("sensor", *named(bucket=bucket("ts", settings.climatology_minutes * 60)))
+        new = buckets.agg(*named(first_seen="min(ts)", last_seen="max(ts)"))
         spells.upsert(_join_spells(new, limit), lambda stored, added: _join_spells(stored.unionByName(added), limit))
         known = spells.read()
-        now = known.selectExpr("coalesce(unix_micros(max(last_seen)), 0)").first()[0]
-        silence = f"(coalesce(unix_micros(resumed_at), {now}L) - unix_micros(last_seen))"
-        silences = known.select(
-            "*", *named(resumed_at="lead(first_seen) OVER (PARTITION BY sensor ORDER BY first_seen)")
-        )
-        alerts.replace(
-            silences.where(f"{silence} > {limit}").select("*", *named(silent_minutes=f"{silence} div 60000000")),
-            also_beside=known,
-        )
+        alerts.replace(_silences(known, limit), also_beside=known)
 
     run_stream(signs_of_life(pace.read(spark, tables, "readings"), settings), folder, handle, pace)
     return alerts.read()
@@ -142,42 +138,44 @@ def _fold_settled(fetches: DataFrame) -> DataFrame:
     )
 
 
+def _fetches(payloads: DataFrame, batch_id: int) -> DataFrame:
+    """Each payload as a row of the fetch log, with a count of one under its status."""
+    return feeds.payload_status(*feeds.split_feeds(payloads)).select(*_DEVICE, "status", *named(
+        {name: f"IF(status = '{status}', 1L, 0L)" for name, status in _STATUS_COUNTS.items()},
+        place="struct(fetched_at, payload_id)",
+        batch_id=f"{batch_id}L",
+    ))
+
+
+def _health(folded: DataFrame) -> DataFrame:
+    return folded.groupBy(*_DEVICE).agg(*named(
+        {name: f"sum({name})" for name in _STATUS_COUNTS},
+        last_status="max_by(status, place)",
+        bad_streak="count_if(status != 'ok')",
+        last_ok_at="max(IF(status = 'ok', place.fetched_at, NULL))",
+    ))
+
+
 def stream_payload_health(
-    spark: SparkSession, tables: str, output: str | None = None, *, pace: Pace = UNTIL_CAUGHT_UP
+    spark: SparkSession, tables: str, output: str | None = None, *, shards: int = 32, pace: Pace = UNTIL_CAUGHT_UP
 ) -> DataFrame:
-    """Keeps, per device and station, its fetches by status and how many in a row have brought no data."""
+    """Keeps, per device and station, its fetches by status and how many in a row have brought no data.
+
+    The tables hold about a row per device, in ``shards`` files. Allow one per 100,000 devices,
+    and keep the number for as long as the output folder is in use.
+    """
     folder = output_folder(spark, output)
-    counts = dict.fromkeys(_DEVICE, "string") | dict.fromkeys(_STATUS_COUNTS, "bigint")
-    log_types = counts | {
-        "place": "struct<fetched_at: timestamp, payload_id: bigint>",
-        "status": "string",
-        "batch_id": "bigint",
-    }
-    log = KeyedTable(spark, f"{folder}/fetches", log_types, (*_DEVICE, "place"), _DEVICE_SHARD)
-    health_types = counts | {"last_status": "string", "bad_streak": "bigint", "last_ok_at": "timestamp"}
-    health = KeyedTable(spark, f"{folder}/health", health_types, tuple(_DEVICE), _DEVICE_SHARD)
+    shard = {"shard": f"pmod(hash(device_key), {shards})"}
+    log = KeyedTable(spark, f"{folder}/fetches", _FETCH_TYPES, (*_DEVICE, "place"), shard)
+    health = KeyedTable(spark, f"{folder}/health", _HEALTH_TYPES, tuple(_DEVICE), shard)
 
     def handle(payloads: DataFrame, batch_id: int) -> None:
-        fetches = feeds.payload_status(*feeds.split_feeds(spread(payloads))).select(*_DEVICE, "status", *named(
-            {name: f"IF(status = '{status}', 1L, 0L)" for name, status in _STATUS_COUNTS.items()},
-            place="struct(fetched_at, payload_id)",
-            batch_id=f"{batch_id}L",
-        ))
-        fetches = materialize(fetches, "fetches")
-        log.upsert(
-            _fold_settled(fetches),
-            lambda stored, new: _fold_settled(stored.unionByName(not_yet_merged(stored, new, _DEVICE, batch_id))),
-        )
-        health.replace(
-            log.read_beside(fetches)
-            .groupBy(*_DEVICE)
-            .agg(*named(
-                {name: f"sum({name})" for name in _STATUS_COUNTS},
-                last_status="max_by(status, place)",
-                bad_streak="count_if(status != 'ok')",
-                last_ok_at="max(IF(status = 'ok', place.fetched_at, NULL))",
-            ))
-        )
+        def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
+            return _fold_settled(stored.unionByName(not_yet_merged(stored, new, _DEVICE, batch_id)))
+
+        fetches = materialize(_fetches(spread(payloads), batch_id), "fetches")
+        log.upsert(_fold_settled(fetches), combine)
+        health.replace(_health(log.read_beside(fetches)))
 
     stream = feeds.both_feeds(pace.read(spark, tables, "device_payloads"), pace.read(spark, tables, "station_payloads"))
     run_stream(stream, folder, handle, pace)

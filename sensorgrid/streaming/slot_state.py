@@ -7,8 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from sensorgrid.functions.sql import named
-from sensorgrid.functions.times import DAY_SECONDS
+from sensorgrid.functions.times import DAY_SECONDS, local_date
 from sensorgrid.operators.grid import add_totals
+from sensorgrid.operators.merge import SLOT_KEY
 from sensorgrid.operators.shape import slot_start
 from sensorgrid.settings import METADATA_TYPES, FillSettings
 from sensorgrid.sinks.keyed_table import KeyedTable, sensor_shard
@@ -22,6 +23,13 @@ def not_yet_merged(stored: DataFrame, new: DataFrame, key: Sequence[str], batch_
     return new.join(stored.where(f"batch_id >= {batch_id}"), list(key), "left_anti")
 
 
+def grid_table(spark: SparkSession, path: str, settings: FillSettings, **extra: str) -> KeyedTable:
+    """The grid that a stream publishes, in files of one day and sensor shard. ``extra`` are further column types."""
+    types = {"sensor": "bigint", "ts": "timestamp"} | dict.fromkeys(settings.metrics, "double")
+    folders = {"day": local_date("ts", "UTC"), "shard": sensor_shard()}
+    return KeyedTable(spark, path, types | {"data_source": "string"} | extra, SLOT_KEY, folders)
+
+
 class SlotState:
     """A keyed table of slot totals and their current means, in files of one ``period`` and sensor shard.
 
@@ -41,7 +49,7 @@ class SlotState:
         self.table = KeyedTable(spark, path, types, key, {"period": "period", "shard": sensor_shard()})
 
     def add(self, totals: DataFrame, batch_id: int) -> None:
-        """Adds a micro-batch's stored ``slot_totals``, once however often it is called."""
+        """Adds a micro-batch's ``slot_totals``, once however often it is called."""
 
         def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
             both = stored.unionByName(not_yet_merged(stored, new, self.table.key, batch_id))
@@ -53,6 +61,11 @@ class SlotState:
         """The stored totals that match a row of ``wanted``, which has at least ``sensor`` and ``period``."""
         return self.table.read_beside(wanted).join(wanted, wanted.columns, "left_semi")
 
+    def spanning(self, days: DataFrame) -> FillSettings:
+        """The settings, bounded by the time that the rows' ``period`` values span."""
+        count = days.selectExpr("max(period) - min(period) + 1").first()[0] or 1
+        return self.settings.but(scope_minutes=count * self.day_slots * self.settings.slot_minutes)
+
     def _completed(self, totals: DataFrame) -> DataFrame:
         means = {metric: f"try_divide({metric}_sum, {metric}_count)" for metric in self.settings.metrics}
         return totals.select("*", *named(means, period=self.period, ts=slot_start(self.settings)))

@@ -10,7 +10,7 @@ from sensorgrid.runtime import output_folder, spread
 from sensorgrid.settings import DEFAULTS, WINDOWS, FillSettings, IngestWindows
 from sensorgrid.sinks.archive import archive_table
 from sensorgrid.sinks.keyed_table import KeyedTable
-from sensorgrid.sources.devices import DEVICE_METRICS, best_entries, flatten_history
+from sensorgrid.sources.devices import DEVICE_METRICS, PRECEDENCE_TYPES, best_entries, flatten_history
 from sensorgrid.streaming.runner import UNTIL_CAUGHT_UP, Pace, run_stream
 
 
@@ -46,11 +46,9 @@ def stream_device_dedup(
     Entries are not cut to their payload's window, so neighbouring fetches make up for a failed one.
     """
     folder = output_folder(spark, output)
-    types = {"device_key": "string", "ts": "timestamp", "payload_id": "bigint", "tier": "string", "entry_no": "int"}
+    types = {"device_key": "string", "ts": "timestamp"} | PRECEDENCE_TYPES | dict.fromkeys(DEVICE_METRICS, "double")
     folders = {"month": local_month("ts", "UTC"), "device": "xxhash64(device_key)"}
-    winners = KeyedTable(
-        spark, f"{folder}/readings", types | dict.fromkeys(DEVICE_METRICS, "double"), ("device_key", "ts"), folders
-    )
+    winners = KeyedTable(spark, f"{folder}/readings", types, ("device_key", "ts"), folders)
 
     def handle(payloads: DataFrame, batch_id: int) -> None:
         plausible = flatten_history(spread(payloads)).where(f"ts >= {instant(windows.origin)} AND ts <= fetched_at")

@@ -22,6 +22,7 @@ from tests.brute_force.basics import (
     number,
     parse_time,
     rounded,
+    runs,
     whole,
 )
 
@@ -306,6 +307,19 @@ def page_chain_audit(tables):
     ]
 
 
+def refetch_ranges(tables):
+    rows = []
+    for payloads in grouped(isolate_bad_payloads(tables), "feed", "device_key").values():
+        good = [(row["window_start"], row["window_end"]) for row in payloads if row["status"] == "ok"]
+        edges = sorted({row[edge] for row in payloads for edge in ("window_start", "window_end")})
+        for covered, first, length in runs(any(start <= edge < end for start, end in good) for edge in edges[:-1]):
+            start, end = edges[first], edges[first + length]
+            if not covered:
+                minutes = int((end - start).total_seconds() // 60)
+                rows.append(payloads[0] | {"missing_from": start, "missing_to": end, "missing_minutes": minutes})
+    return rows
+
+
 def measurement_census(tables):
     entries = [
         {"name": name, "number": finite(number(value)), "sensor": record["sensor"], "record": place}

@@ -1,12 +1,24 @@
 """Jobs against their SQL statements, run by DuckDB on the sample tables."""
 
+from pathlib import Path
+
 import duckdb
 import pyarrow as pa
 import pytest
 
-from sensorgrid.plans import archive, bookkeeping_sql, delivery, feed_audits, filling, grid_sql, grids
+from sensorgrid.plans import (
+    archive,
+    bookkeeping_sql,
+    delivery,
+    feed_audits,
+    filling,
+    grid_sql,
+    grids,
+    quality,
+    quality_sql,
+)
 from sensorgrid.sources.tables import SCHEMAS
-from tests.support import assert_rows
+from tests.support import assert_rows, write_tables
 
 STATEMENTS = {
     grids.resample_grid: grid_sql.INTERPOLATED_GRID,
@@ -21,14 +33,38 @@ STATEMENTS = {
     delivery.pending_batches: bookkeeping_sql.PENDING_FILES,
     delivery.deliver_batches: bookkeeping_sql.DELIVERY_OUTCOMES,
 }
+VALUE_CHECKS = {
+    quality.implausible_readings: quality_sql.IMPLAUSIBLE_VALUES,
+    quality.spike_slots: quality_sql.SPIKES,
+    quality.sensor_drift: quality_sql.OFFSETS_FROM_CITY,
+    quality.reporting_cadence: quality_sql.READING_INTERVALS,
+    quality.guideline_exceedances: quality_sql.DAYS_ABOVE_GUIDELINE,
+}
 
 
-@pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
-def test_job_matches_its_sql(spark, sample, job):
+def assert_same_as_sql(result, statement, tables):
     with duckdb.connect() as database:
         for name in SCHEMAS:
-            database.execute(f"CREATE VIEW {name} AS FROM '{sample.folder}/{name}.parquet'")
-        expected = pa.table(database.sql(STATEMENTS[job]))
-    result = job(spark, sample.folder)
+            path = Path(tables.folder, f"{name}.parquet")
+            database.execute(f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
+        expected = pa.table(database.sql(statement))
+    assert expected.num_rows > 0
     assert result.columns == expected.column_names
     assert_rows(result, expected.to_pylist())
+
+
+@pytest.mark.parametrize("job", STATEMENTS | VALUE_CHECKS, ids=lambda job: job.__name__)
+def test_job_matches_its_sql(spark, sample, job):
+    assert_same_as_sql(job(spark, sample.folder), (STATEMENTS | VALUE_CHECKS)[job], sample)
+
+
+@pytest.fixture(scope="module")
+def spiky(odd, tmp_path_factory):
+    faults = [{"pm2_5": 999.0}, {"pm10": 5000.0}, {"temperature": -142.0}, {"pm2_5": -1.0}, {"sampling_rate": "slow"}]
+    readings = [row | faults[place % 5] if place % 97 == 0 else row for place, row in enumerate(odd.readings)]
+    return write_tables(tmp_path_factory.mktemp("spiky"), readings=readings, sensor_registry=odd.sensor_registry)
+
+
+@pytest.mark.parametrize("job", VALUE_CHECKS, ids=lambda job: job.__name__)
+def test_value_check_matches_its_sql_on_odd_rows(spark, spiky, job):
+    assert_same_as_sql(job(spark, spiky.folder), VALUE_CHECKS[job], spiky)

@@ -6,18 +6,20 @@ import json
 from collections import Counter
 from urllib.parse import unquote
 
+import pyarrow.parquet as pq
 import pytest
 
-from sensorgrid import IngestWindows
+from sensorgrid import EXTENDED_METRICS, FillSettings, IngestWindows
 from sensorgrid.plans import archive, catch_up, delivery, feeds, ingest
 from sensorgrid.plans.filling import fill_with_history, learn_history
 from sensorgrid.plans.profile_run import ProfileRun
 from sensorgrid.runtime import materialize, scratch_scope
 from sensorgrid.sinks.archive import archive_table
+from sensorgrid.sinks.csv_files import read_csv_files
 from sensorgrid.sinks.keyed_table import KeyedTable
 from tests.brute_force import feeds as expected_feeds
 from tests.brute_force import filling, jobs
-from tests.brute_force.basics import CORE, HOUR, LOCAL, SLOT, finite, keyed
+from tests.brute_force.basics import CORE, DAY, HOUR, LOCAL, SLOT, finite, keyed, local_month
 from tests.made_up import ALDER, MONTHLY_HEADER, START
 from tests.made_up import tables as made_up_tables
 from tests.support import Tables, assert_rows, collect, files_under, land, write_tables
@@ -147,6 +149,8 @@ def test_a_second_delivery_session_offers_only_what_is_left(spark, odd, tmp_path
     delivered = [{"city": row["city"], "entry": row["file_name"]} for row in first if row["outcome"] == "delivered"]
     assert_rows(Tables(tmp_path).delivery_ledger, odd.delivery_ledger + delivered)
     assert "batch_7.csv" in reported(tmp_path / "reports/files_without_number", "file_name")
+
+
 def test_records_are_either_accepted_or_rejected(spark, odd, tmp_path):
     feeds.quarantine_records(spark, odd.folder, str(tmp_path))
     assert_rows(spark.read.parquet(str(tmp_path / "accepted")), expected_feeds.admitted(odd))
@@ -185,9 +189,8 @@ def test_merging_late_readings_again_changes_nothing(spark, odd, tmp_path):
 
 
 def test_a_repair_keeps_earlier_merges_unless_a_newer_line_was_appended(spark, odd, tmp_path):
-    tables, output = write_tables(tmp_path, readings=odd.readings, slot_archive=odd.slot_archive), str(
-        tmp_path / "output"
-    )
+    tables = write_tables(tmp_path, readings=odd.readings, slot_archive=odd.slot_archive)
+    output = str(tmp_path / "output")
     merged = collect(archive.merge_late_readings(spark, tables.folder, output))
     updated = next(row for row in merged if row["merge_action"] == "updated")
     newer = updated | {"line_id": 10_000, "pm1": 123.0}
@@ -196,6 +199,41 @@ def test_a_repair_keeps_earlier_merges_unless_a_newer_line_was_appended(spark, o
     assert_rows(archive_table(spark, f"{output}/archive").read(), [newer if row is updated else row for row in merged])
 
 
+def test_a_replay_rewrites_only_the_months_with_new_rows_or_lines(spark, odd, tmp_path):
+    readings = [row for row in odd.readings if row["sensor"] == 2]
+    tables, output = write_tables(tmp_path, readings=readings, slot_archive=odd.slot_archive), tmp_path / "output"
+    archive.dedup_archive(spark, tables.folder, str(output))
+    before = {path: path.stat().st_mtime_ns for path in (output / "archive").rglob("rows.parquet")}
+    land(tmp_path, "slot_archive", [odd.slot_archive[0] | {"sensor": 1, "ts": START + 9 * DAY, "line_id": -5}])
+
+    merged = archive.replay_range(spark, tables.folder, str(output), start=START, end=START + HOUR)
+    expected = jobs.replay_range(Tables(tmp_path), START, START + HOUR)
+    assert_rows(merged, expected)
+    assert_rows(archive_table(spark, str(output / "archive")).read(), expected)
+    after = {path: path.stat().st_mtime_ns for path in (output / "archive").rglob("rows.parquet")}
+    rewritten = sorted(path.parts[-3:-1] for path in after if after[path] != before.get(path))
+    assert rewritten == [("sensor=1", "local_month=2025-08"), ("sensor=2", "local_month=2025-07")]
+    assert len(after) > len(rewritten)
+
+
+def test_an_ingest_archive_is_exported_as_monthly_files(spark, odd, tmp_path):
+    ingest.extended_window_batches(spark, odd.folder, str(tmp_path))
+    archive.write_sensor_months(spark, odd.folder, str(tmp_path), profile="extended")
+    exported = read_csv_files(spark, str(tmp_path / "extended/monthly"), FillSettings(metrics=EXTENDED_METRICS))
+    expected = [
+        row | {"file_path": f"sensor_{row['sensor']}/sensor_{row['sensor']}_{local_month(row)}.csv"}
+        for row in jobs.extended_window_batches(odd)
+    ]
+    assert_rows(exported, expected)
+
+
+def test_a_file_may_span_many_arrow_batches(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path / "table"), {"id": "bigint"}, ("id",), {"part": "id div 25000"})
+    table.replace(spark.range(60_000))
+    for part, ids in enumerate([range(25_000), range(25_000, 50_000), range(50_000, 60_000)]):
+        assert pq.read_table(tmp_path / f"table/part={part}/rows.parquet")["id"].to_pylist() == list(ids)
+
+
 def test_stored_history_is_enough_to_fill_new_readings(spark, odd, tmp_path):
     split, history = START + 140 * SLOT, str(tmp_path / "history")
     learn_history(spark, odd.folder, history, end=split)

@@ -60,6 +60,7 @@ def test_looks_across_blocks_equal_looks_along_the_whole_series(spark):
     looks = {
         "a_before": previous("a"),
         "a_after": following("a"),
+        "a_first": opening("a"),
         "b_first": opening("b"),
         "b_last": closing("b"),
         "c_total": total_before("c"),

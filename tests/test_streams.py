@@ -1,6 +1,7 @@
 """Streams must end where the batch versions do, however their input is ordered, cut or interrupted."""
 
 import json
+import math
 import random
 from itertools import count
 
@@ -8,12 +9,15 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from sensorgrid.sinks.keyed_table import KeyedTable
-from sensorgrid.streaming.grids import stream_provisional_fill, stream_resample, stream_slot_means
+from sensorgrid.streaming.correlation import stream_donor_correlation
 from sensorgrid.streaming.ingest import core_stream_ingest
+from sensorgrid.streaming.means import stream_settled_slots, stream_slot_means
 from sensorgrid.streaming.monitors import stream_outage_alerts
+from sensorgrid.streaming.provisional import stream_provisional_fill
+from sensorgrid.streaming.resample import stream_resample
 from sensorgrid.streaming.runner import Pace
-from tests.brute_force import filling
-from tests.brute_force.basics import DAY, HOUR, SLOT, is_late, keyed
+from tests.brute_force import donors, filling
+from tests.brute_force.basics import CORE, DAY, HOUR, METADATA, SLOT, is_late, keyed
 from tests.made_up import START, air
 from tests.support import Tables, assert_rows, collect, files_under, land, write_tables
 from tests.test_jobs import EXPECTED, JOBS
@@ -23,7 +27,7 @@ STREAMED_TABLES = ("readings", "record_pages", "device_payloads", "station_paylo
 
 
 def reading(sensor, ts, **values):
-    return {"id": 1, "sensor": sensor, "ts": ts, "received_at": ts, **values}
+    return dict.fromkeys(CORE + METADATA) | {"id": 1, "sensor": sensor, "ts": ts, "received_at": ts, **values}
 
 
 @pytest.mark.parametrize("name", STREAMS)
@@ -60,6 +64,32 @@ def test_late_rows_are_counted_per_micro_batch(spark, odd, tmp_path):
     assert sum(report["late_readings"] for report in reports) == sum(map(is_late, keyed(odd.readings))) > 0
 
 
+def test_a_slot_is_published_once_the_watermark_has_passed_it(spark, tmp_path):
+    def settled_after(*readings):
+        land(tmp_path, "readings", readings)
+        return stream_settled_slots(spark, str(tmp_path), str(tmp_path / "output"))
+
+    early = [reading(1, START, pm1=1.0), reading(1, START + SLOT / 2, pm1=2.0, pm10=math.nan), reading(None, START)]
+    recent = [reading(1, START + 6 * HOUR, pm1=3.0), reading(1, START + 6 * HOUR, pm1=5.0)]
+    wrong_clock = reading(2, START + 400 * DAY, pm1=9.0) | {"received_at": START}
+    assert_rows(settled_after(*early, recent[0], wrong_clock), filling.means(early))
+    too_late, next_day = reading(1, START, pm1=100.0), reading(1, START + DAY)
+    assert_rows(settled_after(recent[1], too_late, next_day), filling.means(early + recent))
+    assert json.loads((tmp_path / "output/reports/stream_settled_slots.json").read_text()) == {"late_slots": 1}
+
+
+def test_correlation_spans_months_and_takes_a_revision_of_the_first(spark, tmp_path):
+    noise = random.Random(9)
+    land(tmp_path, "sensor_registry", [{"sensor": sensor, "feed": "flat", "city": "Alder"} for sensor in (1, 2, 700)])
+    for days in ((0, 1, 45), (1, 90)):
+        slots = [288 * day + slot for day in days for slot in range(40)]
+        readings = [reading(one, START + slot * SLOT, **air(slot, one, noise)) for one in (1, 2, 700) for slot in slots]
+        land(tmp_path, "readings", readings)
+        pairs = stream_donor_correlation(spark, str(tmp_path), str(tmp_path / "output"))
+        assert_rows(pairs, donors.stream_donor_correlation(Tables(tmp_path)))
+    assert [row["shared_slots"] for row in collect(pairs)] == [160] * 3
+
+
 def test_a_late_page_rewrites_only_its_own_batch(spark, odd, tmp_path):
     tables, batches = tmp_path / "tables", tmp_path / "output/core/batches"
     write_tables(tables, sensor_registry=odd.sensor_registry, record_pages=odd.record_pages[1:])

@@ -77,8 +77,11 @@ def registry_of(spark, series):
     return spark.createDataFrame([(sensor, f"city {sensor // 10}") for sensor in series], "sensor bigint, city string")
 
 
-@pytest.fixture(scope="module")
-def donor_filled(spark):
+TILINGS = {"one tile": {}, "panels": {"panel_sensors": 2}, "panels and periods": {"panel_sensors": 2, "tile_slots": 45}}
+
+
+@pytest.fixture(scope="module", params=TILINGS)
+def donor_filled(request, spark):
     blackout = [(member, slot) for member in range(1, 7) for slot in (50, 51)]
     series = (
         city(1)
@@ -89,7 +92,8 @@ def donor_filled(spark):
         | city(6, 200, range(40, 113))
         | city(7, 200, range(40, 114), blackout)
     )
-    return cells_of(fill_slots(slots_of(spark, series), registry_of(spark, series), NO_INTERPOLATION))
+    settings = NO_INTERPOLATION.but(**TILINGS[request.param])
+    return cells_of(fill_slots(slots_of(spark, series), registry_of(spark, series), settings))
 
 
 def test_donors_are_weighted_by_their_correlation(donor_filled):
