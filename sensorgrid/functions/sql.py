@@ -13,6 +13,11 @@ def quoted(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def ddl(types: Mapping[str, str]) -> str:
+    """A schema as text, from column names and their types."""
+    return ", ".join(f"{name} {kind}" for name, kind in types.items())
+
+
 def named(expressions: Mapping[str, str] | None = None, /, **more: str) -> list[Column]:
     """Columns for ``select``, ``groupBy`` or ``agg``, from output names and their expressions."""
     return [F.expr(f"{expression} AS `{name}`") for name, expression in {**(expressions or {}), **more}.items()]

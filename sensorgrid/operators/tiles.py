@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from sensorgrid.functions.sql import columns, named
+from sensorgrid.functions.sql import columns, ddl, named
 from sensorgrid.operators import tile_math
 from sensorgrid.operators.grid import has_value
 from sensorgrid.operators.ordered import each_between
@@ -45,8 +45,7 @@ def to_tiles(rows: DataFrame) -> DataFrame:
 
 
 def _schema(source: DataFrame, copied: Sequence[str], added: dict[str, str]) -> StructType:
-    types = {name: dict(source.dtypes)[name] for name in copied} | added
-    return StructType.fromDDL(", ".join(f"{name} {kind}" for name, kind in types.items()))
+    return StructType.fromDDL(ddl({name: dict(source.dtypes)[name] for name in copied} | added))
 
 
 def pack_series(rows: DataFrame, key: Sequence[str], metrics: Sequence[str]) -> DataFrame:

@@ -21,18 +21,10 @@ from sensorgrid.operators.ordered import along, each_between, following
 from sensorgrid.operators.realign import recover_lines
 from sensorgrid.operators.shape import grid_types
 from sensorgrid.plans.filling import fill_readings
-from sensorgrid.runtime import exists, materialize, output_folder, run_together, store
+from sensorgrid.runtime import exists, materialize, output_folder, read_stored, run_together, store
 from sensorgrid.settings import CORE, DEFAULTS, WINDOWS, FillSettings, IngestWindows, profile_named
 from sensorgrid.sinks import csv_files
-from sensorgrid.sinks.archive import (
-    SENSOR_MONTH,
-    MergedArchive,
-    append_to_archive,
-    archive_table,
-    read_appended,
-    with_month,
-    write_by_month,
-)
+from sensorgrid.sinks.archive import SENSOR_MONTH, MergedArchive, append_by_month, archive_table, with_month
 from sensorgrid.sinks.reports import count_by, report
 from sensorgrid.sources.inputs import readings_and_registry
 from sensorgrid.sources.monthly_files import monthly_lines
@@ -159,22 +151,23 @@ def append_sensor_months(
     Appending is cheap because it merges nothing, so running it twice adds the rows twice.
     """
     path = f"{output_folder(spark, output)}/appended"
+    types = grid_types(settings.metrics)
 
     def count_by_month(rows: DataFrame, name: str) -> DataFrame:
         return with_month(rows, settings.zone).groupBy(*SENSOR_MONTH).agg(*named({name: "count(*)"}))
 
     def count_old_rows() -> DataFrame:
         if exists(spark, path):
-            old = read_appended(spark, path, settings)
+            old = read_stored(spark, path, types)
         else:
             old = read_table(spark, tables, "slot_archive")
-            append_to_archive(old, path, settings)
+            append_by_month(old, path, list(types), settings.zone, row_id="line_id")
         return materialize(count_by_month(old, "rows_before"), "counts")
 
     before, filled = run_together(spark, count_old_rows, lambda: fill_readings(spark, tables, settings=settings))
-    append_to_archive(filled, path, settings)
+    append_by_month(filled, path, list(types), settings.zone)
     counts = (
-        count_by_month(read_appended(spark, path, settings), "rows_after")
+        count_by_month(read_stored(spark, path, types), "rows_after")
         .join(before, SENSOR_MONTH, "left")
         .join(count_by_month(filled, "rows_added"), SENSOR_MONTH, "left")
         .fillna(0)
@@ -246,11 +239,9 @@ def load_archive_files(
     folder = output_folder(spark, output)
     lines = materialize(monthly_lines(read_bodies(spark, tables, "archive_files"), settings.metrics), "lines")
     sound = lines.where("is_sound").drop("line", "is_sound")
-    run_together(
-        spark,
-        lambda: write_by_month(sound, f"{folder}/loaded", settings.zone, mode="errorifexists"),
-        lambda: store(lines.where("NOT is_sound").select("file_path", "line_no", "line"), f"{folder}/quarantine"),
-    )
+    # The quarantine comes first: it refuses a folder that has been loaded into before.
+    store(lines.where("NOT is_sound").select("file_path", "line_no", "line"), f"{folder}/quarantine")
+    append_by_month(sound, f"{folder}/loaded", sound.columns, settings.zone, row_id="file_path, line_no")
     return sound
 
 

@@ -6,13 +6,15 @@ import contextvars
 import sys
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from sensorgrid.functions.sql import ddl
+
 SESSION_TUNING = {
     # JSON objects may repeat a key. As in most readers, the last one counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
@@ -108,6 +110,18 @@ def store(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def no_rows(spark: SparkSession, types: Mapping[str, str]) -> DataFrame:
+    """An empty table with these columns, which the optimizer knows to be empty."""
+    return spark.range(1).selectExpr(*(f"CAST(NULL AS {kind}) AS {name}" for name, kind in types.items())).limit(0)
+
+
+def read_stored(spark: SparkSession, path: str, types: Mapping[str, str]) -> DataFrame:
+    """These columns of a Parquet table; no rows if nothing has been written yet."""
+    if not exists(spark, path):
+        return no_rows(spark, types)
+    return spark.read.schema(ddl(types)).parquet(path).select(*types)
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Computes rows once, into shared scratch space.
 

@@ -2,22 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import uuid
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from sensorgrid.functions.sql import named
 from sensorgrid.functions.times import local_month
 from sensorgrid.operators.merge import SLOT_KEY, merge_archive
-from sensorgrid.operators.shape import conform, grid_types
+from sensorgrid.operators.shape import grid_types
 from sensorgrid.runtime import materialize
 from sensorgrid.settings import DEFAULTS, FillSettings
 from sensorgrid.sinks.keyed_table import KeyedTable, sensor_shard
+from sensorgrid.sinks.named_files import FileLayout, folder_name, write_named
 
 # The columns by which a window-by-window run tells which batch file holds a row.
 BATCH_TYPES = {"city": "string", "batch_number": "bigint"}
 
 SENSOR_MONTH = ["sensor", "local_month"]
+ROWS_PER_FILE = 1_000_000
 
 
 def with_month(rows: DataFrame, zone: str) -> DataFrame:
@@ -83,24 +86,20 @@ class MergedArchive:
         return merged
 
 
-def write_by_month(rows: DataFrame, path: str, zone: str, mode: str) -> None:
-    """Writes rows that may repeat a slot as time-ordered files. An oversized sensor month is split over tasks."""
-    (
-        with_month(rows, zone)
-        .hint("rebalance", *SENSOR_MONTH)
-        .sortWithinPartitions(*SENSOR_MONTH, "ts")
-        .write.mode(mode)
-        .partitionBy(*SENSOR_MONTH)
-        .parquet(path)
-    )
-
-
-def append_to_archive(rows: DataFrame, path: str, settings: FillSettings = DEFAULTS) -> None:
-    """Adds grid rows as new files, always in the same layout. Nothing is read or rewritten, so slots may repeat."""
-    write_by_month(conform(rows, grid_types(settings.metrics)), path, settings.zone, mode="append")
+def append_by_month(rows: DataFrame, path: str, content: Sequence[str], zone: str, row_id: str | None = None) -> None:
+    """Adds a time-ordered file with the ``content`` columns to the folder of each sensor month.
 
-
-def read_appended(spark: SparkSession, path: str, settings: FillSettings = DEFAULTS) -> DataFrame:
-    """Every row of an append-only archive."""
-    types = grid_types(settings.metrics)
-    return spark.read.schema(", ".join(f"{name} {kind}" for name, kind in types.items())).parquet(path).select(*types)
+    Nothing that is there is read or rewritten. Where slots may repeat, a month has no bound. Then
+    ``row_id``, the columns that tell rows apart, serves to split a crowded month over files and tasks.
+    """
+    rows, part = with_month(rows, zone), "0"
+    if row_id is not None:
+        parts = rows.groupBy(*SENSOR_MONTH).agg(*named(parts=f"ceil(count(*) / {ROWS_PER_FILE})"))
+        rows = rows.join(parts.where("parts > 1"), SENSOR_MONTH, "left")
+        part = f"pmod(xxhash64({row_id}), coalesce(parts, 1))"
+    folders = ", ".join(folder_name(name, f"_{name}") for name in SENSOR_MONTH)
+    layout = FileLayout(
+        key={"_sensor": "sensor", "_local_month": "local_month", "_part": part},
+        path=f"concat_ws('/', {folders}, format_string('{uuid.uuid4().hex}-%d.parquet', _part))",
+    )
+    write_named(rows, path, layout, content, order=["ts"])

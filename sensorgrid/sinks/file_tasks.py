@@ -58,7 +58,7 @@ def _by_file(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, Iterator[
 
 
 def write_files(batches: Iterable[pa.RecordBatch], root: str, header: str | None) -> Iterator[pa.RecordBatch]:
-    """Writes each file as Parquet or, given a header, as text from the column ``line``. Yields the file count."""
+    """Writes each file as Parquet or, given a header, as lines of text. Yields the file count."""
     filesystem, base = _locate(root)
     files = 0
     for name, parts in _by_file(batches):
@@ -82,7 +82,7 @@ def _write_parquet(stream: pa.NativeFile, parts: Iterator[pa.RecordBatch]) -> No
 def _write_lines(stream: pa.NativeFile, header: str, parts: Iterator[pa.RecordBatch]) -> None:
     stream.write(f"{header}\n".encode())
     for part in parts:
-        stream.write("".join(f"{line}\n" for line in part["line"].to_numpy(zero_copy_only=False)).encode())
+        stream.write("".join(f"{line}\n" for line in part.column(0).to_numpy(zero_copy_only=False)).encode())
 
 
 def read_files(names: Iterable[pa.RecordBatch], root: str, schema: pa.Schema) -> Iterator[pa.RecordBatch]:

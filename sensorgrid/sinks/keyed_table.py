@@ -9,7 +9,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from sensorgrid.runtime import exists, materialize, scratch_scope
+from sensorgrid.functions.sql import ddl
+from sensorgrid.runtime import exists, materialize, no_rows, read_stored, scratch_scope
 from sensorgrid.sinks.named_files import FileLayout, folder_name, read_named, write_named
 
 SENSORS_PER_SHARD = 256
@@ -43,31 +44,25 @@ class KeyedTable:
 
     @cached_property
     def schema(self) -> StructType:
-        return StructType.fromDDL(", ".join(f"{name} {kind}" for name, kind in self.types.items()))
+        return StructType.fromDDL(ddl(self.types))
 
     def exists(self) -> bool:
         return exists(self.spark, self.path)
 
     def read(self) -> DataFrame:
         """All rows; none if nothing has been written yet."""
-        if not self.exists():
-            return self._no_rows()
-        return self.spark.read.schema(self.schema).parquet(self.path).select(*self.types)
+        return read_stored(self.spark, self.path, self.types)
 
     def read_beside(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of the files that these rows would fall in.
-
-        Materialize whatever is made of them before writing it back: a task that is run again
-        would otherwise read files that have been replaced in the meantime.
-        """
+        """A snapshot of the files that these rows would fall in."""
         if not self.exists():
-            return self._no_rows()
+            return no_rows(self.spark, self.types)
         return read_named(self._layout.files_of(rows), self.path, self._layout, self.schema)
 
     def replace(self, rows: DataFrame, also_beside: DataFrame | None = None) -> None:
         """Makes ``rows`` the whole content of their files, and of those that ``also_beside`` would fall in."""
         emptied = None if also_beside is None else self._layout.files_of(also_beside)
-        write_named(self._typed(rows), self.path, self._layout, self.key, emptied=emptied)
+        write_named(self._typed(rows), self.path, self._layout, list(self.types), self.key, emptied=emptied)
 
     def upsert(self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame] | None = None) -> None:
         """Adds rows, one per key.
@@ -81,7 +76,7 @@ class KeyedTable:
             return
         with scratch_scope(self.spark):
             rows = materialize(rows, "new")
-            self.replace(materialize((combine or self._prefer_new)(self.read_beside(rows), rows), "merged"))
+            self.replace((combine or self._prefer_new)(self.read_beside(rows), rows))
 
     def _prefer_new(self, stored: DataFrame, new: DataFrame) -> DataFrame:
         return stored.join(new, list(self.key), "left_anti").unionByName(new)
@@ -89,13 +84,6 @@ class KeyedTable:
     def _typed(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in self.types.items()))
 
-    def _no_rows(self) -> DataFrame:
-        return (
-            self.spark.range(1)
-            .selectExpr(*(f"CAST(NULL AS {kind}) AS {name}" for name, kind in self.types.items()))
-            .limit(0)
-        )
-
     @cached_property
     def _layout(self) -> FileLayout:
         segments = [folder_name(name, f"_{name}") for name in self.folders]

@@ -17,7 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from sensorgrid.functions.sql import named
-from sensorgrid.runtime import qualified, shipped
+from sensorgrid.runtime import materialize, qualified, shipped
 from sensorgrid.sinks import file_tasks
 
 _LONGEST_FOLDER_VALUE = 200
@@ -51,6 +51,7 @@ def write_named(
     rows: DataFrame,
     root: str,
     layout: FileLayout,
+    content: Sequence[str],
     order: Sequence[str],
     header: str | None = None,
     emptied: DataFrame | None = None,
@@ -58,8 +59,9 @@ def write_named(
     """Writes each row to its file under ``root`` and returns the number of files.
 
     Args:
+        content: The columns to write.
         order: The order of the rows within a file.
-        header: If given, files are text, made of this line and the column ``line``. Otherwise Parquet.
+        header: If given, files are text, made of this line and those of the one content column. Otherwise Parquet.
         emptied: The keys of further files, which are written even if no row is left for them.
     """
     marked = rows.select("*", *named(layout.key, _is_row="true"))
@@ -67,7 +69,6 @@ def write_named(
         marked = marked.unionByName(emptied.selectExpr("*", "false AS _is_row"), allowMissingColumns=True)
     place = F.row_number().over(Window.partitionBy(*layout.key).orderBy(*order))
     arranged = marked.withColumn("_place", place).sortWithinPartitions(*layout.key, *order)
-    content = rows.columns if header is None else ["line"]
     labelled = arranged.select(*named(_new_file=f"IF(_place = 1, {layout.path}, NULL)"), "_is_row", *content)
     write, location = shipped(file_tasks.write_files), qualified(rows.sparkSession, root)
     per_task = labelled.mapInArrow(lambda batches: write(batches, location, header), "files bigint")
@@ -75,10 +76,14 @@ def write_named(
 
 
 def read_named(files: DataFrame, root: str, layout: FileLayout, schema: StructType) -> DataFrame:
-    """The rows of the Parquet files with these keys. No folder is listed, so the cost follows the keys alone."""
+    """The rows of the Parquet files with these keys. No folder is listed, so the cost follows the keys alone.
+
+    The result is a copy in scratch space. It stays the same when the files are replaced, and Spark
+    knows its size: judged by the list of names, any number of rows would seem fit for a broadcast.
+    """
     read, arrow_schema = shipped(file_tasks.read_files), to_arrow_schema(schema)
     spark = files.sparkSession
     location = qualified(spark, root)
     # A name is a few bytes but stands for a whole file, so Spark must not size these tasks by their input.
     dealt = files.select(*named(path=layout.path)).repartition(spark.sparkContext.defaultParallelism, "path")
-    return dealt.mapInArrow(lambda batches: read(batches, location, arrow_schema), schema)
+    return materialize(dealt.mapInArrow(lambda batches: read(batches, location, arrow_schema), schema), "snapshot")

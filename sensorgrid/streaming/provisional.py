@@ -58,7 +58,8 @@ def _fill_ranges(state: SlotState, ranges: DataFrame, registry: DataFrame, histo
     """The finished rows of each sensor's range, learned from the range itself and the days before it."""
     settings = state.settings
     first_day = f"floor(revise_from / {state.day_slots}D) - {history_days}"
-    days = each_between(ranges, first_day, f"floor(now / {state.day_slots}D)", "period").select("sensor", "period")
+    days = each_between(ranges, first_day, f"floor(now / {state.day_slots}D)", "period")
+    days = materialize(days.select("sensor", "period"), "days")
     # An empty slot at the city's newest time draws a silent sensor's grid up to it.
     clock = ranges.where("newest < now").selectExpr("sensor", "now AS slot")
     slots = means_of(state.totals_of(days), settings).unionByName(clock, allowMissingColumns=True)

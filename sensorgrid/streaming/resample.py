@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sensorgrid.functions.sql import named
-from sensorgrid.operators.grid import interpolate, means_of, slot_totals
+from sensorgrid.operators.grid import interpolate, slot_totals
 from sensorgrid.operators.ordered import along, following, previous
 from sensorgrid.operators.shape import for_each_metric, publish_values
 from sensorgrid.runtime import materialize, output_folder, run_together
@@ -71,8 +71,8 @@ def stream_resample(
     def handle(readings: DataFrame, batch_id: int) -> None:
         totals = materialize(slot_totals(readings, state.settings), "totals")
         _, days = run_together(spark, lambda: state.add(totals, batch_id), lambda: index.add(totals))
-        slots = means_of(state.table.read_beside(days), state.settings).select("*", *named(period=state.period))
-        revised = interpolate(slots.join(days, _DAY), state.spanning(days)).where("is_stale")
+        slots = state.totals_of(days).select("sensor", "slot", "is_stale", *settings.metrics)
+        revised = interpolate(slots, state.spanning(days)).where("is_stale")
         grid.upsert(publish_values(revised, settings))
 
     run_stream(pace.read(spark, tables, "readings").select("sensor", "ts", *settings.metrics), folder, handle, pace)

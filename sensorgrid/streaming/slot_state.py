@@ -47,6 +47,7 @@ class SlotState:
         for metric in settings.metrics:
             types |= {metric: "double", f"{metric}_sum": "double", f"{metric}_count": "bigint"}
         self.table = KeyedTable(spark, path, types, key, {"period": "period", "shard": sensor_shard()})
+        self._whole_table: DataFrame | None = None
 
     def add(self, totals: DataFrame, batch_id: int) -> None:
         """Adds a micro-batch's ``slot_totals``, once however often it is called."""
@@ -55,11 +56,15 @@ class SlotState:
             both = stored.unionByName(not_yet_merged(stored, new, self.table.key, batch_id))
             return self._completed(add_totals(both, self.settings, batch_id="max(batch_id)"))
 
-        self.table.upsert(self._completed(totals.select("*", *named(batch_id=f"{batch_id}L"))), combine)
+        new = self._completed(totals.select("*", *named(batch_id=f"{batch_id}L")))
+        # The first micro-batch is the backlog, and by far the largest. It need not be read back.
+        self._whole_table = None if self.table.exists() else new.select(*self.table.types)
+        self.table.upsert(new, combine)
 
     def totals_of(self, wanted: DataFrame) -> DataFrame:
-        """The stored totals that match a row of ``wanted``, which has at least ``sensor`` and ``period``."""
-        return self.table.read_beside(wanted).join(wanted, wanted.columns, "left_semi")
+        """The stored totals joined to ``wanted``: distinct rows that have at least ``sensor`` and ``period``."""
+        stored = self.table.read_beside(wanted) if self._whole_table is None else self._whole_table
+        return stored.join(wanted, [name for name in wanted.columns if name in self.table.types])
 
     def spanning(self, days: DataFrame) -> FillSettings:
         """The settings, bounded by the time that the rows' ``period`` values span."""

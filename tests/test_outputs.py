@@ -227,6 +227,19 @@ def test_an_ingest_archive_is_exported_as_monthly_files(spark, odd, tmp_path):
     assert_rows(exported, expected)
 
 
+def test_appending_splits_a_crowded_month_and_leaves_old_files_alone(spark, odd, tmp_path, monkeypatch):
+    monkeypatch.setattr("sensorgrid.sinks.archive.ROWS_PER_FILE", 100)
+    copies = [odd.slot_archive[0] | {"sensor": 1, "ts": START, "line_id": line} for line in range(250)]
+    tables = write_tables(tmp_path, slot_archive=copies, readings=[odd.readings[0] | {"sensor": 1, "ts": START}])
+    output, old_files = tmp_path / "output", {}
+    for run in (1, 2):
+        (counts,) = collect(archive.append_sensor_months(spark, tables.folder, str(output)))
+        assert (counts["rows_before"], counts["rows_added"], counts["rows_after"]) == (249 + run, 1, 250 + run)
+        files = files_under(output / "appended/sensor=1/local_month=2025-07")
+        assert len(files) == 3 + run and old_files.items() <= files.items()
+        old_files = files
+
+
 def test_a_file_may_span_many_arrow_batches(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path / "table"), {"id": "bigint"}, ("id",), {"part": "id div 25000"})
     table.replace(spark.range(60_000))

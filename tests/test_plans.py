@@ -6,6 +6,7 @@ import pytest
 
 from sensorgrid import runtime
 from sensorgrid.operators.ordered import along, closing, following, highest_before, opening, previous, total_before
+from sensorgrid.sinks.keyed_table import KeyedTable
 from tests.support import assert_rows, collect
 from tests.test_jobs import EXPECTED, JOBS, TIMES
 
@@ -39,6 +40,13 @@ def test_no_step_needs_a_broadcast_a_cross_join_or_a_single_task(spark, odd, mon
     assert_rows(result, EXPECTED[name](odd))
 
 
+def test_stored_rows_are_not_broadcast_for_having_few_file_names(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path / "table"), {"id": "bigint", "noise": "bigint"}, ("id",), {"part": "id % 2"})
+    table.replace(spark.range(2_000_000).selectExpr("id", "xxhash64(id) AS noise"))
+    joined = table.read_beside(spark.range(2)).join(spark.range(10**9), "id")
+    assert "Broadcast" not in plan_of(joined)
+
+
 def test_readings_are_aggregated_before_their_first_shuffle(spark, odd):
     below_first_shuffle = plan_of(JOBS["resample_grid"](spark, odd.folder)).rsplit("Exchange", 1)[1]
     assert "partial_" in below_first_shuffle
