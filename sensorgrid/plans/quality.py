@@ -115,7 +115,7 @@ def sensor_drift(
 
 
 def reporting_cadence(spark: SparkSession, tables: str) -> DataFrame:
-    """Each sensor's usual and longest time between readings, in whole seconds, beside the last rate it declared.
+    """Each sensor's median and longest time between readings, in whole seconds, beside the last rate it declared.
 
     A sensor that reports less often than once a slot has a mostly interpolated grid even when it is healthy.
     """
@@ -130,10 +130,13 @@ def reporting_cadence(spark: SparkSession, tables: str) -> DataFrame:
         .groupBy("sensor", *named(seconds=f"({micros_between('before', 'ts')} + 500000) div 1000000"))
         .agg(*named(times="count(before)", latest="max(IF(declared IS NULL, NULL, struct(ts, declared)))"))
     )
-    return histogram.groupBy("sensor").agg(*named(
+    # Intervals add up to the span, so a year has room for fewer than 8,000 different ones.
+    ranked = histogram.select("*", *named(
+        so_far="sum(times) OVER (PARTITION BY sensor ORDER BY seconds)", overall="sum(times) OVER (PARTITION BY sensor)"
+    ))
+    return ranked.groupBy("sensor").agg(*named(
         intervals="sum(times)",
-        usual_seconds="max_by(seconds, struct(times, -seconds))",
-        usual_share="try_divide(max(times), sum(times))",
+        median_seconds="min(IF(2 * so_far >= overall, seconds, NULL))",
         longest_seconds="max(seconds)",
         declared_seconds="max(latest).declared",
     ))

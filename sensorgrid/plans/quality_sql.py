@@ -56,12 +56,10 @@ WITH instants AS (
 steps AS (
     SELECT *, round((epoch_us(ts) - lag(epoch_us(ts)) OVER (PARTITION BY sensor ORDER BY ts)) / 1e6)::BIGINT AS step
     FROM instants
-),
-counted AS (SELECT *, count(step) OVER (PARTITION BY sensor, step) AS times FROM steps)
-SELECT sensor, count(step) AS intervals, first(step ORDER BY times DESC, step) AS usual_seconds,
-       max(times) / nullif(count(step), 0) AS usual_share, max(step) AS longest_seconds,
+)
+SELECT sensor, count(step) AS intervals, quantile_disc(step, 0.5) AS median_seconds, max(step) AS longest_seconds,
        arg_max(declared, ts) AS declared_seconds
-FROM counted GROUP BY sensor"""
+FROM steps GROUP BY sensor"""
 
 DAYS_ABOVE_GUIDELINE = f"""WITH {FILLING_STEPS},
 daily AS (
