@@ -24,6 +24,11 @@ def moment(text: str) -> datetime:
     return parsed if parsed.tzinfo else parsed.replace(tzinfo=timezone.utc)
 
 
+def spark_setting(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name, value
+
+
 def _add_option(parser, name: str, kind, default) -> None:
     if isinstance(kind, types.UnionType):
         kind = typing.get_args(kind)[0]
@@ -50,6 +55,7 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=about.splitlines()[0].replace("%", "%%"), description=about)
         command.add_argument("tables", help="the folder of input tables")
         command.add_argument("--result", help="a new folder for the returned rows; without it the first ones are shown")
+        command.add_argument("--conf", type=spark_setting, action="append", metavar="KEY=VALUE", help="a Spark setting")
         for option in _options(function):
             if not dataclasses.is_dataclass(option.default):
                 _add_option(command, option.name, typing.get_type_hints(function)[option.name], option.default)
@@ -66,9 +72,7 @@ def job_arguments(function, given: dict) -> dict:
     arguments = {}
     for option in _options(function):
         if dataclasses.is_dataclass(option.default):
-            changes = {
-                field.name: given[field.name] for field in dataclasses.fields(option.default) if field.name in given
-            }
+            changes = {name: given[name] for name in vars(option.default) if name in given}
             arguments[option.name] = dataclasses.replace(option.default, **changes)
         elif option.name in given:
             arguments[option.name] = given[option.name]
@@ -81,7 +85,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = job_arguments(function, given)
     logging.basicConfig(format="%(asctime)s %(name)s %(message)s")
     logging.getLogger("sensorgrid").setLevel(logging.INFO)
-    rows = function(build_session(f"sensorgrid {given['job']}"), given["tables"], **arguments)
+    spark = build_session(f"sensorgrid {given['job']}", dict(given["conf"] or ()))
+    rows = function(spark, given["tables"], **arguments)
     if given["result"]:
         rows.write.parquet(given["result"])
     else:

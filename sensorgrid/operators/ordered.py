@@ -88,15 +88,14 @@ def along(rows: DataFrame, keys: Sequence[str], order: str, block: str | None, /
             bounded number of rows. None says that a whole series is small enough for one task.
         looks: Besides ``opening`` and ``closing``, at most one in each direction per input column.
 
-    With a block, ``rows`` is read twice. That is cheap when it comes straight from a table or
-    from an aggregate, whose shuffle Spark reuses.
+    With a block, the rows are needed twice, so they are stored first.
     """
     if block is None:
         return rows.select("*", *named({name: look.over(keys, order) for name, look in looks.items()}))
     inner = {name: look.within_block(name) for name, look in looks.items()}
     if len({(look.column, look.side) for look in inner.values()}) < len(looks):
         raise ValueError("two looks in one direction need a column each")
-    blocked = rows.selectExpr("*", f"{block} AS _block", "0 AS _side")
+    blocked = materialize(rows.selectExpr("*", f"{block} AS _block"), "blocks").selectExpr("*", "0 AS _side")
     padded = blocked.unionByName(_stand_ins(blocked, keys, order, looks), allowMissingColumns=True)
     seen = {name: look.over([*keys, "_block"], f"_side, {order}") for name, look in inner.items()}
     return padded.select("*", *named(seen)).where("_side = 0").select(*rows.columns, *looks)
@@ -129,10 +128,10 @@ def numbered(
 def in_ranges(rows: DataFrame, *order: str) -> DataFrame:
     """Adds ``range_no``, a block for an order that has no natural one, such as that of file names.
 
-    Spark samples the range borders, so blocks stay even however many rows one key holds.
-    The result is stored, because a second sample would give other borders.
+    Spark samples the range borders, so blocks stay even however many rows one key holds. A second
+    sample would give other borders, so the result is only for :func:`along`, which stores it.
     """
-    return materialize(rows.repartitionByRange(*order).withColumn("range_no", F.spark_partition_id()), "ranges")
+    return rows.repartitionByRange(*order).withColumn("range_no", F.spark_partition_id())
 
 
 def each_between(rows: DataFrame, first: str, last: str, name: str, stride: int | None = None) -> DataFrame:

@@ -91,7 +91,7 @@ def batch_sequence_audit(spark: SparkSession, tables: str) -> DataFrame:
     ranged = in_ranges(files, *_QUEUE, "window_start", "file_name")
     placed = ranged.select("*", *named(place="struct(window_start, file_name)"))
     sequenced = along(placed, _QUEUE, "place", "range_no", covered=highest_before("window_end"))
-    uses = ranged.groupBy(*_QUEUE, "batch_number").agg(*named(number_reused="count(*) > 1"))
+    uses = files.groupBy(*_QUEUE, "batch_number").agg(*named(number_reused="count(*) > 1"))
     continuity = first_label(
         {
             "follows": "window_start = covered",

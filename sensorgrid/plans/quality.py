@@ -126,7 +126,7 @@ def reporting_cadence(spark: SparkSession, tables: str) -> DataFrame:
         .agg(*named(declared=f"max({finite_number('sampling_rate')})"))
     )
     histogram = (
-        along(materialize(instants, "instants"), ["sensor"], "ts", bucket("ts", HOUR_SECONDS), before=previous("ts"))
+        along(instants, ["sensor"], "ts", bucket("ts", HOUR_SECONDS), before=previous("ts"))
         .groupBy("sensor", *named(seconds=f"({micros_between('before', 'ts')} + 500000) div 1000000"))
         .agg(*named(times="count(before)", latest="max(IF(declared IS NULL, NULL, struct(ts, declared)))"))
     )

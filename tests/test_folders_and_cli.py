@@ -56,6 +56,8 @@ def test_a_replay_needs_its_range(capsys):
 
 
 def test_a_job_runs_from_the_command_line(spark, odd, tmp_path, monkeypatch):
-    monkeypatch.setattr(cli, "build_session", lambda name: spark)
-    cli.main(["ingest_summary", odd.folder, "--result", str(tmp_path / "result")])
+    asked = {}
+    monkeypatch.setattr(cli, "build_session", lambda name, options: asked.update(options) or spark)
+    cli.main(["ingest_summary", odd.folder, "--result", str(tmp_path / "result"), "--conf", "spark.app.note=a=b"])
+    assert asked == {"spark.app.note": "a=b"}
     assert_rows(spark.read.parquet(str(tmp_path / "result")), fleet.ingest_summary(odd))

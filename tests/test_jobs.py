@@ -91,6 +91,5 @@ def test_made_up_tables_reach_every_case(odd):
     assert len({row["outcome"] for row in jobs.deliver_batches(odd)}) == 3
     assert {None, 1, 2, 3} <= {row["fill_round"] for row in donors.cascade_spatial_fill(odd)}
     assert max(row["hops"] for row in donors.donor_groups(odd)) >= 3
-    assert "spatial" in {row["data_source"] for row in jobs.core_backfill(odd)} & {
-        row["data_source"] for row in jobs.extended_backfill(odd)
-    }
+    for backfill in (jobs.core_backfill, jobs.extended_backfill):
+        assert "spatial" in {row["data_source"] for row in backfill(odd)}

@@ -6,6 +6,7 @@ import json
 from collections import Counter
 from urllib.parse import unquote
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -16,6 +17,7 @@ from sensorgrid.plans.profile_run import ProfileRun
 from sensorgrid.runtime import materialize, scratch_scope
 from sensorgrid.sinks.archive import archive_table
 from sensorgrid.sinks.csv_files import read_csv_files
+from sensorgrid.sinks.file_tasks import write_files
 from sensorgrid.sinks.keyed_table import KeyedTable
 from tests.brute_force import feeds as expected_feeds
 from tests.brute_force import filling, jobs
@@ -29,6 +31,11 @@ def csv_rows(content):
     return list(csv.DictReader(io.StringIO(content.decode(), newline="")))
 
 
+def city_and_number(batch_path):
+    folder, name = batch_path.split("/")
+    return unquote(folder.removeprefix("city=")), int(name.split("_")[1])
+
+
 def report_of(path):
     return json.loads(path.read_text())
 
@@ -41,12 +48,8 @@ def test_window_job_writes_batches_archive_and_quarantine_and_repeats_them_exact
     ingest.core_window_batches(spark, odd.folder, str(tmp_path))
     first, expected = files_under(tmp_path), jobs.core_window_batches(odd)
     batches = files_under(tmp_path / "core/batches")
-    assert Counter((row["city"], row["batch_number"]) for row in expected) == {
-        (unquote(path.split("/")[0].removeprefix("city=")), int(path.split("/")[1].split("_")[1])): len(
-            csv_rows(content)
-        )
-        for path, content in batches.items()
-    }
+    sizes = {city_and_number(path): len(csv_rows(content)) for path, content in batches.items()}
+    assert sizes == Counter((row["city"], row["batch_number"]) for row in expected)
     assert "core/archive/sensor=21/local_month=2025-08/rows.parquet" in first
     assert_rows(spark.read.parquet(str(tmp_path / "core/archive")).drop("local_month"), expected)
 
@@ -128,9 +131,8 @@ def test_catch_up_finishes_a_stopped_run_before_it_goes_on(spark, tmp_path, monk
     ]
     expected += jobs.catch_up_from_cursor(write_tables(tmp_path / "resumed", **rows | {"ingest_cursors": resumed}))
     assert_rows(batches, expected)
-    assert sorted(path.name for path in (tmp_path / "output").rglob("*.csv")) == sorted(
-        batch["file_name"] for batch in expected
-    )
+    written = [path.name for path in (tmp_path / "output").rglob("*.csv")]
+    assert sorted(written) == sorted(batch["file_name"] for batch in expected)
     slots = {
         (row["sensor"], row["ts"]): row for batch in expected if batch["profile"] == "core" for row in batch["grid"]
     }
@@ -247,6 +249,20 @@ def test_a_file_may_span_many_arrow_batches(spark, tmp_path):
         assert pq.read_table(tmp_path / f"table/part={part}/rows.parquet")["id"].to_pylist() == list(ids)
 
 
+def test_a_task_that_dies_in_mid_file_leaves_the_old_file(tmp_path):
+    def lines(text, dies=False):
+        yield pa.record_batch({"_new_file": ["city/batch.csv"], "_is_row": [True], "line": [text]})
+        if dies:
+            raise RuntimeError("the executor was lost")
+
+    list(write_files(lines("old"), tmp_path.as_uri(), "header"))
+    with pytest.raises(RuntimeError, match="lost"):
+        list(write_files(lines("half", dies=True), tmp_path.as_uri(), "header"))
+    assert files_under(tmp_path) == {"city/batch.csv": b"header\nold\n"}
+    list(write_files(lines("new"), tmp_path.as_uri(), "header"))
+    assert files_under(tmp_path) == {"city/batch.csv": b"header\nnew\n"}
+
+
 def test_stored_history_is_enough_to_fill_new_readings(spark, odd, tmp_path):
     split, history = START + 140 * SLOT, str(tmp_path / "history")
     learn_history(spark, odd.folder, history, end=split)
@@ -259,28 +275,15 @@ def test_stored_history_is_enough_to_fill_new_readings(spark, odd, tmp_path):
 
 
 def test_an_upsert_touches_only_its_own_files(spark, tmp_path):
-    table = KeyedTable(
-        spark,
-        str(tmp_path / "odd name é"),
-        {"key": "bigint", "part": "string", "value": "string"},
-        ("key",),
-        {"folder": "part"},
-    )
-    table.upsert(
-        spark.createDataFrame(
-            [(1, "a/b", "old"), (2, "a/b", "old"), (3, None, "old"), (4, "x" * 300, "old")], table.schema
-        )
-    )
+    types = {"key": "bigint", "part": "string", "value": "string"}
+    table = KeyedTable(spark, str(tmp_path / "odd name é"), types, key=("key",), folders={"folder": "part"})
+    old_rows = [(1, "a/b", "old"), (2, "a/b", "old"), (3, None, "old"), (4, "x" * 300, "old")]
+    table.upsert(spark.createDataFrame(old_rows, table.schema))
     before = {path: path.stat().st_mtime_ns for path in tmp_path.rglob("rows.parquet")}
     table.upsert(spark.createDataFrame([(2, "a/b", None), (5, "..", "new")], table.schema))
     assert [path.parent.name for path in before if path.stat().st_mtime_ns != before[path]] == ["folder=a%2Fb"]
-    assert {row["key"]: row["value"] for row in collect(table.read())} == {
-        1: "old",
-        2: None,
-        3: "old",
-        4: "old",
-        5: "new",
-    }
+    values = {row["key"]: row["value"] for row in collect(table.read())}
+    assert values == {1: "old", 2: None, 3: "old", 4: "old", 5: "new"}
 
 
 def test_scratch_tables_live_in_the_shared_folder_until_their_scope_ends(spark):

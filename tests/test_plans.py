@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from sensorgrid import runtime
+from sensorgrid import FillSettings, runtime
 from sensorgrid.operators.ordered import along, closing, following, highest_before, opening, previous, total_before
 from sensorgrid.sinks.keyed_table import KeyedTable
 from tests.support import assert_rows, collect
@@ -15,6 +15,18 @@ def plan_of(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def note_stored_plans(monkeypatch):
+    """A list that gathers the plan of every intermediate result."""
+    plans, store = [], runtime.store
+
+    def note_and_store(rows, path):
+        plans.append(plan_of(rows))
+        return store(rows, path)
+
+    monkeypatch.setattr(runtime, "store", note_and_store)
+    return plans
+
+
 @pytest.fixture
 def nothing_fits_a_broadcast(spark):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
@@ -27,13 +39,7 @@ def nothing_fits_a_broadcast(spark):
     "name", ["core_backfill", "matrix_cells", "archive_holes", "deliver_batches", "batch_sequence_audit"]
 )
 def test_no_step_needs_a_broadcast_a_cross_join_or_a_single_task(spark, odd, monkeypatch, name):
-    plans, store = [], runtime.store
-
-    def note_and_store(rows, path):
-        plans.append(plan_of(rows))
-        return store(rows, path)
-
-    monkeypatch.setattr(runtime, "store", note_and_store)
+    plans = note_stored_plans(monkeypatch)
     result = JOBS[name](spark, odd.folder)
     for plan in [*plans, plan_of(result)]:
         assert not re.search("Broadcast|CartesianProduct|SinglePartition|BatchEvalPython", plan)
@@ -47,9 +53,17 @@ def test_stored_rows_are_not_broadcast_for_having_few_file_names(spark, tmp_path
     assert "Broadcast" not in plan_of(joined)
 
 
-def test_readings_are_aggregated_before_their_first_shuffle(spark, odd):
-    below_first_shuffle = plan_of(JOBS["resample_grid"](spark, odd.folder)).rsplit("Exchange", 1)[1]
-    assert "partial_" in below_first_shuffle
+def test_readings_are_aggregated_before_their_first_shuffle(spark, odd, monkeypatch):
+    plans = note_stored_plans(monkeypatch)
+    plans.append(plan_of(JOBS["resample_grid"](spark, odd.folder)))
+    below_first_shuffle = plans[0].rsplit("Exchange", 1)[1]
+    assert "partial_sum(pm2_5" in below_first_shuffle
+
+
+def test_a_long_history_is_scanned_once_for_its_grid(spark, odd, monkeypatch):
+    plans = note_stored_plans(monkeypatch)
+    result = JOBS["resample_grid"](spark, odd.folder, settings=FillSettings(block_slots=100))
+    assert "".join([*plans, plan_of(result)]).count("partial_sum(pm2_5") == 1
 
 
 def test_time_range_and_columns_reach_the_scan(spark, odd):

@@ -3,6 +3,7 @@
 import pytest
 
 from sensorgrid import FillSettings, fill_gaps
+from sensorgrid.functions.sql import ddl
 from sensorgrid.operators.chain import fill_slots
 from sensorgrid.operators.donors import correlations
 from sensorgrid.operators.grid import interpolate
@@ -21,18 +22,13 @@ ZERO = int(ORIGIN.timestamp()) // 300
 
 def slots_of(spark, series, settings=ONE_METRIC):
     """``series`` maps each sensor to its slots' values: a number, or a tuple with one per metric."""
-    rows = [
-        (
-            sensor,
-            ZERO + slot,
-            *(None if value is None else float(value) for value in (values if isinstance(values, tuple) else [values])),
-        )
-        for sensor, cells in series.items()
-        for slot, values in cells.items()
-    ]
-    return spark.createDataFrame(
-        rows, ", ".join(["sensor bigint", "slot bigint", *(f"{metric} double" for metric in settings.metrics)])
-    )
+
+    def as_doubles(values):
+        return [None if value is None else float(value) for value in (values if type(values) is tuple else [values])]
+
+    rows = [(sensor, ZERO + slot, *as_doubles(cells[slot])) for sensor, cells in series.items() for slot in cells]
+    types = {"sensor": "bigint", "slot": "bigint"} | dict.fromkeys(settings.metrics, "double")
+    return spark.createDataFrame(rows, ddl(types))
 
 
 def cells_of(grid, settings=ONE_METRIC):
@@ -63,8 +59,7 @@ def city(number, length=120, gap=range(40, 48), also_null=()):
     """A target and five neighbours whose r with it is 1, 0.8, 0.6, -1 and undefined."""
     shapes = [(50, 10, 0), (60, 10, 0), (40, 4, 3), (40, 3, 4), (50, -10, 0), (7.1, 0, 0)]
     return {
-        number * 10
-        + member: {
+        number * 10 + member: {
             slot: level + a * (1, 1, -1, -1)[slot % 4] + b * (1, -1)[slot % 2]
             for slot in range(length)
             if not (member == 1 and slot in gap) and (member, slot) not in also_null
