@@ -14,7 +14,7 @@ from sensorgrid.runtime import materialize
 def linked_groups(series: DataFrame, links: DataFrame) -> DataFrame:
     """Per metric and sensor: ``group_id``, the lowest sensor that links lead to, and the fewest ``hops`` to it.
 
-    ``links`` is a stored table that holds each ``sensor`` and ``donor`` in both directions.
+    Both inputs are stored tables. ``links`` holds each ``sensor`` and ``donor`` in both directions.
     """
     key = ["metric", "sensor"]
     state = series.select(*key, *named(group_id="sensor", hops="0", changed="true"))

@@ -69,7 +69,8 @@ def tile_moments(series: DataFrame, tile: Sequence[str], keep: Sequence[str]) ->
 class Tiles:
     """A grid's values, arranged in tiles. Moments and donor sums in one query share the shuffle.
 
-    The grid needs the columns of :func:`~sensorgrid.operators.networks.with_network`.
+    The grid needs the columns of :func:`~sensorgrid.operators.networks.with_network`. Any order of
+    rows gives the same result, but they pack best when each sensor's follow each other.
     """
 
     def __init__(self, grid: DataFrame, settings: FillSettings):

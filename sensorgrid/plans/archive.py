@@ -11,7 +11,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from sensorgrid.functions.names import batch_file_name, monthly_file_name
-from sensorgrid.functions.sql import count_true, named
+from sensorgrid.functions.sql import computed_once, count_true, named
 from sensorgrid.functions.times import HOUR_SECONDS, WEEK_SECONDS, bucket, micros_between
 from sensorgrid.operators.chain import fill_gaps
 from sensorgrid.operators.grid import HAS_KEY, in_time_range
@@ -114,7 +114,7 @@ def write_batches(
     csv_files.write_batch_files(rows, root, CORE, settings)
     batches = csv_files.with_window_bounds(in_batches(archive).select("city", "batch_number").distinct(), windows)
     name = batch_file_name(CORE.batch_prefix, "batch_number", "window_start", "window_end")
-    path = csv_files.batch_path("city", name)
+    path = computed_once(csv_files.batch_path("city", name))
     located = batches.select("city", "batch_number", *named(file_name=name, file_path=path))
     return located.join(_describe_files(spark, root, settings), "file_path").drop("file_path")
 

@@ -14,7 +14,7 @@ from sensorgrid.operators.grid import has_value, interpolate, slot_means
 from sensorgrid.operators.networks import axis_slots_between, time_axis, with_axis_run, with_network
 from sensorgrid.operators.shape import per_metric, slot_start
 from sensorgrid.operators.tiles import Tiles
-from sensorgrid.runtime import materialize, output_folder, run_together, store
+from sensorgrid.runtime import materialize, materialize_together, output_folder, store
 from sensorgrid.settings import DEFAULTS, FillSettings
 from sensorgrid.sources.inputs import read_grid, read_readings
 from sensorgrid.sources.tables import read_table
@@ -134,10 +134,8 @@ def _pairs_cells_and_fills(
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The donor pairs, the eligible cells on the time axis, and those of them that donors fill."""
     tiles = Tiles(grid, settings)
-    pairs, gaps = run_together(
-        grid.sparkSession,
-        lambda: materialize(donors.find_donors(tiles, settings), "donors"),
-        lambda: materialize(donors.eligible_gaps(grid, settings), "gaps"),
+    pairs, gaps = materialize_together(
+        donors=donors.find_donors(tiles, settings), gaps=donors.eligible_gaps(grid, settings)
     )
     cells = axis_slots_between(gaps, "gap_first", "gap_last", time_axis(grid, settings), settings)
     return pairs, cells, donors.donor_fills(tiles, gaps, settings, pairs, also)
@@ -173,7 +171,7 @@ def donor_groups(spark: SparkSession, tables: str, *, settings: FillSettings = D
     """The sets of sensors joined by chains of donors: which sensors of a network can cover for each other."""
     grid, settings = read_grid(spark, tables, settings)
     links = donors.find_donors(Tiles(grid, settings), settings).select("metric", "sensor", "donor")
-    members = linked_groups(measured_series(grid, settings), materialize(links, "links"))
+    members = linked_groups(*materialize_together(series=measured_series(grid, settings), links=links))
     sizes = members.groupBy("metric", "group_id").agg(*named(group_size="count(*)"))
     return members.join(sizes, ["metric", "group_id"]).select("metric", "sensor", "group_id", "group_size", "hops")
 

@@ -9,6 +9,7 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -131,6 +132,12 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return store(rows, scratch_path(rows.sparkSession, label))
 
 
+def materialize_together(**tables: DataFrame) -> list[DataFrame]:
+    """Like :func:`materialize` for independent tables, by label, at the same time."""
+    spark = next(iter(tables.values())).sparkSession
+    return run_together(spark, *(partial(materialize, rows, label) for label, rows in tables.items()))
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deals out a scan that is too small to have a split for every core. A larger scan is left alone."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

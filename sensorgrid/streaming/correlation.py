@@ -22,19 +22,18 @@ from sensorgrid.streaming.slot_state import SlotState
 _FLAT_WITHIN = 1e-9
 
 _PAIR_TYPES = {"city": "string", "sensor": "bigint", "donor": "bigint"}
-_ERA_DAYS = 32
-_ERA = f"floor(period / {_ERA_DAYS}D)"
+_MOMENT_TYPES = _PAIR_TYPES | {"period": "bigint"} | dict.fromkeys(MOMENTS, "double")
+_RESULT_TYPES = _PAIR_TYPES | {"shared_slots": "bigint", "r": "double", "is_donor": "boolean"}
 
+# Longer eras mean more slots to read again; shorter ones mean more rows per pair, which a large city cannot afford.
+_ERA_DAYS = 16
 
-def _moments_table(spark: SparkSession, path: str, time: str) -> KeyedTable:
-    """Each pair's moments per value of the column ``time``."""
-    return KeyedTable(
-        spark,
-        path,
-        types=_PAIR_TYPES | {time: "bigint"} | dict.fromkeys(MOMENTS, "double"),
-        key=("sensor", "donor", time),
-        folders={time: time, "shard": sensor_shard()},
-    )
+
+def _days_of_touched_eras(totals: DataFrame, cities: DataFrame, state: SlotState) -> DataFrame:
+    """Every ``sensor`` and day (``period``) of the eras in which its city has new totals."""
+    eras = totals.select("city", *named(era=f"floor({state.period} / {_ERA_DAYS}D)")).distinct().join(cities, "city")
+    days = each_between(eras, f"era * {_ERA_DAYS}", f"(era + 1) * {_ERA_DAYS} - 1", "period")
+    return materialize(days.select("sensor", "period"), "touched")
 
 
 def stream_donor_correlation(
@@ -48,46 +47,28 @@ def stream_donor_correlation(
 ) -> DataFrame:
     """Keeps each pair's correlation over all slot means so far, and whether it makes the two donors.
 
-    Moments are stored per pair and day, and rolled up per *era* of 32 days. A micro-batch recomputes
-    the days that it touches in a city, then their eras, and merges that city's eras again. So
-    neither old slots nor old days are read twice.
+    Moments are stored per pair and *era* of 16 days. A micro-batch recomputes the eras that it
+    touches in a city and merges that city's eras again, so older slots are not read twice.
     """
     folder = output_folder(spark, output)
     registry = read_table(spark, tables, "sensor_registry")
     cities = sensor_cities(registry)
     state = SlotState(spark, f"{folder}/slots", settings.values_only().but(metrics=(metric,)))
-    settings = state.settings.but(tile_slots=state.day_slots, scope_minutes=None)
-    days, eras = _moments_table(spark, f"{folder}/days", "period"), _moments_table(spark, f"{folder}/eras", "era")
-    pairs = KeyedTable(
-        spark,
-        f"{folder}/pairs",
-        types=_PAIR_TYPES | {"shared_slots": "bigint", "r": "double", "is_donor": "boolean"},
-        key=("sensor", "donor"),
-        folders={"shard": sensor_shard()},
-    )
-
-    def roll_up(touched: DataFrame) -> None:
-        stale = touched.select("sensor", *named(era=_ERA)).distinct()
-        their_days = each_between(stale, f"era * {_ERA_DAYS}", f"(era + 1) * {_ERA_DAYS} - 1", "period")
-        eras.replace(merge_moments(days.read_beside(their_days).select("*", *named(era=_ERA))))
-
-    def update_pairs(touched: DataFrame) -> None:
-        history = eras.read().join(touched, "sensor", "left_semi").withColumnRenamed("era", "period")
-        moments = merge_moments(history).where(f"shared_slots >= {settings.min_shared_slots}")
-        current = with_correlation(moments, settings, _FLAT_WITHIN)
-        pairs.upsert(current.select("*", *named(is_donor=f"(r >= {settings.min_correlation}D) IS TRUE")))
+    settings = state.settings.but(tile_slots=_ERA_DAYS * state.day_slots, scope_minutes=None)
+    pair, shard = ("sensor", "donor"), {"shard": sensor_shard()}
+    moments = KeyedTable(spark, f"{folder}/moments", _MOMENT_TYPES, (*pair, "period"), {"period": "period"} | shard)
+    pairs = KeyedTable(spark, f"{folder}/pairs", _RESULT_TYPES, pair, shard)
 
     def handle(readings: DataFrame, batch_id: int) -> None:
         totals = materialize(slot_totals(readings, settings).join(cities, "sensor"), "totals")
-        city_days = totals.select("city", *named(period=state.period)).distinct()
         _, touched = run_together(
-            spark,
-            lambda: state.add(totals, batch_id),
-            lambda: materialize(city_days.join(cities, "city").select("sensor", "period"), "touched"),
+            spark, lambda: state.add(totals, batch_id), lambda: _days_of_touched_eras(totals, cities, state)
         )
-        days.upsert(Tiles(with_network(state.totals_of(touched), registry, settings), settings).period_moments())
-        roll_up(touched)
-        update_pairs(touched)
+        slots = with_network(state.totals_of(touched), registry, settings).sortWithinPartitions("sensor", "slot")
+        moments.upsert(Tiles(slots, settings).period_moments())
+        merged = merge_moments(moments.read().join(touched.select("sensor").distinct(), "sensor", "left_semi"))
+        current = with_correlation(merged.where(f"shared_slots >= {settings.min_shared_slots}"), settings, _FLAT_WITHIN)
+        pairs.upsert(current.select("*", *named(is_donor=f"(r >= {settings.min_correlation}D) IS TRUE")))
 
     run_stream(pace.read(spark, tables, "readings").select("sensor", "ts", metric), folder, handle, pace)
     return pairs.read()

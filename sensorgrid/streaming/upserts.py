@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sensorgrid.functions.times import instant, local_month
+from sensorgrid.functions.times import instant, local_date
 from sensorgrid.operators.merge import newest_rows
 from sensorgrid.runtime import output_folder, spread
 from sensorgrid.settings import DEFAULTS, WINDOWS, FillSettings, IngestWindows
@@ -38,16 +38,19 @@ def stream_device_dedup(
     tables: str,
     output: str | None = None,
     *,
+    shards: int = 8,
     windows: IngestWindows = WINDOWS,
     pace: Pace = UNTIL_CAUGHT_UP,
 ) -> DataFrame:
     """Keeps one reading per device and time from overlapping histories.
 
     Entries are not cut to their payload's window, so neighbouring fetches make up for a failed one.
+    Each day is stored in ``shards`` files. Allow one per 1,000 devices, and keep the number for as
+    long as the output folder is in use.
     """
     folder = output_folder(spark, output)
     types = {"device_key": "string", "ts": "timestamp"} | PRECEDENCE_TYPES | dict.fromkeys(DEVICE_METRICS, "double")
-    folders = {"month": local_month("ts", "UTC"), "device": "xxhash64(device_key)"}
+    folders = {"day": local_date("ts", "UTC"), "shard": f"pmod(hash(device_key), {shards})"}
     winners = KeyedTable(spark, f"{folder}/readings", types, ("device_key", "ts"), folders)
 
     def handle(payloads: DataFrame, batch_id: int) -> None:
