@@ -18,7 +18,7 @@ from pyarrow import fs
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 
-def _locate(root: str) -> tuple[fs.FileSystem, str]:
+def locate(root: str) -> tuple[fs.FileSystem, str]:
     scheme, _, rest = root.partition(":")
     if scheme == "file":
         return fs.LocalFileSystem(), rest
@@ -26,7 +26,7 @@ def _locate(root: str) -> tuple[fs.FileSystem, str]:
 
 
 @contextmanager
-def _replacing(filesystem: fs.FileSystem, path: str) -> Iterator[pa.NativeFile]:
+def replacing(filesystem: fs.FileSystem, path: str) -> Iterator[pa.NativeFile]:
     """A stream whose content takes the name ``path`` in one step, and only once it is complete."""
     folder = posixpath.dirname(path)
     hidden = f"{folder}/.{uuid.uuid4().hex}.tmp"
@@ -59,10 +59,10 @@ def _by_file(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, Iterator[
 
 def write_files(batches: Iterable[pa.RecordBatch], root: str, header: str | None) -> Iterator[pa.RecordBatch]:
     """Writes each file as Parquet or, given a header, as lines of text. Yields the file count."""
-    filesystem, base = _locate(root)
+    filesystem, base = locate(root)
     files = 0
     for name, parts in _by_file(batches):
-        with _replacing(filesystem, f"{base}/{name}") as stream:
+        with replacing(filesystem, f"{base}/{name}") as stream:
             if header is None:
                 _write_parquet(stream, parts)
             else:
@@ -87,7 +87,7 @@ def _write_lines(stream: pa.NativeFile, header: str, parts: Iterator[pa.RecordBa
 
 def read_files(names: Iterable[pa.RecordBatch], root: str, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     """The rows of those Parquet files named in ``path`` that exist."""
-    filesystem, base = _locate(root)
+    filesystem, base = locate(root)
     for batch in names:
         for found in filesystem.get_file_info([f"{base}/{name}" for name in batch["path"].to_pylist()]):
             if found.is_file:
@@ -97,6 +97,6 @@ def read_files(names: Iterable[pa.RecordBatch], root: str, schema: pa.Schema) ->
 
 
 def write_text(root: str, name: str, text: str) -> None:
-    filesystem, base = _locate(root)
-    with _replacing(filesystem, f"{base}/{name}") as stream:
+    filesystem, base = locate(root)
+    with replacing(filesystem, f"{base}/{name}") as stream:
         stream.write(text.encode())
