@@ -18,7 +18,7 @@ from sensorgrid.llm.frames import PerWorker, or_empty, over_texts, stored, task_
 from sensorgrid.llm.fuzzy_lexicon import Lexicon
 from sensorgrid.llm.term_context import TERMS_FOUND, Context, TermFinder
 
-STEM_LENGTHS = (3, 4, 5, 6)
+STEM_LENGTHS = range(3, 9)
 LONGEST_TERM = 40
 # The curve before any example is seen: intercept, then the weights of the amount and the density of evidence.
 PRIOR_CURVE = (-4.0, 1.5, 4.0)
@@ -27,6 +27,7 @@ PRIOR_CURVE = (-4.0, 1.5, 4.0)
 _CHANCE_LOG_ODDS = 9.0
 _LEAST_LOG_ODDS = 5.0
 _LEAST_PRECISION = 0.6
+_LEAST_FORMS = 3
 _TRUST_PER_EDIT = 0.7
 _SPELLINGS_PER_TERM = 50
 
@@ -106,7 +107,7 @@ def _score(model: ToxicityModel) -> Column:
 
 
 def _draw_examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
-    """``toxic`` and ``text``. The broadcast holds at most ``limit`` ids, so the corpus is not shuffled."""
+    """``doc_id``, ``toxic`` and ``text``. The broadcast holds at most ``limit`` ids; the corpus is not shuffled."""
     labels = labels.select("doc_id", (F.col("toxic").cast("int") > 0).cast("int").alias("toxic")).dropna()
     drawn = labels.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64("doc_id")).limit(limit)
     texts = docs.select("doc_id", or_empty(F.col("text")).alias("text")).join(F.broadcast(drawn), "doc_id")
@@ -114,6 +115,14 @@ def _draw_examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
     return stored(texts.groupBy("doc_id", "toxic").agg(F.max("text").alias("text")), "examples")
 
 
+def _stems(word: str) -> set[str]:
+    return {f"{word[:length]}*" for length in STEM_LENGTHS if length <= len(word)}
+
+
+def _is_mostly_toxic(toxic, clean, toxic_share: float):
+    return toxic > max(_LEAST_PRECISION, toxic_share) * (toxic + clean)
+
+
 def _log_odds(toxic, clean, toxic_share: float, log=np.log):
     """How much likelier these counts are at their own rate than at the corpus's; for numbers or columns."""
     rate = (toxic + 1e-9) / (toxic + clean + 2e-9)
@@ -121,19 +130,27 @@ def _log_odds(toxic, clean, toxic_share: float, log=np.log):
 
 
 def _propose_terms(examples: DataFrame, toxic_share: float, limit: int) -> list[str]:
-    """The words and stems whose examples are toxic most clearly beyond chance."""
-
-    def stems(length: int) -> Column:
-        long_enough = F.filter("words", lambda word: F.length(word) >= length)
-        return F.array_distinct(F.transform(long_enough, lambda word: F.concat(word.substr(1, length), F.lit("*"))))
+    """The words and stems of several toxic examples that are toxic most clearly beyond chance.
 
+    An example counts once for each distinct word, so the inflected forms of a stem add up.
+    """
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{N}]+"), 0))
-    terms = examples.select("toxic", words.alias("words"))
-    terms = terms.select("toxic", F.explode(F.concat("words", *map(stems, STEM_LENGTHS))).alias("term"))
-    counts = terms.where(F.length("term") <= LONGEST_TERM).groupBy("term")
-    counts = counts.agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean"))
+    words = examples.select("doc_id", "toxic", F.explode(words).alias("word")).where(F.length("word") <= LONGEST_TERM)
+    word = F.col("word")
+    stems = (F.when(F.length(word) >= length, F.concat(word.substr(1, length), F.lit("*"))) for length in STEM_LENGTHS)
     toxic, clean = F.col("toxic"), F.col("clean")
-    telling = counts.where(toxic > max(_LEAST_PRECISION, toxic_share) * (toxic + clean))
+    toxic_id = F.when(toxic == 1, F.col("doc_id"))
+    per_word = words.groupBy("word").agg(
+        F.sum(toxic).alias("toxic"),
+        F.sum(1 - toxic).alias("clean"),
+        F.min(toxic_id).alias("first"),
+        F.max(toxic_id).alias("last"),
+    )
+    per_term = per_word.withColumn("term", F.explode(F.array_compact(F.array(word, *stems)))).groupBy("term")
+    per_term = per_term.agg(
+        F.sum(toxic).alias("toxic"), F.sum(clean).alias("clean"), (F.min("first") != F.max("last")).alias("recurs")
+    )
+    telling = per_term.where(F.col("recurs") & _is_mostly_toxic(toxic, clean, toxic_share))
     telling = telling.withColumn("odds", _log_odds(toxic, clean, toxic_share, F.log))
     best = telling.where(F.col("odds") >= _LEAST_LOG_ODDS).orderBy(F.desc("odds"), "term").limit(limit)
     return [row.term for row in best.collect()]
@@ -157,20 +174,29 @@ def _count_uses(examples: DataFrame, model: ToxicityModel) -> list:
 
 def _weigh_terms(proposed: Lexicon, spellings: list, toxic_share: float) -> Lexicon:
     """Clears the spellings that are ordinary words, and weighs each term and number of edits by the other uses."""
-    lexicon, uses = {}, defaultdict(lambda: np.zeros((3, 2)))
+    lexicon, uses, forms = {}, defaultdict(lambda: np.zeros((3, 2))), defaultdict(set)
     for word, term, edits, toxic, clean in spellings:
-        if clean and toxic <= _LEAST_PRECISION * (toxic + clean):
+        if clean > 1 and not _is_mostly_toxic(toxic, clean, toxic_share):
             lexicon[word] = (0.0,)
             # It still counts once: where one ordinary word lies this near a term, unseen ones are likely too.
             toxic, clean = 0, 1
-        uses[term][edits] += toxic, clean
-    for term in proposed.keys() - lexicon.keys():
+        if not term.endswith("*"):
+            uses[term][edits] += toxic, clean
+        for stem in _stems(word) & proposed.keys():
+            uses[stem][0] += toxic, clean
+            forms[stem].update([word] if toxic else [])
+
+    # A stem has to stand for several forms, and of those that stand for the same ones the longest is safest.
+    stems = {frozenset(forms[stem]): stem for stem in sorted(forms, key=len) if len(forms[stem]) >= _LEAST_FORMS}
+    words = [term for term in proposed if not term.endswith("*") and term not in lexicon]
+    for term in [*stems.values(), *words]:
         toxic, clean = uses[term][: len(proposed[term])].T
         odds = _log_odds(toxic[0], clean[0], toxic_share)
-        if toxic[0] > max(_LEAST_PRECISION, toxic_share) * (toxic[0] + clean[0]) and odds >= _LEAST_LOG_ODDS:
+        if _is_mostly_toxic(toxic[0], clean[0], toxic_share) and odds >= _LEAST_LOG_ODDS:
             belief = 1 / (1 + np.exp(_CHANCE_LOG_ODDS - odds))
-            trust = (toxic + proposed[term]) / (toxic + 4 * clean + 1)
-            lexicon[term] = tuple(np.minimum.accumulate(belief * trust).round(4).tolist())
+            weights = np.minimum.accumulate(belief * (toxic + proposed[term]) / (toxic + 2 * clean + 1)).round(4)
+            if all(weights[0] >= lexicon[stem][0] for stem in _stems(term.removesuffix("*")) & lexicon.keys()):
+                lexicon[term] = tuple(weights.tolist())
     return lexicon
 
 
