@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Sequence
 from typing import Generic, TypeVar
 
+import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -16,6 +17,7 @@ from sensorgrid.runtime import materialize, tuned
 T = TypeVar("T")
 
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_SIEVE_BITS_PER_KEY, _MOST_SIEVE_WORDS = 32, 1 << 22
 
 
 class PerWorker(Generic[T]):
@@ -79,6 +81,26 @@ def stored(rows: DataFrame, label: str) -> DataFrame:
         settings.set(_FREE_SHUFFLE_FILES, before)
 
 
+def sieved(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
+    """Drops most rows whose key the stored table ``wanted`` lacks, so that the join that follows shuffles few.
+
+    The sieve is a Bloom filter of at most 32 MB. With more keys it lets more rows through, but it never loses one.
+    """
+    words = min(_MOST_SIEVE_WORDS, 1 + wanted.count() * _SIEVE_BITS_PER_KEY // 64)
+    place = F.pmod(F.xxhash64(key), F.lit(64 * words))
+    marks = wanted.select(place.alias("place")).groupBy(F.shiftright("place", 6).alias("word"))
+    marks = marks.agg(F.expr("bit_or(shiftleft(1L, int(place & 63))) AS bits")).toArrow()
+    sieve = np.zeros(words, np.int64)
+    sieve[np.asarray(marks["word"])] = np.asarray(marks["bits"])
+    shared = rows.sparkSession.sparkContext.broadcast(sieve)
+
+    def passes(column: pa.Array) -> pa.Array:
+        places = np.asarray(column)
+        return pa.array(shared.value[places >> 6] >> (places & 63) & 1 == 1)
+
+    return rows.where(F.arrow_udf(passes, "boolean").asNondeterministic()(place))
+
+
 def with_totals(rows: DataFrame, key: str, having: Column | None = None, **totals: Column) -> DataFrame:
     """Gives each row the aggregates of its group, and keeps the groups that meet ``having``.
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from sensorgrid.llm import minhash
 from sensorgrid.llm.arrays import Ragged
 from sensorgrid.llm.components import connected_components, forest_roots, relabel
-from sensorgrid.llm.frames import PerWorker, keyed_rows, over_texts, row_key, stored, task_count, with_totals
+from sensorgrid.llm.frames import PerWorker, keyed_rows, over_texts, row_key, sieved, stored, task_count, with_totals
 from sensorgrid.runtime import no_rows
 
 # A set counts as this many shingles at least, which bounds the number of sets in a block.
@@ -62,7 +62,8 @@ def near_duplicate_groups(
     nodes = stored(nodes.withColumn("node", F.monotonically_increasing_id()), "nodes")
 
     members = nodes.select("node", "size", F.explode("buckets").alias("bucket"))
-    members = stored(with_totals(members, "bucket", having=F.col("crowd") > 1, crowd=F.count("*")), "members")
+    crowds = stored(members.groupBy("bucket").agg(F.count("*").alias("crowd")).where("crowd > 1"), "crowds")
+    members = stored(sieved(members, "bucket", crowds).join(crowds, "bucket"), "members")
     sets = _full_sets(texts, nodes.join(members.select("node").distinct(), "node"), shingle_words)
     stars = forest_roots(_links_to_centres(members, sets, percent))
     members = relabel(members.select("bucket", "node", "size", F.col("node").alias("group")), "group", stars)
@@ -102,7 +103,7 @@ def _full_sets(texts: DataFrame, nodes: DataFrame, shingle_words: int) -> DataFr
         return minhash.shingle_sets(column, shingle_words).to_lists()
 
     wanted = stored(nodes.select("node", "first.row_key"), "candidates")
-    found = texts.join(wanted, "row_key").dropDuplicates(["row_key"])
+    found = sieved(texts, "row_key", wanted).join(wanted, "row_key").dropDuplicates(["row_key"])
     return stored(found.select("node", over_texts(F.col("text"), shingles, "array<long>").alias("shingles")), "sets")
 
 
@@ -124,16 +125,37 @@ def _links_to_centres(members: DataFrame, sets: DataFrame, percent: int) -> Data
 
 
 def _in_mixed_buckets(members: DataFrame) -> DataFrame:
-    """The members of buckets that hold several groups, with the bucket's ``smallest`` size and ``first_node``."""
-    mixed = with_totals(
-        members.drop("smallest", "first_node"),
-        "bucket",
-        having=F.col("mixed"),
-        mixed=F.min("group") != F.max("group"),
-        smallest=F.min("size"),
-        first_node=F.min("node"),
+    """The members of buckets that hold several groups.
+
+    Adds the bucket's ``smallest`` size, its ``first_node``, and the ``main_group``, which has most members there.
+    """
+    members = members.drop("smallest", "first_node", "main_group")
+    parts = members.groupBy("bucket", "group").agg(
+        F.count("*").alias("crowd"), F.min("size").alias("size"), F.min("node").alias("node")
+    )
+    buckets = parts.groupBy("bucket").agg(
+        F.count("*").alias("groups"),
+        F.min("size").alias("smallest"),
+        F.min("node").alias("first_node"),
+        F.max(F.struct("crowd", "group"))["group"].alias("main_group"),
     )
-    return mixed.drop("mixed")
+    return members.join(stored(buckets.where("groups > 1").drop("groups"), "mixed-buckets"), "bucket")
+
+
+def _shared_shingles(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """Each node with those ``shingles`` that can lie in its intersection with another group, and their count ``bound``.
+
+    A node that is with the main group in all its buckets keeps its whole set: of any pair to be judged, the other
+    side then has the tight bound, and the shingles of a huge group need no shuffle.
+    """
+    outsider = F.bool_or(F.col("group") != F.col("main_group")).alias("outsider")
+    nodes = stored(members.groupBy("node", "group", "size").agg(outsider).join(sets, "node"), "mixed-sets")
+    shingles = nodes.select("node", "group", "size", "outsider", F.explode("shingles").alias("shingle"))
+    owners = shingles.groupBy("shingle").agg((F.min("group") != F.max("group")).alias("mixed"))
+    shared = shingles.where("outsider").join(stored(owners.where("mixed").drop("mixed"), "mixed-shingles"), "shingle")
+    shared = shared.groupBy("node", "group", "size").agg(F.collect_list("shingle").alias("shingles"))
+    whole = nodes.where("NOT outsider").drop("outsider")
+    return shared.unionByName(whole).withColumn("bound", F.size("shingles").cast("long"))
 
 
 def _remaining_links(members: DataFrame, sets: DataFrame, percent: int, block_shingles: int) -> DataFrame:
@@ -143,15 +165,9 @@ def _remaining_links(members: DataFrame, sets: DataFrame, percent: int, block_sh
     if members.isEmpty():
         return none
 
-    # Only shingles that another group has too can lie in an intersection that matters, and their number bounds it.
-    nodes = members.select("node", "group", "size").distinct().join(sets, "node")
-    shingles = nodes.select("node", "group", "size", F.explode("shingles").alias("shingle"))
-    shared = with_totals(shingles, "shingle", having=F.col("mixed"), mixed=F.min("group") != F.max("group"))
-    shared = shared.groupBy("node", "group", "size").agg(F.collect_list("shingle").alias("shingles"))
-    shared = shared.withColumn("bound", F.size("shingles").cast("long"))
+    # A node stays if its bound allows a link at all, and then if it allows one with the smallest of its bucket.
     bound, size = F.col("bound"), F.col("size")
-    shared = stored(shared.where(_similar(bound, size, bound, percent)), "shared-shingles")
-
+    shared = stored(_shared_shingles(members, sets).where(_similar(bound, size, bound, percent)), "shared-shingles")
     members = _in_mixed_buckets(members.join(shared.select("node", "bound"), "node"))
     members = stored(members.where(_similar(bound, size, F.col("smallest"), percent)), "hopeful")
     members = stored(_in_mixed_buckets(members), "open")
