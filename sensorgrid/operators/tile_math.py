@@ -51,7 +51,7 @@ def _cut_into_bytes(numbers: np.ndarray, starts: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(borders), pa.py_buffer(numbers)])
 
 
-class _Tile:
+class Tile:
     """A tile's packed rows as ``values``: a row per sensor and a column per slot, with NaN for no value."""
 
     def __init__(self, packed: pa.Table):
@@ -123,14 +123,14 @@ def _correlation(moments: dict[str, np.ndarray]) -> np.ndarray:
 
 def pair_moments(packed: pa.Table, schema: pa.Schema) -> pa.Table:
     """Means and centred second moments, over shared slots, of the sensor pairs that this tile owns."""
-    tile = _Tile(packed)
+    tile = Tile(packed)
     sensor, donor, fields = _moments(tile.values, tile.own_pairs())
     fields |= {"sensor": tile.sensors[sensor], "donor": tile.sensors[donor]}
     fields |= {name: pa.repeat(packed[name][0], len(donor)) for name in schema.names if name not in fields}
     return pa.table(fields, schema=schema)
 
 
-def listed_donors(targets: pa.Table, tile: _Tile) -> np.ndarray:
+def listed_donors(targets: pa.Table, tile: Tile) -> np.ndarray:
     """The r, slope and intercept of the targets' listed ``donors``, as three targets-by-sensors matrices."""
     lists = targets["donors"].combine_chunks()
     donor, *terms = (lists.flatten().field(name).to_numpy() for name in DONOR_TERMS)
@@ -141,7 +141,7 @@ def listed_donors(targets: pa.Table, tile: _Tile) -> np.ndarray:
     return lines
 
 
-def correlated_donors(targets: pa.Table, tile: _Tile, least_r: float, least_shared: int) -> np.ndarray:
+def correlated_donors(targets: pa.Table, tile: Tile, least_r: float, least_shared: int) -> np.ndarray:
     """Like :func:`listed_donors`, but found in the tile itself, which must hold the targets' whole history."""
     wanted = targets["sensor"].to_numpy()
     is_target = np.isin(tile.sensors, wanted)
@@ -157,12 +157,12 @@ def correlated_donors(targets: pa.Table, tile: _Tile, least_r: float, least_shar
 
 
 def donor_sums(
-    spans: pa.Table, packed: pa.Table, find_donors: Callable[[pa.Table, _Tile], np.ndarray], schema: pa.Schema
+    spans: pa.Table, packed: pa.Table, find_donors: Callable[[pa.Table, Tile], np.ndarray], schema: pa.Schema
 ) -> pa.Table:
     """For each slot of each span, the sums that the schema asks for, over the donors that have a value there."""
     if spans.num_rows == 0 or packed.num_rows == 0:
         return schema.empty_table()
-    tile = _Tile(packed)
+    tile = Tile(packed)
     _, one_span_each, target_of = np.unique(spans["sensor"].to_numpy(), return_index=True, return_inverse=True)
     r, slope, intercept = find_donors(spans.take(one_span_each), tile)
 
@@ -187,28 +187,3 @@ def donor_sums(
     fields = {name: column[found] for name, column in dict(sums, slot=tile.slots[column_of]).items()}
     fields |= {name: spans[name].take(span_of[found]) for name in schema.names if name not in fields}
     return pa.table(fields, schema=schema)
-
-
-def hash_buckets(packed: pa.Table, width: int, tables: int, digits: int, directions: int) -> pa.Table:
-    """Each sensor's bucket in every hash table. A bucket's digits are the random directions closest to the curve."""
-    tile = _Tile(packed)
-    curves = tile.values - np.nanmedian(tile.values, axis=1, keepdims=True)
-    spike = 4 * np.nanmean(np.abs(curves), axis=1, keepdims=True)
-    curves = np.clip(curves, -spike, spike)
-    curves = np.nan_to_num(curves - np.nanmean(curves, axis=1, keepdims=True))
-    buckets = np.zeros((len(curves), tables), dtype=np.int64)
-    # Every task draws the same directions.
-    random = np.random.default_rng(0)
-    for table in range(tables):
-        for _ in range(digits):
-            along = curves @ random.standard_normal((width, directions))[tile.slots]
-            buckets[:, table] = buckets[:, table] * 2 * directions + np.hstack([along, -along]).argmax(axis=1)
-    return tile.per_sensor.select(["sensor", "period"]).append_column("buckets", pa.array(list(buckets)))
-
-
-def alike_pairs(packed: pa.Table, least_r: float) -> pa.Table:
-    """The tile's pairs from different networks that correlate by more than ``least_r``."""
-    tile = _Tile(packed)
-    sensor, donor, moments = _moments(tile.values, tile.own_pairs() & tile.compare("network", np.not_equal))
-    alike = _correlation(moments) > least_r
-    return pa.table({"sensor": tile.sensors[sensor[alike]], "donor": tile.sensors[donor[alike]]})
