@@ -29,6 +29,9 @@ PLAUSIBLE_RANGES = {
 # Each dust size is part of the next, so it cannot weigh more.
 _COARSER_DUST = {"pm1": "pm2_5", "pm2_5": "pm10"}
 
+# How far a slot's mean must lie outside its neighbours to be a spike, in the same units.
+LEAST_JUMPS = {"humidity": 20, "temperature": 8, "pm1": 20, "pm2_5": 30, "pm10": 50}
+
 # The World Health Organization's 2021 guideline levels for a 24-hour mean, in µg/m³.
 DAILY_GUIDELINES = {"pm2_5": 15, "pm10": 45}
 
@@ -60,20 +63,21 @@ def spike_slots(
     spark: SparkSession,
     tables: str,
     *,
-    min_jump: float = 20.0,
+    jump_factor: float = 1.0,
     min_ratio: float = 2.0,
     settings: FillSettings = DEFAULTS,
 ) -> DataFrame:
     """Slot means far outside both their known neighbours, and how many interpolated cells each one spoils.
 
-    The ``jump`` beyond the nearer of the two values must exceed both ``min_jump`` and ``min_ratio``
-    times the larger of their sizes.
+    Rises and falls count alike. The ``jump`` beyond the nearer of the two values must exceed ``jump_factor``
+    times the metric's entry in ``LEAST_JUMPS``, and ``min_ratio`` times the difference between the two.
     """
     readings, settings = read_readings(spark, tables, settings.values_only())
-    linked = grid.with_neighbours(grid.slot_means(readings, settings), settings)
+    scales = {f"{metric}_scale": f"{jump_factor * LEAST_JUMPS[metric]}D" for metric in settings.metrics}
+    linked = grid.with_neighbours(grid.slot_means(readings, settings), settings).select("*", *named(scales))
     sides = "{m}_left_value, {m}_right_value"
     jump = f"greatest({{m}} - greatest({sides}), least({sides}) - {{m}})"
-    least_jump = f"greatest({min_jump}D, {min_ratio}D * greatest(abs({{m}}_left_value), abs({{m}}_right_value)))"
+    least_jump = f"greatest({{m}}_scale, {min_ratio}D * abs({{m}}_left_value - {{m}}_right_value))"
     reach = 2 * settings.interpolation_slots
     spikes = per_metric(
         linked,
@@ -87,19 +91,19 @@ def spike_slots(
     return spikes.select("sensor", *named(ts=slot_start(settings)), "metric", "slot_mean", "jump", "spoiled_cells")
 
 
-def sensor_drift(
-    spark: SparkSession, tables: str, *, min_days: int = 3, settings: FillSettings = DEFAULTS
-) -> DataFrame:
+def sensor_drift(spark: SparkSession, tables: str, *, settings: FillSettings = DEFAULTS) -> DataFrame:
     """How far each sensor's daily median lies from the mean of its city's others, and how that moves per day.
 
     Correlation is blind to an offset, so a drifting sensor stays a donor and passes its error on.
+    Every measured metric of every sensor has a row. ``days`` counts those on which another sensor of its
+    city measured too; the offset is null without any, and the drift with fewer than two.
     """
     readings, registry = readings_and_registry(spark, tables)
     wide = (
         grid.slot_means(readings, settings.values_only())
         .groupBy("sensor", *named(day=f"unix_date({local_date(slot_start(settings), settings.zone)})"))
         .agg(*named({metric: f"median({metric})" for metric in settings.metrics}))
-        .join(sensor_cities(registry), "sensor")
+        .join(sensor_cities(registry), "sensor", "left")
     )
     days = per_metric(wide, settings.metrics, ["city", "sensor", "day"], where="{m} IS NOT NULL", level="{m}")
     days, city_day = materialize(days, "daily-medians"), ["city", "metric", "day"]
@@ -107,10 +111,9 @@ def sensor_drift(
     # The others' sum is the city's less the sensor's own, so no pairs are formed.
     offset = "level - (total - level) / others"
     return (
-        days.join(totals, city_day)
+        days.join(totals, city_day, "left")
         .groupBy("city", "sensor", "metric")
-        .agg(*named(days="count(*)", mean_offset=f"avg({offset})", drift_per_day=f"regr_slope({offset}, day)"))
-        .where(f"days >= {min_days}")
+        .agg(*named(days="count(others)", mean_offset=f"avg({offset})", drift_per_day=f"regr_slope({offset}, day)"))
     )
 
 

@@ -25,6 +25,9 @@ SELECT sensor, metric,
 FROM cells JOIN ranges USING (metric) WHERE problem IS NOT NULL GROUP BY sensor, metric, problem"""
 
 SPIKES = f"""WITH {INTERPOLATION_STEPS},
+least_jumps(metric, least_jump) AS (
+    VALUES ('humidity', 20), ('temperature', 8), ('pm1', 20), ('pm2_5', 30), ('pm10', 50)
+),
 flanked AS (
     SELECT *, lag(mean) OVER series AS a, lead(mean) OVER series AS b,
            least(slot - lag(slot) OVER series - 1, 12) + least(lead(slot) OVER series - slot - 1, 12) AS spoiled_cells
@@ -32,21 +35,22 @@ flanked AS (
 )
 SELECT sensor, to_timestamp(slot * 300) AS ts, metric, mean AS slot_mean,
        greatest(mean - greatest(a, b), least(a, b) - mean) AS jump, spoiled_cells
-FROM flanked WHERE jump > 20 AND jump > 2 * abs(a) AND jump > 2 * abs(b)"""
+FROM flanked JOIN least_jumps USING (metric) WHERE jump > least_jump AND jump > 2 * abs(a - b)"""
 
 OFFSETS_FROM_CITY = f"""WITH {INTERPOLATION_STEPS},
 daily AS (
     SELECT city, sensor, metric, {_LOCAL_DAY} AS day, median(mean) AS level
-    FROM means JOIN sensor_registry USING (sensor) GROUP BY ALL
+    FROM means LEFT JOIN sensor_registry USING (sensor) GROUP BY ALL
 ),
 compared AS (
-    SELECT city, own.sensor, metric, day, own.level - avg(other.level) AS difference
-    FROM daily own JOIN daily other USING (city, metric, day) WHERE own.sensor <> other.sensor
-    GROUP BY city, own.sensor, metric, day, own.level
+    SELECT own.city, own.sensor, own.metric, own.day, own.level - avg(other.level) AS difference
+    FROM daily own LEFT JOIN daily other
+      ON own.city = other.city AND own.metric = other.metric AND own.day = other.day AND own.sensor <> other.sensor
+    GROUP BY own.city, own.sensor, own.metric, own.day, own.level
 )
-SELECT city, sensor, metric, count(*) AS days, avg(difference) AS mean_offset,
-       regr_slope(difference, day) AS drift_per_day
-FROM compared GROUP BY city, sensor, metric HAVING count(*) >= 3"""
+SELECT city, sensor, metric, count(difference) AS days, avg(difference) AS mean_offset,
+       CASE WHEN count(difference) > 1 THEN regr_slope(difference, day) END AS drift_per_day
+FROM compared GROUP BY city, sensor, metric"""
 
 READING_INTERVALS = """
 WITH instants AS (

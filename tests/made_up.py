@@ -5,7 +5,7 @@ import math
 import random
 from datetime import datetime, timedelta
 
-from tests.brute_force.basics import CORE, DAY, HOUR, LOCAL, ORIGIN, SLOT, UTC, WINDOW, batch_name
+from tests.brute_force.basics import CORE, DAY, HOUR, LOCAL, METADATA, ORIGIN, SLOT, UTC, WINDOW, batch_name
 
 # A window border, one day before the local month turns.
 START = datetime(2025, 7, 30, 19, tzinfo=UTC)
@@ -31,6 +31,10 @@ def air(slot, phase, noise):
     return {metric: round(value, 2) for metric, value in zip(CORE, values)}
 
 
+def reading(sensor, ts, **values):
+    return dict.fromkeys(CORE + METADATA) | {"id": 1, "sensor": sensor, "ts": ts, "received_at": ts, **values}
+
+
 def sensor_registry():
     def entry(sensor, feed, city, key=None, is_public=True, country="Norland, Upper"):
         return {
