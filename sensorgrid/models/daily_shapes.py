@@ -13,7 +13,9 @@ from sensorgrid.settings import DEFAULTS, FillSettings
 from sensorgrid.sources.inputs import read_observed
 
 _HOURS = 24
-_MOST_ITERATIONS = 300
+_CENTRE = f"array({', '.join(f'avg(shape[{hour}])' for hour in range(_HOURS))})"
+_OPENING_STEPS = 50
+_MISPLACED_SHARE, _NEARER_BY = 0.01, 1e-7
 _SEEDS = range(10)
 
 
@@ -26,15 +28,35 @@ def daily_shapes(slots: DataFrame, zone: str) -> DataFrame:
     return whole_days.select("sensor", *named(shape="transform(medians, median -> median / level)"))
 
 
+def _distance(centre: str) -> str:
+    squares = f"zip_with(shape, {centre}, (a, b) -> (a - b) * (a - b))"
+    return f"sqrt(aggregate({squares}, 0D, (total, square) -> total + square))"
+
+
+def _settle(members: DataFrame, clusters: int) -> DataFrame | None:
+    """Moves sensors to their nearest centre until at most one in a hundred would; None if a cluster runs empty."""
+    while True:
+        centres = members.groupBy("cluster").agg(*named(centre=_CENTRE)).orderBy("cluster").collect()
+        if len(centres) < clusters:
+            return None
+        literals = (f"array({', '.join(f'{value!r}D' for value in row.centre)})" for row in centres)
+        measured = members.select("*", *named(distances=f"array({', '.join(map(_distance, literals))})"))
+        misplaced = f"avg(int(distances[cluster] > array_min(distances) + {_NEARER_BY}D))"
+        if measured.selectExpr(misplaced).first()[0] <= _MISPLACED_SHARE:
+            return members
+        nearest = "int(array_position(distances, array_min(distances))) - 1"
+        members = materialize(measured.select("sensor", "shape", *named(cluster=nearest)), "members")
+
+
 def _assign(shapes: DataFrame, clusters: int) -> DataFrame:
-    """Adds ``cluster``. K-means runs until nothing moves, and starts again if it leaves a cluster empty."""
+    """Adds ``cluster``. K-means gives the start, and starts again if a cluster ends up empty."""
     if shapes.select("shape").distinct().count() <= clusters:
         return shapes.selectExpr("*", "shape AS cluster")
     points = shapes.withColumn("features", array_to_vector(shapes["shape"]))
     for seed in _SEEDS:
-        model = KMeans(predictionCol="cluster", k=clusters, maxIter=_MOST_ITERATIONS, tol=0.0, seed=seed).fit(points)
-        if sum(size > 0 for size in model.summary.clusterSizes) == clusters:
-            return model.transform(points)
+        model = KMeans(predictionCol="cluster", k=clusters, maxIter=_OPENING_STEPS, tol=0.0, seed=seed).fit(points)
+        if (members := _settle(model.transform(points), clusters)) is not None:
+            return members
     raise RuntimeError(f"the shapes are too alike to form {clusters} clusters")
 
 
@@ -49,14 +71,12 @@ def daily_shape_clusters(
 ) -> DataFrame:
     """Clusters sensors by their daily curve, to find sites that behave alike across cities.
 
+    At least 99 % of the sensors have no nearer centre than their own.
     A cluster is named after its lowest sensor. The centres are stored in ``<output>/centres``.
     """
     shapes = daily_shapes(read_observed(spark, tables, metric, settings), settings.zone)
     members = _assign(materialize(shapes, "shapes"), clusters)
-    centre = f"array({', '.join(f'avg(shape[{hour}])' for hour in range(_HOURS))})"
-    centres = members.groupBy("cluster").agg(*named(cluster_id="min(sensor)", sensors="count(*)", centre=centre))
+    centres = members.groupBy("cluster").agg(*named(cluster_id="min(sensor)", sensors="count(*)", centre=_CENTRE))
     centres = materialize(centres, "centres")
     store(centres.drop("cluster"), f"{output_folder(spark, output)}/centres")
-    squares = "zip_with(shape, centre, (a, b) -> (a - b) * (a - b))"
-    distance = f"sqrt(aggregate({squares}, 0D, (total, square) -> total + square))"
-    return members.join(centres, "cluster").select("sensor", "shape", "cluster_id", *named(distance=distance))
+    return members.join(centres, "cluster").select("sensor", "shape", "cluster_id", *named(distance=_distance("centre")))
