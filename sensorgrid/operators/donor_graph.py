@@ -36,19 +36,21 @@ def cascade_fills(cells: DataFrame, first_fills: DataFrame, donors: DataFrame) -
 
     Returns every one of ``cells`` with its ``fill_value`` and the pass that set it, ``fill_round``.
     A cell that is still null had no donor with a value before, so only the newest fills can reach it.
+    Only the cells that share a city, metric and slot with one of those are joined to their donors.
     """
-    cell = ["sensor", "metric", "slot"]
+    cell, moment = ["sensor", "metric", "slot"], ["city", "metric", "slot"]
     settled = []
-    state = cells.select(*cell).join(first_fills.select(*cell, "fill_value"), cell, "left")
+    state = cells.select("city", *cell).join(first_fills.select(*cell, "fill_value"), cell, "left")
     for number in count(1):
         state = materialize(state, "cascade")
-        newest, still_null = state.where("fill_value IS NOT NULL"), state.where("fill_value IS NULL").select(*cell)
+        newest, still_null = state.where("fill_value IS NOT NULL"), state.where("fill_value IS NULL").drop("fill_value")
         if newest.isEmpty():
             break
         settled.append(newest.select("*", *named(fill_round=str(number))))
         reached = (
-            still_null.join(donors, ["sensor", "metric"])
-            .join(newest.withColumnRenamed("sensor", "donor"), ["donor", "metric", "slot"])
+            still_null.join(newest.select(*moment).distinct(), moment, "left_semi")
+            .join(donors.select("sensor", "metric", "donor", "r"), ["sensor", "metric"])
+            .join(newest.selectExpr("sensor AS donor", "metric", "slot", "fill_value"), ["donor", "metric", "slot"])
             .groupBy(*cell)
             .agg(*named(weighted_sum="sum(r * fill_value)", weight_sum="sum(r)"))
         )
