@@ -8,7 +8,7 @@ import inspect
 import logging
 import types
 import typing
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime, timezone
 
 from sensorgrid.catalog import all_jobs
@@ -24,16 +24,23 @@ def moment(text: str) -> datetime:
     return parsed if parsed.tzinfo else parsed.replace(tzinfo=timezone.utc)
 
 
-def spark_setting(text: str) -> tuple[str, str]:
+def assignment(text: str) -> tuple[str, str]:
     name, value = text.split("=", 1)
     return name, value
 
 
+class _AsMapping(argparse.Action):
+    def __call__(self, parser, namespace, values, option_string=None) -> None:
+        setattr(namespace, self.dest, dict(values))
+
+
 def _add_option(parser, name: str, kind, default) -> None:
     if isinstance(kind, types.UnionType):
         kind = typing.get_args(kind)[0]
     if kind is bool:
         form = {"action": argparse.BooleanOptionalAction}
+    elif typing.get_origin(kind) is Mapping:
+        form = {"type": assignment, "nargs": "+", "action": _AsMapping, "metavar": "KEY=VALUE"}
     elif typing.get_origin(kind):
         form = {"type": typing.get_args(kind)[0], "nargs": "+"}
     else:
@@ -55,7 +62,7 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=about.splitlines()[0].replace("%", "%%"), description=about)
         command.add_argument("tables", help="the folder of input tables")
         command.add_argument("--result", help="a new folder for the returned rows; without it the first ones are shown")
-        command.add_argument("--conf", type=spark_setting, action="append", metavar="KEY=VALUE", help="a Spark setting")
+        command.add_argument("--conf", type=assignment, action="append", metavar="KEY=VALUE", help="a Spark setting")
         for option in _options(function):
             if not dataclasses.is_dataclass(option.default):
                 _add_option(command, option.name, typing.get_type_hints(function)[option.name], option.default)

@@ -15,9 +15,9 @@ from sensorgrid.functions.sql import columns, named
 from sensorgrid.functions.times import HOUR_SECONDS, bucket
 from sensorgrid.models.common import clamp, from_scale, scored, to_scale
 from sensorgrid.operators.networks import sensor_cities
-from sensorgrid.operators.ordered import each_between
+from sensorgrid.operators.grid import each_slot
 from sensorgrid.operators.shape import slot_start
-from sensorgrid.runtime import materialize, spread
+from sensorgrid.runtime import materialize
 from sensorgrid.settings import DEFAULTS, FillSettings
 from sensorgrid.sources.inputs import read_observed
 from sensorgrid.sources.tables import read_table
@@ -101,7 +101,7 @@ def low_rank_fill(
     )
     loadings, patterns, product = fit_patterns(cells, sensors, rank, sweeps)
     wanted = (
-        each_between(spread(sensors).join(loadings, "sensor"), "first_slot", "last_slot", "slot", settings.block_slots)
+        each_slot(sensors.join(loadings, "sensor"), "first_slot", "last_slot", settings)
         .join(slots.drop("city"), ["sensor", "slot"], "left")
         .where("hidden IS NOT FALSE")
     )

@@ -23,14 +23,15 @@ def stored_grid(
 
     With a registry, it also has each sensor's network and is ready for donor work.
     """
-    networked = slots if registry is None else with_network(slots, registry, settings)
+    networked = slots if registry is None else with_network(slots.drop("city"), registry, settings)
     grid = interpolate(networked, settings).select("*", *named(has_hole=has_hole(settings, fill_unmeasured)))
     return materialize(grid, "grid")
 
 
 def fill_holes_from_donors(grid: DataFrame, settings: FillSettings, donors: DataFrame | None = None) -> DataFrame:
     """Tier 2 on a stored grid: its rows with a hole, with their donor fills, stored in turn."""
-    fills = donor_fills(Tiles(grid, settings), eligible_gaps(grid, settings), settings, donors)
+    gaps = eligible_gaps(grid, settings, include_unmeasured=donors is not None)
+    fills = donor_fills(Tiles(grid, settings), gaps, settings, donors)
     return materialize(merge_fills(grid.where("has_hole"), fills, settings), "donor-filled")
 
 
@@ -59,10 +60,11 @@ def fill_slots(
     """
     use_donors = registry is not None and (donors is not None or settings.donors_possible)
     if not use_donors and medians is None:
-        placed = slots if registry is None else slots.join(sensor_cities(registry), "sensor", "left")
+        is_placed = registry is None or "city" in slots.columns
+        placed = slots if is_placed else slots.join(sensor_cities(registry), "sensor", "left")
         return mark_outages(fill_from_own_medians(interpolate(placed, settings), settings), settings)
-    # Medians from elsewhere can fill even a metric that has no value in this grid.
-    grid = stored_grid(slots, registry, settings, fill_unmeasured=medians is not None)
+    # What was learned elsewhere can fill even a metric that has no value in this grid.
+    grid = stored_grid(slots, registry, settings, fill_unmeasured=donors is not None or medians is not None)
     holed = fill_holes_from_donors(grid, settings, donors) if use_donors else grid.where("has_hole")
     if medians is None:
         medians = hourly_medians(with_holes_replaced(grid, holed), settings, needed_by=holed)

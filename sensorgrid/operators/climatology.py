@@ -26,6 +26,11 @@ def _wants_median(metric: str, settings: FillSettings) -> str:
     return medians_may_fill(gap_length(metric), settings)
 
 
+def wanting_medians(grid: DataFrame, settings: FillSettings) -> DataFrame:
+    """The rows that have a gap which medians may fill."""
+    return grid.where(any_of(_wants_median(metric, settings) for metric in settings.metrics))
+
+
 def hourly_medians(grid: DataFrame, settings: FillSettings, needed_by: DataFrame | None = None) -> DataFrame:
     """Per sensor and ``week_hour``: each metric's ``_median`` and the number of ``_slots`` behind it.
 
@@ -34,7 +39,7 @@ def hourly_medians(grid: DataFrame, settings: FillSettings, needed_by: DataFrame
     key = [*settings.series_key, "week_hour"]
     values = with_week_hour(grid.where(has_value(settings)), settings)
     if needed_by is not None:
-        wanting = needed_by.where(any_of(_wants_median(metric, settings) for metric in settings.metrics))
+        wanting = wanting_medians(needed_by, settings)
         values = values.join(with_week_hour(wanting, settings).select(*key).distinct(), key)
     # For groups this small, a sorted list is three times as fast as the ``median`` aggregate.
     lists = values.groupBy(*key).agg(

@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame
 from sensorgrid.functions.numbers import round_half_even
 from sensorgrid.functions.sql import columns, named
 from sensorgrid.operators.gaps import donors_may_fill, list_gaps
-from sensorgrid.operators.networks import time_axis, with_axis_run
-from sensorgrid.operators.ordered import each_between
+from sensorgrid.operators.grid import each_slot
+from sensorgrid.operators.networks import time_axis, with_axis_run, with_whole_axis
 from sensorgrid.operators.provenance import RAW, SPATIAL, gap_state, state_columns
 from sensorgrid.operators.shape import of_metric
 from sensorgrid.operators.tiles import Tiles, merge_sums
@@ -33,7 +33,11 @@ def with_correlation(moments: DataFrame, settings: FillSettings, flat_within: fl
 
 def correlations(tiles: Tiles, settings: FillSettings) -> DataFrame:
     """Per metric and ordered pair of one city's sensors that share a slot: their moments and ``r``."""
-    pairs = with_correlation(tiles.moments(), settings)
+    return both_ways(with_correlation(tiles.moments(), settings), settings)
+
+
+def both_ways(pairs: DataFrame, settings: FillSettings) -> DataFrame:
+    """Each pair with its ``r`` twice, so that each of its sensors is the other's ``donor``."""
 
     def seen_from(own: str, other: str) -> str:
         return f"{own}, {other}, {own}_mean, {other}_mean, {own}_squares, {other}_squares"
@@ -62,14 +66,20 @@ def find_donors(tiles: Tiles, settings: FillSettings) -> DataFrame:
     return select_donors(correlations(tiles, settings), settings)
 
 
-def eligible_gaps(grid: DataFrame, settings: FillSettings) -> DataFrame:
+def eligible_gaps(grid: DataFrame, settings: FillSettings, include_unmeasured: bool = False) -> DataFrame:
     """The gaps whose length on the city's time axis is one for donors.
 
-    A city-wide blackout adds nothing to a gap, while axis slots beyond the sensor's own span do.
+    A city-wide blackout adds nothing to a gap, while axis slots beyond the sensor's own span do. A channel
+    without any value is one gap as long as the axis. It is left out unless asked for, since it can only
+    have donors that were learned elsewhere.
     """
     gaps = list_gaps(grid.where("has_hole AND city IS NOT NULL"), settings, keep=["city", "panels", "first_slot"])
-    measured = with_axis_run(gaps, time_axis(grid, settings), settings)
-    return measured.where(donors_may_fill("run_slots", settings)).drop("known_before", "known_after", "run_slots")
+    axis = time_axis(grid, settings)
+    runs = with_axis_run(gaps, axis, settings)
+    if include_unmeasured:
+        unmeasured = gaps.where("known_before IS NULL AND known_after IS NULL")
+        runs = runs.unionByName(with_whole_axis(unmeasured, axis, settings))
+    return runs.where(donors_may_fill("run_slots", settings)).drop("known_before", "known_after", "run_slots")
 
 
 def donor_fills(
@@ -124,7 +134,7 @@ def _cut_gaps(fills: DataFrame, settings: FillSettings) -> DataFrame:
         .where("piece_first <= piece_last")
         .select("*", *named(new_state=f"IF(fill_value IS NULL, {gap_state('piece_first', 'piece_last')}, {SPATIAL})"))
     )
-    return each_between(pieces, "piece_first", "piece_last", "slot", settings.block_slots)
+    return each_slot(pieces, "piece_first", "piece_last", settings)
 
 
 def merge_fills(grid: DataFrame, fills: DataFrame, settings: FillSettings) -> DataFrame:

@@ -15,6 +15,7 @@ Because every null cell knows its run, no later tier has to sort a series again.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -22,7 +23,16 @@ from pyspark.sql import DataFrame
 from sensorgrid.functions.numbers import finite, round_half_even
 from sensorgrid.functions.sql import columns, first_known, named
 from sensorgrid.functions.times import bucket, instant
-from sensorgrid.operators.ordered import Look, along, closing, each_between, following, opening, previous
+from sensorgrid.operators.ordered import (
+    Look,
+    along,
+    closing,
+    each_between,
+    each_between_in_strides,
+    following,
+    opening,
+    previous,
+)
 from sensorgrid.operators.provenance import INTERPOLATED, RAW, gap_state
 from sensorgrid.settings import DEFAULTS, FillSettings
 
@@ -67,10 +77,11 @@ def with_measured_span(readings: DataFrame, settings: FillSettings = DEFAULTS) -
     return settings.but(scope_minutes=(seconds or 0) // 60 + 1)
 
 
-def slot_totals(readings: DataFrame, settings: FillSettings = DEFAULTS) -> DataFrame:
+def slot_totals(readings: DataFrame, settings: FillSettings = DEFAULTS, keep: Sequence[str] = ()) -> DataFrame:
     """Per sensor and occupied slot: sums, counts and each metadata column's earliest value.
 
-    Totals of two sets of readings can be added up with :func:`add_totals`.
+    Totals of two sets of readings can be added up with :func:`add_totals`. ``keep`` are columns
+    that never change within a series.
     """
     totals = {"reading_count": "count(*)"}
     for name in settings.metadata:
@@ -79,7 +90,7 @@ def slot_totals(readings: DataFrame, settings: FillSettings = DEFAULTS) -> DataF
     for metric in settings.metrics:
         totals |= {f"{metric}_sum": f"sum({metric})", f"{metric}_count": f"count({metric})"}
     # Metadata makes this a sorting aggregate, which is quickest with the most varied key first.
-    return usable(readings, settings).groupBy("slot", *settings.series_key).agg(*named(totals))
+    return usable(readings, settings).groupBy("slot", *settings.series_key, *keep).agg(*named(totals))
 
 
 def add_totals(totals: DataFrame, settings: FillSettings, **more: str) -> DataFrame:
@@ -90,10 +101,11 @@ def add_totals(totals: DataFrame, settings: FillSettings, **more: str) -> DataFr
     return totals.groupBy(*settings.series_key, "slot").agg(*named(merged, **more))
 
 
-def means_of(totals: DataFrame, settings: FillSettings) -> DataFrame:
+def means_of(totals: DataFrame, settings: FillSettings, keep: Sequence[str] = ()) -> DataFrame:
     """Turns slot totals into slot means."""
     return totals.select(
         *settings.series_key,
+        *keep,
         "slot",
         "reading_count",
         *named({name: f"{name}_first.value" for name in settings.metadata}),
@@ -101,9 +113,9 @@ def means_of(totals: DataFrame, settings: FillSettings) -> DataFrame:
     )
 
 
-def slot_means(readings: DataFrame, settings: FillSettings = DEFAULTS) -> DataFrame:
+def slot_means(readings: DataFrame, settings: FillSettings = DEFAULTS, keep: Sequence[str] = ()) -> DataFrame:
     """Per sensor and occupied slot: the unrounded mean of each metric and the earliest metadata."""
-    return means_of(slot_totals(readings, settings), settings)
+    return means_of(slot_totals(readings, settings, keep), settings, keep)
 
 
 def slot_block(settings: FillSettings, slot: str = "slot") -> str | None:
@@ -156,9 +168,15 @@ def _stretches(slots: DataFrame, settings: FillSettings, **looks: Look) -> DataF
     return linked.withColumns(columns(metadata | bounds)).drop("slot", "next_slot", *carried)
 
 
+def each_slot(spans: DataFrame, first: str, last: str, settings: FillSettings) -> DataFrame:
+    """Repeats a sensor's rows for every ``slot`` from ``first`` to ``last``. Long spans are dealt out in blocks."""
+    if slot_block(settings) is None:
+        return each_between(spans, first, last, "slot")
+    return each_between_in_strides(spans, first, last, "slot", settings.block_slots, settings.series_key)
+
+
 def _every_slot(stretches: DataFrame, settings: FillSettings) -> DataFrame:
-    stride = settings.block_slots if slot_block(settings) else None
-    return each_between(stretches, "stretch_first", "stretch_last", "slot", stride)
+    return each_slot(stretches, "stretch_first", "stretch_last", settings)
 
 
 def densify(slots: DataFrame, settings: FillSettings = DEFAULTS) -> DataFrame:
@@ -168,11 +186,12 @@ def densify(slots: DataFrame, settings: FillSettings = DEFAULTS) -> DataFrame:
     return dense.withColumns(columns(own_values)).drop("stretch_first", "stretch_last")
 
 
-def interpolate(slots: DataFrame, settings: FillSettings = DEFAULTS) -> DataFrame:
+def interpolate(slots: DataFrame, settings: FillSettings = DEFAULTS, from_slot: str | None = None) -> DataFrame:
     """Tier 1: slot means to a working grid, with cells near a known value filled on a straight line.
 
     A cell with a known value on one side only takes that value. All cells are rounded to
     2 decimals. Other columns of ``slots`` pass on to the empty slots that follow them.
+    ``from_slot`` may name one of them: earlier slots then shape the lines, but get no rows.
     """
     looks = _neighbour_looks(settings, inclusive=True)
     lines, on_line, cells = {}, {}, {}
@@ -188,6 +207,9 @@ def interpolate(slots: DataFrame, settings: FillSettings = DEFAULTS) -> DataFram
     passed = [name for name in slots.columns if name not in ("slot", "reading_count", *settings.metrics)]
     passed += ["first_slot", "last_slot"]
     stretches = _stretches(_with_known_slots(slots, settings), settings, **looks)
+    if from_slot is not None:
+        stretches = stretches.where(f"stretch_last >= {from_slot}")
+        stretches = stretches.withColumns(columns(stretch_first=f"greatest(stretch_first, {from_slot})"))
     dense = _every_slot(stretches.select(*passed, "stretch_first", "stretch_last", *named(lines)), settings)
     return dense.select("*", *named(on_line)).select(*passed, "slot", *named(cells))
 

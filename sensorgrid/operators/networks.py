@@ -64,7 +64,7 @@ def time_axis(grid: DataFrame, settings: FillSettings) -> DataFrame:
 def with_axis_run(gaps: DataFrame, axis: DataFrame, settings: FillSettings) -> DataFrame:
     """Adds ``run_slots``: the axis slots between a gap's ``known_before`` and ``known_after`` slots.
 
-    Where one of the two is null, the run goes on to that end of the axis.
+    Where one of the two is null, the run goes on to that end of the axis. Gaps that have neither are left out.
     """
     key = [*settings.network_key, "metric", "word"]
     located = gaps
@@ -79,6 +79,12 @@ def with_axis_run(gaps: DataFrame, axis: DataFrame, settings: FillSettings) -> D
     return located.select(*gaps.columns, *named(run_slots=run))
 
 
+def with_whole_axis(gaps: DataFrame, axis: DataFrame, settings: FillSettings) -> DataFrame:
+    """Like :func:`with_axis_run`, for gaps that have no known slot on either side."""
+    key = [*settings.network_key, "metric"]
+    return gaps.join(axis.where("slots_before = 0").selectExpr(*key, "axis_slots AS run_slots"), key)
+
+
 def axis_slots_between(spans: DataFrame, first: str, last: str, axis: DataFrame, settings: FillSettings) -> DataFrame:
     """Repeats each row for every ``slot`` of its network's axis from ``first`` to ``last``."""
     words = each_between(spans, _word(first), _word(last), "word").join(axis, [*settings.network_key, "metric", "word"])

@@ -134,12 +134,17 @@ def in_ranges(rows: DataFrame, *order: str) -> DataFrame:
     return rows.repartitionByRange(*order).withColumn("range_no", F.spark_partition_id())
 
 
-def each_between(rows: DataFrame, first: str, last: str, name: str, stride: int | None = None) -> DataFrame:
-    """Repeats each row for every integer from ``first`` to ``last``, which must not be lower.
+def each_between(rows: DataFrame, first: str, last: str, name: str) -> DataFrame:
+    """Repeats each row for every integer from ``first`` to ``last``, which must not be lower."""
+    return rows.selectExpr("*", f"explode(sequence({first}, {last}, 1L)) AS {name}")
 
-    With a ``stride`` the range is expanded in two steps, so that it never becomes one huge array.
-    """
-    if stride is None:
-        return rows.selectExpr("*", f"explode(sequence({first}, {last}, 1L)) AS {name}")
+
+def each_between_in_strides(
+    rows: DataFrame, first: str, last: str, name: str, stride: int, keys: Sequence[str]
+) -> DataFrame:
+    """Like :func:`each_between` for ranges of any length: a key's ranges are dealt to tasks one ``stride`` at a time."""
     strides = rows.selectExpr("*", f"explode(sequence({first}, {last}, {stride}L)) AS _stride")
-    return each_between(strides, "_stride", f"least(_stride + {stride - 1}, {last})", name).drop("_stride")
+    # With a number of tasks given, Spark does not merge them for the few bytes that they read.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = strides.repartition(tasks, *keys, F.expr(f"_stride div {stride}"))
+    return each_between(dealt, "_stride", f"least(_stride + {stride - 1}, {last})", name).drop("_stride")

@@ -159,3 +159,26 @@ def merge_sums(sums: DataFrame) -> DataFrame:
     """Adds up the panels of :meth:`Tiles.donor_sums`: one row per span and slot."""
     cell = [name for name in sums.columns if name not in _SUMS]
     return sums.groupBy(*cell).agg(*named({name: total for name, total in _SUMS.items() if name in sums.columns}))
+
+
+def running_moments(moments: DataFrame) -> DataFrame:
+    """Turns each pair's moments per ``period`` into those of all its periods up to that one."""
+    pair = [name for name in moments.columns if name not in ("period", *tile_math.MOMENTS)]
+    so_far = f"OVER (PARTITION BY {', '.join(pair)} ORDER BY period ROWS UNBOUNDED PRECEDING)"
+    slots = f"sum(shared_slots) {so_far}"
+
+    def centred(own: str, a: str, b: str) -> str:
+        overall = f"sum(shared_slots * {a}_shift) {so_far} * sum(shared_slots * {b}_shift) {so_far} / {slots}"
+        return f"sum({own} + shared_slots * {a}_shift * {b}_shift) {so_far} - {overall}"
+
+    # Measured from the first period's means, the sums stay small enough not to cancel.
+    shifts = {f"{side}_shift": f"{side}_mean - first({side}_mean) {so_far}" for side in ("sensor", "donor")}
+    running = {"shared_slots": slots, "products": centred("products", "sensor", "donor")}
+    for side in ("sensor", "donor"):
+        running |= {
+            f"{side}_mean": f"sum(shared_slots * {side}_mean) {so_far} / {slots}",
+            f"{side}_squares": f"greatest({centred(f'{side}_squares', side, side)}, 0)",
+            f"{side}_low": f"min({side}_low) {so_far}",
+            f"{side}_high": f"max({side}_high) {so_far}",
+        }
+    return moments.select("*", *named(shifts)).select(*pair, "period", *named(running))

@@ -15,20 +15,24 @@ from sensorgrid.functions.sql import computed_once, count_true, named
 from sensorgrid.functions.times import HOUR_SECONDS, WEEK_SECONDS, bucket, micros_between
 from sensorgrid.operators.chain import fill_gaps
 from sensorgrid.operators.grid import HAS_KEY, in_time_range
-from sensorgrid.operators.merge import SLOT_KEY, best_row, newest_rows
+from sensorgrid.operators.merge import SLOT_KEY, newest_rows
 from sensorgrid.operators.networks import sensor_cities
-from sensorgrid.operators.ordered import along, each_between, following
-from sensorgrid.operators.realign import recover_lines
+from sensorgrid.operators.ordered import along, each_between_in_strides, following
 from sensorgrid.operators.shape import grid_types
 from sensorgrid.plans.filling import fill_readings
-from sensorgrid.runtime import exists, materialize, output_folder, read_stored, run_together, store
+from sensorgrid.runtime import materialize, output_folder, read_stored, run_together
 from sensorgrid.settings import CORE, DEFAULTS, WINDOWS, FillSettings, IngestWindows, profile_named
 from sensorgrid.sinks import csv_files
-from sensorgrid.sinks.archive import SENSOR_MONTH, MergedArchive, append_by_month, archive_table, with_month
-from sensorgrid.sinks.reports import count_by, report
+from sensorgrid.sinks.archive import (
+    SENSOR_MONTH,
+    MergedArchive,
+    append_by_month,
+    archive_table,
+    seed_by_month,
+    with_month,
+)
 from sensorgrid.sources.inputs import readings_and_registry
-from sensorgrid.sources.monthly_files import monthly_lines
-from sensorgrid.sources.tables import read_bodies, read_table
+from sensorgrid.sources.tables import read_table
 
 
 def _merge_new_rows(
@@ -138,7 +142,7 @@ def write_sensor_months(
     else:
         folder, settings = f"{folder}/{profile}", settings.but(metrics=profile_named(profile).metrics)
         rows = archive_table(spark, f"{folder}/archive", settings).read()
-    csv_files.write_monthly_files(rows, f"{folder}/monthly", settings)
+    csv_files.write_monthly_files(csv_files.with_monthly_path(rows, settings.zone), f"{folder}/monthly", settings)
     return _describe_files(spark, f"{folder}/monthly", settings)
 
 
@@ -147,7 +151,7 @@ def append_sensor_months(
 ) -> DataFrame:
     """Appends the filled readings to an append-only archive and counts each sensor month before and after.
 
-    The archive is ``<output>/appended``; a new one starts with the rows of ``slot_archive``.
+    The archive is ``<output>/appended``; a new one starts with the rows of ``slot_archive``, also after a stop.
     Appending is cheap because it merges nothing, so running it twice adds the rows twice.
     """
     path = f"{output_folder(spark, output)}/appended"
@@ -157,11 +161,9 @@ def append_sensor_months(
         return with_month(rows, settings.zone).groupBy(*SENSOR_MONTH).agg(*named({name: "count(*)"}))
 
     def count_old_rows() -> DataFrame:
-        if exists(spark, path):
+        old = read_table(spark, tables, "slot_archive")
+        if not seed_by_month(old, path, list(types), settings.zone):
             old = read_stored(spark, path, types)
-        else:
-            old = read_table(spark, tables, "slot_archive")
-            append_by_month(old, path, list(types), settings.zone, row_id="line_id")
         return materialize(count_by_month(old, "rows_before"), "counts")
 
     before, filled = run_together(spark, count_old_rows, lambda: fill_readings(spark, tables, settings=settings))
@@ -215,9 +217,8 @@ def archive_holes(spark: SparkSession, tables: str, *, settings: FillSettings =
         .select("sensor", *named(hole_start=f"timestamp_micros(unix_micros(ts) + {step})"), "hole_end")
     )
     # Cut into hours, the range join becomes an equi-join that spreads even one sensor's readings.
-    hours = each_between(
-        holes, bucket("hole_start", HOUR_SECONDS), bucket("hole_end", HOUR_SECONDS), "hour", settings.block_slots
-    )
+    first, last = (bucket(end, HOUR_SECONDS) for end in ("hole_start", "hole_end"))
+    hours = each_between_in_strides(holes, first, last, "hour", settings.block_slots, ["sensor"])
     readings = read_table(spark, tables, "readings").select("sensor", "ts", *named(hour=bucket("ts", HOUR_SECONDS)))
     hole = ["sensor", "hole_start", "hole_end"]
     inside = materialize(hours, "holes")
@@ -230,39 +231,3 @@ def archive_holes(spark: SparkSession, tables: str, *, settings: FillSettings =
     )
     missing = f"({micros_between('hole_start', 'hole_end')} + {step} - 1) div {step}"
     return counted.select(*hole, *named(missing_slots=missing), "reading_count")
-
-
-def load_archive_files(
-    spark: SparkSession, tables: str, output: str | None = None, *, settings: FillSettings = DEFAULTS
-) -> DataFrame:
-    """Loads old monthly CSV files into the typed table ``loaded``. Misaligned and torn lines go to ``quarantine``."""
-    folder = output_folder(spark, output)
-    lines = materialize(monthly_lines(read_bodies(spark, tables, "archive_files"), settings.metrics), "lines")
-    sound = lines.where("is_sound").drop("line", "is_sound")
-    # The quarantine comes first: it refuses a folder that has been loaded into before.
-    store(lines.where("NOT is_sound").select("file_path", "line_no", "line"), f"{folder}/quarantine")
-    append_by_month(sound, f"{folder}/loaded", sound.columns, settings.zone, row_id="file_path, line_no")
-    return sound
-
-
-def realign_archive_files(
-    spark: SparkSession, tables: str, output: str | None = None, *, windows: IngestWindows = WINDOWS
-) -> DataFrame:
-    """Recovers the lines of old monthly files that loading sets aside, and says what was done to each.
-
-    Sound and recovered lines together are stored as a duplicate-free archive.
-    """
-    folder = output_folder(spark, output)
-    lines = materialize(monthly_lines(read_bodies(spark, tables, "archive_files")), "lines")
-    repairs = materialize(recover_lines(lines, windows), "repairs")
-    kept = ["file_path", "line_no", "piece_no", *grid_types(DEFAULTS.metrics)]
-    usable = (
-        lines.where("is_sound")
-        .selectExpr("*", "1 AS piece_no")
-        .select(*kept)
-        .unionByName(repairs.where("repair != 'lost'").select(*kept))
-    )
-    newest = best_row(usable, SLOT_KEY, highest="struct(file_path, line_no, piece_no)")
-    archive_table(spark, f"{folder}/archive").upsert(newest)
-    report(spark, folder, "realign_archive_files", pieces=count_by(repairs, "repair"))
-    return repairs

@@ -15,19 +15,19 @@ from sensorgrid.sources.tables import read_table
 
 # The statuses with which the receiving service accepts a file.
 ACCEPTED_STATUSES = (200, 201)
+FILE = ["city", "file_name"]
 
-_FILE = ["city", "file_name"]
 _QUEUE = ["city", "profile"]
 
 
 def _batch_files(manifest: DataFrame) -> DataFrame:
     from_name = named(profile=batch_profile("file_name"), batch_number=batch_number("file_name"))
-    return manifest.select(*_FILE, *from_name).where("profile IS NOT NULL")
+    return manifest.select(*FILE, *from_name).where("profile IS NOT NULL")
 
 
 def undelivered(manifest: DataFrame, ledger: DataFrame) -> DataFrame:
     """The batch files that their city's ledger lacks. ``batch_number`` is null where the name has none."""
-    return _batch_files(manifest).join(ledger.select("city", *named(file_name=stripped("entry"))), _FILE, "left_anti")
+    return _batch_files(manifest).join(ledger.select("city", *named(file_name=stripped("entry"))), FILE, "left_anti")
 
 
 def offer(files: DataFrame, replies: DataFrame) -> DataFrame:
@@ -36,8 +36,8 @@ def offer(files: DataFrame, replies: DataFrame) -> DataFrame:
     In a profile that delivers in order, the first failure holds back every later file. That file
     is a minimum over the queue, so no queue has to be walked.
     """
-    latest = replies.groupBy(*_FILE).agg(*named(status="max_by(http_status, struct(replied_at, reply_id))"))
-    answered = files.join(latest, _FILE, "left").selectExpr("*", f"(status IN {ACCEPTED_STATUSES}) IS TRUE AS accepted")
+    latest = replies.groupBy(*FILE).agg(*named(status="max_by(http_status, struct(replied_at, reply_id))"))
+    answered = files.join(latest, FILE, "left").selectExpr("*", f"(status IN {ACCEPTED_STATUSES}) IS TRUE AS accepted")
     in_order = text_array(profile.name for profile in PROFILES if profile.delivers_in_order)
     stops = (
         answered.where(f"NOT accepted AND array_contains({in_order}, profile)")
@@ -50,36 +50,44 @@ def offer(files: DataFrame, replies: DataFrame) -> DataFrame:
     ))
 
 
-def pending_batches(spark: SparkSession, tables: str) -> DataFrame:
-    """The batch files that each city has not delivered yet, with their place in the sending order (by name)."""
-    files = undelivered(read_table(spark, tables, "batch_manifest"), read_table(spark, tables, "delivery_ledger"))
-    ranged = in_ranges(files.where("batch_number IS NOT NULL"), *_QUEUE, "file_name")
-    queued = numbered(ranged, _QUEUE, "file_name", "range_no", "place")
+def with_queue_position(files: DataFrame) -> DataFrame:
+    """Adds each file's place in the sending order of its city and profile, which is by name."""
+    queued = numbered(in_ranges(files, *_QUEUE, "file_name"), _QUEUE, "file_name", "range_no", "place")
     return queued.select(*files.columns, *named(queue_position="int(place)"))
 
 
-def deliver_batches(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """One delivery session: the outcome of every pending file, going by ``upload_replies``.
-
-    ``<output>/delivery_ledger.parquet`` gets the old entries and the delivered names. The next
-    session into that folder goes on from it, so it offers only the failed and held files.
-    """
-    folder = output_folder(spark, output)
-    ledger = new_lines = read_table(spark, tables, "delivery_ledger")
+def delivery_session(manifest: DataFrame, ledger: DataFrame, replies: DataFrame, folder: str) -> DataFrame:
+    """Offers the files that neither ``ledger`` nor the one in the folder lists, and brings the latter up to date."""
+    spark, new_lines = manifest.sparkSession, ledger
     if exists(spark, f"{folder}/delivery_ledger.parquet"):
         kept = read_table(spark, folder, "delivery_ledger")
         new_lines = ledger.exceptAll(kept)
         ledger = ledger.unionByName(kept)
-    files = materialize(undelivered(read_table(spark, tables, "batch_manifest"), ledger), "undelivered")
-    replies = read_table(spark, tables, "upload_replies")
+    files = materialize(undelivered(manifest, ledger), "undelivered")
     outcomes = materialize(offer(files.where("batch_number IS NOT NULL"), replies), "outcomes")
     delivered = outcomes.where("outcome = 'delivered'").selectExpr("city", "file_name AS entry")
     new_lines.unionByName(delivered).write.mode("append").parquet(f"{folder}/delivery_ledger.parquet")
-    report_rows(files.where("batch_number IS NULL").select(*_FILE), folder, "files_without_number")
+    report_rows(files.where("batch_number IS NULL").select(*FILE), folder, "files_without_number")
     report(spark, folder, "deliver_batches", outcomes=count_by(outcomes, "outcome"))
     return outcomes
 
 
+def pending_batches(spark: SparkSession, tables: str) -> DataFrame:
+    """The batch files that each city has not delivered yet, with their place in the sending order (by name)."""
+    files = undelivered(read_table(spark, tables, "batch_manifest"), read_table(spark, tables, "delivery_ledger"))
+    return with_queue_position(files.where("batch_number IS NOT NULL"))
+
+
+def deliver_batches(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """One delivery session: the outcome of every pending file, going by ``upload_replies``.
+
+    ``<output>/delivery_ledger.parquet`` gets the old entries and the delivered names. The next
+    session into that folder goes on from it, so it offers only the failed and held files.
+    """
+    inputs = (read_table(spark, tables, name) for name in ("batch_manifest", "delivery_ledger", "upload_replies"))
+    return delivery_session(*inputs, output_folder(spark, output))
+
+
 def batch_sequence_audit(spark: SparkSession, tables: str) -> DataFrame:
     """Checks each city's batch files for reused numbers, windows written twice and skipped time."""
     start, end = batch_bounds("file_name")

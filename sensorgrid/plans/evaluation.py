@@ -101,7 +101,7 @@ def window_vs_backfill(
     whole, windowed = run_together(
         spark,
         lambda: publish_values(run.fill_history(readings), run.settings),
-        lambda: run.fill_windows(grid.slot_means(run.with_batch_number(readings), run.per_window())),
+        lambda: run.fill_windows(run.window_slots(readings)),
     )
     before = windowed.selectExpr(
         "sensor", "ts", "data_source AS label_before", *(f"{metric} AS {metric}_before" for metric in CORE.metrics)

@@ -9,14 +9,18 @@ from pyspark.sql import DataFrame, SparkSession
 from sensorgrid.functions.sql import named
 from sensorgrid.operators.grid import in_time_range, usable
 from sensorgrid.operators.networks import in_place
-from sensorgrid.runtime import materialize, output_folder, run_together, store
+from sensorgrid.runtime import materialize, output_folder, run_together
 from sensorgrid.settings import CORE_METRICS, DEFAULTS, WINDOWS, FillSettings, IngestWindows
+from sensorgrid.sinks.keyed_table import KeyedTable
 from sensorgrid.sinks.quarantine import set_payloads_aside
 from sensorgrid.sinks.reports import count_by, report, report_rows
 from sensorgrid.sources import devices, feeds, records, stations
 from sensorgrid.sources.inputs import read_payloads
+from sensorgrid.sources.payloads import without_good_bodies
 from sensorgrid.sources.tables import read_bodies, read_table
 
+_PAGES_PER_FILE = 4096
+
 
 def scan_record_pages(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """One typed row per record of the record feed. Pages that cannot be read are reported."""
@@ -42,17 +46,24 @@ def mean_within_record(spark: SparkSession, tables: str) -> DataFrame:
 def quarantine_records(
     spark: SparkSession, tables: str, output: str | None = None, *, windows: IngestWindows = WINDOWS
 ) -> DataFrame:
-    """Splits the record feed into ``accepted`` and ``rejected`` (by reason) tables, and returns the rejected."""
+    """Splits the record feed into ``accepted`` and ``rejected`` (by reason) tables, and returns the rejected.
+
+    A second run into the same folder replaces both, so a stopped one is simply repeated.
+    """
     folder = output_folder(spark, output)
     flat = records.with_metrics(records.scan_records(read_bodies(spark, tables, "record_pages")))
     registry = read_table(spark, tables, "sensor_registry")
     screened = materialize(records.screen_records(flat, registry, windows), "screened")
     rejected = screened.where("reason IS NOT NULL").select("page_id", "record_no", "id", "sensor", "ts_text", "reason")
     accepted = screened.where("reason IS NULL").select(*records.RECORD_COLUMNS, *CORE_METRICS)
+    key, pages = ("page_id", "record_no"), f"format_string('pages-%d', page_id div {_PAGES_PER_FILE})"
+    accepted_table = KeyedTable(spark, f"{folder}/accepted", dict(accepted.dtypes), key, {}, pages)
+    rejected_table = KeyedTable(spark, f"{folder}/rejected", dict(rejected.dtypes), key, {"reason": "reason"}, pages)
+    # Under a newer registry a record can change sides, so the files of an earlier run are all written anew.
     *_, counts = run_together(
         spark,
-        lambda: rejected.hint("rebalance", "reason").write.partitionBy("reason").parquet(f"{folder}/rejected"),
-        lambda: store(accepted, f"{folder}/accepted"),
+        lambda: rejected_table.replace(rejected, also_beside=rejected_table.read()),
+        lambda: accepted_table.replace(accepted, also_beside=accepted_table.read()),
         lambda: count_by(screened, "coalesce(reason, 'accepted')"),
     )
     report(spark, folder, "quarantine_records", records=counts)
@@ -83,7 +94,8 @@ def scan_station_csv(spark: SparkSession, tables: str, *, settings: FillSettings
 
 def isolate_bad_payloads(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """The status of every device and station payload. Failed and corrupt ones go to a quarantine."""
-    statuses = set_payloads_aside(feeds.payload_status(*read_payloads(spark, tables)), output_folder(spark, output))
+    statuses = materialize(without_good_bodies(feeds.payload_status(*read_payloads(spark, tables))), "statuses")
+    set_payloads_aside(statuses, output_folder(spark, output))
     return statuses.select("feed", "payload_id", "device_key", "status", "entry_count")
 
 

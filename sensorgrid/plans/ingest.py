@@ -1,13 +1,16 @@
-"""The main jobs: from stored payloads to gap-filled batch files and archives. A rerun leaves the same files."""
+"""The main jobs: from stored payloads to gap-filled batch files and archives. A rerun leaves the same files.
+
+A run for a time range or a place parses only the payloads that are new to its output folder, and those that hold
+its readings.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sensorgrid.operators.grid import slot_means
-from sensorgrid.operators.networks import in_place
 from sensorgrid.operators.provenance import count_outcomes, state_columns
 from sensorgrid.operators.shape import grid_types, publish
 from sensorgrid.plans.profile_run import ProfileRun
@@ -20,11 +23,10 @@ def _window_batches(
     run: ProfileRun, start: datetime | None, end: datetime | None, city: str | None = None, country: str | None = None
 ) -> DataFrame:
     # Half a window must never replace the file of a whole one, so the range grows to window borders.
-    intake = run.take_in(start and run.windows.floor(start), end and run.windows.ceil(end))
+    intake = run.take_in(start and run.windows.floor(start), end and run.windows.ceil(end), city, country)
 
     def fill_and_write() -> tuple[DataFrame, int]:
-        slots = slot_means(run.with_batch_number(in_place(intake.readings, city, country)), run.per_window())
-        rows = materialize(run.fill_windows(slots), "batches")
+        rows = materialize(run.fill_windows(run.window_slots(intake.readings)), "batches")
         return rows, run.write_windows(rows)
 
     (rows, files), screened = run_together(run.spark, fill_and_write, intake.set_aside)
@@ -35,12 +37,10 @@ def _window_batches(
 def _backfill(
     run: ProfileRun, start: datetime | None, end: datetime | None, city: str | None = None, country: str | None = None
 ) -> DataFrame:
-    intake, metrics = run.take_in(start, end), run.profile.metrics
+    intake, metrics = run.take_in(start, end, city, country), run.profile.metrics
 
     def fill() -> DataFrame:
-        # Record pages are stored as they are taken in; payloads are not.
-        readings = intake.readings if run.profile is CORE else materialize(intake.readings, "readings")
-        grid = run.fill_history(in_place(readings, city, country))
+        grid = run.fill_history(intake.readings)
         return materialize(publish(grid, run.settings, keep=["city", *state_columns(metrics)]), "history")
 
     rows, screened = run_together(run.spark, fill, intake.set_aside)
@@ -70,7 +70,8 @@ def core_window_batches(
     Every window that overlaps the time from ``start`` up to ``end`` is run whole. A record belongs
     to the window of its own time, whatever page held it.
     """
-    return _window_batches(ProfileRun(CORE, spark, tables, output, settings, windows), start, end, city, country)
+    run = ProfileRun(CORE, spark, tables, output, settings, windows, recurs=start is not None)
+    return _window_batches(run, start, end, city, country)
 
 
 def extended_window_batches(
@@ -80,11 +81,16 @@ def extended_window_batches(
     *,
     start: datetime | None = None,
     end: datetime | None = None,
+    aliases: Mapping[str, str] | None = None,
     settings: FillSettings = DEFAULTS,
     windows: IngestWindows = WINDOWS,
 ) -> DataFrame:
-    """Device and station payloads to gap-filled 16-metric batches: one CSV per city and window."""
-    return _window_batches(ProfileRun(EXTENDED, spark, tables, output, settings, windows), start, end)
+    """Device and station payloads to gap-filled 16-metric batches: one CSV per city and window.
+
+    ``aliases`` maps other spellings of station headers to the usual ones.
+    """
+    run = ProfileRun(EXTENDED, spark, tables, output, settings, windows, aliases, recurs=start is not None)
+    return _window_batches(run, start, end)
 
 
 def core_backfill(
@@ -113,8 +119,9 @@ def extended_backfill(
     *,
     start: datetime | None = None,
     end: datetime | None = None,
+    aliases: Mapping[str, str] | None = None,
     settings: FillSettings = DEFAULTS,
     windows: IngestWindows = WINDOWS,
 ) -> DataFrame:
     """Rebuilds the device and station archive from the whole history. The two feeds can be each other's donors."""
-    return _backfill(ProfileRun(EXTENDED, spark, tables, output, settings, windows), start, end)
+    return _backfill(ProfileRun(EXTENDED, spark, tables, output, settings, windows, aliases), start, end)

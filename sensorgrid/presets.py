@@ -6,6 +6,7 @@ They serve as worked examples and as fixed workloads for timing. For other times
 from __future__ import annotations
 
 from datetime import datetime, timezone
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,14 +16,25 @@ from sensorgrid.plans.archive import replay_range
 from sensorgrid.plans.feeds import extract_public_readings
 from sensorgrid.plans.filling import fill_from_history
 from sensorgrid.plans.fleet import silent_sensors
+from sensorgrid.plans.main_loop import ingest_and_deliver
+from sensorgrid.plans.monthly import describe_monthly_files, refresh_monthly_files
+from sensorgrid.plans.renamed_columns import recover_renamed_columns
+from sensorgrid.runtime import materialize, output_folder
+from sensorgrid.settings import PROFILES
+from sensorgrid.sinks.csv_files import restore_monthly_files
+from sensorgrid.sources.tables import read_table
 
 EXTRACT_START = datetime(2025, 7, 25, 4, tzinfo=timezone.utc)
 REPLAY_START = datetime(2025, 7, 31, 20, tzinfo=timezone.utc)
 HISTORY_END = datetime(2025, 8, 1, 1, tzinfo=timezone.utc)
+PASS_TIME = datetime(2025, 8, 1, 12, tzinfo=timezone.utc)
 TRAINING_END = datetime(2025, 8, 1, 21, tzinfo=timezone.utc)
 RANGE_END = datetime(2025, 8, 2, 2, tzinfo=timezone.utc)
 REPORT_TIME = datetime(2025, 8, 3, tzinfo=timezone.utc)
 
+# How one firmware spells two station headers.
+FIRMWARE_ALIASES = {"PM2.5": "PM2_5", "Timestamp": "TIMESTAMP"}
+
 
 def extract_late_july(spark: SparkSession, tables: str) -> DataFrame:
     """The public readings of the last week of July and the first day of August."""
@@ -52,3 +64,33 @@ def gap_model_for_august(spark: SparkSession, tables: str) -> DataFrame:
 def forecast_for_august(spark: SparkSession, tables: str) -> DataFrame:
     """The next-hour forecast, tested on the days from 2 August, local time."""
     return next_hour_forecast(spark, tables, split=TRAINING_END)
+
+
+def pass_on_first_of_august(spark: SparkSession, tables: str) -> DataFrame:
+    """One pass of the main loop at noon on 1 August."""
+    return ingest_and_deliver(spark, tables, until=PASS_TIME)
+
+
+def recover_firmware_headers(spark: SparkSession, tables: str) -> DataFrame:
+    """Rebuilds the station windows in which ``FIRMWARE_ALIASES`` occur."""
+    return recover_renamed_columns(spark, tables, aliases=FIRMWARE_ALIASES)
+
+
+def refresh_july_then_august(
+    spark: SparkSession, tables: str, output: str | None = None, split: datetime = HISTORY_END
+) -> DataFrame:
+    """Takes over the files of ``archive_files``, and refreshes them in two runs: up to ``split`` and from there on.
+
+    Describes each file that gained rows, as it reads back.
+    """
+    folder = output_folder(spark, output)
+    restore_monthly_files(read_table(spark, tables, "archive_files"), f"{folder}/core/monthly")
+    first = refresh_monthly_files(spark, tables, folder, end=split).withColumnRenamed("row_count", "first_rows")
+    second = refresh_monthly_files(spark, tables, folder, start=split).withColumnRenamed("row_count", "second_rows")
+    gains = materialize(first.join(second, ["profile", "file_path"], "full").fillna(0), "gains")
+    described = []
+    for profile in PROFILES:
+        files = gains.where(f"profile = '{profile.name}'")
+        content = describe_monthly_files(files, f"{folder}/{profile.name}/monthly", profile)
+        described.append(files.join(content, "file_path").select(*files.columns, *content.columns[1:]))
+    return reduce(DataFrame.unionByName, described)

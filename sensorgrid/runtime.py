@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import contextvars
+import posixpath
+import re
 import sys
 import tempfile
 import uuid
@@ -76,6 +78,11 @@ def qualified(spark: SparkSession, path: str) -> str:
     return filesystem.makeQualified(located).toString()
 
 
+def literal_path(path: str) -> str:
+    """A path that Spark's readers take as it is, and not as a pattern."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", str(path))
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path in the shared folder, gone when the open scope or the application ends."""
     parent = _open_scope.get()
@@ -111,6 +118,18 @@ def store(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def store_whole(rows: DataFrame, path: str) -> None:
+    """Writes a Parquet table that appears in one step. If it is there already, it is complete and stays as it is."""
+    spark = rows.sparkSession
+    if exists(spark, path):
+        return
+    hidden = f"{posixpath.dirname(path)}/.{uuid.uuid4().hex}.tmp"
+    rows.write.parquet(hidden)
+    filesystem, staged = _on_hadoop(spark, hidden)
+    if not filesystem.rename(staged, _on_hadoop(spark, path)[1]):
+        raise OSError(f"{hidden} could not be renamed to {path}")
+
+
 def no_rows(spark: SparkSession, types: Mapping[str, str]) -> DataFrame:
     """An empty table with these columns, which the optimizer knows to be empty."""
     return spark.range(1).selectExpr(*(f"CAST(NULL AS {kind}) AS {name}" for name, kind in types.items())).limit(0)

@@ -139,14 +139,11 @@ class IngestWindows:
 
     Attributes:
         pause_minutes: A reading is late when it arrives more than this long after its window ended.
-        stray_minutes: How far outside its requested window a payload's readings can lie. With a
-            bound, a job for a time range skips the other payloads; with None, it reads them all.
     """
 
     origin: datetime = datetime(2025, 7, 1, tzinfo=timezone.utc)
     minutes: int = 300
     pause_minutes: int = 30
-    stray_minutes: int | None = None
 
     def __post_init__(self) -> None:
         if self.origin.tzinfo is None or self.origin.microsecond:

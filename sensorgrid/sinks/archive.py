@@ -8,11 +8,12 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from sensorgrid.functions.sql import named
-from sensorgrid.functions.times import local_month
+from sensorgrid.functions.times import local_date, local_month
 from sensorgrid.operators.merge import SLOT_KEY, merge_archive
 from sensorgrid.operators.shape import grid_types
-from sensorgrid.runtime import materialize
+from sensorgrid.runtime import exists, materialize, qualified
 from sensorgrid.settings import DEFAULTS, FillSettings
+from sensorgrid.sinks.file_tasks import write_text
 from sensorgrid.sinks.keyed_table import KeyedTable, sensor_shard
 from sensorgrid.sinks.named_files import FileLayout, folder_name, write_named
 
@@ -22,17 +23,35 @@ BATCH_TYPES = {"city": "string", "batch_number": "bigint"}
 SENSOR_MONTH = ["sensor", "local_month"]
 ROWS_PER_FILE = 1_000_000
 
+# Empty files that say something of the table in their folder.
+_BY_DAY, _SEEDED = "_by_day", "_seeded"
+
 
 def with_month(rows: DataFrame, zone: str) -> DataFrame:
     return rows.select("*", *named(local_month=local_month("ts", zone)))
 
 
+def month_folders(zone: str) -> dict[str, str]:
+    return {"sensor": "sensor", "local_month": local_month("ts", zone)}
+
+
 def archive_table(
-    spark: SparkSession, path: str, settings: FillSettings = DEFAULTS, extra: Mapping[str, str] | None = None
+    spark: SparkSession,
+    path: str,
+    settings: FillSettings = DEFAULTS,
+    extra: Mapping[str, str] | None = None,
+    by_day: bool = False,
 ) -> KeyedTable:
-    """A duplicate-free archive. A file holds one sensor's month in time order: 8,928 five-minute rows at most."""
-    folders = {"sensor": "sensor", "local_month": local_month("ts", settings.zone)}
-    return KeyedTable(spark, path, {**grid_types(settings.metrics), **(extra or {})}, SLOT_KEY, folders)
+    """A duplicate-free archive with a folder per sensor and month, in time order.
+
+    A month is one file or, ``by_day``, one for each local day: then adding a window rewrites a day's rows at most,
+    however much is stored. Whoever creates the archive chooses, and later writers follow.
+    """
+    if by_day and not exists(spark, path):
+        write_text(qualified(spark, path), _BY_DAY, "")
+    stem = local_date("ts", settings.zone) if exists(spark, f"{path}/{_BY_DAY}") else "'rows'"
+    types = {**grid_types(settings.metrics), **(extra or {})}
+    return KeyedTable(spark, path, types, SLOT_KEY, month_folders(settings.zone), stem)
 
 
 class MergedArchive:
@@ -86,20 +105,32 @@ class MergedArchive:
         return merged
 
 
-def append_by_month(rows: DataFrame, path: str, content: Sequence[str], zone: str, row_id: str | None = None) -> None:
-    """Adds a time-ordered file with the ``content`` columns to the folder of each sensor month.
+def seed_by_month(lines: DataFrame, path: str, content: Sequence[str], zone: str) -> bool:
+    """Starts an append-only archive with these lines, unless that has been done; returns whether it was due.
 
-    Nothing that is there is read or rewritten. Where slots may repeat, a month has no bound. Then
-    ``row_id``, the columns that tell rows apart, serves to split a crowded month over files and tasks.
+    The files have fixed names and the seed is marked as complete only after them, so a stopped run is simply
+    repeated. Slots may repeat without bound, so a crowded month is split over files and tasks by ``line_id``.
     """
-    rows, part = with_month(rows, zone), "0"
-    if row_id is not None:
-        parts = rows.groupBy(*SENSOR_MONTH).agg(*named(parts=f"ceil(count(*) / {ROWS_PER_FILE})"))
-        rows = rows.join(parts.where("parts > 1"), SENSOR_MONTH, "left")
-        part = f"pmod(xxhash64({row_id}), coalesce(parts, 1))"
+    spark = lines.sparkSession
+    if exists(spark, f"{path}/{_SEEDED}"):
+        return False
+    lines = with_month(lines, zone)
+    parts = lines.groupBy(*SENSOR_MONTH).agg(*named(parts=f"ceil(count(*) / {ROWS_PER_FILE})"))
+    lines = lines.join(parts.where("parts > 1"), SENSOR_MONTH, "left")
+    _write_by_month(lines, path, content, "seed", part="pmod(xxhash64(line_id), coalesce(parts, 1))")
+    write_text(qualified(spark, path), _SEEDED, "")
+    return True
+
+
+def append_by_month(grid: DataFrame, path: str, content: Sequence[str], zone: str) -> None:
+    """Adds a time-ordered file to the folder of each sensor month. Nothing that is there is read or rewritten."""
+    _write_by_month(with_month(grid, zone), path, content, uuid.uuid4().hex, part="0")
+
+
+def _write_by_month(rows: DataFrame, path: str, content: Sequence[str], stem: str, part: str) -> None:
     folders = ", ".join(folder_name(name, f"_{name}") for name in SENSOR_MONTH)
     layout = FileLayout(
         key={"_sensor": "sensor", "_local_month": "local_month", "_part": part},
-        path=f"concat_ws('/', {folders}, format_string('{uuid.uuid4().hex}-%d.parquet', _part))",
+        path=f"concat_ws('/', {folders}, format_string('{stem}-%d.parquet', _part))",
     )
     write_named(rows, path, layout, content, order=["ts"])

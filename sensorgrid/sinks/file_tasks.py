@@ -1,11 +1,11 @@
-"""Reading and writing files by name inside tasks. Runs on executors and imports nothing from this package."""
+"""Writing files by name inside tasks. Runs on executors and imports nothing from this package."""
 
 from __future__ import annotations
 
 import posixpath
 import uuid
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from itertools import groupby, pairwise
 from operator import itemgetter
 
@@ -17,6 +17,9 @@ from pyarrow import fs
 # Hadoop's URI schemes that Arrow knows by another name.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
+# The file that spells out a folder's value where that is too long for the folder's own name.
+FULL_NAME_FILE = "folder.name"
+
 
 def locate(root: str) -> tuple[fs.FileSystem, str]:
     scheme, _, rest = root.partition(":")
@@ -26,49 +29,73 @@ def locate(root: str) -> tuple[fs.FileSystem, str]:
 
 
 @contextmanager
-def replacing(filesystem: fs.FileSystem, path: str) -> Iterator[pa.NativeFile]:
-    """A stream whose content takes the name ``path`` in one step, and only once it is complete."""
+def _staging(filesystem: fs.FileSystem, path: str) -> Iterator[tuple[pa.NativeFile, str]]:
+    """A stream to a hidden file beside ``path``, and that file's path. It is removed again if writing fails."""
     folder = posixpath.dirname(path)
     hidden = f"{folder}/.{uuid.uuid4().hex}.tmp"
     filesystem.create_dir(folder)
     stream = filesystem.open_output_stream(hidden)
     try:
         with stream:
-            yield stream
+            yield stream, hidden
     except BaseException:
         filesystem.delete_file(hidden)
         raise
+
+
+@contextmanager
+def replacing(filesystem: fs.FileSystem, path: str) -> Iterator[pa.NativeFile]:
+    """A stream whose content takes the name ``path`` in one step, and only once it is complete."""
+    with _staging(filesystem, path) as (stream, hidden):
+        yield stream
     filesystem.move(hidden, path)
 
 
-def _by_file(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, Iterator[pa.RecordBatch]]]:
-    """Cuts batches into one stream of rows per file, holding none whole. ``_new_file`` names a file where it starts."""
+def by_file(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[dict, Iterator[pa.RecordBatch]]]:
+    """Cuts batches into one stream of rows per file, holding none whole.
+
+    Where a file starts, ``_new_file`` holds its ``path`` and its folder's ``full_name``, if that needs spelling out.
+    """
 
-    def runs() -> Iterator[tuple[str, pa.RecordBatch]]:
-        name = None
+    def runs() -> Iterator[tuple[dict, pa.RecordBatch]]:
+        file = None
         for batch in batches:
             starts = pc.indices_nonzero(batch["_new_file"].is_valid()).to_pylist()
             for start, end in pairwise(sorted({0, *starts, batch.num_rows})):
                 run = batch.slice(start, end - start)
-                name = run["_new_file"][0].as_py() or name
-                yield name, run.drop_columns(["_new_file", "_is_row"]).filter(run["_is_row"])
+                file = run["_new_file"][0].as_py() or file
+                yield file, run.drop_columns(["_new_file", "_is_row"]).filter(run["_is_row"])
 
-    for name, group in groupby(runs(), key=itemgetter(0)):
-        yield name, map(itemgetter(1), group)
+    for file, group in groupby(runs(), key=itemgetter(0)):
+        yield file, map(itemgetter(1), group)
 
 
-def write_files(batches: Iterable[pa.RecordBatch], root: str, header: str | None) -> Iterator[pa.RecordBatch]:
-    """Writes each file as Parquet or, given a header, as lines of text. Yields the file count."""
+def stage_files(batches: Iterable[pa.RecordBatch], root: str, header: str | None) -> Iterator[pa.RecordBatch]:
+    """Writes each file under a hidden name, as Parquet or, given a header, as text. Yields ``hidden`` and ``path``."""
     filesystem, base = locate(root)
-    files = 0
-    for name, parts in _by_file(batches):
-        with replacing(filesystem, f"{base}/{name}") as stream:
+    staged = []
+    for file, parts in by_file(batches):
+        path = f"{base}/{file['path']}"
+        if file["full_name"] is not None:
+            write_text(root, f"{posixpath.dirname(file['path'])}/{FULL_NAME_FILE}", file["full_name"])
+        with _staging(filesystem, path) as (stream, hidden):
             if header is None:
                 _write_parquet(stream, parts)
             else:
-                _write_lines(stream, header, parts)
-        files += 1
-    yield pa.record_batch({"files": pa.array([files], pa.int64())})
+                _write_text(stream, header, parts)
+        staged.append({"hidden": hidden, "path": path})
+    if staged:
+        yield pa.RecordBatch.from_pylist(staged)
+
+
+def commit_files(batches: Iterable[pa.RecordBatch], root: str) -> Iterator[pa.RecordBatch]:
+    """Gives staged files their names, and yields their number. A second attempt finds them gone and changes nothing."""
+    filesystem, _ = locate(root)
+    for batch in batches:
+        for file in batch.to_pylist():
+            with suppress(FileNotFoundError):
+                filesystem.move(file["hidden"], file["path"])
+        yield pa.record_batch({"files": pa.array([batch.num_rows], pa.int64())})
 
 
 def _write_parquet(stream: pa.NativeFile, parts: Iterator[pa.RecordBatch]) -> None:
@@ -79,21 +106,17 @@ def _write_parquet(stream: pa.NativeFile, parts: Iterator[pa.RecordBatch]) -> No
             writer.write_batch(part)
 
 
-def _write_lines(stream: pa.NativeFile, header: str, parts: Iterator[pa.RecordBatch]) -> None:
-    stream.write(f"{header}\n".encode())
+def _write_text(stream: pa.NativeFile, header: str, parts: Iterator[pa.RecordBatch]) -> None:
+    stream.write(header.encode())
     for part in parts:
-        stream.write("".join(f"{line}\n" for line in part.column(0).to_numpy(zero_copy_only=False)).encode())
+        stream.write("".join(part.column(0).to_numpy(zero_copy_only=False)).encode())
 
 
-def read_files(names: Iterable[pa.RecordBatch], root: str, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    """The rows of those Parquet files named in ``path`` that exist."""
+def existing_files(root: str, names: list[str]) -> list[str]:
+    """Those of the paths under ``root`` that are files."""
     filesystem, base = locate(root)
-    for batch in names:
-        for found in filesystem.get_file_info([f"{base}/{name}" for name in batch["path"].to_pylist()]):
-            if found.is_file:
-                with pq.ParquetFile(found.path, filesystem=filesystem) as stored:
-                    for rows in stored.iter_batches(columns=schema.names, use_threads=False):
-                        yield rows.cast(schema)
+    found = filesystem.get_file_info([f"{base}/{name}" for name in names])
+    return [name for name, entry in zip(names, found) if entry.is_file]
 
 
 def write_text(root: str, name: str, text: str) -> None:

@@ -9,9 +9,9 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from sensorgrid.functions.sql import ddl
+from sensorgrid.functions.sql import ddl, named
 from sensorgrid.runtime import exists, materialize, no_rows, read_stored, scratch_scope
-from sensorgrid.sinks.named_files import FileLayout, folder_name, read_named, write_named
+from sensorgrid.sinks.named_files import FileLayout, existing_paths, folder_name, write_named
 
 SENSORS_PER_SHARD = 256
 
@@ -23,7 +23,7 @@ def sensor_shard(sensor: str = "sensor") -> str:
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """Ordinary ``name=value`` folders with one Parquet file each, sorted by key.
+    """Ordinary ``name=value`` folders of Parquet files with fixed names, each sorted by key.
 
     An update reads and replaces only the files that it touches. A file is replaced in one step,
     so a reader never sees a key twice, and a stop leaves every file either old or new. There must
@@ -33,7 +33,8 @@ class KeyedTable:
         types: The columns, in order, with their types.
         key: The columns that identify a row. They cannot be null.
         folders: Folder names, with the expressions over a row that give their values.
-            Together they should leave a bounded number of rows in a file.
+        file_stem: The expression that names a row's file within its folder.
+            Together these should leave a bounded number of rows in a file.
     """
 
     spark: SparkSession
@@ -41,6 +42,7 @@ class KeyedTable:
     types: Mapping[str, str]
     key: tuple[str, ...]
     folders: Mapping[str, str]
+    file_stem: str = "'rows'"
 
     @cached_property
     def schema(self) -> StructType:
@@ -54,10 +56,10 @@ class KeyedTable:
         return read_stored(self.spark, self.path, self.types)
 
     def read_beside(self, rows: DataFrame) -> DataFrame:
-        """A snapshot of the files that these rows would fall in."""
-        if not self.exists():
-            return no_rows(self.spark, self.types)
-        return read_named(self._layout.files_of(rows), self.path, self._layout, self.schema)
+        """The content of the files that these rows would fall in. It must be used before they are next replaced."""
+        names = self._layout.files_of(rows).select(*named(path=self._layout.path))
+        paths = existing_paths(names, self.path) if self.exists() else []
+        return self.spark.read.schema(self.schema).parquet(*paths) if paths else no_rows(self.spark, self.types)
 
     def replace(self, rows: DataFrame, also_beside: DataFrame | None = None) -> None:
         """Makes ``rows`` the whole content of their files, and of those that ``also_beside`` would fall in."""
@@ -86,8 +88,23 @@ class KeyedTable:
 
     @cached_property
     def _layout(self) -> FileLayout:
-        segments = [folder_name(name, f"_{name}") for name in self.folders]
+        segments = [folder_name(name, f"_{name}") for name in self.folders] + ["concat(string(_stem), '.parquet')"]
         return FileLayout(
-            key={f"_{name}": value for name, value in self.folders.items()},
-            path=f"concat_ws('/', {', '.join(segments)}, 'rows.parquet')",
+            key={f"_{name}": value for name, value in self.folders.items()} | {"_stem": self.file_stem},
+            path=f"concat_ws('/', {', '.join(segments)})",
         )
+
+
+def with_shard(rows: DataFrame, key: str, directory: str, keys_per_shard: int = SENSORS_PER_SHARD) -> DataFrame:
+    """Adds the ``shard`` of a key that is text, so that the number of files follows the number of keys.
+
+    A key gets its shard when it is first seen, and the table ``directory`` remembers it. New keys fill up the
+    last shard and as many further ones as they need.
+    """
+    spark, types = rows.sparkSession, {key: "string", "shard": "bigint"}
+    known = read_stored(spark, directory, types)
+    new = materialize(rows.select(key).distinct().join(known, key, "left_anti"), "new-keys")
+    if count := new.count():
+        shard = f"({known.count()}L + pmod(xxhash64({key}), {count}L)) div {keys_per_shard}"
+        new.select(key, *named(shard=shard)).write.mode("append").parquet(directory)
+    return rows.join(read_stored(spark, directory, types), key)

@@ -2,8 +2,9 @@
 
 Spark's own writer picks random file names, and replaces a partition by deleting it before the new
 files are in place. Batches need fixed names, and an archive must lose nothing if a job stops
-halfway. So Spark shuffles and sorts the rows by file, and each task streams its files to a hidden
-name and renames them. A task that is run twice writes the same files twice.
+halfway. So Spark shuffles and sorts the rows by file, and each task streams its files to hidden
+names. Only when all tasks are done are the files of the attempts that Spark accepted renamed, so a
+straggler can never put an old version over a newer one.
 """
 
 from __future__ import annotations
@@ -13,21 +14,28 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from sensorgrid.functions.sql import named
-from sensorgrid.runtime import materialize, qualified, shipped
+from sensorgrid.runtime import exists, literal_path, materialize, qualified, shipped
 from sensorgrid.sinks import file_tasks
 
+NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+
 _LONGEST_FOLDER_VALUE = 200
 
 
+def _escaped(value: str) -> str:
+    return f"replace(replace(url_encode(string({value})), '+', '%20'), '*', '%2A')"
+
+
+def overlong(value: str) -> str:
+    """The SQL for a value if it is too long to name a folder, and otherwise null."""
+    return f"IF(length({_escaped(value)}) > {_LONGEST_FOLDER_VALUE}, string({value}), NULL)"
+
+
 def folder_name(column: str, value: str) -> str:
-    """The SQL for ``column=value`` as one safe path segment, whatever slashes or accents the value holds."""
-    escaped = f"replace(replace(url_encode(string({value})), '+', '%20'), '*', '%2A')"
-    fitted = f"IF(length({escaped}) > {_LONGEST_FOLDER_VALUE}, sha2(string({value}), 256), {escaped})"
-    return f"concat('{column}=', coalesce({fitted}, '__HIVE_DEFAULT_PARTITION__'))"
+    """The SQL for ``column=value`` as one safe path segment. An overlong value is replaced by its digest."""
+    return f"concat('{column}=', coalesce(sha2({overlong(value)}, 256), {_escaped(value)}, '{NULL_FOLDER}'))"
 
 
 @dataclass(frozen=True)
@@ -37,16 +45,31 @@ class FileLayout:
     Attributes:
         key: Cheap expressions over a row that tell files apart, by name.
         path: The expression over those names that gives a file's path. It is worked out once per file.
+        full_name: Likewise, the value of the file's folder if its name does not show it; see :func:`overlong`.
     """
 
     key: Mapping[str, str]
     path: str
+    full_name: str = "NULL"
 
     def files_of(self, rows: DataFrame) -> DataFrame:
         """The keys of the files that these rows fall in."""
         return rows.select(*named(self.key)).distinct()
 
 
+def in_file_order(
+    rows: DataFrame, layout: FileLayout, content: Sequence[str], order: Sequence[str], emptied: DataFrame | None = None
+) -> DataFrame:
+    """The ``content`` columns with each file's rows together and in order, as ``file_tasks.by_file`` takes them."""
+    marked = rows.select("*", *named(layout.key, _is_row="true"))
+    if emptied is not None:
+        marked = marked.unionByName(emptied.selectExpr("*", "false AS _is_row"), allowMissingColumns=True)
+    place = F.row_number().over(Window.partitionBy(*layout.key).orderBy(*order))
+    arranged = marked.withColumn("_place", place).sortWithinPartitions(*layout.key, *order)
+    file = f"named_struct('path', {layout.path}, 'full_name', string({layout.full_name}))"
+    return arranged.select(*named(_new_file=f"IF(_place = 1, {file}, NULL)"), "_is_row", *content)
+
+
 def write_named(
     rows: DataFrame,
     root: str,
@@ -61,29 +84,24 @@ def write_named(
     Args:
         content: The columns to write.
         order: The order of the rows within a file.
-        header: If given, files are text, made of this line and those of the one content column. Otherwise Parquet.
+        header: If given, files are this text followed by that of the one content column. Otherwise Parquet.
         emptied: The keys of further files, which are written even if no row is left for them.
     """
-    marked = rows.select("*", *named(layout.key, _is_row="true"))
-    if emptied is not None:
-        marked = marked.unionByName(emptied.selectExpr("*", "false AS _is_row"), allowMissingColumns=True)
-    place = F.row_number().over(Window.partitionBy(*layout.key).orderBy(*order))
-    arranged = marked.withColumn("_place", place).sortWithinPartitions(*layout.key, *order)
-    labelled = arranged.select(*named(_new_file=f"IF(_place = 1, {layout.path}, NULL)"), "_is_row", *content)
-    write, location = shipped(file_tasks.write_files), qualified(rows.sparkSession, root)
-    per_task = labelled.mapInArrow(lambda batches: write(batches, location, header), "files bigint")
-    return per_task.selectExpr("coalesce(sum(files), 0)").first()[0]
+    spark = rows.sparkSession
+    stage, commit, location = shipped(file_tasks.stage_files), file_tasks.commit_files, qualified(spark, root)
+    labelled = in_file_order(rows, layout, content, order, emptied)
+    staged = labelled.mapInArrow(lambda batches: stage(batches, location, header), "hidden string, path string")
+    # The rows may come from the very files that they replace. Then no lost executor may have them computed again.
+    staged = materialize(staged, "staged") if exists(spark, root) else staged.repartition("path")
+    per_task = staged.mapInArrow(lambda batches: commit(batches, location), "files bigint")
+    return sum(row.files for row in per_task.collect())
 
 
-def read_named(files: DataFrame, root: str, layout: FileLayout, schema: StructType) -> DataFrame:
-    """The rows of the Parquet files with these keys. No folder is listed, so the cost follows the keys alone.
+def existing_paths(names: DataFrame, root: str) -> list[str]:
+    """For one of Spark's readers: the files under ``root`` that the one column names, as far as they exist.
 
-    The result is a copy in scratch space. It stays the same when the files are replaced, and Spark
-    knows its size: judged by the list of names, any number of rows would seem fit for a broadcast.
+    No folder is listed, so the cost follows the names alone.
     """
-    read, arrow_schema = shipped(file_tasks.read_files), to_arrow_schema(schema)
-    spark = files.sparkSession
-    location = qualified(spark, root)
-    # A name is a few bytes but stands for a whole file, so Spark must not size these tasks by their input.
-    dealt = files.select(*named(path=layout.path)).repartition(spark.sparkContext.defaultParallelism, "path")
-    return materialize(dealt.mapInArrow(lambda batches: read(batches, location, arrow_schema), schema), "snapshot")
+    location = qualified(names.sparkSession, root)
+    present = file_tasks.existing_files(location, names.toArrow().column(0).to_pylist())
+    return [literal_path(f"{location}/{name}") for name in present]

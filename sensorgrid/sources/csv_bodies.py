@@ -7,7 +7,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from sensorgrid.functions.csv_text import csv_cells, csv_lines
-from sensorgrid.functions.sql import computed_once, named, quoted
+from sensorgrid.functions.sql import columns, computed_once, named, quoted
+
+_UP_TO_HEADER = quoted(r"(?U)\A\uFEFF?\s*[^\n]*\n?")
 
 
 def split_bodies(bodies: DataFrame) -> DataFrame:
@@ -19,18 +21,36 @@ def split_bodies(bodies: DataFrame) -> DataFrame:
     return lines.select(*bodies.columns, *parts).select("*", *named(header=csv_cells("header_line")))
 
 
-def data_lines(bodies: DataFrame, keep: Sequence[str], headers: Mapping[str, str]) -> DataFrame:
-    """One row per data line: ``line_no``, ``line``, whether it ``fits_header``, and the text of the wanted cells.
+def split_headers(bodies: DataFrame) -> DataFrame:
+    """Like :func:`split_bodies`, but cheap, for when only the ``header`` is wanted."""
+    return split_bodies(bodies.withColumns(columns(body=f"regexp_extract(body, {_UP_TO_HEADER}, 0)")))
+
+
+def with_aliases(split: DataFrame, aliases: Mapping[str, str]) -> DataFrame:
+    """Replaces each alias in ``header`` by the name that it stands for, unless that is there too.
+
+    Adds ``aliased``, the names that were gained this way.
+    """
+    cases = " ".join(
+        f"WHEN name = {quoted(alias)} AND NOT array_contains(header, {quoted(name)}) THEN {quoted(name)}"
+        for alias, name in aliases.items()
+    )
+    mapped = f"transform(header, name -> CASE {cases} ELSE name END)" if aliases else "header"
+    return split.withColumns(columns(header=mapped, aliased=f"array_except({mapped}, header)"))
+
+
+def data_lines(split: DataFrame, keep: Sequence[str], headers: Mapping[str, str], outer: bool = False) -> DataFrame:
+    """One row per data line of split bodies: ``line_no``, ``line``, whether it ``fits_header``, and the wanted cells.
 
     ``headers`` maps output columns to header names. A name is looked up once per body, not per
-    line. A cell is null if its header is absent or its line too short.
+    line. A cell is null if its header is absent or its line too short. With ``outer``, a body
+    without data lines gives one row of nulls.
     """
     positions = {f"{column}_at": f"int(array_position(header, {quoted(name)})) - 1" for column, name in headers.items()}
     lines = (
-        split_bodies(bodies)
-        .select(*keep, "data_lines", *named(positions, width="size(header)"))
+        split.select(*keep, "data_lines", *named(positions, width="size(header)"))
         .selectExpr(*keep, *positions, "width", "posexplode_outer(data_lines) AS (position, line)")
-        .where("position IS NOT NULL")
+        .where("true" if outer else "position IS NOT NULL")
     )
     cells = lines.select("*", *named(cells=computed_once(csv_cells("line"))))
     texts = {column: f"get(cells, {column}_at)" for column in headers}

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from sensorgrid.functions.numbers import finite, finite_number, round_half_even
@@ -10,6 +12,7 @@ from sensorgrid.functions.text import is_blank
 from sensorgrid.functions.times import parse_instant
 from sensorgrid.operators.merge import best_row
 from sensorgrid.sources.json_bodies import length_of, with_document
+from sensorgrid.sources.payloads import STATUS_COLUMNS, without_good_bodies
 
 # Where the dialects keep each metric. They are tried in this order: an object with the value in
 # ``conc``, the plain keys, a ``<key>_sum`` and ``<key>_count`` pair. Here ``co`` is carbon dioxide.
@@ -27,6 +30,7 @@ PRECEDENCE = "struct(tier != 'instant', payload_id, entry_no)"
 PRECEDENCE_TYPES = {"payload_id": "bigint", "tier": "string", "entry_no": "int"}
 
 _PAYLOAD_COLUMNS = ("payload_id", "device_key", "window_start", "window_end", "fetched_at")
+_IN_WINDOW = "ts >= window_start AND ts <= window_end"
 
 # Plain keys stay variants: a key that is present with a null value must still hide the later choices.
 _ENTRY = ", ".join(
@@ -45,20 +49,25 @@ def _with_history(payloads: DataFrame, entry_type: str) -> DataFrame:
     return with_document(payloads, f"struct<historical: struct<instant: {entries}, hourly: {entries}>>")
 
 
-def scan_history(payloads: DataFrame, as_variant: bool = False) -> DataFrame:
-    """One row per ``entry`` of each readable payload, with its ``tier``, ``entry_no`` and ``ts``."""
-    time = "try_variant_get(entry, '$.ts', 'string')" if as_variant else "entry.ts"
-    tiers = _with_history(payloads, "variant" if as_variant else ENTRY_SCHEMA).selectExpr(
-        *_PAYLOAD_COLUMNS,
+def _entries(histories: DataFrame, time: str, generator: str = "posexplode", keep: Sequence[str] = ()) -> DataFrame:
+    kept = (*_PAYLOAD_COLUMNS, *keep)
+    tiers = histories.selectExpr(
+        *kept,
         "stack(2, 'instant', document.historical.instant, 'hourly', document.historical.hourly) AS (tier, entries)",
     )
-    entries = tiers.selectExpr(*_PAYLOAD_COLUMNS, "tier", "posexplode(entries) AS (position, entry)")
+    entries = tiers.selectExpr(*kept, "tier", f"{generator}(entries) AS (position, entry)")
     timed = named(entry_no="position + 1", ts=computed_once(parse_instant(time)))
-    return entries.select(*_PAYLOAD_COLUMNS, "tier", "entry", *timed)
+    return entries.select(*kept, "tier", "entry", *timed)
 
 
-def flatten_history(payloads: DataFrame) -> DataFrame:
-    """One row per entry with seven metrics. Per metric the first key that is present wins, even if it is null."""
+def scan_history(payloads: DataFrame, as_variant: bool = False) -> DataFrame:
+    """One row per ``entry`` of each readable payload, with its ``tier``, ``entry_no`` and ``ts``."""
+    time = "try_variant_get(entry, '$.ts', 'string')" if as_variant else "entry.ts"
+    return _entries(_with_history(payloads, "variant" if as_variant else ENTRY_SCHEMA), time)
+
+
+def _with_metrics(entries: DataFrame) -> DataFrame:
+    """Replaces ``entry`` with seven metrics. Per metric the first key that is present wins, even if it is null."""
     found, resolved = {}, {}
     for metric in DEVICE_METRICS:
         choices = {f"entry.{key}": f"try_cast(entry.{key} AS string)" for key in PLAIN_KEYS[metric]}
@@ -72,8 +81,21 @@ def flatten_history(payloads: DataFrame) -> DataFrame:
             no_other_key = " AND ".join(f"{key} IS NULL" for key in choices)
             found[f"{metric}_ratio"] = f"IF({no_other_key}, try_divide({total}, {count}), NULL)"
             resolved[metric] = f"coalesce({resolved[metric]}, {round_half_even(finite(f'{metric}_ratio'), 4)})"
-    entries = scan_history(payloads).select("*", *named(found))
-    return entries.select(*_PAYLOAD_COLUMNS, "tier", "entry_no", "ts", *named(resolved))
+    kept = [name for name in entries.columns if name != "entry"]
+    return entries.select("*", *named(found)).select(*kept, *named(resolved))
+
+
+def flatten_history(payloads: DataFrame) -> DataFrame:
+    """One row per entry with its seven metrics."""
+    return _with_metrics(scan_history(payloads))
+
+
+def parse_payloads(payloads: DataFrame) -> DataFrame:
+    """The statuses, and the entries inside their payload's window, from one pass; see ``sources.payloads``."""
+    judged = without_good_bodies(_with_status(_with_history(payloads, ENTRY_SCHEMA)))
+    entries = _entries(judged, "entry.ts", "posexplode_outer", STATUS_COLUMNS)
+    marked = entries.select("*", *named(is_first="tier = 'instant' AND coalesce(entry_no, 1) = 1"))
+    return _with_metrics(marked.where(f"is_first OR {_IN_WINDOW}"))
 
 
 def best_entries(entries: DataFrame) -> DataFrame:
@@ -82,17 +104,25 @@ def best_entries(entries: DataFrame) -> DataFrame:
     return best_row(candidates, ["device_key", "ts"], lowest=PRECEDENCE, copies="count(*)")
 
 
-def device_readings(payloads: DataFrame) -> DataFrame:
+def readings_of(entries: DataFrame) -> DataFrame:
     """The entries inside the window that their payload was fetched for, one per device and time."""
-    return best_entries(flatten_history(payloads).where("ts >= window_start AND ts <= window_end"))
+    return best_entries(entries.where(_IN_WINDOW))
 
 
-def device_status(payloads: DataFrame) -> DataFrame:
-    """Adds each payload's ``status`` (failed, empty, corrupt or ok) and ``entry_count``."""
+def device_readings(payloads: DataFrame) -> DataFrame:
+    return readings_of(flatten_history(payloads))
+
+
+def _with_status(histories: DataFrame) -> DataFrame:
     entry_count = f"{length_of('document.historical.instant')} + {length_of('document.historical.hourly')}"
     status = first_label(
         {"failed": "body IS NULL", "ok": "entry_count > 0", "corrupt": f"document IS NULL AND NOT {is_blank('body')}"},
         otherwise="empty",
     )
-    counted = _with_history(payloads, "struct<ts: string>").select("*", *named(entry_count=entry_count))
-    return counted.select(*payloads.columns, *named(status=status), "entry_count")
+    return histories.select("*", *named(entry_count=entry_count)).select("*", *named(status=status))
+
+
+def device_status(payloads: DataFrame) -> DataFrame:
+    """Adds each payload's ``status`` (failed, empty, corrupt or ok) and ``entry_count``."""
+    judged = _with_status(_with_history(payloads, "struct<ts: string>"))
+    return judged.select(*payloads.columns, "status", "entry_count")

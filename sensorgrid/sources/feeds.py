@@ -13,21 +13,25 @@ from sensorgrid.sources.devices import device_readings, device_status
 from sensorgrid.sources.stations import station_readings, station_status
 
 DEVICE, STATION = "device", "station"
-PAYLOAD_STATUSES = ("ok", "empty", "corrupt", "failed")
 
 # These feeds send no metadata. All that is known of a sensor's place comes from the registry.
-_LOCATION = ("sensor", "sensor AS location_id", "country AS location_country")
+_LOCATION = ("sensor AS location_id", "country AS location_country")
+PLACE_COLUMNS = ("city", "location_id", "location_country")
 
 
-def attach_registry(readings: DataFrame, registry: DataFrame, feed: str, keep: Sequence[str] = ()) -> DataFrame:
-    """One feed's readings in the extended layout, once for each sensor registered under their ``device_key``."""
-    routes = registry.where(F.col("feed") == feed).selectExpr("device_key", *_LOCATION)
-    return conform(readings.join(routes, "device_key"), reading_types(EXTENDED_METRICS), keep)
+def with_location(registry: DataFrame) -> DataFrame:
+    """The registry with all ``PLACE_COLUMNS``. They never change, so they need not be searched for in each slot."""
+    return registry.selectExpr("*", *_LOCATION)
+
 
+def attach_registry(readings: DataFrame, registry: DataFrame, feed: str, keep: Sequence[str] = ()) -> DataFrame:
+    """One feed's readings in the extended layout, once for each sensor registered under their ``device_key``.
 
-def with_location(slots: DataFrame, registry: DataFrame) -> DataFrame:
-    """Adds these feeds' metadata to slot means. It never changes, so it need not be searched for in each slot."""
-    return slots.join(registry.selectExpr(*_LOCATION), "sensor", "left")
+    ``keep`` names further columns of either table.
+    """
+    routes = with_location(registry.where(F.col("feed") == feed))
+    types = reading_types(EXTENDED_METRICS)
+    return conform(readings.join(routes, "device_key"), types, [name for name in keep if name not in types])
 
 
 def unified_readings(devices: DataFrame, stations: DataFrame, registry: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:

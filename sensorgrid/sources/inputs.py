@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -40,16 +40,14 @@ def read_observed(spark: SparkSession, tables: str, metric: str, settings: FillS
     return slots.select("sensor", "slot", *named(ts=slot_start(settings), observed=metric))
 
 
-def read_fetches(
-    spark: SparkSession, tables: str, name: str, start: datetime | None, end: datetime | None, stray_minutes: int | None
-) -> DataFrame:
-    """The pages or payloads that can hold a reading in a time range, if readings stray this far from their window."""
-    fetches = read_table(spark, tables, name)
-    if stray_minutes is not None and start is not None:
-        fetches = fetches.where(f"window_end >= {instant(start - timedelta(minutes=stray_minutes))}")
-    if stray_minutes is not None and end is not None:
-        fetches = fetches.where(f"window_start <= {instant(end + timedelta(minutes=stray_minutes))}")
-    return spread(fetches)
+def read_device_payloads(spark: SparkSession, tables: str, start: datetime | None, end: datetime | None) -> DataFrame:
+    """The device payloads that can hold a reading in a time range: an entry counts only inside its payload's window."""
+    payloads = read_table(spark, tables, "device_payloads")
+    if start is not None:
+        payloads = payloads.where(f"window_end >= {instant(start)}")
+    if end is not None:
+        payloads = payloads.where(f"window_start < {instant(end)}")
+    return spread(payloads)
 
 
 def read_payloads(spark: SparkSession, tables: str) -> tuple[DataFrame, DataFrame]:

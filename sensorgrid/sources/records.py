@@ -25,6 +25,8 @@ VALUE_TYPES = {"humidity": "humidity", "temperature": "temperature", "pm1": "P0"
 
 RECORD_COLUMNS = ("page_id", "record_no", "sensor", "ts", *METADATA_TYPES)
 BROKEN_PAGE = "broken_page"
+# Not a fault: the record is sound, but lies outside the time or place that a run is about.
+NOT_DUE = "not_due"
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:
@@ -104,8 +106,10 @@ def with_measurement_means(records: DataFrame) -> DataFrame:
     return _with_names(records).select("*", *named(means=rounded)).drop("names")
 
 
-def screen_records(records: DataFrame, registry: DataFrame, windows: IngestWindows = WINDOWS) -> DataFrame:
-    """Adds the registry's ``city`` and ``country``, and the ``reason`` to reject a record (null if none)."""
+def screen_records(
+    records: DataFrame, registry: DataFrame, windows: IngestWindows = WINDOWS, keep: Sequence[str] = ()
+) -> DataFrame:
+    """Adds the registry's ``city``, ``country`` and ``keep`` columns, and the ``reason`` to reject a record, if any."""
     reason = first_label(
         {
             BROKEN_PAGE: "record_no = 0",
@@ -117,8 +121,9 @@ def screen_records(records: DataFrame, registry: DataFrame, windows: IngestWindo
             "no_city": "city IS NULL",
         }
     )
-    known = registry.selectExpr("sensor", "city", "country", "is_public", "true AS registered")
-    return records.join(known, "sensor", "left").select(*records.columns, "city", "country", *named(reason=reason))
+    added = ["city", "country", *keep]
+    known = registry.selectExpr("sensor", *added, "is_public", "true AS registered")
+    return records.join(known, "sensor", "left").select(*records.columns, *added, *named(reason=reason))
 
 
 def admitted_records(pages: DataFrame, registry: DataFrame, windows: IngestWindows = WINDOWS) -> DataFrame:

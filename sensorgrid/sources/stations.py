@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -10,7 +10,8 @@ from sensorgrid.functions.numbers import finite_number
 from sensorgrid.functions.sql import first_label, named
 from sensorgrid.functions.times import parse_local_time
 from sensorgrid.settings import LOCAL_ZONE
-from sensorgrid.sources.csv_bodies import data_lines, split_bodies
+from sensorgrid.sources.csv_bodies import data_lines, split_bodies, split_headers, with_aliases
+from sensorgrid.sources.payloads import STATUS_COLUMNS, without_good_bodies
 
 TIME_HEADER = "TIMESTAMP"
 
@@ -22,17 +23,50 @@ STATION_HEADERS = {
 }
 
 
+def _checked(aliases: Mapping[str, str] | None) -> Mapping[str, str]:
+    if unknown := set((aliases or {}).values()) - {TIME_HEADER, *STATION_HEADERS.values()}:
+        raise ValueError(f"aliases must stand for station headers, not for {sorted(unknown)}")
+    return aliases or {}
+
+
+def _split(payloads: DataFrame, aliases: Mapping[str, str] | None) -> DataFrame:
+    return with_aliases(split_bodies(payloads), _checked(aliases))
+
+
+def remapped_stations(payloads: DataFrame, aliases: Mapping[str, str]) -> DataFrame:
+    """The ``device_key`` of each station that has sent a payload in which an alias counts."""
+    remapped = with_aliases(split_headers(payloads), _checked(aliases)).where("size(aliased) > 0")
+    return remapped.select("device_key").distinct()
+
+
+def _typed_lines(split: DataFrame, zone: str, keep: Sequence[str], outer: bool = False) -> DataFrame:
+    wanted = {"local_time": TIME_HEADER, **STATION_HEADERS}
+    lines = data_lines(split, ["payload_id", "device_key", *keep], wanted, outer)
+    typed = {"ts": parse_local_time("local_time", zone)} | {name: finite_number(name) for name in STATION_HEADERS}
+    return lines.select("payload_id", "line_no", "device_key", *named(typed), *keep)
+
+
 def station_readings(
-    payloads: DataFrame, zone: str = LOCAL_ZONE, headers: Mapping[str, str] = STATION_HEADERS
+    payloads: DataFrame, zone: str = LOCAL_ZONE, aliases: Mapping[str, str] | None = None, keep: Sequence[str] = ()
 ) -> DataFrame:
-    """One row per data line with a valid time, which is read as wall-clock time in ``zone``."""
-    lines = data_lines(payloads, ["payload_id", "device_key"], {"local_time": TIME_HEADER, **headers})
-    typed = {"ts": parse_local_time("local_time", zone)} | {metric: finite_number(metric) for metric in headers}
-    return lines.select("payload_id", "line_no", "device_key", *named(typed)).where("ts IS NOT NULL")
+    """One row per data line with a valid time, which is read as wall-clock time in ``zone``.
 
+    ``aliases`` maps other spellings to the headers that they stand for. ``keep`` may name columns of the payload,
+    and ``aliased``: the headers that it has only through an alias.
+    """
+    return _typed_lines(_split(payloads, aliases), zone, keep).where("ts IS NOT NULL")
 
-def station_status(payloads: DataFrame) -> DataFrame:
-    """Adds each payload's ``status`` (failed, empty, corrupt or ok) and ``entry_count``."""
+
+def parse_payloads(
+    payloads: DataFrame, zone: str = LOCAL_ZONE, aliases: Mapping[str, str] | None = None, keep: Sequence[str] = ()
+) -> DataFrame:
+    """The statuses and the readings from one pass; see ``sources.payloads``. A reading is a row that has a ``ts``."""
+    judged = without_good_bodies(_with_status(_split(payloads, aliases)))
+    lines = _typed_lines(judged, zone, ["fetched_at", *STATUS_COLUMNS, *keep], outer=True)
+    return lines.select("*", *named(is_first="coalesce(line_no, 1) = 1"))
+
+
+def _with_status(split: DataFrame) -> DataFrame:
     status = first_label(
         {
             "failed": "body IS NULL",
@@ -41,5 +75,10 @@ def station_status(payloads: DataFrame) -> DataFrame:
         },
         otherwise="ok",
     )
-    judged = split_bodies(payloads).select("*", *named(status=status))
-    return judged.select(*payloads.columns, "status", *named(entry_count="IF(status = 'ok', size(data_lines), 0)"))
+    judged = split.select("*", *named(status=status))
+    return judged.select("*", *named(entry_count="IF(status = 'ok', size(data_lines), 0)"))
+
+
+def station_status(payloads: DataFrame) -> DataFrame:
+    """Adds each payload's ``status`` (failed, empty, corrupt or ok) and ``entry_count``."""
+    return _with_status(split_bodies(payloads)).select(*payloads.columns, "status", "entry_count")

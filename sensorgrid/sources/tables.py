@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 
-from sensorgrid.runtime import spread, tuned
+from sensorgrid.runtime import literal_path, spread, tuned
 
 _MEASUREMENT = (
     "sampling_rate string, software_version string, location_id bigint, location_country string, "
@@ -57,5 +55,4 @@ def stream_table(spark: SparkSession, tables: str, name: str, files_per_batch: i
     """One table as a stream of its files, those that are there and those that land later."""
     reader = tuned(spark).readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
     # A plain path must be a folder, but a pattern may also match a table that is a single file.
-    literal_folder = re.sub(r"([\\*?\[\]{}])", r"\\\1", str(tables))
-    return reader.parquet(f"{literal_folder}/{name}.{{parquet}}")
+    return reader.parquet(f"{literal_path(tables)}/{name}.{{parquet}}")

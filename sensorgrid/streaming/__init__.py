@@ -3,7 +3,7 @@
 Each stream reads a table's files as they land and keeps its progress and its tables under one
 ``output`` folder. Start it again with that folder and it goes on where it stopped.
 
-Data may come days late and must still count, so only ``stream_settled_slots`` has a watermark. The
-others keep what grows with time in keyed tables rather than in the state store: a micro-batch then
-reads and rewrites only the files of the days and sensors that it touches.
+Data may come days late and must still count, so only ``stream_settled_slots`` has a watermark, one for
+each sensor. What grows with time is kept in keyed tables rather than in the state store: a micro-batch
+then reads and rewrites only the files of the days and sensors that it touches.
 """

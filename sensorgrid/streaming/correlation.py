@@ -9,31 +9,40 @@ from sensorgrid.operators.donors import with_correlation
 from sensorgrid.operators.grid import slot_totals
 from sensorgrid.operators.networks import sensor_cities, with_network
 from sensorgrid.operators.ordered import each_between
-from sensorgrid.operators.tile_math import MOMENTS
-from sensorgrid.operators.tiles import Tiles, merge_moments
+from sensorgrid.operators.tiles import Tiles
 from sensorgrid.runtime import materialize, output_folder, run_together
 from sensorgrid.settings import DEFAULTS, FillSettings
 from sensorgrid.sinks.keyed_table import KeyedTable, sensor_shard
 from sensorgrid.sources.tables import read_table
+from sensorgrid.streaming.pair_history import ERA_DAYS, PairHistory
 from sensorgrid.streaming.runner import UNTIL_CAUGHT_UP, Pace, run_stream
 from sensorgrid.streaming.slot_state import SlotState
 
 # Unrounded means of one repeated value can differ in their last bits and still count as constant.
 _FLAT_WITHIN = 1e-9
 
-_PAIR_TYPES = {"city": "string", "sensor": "bigint", "donor": "bigint"}
-_MOMENT_TYPES = _PAIR_TYPES | {"period": "bigint"} | dict.fromkeys(MOMENTS, "double")
-_RESULT_TYPES = _PAIR_TYPES | {"shared_slots": "bigint", "r": "double", "is_donor": "boolean"}
+_RESULT_TYPES = {
+    "city": "string",
+    "sensor": "bigint",
+    "donor": "bigint",
+    "shared_slots": "bigint",
+    "r": "double",
+    "is_donor": "boolean",
+}
 
-# Longer eras mean more slots to read again; shorter ones mean more rows per pair, which a large city cannot afford.
-_ERA_DAYS = 16
 
+def _eras_per(key: str, lists: DataFrame) -> DataFrame:
+    return lists.selectExpr(key, "explode(eras) AS era").groupBy(key).agg(*named(eras="sort_array(collect_set(era))"))
 
-def _days_of_touched_eras(totals: DataFrame, cities: DataFrame, state: SlotState) -> DataFrame:
-    """Every ``sensor`` and day (``period``) of the eras in which its city has new totals."""
-    eras = totals.select("city", *named(era=f"floor({state.period} / {_ERA_DAYS}D)")).distinct().join(cities, "city")
-    days = each_between(eras, f"era * {_ERA_DAYS}", f"(era + 1) * {_ERA_DAYS} - 1", "period")
-    return materialize(days.select("sensor", "period"), "touched")
+
+def _plan(totals: DataFrame, cities: DataFrame, reported: KeyedTable, state: SlotState) -> DataFrame:
+    """Notes in which eras sensors have ``reported``. A touched city is revised from its earliest new reading on."""
+    new = totals.groupBy("city", "sensor").agg(*named(eras=f"collect_set(floor({state.period} / {ERA_DAYS}D))"))
+    reported.upsert(new, lambda stored, added: _eras_per("sensor", stored.unionByName(added)))
+    members = cities.join(new.groupBy("city").agg(*named(since="min(array_min(eras))")), "city")
+    known = _eras_per("city", reported.read_beside(members).join(members, "sensor"))
+    parted = named(eras="filter(eras, era -> era >= since)", settled_era="array_max(filter(eras, era -> era < since))")
+    return materialize(members.join(known, "city").select("city", "sensor", *parted), "plan")
 
 
 def stream_donor_correlation(
@@ -47,27 +56,29 @@ def stream_donor_correlation(
 ) -> DataFrame:
     """Keeps each pair's correlation over all slot means so far, and whether it makes the two donors.
 
-    Moments are stored per pair and *era* of 16 days. A micro-batch recomputes the eras that it
-    touches in a city and merges that city's eras again, so older slots are not read twice.
+    Each pair has a running total at the end of every week. A micro-batch reads one such row per pair of a touched
+    city, and the city's slots since then: a week's at most, unless a reading is older than that.
     """
     folder = output_folder(spark, output)
     registry = read_table(spark, tables, "sensor_registry")
     cities = sensor_cities(registry)
     state = SlotState(spark, f"{folder}/slots", settings.values_only().but(metrics=(metric,)))
-    settings = state.settings.but(tile_slots=_ERA_DAYS * state.day_slots, scope_minutes=None)
-    pair, shard = ("sensor", "donor"), {"shard": sensor_shard()}
-    moments = KeyedTable(spark, f"{folder}/moments", _MOMENT_TYPES, (*pair, "period"), {"period": "period"} | shard)
-    pairs = KeyedTable(spark, f"{folder}/pairs", _RESULT_TYPES, pair, shard)
+    settings = state.settings.but(tile_slots=ERA_DAYS * state.day_slots, scope_minutes=None)
+    history, shard = PairHistory(spark, f"{folder}/moments"), {"shard": sensor_shard()}
+    reported = KeyedTable(spark, f"{folder}/eras", {"sensor": "bigint", "eras": "array<bigint>"}, ("sensor",), shard)
+    pairs = KeyedTable(spark, f"{folder}/pairs", _RESULT_TYPES, ("sensor", "donor"), shard)
 
     def handle(readings: DataFrame, batch_id: int) -> None:
         totals = materialize(slot_totals(readings, settings).join(cities, "sensor"), "totals")
-        _, touched = run_together(
-            spark, lambda: state.add(totals, batch_id), lambda: _days_of_touched_eras(totals, cities, state)
+        _, plan = run_together(
+            spark, lambda: state.add(totals, batch_id), lambda: _plan(totals, cities, reported, state)
         )
-        slots = with_network(state.totals_of(touched), registry, settings).sortWithinPartitions("sensor", "slot")
-        moments.upsert(Tiles(slots, settings).period_moments())
-        merged = merge_moments(moments.read().join(touched.select("sensor").distinct(), "sensor", "left_semi"))
-        current = with_correlation(merged.where(f"shared_slots >= {settings.min_shared_slots}"), settings, _FLAT_WITHIN)
+        eras = plan.selectExpr("sensor", "explode(eras) AS era")
+        days = each_between(eras, f"era * {ERA_DAYS}", f"(era + 1) * {ERA_DAYS} - 1", "period").drop("era")
+        slots = with_network(state.totals_of(days), registry, settings).sortWithinPartitions("sensor", "slot")
+        revised = history.advance(Tiles(slots, settings).period_moments().withColumnRenamed("period", "era"), plan)
+        newest = revised.join(plan.selectExpr("city", "sensor", "array_max(eras) AS era"), ["sensor", "era"])
+        current = with_correlation(newest.where(f"shared_slots >= {settings.min_shared_slots}"), settings, _FLAT_WITHIN)
         pairs.upsert(current.select("*", *named(is_donor=f"(r >= {settings.min_correlation}D) IS TRUE")))
 
     run_stream(pace.read(spark, tables, "readings").select("sensor", "ts", metric), folder, handle, pace)

@@ -1,7 +1,13 @@
-"""The two main jobs on arriving payloads. A late payload revises the windows of its readings and no others."""
+"""The two main jobs on arriving payloads.
+
+A payload, however late, revises the windows of its readings and no others. In the archive, only those days of its
+own sensors are written.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from sensorgrid.functions.sql import named
@@ -14,23 +20,28 @@ from sensorgrid.settings import CORE, DEFAULTS, EXTENDED, WINDOWS, FillSettings,
 from sensorgrid.sinks.archive import BATCH_TYPES
 from sensorgrid.sinks.keyed_table import KeyedTable, sensor_shard
 from sensorgrid.sinks.reports import report
-from sensorgrid.sources import devices, feeds, stations
+from sensorgrid.sources import devices, feeds
 from sensorgrid.streaming.runner import UNTIL_CAUGHT_UP, Pace, run_stream
 from sensorgrid.streaming.slot_state import SlotState
 
+_WINDOW = ["sensor", "batch_number"]
+
 
 def _in_touched_batches(touched: DataFrame, run: ProfileRun, state: SlotState) -> DataFrame:
-    """Every sensor and window that shares a batch file with a touched one: files are rewritten whole."""
+    """Every sensor and window that shares a batch file with a touched one, since files are rewritten whole.
+
+    Each has its ``place_columns``, and tells whether it ``is_changed`` itself.
+    """
     # As a struct, a null city matches too. Sensors without a city share their batches.
-    places = run.registry.selectExpr("sensor", "struct(city) AS place")
-    windows = touched.select("sensor", "batch_number").distinct()
+    places = feeds.with_location(run.registry).selectExpr("sensor", *run.place_columns, "struct(city) AS place")
+    windows = touched.selectExpr(*_WINDOW, "true AS is_changed").distinct()
     batches = windows.join(places, "sensor").select("place", "batch_number").distinct()
-    members = batches.join(places, "place").select("sensor", "batch_number", *named(period=state.period))
-    return materialize(members, "touched")
+    members = batches.join(places, "place").drop("place").join(windows, _WINDOW, "left")
+    return materialize(members.select("*", *named(period=state.period)), "touched")
 
 
-def _rewrite(run: ProfileRun, slots: DataFrame) -> int:
-    return run.write_windows(materialize(run.fill_windows(slots), "batches"))
+def _rewrite(run: ProfileRun, slots: DataFrame, touched: DataFrame) -> int:
+    return run.write_windows(materialize(run.fill_windows(slots), "batches"), changed=touched.where("is_changed"))
 
 
 def _archive_content(run: ProfileRun) -> DataFrame:
@@ -47,7 +58,7 @@ def core_stream_ingest(
     pace: Pace = UNTIL_CAUGHT_UP,
 ) -> DataFrame:
     """Keeps the record feed's batch files and archive current as pages arrive, and returns the archive."""
-    run = ProfileRun(CORE, spark, tables, output, settings, windows)
+    run = ProfileRun(CORE, spark, tables, output, settings, windows, recurs=True)
     state = SlotState(spark, f"{run.folder}/slots", run.per_window())
 
     def handle(pages: DataFrame, batch_id: int) -> None:
@@ -58,7 +69,7 @@ def core_stream_ingest(
             _, touched = run_together(
                 spark, lambda: state.add(totals, batch_id), lambda: _in_touched_batches(totals, run, state)
             )
-            return _rewrite(run, means_of(state.totals_of(touched), state.settings))
+            return _rewrite(run, means_of(state.totals_of(touched), state.settings, run.place_columns), touched)
 
         files, counts = run_together(spark, revise, intake.set_aside)
         report(spark, run.folder, f"micro_batch_{batch_id:08d}", input=counts, batch_files=files)
@@ -84,6 +95,7 @@ def extended_stream_ingest(
     tables: str,
     output: str | None = None,
     *,
+    aliases: Mapping[str, str] | None = None,
     settings: FillSettings = DEFAULTS,
     windows: IngestWindows = WINDOWS,
     pace: Pace = UNTIL_CAUGHT_UP,
@@ -93,36 +105,33 @@ def extended_stream_ingest(
     Station lines only add up, so their slot totals are kept. A device entry can be displaced by a
     better one, so the entries themselves are.
     """
-    run = ProfileRun(EXTENDED, spark, tables, output, settings, windows)
+    run = ProfileRun(EXTENDED, spark, tables, output, settings, windows, aliases, recurs=True)
     state = SlotState(spark, f"{run.folder}/station_slots", run.per_window())
     entries = _entries_table(run, state)
 
-    def add_devices(payloads: DataFrame) -> DataFrame:
-        winners = devices.device_readings(payloads)
-        readings = feeds.attach_registry(winners, run.registry, feeds.DEVICE, keep=list(devices.PRECEDENCE_TYPES))
+    def add_devices(readings: DataFrame) -> DataFrame:
         readings = materialize(run.with_batch_number(readings), "entries")
         entries.upsert(readings, _better_entries)
         return readings
 
-    def add_stations(payloads: DataFrame, batch_id: int) -> DataFrame:
-        lines = stations.station_readings(payloads, settings.zone)
-        readings = feeds.attach_registry(lines, run.registry, feeds.STATION)
+    def add_stations(readings: DataFrame, batch_id: int) -> DataFrame:
         totals = materialize(slot_totals(run.with_batch_number(readings), state.settings), "totals")
         state.add(totals, batch_id)
         return totals
 
     def handle(payloads: DataFrame, batch_id: int) -> None:
-        from_devices, from_stations = feeds.split_feeds(spread(payloads))
+        intake = run.take_in_payloads(*feeds.split_feeds(spread(payloads)))
         new_entries, new_totals, counts = run_together(
             spark,
-            lambda: add_devices(from_devices),
-            lambda: add_stations(from_stations, batch_id),
-            lambda: run.screen_payloads(from_devices, from_stations),
+            lambda: add_devices(intake.by_feed[feeds.DEVICE]),
+            lambda: add_stations(intake.by_feed[feeds.STATION], batch_id),
+            intake.set_aside,
         )
-        touched = _in_touched_batches(new_entries.unionByName(new_totals, allowMissingColumns=True), run, state)
-        device_entries = entries.read_beside(touched).join(touched, ["sensor", "batch_number"], "left_semi")
-        station_slots = means_of(state.totals_of(touched), state.settings)
-        files = _rewrite(run, slot_means(device_entries, state.settings).unionByName(station_slots))
+        touched = _in_touched_batches(new_entries.select(*_WINDOW).unionByName(new_totals.select(*_WINDOW)), run, state)
+        device_entries = entries.read_beside(touched).join(touched, _WINDOW)
+        device_slots = slot_means(device_entries, state.settings, run.place_columns)
+        station_slots = means_of(state.totals_of(touched), state.settings, run.place_columns)
+        files = _rewrite(run, device_slots.unionByName(station_slots), touched)
         report(spark, run.folder, f"micro_batch_{batch_id:08d}", input=counts, batch_files=files)
 
     stream = feeds.both_feeds(pace.read(spark, tables, "device_payloads"), pace.read(spark, tables, "station_payloads"))

@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from sensorgrid.functions.times import micros_between
-from sensorgrid.operators.grid import HAS_KEY, slot_totals, usable
-from sensorgrid.runtime import output_folder, run_together
+from sensorgrid.functions.sql import named
+from sensorgrid.functions.times import bucket
+from sensorgrid.operators.grid import HAS_KEY, add_totals, means_of, slot_totals
+from sensorgrid.operators.shape import for_each_metric, slot_start
+from sensorgrid.runtime import materialize, output_folder, read_stored, run_together, store_whole
 from sensorgrid.settings import DEFAULTS, WINDOWS, FillSettings, IngestWindows
+from sensorgrid.sinks.keyed_table import KeyedTable, sensor_shard
 from sensorgrid.sinks.reports import report
-from sensorgrid.streaming.runner import UNTIL_CAUGHT_UP, Pace, run_query, run_stream
-from sensorgrid.streaming.slot_state import SlotState
+from sensorgrid.streaming.dropped import drop_reason, set_readings_aside
+from sensorgrid.streaming.runner import UNTIL_CAUGHT_UP, Pace, run_stream
+from sensorgrid.streaming.slot_state import SlotState, not_yet_merged
 
 
 def stream_slot_means(
@@ -52,21 +57,38 @@ def stream_settled_slots(
 ) -> DataFrame:
     """Appends each slot's means exactly once, for consumers that cannot take a revision.
 
-    A slot is settled when the newest reading lies a window and a pause beyond its end. Rows for it
-    that come in a later micro-batch are lost; ``stream_slot_means`` is the job that revises instead.
-    Readings dated more than a pause after their arrival are left out, or one wrong clock would settle everything.
+    Each sensor has its own watermark: a slot is settled when that sensor's newest reading lies a window and a pause
+    beyond its end. Rows for it that come in a later micro-batch are too ``late``; ``stream_slot_means`` is the job
+    that revises instead. They go to ``dropped`` and are counted in the micro-batch's report, like those without a
+    sensor or a time, and those dated more than a pause after their arrival, which would settle too much.
     """
-    folder = output_folder(spark, output)
-    is_believable = f"{micros_between('received_at', 'ts')} <= {windows.pause_minutes * 60_000_000}L"
-    means = (
-        usable(pace.read(spark, tables, "readings"), settings)
-        .where(is_believable)
-        .withWatermark("ts", f"{windows.minutes + windows.pause_minutes} minutes")
-        .groupBy("sensor", F.window("ts", f"{settings.slot_minutes} minutes"))
-        .agg(F.count("*").alias("reading_count"), *(F.avg(metric).alias(metric) for metric in settings.metrics))
-        .selectExpr("sensor", "window.start AS ts", "reading_count", *settings.metrics)
-    )
-    query = run_query(means.writeStream.format("parquet").option("path", f"{folder}/settled"), folder, pace)
-    lost = sum(state.numRowsDroppedByWatermark for batch in query.recentProgress for state in batch.stateOperators)
-    report(spark, folder, "stream_settled_slots", late_slots=lost)
-    return spark.read.schema(means.schema).parquet(f"{folder}/settled")
+    folder, settings = output_folder(spark, output), settings.values_only()
+    wait = math.ceil((windows.minutes + windows.pause_minutes) / settings.slot_minutes)
+    counts = dict.fromkeys(["sensor", "slot", "reading_count", "batch_id"], "bigint")
+    types = counts | for_each_metric({"sum": "double", "count": "bigint"}, settings.metrics)
+    unsettled = KeyedTable(spark, f"{folder}/unsettled", types, ("sensor", "slot"), {"shard": sensor_shard()})
+    shown = {"sensor": "bigint", "ts": "timestamp", "reading_count": "bigint"}
+    shown |= dict.fromkeys(settings.metrics, "double")
+
+    def handle(readings: DataFrame, batch_id: int) -> None:
+        before = unsettled.read_beside(readings.where(HAS_KEY))
+        watermarks = before.groupBy("sensor").agg(*named(watermark=f"max(slot) - {wait}"))
+        reason = drop_reason(windows, late=f"{bucket('ts', settings.slot_seconds)} < watermark")
+        judged = readings.join(materialize(watermarks, "watermarks"), "sensor", "left")
+        judged = judged.select(*readings.columns, *named(reason=reason))
+        new = slot_totals(judged.where("reason IS NULL"), settings).select("*", *named(batch_id=f"{batch_id}L"))
+        totals = before.unionByName(not_yet_merged(before, new, ["sensor"], batch_id))
+        totals = materialize(add_totals(totals, settings, batch_id="max(batch_id)"), "totals")
+        sensors = totals.groupBy("sensor").agg(*named(watermark=f"max(slot) - {wait}", batch_id="max(batch_id)"))
+        totals = totals.drop("batch_id").join(sensors, "sensor")
+        settled = means_of(totals.where("slot < watermark"), settings).select("*", *named(ts=slot_start(settings)))
+        # Both tables are complete before the state changes, so a repeated micro-batch leaves them as they are.
+        run_together(
+            spark,
+            lambda: store_whole(settled.select(*shown), f"{folder}/settled/micro_batch={batch_id}"),
+            lambda: set_readings_aside(judged, folder, batch_id),
+        )
+        unsettled.replace(totals.where("slot >= watermark"))
+
+    run_stream(pace.read(spark, tables, "readings"), folder, handle, pace)
+    return read_stored(spark, f"{folder}/settled", shown)

@@ -10,14 +10,17 @@ from sensorgrid.operators.grid import signs_of_life, usable
 from sensorgrid.operators.shape import for_each_metric, per_metric
 from sensorgrid.runtime import materialize, output_folder, spread
 from sensorgrid.settings import DEFAULTS, FillSettings
-from sensorgrid.sinks.keyed_table import KeyedTable, sensor_shard
+from sensorgrid.sinks.keyed_table import KeyedTable, sensor_shard, with_shard
 from sensorgrid.sources import feeds
+from sensorgrid.sources.payloads import PAYLOAD_STATUSES
 from sensorgrid.streaming.runner import UNTIL_CAUGHT_UP, Pace, run_stream
 from sensorgrid.streaming.slot_state import not_yet_merged
 
-_DEVICE = ["feed", "device_key"]
+_DEVICE_TYPES = {"feed": "string", "device_key": "string", "shard": "bigint"}
+_DEVICE = list(_DEVICE_TYPES)
+_DEVICES_PER_SHARD = 16_384
 _SENSOR_SHARD = {"shard": sensor_shard()}
-_STATUS_COUNTS = {f"{status}_payloads": status for status in feeds.PAYLOAD_STATUSES}
+_STATUS_COUNTS = {f"{status}_payloads": status for status in PAYLOAD_STATUSES}
 
 _STATUS_TYPES = {
     "sensor": "bigint",
@@ -29,7 +32,7 @@ _STATUS_TYPES = {
 }
 _SPELL_TYPES = {"sensor": "bigint", "first_seen": "timestamp", "last_seen": "timestamp"}
 _ALERT_TYPES = {"sensor": "bigint", "last_seen": "timestamp", "resumed_at": "timestamp", "silent_minutes": "bigint"}
-_COUNT_TYPES = dict.fromkeys(_DEVICE, "string") | dict.fromkeys(_STATUS_COUNTS, "bigint")
+_COUNT_TYPES = _DEVICE_TYPES | dict.fromkeys(_STATUS_COUNTS, "bigint")
 _FETCH_TYPES = _COUNT_TYPES | {
     "place": "struct<fetched_at: timestamp, payload_id: bigint>",
     "status": "string",
@@ -140,7 +143,7 @@ def _fold_settled(fetches: DataFrame) -> DataFrame:
 
 def _fetches(payloads: DataFrame, batch_id: int) -> DataFrame:
     """Each payload as a row of the fetch log, with a count of one under its status."""
-    return feeds.payload_status(*feeds.split_feeds(payloads)).select(*_DEVICE, "status", *named(
+    return feeds.payload_status(*feeds.split_feeds(payloads)).select("feed", "device_key", "status", *named(
         {name: f"IF(status = '{status}', 1L, 0L)" for name, status in _STATUS_COUNTS.items()},
         place="struct(fetched_at, payload_id)",
         batch_id=f"{batch_id}L",
@@ -157,15 +160,14 @@ def _health(folded: DataFrame) -> DataFrame:
 
 
 def stream_payload_health(
-    spark: SparkSession, tables: str, output: str | None = None, *, shards: int = 32, pace: Pace = UNTIL_CAUGHT_UP
+    spark: SparkSession, tables: str, output: str | None = None, *, pace: Pace = UNTIL_CAUGHT_UP
 ) -> DataFrame:
     """Keeps, per device and station, its fetches by status and how many in a row have brought no data.
 
-    The tables hold about a row per device, in ``shards`` files. Allow one per 100,000 devices,
-    and keep the number for as long as the output folder is in use.
+    The tables hold about a row per device, in a number of files that follows the fleet.
     """
     folder = output_folder(spark, output)
-    shard = {"shard": f"pmod(hash(device_key), {shards})"}
+    shard = {"shard": "shard"}
     log = KeyedTable(spark, f"{folder}/fetches", _FETCH_TYPES, (*_DEVICE, "place"), shard)
     health = KeyedTable(spark, f"{folder}/health", _HEALTH_TYPES, tuple(_DEVICE), shard)
 
@@ -174,9 +176,10 @@ def stream_payload_health(
             return _fold_settled(stored.unionByName(not_yet_merged(stored, new, _DEVICE, batch_id)))
 
         fetches = materialize(_fetches(spread(payloads), batch_id), "fetches")
+        fetches = with_shard(fetches, "device_key", f"{folder}/shards", _DEVICES_PER_SHARD)
         log.upsert(_fold_settled(fetches), combine)
         health.replace(_health(log.read_beside(fetches)))
 
     stream = feeds.both_feeds(pace.read(spark, tables, "device_payloads"), pace.read(spark, tables, "station_payloads"))
     run_stream(stream, folder, handle, pace)
-    return health.read()
+    return health.read().drop("shard")

@@ -1,76 +1,158 @@
-"""Stand-in values for gaps that are still open, corrected as a gap grows into another tier or closes."""
+"""Stand-in values for gaps that are still open, corrected as a gap grows into another tier or closes.
+
+A stand-in rests on everything that was measured up to the end of its own week, and on nothing later. So new readings
+change only the recent rows, and the grid is the same however the stream is cut. What earlier weeks have taught is
+kept as each pair's running moments and each sensor's weekly medians; their slots are not read again.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from sensorgrid.functions.sql import any_of, named
-from sensorgrid.operators.chain import fill_slots
-from sensorgrid.operators.grid import means_of, slot_totals
+from sensorgrid.operators import climatology, donors
+from sensorgrid.operators.chain import with_holes_replaced
+from sensorgrid.operators.gaps import donors_may_fill, has_hole, list_gaps
+from sensorgrid.operators.grid import interpolate, means_of, slot_totals
 from sensorgrid.operators.merge import SLOT_KEY
-from sensorgrid.operators.networks import sensor_cities
+from sensorgrid.operators.networks import sensor_cities, with_network
 from sensorgrid.operators.ordered import each_between
 from sensorgrid.operators.shape import for_each_metric, publish
+from sensorgrid.operators.tiles import Tiles
 from sensorgrid.runtime import materialize, output_folder, run_together
-from sensorgrid.settings import DEFAULTS, FillSettings
+from sensorgrid.settings import DEFAULTS, WINDOWS, FillSettings, IngestWindows
 from sensorgrid.sinks.keyed_table import KeyedTable, sensor_shard
 from sensorgrid.sources.tables import read_table
+from sensorgrid.streaming.dropped import drop_reason, set_readings_aside
+from sensorgrid.streaming.pair_history import ERA_DAYS, PairHistory
 from sensorgrid.streaming.runner import UNTIL_CAUGHT_UP, Pace, run_stream
-from sensorgrid.streaming.slot_state import SlotState, grid_table
+from sensorgrid.streaming.slot_state import ANY_READING, DayIndex, SlotState, grid_table
 
 
-def _newest_per_metric(settings: FillSettings) -> dict[str, str]:
-    """The aggregates over slot totals that find each metric's newest slot."""
-    return for_each_metric({"newest": "max(IF({m}_count > 0, slot, NULL))"}, settings.metrics)
+def _known_before(channel: str, slot: str) -> str:
+    """The aggregate over a day index that finds a slot with a value before another, on the last day that has one."""
+    oldest, newest = f"{channel}_oldest", f"{channel}_newest"
+    return f"max(CASE WHEN {newest} < {slot} THEN {newest} WHEN {oldest} < {slot} THEN {oldest} END)"
 
 
-def _revision_ranges(known: DataFrame, totals: DataFrame, registry: DataFrame, settings: FillSettings) -> DataFrame:
-    """Per sensor of a touched city: its newest slots, the city's clock ``now``, and the slot to ``revise_from``.
+class _StandIns:
+    """The stream's memory, and the steps from a micro-batch's slot totals to the rows that they change."""
 
-    ``known`` holds each sensor's newest slots before the micro-batch whose ``totals`` these are.
-    A sensor without a city is a network of its own.
-    """
-    per_metric = _newest_per_metric(settings)
-    newest = ["newest", *per_metric]
-    arrived = totals.groupBy("sensor").agg(*named(per_metric, newest="max(slot)", oldest="min(slot)"))
-    closed_gaps = [f"IF({name} IS NULL, NULL, old_{name})" for name in per_metric]
-    sensors = (
-        known.selectExpr("sensor", *(f"{name} AS old_{name}" for name in newest))
-        .join(arrived, "sensor", "full")
-        .join(sensor_cities(registry), "sensor", "left")
-        .select("sensor", "old_newest", *named(
-            {name: f"greatest({name}, old_{name})" for name in newest},
-            network="struct(city, IF(city IS NULL, sensor, NULL) AS lone_sensor)",
-            changed_from=f"least(oldest, {', '.join(closed_gaps)})",
+    def __init__(self, spark: SparkSession, folder: str, registry: DataFrame, settings: FillSettings):
+        self._spark, self._registry, self._settings = spark, registry, settings
+        self._slots = SlotState(spark, f"{folder}/slots", settings)
+        self._days = DayIndex(spark, f"{folder}/days", self._slots)
+        self._pairs = PairHistory(spark, f"{folder}/moments")
+        self._era_slots = ERA_DAYS * self._slots.day_slots
+        self._by_era = settings.but(scope=("era",), scope_minutes=self._era_slots * settings.slot_minutes)
+        key = {"sensor": "bigint", "era": "bigint", "week_hour": "int"}
+        types = key | for_each_metric({"median": "double"}, settings.metrics)
+        self._medians = KeyedTable(
+            spark, f"{folder}/medians", types, tuple(key), {"era": "era", "shard": sensor_shard()}
+        )
+        # A gap changes tier for as long as it is shorter than an outage.
+        self._settling = max(settings.climatology_slots, settings.donor_slots) + 2 * settings.interpolation_slots + 1
+
+    def revise(self, totals: DataFrame, batch_id: int) -> DataFrame:
+        """Adds the totals, and returns the finished rows of every era that they can have changed."""
+        settings = self._settings
+        run_together(self._spark, lambda: self._slots.add(totals, batch_id), lambda: self._days.add(totals))
+        days = self._days_of_touched_networks(totals)
+        plan = materialize(self._plan(days, totals), "plan")
+        grid = self._interpolated(days, plan)
+        revised = grid.where("era > settled_era")
+        holed, _ = run_together(
+            self._spark,
+            lambda: self._donor_filled(grid, revised, plan),
+            lambda: self._medians.upsert(climatology.hourly_medians(revised, self._by_era)),
+        )
+        holed = climatology.fill_from_medians(holed, self._usual_values(holed), self._by_era)
+        filled = climatology.mark_outages(with_holes_replaced(revised, holed), settings)
+        is_open = any_of(f"slot > {metric}_newest" for metric in settings.metrics)
+        marked = filled.select("*", *named(is_open=f"{is_open} IS TRUE", revision="1"))
+        return publish(marked, settings, keep=["is_open", "revision"])
+
+    def _era(self, slot: str) -> str:
+        return f"floor(({slot}) / {self._era_slots}D)"
+
+    def _days_of_touched_networks(self, totals: DataFrame) -> DataFrame:
+        """The day index of every sensor that shares a ``network`` with a new reading. One without a city is alone."""
+        cities = sensor_cities(self._registry)
+        touched = totals.select("sensor").distinct().join(cities, "sensor", "left")
+        members = touched.unionByName(cities.join(touched.select("city"), "city", "left_semi")).distinct()
+        members = members.select("sensor", *named(network="struct(city, IF(city IS NULL, sensor, NULL) AS alone)"))
+        members = materialize(members, "members")
+        return self._days.read_beside(members).join(members, "sensor")
+
+    def _plan(self, days: DataFrame, totals: DataFrame) -> DataFrame:
+        """Per sensor: its newest slots, its network's clock ``now``, the ``eras`` to revise and the ``settled_era``.
+
+        A new value changes its channel back to the value before it or, if it is the first, to the sensor's start.
+        And the network's rows must be drawn on from the last reading before the new ones.
+        """
+        metrics, channels = self._settings.metrics, self._days.channels
+        arrived = self._days.summarise(totals).groupBy("sensor")
+        arrived = arrived.agg(*named(for_each_metric({"new": "min({m}_oldest)"}, channels)))
+        days = days.join(arrived, "sensor", "left")
+        days = days.join(days.groupBy("network").agg(*named(since=f"min({ANY_READING}_new)")), "network")
+        start = f"min({ANY_READING}_oldest)"
+        changed = [f"IF(count({m}_new) > 0, coalesce({_known_before(m, f'{m}_new')}, {start}), NULL)" for m in metrics]
+        newest = for_each_metric({"newest": "max({m}_newest)"}, channels)
+        sensors = days.groupBy("network", "sensor").agg(*named(
+            newest, changed=f"least(min(since), {', '.join(changed)})", clock=_known_before(ANY_READING, "since")
         ))
-    )
-    # A gap changes tier for as long as it is shorter than an outage.
-    settling = settings.climatology_slots + 2 * settings.interpolation_slots + 1
-    clocks = sensors.groupBy("network").agg(*named(
-        now="max(newest)",
-        revise_from=f"least(min(changed_from), max(old_newest)) - {settling}",
-        is_touched="count(changed_from) > 0",
-    ))
-    return sensors.join(clocks.where("is_touched"), "network").select("sensor", *newest, "now", "revise_from")
-
-
-def _fill_ranges(state: SlotState, ranges: DataFrame, registry: DataFrame, history_days: int) -> DataFrame:
-    """The finished rows of each sensor's range, learned from the range itself and the days before it."""
-    settings = state.settings
-    first_day = f"floor(revise_from / {state.day_slots}D) - {history_days}"
-    days = each_between(ranges, first_day, f"floor(now / {state.day_slots}D)", "period")
-    days = materialize(days.select("sensor", "period"), "days")
-    # An empty slot at the city's newest time draws a silent sensor's grid up to it.
-    clock = ranges.where("newest < now").selectExpr("sensor", "now AS slot")
-    slots = means_of(state.totals_of(days), settings).unionByName(clock, allowMissingColumns=True)
-    is_open = any_of(f"slot > {name}" for name in _newest_per_metric(settings))
-    filled = (
-        fill_slots(slots, registry, state.spanning(days))
-        .join(ranges, "sensor")
-        .where("slot >= revise_from AND newest >= first_slot")
-        .select("*", *named(is_open=f"{is_open} IS TRUE", revision="1"))
-    )
-    return publish(filled, settings, keep=["is_open", "revision"])
+        networks = sensors.groupBy("network").agg(*named(
+            now=f"max({ANY_READING}_newest)",
+            settled_era=f"{self._era(f'least(min(changed), max(clock)) - {self._settling}')} - 1",
+        ))
+        eras = f"sequence(settled_era + 1, {self._era('now')})"
+        return sensors.join(networks, "network").select("sensor", *newest, "now", "settled_era", *named(eras=eras))
+
+    def _interpolated(self, days: DataFrame, plan: DataFrame) -> DataFrame:
+        """Tier 1 for the revised eras, and for long enough before them to see where their short gaps begin.
+
+        Of older days, only a sensor's first is loaded, and the last on which it had each metric.
+        """
+        settings, newest = self._settings, [f"{metric}_newest" for metric in self._settings.metrics]
+        plan = plan.select("*", *named(from_slot=f"(settled_era + 1) * {self._era_slots} - {self._settling}"))
+        days = days.join(plan.select("sensor", "from_slot", "now"), "sensor")
+        is_old = f"{ANY_READING}_newest < from_slot"
+        anchors = ["min(period)", *(f"max(IF({name} IS NULL, NULL, period))" for name in newest)]
+        old_days = days.where(is_old).groupBy("sensor").agg(*named(days=f"array({', '.join(anchors)})"))
+        old_days = old_days.select("sensor", *named(period="explode(array_distinct(array_compact(days)))"))
+        loaded = materialize(days.where(f"NOT {is_old}").select("sensor", "period").unionByName(old_days), "days")
+        # An empty slot at the network's newest time draws a silent sensor's grid up to it.
+        clock = plan.where(f"{ANY_READING}_newest < now").selectExpr("sensor", "now AS slot")
+        slots = means_of(self._slots.totals_of(loaded), settings).unionByName(clock, allowMissingColumns=True)
+        notes = with_network(plan.select("sensor", "from_slot", "settled_era", *newest), self._registry, settings)
+        span = plan.selectExpr(f"coalesce(max(now - from_slot), 0) + {len(anchors) * self._slots.day_slots}").first()[0]
+        bounded = settings.but(scope_minutes=span * settings.slot_minutes)
+        grid = interpolate(slots.join(notes, "sensor"), bounded, from_slot="from_slot")
+        return materialize(grid.select("*", *named(era=self._era("slot"), has_hole=has_hole(settings))), "grid")
+
+    def _donor_filled(self, grid: DataFrame, revised: DataFrame, plan: DataFrame) -> DataFrame:
+        """Tier 2 on the revised rows that have a hole, with each era's correlations as they stand at its end."""
+        settings, by_era = self._settings, self._by_era
+        tiles = Tiles(revised, by_era)
+        pairs = with_network(self._pairs.advance(tiles.moments(), plan), self._registry, settings)
+        offered = donors.select_donors(donors.both_ways(donors.with_correlation(pairs, settings), by_era), settings)
+        gaps = list_gaps(grid.where("has_hole AND city IS NOT NULL"), settings, keep=["city", "panels", "first_slot"])
+        gaps = gaps.where(donors_may_fill("gap_last - gap_first + 1", settings)).drop("known_before", "known_after")
+        gaps = each_between(gaps, self._era("gap_first"), self._era("gap_last"), "era")
+        fills = donors.donor_fills(tiles, gaps, by_era, offered).drop("era")
+        short_gaps = settings.but(scope_minutes=settings.donor_minutes)
+        return materialize(donors.merge_fills(revised.where("has_hole"), fills, short_gaps), "donor-filled")
+
+    def _usual_values(self, holed: DataFrame) -> DataFrame:
+        """For the hours that Tier 3 may fill: the median of the sensor's weekly medians for that hour so far."""
+        hour = ["sensor", "era", "week_hour"]
+        wanting = climatology.with_week_hour(climatology.wanting_medians(holed, self._settings), self._settings)
+        hours = wanting.select(*hour, *named(first_era=self._era("first_slot"))).distinct()
+        spans = hours.groupBy("sensor", "first_era").agg(*named(last_era="max(era)"))
+        weeks = self._medians.read_beside(each_between(spans, "first_era", "last_era", "era"))
+        earlier = hours.join(weeks.withColumnRenamed("era", "week"), ["sensor", "week_hour"]).where("week <= era")
+        usual = for_each_metric({"median": "median({m}_median)"}, self._settings.metrics)
+        return earlier.groupBy(*hour).agg(*named(usual))
 
 
 def _with_revisions(stored: DataFrame, new: DataFrame) -> DataFrame:
@@ -89,40 +171,33 @@ def stream_provisional_fill(
     tables: str,
     output: str | None = None,
     *,
-    history_days: int = 28,
     settings: FillSettings = DEFAULTS,
+    windows: IngestWindows = WINDOWS,
     pace: Pace = UNTIL_CAUGHT_UP,
 ) -> DataFrame:
     """Keeps a filled grid that runs up to each city's newest slot, with stand-in values for gaps still open.
 
-    A silent channel first holds its last value, then follows its donors, then its medians, and
-    is finally marked as down; each step, and the reading that closes the gap, corrects the rows
-    published before. ``is_open`` marks rows that wait for such a reading and ``revision`` counts a
-    row's versions. Donors and medians are learned from ``history_days`` before the revised range,
-    and a sensor that has been silent for longer than that gets no further rows.
+    By how long it has been silent, a channel first holds its last value, then follows its donors, then its usual
+    value for the hour, and is finally marked as down, for however long that lasts. Each step, and the reading that
+    closes the gap, corrects the rows published before. ``is_open`` marks rows that wait for such a reading, and
+    ``revision`` counts a row's versions; nothing else depends on how the stream is cut.
+
+    A reading dated more than a pause after its arrival would move a whole city's clock. It goes to ``dropped``
+    and is counted in the micro-batch's report, like one without a sensor or a time.
     """
     folder = output_folder(spark, output)
-    registry = read_table(spark, tables, "sensor_registry")
-    state = SlotState(spark, f"{folder}/slots", settings.values_only().but(skip_unmeasured=True))
+    settings = settings.values_only().but(skip_unmeasured=True)
+    stand_ins = _StandIns(spark, folder, read_table(spark, tables, "sensor_registry"), settings)
     grid = grid_table(spark, f"{folder}/grid", settings, is_open="boolean", revision="int")
-    sensors = KeyedTable(
-        spark,
-        f"{folder}/sensors",
-        types=dict.fromkeys(["sensor", "newest", *_newest_per_metric(settings)], "bigint"),
-        key=("sensor",),
-        folders={"shard": sensor_shard()},
-    )
 
     def handle(readings: DataFrame, batch_id: int) -> None:
-        totals = materialize(slot_totals(readings, state.settings), "totals")
-        _, ranges = run_together(
-            spark,
-            lambda: state.add(totals, batch_id),
-            lambda: materialize(_revision_ranges(sensors.read(), totals, registry, settings), "ranges"),
-        )
-        grid.upsert(_fill_ranges(state, ranges, registry, history_days), _with_revisions)
-        # Last, so that a repeated micro-batch still sees which gaps it closed.
-        sensors.upsert(ranges)
+        judged = readings.select("*", *named(reason=drop_reason(windows)))
+
+        def revise() -> None:
+            totals = materialize(slot_totals(judged.where("reason IS NULL"), settings), "totals")
+            grid.upsert(stand_ins.revise(totals, batch_id), _with_revisions)
+
+        run_together(spark, revise, lambda: set_readings_aside(judged, folder, batch_id))
 
-    run_stream(pace.read(spark, tables, "readings").select("sensor", "ts", *settings.metrics), folder, handle, pace)
+    run_stream(pace.read(spark, tables, "readings"), folder, handle, pace)
     return grid.read()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from sensorgrid.functions.sql import named
@@ -10,48 +12,35 @@ from sensorgrid.operators.ordered import along, following, previous
 from sensorgrid.operators.shape import for_each_metric, publish_values
 from sensorgrid.runtime import materialize, output_folder, run_together
 from sensorgrid.settings import DEFAULTS, FillSettings
-from sensorgrid.sinks.keyed_table import KeyedTable, sensor_shard
 from sensorgrid.streaming.runner import UNTIL_CAUGHT_UP, Pace, run_stream
-from sensorgrid.streaming.slot_state import SlotState, grid_table
+from sensorgrid.streaming.slot_state import DayIndex, SlotState, grid_table
 
 _DAY = ["sensor", "period"]
 
 
-class _DayIndex:
-    """Which metrics each sensor has on each day that it reported: enough to tell what a new reading can change."""
-
-    def __init__(self, spark: SparkSession, path: str, state: SlotState):
-        self._period, self._metrics = state.period, state.settings.metrics
-        self._flags = for_each_metric({"known": "max({m}_count) > 0"}, self._metrics)
-        types = dict.fromkeys(_DAY, "bigint") | dict.fromkeys(self._flags, "boolean")
-        self._table = KeyedTable(spark, path, types, key=tuple(_DAY), folders={"shard": sensor_shard()})
-
-    def add(self, totals: DataFrame) -> DataFrame:
-        """Notes new slot totals. Returns the sensor days to load, and whether each ``is_stale`` or only a neighbour."""
-        touched = totals.groupBy("sensor", *named(period=self._period)).agg(*named(self._flags))
-        self._table.upsert(touched, self._combine)
-        needs = self._needs(self._table.read_beside(touched))
-        stale = needs.selectExpr("*", "explode(needs) AS period").join(touched, _DAY, "left_semi").drop("period")
-        loaded = stale.selectExpr("*", "explode(needs) AS period")
-        return materialize(loaded.groupBy(*_DAY).agg(*named(is_stale="bool_or(period = day)")), "revised-days")
+def _needs(days: DataFrame, metrics: Sequence[str]) -> DataFrame:
+    """Per sensor and ``day``, the days that its stretch of the grid ``needs``.
 
-    def _combine(self, stored: DataFrame, new: DataFrame) -> DataFrame:
-        return stored.unionByName(new).groupBy(*_DAY).agg(*named({flag: f"bool_or({flag})" for flag in self._flags}))
+    A day answers for the grid from its first reading up to the next day's first. That stretch
+    depends on the day itself, on the next day with a reading, and per metric on the nearest days
+    with a value on either side, however far away.
+    """
+    looks = {"next_day": following("period")}
+    for metric in metrics:
+        looks |= {f"{metric}_before": previous(f"{metric}_day"), f"{metric}_after": following(f"{metric}_day")}
+    known = days.select("*", *named(for_each_metric({"day": "IF({m}_newest IS NULL, NULL, period)"}, metrics)))
+    needs = f"array_distinct(array_compact(array(period, {', '.join(looks)})))"
+    # A sensor has 365 of these rows a year, so they need no blocks.
+    return along(known, ["sensor"], "period", None, **looks).select("sensor", *named(day="period", needs=needs))
 
-    def _needs(self, days: DataFrame) -> DataFrame:
-        """Per sensor and ``day``, the days that its stretch of the grid ``needs``.
 
-        A day answers for the grid from its first reading up to the next day's first. That stretch
-        depends on the day itself, on the next day with a reading, and per metric on the nearest days
-        with a value on either side, however far away.
-        """
-        looks = {"next_day": following("period")}
-        for metric in self._metrics:
-            looks |= {f"{metric}_before": previous(f"{metric}_day"), f"{metric}_after": following(f"{metric}_day")}
-        known = days.select("*", *named(for_each_metric({"day": "IF({m}_known, period, NULL)"}, self._metrics)))
-        needs = f"array_distinct(array_compact(array(period, {', '.join(looks)})))"
-        # A sensor has 365 of these rows a year, so they need no blocks.
-        return along(known, ["sensor"], "period", None, **looks).select("sensor", *named(day="period", needs=needs))
+def _revised_days(index: DayIndex, totals: DataFrame, metrics: Sequence[str]) -> DataFrame:
+    """Notes new slot totals. Returns the sensor days to load, and whether each ``is_stale`` or only a neighbour."""
+    index.add(totals)
+    needs, touched = _needs(index.read_beside(totals), metrics), index.summarise(totals)
+    stale = needs.selectExpr("*", "explode(needs) AS period").join(touched, _DAY, "left_semi").drop("period")
+    loaded = stale.selectExpr("*", "explode(needs) AS period")
+    return materialize(loaded.groupBy(*_DAY).agg(*named(is_stale="bool_or(period = day)")), "revised-days")
 
 
 def stream_resample(
@@ -65,12 +54,14 @@ def stream_resample(
     """Keeps the interpolated grid current. A reading, however late, revises its slot and the fills that rest on it."""
     folder = output_folder(spark, output)
     state = SlotState(spark, f"{folder}/slots", settings.values_only())
-    index = _DayIndex(spark, f"{folder}/days", state)
+    index = DayIndex(spark, f"{folder}/days", state)
     grid = grid_table(spark, f"{folder}/grid", settings)
 
     def handle(readings: DataFrame, batch_id: int) -> None:
         totals = materialize(slot_totals(readings, state.settings), "totals")
-        _, days = run_together(spark, lambda: state.add(totals, batch_id), lambda: index.add(totals))
+        _, days = run_together(
+            spark, lambda: state.add(totals, batch_id), lambda: _revised_days(index, totals, settings.metrics)
+        )
         slots = state.totals_of(days).select("sensor", "slot", "is_stale", *settings.metrics)
         revised = interpolate(slots, state.spanning(days)).where("is_stale")
         grid.upsert(publish_values(revised, settings))

@@ -6,7 +6,6 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from sensorgrid.runtime import scratch_scope
 from sensorgrid.sources.tables import stream_table
@@ -45,15 +44,10 @@ def run_stream(
         with scratch_scope(spark):
             handle(rows, batch_id)
 
-    run_query(stream.writeStream.outputMode(mode).foreachBatch(handle_and_tidy), folder, pace)
-
-
-def run_query(writer: DataStreamWriter, folder: str, pace: Pace) -> StreamingQuery:
-    """Runs a query at this pace until it ends, saving progress in ``<folder>/progress``."""
     trigger = {"processingTime": f"{pace.poll_seconds} seconds"} if pace.poll_seconds else {"availableNow": True}
-    query = writer.option("checkpointLocation", f"{folder}/progress").trigger(**trigger).start()
+    writer = stream.writeStream.outputMode(mode).foreachBatch(handle_and_tidy).trigger(**trigger)
+    query = writer.option("checkpointLocation", f"{folder}/progress").start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
-    return query

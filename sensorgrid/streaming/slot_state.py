@@ -10,10 +10,13 @@ from sensorgrid.functions.sql import named
 from sensorgrid.functions.times import DAY_SECONDS, local_date
 from sensorgrid.operators.grid import add_totals
 from sensorgrid.operators.merge import SLOT_KEY
-from sensorgrid.operators.shape import slot_start
+from sensorgrid.operators.shape import for_each_metric, slot_start
 from sensorgrid.settings import METADATA_TYPES, FillSettings
 from sensorgrid.sinks.keyed_table import KeyedTable, sensor_shard
 
+# Stands beside the metrics' names for a slot that has a reading, whatever its values.
+ANY_READING = "reading"
+
 
 def not_yet_merged(stored: DataFrame, new: DataFrame, key: Sequence[str], batch_id: int) -> DataFrame:
     """The new rows whose stored row does not hold this micro-batch yet.
@@ -74,3 +77,33 @@ class SlotState:
     def _completed(self, totals: DataFrame) -> DataFrame:
         means = {metric: f"try_divide({metric}_sum, {metric}_count)" for metric in self.settings.metrics}
         return totals.select("*", *named(means, period=self.period, ts=slot_start(self.settings)))
+
+
+class DayIndex:
+    """Per sensor and day (``period``) of a slot state: the ``_oldest`` and ``_newest`` slot of each channel.
+
+    That is enough to tell what a new reading can change, and which days to load for it.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, state: SlotState):
+        self._period, self.channels = state.period, (ANY_READING, *state.settings.metrics)
+        self._merged = for_each_metric({"oldest": "min({m}_oldest)", "newest": "max({m}_newest)"}, self.channels)
+        key = ("sensor", "period")
+        types = dict.fromkeys([*key, *self._merged], "bigint")
+        self._table = KeyedTable(spark, path, types, key, folders={"shard": sensor_shard()})
+
+    def summarise(self, totals: DataFrame) -> DataFrame:
+        """Slot totals as rows of the index."""
+        known = "IF({m}_count > 0, slot, NULL)"
+        ends = for_each_metric({"oldest": f"min({known})", "newest": f"max({known})"}, self.channels)
+        return totals.groupBy("sensor", *named(period=self._period)).agg(*named(ends))
+
+    def add(self, totals: DataFrame) -> None:
+        def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
+            return stored.unionByName(new).groupBy(*self._table.key).agg(*named(self._merged))
+
+        self._table.upsert(self.summarise(totals), combine)
+
+    def read_beside(self, sensors: DataFrame) -> DataFrame:
+        """All days of these sensors, and of the others in their shards."""
+        return self._table.read_beside(sensors)

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sensorgrid.functions.times import instant, local_date
-from sensorgrid.operators.merge import newest_rows
-from sensorgrid.runtime import output_folder, spread
+from sensorgrid.operators.merge import best_row, newest_rows
+from sensorgrid.runtime import materialize, output_folder, spread
 from sensorgrid.settings import DEFAULTS, WINDOWS, FillSettings, IngestWindows
 from sensorgrid.sinks.archive import archive_table
-from sensorgrid.sinks.keyed_table import KeyedTable
-from sensorgrid.sources.devices import DEVICE_METRICS, PRECEDENCE_TYPES, best_entries, flatten_history
+from sensorgrid.sinks.keyed_table import SENSORS_PER_SHARD, KeyedTable, with_shard
+from sensorgrid.sources.devices import DEVICE_METRICS, PRECEDENCE, PRECEDENCE_TYPES, best_entries, flatten_history
 from sensorgrid.streaming.runner import UNTIL_CAUGHT_UP, Pace, run_stream
 
 
@@ -24,7 +24,7 @@ def stream_archive_upsert(
 ) -> DataFrame:
     """Keeps a duplicate-free archive from the stream of appended grid rows: the highest ``line_id`` of a slot wins."""
     folder = output_folder(spark, output)
-    archive = archive_table(spark, f"{folder}/archive", settings, {"line_id": "bigint"})
+    archive = archive_table(spark, f"{folder}/archive", settings, {"line_id": "bigint"}, by_day=True)
 
     def handle(rows: DataFrame, batch_id: int) -> None:
         archive.upsert(newest_rows(rows), lambda stored, new: newest_rows(stored.unionByName(new)))
@@ -38,24 +38,25 @@ def stream_device_dedup(
     tables: str,
     output: str | None = None,
     *,
-    shards: int = 8,
+    devices_per_shard: int = SENSORS_PER_SHARD,
     windows: IngestWindows = WINDOWS,
     pace: Pace = UNTIL_CAUGHT_UP,
 ) -> DataFrame:
     """Keeps one reading per device and time from overlapping histories.
 
     Entries are not cut to their payload's window, so neighbouring fetches make up for a failed one.
-    Each day is stored in ``shards`` files. Allow one per 1,000 devices, and keep the number for as
-    long as the output folder is in use.
+    A file holds one day of about ``devices_per_shard`` devices, so their number follows the fleet.
     """
     folder = output_folder(spark, output)
     types = {"device_key": "string", "ts": "timestamp"} | PRECEDENCE_TYPES | dict.fromkeys(DEVICE_METRICS, "double")
-    folders = {"day": local_date("ts", "UTC"), "shard": f"pmod(hash(device_key), {shards})"}
-    winners = KeyedTable(spark, f"{folder}/readings", types, ("device_key", "ts"), folders)
+    folders = {"day": local_date("ts", "UTC"), "shard": "shard"}
+    winners = KeyedTable(spark, f"{folder}/readings", types | {"shard": "bigint"}, ("device_key", "ts"), folders)
 
     def handle(payloads: DataFrame, batch_id: int) -> None:
         plausible = flatten_history(spread(payloads)).where(f"ts >= {instant(windows.origin)} AND ts <= fetched_at")
-        winners.upsert(best_entries(plausible), lambda stored, new: best_entries(stored.unionByName(new)))
+        entries = materialize(best_entries(plausible), "entries")
+        sharded = with_shard(entries, "device_key", f"{folder}/shards", devices_per_shard)
+        winners.upsert(sharded, lambda stored, new: best_row(stored.unionByName(new), winners.key, lowest=PRECEDENCE))
 
     run_stream(pace.read(spark, tables, "device_payloads"), folder, handle, pace)
-    return winners.read().drop("entry_no")
+    return winners.read().drop("entry_no", "shard")

@@ -128,11 +128,11 @@ def donors_of(pairs, least=0.7):
     return grouped([pair for pair in pairs if pair["r"] is not None and pair["r"] >= least], "sensor", "metric")
 
 
-def axis_cells(grid, city_of, metrics=CORE):
+def axis_cells(grid, city_of, metrics=CORE, unmeasured=False):
     for metric in metrics:
         values = values_by_time(grid, metric)
         for (city,), sensors in grouped(
-            [sensor for sensor in sorted(grid) if sensor in city_of and values[sensor]], city_of.get
+            [sensor for sensor in sorted(grid) if sensor in city_of and (values[sensor] or unmeasured)], city_of.get
         ).items():
             axis = sorted({ts for sensor in sensors for ts in values[sensor]})
             for sensor in sensors:
@@ -148,10 +148,10 @@ def axis_cells(grid, city_of, metrics=CORE):
                         }
 
 
-def eligible(grid, city_of, metrics=CORE, step=SLOT):
+def eligible(grid, city_of, metrics=CORE, step=SLOT, unmeasured=False):
     return [
         cell
-        for cell in axis_cells(grid, city_of, metrics)
+        for cell in axis_cells(grid, city_of, metrics, unmeasured)
         if REACH // step < cell["run_slots"] <= DONOR_LIMIT // step
         and grid[cell["sensor"]][0]["ts"] <= cell["ts"] <= grid[cell["sensor"]][-1]["ts"]
     ]
@@ -218,7 +218,8 @@ def filled(readings, city_of, metrics=CORE, step=SLOT, skip_unmeasured=False, hi
     grid = interpolated(readings, metrics, step)
     teacher = grid if history is None else history
     donors = donors_of(pairs_of(teacher, city_of, metrics))
-    put_fills(grid, donor_fills(grid, eligible(grid, city_of, metrics, step), donors, step), step)
+    cells = eligible(grid, city_of, metrics, step, unmeasured=history is not None)
+    put_fills(grid, donor_fills(grid, cells, donors, step), step)
     return rows_of(finish(grid, usual_values(teacher, metrics), metrics, step, skip_unmeasured))
 
 

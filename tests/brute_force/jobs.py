@@ -2,6 +2,7 @@
 
 import re
 from bisect import bisect_left
+from copy import copy
 from functools import cache
 
 from tests.brute_force.basics import (
@@ -353,3 +354,40 @@ def batch_sequence_audit(tables):
                 }
             )
     return rows
+
+
+def changed(tables, **rows):
+    other = copy(tables)
+    vars(other).update(rows)
+    return other
+
+
+def ingest_and_deliver(tables, until):
+    woken = changed(tables, ingest_cursors=[cursor | {"woke_at": until} for cursor in tables.ingest_cursors])
+    new = {(batch["city"], batch["file_name"]): batch for batch in catch_up_from_cursor(woken)}
+    old = {(file["city"], file["file_name"]): file | {"row_count": None} for file in tables.batch_manifest}
+    answered = {(reply["city"], reply["file_name"]) for reply in tables.upload_replies}
+    accepted = [new[key] | {"reply_id": 0, "replied_at": until, "http_status": 200} for key in new.keys() - answered]
+    folders = changed(tables, batch_manifest=[*(old | new).values()], upload_replies=tables.upload_replies + accepted)
+    return [row | {"is_new": (row["city"], row["file_name"]) in new} for row in deliver_batches(folders)]
+
+
+def recover_renamed_columns(tables, aliases):
+    def renamed(payload):
+        header, *lines = csv_lines(payload["body"]) or [""]
+        names = cells_of(header) if header else []
+        mapped = [aliases[name] if aliases.get(name, name) not in names else name for name in names]
+        return payload | {"body": "\n".join([",".join(mapped), *lines])} if mapped != names else None
+
+    def only_stations(payloads):
+        return changed(tables, device_payloads=[], station_payloads=list(payloads))
+
+    remapped = unify_feeds(only_stations(filter(None, map(renamed, tables.station_payloads))))
+    affected = {(row["sensor"], window_number(row["ts"])) for row in remapped}
+    before = {(row["sensor"], row["ts"]): row for row in extended_window_batches(tables)}
+    rows = []
+    for row in extended_window_batches(only_stations(renamed(one) or one for one in tables.station_payloads)):
+        if (row["sensor"], row["batch_number"]) in affected:
+            old = before.get((row["sensor"], row["ts"]), {})
+            rows.append(row | {"gained_cells": sum(row[m] is not None and old.get(m) is None for m in EXTENDED)})
+    return rows

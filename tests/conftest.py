@@ -41,4 +41,6 @@ def empty(tmp_path_factory) -> Tables:
 
 @pytest.fixture(scope="session")
 def sample() -> Tables:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of sample tables")
     return Tables(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))

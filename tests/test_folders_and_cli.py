@@ -13,7 +13,7 @@ from sensorgrid.sources.monthly_files import monthly_lines
 from tests.brute_force import fleet, jobs
 from tests.brute_force.basics import UTC
 from tests.made_up import BIRCH
-from tests.support import assert_rows
+from tests.support import assert_rows, write_tables
 
 
 def test_written_batches_become_the_delivery_queue(spark, odd, tmp_path):
@@ -26,6 +26,20 @@ def test_written_batches_become_the_delivery_queue(spark, odd, tmp_path):
     assert_rows(pending.drop("profile"), [batch for batch in written if batch is not sent])
 
 
+def test_a_city_too_long_for_a_folder_name_is_read_back(spark, odd, tmp_path):
+    city = "Llanfair é/" * 40
+    registry = [row | {"city": city} for row in odd.sensor_registry]
+    tables = write_tables(tmp_path / "tables", sensor_registry=registry, slot_archive=odd.slot_archive)
+    assert_rows(write_batches(spark, tables.folder, str(tmp_path)), jobs.write_batches(tables))
+    manifest = folders.batch_manifest(spark, str(tmp_path / "batches"))
+    assert_rows(manifest.select("city", "file_name"), jobs.write_batches(tables))
+
+
+def test_a_header_mapping_is_given_as_pairs():
+    given = vars(cli.build_parser().parse_args("recover_renamed_columns in --aliases PM2.5=PM2_5 T=TEMPERATURE".split()))
+    assert given["aliases"] == {"PM2.5": "PM2_5", "T": "TEMPERATURE"}
+
+
 def test_monthly_files_round_trip(spark, sample, tmp_path):
     write_sensor_months(spark, sample.folder, str(tmp_path))
     lines = monthly_lines(folders.archive_files(spark, str(tmp_path / "monthly")))

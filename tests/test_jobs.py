@@ -10,6 +10,7 @@ from sensorgrid.catalog import all_jobs
 from tests.brute_force import donors, feeds, filling, fleet, jobs
 from tests.brute_force.basics import SLOT
 from tests.made_up import START
+from tests.schemas import SCHEMAS, schema_of
 from tests.support import assert_rows
 
 JOBS = all_jobs()
@@ -19,13 +20,19 @@ EXPECTED = {
     for name in JOBS
     if hasattr(module, name)
 }
-TIMES = {
+ARGUMENTS = {
     "extract_public_readings": {"start": START + 10 * SLOT, "end": START + 200 * SLOT},
     "replay_range": {"start": START + 5 * SLOT, "end": START + 305 * SLOT},
     "fill_from_history": {"split": START + 140 * SLOT},
     "silent_sensors": {"as_of": START + 620 * SLOT},
+    "ingest_and_deliver": {"until": START + 200 * SLOT},
+    "recover_renamed_columns": {"aliases": {"Timestamp": "TIMESTAMP", "PM2.5": "NO2", "REMARK": "PM10"}},
+    "repair_monthly_files": {"movable": ["pressure", "co2"]},
+    "learned_gap_model": {"split": START + 300 * SLOT},
+    "next_hour_forecast": {"split": START + 300 * SLOT},
 }
 BATCH_JOBS = sorted(name for name in EXPECTED if "stream" not in name)
+CHECKED_WHERE_USED = {"learn_history", "fill_with_history"}
 DIVIDED_JOBS = (
     "fill_readings", "sensor_correlation", "calibrated_spatial_fill", "tier_holdout_errors",
     "gap_runs", "metadata_history", "network_blackouts", "stuck_value_runs",
@@ -53,7 +60,9 @@ def results(request, spark, odd, empty):
     def run(case):
         tables = empty if case.on_empty_tables else odd
         options = {"settings": TINY_UNITS} if case.in_tiny_units else {}
-        return JOBS[case.job](spark, tables.folder, **TIMES.get(case.job, {}), **options).toArrow()
+        result = JOBS[case.job](spark, tables.folder, **ARGUMENTS.get(case.job, {}), **options)
+        assert schema_of(result) == SCHEMAS[case.job]
+        return result.toArrow()
 
     cases = [item.callspec.params["case"] for item in request.session.items if "results" in item.fixturenames]
     pool = ThreadPoolExecutor(4)
@@ -67,7 +76,7 @@ def for_jobs(names, **variation):
 
 @for_jobs(BATCH_JOBS)
 def test_job_matches_brute_force(results, odd, case):
-    expected = EXPECTED[case.job](odd, **TIMES.get(case.job, {}))
+    expected = EXPECTED[case.job](odd, **ARGUMENTS.get(case.job, {}))
     assert expected, "the made-up tables must give this job something to do"
     assert_rows(results[case].result().to_pylist(), expected)
 
@@ -82,6 +91,15 @@ def test_empty_input_gives_no_rows_but_every_column(results, case):
     assert results[case].result().shape == (0, COLUMN_COUNTS[case.job])
 
 
+@for_jobs(sorted(JOBS.keys() - EXPECTED.keys() - CHECKED_WHERE_USED))
+def test_other_jobs_have_their_columns(results, case):
+    results[case].result()
+
+
+def test_every_job_has_its_columns_pinned():
+    assert SCHEMAS.keys() == JOBS.keys()
+
+
 def test_made_up_tables_reach_every_case(odd):
     assert len({row["outcome"] for row in filling.fill_summary(odd)}) == 6
     assert len({row["kind"] for row in filling.flag_outages(odd)}) == 3

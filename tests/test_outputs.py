@@ -3,6 +3,7 @@
 import csv
 import io
 import json
+import shutil
 from collections import Counter
 from urllib.parse import unquote
 
@@ -10,20 +11,21 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from sensorgrid import EXTENDED_METRICS, FillSettings, IngestWindows
-from sensorgrid.plans import archive, catch_up, delivery, feeds, ingest
-from sensorgrid.plans.filling import fill_with_history, learn_history
+from sensorgrid import EXTENDED_METRICS, FillSettings
+from sensorgrid.plans import archive, catch_up, delivery, feeds, ingest, monthly
+from sensorgrid.plans.filling import fill_from_history, fill_with_history, learn_history
 from sensorgrid.plans.profile_run import ProfileRun
 from sensorgrid.runtime import materialize, scratch_scope
 from sensorgrid.sinks.archive import archive_table
 from sensorgrid.sinks.csv_files import read_csv_files
-from sensorgrid.sinks.file_tasks import write_files
-from sensorgrid.sinks.keyed_table import KeyedTable
+from sensorgrid.sinks.file_tasks import commit_files, stage_files
+from sensorgrid.sinks.keyed_table import KeyedTable, with_shard
 from tests.brute_force import feeds as expected_feeds
 from tests.brute_force import filling, jobs
 from tests.brute_force.basics import CORE, DAY, HOUR, LOCAL, SLOT, finite, keyed, local_month
-from tests.made_up import ALDER, MONTHLY_HEADER, START
+from tests.made_up import ALDER, MONTHLY_HEADER, START, reading
 from tests.made_up import tables as made_up_tables
+from tests.schemas import SCHEMAS, schema_of
 from tests.support import Tables, assert_rows, collect, files_under, land, write_tables
 
 
@@ -73,15 +75,6 @@ def test_window_job_runs_whole_windows_of_one_city(spark, odd):
     )
 
 
-def test_a_bound_on_stray_readings_spares_the_other_pages(spark, odd, tmp_path):
-    windows = IngestWindows(stray_minutes=10)
-    rows = ingest.core_window_batches(
-        spark, odd.folder, str(tmp_path), start=START + 20 * HOUR, end=START + 25 * HOUR, windows=windows
-    )
-    assert_rows(rows, [row for row in jobs.core_window_batches(odd) if row["batch_number"] == 148])
-    assert report_of(tmp_path / "core/reports/window_batches.json")["input"] == {"accepted": 2 * 3 * 61}
-
-
 def test_backfill_reports_the_cells_of_each_tier(spark, odd, tmp_path):
     ingest.core_backfill(spark, odd.folder, str(tmp_path))
     cells = report_of(tmp_path / "core/reports/backfill.json")["cells"]
@@ -131,8 +124,10 @@ def test_catch_up_finishes_a_stopped_run_before_it_goes_on(spark, tmp_path, monk
     ]
     expected += jobs.catch_up_from_cursor(write_tables(tmp_path / "resumed", **rows | {"ingest_cursors": resumed}))
     assert_rows(batches, expected)
-    written = [path.name for path in (tmp_path / "output").rglob("*.csv")]
+    written = [path.name for path in (tmp_path / "output").glob("*/batches/*/*.csv")]
     assert sorted(written) == sorted(batch["file_name"] for batch in expected)
+    months = (tmp_path / "output").glob("*/monthly/*/*.csv")
+    assert sum(len(csv_rows(path.read_bytes())) for path in months) == sum(batch["row_count"] for batch in expected)
     slots = {
         (row["sensor"], row["ts"]): row for batch in expected if batch["profile"] == "core" for row in batch["grid"]
     }
@@ -153,7 +148,9 @@ def test_a_second_delivery_session_offers_only_what_is_left(spark, odd, tmp_path
     assert "batch_7.csv" in reported(tmp_path / "reports/files_without_number", "file_name")
 
 
-def test_records_are_either_accepted_or_rejected(spark, odd, tmp_path):
+def test_records_are_either_accepted_or_rejected_whatever_an_earlier_run_left(spark, odd, tmp_path):
+    unregistered = write_tables(tmp_path / "unregistered", record_pages=odd.record_pages)
+    feeds.quarantine_records(spark, unregistered.folder, str(tmp_path))
     feeds.quarantine_records(spark, odd.folder, str(tmp_path))
     assert_rows(spark.read.parquet(str(tmp_path / "accepted")), expected_feeds.admitted(odd))
     assert_rows(spark.read.parquet(str(tmp_path / "rejected")), expected_feeds.quarantine_records(odd))
@@ -174,8 +171,10 @@ def test_bad_payloads_are_kept_with_their_bodies(spark, odd, tmp_path):
     assert_rows(spark.read.parquet(str(tmp_path / "quarantine")).drop("payload_range"), bad)
 
 
-def test_every_old_line_is_either_loaded_or_quarantined(spark, odd, tmp_path):
-    archive.load_archive_files(spark, odd.folder, str(tmp_path))
+def test_every_old_line_is_either_loaded_or_quarantined_once(spark, odd, tmp_path):
+    one_file = write_tables(tmp_path / "one", archive_files=odd.archive_files[:1])
+    for tables in (one_file, odd):
+        monthly.load_archive_files(spark, tables.folder, str(tmp_path))
     sound = jobs.load_archive_files(odd)
     assert_rows(spark.read.parquet(str(tmp_path / "loaded")).drop("local_month"), sound)
     lines = sum(len(expected_feeds.csv_lines(file["body"])[1:]) for file in odd.archive_files)
@@ -242,6 +241,25 @@ def test_appending_splits_a_crowded_month_and_leaves_old_files_alone(spark, odd,
         old_files = files
 
 
+def test_a_stop_while_seeding_loses_no_old_row(spark, odd, tmp_path):
+    tables = write_tables(tmp_path / "tables", slot_archive=odd.slot_archive)
+    archive.append_sensor_months(spark, tables.folder, str(tmp_path / "whole"))
+    one_sensor = next((tmp_path / "whole/appended").glob("sensor=*"))
+    shutil.copytree(one_sensor, tmp_path / "stopped/appended" / one_sensor.name)
+    counts = collect(archive.append_sensor_months(spark, tables.folder, str(tmp_path / "stopped")))
+    assert sum(row["rows_after"] for row in counts) == len(odd.slot_archive)
+    assert_rows(spark.read.parquet(str(tmp_path / "stopped/appended")).drop("local_month"), odd.slot_archive)
+
+
+def test_shards_follow_the_number_of_keys_and_keep_theirs(spark, tmp_path):
+    def shards(keys):
+        return dict(with_shard(spark.range(keys).selectExpr("string(id) AS key"), "key", str(tmp_path / "s"), 100).collect())
+
+    few, many = shards(60), shards(2000)
+    assert set(few.values()) == {0} and few.items() <= many.items()
+    assert len(Counter(many.values())) == 20 and max(Counter(many.values()).values()) < 150
+
+
 def test_a_file_may_span_many_arrow_batches(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path / "table"), {"id": "bigint"}, ("id",), {"part": "id div 25000"})
     table.replace(spark.range(60_000))
@@ -249,29 +267,56 @@ def test_a_file_may_span_many_arrow_batches(spark, tmp_path):
         assert pq.read_table(tmp_path / f"table/part={part}/rows.parquet")["id"].to_pylist() == list(ids)
 
 
-def test_a_task_that_dies_in_mid_file_leaves_the_old_file(tmp_path):
-    def lines(text, dies=False):
-        yield pa.record_batch({"_new_file": ["city/batch.csv"], "_is_row": [True], "line": [text]})
-        if dies:
-            raise RuntimeError("the executor was lost")
+def test_a_task_that_dies_or_lags_behind_leaves_the_current_file(tmp_path):
+    def stage(text, dies=False):
+        def lines():
+            file = {"path": "city/batch.csv", "full_name": None}
+            yield pa.record_batch({"_new_file": [file], "_is_row": [True], "line": [text]})
+            if dies:
+                raise RuntimeError("the executor was lost")
+
+        return list(stage_files(lines(), tmp_path.as_uri(), "header\n"))
 
-    list(write_files(lines("old"), tmp_path.as_uri(), "header"))
+    def commit(staged):
+        list(commit_files(staged, tmp_path.as_uri()))
+
+    commit(old := stage("old\n"))
     with pytest.raises(RuntimeError, match="lost"):
-        list(write_files(lines("half", dies=True), tmp_path.as_uri(), "header"))
+        stage("half", dies=True)
     assert files_under(tmp_path) == {"city/batch.csv": b"header\nold\n"}
-    list(write_files(lines("new"), tmp_path.as_uri(), "header"))
+    commit(stage("new\n"))
     assert files_under(tmp_path) == {"city/batch.csv": b"header\nnew\n"}
+    stage("old\n")
+    commit(old)
+    assert (tmp_path / "city/batch.csv").read_bytes() == b"header\nnew\n"
 
 
 def test_stored_history_is_enough_to_fill_new_readings(spark, odd, tmp_path):
     split, history = START + 140 * SLOT, str(tmp_path / "history")
-    learn_history(spark, odd.folder, history, end=split)
+    assert schema_of(learn_history(spark, odd.folder, history, end=split)) == SCHEMAS["learn_history"]
     recent = write_tables(
         tmp_path,
         sensor_registry=odd.sensor_registry,
         readings=[row for row in keyed(odd.readings) if row["ts"] >= split],
     )
-    assert_rows(fill_with_history(spark, recent.folder, history=history), filling.fill_from_history(odd, split))
+    filled = fill_with_history(spark, recent.folder, history=history)
+    assert schema_of(filled) == SCHEMAS["fill_with_history"]
+    assert_rows(filled, filling.fill_from_history(odd, split))
+
+
+@pytest.mark.parametrize("slots, filled", [(60, 60), (73, 0)])
+def test_history_fills_a_channel_that_is_dead_for_a_whole_short_run(spark, tmp_path, slots, filled):
+    """Both sensors report the slot's number, so r is 1 and the donor's value is the right one."""
+    readings = [
+        reading(sensor, START + slot * SLOT, humidity=50.0, pm1=None if sensor == 1 and slot >= 120 else float(slot))
+        for sensor in (1, 2)
+        for slot in range(120 + slots)
+    ]
+    registry = [{"sensor": sensor, "feed": "flat", "city": ALDER} for sensor in (1, 2)]
+    tables, split = write_tables(tmp_path, readings=readings, sensor_registry=registry), START + 120 * SLOT
+    rows = collect(fill_from_history(spark, tables.folder, split=split))
+    assert sorted(row["pm1"] for row in rows if row["data_source"] == "spatial") == list(range(120, 120 + filled))
+    assert_rows(rows, filling.fill_from_history(tables, split))
 
 
 def test_an_upsert_touches_only_its_own_files(spark, tmp_path):

@@ -3,12 +3,14 @@
 import re
 
 import pytest
+from pyspark.sql.functions import spark_partition_id
 
 from sensorgrid import FillSettings, runtime
+from sensorgrid.operators.grid import interpolate
 from sensorgrid.operators.ordered import along, closing, following, highest_before, opening, previous, total_before
 from sensorgrid.sinks.keyed_table import KeyedTable
 from tests.support import assert_rows, collect
-from tests.test_jobs import EXPECTED, JOBS, TIMES
+from tests.test_jobs import ARGUMENTS, EXPECTED, JOBS
 
 
 def plan_of(frame):
@@ -67,7 +69,7 @@ def test_a_long_history_is_scanned_once_for_its_grid(spark, odd, monkeypatch):
 
 
 def test_time_range_and_columns_reach_the_scan(spark, odd):
-    plan = plan_of(JOBS["extract_public_readings"](spark, odd.folder, **TIMES["extract_public_readings"]))
+    plan = plan_of(JOBS["extract_public_readings"](spark, odd.folder, **ARGUMENTS["extract_public_readings"]))
     assert re.search(r"PushedFilters: \[[^\]]*GreaterThanOrEqual\(ts", plan)
     assert "software_version" not in plan
 
@@ -92,3 +94,10 @@ def test_looks_across_blocks_equal_looks_along_the_whole_series(spark):
     assert_rows(
         along(rows, ["key"], "id", "floor(id / 7)", **looks), collect(along(rows, ["key"], "id", None, **looks))
     )
+
+
+def test_a_gap_of_decades_is_spread_over_tasks(spark):
+    slots = spark.createDataFrame([(1, 0, 1.0), (1, 2_000_000, 2.0)], "sensor long, slot long, pm1 double")
+    grid = interpolate(slots, FillSettings(metrics=("pm1",), metadata=(), block_slots=20_000))
+    per_task = [row["count"] for row in grid.groupBy(spark_partition_id()).count().collect()]
+    assert sum(per_task) == 2_000_001 and max(per_task) < 500_000

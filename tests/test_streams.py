@@ -3,6 +3,7 @@
 import json
 import math
 import random
+from collections import Counter
 from itertools import count
 
 import pytest
@@ -17,8 +18,9 @@ from sensorgrid.streaming.provisional import stream_provisional_fill
 from sensorgrid.streaming.resample import stream_resample
 from sensorgrid.streaming.runner import Pace
 from tests.brute_force import donors, filling
-from tests.brute_force.basics import CORE, DAY, HOUR, METADATA, SLOT, is_late, keyed
-from tests.made_up import START, air
+from tests.brute_force.basics import DAY, HOUR, SLOT, is_late, keyed
+from tests.made_up import START, air, reading
+from tests.schemas import SCHEMAS, schema_of
 from tests.support import Tables, assert_rows, collect, files_under, land, write_tables
 from tests.test_jobs import EXPECTED, JOBS
 
@@ -26,10 +28,6 @@ STREAMS = sorted(name for name in EXPECTED if "stream" in name)
 STREAMED_TABLES = ("readings", "record_pages", "device_payloads", "station_payloads", "slot_archive")
 
 
-def reading(sensor, ts, **values):
-    return dict.fromkeys(CORE + METADATA) | {"id": 1, "sensor": sensor, "ts": ts, "received_at": ts, **values}
-
-
 @pytest.mark.parametrize("name", STREAMS)
 def test_stream_survives_disorder_and_a_crash(spark, odd, tmp_path, monkeypatch, name):
     """Half of the rows arrive at random, then the rest. The second run dies right after its last write."""
@@ -52,7 +50,9 @@ def test_stream_survives_disorder_and_a_crash(spark, odd, tmp_path, monkeypatch,
         land(tables, table, rows[1::2])
     with pytest.raises(StreamingQueryException, match="the power went out"):
         JOBS[name](spark, str(tables), output)
-    assert_rows(JOBS[name](spark, str(tables), output), EXPECTED[name](odd))
+    result = JOBS[name](spark, str(tables), output)
+    assert schema_of(result) == SCHEMAS[name]
+    assert_rows(result, EXPECTED[name](odd))
 
 
 def test_late_rows_are_counted_per_micro_batch(spark, odd, tmp_path):
@@ -75,7 +75,31 @@ def test_a_slot_is_published_once_the_watermark_has_passed_it(spark, tmp_path):
     assert_rows(settled_after(*early, recent[0], wrong_clock), filling.means(early))
     too_late, next_day = reading(1, START, pm1=100.0), reading(1, START + DAY)
     assert_rows(settled_after(recent[1], too_late, next_day), filling.means(early + recent))
-    assert json.loads((tmp_path / "output/reports/stream_settled_slots.json").read_text()) == {"late_slots": 1}
+    reports = [json.loads(text)["dropped"] for _, text in sorted(files_under(tmp_path / "output/reports").items())]
+    assert reports == [{"future": 1, "no_sensor": 1}, {"late": 1}]
+    dropped = spark.read.parquet(str(tmp_path / "output/dropped")).drop("micro_batch", "reason")
+    assert_rows(dropped, [early[-1], wrong_clock, too_late])
+
+
+def test_each_sensor_settles_by_its_own_clock_also_across_a_crash(spark, tmp_path, monkeypatch):
+    def series(sensor, slots):
+        return [reading(sensor, START + slot * SLOT, pm1=float(slot)) for slot in slots]
+
+    def replace_and_die(table, *rows):
+        replace(table, *rows)
+        raise RuntimeError("the power went out")
+
+    replace, output = KeyedTable.replace, str(tmp_path / "output")
+    land(tmp_path, "readings", series(1, range(500)))
+    stream_settled_slots(spark, str(tmp_path), output)
+    land(tmp_path, "readings", series(2, range(500)) + series(1, range(499, 600)))
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="the power went out"):
+        patch.setattr(KeyedTable, "replace", replace_and_die)
+        stream_settled_slots(spark, str(tmp_path), output)
+    land(tmp_path, "readings", series(1, [700]))
+    expected = series(1, [*range(600), 499]) + series(2, range(499 - 66))
+    assert_rows(stream_settled_slots(spark, str(tmp_path), output), filling.means(expected))
+    assert spark.read.parquet(f"{output}/dropped").count() == 0
 
 
 def test_correlation_spans_months_and_takes_a_revision_of_the_first(spark, tmp_path):
@@ -152,3 +176,36 @@ def test_stand_ins_are_corrected_as_a_gap_grows_and_closes(spark, tmp_path):
     assert watched == ("sensor_down", False, 4)
     assert not any(row.pop("is_open") or not row.pop("revision") for row in rows)
     assert_rows(rows, filling.fill_readings(Tables(tmp_path)))
+
+
+def five_weeks():
+    """Sensor 1 falls silent after a day, 2 loses a channel, 3 and 4 have gaps for donors and medians, 5 has no city."""
+    noise, readings = random.Random(11), []
+    for slot in range(0, 35 * 288, 3):
+        silent = {1: slot > 288, 3: 2000 < slot % 2016 + 1990 < 2050 or 9100 < slot < 9300, 4: 6000 < slot < 6200}
+        for sensor in (one for one in range(1, 6) if not silent.get(one)):
+            dead = {"pm1": None} if sensor == 2 and slot > 60 or sensor == 5 and slot < 8000 else {}
+            readings.append(reading(sensor, START + slot * SLOT, **air(slot, sensor / 10, noise) | dead))
+    return readings
+
+
+def test_stand_ins_do_not_depend_on_how_five_weeks_are_cut(spark, tmp_path):
+    def published(name, *chunks):
+        tables = tmp_path / name
+        land(tables, "sensor_registry", [{"sensor": one, "feed": "flat", "city": "Alder"} for one in (1, 2, 3, 4)])
+        for chunk in chunks:
+            land(tables, "readings", chunk)
+            grid = stream_provisional_fill(spark, str(tables), str(tables / "output"))
+        return collect(grid.drop("revision"))
+
+    readings = five_weeks()
+    wrong_clock = reading(4, START + 135 * DAY, pm1=1.0) | {"received_at": START + 35 * DAY}
+    whole = published("whole", [*readings, wrong_clock])
+    assert Counter(row["sensor"] for row in whole) == dict.fromkeys(range(1, 6), 35 * 288 - 2)
+    labels = Counter((row["sensor"], row["data_source"]) for row in whole)
+    assert (labels[1, "sensor_down"], labels[2, "sensor_down"]) == (35 * 288 - 2 - 295, 35 * 288 - 2 - 67)
+    assert labels[3, "spatial"] and labels[3, "climatology"] and labels[4, "climatology"]
+    report = tmp_path / "whole/output/reports/micro_batch_00000000.json"
+    assert json.loads(report.read_text()) == {"dropped": {"future": 1}}
+    late, rest = readings[7000:7400], readings[:7000] + readings[7400:]
+    assert_rows(published("cut", rest[:5000], rest[5000:-300], late, rest[-300:]), whole)
