@@ -61,8 +61,9 @@ class Ragged(NamedTuple):
         return (self.values[start:end] for start, end in pairwise(self.offsets.tolist()))
 
     def take(self, rows: np.ndarray) -> Ragged:
-        places = ranges(self.offsets[rows], self.lengths[rows])
-        return Ragged(self.values[places.values], places.offsets)
+        starts = self.offsets.take(rows)
+        places = ranges(starts, self.offsets[1:].take(rows) - starts)
+        return Ragged(self.values.take(places.values), places.offsets)
 
     def where(self, keep: np.ndarray) -> Ragged:
         """The same rows with only the marked values."""

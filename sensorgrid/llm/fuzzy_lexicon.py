@@ -7,11 +7,17 @@ in a table, through which all words of a batch step together. A letter costs the
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
+
+from sensorgrid.llm.arrays import Ragged, run_starts
 
 # Each term's weight when matched with 0, 1, 2... edits; no more edits are allowed than there are weights for.
 # A term that ends in ``*`` is a stem and matches any ending. An exact term outranks every other match, so one of
@@ -19,11 +25,15 @@ import numpy as np
 Lexicon = Mapping[str, Sequence[float]]
 
 _DEAD, _START, _UNKNOWN = 0, 1, -1
-_MAX_TABLE_CELLS = 1 << 22
+_MOVES_AT_ONCE = 256
+_MOST_CELLS = 1 << 24
 
 
 @dataclass(eq=False)
 class _Node:
+    """A trie node. ``budget`` is the most edits that a term at or below it allows."""
+
+    number: int
     children: dict[int, _Node] = field(default_factory=dict)
     budget: int = 0
     term: int | None = None
@@ -39,97 +49,145 @@ class Matches(NamedTuple):
     weights: np.ndarray
 
 
+def _trie(terms: Sequence[str], lexicon: Lexicon, letter_of: np.ndarray) -> list[_Node]:
+    """All nodes, the root first. A stem leads on to a node that every letter leads back to."""
+
+    def new_node() -> _Node:
+        nodes.append(_Node(len(nodes)))
+        return nodes[-1]
+
+    nodes = [_Node(0)]
+    for number, term in enumerate(terms):
+        path = [nodes[0]]
+        for letter in letter_of[[*map(ord, term.removesuffix("*"))]].tolist():
+            if letter not in path[-1].children:
+                path[-1].children[letter] = new_node()
+            path.append(path[-1].children[letter])
+        if term.endswith("*"):
+            ending = path[-1].any_ending = new_node()
+            ending.any_ending = ending
+            path.append(ending)
+        path[-1].term = number
+        for node in path:
+            node.budget = max(node.budget, len(lexicon[term]) - 1)
+    return nodes
+
+
+class _Positions:
+    """The intersection before it is made deterministic. A *position* is ``node number * levels + edits``."""
+
+    def __init__(self, nodes: list[_Node], letters: int):
+        self.levels, self._letters = nodes[0].budget + 1, letters
+        every = [(node, edits) for node in nodes for edits in range(self.levels)]
+        self.closures = _ragged([self._closure(*position) for position in every])
+        self._after_any_letter = _ragged([self._whatever_the_letter(*position) for position in every])
+        edges = {node.number * letters + letter: child for node in nodes for letter, child in node.children.items()}
+        self._edges = pd.Index(list(edges), dtype=np.int64)
+        self._edge_ends = np.array([child.number for child in edges.values()], np.int64)
+
+    def _closure(self, node: _Node, edits: int) -> list[int]:
+        """A position, and all that skipping letters of a term or entering a stem's ending leads to."""
+        if edits > node.budget:
+            return []
+        reached = [node.number * self.levels + edits]
+        for child in node.children.values() if edits < node.budget else ():
+            reached += self._closure(child, edits + 1)
+        if node.any_ending not in (None, node):
+            reached += self._closure(node.any_ending, edits)
+        return reached
+
+    def _whatever_the_letter(self, node: _Node, edits: int) -> list[int]:
+        """Where a letter leads as part of an ending, as an insertion or as a substitution."""
+        if node.any_ending is node:
+            return self._closure(node, edits)
+        targets = (node, *node.children.values()) if edits < node.budget else ()
+        return [position for target in targets for position in self._closure(target, edits + 1)]
+
+    def follow(self, states: Ragged, letters: np.ndarray) -> Ragged:
+        """The positions after each state's letter, in order, and of each node only that with the fewest edits."""
+        move = states.owners(np.int64)
+        node, edits = np.divmod(states.values.astype(np.int64), self.levels)
+        edge = self._edges.get_indexer(node * self._letters + letters[move])
+        fits = edge >= 0
+        matched = self.closures.take(self._edge_ends[edge[fits]] * self.levels + edits[fits])
+        reached = Ragged.stack(matched, self._after_any_letter.take(states.values))
+        keys = np.repeat(np.concatenate([move[fits], move]), reached.lengths) * self.closures.size + reached.values
+        keys.sort()
+        move, positions = np.divmod(keys[run_starts(keys // self.levels)], self.closures.size)
+        return Ragged.of_lengths(positions.astype(np.int32), np.bincount(move, minlength=states.size))
+
+
+def _ragged(rows: list[list[int]]) -> Ragged:
+    return Ragged.of_lengths(np.fromiter(chain.from_iterable(rows), np.int32), np.fromiter(map(len, rows), np.int64))
+
+
 class LexiconAutomaton:
     def __init__(self, lexicon: Lexicon):
         self.terms = sorted(lexicon)
-        self._weights = [lexicon[term] for term in self.terms]
         alphabet = sorted({ord(letter) for term in self.terms for letter in term})
         # All characters that no term holds act alike, as letter 0.
         self._letter_of = np.zeros(0x110000, np.int32)
         self._letter_of[alphabet] = np.arange(1, len(alphabet) + 1)
         self._letters = len(alphabet) + 1
-        self._root = _Node()
-        for number, term in enumerate(self.terms):
-            self._insert(number, term)
+        nodes = _trie(self.terms, lexicon, self._letter_of)
+        self._positions = _Positions(nodes, self._letters)
+        self._rank_matches(nodes, lexicon)
         self._forget_states()
 
-    def _insert(self, number: int, term: str) -> None:
-        path = [self._root]
-        for letter in term.removesuffix("*"):
-            path.append(path[-1].children.setdefault(int(self._letter_of[ord(letter)]), _Node()))
-        if term.endswith("*"):
-            ending = path[-1].any_ending = _Node()
-            ending.any_ending = ending
-            path.append(ending)
-        path[-1].term = number
-        for node in path:
-            node.budget = max(node.budget, len(self._weights[number]) - 1)
+    def _rank_matches(self, nodes: list[_Node], lexicon: Lexicon) -> None:
+        """Ranks the positions that end a term: the exact term is best, then the heaviest match, then the longest."""
+        ranked = sorted(
+            (edits == 0 and node.any_ending is not node, weight, len(self.terms[node.term]), -node.term, edits, number)
+            for number, node in enumerate(nodes)
+            if node.term is not None
+            for edits, weight in enumerate(lexicon[self.terms[node.term]])
+        )
+        self._rank = np.zeros(self._positions.closures.size, np.int32)
+        for rank, (*_, edits, number) in enumerate(ranked, 1):
+            self._rank[number * self._positions.levels + edits] = rank
+        matches = [(0, 0, 0.0), *((-negated, edits, weight) for _, weight, _, negated, edits, _ in ranked)]
+        self._term_of_rank, self._edits_of_rank, self._weight_of_rank = map(np.array, zip(*matches))
 
     def _forget_states(self) -> None:
-        self._numbers, self._states, self._best = {}, [], np.zeros((0, 3))
-        self._table = np.zeros(0, np.int32)
-        self._state_of([])
-        self._state_of([(self._root, 0)])
-
-    def _state_of(self, reached: list[tuple[_Node, int]]) -> int:
-        """The state of these nodes and edits, together with all that skipping letters of a term leads to."""
-        fewest = {}
-        while reached:
-            node, edits = reached.pop()
-            if edits < fewest.get(node, node.budget + 1):
-                fewest[node] = edits
-                if edits < node.budget:
-                    reached += [(child, edits + 1) for child in node.children.values()]
-                if node.any_ending:
-                    reached.append((node.any_ending, edits))
-        state = frozenset(fewest.items())
-        if state not in self._numbers:
-            number = self._numbers[state] = len(self._states)
-            self._states.append(state)
-            if number == len(self._best):
-                self._best = np.pad(self._best, ((0, number + 2), (0, 0)))
-                self._table = np.pad(self._table, (0, (number + 2) * self._letters), constant_values=_UNKNOWN)
-            self._best[number] = self._best_match(fewest)
-        return self._numbers[state]
-
-    def _best_match(self, fewest: dict[_Node, int]) -> tuple[int, int, float]:
-        """The exact term; else the heaviest match; among those, the longest term and then the first."""
-
-        def merit(match: tuple[int, int, float]) -> tuple:
-            term, edits, weight = match
-            return edits == 0 and not self.terms[term].endswith("*"), weight, len(self.terms[term]), -term
-
-        ended = [(node.term, edits) for node, edits in fewest.items() if node.term is not None]
-        allowed = [(term, edits) for term, edits in ended if edits < len(self._weights[term])]
-        matches = [(term, edits, self._weights[term][edits]) for term, edits in allowed]
-        return max(matches, key=merit, default=(-1, 0, 0.0))
-
-    def _follow(self, state: int, letter: int) -> int:
-        reached = []
-        for node, edits in self._states[state]:
-            if node.any_ending is node:
-                reached.append((node, edits))
-            elif edits < node.budget:
-                reached.append((node, edits + 1))
-                reached += [(child, edits + (label != letter)) for label, child in node.children.items()]
-            elif letter in node.children:
-                reached.append((node.children[letter], edits))
-        return self._state_of(reached)
+        self._numbers, self._states, self._cells = {}, [], 0
+        self._best_rank, self._table = array("i"), array("i")
+        self._numbered(Ragged.stack(_ragged([[]]), self._positions.closures.take(np.array([0]))))
+
+    def _numbered(self, states: Ragged) -> list[int]:
+        """The numbers of these sets of positions. New ones get a row in the table."""
+        numbers = []
+        for positions in states.rows():
+            key = positions.tobytes()
+            numbers.append(self._numbers.setdefault(key, len(self._states)))
+            if numbers[-1] == len(self._states):
+                self._states.append(key)
+                self._best_rank.append(self._rank[positions].max(initial=0))
+                self._table.extend(array("i", [_UNKNOWN]) * self._letters)
+                self._cells += len(positions) + self._letters
+        return numbers
+
+    def _move(self, states: np.ndarray, letters: np.ndarray) -> np.ndarray:
+        moves = states * np.int64(self._letters) + letters
+        unknown = np.unique(moves[np.asarray(self._table)[moves] == _UNKNOWN])
+        for start in range(0, len(unknown), _MOVES_AT_ONCE):
+            some = unknown[start : start + _MOVES_AT_ONCE]
+            sources = pa.array([self._states[state] for state in (some // self._letters).tolist()], pa.binary())
+            reached = self._positions.follow(Ragged.from_binary(sources, np.int32), some % self._letters)
+            targets = self._numbered(reached)
+            np.asarray(self._table)[some] = targets
+        return np.asarray(self._table)[moves]
 
     def match(self, points: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Matches:
         """Matches the words ``points[starts[i]:ends[i]]``, none of them empty. Matches of weight 0 are left out."""
-        if len(self._table) > _MAX_TABLE_CELLS:
+        if self._cells > _MOST_CELLS:
             self._forget_states()
         final = np.full(len(starts), _DEAD, np.int32)
         words, places, states = np.arange(len(starts)), starts, np.full(len(starts), _START, np.int32)
         while len(words):
-            moves = states * np.int64(self._letters) + self._letter_of[points[places]]
-            for move in np.unique(moves[self._table[moves] == _UNKNOWN]).tolist():
-                self._table[move] = self._follow(*divmod(move, self._letters))
-            states, places = self._table[moves], places + 1
-            final[words] = states
-            going = np.flatnonzero((states != _DEAD) & (places < ends[words]))
-            words, places, states = words[going], places[going], states[going]
-        matched = np.flatnonzero(self._best[:, 2][final] > 0)
-        terms, edits, weights = self._best[final[matched]].T
-        return Matches(matched, terms.astype(np.int64), edits.astype(np.int32), weights)
+            final[words] = states = self._move(states, self._letter_of.take(points.take(places)))
+            going = np.flatnonzero((states != _DEAD) & (places + 1 < ends.take(words)))
+            words, places, states = words.take(going), places.take(going) + 1, states.take(going)
+        ranks = np.asarray(self._best_rank).take(final)
+        matched = np.flatnonzero(self._weight_of_rank.take(ranks) > 0)
+        best = (column[ranks[matched]] for column in (self._term_of_rank, self._edits_of_rank, self._weight_of_rank))
+        return Matches(matched, *best)

@@ -67,7 +67,7 @@ class TermFinder:
 
     def _split(self, texts: Ragged) -> Words:
         """Runs of letters and digits. A mask counts as a letter where it stands between two."""
-        in_word = self._in_word[texts.values]
+        in_word = self._in_word.take(texts.values)
         in_word[1:-1] |= _among(texts.values[1:-1], MASKS) & in_word[:-2] & in_word[2:]
         rims = np.concatenate([texts.offsets[:-1], texts.offsets[1:] - 1])[np.tile(texts.lengths > 0, 2)]
         in_word[rims] = self._in_word[texts.values[rims]]

@@ -29,7 +29,7 @@ _LEAST_LOG_ODDS = 5.0
 _LEAST_PRECISION = 0.6
 _LEAST_FORMS = 3
 _TRUST_PER_EDIT = 0.7
-_SPELLINGS_PER_TERM = 50
+_MOST_SPELLINGS = 100_000
 
 
 @dataclass(frozen=True)
@@ -64,9 +64,15 @@ def fit_toxicity_model(
     toxic_share = examples.agg(F.avg("toxic")).first()[0]
     if toxic_share in (None, 0, 1):
         return model
-    proposed = lexicon_of(_propose_terms(examples, toxic_share, max_terms))
-    spellings = _count_uses(examples, replace(model, lexicon={**proposed, **model.lexicon}))
-    model = replace(model, lexicon={**_weigh_terms(proposed, spellings, toxic_share), **model.lexicon})
+
+    def tried(terms: Lexicon) -> Lexicon:
+        spellings = _count_uses(examples, replace(model, lexicon={**terms, **model.lexicon}))
+        return _weigh_terms(terms, spellings, toxic_share)
+
+    # Most proposals fail as they are spelled, and an automaton without edits finds that out far more cheaply.
+    confirmed = tried(dict.fromkeys(_propose_terms(examples, toxic_share, max_terms), (1.0,)))
+    learned = tried(lexicon_of(term for term, weights in confirmed.items() if weights[0]))
+    model = replace(model, lexicon={**learned, **model.lexicon})
     evidence = examples.select("toxic", _terms_found(examples.sparkSession, model))
     evidence = evidence.select("toxic", F.lit(1.0), *_features()).toArrow()
     toxic, *features = (np.asarray(column, np.float64) for column in evidence.columns)
@@ -169,7 +175,7 @@ def _count_uses(examples: DataFrame, model: ToxicityModel) -> list:
     counts = uses.select(*spelling, "toxic", "after").distinct().groupBy(*spelling)
     counts = counts.agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean"))
     commonest = counts.orderBy((F.col("toxic") + F.col("clean")).desc(), "word")
-    return commonest.limit(_SPELLINGS_PER_TERM * len(model.lexicon)).collect()
+    return commonest.limit(_MOST_SPELLINGS).collect()
 
 
 def _weigh_terms(proposed: Lexicon, spellings: list, toxic_share: float) -> Lexicon:

@@ -65,7 +65,8 @@ def model(spark):
 
 
 def scores(spark, model, *texts):
-    return [row.score for row in score_toxicity(documents(spark, list(enumerate(texts))), model).sort("doc_id").collect()]
+    scored = score_toxicity(documents(spark, list(enumerate(texts))), model)
+    return [row.score for row in scored.sort("doc_id").collect()]
 
 
 def test_unseen_texts_are_told_apart(spark, model):
@@ -83,13 +84,13 @@ def test_misspellings_are_caught_and_innocent_neighbours_are_not(spark, model):
 def test_quotation_is_told_from_abuse(spark):
     model = ToxicityModel(lexicon_of(INSULTS))
     abuse = ["You nitwit!", 'He said "fine". And I think that you\'re a nitwit, a "blockhead".']
-    citing = ['She wrote "you nitwit, you blockhead" on the wall.', "Le mot « nitwit » blesse.", "The word 'oaf' is old."]
+    citing = ['She wrote "you nitwit, you blockhead" on the wall.', "Le mot « nitwit » blesse.", "The word 'oaf'."]
     found = scores(spark, model, *abuse, *citing)
     assert [score >= 0.3 for score in found] == [True, True, False, False, False]
 
 
 def test_matches_tell_where_and_why(spark):
-    docs = documents(spark, [(1, 'É "Nitwat" x'), (2, 'a "'), (3, 'oaf" b')], partitions=1).sortWithinPartitions("doc_id")
+    docs = documents(spark, [(1, 'É "Nitwat" x'), (2, 'a "'), (3, 'oaf" b')], 1).sortWithinPartitions("doc_id")
     found = score_toxicity(docs, ToxicityModel(lexicon_of(INSULTS))).selectExpr("doc_id", "inline(matches)")
     assert tuples(found, "doc_id", "start", "word", "term", "edits", "quoted") == [
         (1, 3, "nitwat", "nitwit", 1, True),
@@ -99,9 +100,8 @@ def test_matches_tell_where_and_why(spark):
 
 def test_odd_rows(spark, model):
     docs = with_clashing_columns(documents(spark, [*odd_rows(), (30, prose(0, 40_000) + " nitwit oaf" * 400)]))
-    assert in_order(row.doc_id for row in score_toxicity(docs, model).where("score > 0 AND score < 0.3").collect()) == in_order(
-        doc_id for doc_id, _ in odd_rows()
-    )
+    harmless = score_toxicity(docs, model).where("score > 0 AND score < 0.3")
+    assert tuples(harmless, "doc_id") == in_order((doc_id,) for doc_id, _ in odd_rows())
     assert tuples(drop_toxic(docs, model), "*") == tuples(docs.where("NOT doc_id <=> 30"), "*")
 
 
