@@ -15,19 +15,19 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
-from tokenizers.pre_tokenizers import ByteLevel
+from tokenizers.pre_tokenizers import ByteLevel, CharDelimiterSplit
 
 from sensorgrid.llm.arrays import Ragged, offsets_of
-from sensorgrid.llm.words import code_points
+from sensorgrid.llm.words import code_points, eight_bytes, mix
 
 # What may follow an apostrophe to form a pre-token with it.
 CONTRACTIONS = (b"s", b"t", b"re", b"ve", b"m", b"ll", b"d")
-# Long runs hold more repeats, and this much text needs about 100 MB while it is encoded.
-RUN_BYTES = 3 << 20
 
 _UNSEEN, _LETTER, _NUMBER, _OTHER, _SPACE = range(5)
-_REMEMBERED_BYTES = 4 << 20
+_LONGEST_REMEMBERED, _MOST_REMEMBERED, _SLOT_BITS = 15, 1 << 20, 22
+_WORDS_PER_CALL = 64
 
 
 def read_definition(path: str | None = None) -> str:
@@ -58,6 +58,12 @@ def id_type(definition: str, end_id: int) -> np.dtype:
     return np.dtype("<u2" if largest < 1 << 16 else "<u4")
 
 
+def byte_symbols() -> list[str]:
+    """The character for each byte in a byte-level vocabulary: itself if visible, else the next from U+0100 on."""
+    spare = iter(range(0x100, 0x200))
+    return [chr(byte if chr(byte).isprintable() and byte != ord(" ") else next(spare)) for byte in range(256)]
+
+
 class PreTokenizer:
     """The library's byte-level split pattern as rules on neighbouring characters. Special strings stay whole."""
 
@@ -121,53 +127,84 @@ class LibraryMerges:
         # Spark already runs one task per core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer(Tokenizer.from_str(definition).model)
-        self._tokenizer.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
+        self._tokenizer.pre_tokenizer = CharDelimiterSplit(" ")
+        self._symbols = np.array([*map(ord, byte_symbols())], "<u2")
         vocabulary = self._tokenizer.get_vocab()
         self._bytes_of_id = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._bytes_of_id[list(vocabulary.values())] = list(map(len, vocabulary))
 
     def __call__(self, pre_tokens: Ragged) -> Ragged:
-        words = pre_tokens.to_binary().cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
-        encoded = (
-            self._tokenizer.encode_batch_fast([words[at : at + 256]], is_pretokenized=True, add_special_tokens=False)
-            for at in range(0, len(words), 256)
-        )
+        # No byte's symbol is a space, so spaces can part the pre-tokens of one call.
+        spelled = np.insert(self._symbols[pre_tokens.values], pre_tokens.offsets[1:], ord(" "))
+        text = spelled.tobytes().decode("utf-16-le")
+        cuts = [*(pre_tokens.offsets + np.arange(pre_tokens.size + 1))[::_WORDS_PER_CALL].tolist(), len(text)]
+        encoded = (self._tokenizer.encode_batch_fast([text[a:b]], add_special_tokens=False) for a, b in pairwise(cuts))
         ids = np.fromiter(chain.from_iterable(batch[0].ids for batch in encoded), np.uint32)
         return Ragged(ids, np.searchsorted(offsets_of(self._bytes_of_id[ids]), pre_tokens.offsets))
 
 
+class _Memory:
+    """The ids of the pre-tokens merged so far. A short one is found again by its bytes, packed in two integers."""
+
+    def __init__(self):
+        self._entry_of_slot = np.zeros(1 << _SLOT_BITS, np.int32)
+        # Entry 0 is that of all free slots, and has a key that no pre-token has.
+        self._keys = np.zeros((_MOST_REMEMBERED, 2), np.uint64)
+        self.ids = Ragged(np.zeros(0, np.uint32), np.zeros(2, np.int64))
+
+    def entries(self, pre_tokens: Ragged, merge: Callable[[pa.Array], Ragged]) -> np.ndarray:
+        """The row of ``ids`` for each pre-token. The unknown ones are merged, each distinct one once."""
+        starts, lengths = pre_tokens.offsets[:-1], pre_tokens.lengths
+        head = eight_bytes(pre_tokens.values, starts, lengths)
+        tail = eight_bytes(pre_tokens.values, starts + 8, lengths - 8) << 8
+        tail |= np.minimum(lengths, _LONGEST_REMEMBERED + 1).view(np.uint64)
+        slots = (mix(head + 0x1F3D5B79 * tail) >> (64 - _SLOT_BITS)).view(np.int64)
+        entries = self._entry_of_slot[slots]
+        held = self._keys.take(entries, axis=0)
+        unknown = np.flatnonzero((held[:, 0] != head) | (held[:, 1] != tail))
+
+        coded = pre_tokens.take(unknown).to_binary().dictionary_encode()
+        entries[unknown] = self.ids.size + np.asarray(coded.indices)
+        kept = unknown[(entries[unknown] < len(self._keys)) & (lengths[unknown] <= _LONGEST_REMEMBERED)]
+        self._entry_of_slot[slots[kept]] = entries[kept]
+        self._keys[entries[kept]] = np.stack([head[kept], tail[kept]], axis=1)
+        self.ids = Ragged.stack(self.ids, merge(coded.dictionary))
+        return entries
+
+
 class Encoder:
     """Gives the ids that the library gives with ``add_special_tokens=False``, and no truncation or padding."""
 
     def __init__(self, definition: str, merges: Callable[[str], Callable[[Ragged], Ragged]] = LibraryMerges):
         specials = {token["content"].encode(): token["id"] for token in json.loads(definition)["added_tokens"]}
         self._pre_tokenizer = PreTokenizer(list(specials))
-        self._merge = merges(definition)
-        self._known = pa.array(list(specials), pa.binary())
-        self._known_ids = Ragged(np.array(list(specials.values()), np.uint32), np.arange(len(specials) + 1))
+        self._specials = pa.array(list(specials), pa.binary())
+        self._special_ids = Ragged(np.array(list(specials.values()), np.uint32), np.arange(len(specials) + 1))
+        self._merges, self._memory = merges(definition), _Memory()
+
+    def _merge(self, pre_tokens: pa.Array) -> Ragged:
+        merged = self._merges(Ragged.from_binary(pre_tokens))
+        special = np.asarray(pc.index_in(pre_tokens, self._specials).fill_null(-1))
+        rows = np.where(special < 0, np.arange(merged.size), merged.size + special)
+        return Ragged.stack(merged, self._special_ids).take(rows)
 
     def _look_up(self, column: pa.Array) -> Ragged:
-        """For each text, the numbers of its pre-tokens among the known ones."""
-        if self._known.nbytes > _REMEMBERED_BYTES:
-            # Pre-tokens are known in the order first met, so the special and the frequent ones stay.
-            kept = int(np.searchsorted(Ragged.from_binary(self._known).offsets, _REMEMBERED_BYTES // 2)) - 1
-            self._known, self._known_ids = self._known[:kept], self._known_ids.take(np.arange(kept))
+        """For each text, the entries of its pre-tokens in the memory."""
+        if self._memory.ids.size > _MOST_REMEMBERED or len(self._memory.ids.values) > 8 * _MOST_REMEMBERED:
+            self._memory = _Memory()
         texts = Ragged.from_binary(column)
         pre_tokens = self._pre_tokenizer.split(texts)
-        before = len(self._known)
-        coded = pa.concat_arrays([self._known, pre_tokens.to_binary()]).dictionary_encode()
-        new_ids = self._merge(Ragged.from_binary(coded.dictionary[before:]))
-        self._known, self._known_ids = coded.dictionary, Ragged.stack(self._known_ids, new_ids)
-        return Ragged(np.asarray(coded.indices)[before:], np.searchsorted(pre_tokens.offsets, texts.offsets))
+        entries = self._memory.entries(pre_tokens, self._merge)
+        return Ragged(entries, np.searchsorted(pre_tokens.offsets, texts.offsets))
 
     def count(self, texts: pa.Array) -> np.ndarray:
         found = self._look_up(texts)
-        return Ragged(self._known_ids.lengths[found.values], found.offsets).sums()
+        return Ragged(self._memory.ids.lengths.take(found.values), found.offsets).sums()
 
     def encode(self, texts: pa.Array, end_id: int, dtype="<u4") -> Ragged:
         """The ids of each text, followed by ``end_id``."""
         found = self._look_up(texts)
-        ids = self._known_ids.take(found.values)
+        ids = self._memory.ids.take(found.values)
         offsets = ids.offsets[found.offsets]
         ended = np.insert(ids.values.astype(dtype, copy=False), offsets[1:], end_id)
         return Ragged(ended, offsets + np.arange(len(offsets)))

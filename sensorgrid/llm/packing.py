@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorgrid.llm.arrays import Ragged, ranges, run_starts, slices_by_bytes
-from sensorgrid.llm.encoding import RUN_BYTES, Encoder, id_type, read_definition
+from sensorgrid.llm.encoding import Encoder, id_type, read_definition
 from sensorgrid.llm.frames import PerWorker, over_texts, stored, task_count, with_position
 
 # Credit is counted in whole parts of a token, so that every task computes the same schedule.
@@ -104,7 +104,7 @@ def pack_documents(
         F.col("doc_id").cast("long"),
         F.col("source").cast("string"),
         F.xxhash64(F.lit(seed), "doc_id", "source", "text").alias("draw"),
-        over_texts(F.col("text"), encode, "binary", RUN_BYTES).alias("ids"),
+        over_texts(F.col("text"), encode, "binary").alias("ids"),
     )
     encoded = stored(encoded.withColumn("doc_tokens", (F.length("ids") / narrow.itemsize).cast("long")), "ids")
     queue, lengths, targets = _queues(encoded, weights, max_queues)

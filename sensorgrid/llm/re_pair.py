@@ -11,7 +11,7 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 
-from sensorgrid.llm.arrays import leftmost_pairs, offsets_of
+from sensorgrid.llm.arrays import leftmost_pairs, offsets_of, run_starts
 from sensorgrid.llm.words import mix
 
 
@@ -36,8 +36,7 @@ def compress(ids: np.ndarray, min_uses: int = 5) -> Grammar:
     promising = np.ones(len(sequence), bool)
     while len(places := np.flatnonzero(promising[:-1])):
         symbols = np.int64(len(lengths))
-        pair, keys = pd.factorize(sequence[places] * symbols + sequence[1:][places], size_hint=len(places) // 8)
-        counts = np.bincount(pair)
+        keys, pair, counts = _tally(sequence[places] * symbols + sequence[1:][places])
         frequent = (counts >= min_uses)[pair]
         promising[places] = frequent
         places, pair = _select(frequent, places, pair)
@@ -59,6 +58,20 @@ def compress(ids: np.ndarray, min_uses: int = 5) -> Grammar:
     return Grammar(terminals, np.concatenate(rules), lengths[len(terminals) :], sequence)
 
 
+def _tally(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct keys, each key's number among them, and their counts."""
+    place_bits = len(keys).bit_length()
+    if int(keys.max()).bit_length() + place_bits > 63:
+        return np.unique(keys, return_inverse=True, return_counts=True)
+    # Sorting keys with their places packed in is several times faster than sorting places by key.
+    packed = keys << place_bits | np.arange(len(keys))
+    packed.sort()
+    firsts = np.flatnonzero(run_starts(packed >> place_bits))
+    counts, numbers = np.diff(firsts, append=len(keys)), np.empty(len(keys), np.int32)
+    numbers[packed & ((1 << place_bits) - 1)] = np.repeat(np.arange(len(firsts), dtype=np.int32), counts)
+    return packed[firsts] >> place_bits, numbers.astype(np.int64), counts
+
+
 def _select(marks: np.ndarray, *arrays: np.ndarray) -> list[np.ndarray]:
     """A mask is quick to apply only while it is nearly uniform; a list of places is quick otherwise."""
     chosen = marks if np.count_nonzero(marks) > 0.97 * len(marks) else np.flatnonzero(marks)

@@ -11,16 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorgrid.llm.arrays import Ragged, leftmost_pairs, run_starts
-from sensorgrid.llm.encoding import RUN_BYTES, Encoder, read_definition
+from sensorgrid.llm.encoding import Encoder, byte_symbols, read_definition
 from sensorgrid.llm.frames import PerWorker, or_empty, over_texts
 
 
-def byte_symbols() -> list[str]:
-    """The character for each byte in a byte-level vocabulary: itself if visible, else the next from U+0100 on."""
-    spare = iter(range(0x100, 0x200))
-    return [chr(byte if chr(byte).isprintable() and byte != ord(" ") else next(spare)) for byte in range(256)]
-
-
 class ArrayMerges:
     """Byte-pair merging of many sequences at once, held in one ragged array."""
 
@@ -73,6 +67,6 @@ def count_tokens(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
     and null ids are returned as they come, an empty table gives no rows, and other columns are ignored.
     """
     encoder = PerWorker(docs.sparkSession, Encoder, read_definition(tokenizer), ArrayMerges)
-    tokens = over_texts(F.col("text"), lambda texts: pa.array(encoder.value.count(texts)), "long", RUN_BYTES)
+    tokens = over_texts(F.col("text"), lambda texts: pa.array(encoder.value.count(texts)), "long")
     n_bytes = F.octet_length(or_empty(F.col("text"))).cast("long")
     return docs.select("doc_id", n_bytes.alias("n_bytes"), tokens.alias("n_tokens"))

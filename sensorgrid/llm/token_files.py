@@ -31,7 +31,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from sensorgrid.llm import re_pair
 from sensorgrid.llm.arrays import Ragged, slices_by_bytes
-from sensorgrid.llm.encoding import RUN_BYTES, Encoder, read_definition
+from sensorgrid.llm.encoding import Encoder, read_definition
 from sensorgrid.llm.frames import PerWorker, or_empty, stored, with_position
 from sensorgrid.runtime import exists, qualified, store
 from sensorgrid.sinks.file_tasks import locate, replacing
@@ -50,7 +50,7 @@ _TOKENS_PER_PAGE = 1 << 20
 
 
 def write_token_files(
-    docs: DataFrame, folder: str, tokenizer: str | None = None, end_id: int = 0, shard_bytes: int = RUN_BYTES
+    docs: DataFrame, folder: str, tokenizer: str | None = None, end_id: int = 0, shard_bytes: int = 7 << 19
 ) -> DataFrame:
     """Writes the ids of every text, each followed by ``end_id``, into a new folder, and returns its index.
 

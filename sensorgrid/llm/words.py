@@ -70,16 +70,21 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
+def eight_bytes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Up to eight bytes from each start as one integer. A start may lie up to eight bytes beyond the end."""
+    padded = np.concatenate([data, np.zeros(16, np.uint8)])
+    overlapping = np.ndarray(len(padded) - 7, "<u8", padded, strides=(1,))
+    return overlapping[starts] & _LOW_BYTES.take(lengths, mode="clip")
+
+
 def word_hashes(words: Words) -> np.ndarray:
     """A 64-bit hash of each of :func:`byte_words`, which takes in eight bytes at a time."""
-    padded = np.concatenate([words.characters, np.zeros(8, np.uint8)])
-    eight_from = np.ndarray(len(padded) - 7, "<u8", padded, strides=(1,))
     lengths = words.ends - words.starts
-    hashes = mix(eight_from[words.starts] & _LOW_BYTES[np.minimum(lengths, 8)]) + lengths.view(np.uint64)
+    hashes = mix(eight_bytes(words.characters, words.starts, lengths)) + lengths.view(np.uint64)
     long = np.flatnonzero(lengths > 8)
     steps = ranges(1, (lengths[long] - 1) // 8)
     word, skipped = long[steps.owners()], 8 * steps.values
-    rest = eight_from[words.starts[word] + skipped] & _LOW_BYTES[np.minimum(lengths[word] - skipped, 8)]
+    rest = eight_bytes(words.characters, words.starts[word] + skipped, lengths[word] - skipped)
     hashes[long] += Ragged(mix(rest ^ mix(skipped.view(np.uint64))), steps.offsets).sums()
     return mix(hashes)
 

@@ -39,7 +39,7 @@ def test_long_runs_merge_from_the_left(encoder):
 
 
 def test_forgetting_pre_tokens_changes_nothing(encoder, monkeypatch):
-    monkeypatch.setattr(encoding, "_REMEMBERED_BYTES", 400)
+    monkeypatch.setattr(encoding, "_MOST_REMEMBERED", 200)
     for seed in range(5):
         assert_like_library(encoder, [prose(seed, 200), "a<|endoftext|>"])
 
