@@ -20,7 +20,7 @@ def relabel(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
 def forest_roots(parents: DataFrame) -> DataFrame:
     """``node`` and ``root`` for a forest given as ``node`` and ``parent``. Each pass halves every path."""
     roots = stored(parents.select("node", F.col("parent").alias("root")), "forest")
-    while not roots.select(F.col("root").alias("node")).distinct().join(roots, "node", "semi").isEmpty():
+    while not roots.select(F.col("root").alias("node")).join(roots, "node", "semi").isEmpty():
         roots = stored(relabel(roots, "root", roots), "forest")
     return roots
 
@@ -34,7 +34,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     roots = None
     while True:
         links = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-        links = stored(links.where(F.col("a") != F.col("b")).distinct(), "links")
+        links = stored(links.where(F.col("a") != F.col("b")), "links")
         if links.isEmpty():
             return links.toDF("node", "root") if roots is None else roots
         hooked = forest_roots(links.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("parent")))

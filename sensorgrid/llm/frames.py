@@ -17,6 +17,7 @@ from sensorgrid.runtime import materialize, tuned
 T = TypeVar("T")
 
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_RUN_BYTES = 1 << 20
 _SIEVE_BITS_PER_KEY, _MOST_SIEVE_WORDS = 32, 1 << 22
 
 
@@ -35,15 +36,15 @@ class PerWorker(Generic[T]):
         return held["built"]
 
 
-def over_texts(text: Column, compute: Callable[[pa.Array], pa.Array], result: str, run_bytes: int = 1 << 20) -> Column:
-    """Applies ``compute`` to whole texts, ``run_bytes`` of them at a time.
+def over_texts(text: Column, compute: Callable[[pa.Array], pa.Array], result: str) -> Column:
+    """Applies ``compute`` to whole texts, about a megabyte of them at a time.
 
     It never sees a null, which becomes the empty text, nor broken UTF-8, which becomes U+FFFD.
     """
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            for run in slices_by_bytes(texts, run_bytes):
+            for run in slices_by_bytes(texts, _RUN_BYTES):
                 yield compute(texts[run])
 
     # Left deterministic, the call would be copied into every filter on its result.
@@ -92,13 +93,8 @@ def sieved(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
     marks = marks.agg(F.expr("bit_or(shiftleft(1L, int(place & 63))) AS bits")).toArrow()
     sieve = np.zeros(words, np.int64)
     sieve[np.asarray(marks["word"])] = np.asarray(marks["bits"])
-    shared = rows.sparkSession.sparkContext.broadcast(sieve)
-
-    def passes(column: pa.Array) -> pa.Array:
-        places = np.asarray(column)
-        return pa.array(shared.value[places >> 6] >> (places & 63) & 1 == 1)
-
-    return rows.where(F.arrow_udf(passes, "boolean").asNondeterministic()(place))
+    bits = rows.sparkSession.createDataFrame(pa.table({"words": [sieve]})).scalar()
+    return rows.where(F.getbit(bits[F.shiftright(place, 6).cast("int")], place % 64) == 1)
 
 
 def with_totals(rows: DataFrame, key: str, having: Column | None = None, **totals: Column) -> DataFrame:

@@ -64,7 +64,7 @@ def near_duplicate_groups(
     members = nodes.select("node", "size", F.explode("buckets").alias("bucket"))
     crowds = stored(members.groupBy("bucket").agg(F.count("*").alias("crowd")).where("crowd > 1"), "crowds")
     members = stored(sieved(members, "bucket", crowds).join(crowds, "bucket"), "members")
-    sets = _full_sets(texts, nodes.join(members.select("node").distinct(), "node"), shingle_words)
+    sets = _full_sets(texts, nodes.join(members, "node", "semi"), shingle_words)
     stars = forest_roots(_links_to_centres(members, sets, percent))
     members = relabel(members.select("bucket", "node", "size", F.col("node").alias("group")), "group", stars)
     merges = connected_components(_remaining_links(stored(members, "members"), sets, percent, block_shingles))

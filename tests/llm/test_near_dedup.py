@@ -65,8 +65,8 @@ def test_components_match_brute_force_in_one_tile_or_many(spark, block_shingles)
 
 
 def test_one_row_of_each_group_stays(spark):
-    copies = [(50, edited(prose(1, 60), 1, 0)), (None, prose(2, 30)), (60, prose(9, 90)), (60, prose(9, 90).upper() + " x")]
-    docs = with_clashing_columns(documents(spark, [*odd_rows(), (4, ""), *copies[:3], (60, prose(9, 90) + " x")]))
+    copies = [(50, edited(prose(1, 60), 1, 0)), (None, prose(2, 30)), (60, prose(9, 90)), (60, prose(9, 90) + " x")]
+    docs = with_clashing_columns(documents(spark, [*odd_rows(), (4, ""), *copies]))
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert tuples(kept, "doc_id") == in_order((doc_id,) for doc_id, _ in [*odd_rows()[1:], (4, ""), (60, "")])
