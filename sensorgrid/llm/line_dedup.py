@@ -26,12 +26,16 @@ def dedup_lines(docs: DataFrame, min_documents: int = 3, min_length: int = 20) -
 
 
 def remove_repeated_lines(docs: DataFrame, min_documents: int = 3, min_length: int = 20) -> DataFrame:
-    """All rows and columns of ``docs``, with the texts of :func:`dedup_lines`. A column ``n_chars`` is kept true."""
+    """The rows of ``docs`` with all their columns, and the texts of :func:`dedup_lines`.
+
+    A row that loses lines and is left with nothing but white space goes too. A column ``n_chars`` is kept true.
+    """
     row = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
         shorter = F.length("text").cast(docs.schema["n_chars"].dataType)
         row = row.withField("n_chars", F.when(F.col("n_dropped") > 0, shorter).otherwise(F.col("row.n_chars")))
-    return _cleaned(docs, min_documents, min_length).select(row.alias("row")).select("row.*")
+    is_emptied = (F.col("n_dropped") > 0) & ~F.col("text").rlike(r"\S")
+    return _cleaned(docs, min_documents, min_length).where(~is_emptied).select(row.alias("row")).select("row.*")
 
 
 def _lines(text: Column) -> Column:

@@ -28,15 +28,17 @@ def test_which_lines_count_as_the_same(spark):
 
 def test_repeated_and_null_ids(spark):
     other = "shared by two ids, one of them twice"
-    rows = [(1, NOTICE), (1, NOTICE), (1, f"x\n{NOTICE}\n{other}"), (None, NOTICE), (2, f"{NOTICE}\n{other}"), (2, other)]
+    rows = [(1, NOTICE), (1, NOTICE), (1, f"x\n{NOTICE}\n{other}"), (None, NOTICE)]
+    rows += [(2, f"{NOTICE}\n{other}"), (2, other)]
     assert tuples(dedup_lines(documents(spark, rows)), "doc_id", "text") == in_order(
         [(1, ""), (1, ""), (1, f"x\n{other}"), (None, ""), *rows[4:]]
     )
 
 
-def test_odd_rows_keep_their_columns(spark):
+def test_odd_rows_keep_their_columns_and_an_emptied_row_goes(spark):
     line = prose(3999, 50)
-    docs = with_clashing_columns(documents(spark, [*odd_rows(), (20, f"{line}\nown"), (2**62 + 1, line)]))
+    sharing = [(20, f"{line}\nown"), (21, f"{line}\n \n"), (2**62 + 1, line)]
+    docs = with_clashing_columns(documents(spark, [*odd_rows(), *sharing]))
     changed = [(doc_id, text.removesuffix(f"\n{line}") if text else text) for doc_id, text in odd_rows()]
     expected = with_clashing_columns(documents(spark, [*changed, (20, "own"), (2**62 + 1, line)]))
     cleaned = remove_repeated_lines(docs)
