@@ -21,7 +21,7 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leaves a line that three documents share to the one with the largest id.
 
-    Every row stays, even if no text is left of it. Rows under one id count as one document, and null texts stay null.
+    A document that loses all its text goes. Rows under one id count as one document, and null and empty texts stay.
     """
     return line_dedup.remove_repeated_lines(docs)
 
