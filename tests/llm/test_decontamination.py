@@ -14,7 +14,7 @@ ITEMS = [
     *((4, "?!"), (5, None), (None, "no name"), (6, prose(2999, 50)), (7, "seven")),
 ]
 DOCS = [
-    (20, "Before: ONE, two-three four five six seven eight nine\nten! Then after."),
+    (20, "Before: ONE, two-three four five six seven eight nine\nten! Then."),
     (21, "one two three four five six 7 eight nine ten"),
     (22, "élan vital, or Élan  vital?"),
     (23, f"é {LONG_ITEM} apes, no NAME"),
@@ -49,13 +49,7 @@ def test_odd_rows_match_brute_force_in_one_broadcast_or_many(spark, broadcast_by
     found = find_contamination(docs, benchmark(spark), broadcast_bytes=broadcast_bytes).collect()
     assert in_order(tuple(row)[:4] for row in found) == in_order(brute_force(*row) for row in DOCS + odd_rows())
     texts = {row.doc_id: row.clean_text for row in found}
-    assert [texts[doc_id] for doc_id in (20, 22, 23, 24, 3)] == [
-        "Before: ! Then after.",
-        "élan vital, or ?",
-        texts[23],
-        "twelve",
-        None,
-    ]
+    assert [texts[doc_id] for doc_id in (20, 22, 24, 3)] == ["Before: ! Then.", "élan vital, or ?", "twelve", None]
     assert words_of(texts[23]) == ["é".encode()]
 
 

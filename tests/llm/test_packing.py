@@ -75,7 +75,7 @@ def test_given_weights_hold_until_a_source_runs_dry(spark):
     sequences = sequences_of(collect(pack_documents(documents(spark, CORPUS), window=100, weights=weights)), 100)
     mixtures = [tokens_by_source(sequence) for sequence in sequences]
     with_books = [mixture for mixture in mixtures if mixture["books"]][:-1]
-    assert {(mixture["web"], mixture["books"], mixture["code"] + mixture[None]) for mixture in with_books} == {(25, 50, 25)}
+    assert {(one["web"], one["books"], one["code"] + one[None]) for one in with_books} == {(25, 50, 25)}
     assert mixtures[-2] == {"web": 100}
 
 

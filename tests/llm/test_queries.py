@@ -52,7 +52,11 @@ def checksum(ids):
             "NEAR_DUPLICATE_GROUPS",
             "doc_id bigint, n_shingles bigint, component_id bigint, kept boolean",
         ),
-        (queries.repeated_line_report, "LINES_KEPT", "doc_id bigint, n_lines bigint, n_dropped bigint, kept_sha256 string"),
+        (
+            queries.repeated_line_report,
+            "LINES_KEPT",
+            "doc_id bigint, n_lines bigint, n_dropped bigint, kept_sha256 string",
+        ),
     ],
 )
 def test_query_matches_its_statement(spark, sample, sql, query, statement, columns):
