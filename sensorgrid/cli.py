@@ -15,7 +15,7 @@ from sensorgrid.catalog import all_jobs
 from sensorgrid.runtime import build_session
 
 # Settings that the jobs set for themselves.
-_NOT_OFFERED = ("metrics", "metadata", "scope", "scope_minutes")
+_NOT_OFFERED = ("metrics", "metadata", "scope", "scope_minutes", "active_minutes")
 
 
 def moment(text: str) -> datetime:

@@ -79,4 +79,5 @@ def daily_shape_clusters(
     centres = members.groupBy("cluster").agg(*named(cluster_id="min(sensor)", sensors="count(*)", centre=_CENTRE))
     centres = materialize(centres, "centres")
     store(centres.drop("cluster"), f"{output_folder(spark, output)}/centres")
-    return members.join(centres, "cluster").select("sensor", "shape", "cluster_id", *named(distance=_distance("centre")))
+    distance = named(distance=_distance("centre"))
+    return members.join(centres, "cluster").select("sensor", "shape", "cluster_id", *distance)

@@ -69,9 +69,12 @@ def fill_from_medians(grid: DataFrame, medians: DataFrame, settings: FillSetting
 
 def fill_from_own_medians(grid: DataFrame, settings: FillSettings) -> DataFrame:
     """Tier 3 with the grid's own medians. Straight after interpolation it needs no further shuffle."""
-    median = f"median({{m}}) OVER (PARTITION BY {', '.join(settings.series_key)}, week_hour)"
-    medians = for_each_metric({"median": median}, settings.metrics)
-    with_medians = with_week_hour(grid, settings).select("*", *named(medians))
+    hour = f"collect_list({{m}}) OVER (PARTITION BY {', '.join(settings.series_key)}, week_hour)"
+    # Few cells want a median, so an hour's values are sorted only for those.
+    in_order = f"IF({_wants_median('{m}', settings)}, sort_array({hour}), NULL)"
+    sorted_hours = named(for_each_metric({"hour": in_order}, settings.metrics))
+    medians = named(for_each_metric({"median": median_of_sorted("{m}_hour")}, settings.metrics))
+    with_medians = with_week_hour(grid, settings).select("*", *sorted_hours).select("*", *medians)
     return with_medians.withColumns(_median_fills(settings)).select(*grid.columns)
 
 

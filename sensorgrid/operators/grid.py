@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 
 from sensorgrid.functions.numbers import finite, round_half_even
 from sensorgrid.functions.sql import columns, first_known, named
-from sensorgrid.functions.times import bucket, instant
+from sensorgrid.functions.times import DAY_SECONDS, bucket, instant
 from sensorgrid.operators.ordered import (
     Look,
     along,
@@ -67,14 +67,15 @@ def signs_of_life(readings: DataFrame, settings: FillSettings = DEFAULTS) -> Dat
 
 
 def with_measured_span(readings: DataFrame, settings: FillSettings = DEFAULTS) -> FillSettings:
-    """The settings with ``scope_minutes`` taken from the data, at the cost of one scan of ``ts``.
+    """The settings with ``scope_minutes`` and ``active_minutes`` taken from the data, by one scan of ``ts``.
 
     Without a bound, every series is ordered in blocks, however short it is.
     """
     if settings.scope_minutes is not None:
         return settings
-    seconds = readings.selectExpr("unix_seconds(max(ts)) - unix_seconds(min(ts))").first()[0]
-    return settings.but(scope_minutes=(seconds or 0) // 60 + 1)
+    active_days = f"approx_count_distinct({bucket('ts', DAY_SECONDS)}, 0.15)"
+    seconds, days = readings.selectExpr("unix_seconds(max(ts)) - unix_seconds(min(ts))", active_days).first()
+    return settings.but(scope_minutes=(seconds or 0) // 60 + 1, active_minutes=days * DAY_SECONDS // 60)
 
 
 def slot_totals(readings: DataFrame, settings: FillSettings = DEFAULTS, keep: Sequence[str] = ()) -> DataFrame:
@@ -119,8 +120,10 @@ def slot_means(readings: DataFrame, settings: FillSettings = DEFAULTS, keep: Seq
 
 
 def slot_block(settings: FillSettings, slot: str = "slot") -> str | None:
-    """The block for :func:`~sensorgrid.operators.ordered.along`, or None if no series is longer than one."""
-    return None if settings.spans_at_most(settings.block_slots) else f"floor({slot} / {settings.block_slots}D)"
+    """The block for :func:`~sensorgrid.operators.ordered.along`, or None if one holds any series' occupied slots."""
+    active = settings.active_minutes
+    fits = active is not None and active <= settings.block_slots * settings.slot_minutes
+    return None if fits or settings.spans_at_most(settings.block_slots) else f"floor({slot} / {settings.block_slots}D)"
 
 
 def _with_known_slots(slots: DataFrame, settings: FillSettings) -> DataFrame:
@@ -170,7 +173,7 @@ def _stretches(slots: DataFrame, settings: FillSettings, **looks: Look) -> DataF
 
 def each_slot(spans: DataFrame, first: str, last: str, settings: FillSettings) -> DataFrame:
     """Repeats a sensor's rows for every ``slot`` from ``first`` to ``last``. Long spans are dealt out in blocks."""
-    if slot_block(settings) is None:
+    if settings.spans_at_most(settings.block_slots):
         return each_between(spans, first, last, "slot")
     return each_between_in_strides(spans, first, last, "slot", settings.block_slots, settings.series_key)
 

@@ -142,7 +142,7 @@ def each_between(rows: DataFrame, first: str, last: str, name: str) -> DataFrame
 def each_between_in_strides(
     rows: DataFrame, first: str, last: str, name: str, stride: int, keys: Sequence[str]
 ) -> DataFrame:
-    """Like :func:`each_between` for ranges of any length: a key's ranges are dealt to tasks one ``stride`` at a time."""
+    """Like :func:`each_between` for ranges of any length, which are dealt to tasks by key and ``stride``."""
     strides = rows.selectExpr("*", f"explode(sequence({first}, {last}, {stride}L)) AS _stride")
     # With a number of tasks given, Spark does not merge them for the few bytes that they read.
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sensorgrid.operators.provenance import count_outcomes, state_columns
 from sensorgrid.operators.shape import grid_types, publish
 from sensorgrid.plans.profile_run import ProfileRun
-from sensorgrid.runtime import materialize, run_together
+from sensorgrid.runtime import run_together, scratch_path, scratch_scope, store
 from sensorgrid.settings import CORE, DEFAULTS, EXTENDED, WINDOWS, FillSettings, IngestWindows
 from sensorgrid.sinks.reports import report
 
@@ -22,14 +22,16 @@ from sensorgrid.sinks.reports import report
 def _window_batches(
     run: ProfileRun, start: datetime | None, end: datetime | None, city: str | None = None, country: str | None = None
 ) -> DataFrame:
-    # Half a window must never replace the file of a whole one, so the range grows to window borders.
-    intake = run.take_in(start and run.windows.floor(start), end and run.windows.ceil(end), city, country)
+    result = scratch_path(run.spark, "batches")
 
     def fill_and_write() -> tuple[DataFrame, int]:
-        rows = materialize(run.fill_windows(run.window_slots(intake.readings)), "batches")
+        rows = store(run.fill_windows(run.window_slots(intake.readings)), result)
         return rows, run.write_windows(rows)
 
-    (rows, files), screened = run_together(run.spark, fill_and_write, intake.set_aside)
+    with scratch_scope(run.spark):
+        # Half a window must never replace the file of a whole one, so the range grows to window borders.
+        intake = run.take_in(start and run.windows.floor(start), end and run.windows.ceil(end), city, country)
+        (rows, files), screened = run_together(run.spark, fill_and_write, intake.set_aside)
     report(run.spark, run.folder, "window_batches", input=screened, batch_files=files)
     return rows
 
@@ -37,18 +39,20 @@ def _window_batches(
 def _backfill(
     run: ProfileRun, start: datetime | None, end: datetime | None, city: str | None = None, country: str | None = None
 ) -> DataFrame:
-    intake, metrics = run.take_in(start, end, city, country), run.profile.metrics
+    result, metrics = scratch_path(run.spark, "history"), run.profile.metrics
 
     def fill() -> DataFrame:
         grid = run.fill_history(intake.readings)
-        return materialize(publish(grid, run.settings, keep=["city", *state_columns(metrics)]), "history")
-
-    rows, screened = run_together(run.spark, fill, intake.set_aside)
-    _, cells = run_together(
-        run.spark,
-        lambda: run.archive.upsert(rows.selectExpr("*", "NULL AS batch_number")),
-        lambda: count_outcomes(rows, metrics),
-    )
+        return store(publish(grid, run.settings, keep=["city", *state_columns(metrics)]), result)
+
+    with scratch_scope(run.spark):
+        intake = run.take_in(start, end, city, country)
+        rows, screened = run_together(run.spark, fill, intake.set_aside)
+        _, cells = run_together(
+            run.spark,
+            lambda: run.archive.upsert(rows.selectExpr("*", "NULL AS batch_number")),
+            lambda: count_outcomes(rows, metrics),
+        )
     report(run.spark, run.folder, "backfill", input=screened, cells=cells)
     return rows.select(*grid_types(metrics))
 

@@ -48,6 +48,8 @@ class FillSettings:
         scope: Non-null columns that cut the readings into parts, each filled alone.
         scope_minutes: An upper bound on the time that one such part covers, if there is one.
             It lets the chain leave out steps that so short a series cannot need.
+        active_minutes: About how much of that time has any reading. A stray timestamp stretches the
+            span by decades, but not this, so the series are still ordered in one piece.
         block_slots: The most slots of one sensor that one task orders. Like the next two,
             it changes how work is divided but never the result.
         panel_sensors: About how many sensors of a city make up one side of a tile.
@@ -67,6 +69,7 @@ class FillSettings:
     skip_unmeasured: bool = False
     scope: tuple[str, ...] = ()
     scope_minutes: int | None = None
+    active_minutes: int | None = None
     block_slots: int = 262_144
     panel_sensors: int = 384
     tile_slots: int = 8_192

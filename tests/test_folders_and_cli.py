@@ -36,7 +36,8 @@ def test_a_city_too_long_for_a_folder_name_is_read_back(spark, odd, tmp_path):
 
 
 def test_a_header_mapping_is_given_as_pairs():
-    given = vars(cli.build_parser().parse_args("recover_renamed_columns in --aliases PM2.5=PM2_5 T=TEMPERATURE".split()))
+    line = "recover_renamed_columns in --aliases PM2.5=PM2_5 T=TEMPERATURE"
+    given = vars(cli.build_parser().parse_args(line.split()))
     assert given["aliases"] == {"PM2.5": "PM2_5", "T": "TEMPERATURE"}
 
 

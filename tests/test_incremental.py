@@ -83,7 +83,8 @@ def test_a_second_pass_parses_and_writes_nothing_and_offers_what_is_left(spark,
         return collect(files.drop("queue_position"))
 
     first, written = one_pass(), [files_under(tmp_path / profile) for profile in ("core", "extended")]
-    assert {(row["is_new"], row["outcome"]) for row in first} >= {(True, "delivered"), (True, "held"), (False, "failed")}
+    outcomes = {(row["is_new"], row["outcome"]) for row in first}
+    assert outcomes >= {(True, "delivered"), (True, "held"), (False, "failed")}
     parsed.clear()
     left = [row | {"is_new": False, "row_count": None} for row in first if row["outcome"] != "delivered"]
     assert_rows(one_pass(), left)
@@ -124,7 +125,7 @@ def hourly_rows(table, first, hours, sensors):
         ("stream_donor_correlation", "readings"),
     ],
 )
-def test_a_micro_batch_reads_and_writes_as_much_after_four_weeks_as_after_two(spark, odd, tmp_path, monkeypatch, job, table):
+def test_a_micro_batch_costs_as_much_after_four_weeks_as_after_two(spark, odd, tmp_path, monkeypatch, job, table):
     now, existing_paths, read = ORIGIN + 29 * DAY + 2 * HOUR, keyed_table.existing_paths, []
 
     def note_reads(names, root):

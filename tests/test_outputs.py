@@ -253,7 +253,8 @@ def test_a_stop_while_seeding_loses_no_old_row(spark, odd, tmp_path):
 
 def test_shards_follow_the_number_of_keys_and_keep_theirs(spark, tmp_path):
     def shards(keys):
-        return dict(with_shard(spark.range(keys).selectExpr("string(id) AS key"), "key", str(tmp_path / "s"), 100).collect())
+        rows = spark.range(keys).selectExpr("string(id) AS key")
+        return dict(with_shard(rows, "key", str(tmp_path / "shards"), 100).collect())
 
     few, many = shards(60), shards(2000)
     assert set(few.values()) == {0} and few.items() <= many.items()
