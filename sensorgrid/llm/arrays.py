@@ -106,8 +106,11 @@ def run_starts(values: np.ndarray) -> np.ndarray:
 
 def leftmost_pairs(places: np.ndarray) -> np.ndarray:
     """Of the pairs that start at these ascending places, marks those that a scan from the left would merge."""
-    first_of_run = np.diff(places, prepend=-2) != 1
-    return (places - np.maximum.accumulate(places * first_of_run)) & 1 == 0
+    merged = np.ones(len(places), bool)
+    overlapping = np.flatnonzero(np.diff(places) == 1) + 1
+    first_of_run = np.diff(overlapping, prepend=-2) != 1
+    merged[overlapping] = (overlapping - np.maximum.accumulate(overlapping * first_of_run)) & 1
+    return merged
 
 
 def slices_by_bytes(column: pa.Array, limit: int) -> Iterator[slice]:

@@ -9,7 +9,6 @@ from __future__ import annotations
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 
 from sensorgrid.llm.arrays import leftmost_pairs, offsets_of, run_starts
 from sensorgrid.llm.words import mix
@@ -29,28 +28,29 @@ class Grammar(NamedTuple):
 
 def compress(ids: np.ndarray, min_uses: int = 5) -> Grammar:
     """Replaces pairs while any can be replaced ``min_uses`` times. Under five uses a rule costs more than it saves."""
-    codes, terminals = pd.factorize(ids, size_hint=1 << 12)
-    sequence = codes.astype(np.int32)
+    occurs = np.bincount(ids) > 0
+    terminals, sequence = np.flatnonzero(occurs), (np.cumsum(occurs, dtype=np.int32) - 1).take(ids)
     rules, lengths = [np.zeros((0, 2), np.int64)], np.ones(len(terminals), np.int64)
     # A pair of old symbols only ever gets rarer, so a place is counted again only if its pair is frequent or new.
     promising = np.ones(len(sequence), bool)
     while len(places := np.flatnonzero(promising[:-1])):
         symbols = np.int64(len(lengths))
-        keys, pair, counts = _tally(sequence[places] * symbols + sequence[1:][places])
-        frequent = (counts >= min_uses)[pair]
-        promising[places] = frequent
-        places, pair = _select(frequent, places, pair)
-        # Ties are broken by hash. In any regular order, a long repeat would have one winner per pass.
-        priorities = counts << 32 | (mix(keys.view(np.uint64)) >> 32).view(np.int64)
-        places, pair = _select(_unbeaten(places, priorities[pair]), places, pair)
-        promising[places] = False
-        places, pair = _select(leftmost_pairs(places), places, pair)
-        worthwhile = np.bincount(pair, minlength=len(keys)) >= min_uses
-        places, pair = _select(worthwhile[pair], places, pair)
-
-        rules.append(np.stack(np.divmod(keys[worthwhile], symbols), axis=1))
+        keys = sequence.take(places) * symbols + sequence[1:].take(places)
+        key_of_rank, rank_at = _rank_pairs(keys, places, len(sequence), min_uses)
+        promising = rank_at > 0
+        unbeaten = promising.copy()
+        unbeaten[:-1] &= rank_at[:-1] >= rank_at[1:]
+        unbeaten[1:] &= rank_at[1:] >= rank_at[:-1]
+        promising &= ~unbeaten
+        places = np.flatnonzero(unbeaten)
+        places = places[leftmost_pairs(places)]
+        ranks = rank_at.take(places)
+        worthwhile = np.bincount(ranks, minlength=len(key_of_rank)) >= min_uses
+        places, ranks = _select(worthwhile.take(ranks), places, ranks)
+
+        rules.append(np.stack(np.divmod(key_of_rank[worthwhile], symbols), axis=1))
         lengths = np.concatenate([lengths, lengths[rules[-1]].sum(axis=1)])
-        sequence[places] = (symbols - 1 + np.cumsum(worthwhile))[pair]
+        sequence[places] = (symbols - 1 + np.cumsum(worthwhile)).take(ranks)
         promising[places] = promising[places - 1] = True
         remaining = np.ones(len(sequence), bool)
         remaining[1:][places] = False
@@ -58,32 +58,35 @@ def compress(ids: np.ndarray, min_uses: int = 5) -> Grammar:
     return Grammar(terminals, np.concatenate(rules), lengths[len(terminals) :], sequence)
 
 
-def _tally(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct keys, each key's number among them, and their counts."""
-    place_bits = len(keys).bit_length()
-    if int(keys.max()).bit_length() + place_bits > 63:
-        return np.unique(keys, return_inverse=True, return_counts=True)
-    # Sorting keys with their places packed in is several times faster than sorting places by key.
-    packed = keys << place_bits | np.arange(len(keys))
-    packed.sort()
-    firsts = np.flatnonzero(run_starts(packed >> place_bits))
-    counts, numbers = np.diff(firsts, append=len(keys)), np.empty(len(keys), np.int32)
-    numbers[packed & ((1 << place_bits) - 1)] = np.repeat(np.arange(len(firsts), dtype=np.int32), counts)
-    return packed[firsts] >> place_bits, numbers.astype(np.int64), counts
+def _rank_pairs(keys: np.ndarray, places: np.ndarray, size: int, min_uses: int) -> tuple[np.ndarray, np.ndarray]:
+    """Ranks the frequent pairs from 1, the rarest first. Returns each rank's key, and the rank at every place or 0."""
+    place_bits = size.bit_length()
+    if int(keys.max()).bit_length() + place_bits < 64:
+        # Sorting keys with their places packed in is several times faster than sorting places by key.
+        packed = keys << place_bits | places
+        packed.sort()
+        keys, places = packed >> place_bits, packed & ((1 << place_bits) - 1)
+    else:
+        order = np.argsort(keys)
+        keys, places = keys[order], places[order]
+    firsts = np.flatnonzero(run_starts(keys))
+    counts = np.diff(firsts, append=len(keys))
+    frequent = np.flatnonzero(counts >= min_uses)
+    # Ties are broken by hash. In any regular order, a long repeat would have one winner per pass.
+    ties = (mix(keys[firsts[frequent]].view(np.uint64)) >> 32).view(np.int64)
+    frequent = frequent[np.argsort(counts[frequent] << 32 | ties, kind="stable")]
+    rank_of_pair, rank_at = np.zeros(len(firsts), np.int32), np.zeros(size, np.int32)
+    rank_of_pair[frequent] = np.arange(1, len(frequent) + 1)
+    rank_at[places] = np.repeat(rank_of_pair, counts)
+    return np.append(0, keys[firsts[frequent]]), rank_at
 
 
 def _select(marks: np.ndarray, *arrays: np.ndarray) -> list[np.ndarray]:
     """A mask is quick to apply only while it is nearly uniform; a list of places is quick otherwise."""
-    chosen = marks if np.count_nonzero(marks) > 0.97 * len(marks) else np.flatnonzero(marks)
-    return [array[chosen] for array in arrays]
-
-
-def _unbeaten(places: np.ndarray, priorities: np.ndarray) -> np.ndarray:
-    overlap = np.diff(places) == 1
-    beaten = np.zeros(len(places), bool)
-    beaten[:-1] = overlap & (priorities[:-1] < priorities[1:])
-    beaten[1:] |= overlap & (priorities[1:] < priorities[:-1])
-    return ~beaten
+    if np.count_nonzero(marks) > 0.97 * len(marks):
+        return [array[marks] for array in arrays]
+    chosen = np.flatnonzero(marks)
+    return [array.take(chosen) for array in arrays]
 
 
 class Decoder:
@@ -106,9 +109,9 @@ class Decoder:
             # A rule is written down too; its leftmost part in the range takes that place over later.
             found[np.maximum(places, 0)] = symbols
             rules, places = _select(symbols >= len(terminals), symbols - len(terminals), places)
-            left = self._left[rules]
-            middles = places + self._lengths[left]
+            left = self._left.take(rules)
+            middles = places + self._lengths.take(left)
             needed = np.concatenate([middles > 0, middles < len(found)])
-            symbols, places = np.concatenate([left, self._right[rules]]), np.concatenate([places, middles])
+            symbols, places = np.concatenate([left, self._right.take(rules)]), np.concatenate([places, middles])
             symbols, places = _select(needed, symbols, places)
-        return terminals.astype("<u4")[found]
+        return terminals.astype("<u4").take(found)
