@@ -39,15 +39,16 @@ from sensorgrid.settings import DEFAULTS, FillSettings
 HAS_KEY = "sensor IS NOT NULL AND ts IS NOT NULL"
 
 
+def is_in_time_range(start: datetime | None, end: datetime | None, include_end: bool = False) -> str:
+    """True for a row from ``start`` up to ``end``. A missing bound leaves that side open."""
+    bounds = {">=": start, "<=" if include_end else "<": end}
+    return " AND ".join(f"ts {relation} {instant(bound)}" for relation, bound in bounds.items() if bound) or "true"
+
+
 def in_time_range(
     readings: DataFrame, start: datetime | None, end: datetime | None, include_end: bool = False
 ) -> DataFrame:
-    """The rows from ``start`` up to ``end``. A missing bound leaves that side open."""
-    if start is not None:
-        readings = readings.where(f"ts >= {instant(start)}")
-    if end is not None:
-        readings = readings.where(f"ts {'<=' if include_end else '<'} {instant(end)}")
-    return readings
+    return readings.where(is_in_time_range(start, end, include_end))
 
 
 def has_value(settings: FillSettings) -> str:
