@@ -27,6 +27,8 @@ SESSION_TUNING = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256KB",
     # Where the registry is too large to broadcast, a busy sensor's side of the join must always be split.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A batch for Python is held outside the heap and again by the worker, so long rows must not make it large.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "6MB",
 }
 
 _RUN_FOLDER = f"sensorgrid-{uuid.uuid4().hex}"
@@ -40,6 +42,8 @@ def build_session(name: str = "sensorgrid", options: dict[str, str] | None = Non
         "spark.ui.enabled": "false",
         # The chain generates more classes than the default cache holds, so a stream would recompile them all.
         "spark.sql.codegen.cache.maxEntries": "2000",
+        # Noting the call site of every column costs several calls into the JVM, and the plans have thousands.
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     return tuned(SparkSession.builder.appName(name).config(map={**defaults, **(options or {})}).getOrCreate())
 
