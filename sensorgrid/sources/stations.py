@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
@@ -33,6 +34,12 @@ def _split(payloads: DataFrame, aliases: Mapping[str, str] | None) -> DataFrame:
     return with_aliases(split_bodies(payloads), _checked(aliases))
 
 
+def clock_key(zone: str, aliases: Mapping[str, str] | None) -> str:
+    """A short name for all that decides which times a payload is found to hold."""
+    time_headers = sorted(alias for alias, name in _checked(aliases).items() if name == TIME_HEADER)
+    return hashlib.sha256(repr([zone, *time_headers]).encode()).hexdigest()[:12]
+
+
 def remapped_stations(payloads: DataFrame, aliases: Mapping[str, str]) -> DataFrame:
     """The ``device_key`` of each station that has sent a payload in which an alias counts."""
     remapped = with_aliases(split_headers(payloads), _checked(aliases)).where("size(aliased) > 0")

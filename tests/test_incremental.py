@@ -2,6 +2,7 @@
 
 import json
 import random
+from functools import partial
 from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
@@ -77,6 +78,14 @@ def test_payloads_are_parsed_once_and_then_only_for_their_window(spark, odd, tmp
     assert sorted(parsed["station_payloads"]) == sorted(holding)
 
 
+def test_a_new_time_header_finds_payloads_that_were_indexed_without_it(spark, odd, tmp_path):
+    renamed = station_payload(1, START + HOUR)
+    renamed["body"] = renamed["body"].replace("TIMESTAMP", "Time")
+    tables = write_tables(tmp_path, sensor_registry=odd.sensor_registry, station_payloads=[renamed])
+    run = partial(ingest.extended_window_batches, spark, tables.folder, str(tmp_path / "output"), start=START)
+    assert [run(aliases=aliases).count() for aliases in (None, {"Time": "TIMESTAMP"})] == [0, 1]
+
+
 def test_a_second_pass_parses_and_writes_nothing_and_offers_what_is_left(spark, odd, tmp_path, parsed):
     def one_pass():
         files = ingest_and_deliver(spark, odd.folder, str(tmp_path), **ARGUMENTS["ingest_and_deliver"])
@@ -112,6 +121,9 @@ def hourly_rows(table, first, hours, sensors):
         return [page(100 * number + sensor, first, *times, sensor=sensor) for sensor in sensors]
     if table == "station_payloads":
         return [station_payload(number, *times)]
+    if table == "device_payloads":
+        body = json.dumps({"historical": {"instant": [{"ts": ts.isoformat(), "p2": 7} for ts in times]}})
+        return [payload(number, f"dev-{sensor}", 0, body) | {"fetched_at": times[-1]} for sensor in sensors]
     rows = [reading(sensor, ts, **air(hour, 0, noise)) for sensor in sensors for hour, ts in enumerate(times)]
     return [row | {"line_id": number, "data_source": "raw"} for row in rows]
 
@@ -123,6 +135,7 @@ def hourly_rows(table, first, hours, sensors):
         ("extended_stream_ingest", "station_payloads"),
         ("stream_archive_upsert", "slot_archive"),
         ("stream_donor_correlation", "readings"),
+        ("stream_device_dedup", "device_payloads"),
     ],
 )
 def test_a_micro_batch_costs_as_much_after_four_weeks_as_after_two(spark, odd, tmp_path, monkeypatch, job, table):
