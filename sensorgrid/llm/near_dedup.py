@@ -83,12 +83,19 @@ def near_duplicate_groups(
 
 
 def drop_near_duplicates(docs: DataFrame, **settings) -> DataFrame:
-    """One row of each component of :func:`near_duplicate_groups`, with all its columns. Rows without words all stay."""
-    kept = near_duplicate_groups(docs, **settings).where("kept").select("row_key", "n_shingles").distinct()
-    rows = keyed_rows(docs).join(stored(kept, "kept"), "row_key")
-    # Of repeated rows one is enough. Their other columns may differ, so the choice is made repeatable.
-    repeat = F.row_number().over(Window.partitionBy("row_key").orderBy(F.to_json(F.col("row").dropFields("text"))))
-    return rows.withColumn("repeat", repeat).where("repeat = 1 OR n_shingles = 0").select("row.*")
+    """One row of each component of :func:`near_duplicate_groups`, with all its columns. Rows without words all stay.
+
+    Of rows with the same id and text one is enough. Their other columns decide which, so the choice is repeatable,
+    and each task makes it for its own rows first, so a row that is repeated without end never gathers in one.
+    """
+    keys = near_duplicate_groups(docs, **settings).where("n_shingles > 0").groupBy("row_key", "kept").count()
+    surplus = stored(keys.where("NOT kept OR count > 1").drop("count"), "surplus")
+    rows, repeated = keyed_rows(docs), surplus.where("kept")
+    remaining = rows.join(surplus, "row_key", "anti")
+    if not repeated.isEmpty():
+        first = F.min_by("row", F.to_json(F.col("row").dropFields("text"))).alias("row")
+        remaining = remaining.unionByName(rows.join(repeated, "row_key", "semi").groupBy("row_key").agg(first))
+    return remaining.select("row.*")
 
 
 def _similar(overlap, size, other_size, percent: int):

@@ -73,6 +73,15 @@ def test_one_row_of_each_group_stays(spark):
     assert set(tuples(kept, "*")) <= set(tuples(docs, "*"))
 
 
+def test_a_row_repeated_many_times_is_reduced_before_its_shuffle(spark):
+    others = [(i, prose(i, 20), "xx", "web") for i in range(2, 12)]
+    repeats = [(1, prose(1, 20), "xx", f"mirror-{i:04d}") for i in range(3000, 0, -1)]
+    kept = drop_near_duplicates(documents(spark, others + repeats))
+    assert tuples(kept, "doc_id", "text", "lang", "source") == in_order([*others, repeats[-1]])
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert "partial_min_by" in plan and "Window" not in plan
+
+
 def test_empty_table(spark):
     assert drop_near_duplicates(documents(spark, [])).collect() == []
 
