@@ -7,8 +7,9 @@ examples to learn how far each can be trusted, and fits a logistic curve to the
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
+from itertools import groupby
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,7 +30,7 @@ _LEAST_LOG_ODDS = 5.0
 _LEAST_PRECISION = 0.6
 _LEAST_FORMS = 3
 _TRUST_PER_EDIT = 0.7
-_MOST_SPELLINGS = 100_000
+_TERMS_AT_ONCE = 20_000
 
 
 @dataclass(frozen=True)
@@ -51,9 +52,8 @@ def fit_toxicity_model(
     known_terms: Iterable[str] = (),
     context: Context = Context(),
     max_examples: int = 20_000,
-    max_terms: int = 2000,
 ) -> ToxicityModel:
-    """Learns up to ``max_terms`` terms beside ``known_terms``, from whole texts of at most ``max_examples`` ids.
+    """Learns every telling term beside ``known_terms``, from whole texts of at most ``max_examples`` ids.
 
     ``labels`` has ``doc_id`` and ``toxic`` (0 or 1), and the examples are drawn from it by hash. Labels with a null
     are ignored, an id with several is toxic if any says so, and an id with several texts gives one example. Without
@@ -61,17 +61,21 @@ def fit_toxicity_model(
     """
     model = ToxicityModel(lexicon_of(known_terms), context=context)
     examples = _draw_examples(docs, labels, max_examples)
-    toxic_share = examples.agg(F.avg("toxic")).first()[0]
-    if toxic_share in (None, 0, 1):
+    if examples.agg(F.avg("toxic")).first()[0] in (None, 0, 1):
         return model
+    words = stored(_count_words(examples), "words")
+    # Taken over the examples, the share would let copies of a toxic text raise the bar for all other terms.
+    toxic_share = words.agg((F.sum("toxic") + 1) / (F.sum("toxic") + F.sum("clean") + 2)).first()[0] or 0.5
 
-    def tried(terms: Lexicon) -> Lexicon:
-        spellings = _count_uses(examples, replace(model, lexicon={**terms, **model.lexicon}))
-        return _weigh_terms(terms, spellings, toxic_share)
+    def tried(terms: Lexicon) -> list:
+        return _count_uses(examples, replace(model, lexicon={**terms, **model.lexicon}))
 
     # Most proposals fail as they are spelled, and an automaton without edits finds that out far more cheaply.
-    confirmed = tried(dict.fromkeys(_propose_terms(examples, toxic_share, max_terms), (1.0,)))
-    learned = tried(lexicon_of(term for term, weights in confirmed.items() if weights[0]))
+    confirmed = {}
+    for batch in _batches(_propose_terms(words, toxic_share)):
+        confirmed |= _weigh_terms(batch, tried(batch), toxic_share)
+    tolerant = lexicon_of(term for term, weights in confirmed.items() if weights[0])
+    learned = _weigh_terms(tolerant, tried(tolerant), toxic_share)
     model = replace(model, lexicon={**learned, **model.lexicon})
     evidence = examples.select("toxic", _terms_found(examples.sparkSession, model))
     evidence = evidence.select("toxic", F.lit(1.0), *_features()).toArrow()
@@ -135,47 +139,72 @@ def _log_odds(toxic, clean, toxic_share: float, log=np.log):
     return toxic * log(rate / toxic_share) + clean * log((1 - rate) / (1 - toxic_share))
 
 
-def _propose_terms(examples: DataFrame, toxic_share: float, limit: int) -> list[str]:
-    """The words and stems of several toxic examples that are toxic most clearly beyond chance.
+def _distinct_uses(uses: DataFrame, *keys: str) -> DataFrame:
+    """``keys``, ``toxic`` and the smallest ``doc_id`` of each use that counts.
 
-    An example counts once for each distinct word, so the inflected forms of a stem add up.
+    Uses count apart only if the words on both sides differ. Copies and near copies of one text thus count about
+    once, and cannot make its ordinary words look toxic.
     """
-    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{N}]+"), 0))
-    words = examples.select("doc_id", "toxic", F.explode(words).alias("word")).where(F.length("word") <= LONGEST_TERM)
-    word = F.col("word")
-    stems = (F.when(F.length(word) >= length, F.concat(word.substr(1, length), F.lit("*"))) for length in STEM_LENGTHS)
-    toxic, clean = F.col("toxic"), F.col("clean")
+    first = F.min("doc_id").alias("doc_id")
+    uses = uses.groupBy(*keys, "toxic", "before").agg(F.min("after").alias("after"), first)
+    return uses.groupBy(*keys, "toxic", "after").agg(first).drop("after")
+
+
+def _count_words(examples: DataFrame) -> DataFrame:
+    """Each ``word``, its ``toxic`` and ``clean`` examples without copies, and the ``first`` and ``last`` toxic id."""
+    words = F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{N}]+"), 0)
+    rim = F.array_repeat(F.lit(""), 2)
+    padded = examples.select("doc_id", "toxic", F.concat(rim, words, rim).alias("words"))
+    places = ("left2", "left1", "word", "right1", "right2")
+    shifted = (F.slice("words", start, F.size("words") - 4).alias(name) for start, name in enumerate(places, 1))
+    uses = padded.select("doc_id", "toxic", F.inline(F.arrays_zip(*shifted))).where(F.length("word") <= LONGEST_TERM)
+    sides = {"before": F.xxhash64("left2", "left1"), "after": F.xxhash64("right1", "right2")}
+    toxic = F.col("toxic")
     toxic_id = F.when(toxic == 1, F.col("doc_id"))
-    per_word = words.groupBy("word").agg(
+    per_word = _distinct_uses(uses.withColumns(sides), "word").distinct().groupBy("word")
+    return per_word.agg(
         F.sum(toxic).alias("toxic"),
         F.sum(1 - toxic).alias("clean"),
         F.min(toxic_id).alias("first"),
         F.max(toxic_id).alias("last"),
     )
-    per_term = per_word.withColumn("term", F.explode(F.array_compact(F.array(word, *stems)))).groupBy("term")
+
+
+def _propose_terms(words: DataFrame, toxic_share: float) -> list[str]:
+    """All words and stems of several toxic examples that are toxic beyond chance.
+
+    An example counts once for each distinct word, so the inflected forms of a stem add up.
+    """
+    word, toxic, clean = F.col("word"), F.col("toxic"), F.col("clean")
+    stems = (F.when(F.length(word) >= length, F.concat(word.substr(1, length), F.lit("*"))) for length in STEM_LENGTHS)
+    per_term = words.withColumn("term", F.explode(F.array_compact(F.array(word, *stems)))).groupBy("term")
     per_term = per_term.agg(
         F.sum(toxic).alias("toxic"), F.sum(clean).alias("clean"), (F.min("first") != F.max("last")).alias("recurs")
     )
     telling = per_term.where(F.col("recurs") & _is_mostly_toxic(toxic, clean, toxic_share))
-    telling = telling.withColumn("odds", _log_odds(toxic, clean, toxic_share, F.log))
-    best = telling.where(F.col("odds") >= _LEAST_LOG_ODDS).orderBy(F.desc("odds"), "term").limit(limit)
-    return [row.term for row in best.collect()]
+    telling = telling.where(_log_odds(toxic, clean, toxic_share, F.log) >= _LEAST_LOG_ODDS)
+    return [row.term for row in telling.select("term").collect()]
 
 
-def _count_uses(examples: DataFrame, model: ToxicityModel) -> list:
-    """The commonest matched spellings, each with its term, edits, and unquoted uses in toxic and in clean examples.
+def _batches(terms: Iterable[str]) -> Iterator[Lexicon]:
+    """Lexicons without edits that hold all the terms. Those that share a stem are weighed together, so stay in one."""
+    batch = {}
+    for _, family in groupby(sorted(terms), key=lambda term: term[: STEM_LENGTHS[0]]):
+        batch |= dict.fromkeys(family, (1.0,))
+        if len(batch) >= _TERMS_AT_ONCE:
+            yield batch
+            batch = {}
+    if batch:
+        yield batch
 
-    Uses count apart only if the words on both sides differ. Copies and near copies of one text thus count about
-    once, and cannot make its ordinary words look toxic.
-    """
-    found = examples.select("toxic", _terms_found(examples.sparkSession, model))
-    uses = found.select("toxic", F.inline("found.matches")).where(~F.col("quoted"))
+
+def _count_uses(examples: DataFrame, model: ToxicityModel) -> list:
+    """Every matched spelling, with its term, edits, and unquoted uses in toxic and in clean examples."""
+    found = examples.select("doc_id", "toxic", _terms_found(examples.sparkSession, model))
+    uses = found.select("doc_id", "toxic", F.inline("found.matches")).where(~F.col("quoted"))
     spelling = ["word", "term", "edits"]
-    uses = uses.groupBy(*spelling, "toxic", "before").agg(F.min("after").alias("after"))
-    counts = uses.select(*spelling, "toxic", "after").distinct().groupBy(*spelling)
-    counts = counts.agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean"))
-    commonest = counts.orderBy((F.col("toxic") + F.col("clean")).desc(), "word")
-    return commonest.limit(_MOST_SPELLINGS).collect()
+    counts = _distinct_uses(uses, *spelling).groupBy(*spelling)
+    return counts.agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean")).collect()
 
 
 def _weigh_terms(proposed: Lexicon, spellings: list, toxic_share: float) -> Lexicon:

@@ -7,6 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from sensorgrid.llm import toxicity
 from sensorgrid.llm.fuzzy_lexicon import LexiconAutomaton
 from sensorgrid.llm.toxicity import ToxicityModel, drop_toxic, fit_toxicity_model, lexicon_of, score_toxicity
 from tests.llm.support import documents, in_order, odd_rows, prose, tuples, with_clashing_columns
@@ -81,6 +82,36 @@ def test_misspellings_are_caught_and_innocent_neighbours_are_not(spark, model):
     assert min(misspelled, masked) >= 0.3 > max(doll, zebra)
 
 
+def fitted(spark, examples):
+    """A model from pairs of text and label."""
+    texts, marks = zip(*examples)
+    return fit_toxicity_model(documents(spark, list(enumerate(texts))), labels(spark, list(enumerate(marks))))
+
+
+@pytest.mark.parametrize("changed_words", [0, 5])
+def test_copies_of_a_long_abusive_text_crowd_out_no_insult(spark, changed_words):
+    def copy(number):
+        words = prose(0, 1500, [first + second for first in "cfgjqwxz" for second in "aeiouy"]).split()
+        for place in random.Random(number).sample(range(1500), changed_words):
+            words[place] = prose(number + place, 1)
+        return " ".join([*words, "nitwit"])
+
+    model = fitted(spark, [(text_of(i), int(i % 8 == 0)) for i in range(400)] + [(copy(i), 1) for i in range(200)])
+    assert all(model.lexicon.get(insult, [0])[0] > 0.9 for insult in INSULTS)
+    found = scores(spark, model, *map(text_of, range(8000, 8200)))
+    assert [score >= 0.3 for score in found] == [i % 8 == 0 for i in range(8000, 8200)]
+
+
+def test_thousands_of_terms_are_all_learned_however_they_are_batched(spark, monkeypatch):
+    terms = [f"{number:03x}" for number in range(2100)]
+    abusive = [(" ".join(random.Random(i).sample(terms, len(terms))), 1) for i in range(8)]
+    examples = abusive + [(prose(i, 500), 0) for i in range(300)]
+    model = fitted(spark, examples)
+    assert all(model.lexicon.get(term, [0])[0] > 0 for term in terms)
+    monkeypatch.setattr(toxicity, "_TERMS_AT_ONCE", 1500)
+    assert fitted(spark, examples).lexicon == model.lexicon
+
+
 def test_quotation_is_told_from_abuse(spark):
     model = ToxicityModel(lexicon_of(INSULTS))
     abuse = ["You nitwit!", 'He said "fine". And I think that you\'re a nitwit, a "blockhead".']
