@@ -61,18 +61,16 @@ def fit_toxicity_model(
     """
     model = ToxicityModel(lexicon_of(known_terms), context=context)
     examples = _draw_examples(docs, labels, max_examples)
-    if examples.agg(F.avg("toxic")).first()[0] in (None, 0, 1):
+    toxic_share = examples.agg(F.avg("toxic")).first()[0]
+    if toxic_share in (None, 0, 1):
         return model
-    words = stored(_count_words(examples), "words")
-    # Taken over the examples, the share would let copies of a toxic text raise the bar for all other terms.
-    toxic_share = words.agg((F.sum("toxic") + 1) / (F.sum("toxic") + F.sum("clean") + 2)).first()[0] or 0.5
 
     def tried(terms: Lexicon) -> list:
         return _count_uses(examples, replace(model, lexicon={**terms, **model.lexicon}))
 
     # Most proposals fail as they are spelled, and an automaton without edits finds that out far more cheaply.
     confirmed = {}
-    for batch in _batches(_propose_terms(words, toxic_share)):
+    for batch in _batches(_propose_terms(_count_words(examples), toxic_share)):
         confirmed |= _weigh_terms(batch, tried(batch), toxic_share)
     tolerant = lexicon_of(term for term, weights in confirmed.items() if weights[0])
     learned = _weigh_terms(tolerant, tried(tolerant), toxic_share)
@@ -159,9 +157,11 @@ def _count_words(examples: DataFrame) -> DataFrame:
     shifted = (F.slice("words", start, F.size("words") - 4).alias(name) for start, name in enumerate(places, 1))
     uses = padded.select("doc_id", "toxic", F.inline(F.arrays_zip(*shifted))).where(F.length("word") <= LONGEST_TERM)
     sides = {"before": F.xxhash64("left2", "left1"), "after": F.xxhash64("right1", "right2")}
+    # All the groupings that follow are by word, so they share this one shuffle.
+    uses = uses.withColumns(sides).select("doc_id", "toxic", "word", *sides).repartition("word")
     toxic = F.col("toxic")
     toxic_id = F.when(toxic == 1, F.col("doc_id"))
-    per_word = _distinct_uses(uses.withColumns(sides), "word").distinct().groupBy("word")
+    per_word = _distinct_uses(uses, "word").distinct().groupBy("word")
     return per_word.agg(
         F.sum(toxic).alias("toxic"),
         F.sum(1 - toxic).alias("clean"),
