@@ -41,8 +41,8 @@ class ToxicityModel:
 
 
 def lexicon_of(terms: Iterable[str]) -> dict[str, tuple[float, ...]]:
-    """Trusts the terms fully. Words may have one edit from 4 letters on and two from 8 on; stems have none."""
-    edits = {term.lower(): 0 if term.endswith("*") else min(2, len(term) // 4) for term in terms}
+    """Trusts the terms fully. Words may have one edit from 4 letters on and two from 8 on; stems one from 5 on."""
+    edits = {term.lower(): int(len(term[:-1]) >= 5) if term.endswith("*") else min(2, len(term) // 4) for term in terms}
     return {term: tuple(_TRUST_PER_EDIT**count for count in range(most + 1)) for term, most in edits.items()}
 
 
@@ -215,7 +215,7 @@ def _weigh_terms(proposed: Lexicon, spellings: list, toxic_share: float) -> Lexi
             lexicon[word] = (0.0,)
             # It still counts once: where one ordinary word lies this near a term, unseen ones are likely too.
             toxic, clean = 0, 1
-        if not term.endswith("*"):
+        if edits or not term.endswith("*"):
             uses[term][edits] += toxic, clean
         for stem in _stems(word) & proposed.keys():
             uses[stem][0] += toxic, clean
@@ -228,10 +228,12 @@ def _weigh_terms(proposed: Lexicon, spellings: list, toxic_share: float) -> Lexi
         toxic, clean = uses[term][: len(proposed[term])].T
         odds = _log_odds(toxic[0], clean[0], toxic_share)
         if _is_mostly_toxic(toxic[0], clean[0], toxic_share) and odds >= _LEAST_LOG_ODDS:
-            belief = 1 / (1 + np.exp(_CHANCE_LOG_ODDS - odds))
-            weights = np.minimum.accumulate(belief * (toxic + proposed[term]) / (toxic + 2 * clean + 1)).round(4)
-            if all(weights[0] >= lexicon[stem][0] for stem in _stems(term.removesuffix("*")) & lexicon.keys()):
-                lexicon[term] = tuple(weights.tolist())
+            # A term stays beside its stems, as it may allow more edits, and is trusted no less than they are.
+            inherited = max((lexicon[stem][0] for stem in _stems(term.removesuffix("*")) & lexicon.keys()), default=0)
+            belief = max(inherited, 1 / (1 + np.exp(_CHANCE_LOG_ODDS - odds)))
+            weights = belief * (toxic + proposed[term]) / (toxic + 2 * clean + 1)
+            weights[0] = max(inherited, weights[0])
+            lexicon[term] = tuple(np.minimum.accumulate(weights).round(4).tolist())
     return lexicon
 
 

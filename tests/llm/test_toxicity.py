@@ -112,6 +112,17 @@ def test_thousands_of_terms_are_all_learned_however_they_are_batched(spark, monk
     assert fitted(spark, examples).lexicon == model.lexicon
 
 
+def test_misspellings_inside_a_learned_stem_are_caught(spark):
+    """No form of the long stem is common enough to be learned alone. The short stem itself allows no edit."""
+    rare = [f"dummkopf{first}{second}" for first in "aeiou" for second in "bcdfghjklm"]
+    common = ("depp", "deppen", "deppin")
+    abusive = [(f"{prose(i, 9)} {form} {prose(i + 50, 9)} {common[i % 3]} {i}", 1) for i, form in enumerate(rare)]
+    model = fitted(spark, abusive + [(prose(i, 40), 0) for i in range(400)])
+    assert {"dummkopf*", "depp*"} <= model.lexicon.keys()
+    long_stem, short_stem, innocent = scores(spark, model, "dunmkopfes dummk0pfin", "d3ppen dep*in", "depth deputy")
+    assert min(long_stem, short_stem) >= 0.3 > innocent
+
+
 def test_quotation_is_told_from_abuse(spark):
     model = ToxicityModel(lexicon_of(INSULTS))
     abuse = ["You nitwit!", 'He said "fine". And I think that you\'re a nitwit, a "blockhead".']
