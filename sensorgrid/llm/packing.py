@@ -15,7 +15,7 @@ from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorgrid.llm.arrays import Ragged, ranges, run_starts, slices_by_bytes
@@ -87,7 +87,8 @@ def pack_documents(
     ``weights`` are the target proportions by source. Other sources and null share one queue, which has the weight
     under ``None``, or else the smallest one. By default the ``max_queues`` largest sources have their own queue, and
     the targets are the shares in the corpus. A longer ``packet`` gives longer pieces and a looser mixture.
-    Documents queue in an order that ``seed`` shuffles.
+    Documents queue in an order that ``seed`` shuffles. In the shared queue, any number of sources take turns by
+    their shares of its tokens, a whole document at a time.
 
     A null or empty text is the one token ``end_id``, and a long one runs over as many sequences as it takes. Every
     row is packed, repeated or without an id. An empty table gives no rows, and other columns are ignored.
@@ -113,6 +114,9 @@ def pack_documents(
     # Buckets are ranges of the draw, so a large source spreads over all tasks and their number changes no order.
     bucket = F.shiftright("draw", 64 - (4 * task_count(spark)).bit_length())
     queued = encoded.withColumns({"queue": queue, "bucket": bucket})
+    shared = F.col("queue") == len(lengths) - 1
+    if lengths[-1] and queued.where(shared).select("source").distinct().count() > 1:
+        queued = queued.where(~shared).unionByName(_interleaved(queued.where(shared)).withColumn("bucket", bucket))
     queued = with_position(queued, "doc_tokens", "bucket", order=["draw", "doc_id"], per=["queue"])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -146,6 +150,23 @@ def _queues(encoded: DataFrame, weights: Mapping[str | None, float] | None, limi
     return queue, lengths, targets
 
 
+def _interleaved(docs: DataFrame) -> DataFrame:
+    """Replaces ``draw`` by when a document is due, which is how far into its own source's tokens it lies.
+
+    In that order, every source has always sent the same fraction of its tokens, to within one of its documents.
+    """
+    docs = docs.withColumn("owner", F.coalesce(F.concat(F.lit("="), "source"), F.lit("")))
+    keys = ["owner", "bucket"]
+    totals = docs.groupBy(*keys).agg(F.sum("doc_tokens").alias("tokens"))
+    totals = totals.select(*keys, F.sum("tokens").over(Window.partitionBy("owner")).alias("source_tokens"))
+    placed = with_position(docs, "doc_tokens", "bucket", order=["draw", "doc_id"], per=["owner"]).join(totals, keys)
+    # A document is due at a random one of its tokens, or all sources of a single document would be due at once.
+    within = F.pmod(F.xxhash64("draw"), F.lit(1 << 32)) / (1 << 32)
+    due = (F.col("position") + within * F.col("doc_tokens")) / F.col("source_tokens")
+    draw = ((due - 0.5) * math.nextafter(2.0**64, 0)).cast("long")
+    return placed.withColumn("draw", draw).drop("owner", "position", "source_tokens")
+
+
 def _pieces(docs: pa.RecordBatch, queue: int, narrow: np.dtype, schedule: RoundRobin, window: int) -> pa.RecordBatch:
     """Cuts documents of one queue wherever its turn or a window ends."""
     ids = Ragged.from_binary(docs["ids"], narrow)

@@ -79,6 +79,20 @@ def test_given_weights_hold_until_a_source_runs_dry(spark):
     assert mixtures[-2] == {"web": 100}
 
 
+def test_sources_in_the_shared_queue_keep_their_shares(spark):
+    sources = [None, "", *(f"site{number}" for number in range(78))]
+    rows = [(100 * n + i, " a" * 9, None, source) for n, source in enumerate(sources) for i in range(20 + n)]
+    pieces = collect(pack_documents(documents(spark, rows)))
+    whole, sent = tokens_by_source(pieces), Counter()
+    assert whole == {source: 10 * (20 + n) for n, source in enumerate(sources)}
+    shared, furthest = sources[:-64], 0
+    for sequence in sequences_of(pieces, 1024):
+        sent += tokens_by_source(sequence)
+        progress = sent.total() / whole.total()
+        furthest = max(furthest, *(abs(sent[source] - progress * whole[source]) for source in shared))
+    assert furthest < 15
+
+
 def test_partitioning_changes_nothing(spark):
     def packed(rows, partitions):
         return tuples(pack_documents(documents(spark, rows, partitions), packet=16, max_queues=2), "*")
