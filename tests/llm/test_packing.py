@@ -1,11 +1,12 @@
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from sensorgrid.llm.packing import CREDIT_PER_TOKEN, RoundRobin, assemble_sequences, pack_documents, quanta
+from sensorgrid.llm.packing import CREDIT_PER_TOKEN, RoundRobin, _pieces, assemble_sequences, pack_documents, quanta
 from tests.llm.support import documents, in_order, library_ids, odd_rows, prose, tuples, unpack, with_clashing_columns
 from tests.support import collect
 
@@ -40,6 +41,39 @@ def test_the_schedule_is_deficit_round_robin(queues, window, packet):
         assert places.tolist() == np.flatnonzero(expected == queue).tolist()
 
 
+def queued(lengths):
+    """Documents of these lengths that follow each other in a queue."""
+    rows = [
+        {"doc_id": n, "source": "web", "doc_tokens": length, "position": sum(lengths[:n]), "ids": bytes(2 * length)}
+        for n, length in enumerate(lengths)
+    ]
+    return pa.RecordBatch.from_pylist(rows)
+
+
+@settings(max_examples=150, deadline=None)
+@given(
+    st.lists(st.tuples(st.lists(st.integers(1, 60), min_size=1, max_size=4), st.floats(0.01, 5)), max_size=4),
+    st.integers(1, 40),
+    st.integers(1, 9),
+)
+def test_pieces_lie_where_the_schedule_sends_their_tokens(queues, window, packet):
+    lengths, weights = [sum(docs) for docs, _ in queues], [weight for _, weight in queues]
+    expected = np.array(served_one_turn_at_a_time(lengths, weights, window, packet))
+    for queue, (docs, _) in enumerate(queues):
+        pieces = _pieces(queued(docs), queue, np.dtype("<u2"), RoundRobin(lengths, weights, window, packet), window)
+        spans = ((piece["sequence_id"] * window + piece["offset"], piece["length"]) for piece in pieces.to_pylist())
+        places = [start + step for start, length in spans for step in range(length)]
+        assert places == np.flatnonzero(expected == queue).tolist()
+
+
+def test_the_schedule_is_asked_about_turns_and_not_about_every_token():
+    schedule, asked = RoundRobin([102_400, 102_400], [1, 1], 1024), []
+    turn_of = schedule.turn_of
+    schedule.turn_of = lambda queue, tokens: asked.append(len(tokens)) or turn_of(queue, tokens)
+    pieces = _pieces(queued([102_400]), 0, np.dtype("<u2"), schedule, 1024)
+    assert pieces["length"].to_pylist() == [512] * 200 and sum(asked) < 400
+
+
 def sequences_of(pieces, window):
     """The pieces by sequence, checked to be gapless and full up to the last."""
     sequences = defaultdict(list)
