@@ -1,9 +1,12 @@
 """Reading and writing small tables, and comparing rows."""
 
 import math
+import uuid
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 
@@ -56,6 +59,25 @@ def files_under(folder):
     return {str(path.relative_to(folder)): path.read_bytes() for path in Path(folder).rglob("*") if path.is_file()}
 
 
+@contextmanager
+def noting_stages(spark):
+    """A list that, once the block has ended, holds Spark's figures for each stage that ran inside it."""
+    context, stages = spark.sparkContext._jsc.sc(), []
+
+    def marker():
+        group = uuid.uuid4().hex
+        spark.sparkContext.setJobGroup(group, "marker")
+        spark.range(1).collect()
+        context.clearJobGroup()
+        context.listenerBus().waitUntilEmpty()
+        tracker = spark.sparkContext.statusTracker()
+        return tracker.getJobInfo(tracker.getJobIdsForGroup(group)[0]).stageIds[0]
+
+    first = marker()
+    yield stages
+    stages.extend(context.statusStore().lastStageAttempt(stage) for stage in range(first + 1, marker()))
+
+
 def _same(a, b):
     if isinstance(a, list) and isinstance(b, list):
         return len(a) == len(b) and all(map(_same, a, b))
@@ -84,3 +106,14 @@ def assert_rows(actual, expected):
         assert a == b or _same(
             a, b
         ), f"{dict(zip(names, a))} differs in { {n: y for n, x, y in zip(names, a, b) if not _same(x, y)} }"
+
+
+def write_series(folder, series, cities=(), **constants):
+    """Tables in which row ``n`` of a matrix is the pm2_5 of sensor ``n``, slot by slot, in the city ``cities[n]``."""
+    tables = write_tables(folder, sensor_registry=[{"sensor": n, "city": city} for n, city in enumerate(cities)])
+    slot, sensor = np.nonzero(~np.isnan(series.T))
+    times = pa.array((1_753_056_000 + 300 * slot) * 10**6, _ARROW_TYPES["timestamp"])
+    readings = {"sensor": sensor, "ts": times, "pm2_5": series[sensor, slot]}
+    readings |= {name: np.array(per_sensor)[sensor] for name, per_sensor in constants.items()}
+    pq.write_table(pa.table(readings), Path(folder, "readings.parquet/series.parquet"))
+    return tables
