@@ -2,9 +2,16 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
-from sensorgrid.runtime import literal_path, spread, tuned
+from sensorgrid.runtime import bounded_tasks, bytes_under, literal_path, spread, tuned
+
+# How much of a table one task should work on. A megabyte of stored bodies becomes some 100,000 wide grid rows.
+_TASK_BYTES, _TASK_BYTES_OF_BODIES = 16 << 20, 1 << 20
 
 _MEASUREMENT = (
     "sampling_rate string, software_version string, location_id bigint, location_country string, "
@@ -56,3 +63,12 @@ def stream_table(spark: SparkSession, tables: str, name: str, files_per_batch: i
     reader = tuned(spark).readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
     # A plain path must be a folder, but a pattern may also match a table that is a single file.
     return reader.parquet(f"{literal_path(tables)}/{name}.{{parquet}}")
+
+
+@contextmanager
+def sized_for(spark: SparkSession, tables: str, *names: str) -> Iterator[None]:
+    """Inside the block, the number of tasks follows the size of these tables, so that a task's memory does not."""
+    share = min(_TASK_BYTES_OF_BODIES if "body string" in SCHEMAS[name] else _TASK_BYTES for name in names)
+    size = sum(bytes_under(spark, f"{tables}/{name}.parquet") for name in names)
+    with bounded_tasks(spark, math.ceil(size / share), shuffled_bytes=8 * share, scanned_bytes=_TASK_BYTES):
+        yield

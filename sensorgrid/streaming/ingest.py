@@ -21,6 +21,7 @@ from sensorgrid.sinks.archive import BATCH_TYPES
 from sensorgrid.sinks.keyed_table import KeyedTable, sensor_shard
 from sensorgrid.sinks.reports import report
 from sensorgrid.sources import devices, feeds
+from sensorgrid.sources.tables import sized_for
 from sensorgrid.streaming.runner import UNTIL_CAUGHT_UP, Pace, run_stream
 from sensorgrid.streaming.slot_state import SlotState
 
@@ -74,7 +75,8 @@ def core_stream_ingest(
         files, counts = run_together(spark, revise, intake.set_aside)
         report(spark, run.folder, f"micro_batch_{batch_id:08d}", input=counts, batch_files=files)
 
-    run_stream(pace.read(spark, tables, "record_pages"), run.folder, handle, pace)
+    with sized_for(spark, tables, "record_pages"):
+        run_stream(pace.read(spark, tables, "record_pages"), run.folder, handle, pace)
     return _archive_content(run)
 
 
@@ -135,5 +137,6 @@ def extended_stream_ingest(
         report(spark, run.folder, f"micro_batch_{batch_id:08d}", input=counts, batch_files=files)
 
     stream = feeds.both_feeds(pace.read(spark, tables, "device_payloads"), pace.read(spark, tables, "station_payloads"))
-    run_stream(stream, run.folder, handle, pace)
+    with sized_for(spark, tables, "device_payloads", "station_payloads"):
+        run_stream(stream, run.folder, handle, pace)
     return _archive_content(run)

@@ -22,7 +22,7 @@ from sensorgrid.operators.tiles import Tiles
 from sensorgrid.runtime import materialize, output_folder, run_together
 from sensorgrid.settings import DEFAULTS, WINDOWS, FillSettings, IngestWindows
 from sensorgrid.sinks.keyed_table import KeyedTable, sensor_shard
-from sensorgrid.sources.tables import read_table
+from sensorgrid.sources.tables import read_table, sized_for
 from sensorgrid.streaming.dropped import drop_reason, set_readings_aside
 from sensorgrid.streaming.pair_history import ERA_DAYS, PairHistory
 from sensorgrid.streaming.runner import UNTIL_CAUGHT_UP, Pace, run_stream
@@ -199,5 +199,6 @@ def stream_provisional_fill(
 
         run_together(spark, revise, lambda: set_readings_aside(judged, folder, batch_id))
 
-    run_stream(pace.read(spark, tables, "readings"), folder, handle, pace)
+    with sized_for(spark, tables, "readings"):
+        run_stream(pace.read(spark, tables, "readings"), folder, handle, pace)
     return grid.read()
