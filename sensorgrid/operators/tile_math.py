@@ -206,6 +206,11 @@ def donor_sums(
         sums["best_r"] = np.concatenate([weights.max(axis=0) for weights in offered])
 
     found = sums["weight_sum"] > 0
+    if "own_value" in schema.names:
+        sensors = spans["sensor"].to_numpy()
+        row = np.searchsorted(tile.sensors, sensors).clip(max=len(tile.sensors) - 1)
+        sums["own_value"] = tile.values[row[span_of], column_of]
+        found &= (tile.sensors[row] == sensors)[span_of] & ~np.isnan(sums["own_value"])
     fields = {name: column[found] for name, column in dict(sums, slot=tile.slots[column_of]).items()}
     fields |= {name: spans[name].take(span_of[found]) for name in schema.names if name not in fields}
     return pa.table(fields, schema=schema)

@@ -31,6 +31,7 @@ _SUMS = {
     "calibrated_sum": "sum(calibrated_sum)",
     "donor_count": "int(sum(donor_count))",
     "best_r": "max(best_r)",
+    "own_value": "max(own_value)",
 }
 
 
@@ -106,7 +107,7 @@ class Tiles:
             donors: A ``sensor``, a ``metric``, a ``donor``, and their ``r``, ``slope`` and ``intercept``.
                 Tiles that hold whole series can do without, and then no pair ever becomes a row.
             also: Any of ``donor_count``, ``best_r`` and ``calibrated_sum`` (of r times the value on the
-                sensor's own scale).
+                sensor's own scale). With ``own_value``, only the slots in which the sensor has one are returned.
 
         Returns:
             The span, the ``slot``, ``weight_sum`` (of r), ``weighted_sum`` (of r times the value) and ``also``.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,7 +14,7 @@ from sensorgrid.operators.climatology import with_week_hour
 from sensorgrid.operators.donors import find_donors
 from sensorgrid.operators.networks import with_network
 from sensorgrid.operators.shape import for_each_metric, per_metric, publish_values, slot_start
-from sensorgrid.operators.tiles import Tiles
+from sensorgrid.operators.tiles import Tiles, merge_sums
 from sensorgrid.plans.profile_run import ProfileRun
 from sensorgrid.runtime import materialize, run_together
 from sensorgrid.settings import CORE, DEFAULTS, WINDOWS, FillSettings, IngestWindows
@@ -39,17 +39,18 @@ def _interpolation_errors(slots: DataFrame, settings: FillSettings) -> DataFrame
     return _errors(linked, f"IF({near}, {line}, NULL)", settings)
 
 
-def _donor_errors(slots: DataFrame, settings: FillSettings) -> DataFrame:
-    spans = (
-        slots.where("city IS NOT NULL")
-        .groupBy("sensor", "city", "panels")
-        .agg(*named(gap_first="min(slot)", gap_last="max(slot)"))
-    )
+def _donor_errors(slots: DataFrame, settings: FillSettings, spans: DataFrame, registry: DataFrame) -> DataFrame:
+    """A tile knows the observations too. Only a city of several panels has to shuffle its cells, to add those up."""
+    slots, spans = (with_network(rows, registry, settings) for rows in (slots, spans))
+    spans = per_metric(spans, settings.metrics, spans.columns)
     pairs = find_donors(Tiles(grid.interpolate(slots, settings), settings), settings)
-    sums = Tiles(slots, settings).donor_sums(per_metric(spans, settings.metrics, spans.columns), pairs)
-    estimate = "sum(IF(metric = '{m}', weighted_sum, NULL)) / sum(IF(metric = '{m}', weight_sum, NULL))"
-    estimates = sums.groupBy("sensor", "slot").agg(*named(for_each_metric({"estimate": estimate}, settings.metrics)))
-    return _errors(slots.join(estimates, ["sensor", "slot"]), "{m}_estimate", settings)
+
+    def sums_where(cities: str) -> DataFrame:
+        tiles = Tiles(slots.where(cities).sortWithinPartitions("sensor", "slot"), settings)
+        return tiles.donor_sums(spans.where(cities), pairs, also=["own_value"])
+
+    sums = sums_where("panels = 1").unionByName(merge_sums(sums_where("panels > 1")))
+    return sums.select("metric", *named(error="weighted_sum / weight_sum - own_value"))
 
 
 def _median_errors(slots: DataFrame, settings: FillSettings) -> DataFrame:
@@ -74,9 +75,13 @@ def tier_holdout_errors(spark: SparkSession, tables: str, *, settings: FillSetti
     """Per metric and method, how well every observed slot mean can be estimated from the other slot means."""
     readings, settings = read_readings(spark, tables, settings.values_only())
     registry = read_table(spark, tables, "sensor_registry")
-    slots = with_network(grid.slot_means(readings, settings), registry, settings)
-    slots = materialize(slots.sortWithinPartitions("sensor", "slot"), "slots")
-    methods = {"interpolated": _interpolation_errors, "spatial": _donor_errors, "climatology": _median_errors}
+    stored = grid.slot_means(readings, settings).drop("reading_count").sortWithinPartitions("sensor", "slot")
+    stored = materialize(stored, "slots")
+    # Where a task can hold a whole series, the methods share this shuffle.
+    slots = stored if grid.slot_block(settings) else stored.repartition("sensor")
+    spans = stored.groupBy("sensor").agg(*named(gap_first="min(slot)", gap_last="max(slot)"))
+    from_donors = partial(_donor_errors, spans=spans, registry=registry)
+    methods = {"interpolated": _interpolation_errors, "spatial": from_donors, "climatology": _median_errors}
     scores = [
         errors(slots, settings)
         .groupBy("metric")
