@@ -1,43 +1,72 @@
 """Completing each city's time-by-sensor matrix from a few shared patterns.
 
 A cell is the sensor's level plus its loadings times the city's patterns in that slot. The two are
-fitted in turn by ridge regression. Each turn is one aggregate of normal equations, solved in SQL,
-so no city's matrix is ever held in one place.
+fitted in turn by ridge regression. A city's history is cut into periods, the shorter the more sensors
+it has, so a tile is bounded. Each tile fits its own slots' patterns; the equations for a sensor's
+loadings are added up over its tiles and solved in SQL. A turn shuffles packed series, not cells.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sensorgrid.functions.sql import columns, named
+from sensorgrid.functions.sql import columns, ddl, named
 from sensorgrid.functions.times import HOUR_SECONDS, bucket
+from sensorgrid.models import pattern_math
 from sensorgrid.models.common import clamp, from_scale, scored, to_scale
+from sensorgrid.operators import tile_math
 from sensorgrid.operators.networks import sensor_cities
-from sensorgrid.operators.grid import each_slot
+from sensorgrid.operators.ordered import each_between
 from sensorgrid.operators.shape import slot_start
-from sensorgrid.runtime import materialize
+from sensorgrid.operators.tiles import pack_series
+from sensorgrid.runtime import materialize, shipped
 from sensorgrid.settings import DEFAULTS, FillSettings
 from sensorgrid.sources.inputs import read_observed
 from sensorgrid.sources.tables import read_table
 
 _LARGEST_ANOMALY = 2.0
-_PATTERN_RIDGE = "0.25D"
-_LOADING_RIDGE = "0.02D * count(*)"
+_LOADING_RIDGE = "0.02D * sum(cells)"
+_TILE = ["city", "period"]
 
 # The test hides one three-hour block in ten, at different times for different sensors.
 _HIDDEN = f"pmod(pmod(sensor, 10) + {bucket('ts', 3 * HOUR_SECONDS)}, 10) = 0"
 
 
-def _ridge(
-    rows: DataFrame, key: Sequence[str], inputs: Sequence[str], outputs: Sequence[str], penalty: str
-) -> DataFrame:
-    """Per key, the coefficients of ``anomaly`` on ``inputs``, by Gauss-Jordan elimination of the normal equations."""
-    size = len(inputs)
-    terms = [*inputs, "anomaly"]
-    system = rows.groupBy(*key).agg(*named({
-        f"a{i}_{j}": f"sum({terms[min(i, j)]} * {terms[max(i, j)]})" + (f" + {penalty}" if i == j else "")
+def _period(slot: str) -> str:
+    return f"floor({slot} / period_slots)"
+
+
+def _with_period_slots(sensors: DataFrame, settings: FillSettings) -> DataFrame:
+    """Adds the length of the city's periods, by which a tile has no more cells than one of a single panel."""
+    length = f"greatest(least({settings.panel_sensors * settings.tile_slots}L div count(*), {settings.tile_slots}), 1)"
+    return sensors.join(sensors.groupBy("city").agg(*named(period_slots=length)), "city")
+
+
+def _packed(slots: DataFrame, sensors: DataFrame) -> DataFrame:
+    """Each sensor's series per period: the ``anomaly`` of its visible cells, and the ``held_out`` values."""
+    cells = slots.repartition("sensor").join(sensors, "sensor").where("slot BETWEEN first_slot AND last_slot")
+    cells = cells.select("city", "sensor", "slot", *named(
+        period=_period("slot"),
+        anomaly=f"IF(hidden, NULL, {clamp(to_scale('observed') + ' - level', _LARGEST_ANOMALY)})",
+        held_out="IF(hidden, observed, NULL)",
+    ))
+    return pack_series(cells.sortWithinPartitions("sensor", "slot"), [*_TILE, "sensor"], ["anomaly", "held_out"])
+
+
+def _per_tile(compute: Callable, schema: str, series: DataFrame, sensors: DataFrame, loadings: DataFrame) -> DataFrame:
+    shipped(tile_math.Tile)
+    compute = shipped(compute)
+    members = each_between(sensors.join(loadings, "sensor"), _period("first_slot"), _period("last_slot"), "period")
+    tiles = members.groupBy(*_TILE).cogroup(series.groupBy(*_TILE))
+    return tiles.applyInArrow(lambda own, packed: compute(own, packed), schema)
+
+
+def _solved(shares: DataFrame, size: int) -> DataFrame:
+    """Per sensor, the ``loadings`` from its tiles' normal equations, by Gauss-Jordan elimination."""
+    system = shares.groupBy("sensor").agg(*named({
+        f"a{i}_{j}": f"sum(a{i}_{j})" + (f" + {_LOADING_RIDGE}" if i == j else "")
         for i in range(size)
         for j in range(size + 1)
     }))
@@ -48,23 +77,21 @@ def _ridge(
             if i != pivot
             for j in range(pivot + 1, size + 1)
         }))
-    return system.select(*key, *named({name: f"a{i}_{size} / a{i}_{i}" for i, name in enumerate(outputs)}))
+    solution = ", ".join(f"a{i}_{size} / a{i}_{i}" for i in range(size))
+    return system.select("sensor", *named(loadings=f"array({solution})"))
 
 
-def fit_patterns(cells: DataFrame, sensors: DataFrame, rank: int, sweeps: int) -> tuple[DataFrame, DataFrame, str]:
-    """The loadings per sensor, the patterns per city and slot, and the SQL that multiplies them."""
-    loads, shapes = [f"loading_{k}" for k in range(rank)], [f"pattern_{k}" for k in range(rank)]
+def fit_loadings(series: DataFrame, sensors: DataFrame, rank: int, sweeps: int) -> DataFrame:
+    """Each sensor's ``loadings``. The patterns follow from them, tile by tile."""
     # The first pattern starts as the city's mean; the others start small and different for each sensor.
-    start = {name: f"(pmod(xxhash64(sensor, {k}), 1001) - 500) / 1000D" if k else "1D" for k, name in enumerate(loads)}
-    loadings = sensors.select("sensor", *named(start))
-
-    def patterns() -> DataFrame:
-        return _ridge(cells.join(loadings, "sensor"), ["city", "slot"], loads, shapes, _PATTERN_RIDGE)
-
+    start = ", ".join(f"(pmod(xxhash64(sensor, {k}), 1001) - 500) / 1000D" if k else "1D" for k in range(rank))
+    loadings = sensors.select("sensor").distinct().select("sensor", *named(loadings=f"array({start})"))
+    terms = {f"a{i}_{j}": "double" for i in range(rank) for j in range(rank + 1)}
+    schema = ddl({"sensor": "bigint", "cells": "bigint"} | terms)
     for _ in range(sweeps):
-        refitted = _ridge(cells.join(patterns(), ["city", "slot"]), ["sensor"], shapes, loads, _LOADING_RIDGE)
-        loadings = materialize(refitted, "loadings")
-    return loadings, patterns(), " + ".join(f"{load} * {shape}" for load, shape in zip(loads, shapes))
+        shares = _per_tile(pattern_math.normal_equations, schema, series, sensors, loadings)
+        loadings = materialize(_solved(shares, rank), "loadings")
+    return loadings
 
 
 def low_rank_fill(
@@ -83,33 +110,23 @@ def low_rank_fill(
     With ``hold_out``, a tenth of the cells is hidden from the fit and comes back as ``observed``
     beside its estimate. The baseline is the sensor's mean.
     """
-    cities = sensor_cities(read_table(spark, tables, "sensor_registry"))
-    slots = read_observed(spark, tables, metric, settings).join(cities, "sensor")
+    cities = sensor_cities(read_table(spark, tables, "sensor_registry")).distinct()
+    slots = read_observed(spark, tables, metric, settings)
     hidden = named(hidden=_HIDDEN if hold_out else "false")
-    slots = materialize(slots.select("city", "sensor", "slot", "observed", *hidden), "slots")
-    visible = slots.where("NOT hidden")
-    sensors = visible.groupBy("sensor", "city").agg(*named(
+    slots = materialize(slots.select("sensor", "slot", "observed", *hidden), "slots")
+    sensors = slots.where("NOT hidden").groupBy("sensor").agg(*named(
         baseline="avg(observed)",
         level=f"avg({to_scale('observed')})",
         first_slot="min(slot)",
         last_slot="max(slot)",
         cells="count(*)",
     ))
-    sensors = materialize(sensors.where(f"cells >= {settings.min_shared_slots}"), "sensors")
-    cells = visible.join(sensors.select("sensor", "level"), "sensor").select(
-        "city", "sensor", "slot", *named(anomaly=clamp(f"{to_scale('observed')} - level", _LARGEST_ANOMALY))
-    )
-    loadings, patterns, product = fit_patterns(cells, sensors, rank, sweeps)
-    wanted = (
-        each_slot(sensors.join(loadings, "sensor"), "first_slot", "last_slot", settings)
-        .join(slots.drop("city"), ["sensor", "slot"], "left")
-        .where("hidden IS NOT FALSE")
-    )
-    estimates = wanted.join(patterns, ["city", "slot"]).select(
-        "sensor",
-        *named(ts=slot_start(settings)),
-        "observed",
-        "baseline",
-        *named(predicted=from_scale(f"level + {product}")),
+    sensors = sensors.where(f"cells >= {settings.min_shared_slots}").join(cities, "sensor")
+    sensors = materialize(_with_period_slots(sensors, settings), "sensors")
+    series = materialize(_packed(slots, sensors), "series")
+    loadings = fit_loadings(series, sensors, rank, sweeps)
+    schema = "sensor bigint, slot bigint, observed double, baseline double, estimate double"
+    estimates = _per_tile(pattern_math.estimates, schema, series, sensors, loadings).select(
+        "sensor", *named(ts=slot_start(settings)), "observed", "baseline", *named(predicted=from_scale("estimate"))
     )
     return scored(estimates, output, "low_rank_fill")
