@@ -17,6 +17,7 @@ from sensorgrid.plans.profile_run import ProfileRun
 from sensorgrid.runtime import run_together, scratch_path, scratch_scope, store
 from sensorgrid.settings import CORE, DEFAULTS, EXTENDED, WINDOWS, FillSettings, IngestWindows
 from sensorgrid.sinks.reports import report
+from sensorgrid.sources.tables import sized_for
 
 
 def _window_batches(
@@ -28,7 +29,7 @@ def _window_batches(
         rows = store(run.fill_windows(run.window_slots(intake.readings)), result)
         return rows, run.write_windows(rows)
 
-    with scratch_scope(run.spark):
+    with scratch_scope(run.spark), sized_for(run.spark, run.tables, *run.feed_tables):
         # Half a window must never replace the file of a whole one, so the range grows to window borders.
         intake = run.take_in(start and run.windows.floor(start), end and run.windows.ceil(end), city, country)
         (rows, files), screened = run_together(run.spark, fill_and_write, intake.set_aside)
@@ -45,7 +46,7 @@ def _backfill(
         grid = run.fill_history(intake.readings)
         return store(publish(grid, run.settings, keep=["city", *state_columns(metrics)]), result)
 
-    with scratch_scope(run.spark):
+    with scratch_scope(run.spark), sized_for(run.spark, run.tables, *run.feed_tables):
         intake = run.take_in(start, end, city, country)
         rows, screened = run_together(run.spark, fill, intake.set_aside)
         _, cells = run_together(
