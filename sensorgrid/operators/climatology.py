@@ -14,6 +14,7 @@ from sensorgrid.operators.gaps import is_outage, medians_may_fill, never_measure
 from sensorgrid.operators.grid import has_value
 from sensorgrid.operators.provenance import CLIMATOLOGY, SENSOR_DOWN, gap_length
 from sensorgrid.operators.shape import for_each_metric, slot_start
+from sensorgrid.runtime import materialize
 from sensorgrid.settings import FillSettings
 
 
@@ -31,6 +32,20 @@ def wanting_medians(grid: DataFrame, settings: FillSettings) -> DataFrame:
     return grid.where(any_of(_wants_median(metric, settings) for metric in settings.metrics))
 
 
+def _in_hours_of(values: DataFrame, wanting: DataFrame, settings: FillSettings) -> DataFrame:
+    """The rows of ``values`` whose series and ``week_hour`` occur in ``wanting``.
+
+    The hours travel as one bitmap per series. That is small enough to broadcast for a very large fleet, so that
+    the other rows are dropped before any shuffle.
+    """
+    bit = "shiftleft(1L, week_hour & 63)"
+    words = {f"_hours_{word}": f"bit_or(IF(week_hour div 64 = {word}, {bit}, 0L))" for word in range(3)}
+    hours = wanting.groupBy(*settings.series_key).agg(*named(words))
+    is_wanted = f"bit_get(array({', '.join(words)})[shiftright(week_hour, 6)], week_hour & 63) = 1"
+    # Stored, its size is known before the join is planned.
+    return values.join(materialize(hours, "hours"), list(settings.series_key)).where(is_wanted).drop(*words)
+
+
 def hourly_medians(grid: DataFrame, settings: FillSettings, needed_by: DataFrame | None = None) -> DataFrame:
     """Per sensor and ``week_hour``: each metric's ``_median`` and the number of ``_slots`` behind it.
 
@@ -39,8 +54,7 @@ def hourly_medians(grid: DataFrame, settings: FillSettings, needed_by: DataFrame
     key = [*settings.series_key, "week_hour"]
     values = with_week_hour(grid.where(has_value(settings)), settings)
     if needed_by is not None:
-        wanting = wanting_medians(needed_by, settings)
-        values = values.join(with_week_hour(wanting, settings).select(*key).distinct(), key)
+        values = _in_hours_of(values, with_week_hour(wanting_medians(needed_by, settings), settings), settings)
     # For groups this small, a sorted list is three times as fast as the ``median`` aggregate.
     lists = values.groupBy(*key).agg(
         *named({metric: f"sort_array(collect_list({metric}))" for metric in settings.metrics})

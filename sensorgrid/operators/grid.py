@@ -91,8 +91,8 @@ def slot_totals(readings: DataFrame, settings: FillSettings = DEFAULTS, keep: Se
         totals[f"{name}_first"] = f"min(IF({name} IS NULL, NULL, {ranked}))"
     for metric in settings.metrics:
         totals |= {f"{metric}_sum": f"sum({metric})", f"{metric}_count": f"count({metric})"}
-    # Metadata makes this a sorting aggregate, which is quickest with the most varied key first.
-    return usable(readings, settings).groupBy("slot", *settings.series_key, *keep).agg(*named(totals))
+    # Metadata makes this a sorting aggregate. With the sensor first, like rows follow each other and compress well.
+    return usable(readings, settings).groupBy("sensor", "slot", *settings.scope, *keep).agg(*named(totals))
 
 
 def add_totals(totals: DataFrame, settings: FillSettings, **more: str) -> DataFrame:

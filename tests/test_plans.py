@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql.functions import spark_partition_id
 
 from sensorgrid import FillSettings, runtime
+from sensorgrid.operators.climatology import _in_hours_of
 from sensorgrid.operators.grid import interpolate
 from sensorgrid.operators.ordered import along, closing, following, highest_before, opening, previous, total_before
 from sensorgrid.sinks.keyed_table import KeyedTable
@@ -62,6 +63,18 @@ def test_readings_are_aggregated_before_their_first_shuffle(spark, odd, monkeypa
     assert "partial_sum(pm2_5" in below_first_shuffle
 
 
+def test_a_sensors_slots_follow_each_other_into_the_shuffle(spark, odd, monkeypatch):
+    plans = note_stored_plans(monkeypatch)
+    JOBS["fill_readings"](spark, odd.folder)
+    assert "Sort [sensor#" in plans[0].split("partial_sum(pm2_5")[1].splitlines()[1]
+
+
+def test_every_hour_of_the_week_can_be_asked_for_in_one_row_per_sensor(spark):
+    values = spark.range(3 * 168).selectExpr("id div 168 AS sensor", "int(id % 168) AS week_hour")
+    wanting = values.where("week_hour % 2 = sensor")
+    assert_rows(_in_hours_of(values, wanting.union(wanting), FillSettings()), collect(wanting))
+
+
 def test_a_long_history_is_scanned_once_for_its_grid(spark, odd, monkeypatch):
     plans = note_stored_plans(monkeypatch)
     result = JOBS["resample_grid"](spark, odd.folder, settings=FillSettings(block_slots=100))
