@@ -75,7 +75,9 @@ def noting_stages(spark):
 
     first = marker()
     yield stages
-    stages.extend(context.statusStore().lastStageAttempt(stage) for stage in range(first + 1, marker()))
+    # A long session soon forgets the stages that it skipped.
+    ran = filter(spark.sparkContext.statusTracker().getStageInfo, range(first + 1, marker()))
+    stages.extend(context.statusStore().lastStageAttempt(stage) for stage in ran)
 
 
 def _same(a, b):
