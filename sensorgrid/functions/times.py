@@ -16,6 +16,7 @@ _SECOND = rf"{_MINUTE}:[0-9]{{2}}(?:\.[0-9]+)?"
 _OFFSET = "(?:Z|[+-][0-9]{2}(?::?[0-9]{2})?)"
 _WALL_CLOCK = f"{_DATE} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}"
 OFFSET_TIME = _WALL_CLOCK + "[+-][0-9]{2}:[0-9]{2}"
+_TWO_DIGITS = f"split('{','.join(f'{number:02}' for number in range(60))}', ',')"
 _EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 
 
@@ -78,6 +79,13 @@ def utc_text(ts: str) -> str:
     return f"concat(replace({_wall_clock_text(f'unix_seconds({ts})')}, ' ', 'T'), 'Z')"
 
 
+def utc_minute_text(minutes: str) -> str:
+    """Like :func:`utc_text` for whole minutes from the epoch, at half the cost."""
+    date = f"string(date_from_unix_date(int(floor(({minutes}) / 1440D))))"
+    hour, minute = f"int(pmod({minutes}, 1440) div 60)", f"int(pmod({minutes}, 60))"
+    return f"concat({date}, 'T', {_TWO_DIGITS}[{hour}], ':', {_TWO_DIGITS}[{minute}], ':00Z')"
+
+
 def precise_utc_text(ts: str) -> str:
     """Like :func:`utc_text`, but with the fraction if there is one, so that it reads back as the same instant."""
     fraction = f"pmod(unix_micros({ts}), 1000000)"
@@ -103,9 +111,14 @@ def local_date(ts: str, zone: str) -> str:
     return f"date_from_unix_date(int(floor({_local_seconds(ts, zone)} / {DAY_SECONDS}D)))"
 
 
+def month_text(date: str) -> str:
+    """Like ``2025-08``."""
+    return f"left(string({date}), 7)"
+
+
 def local_month(ts: str, zone: str) -> str:
     """Like ``2025-08``."""
-    return f"left(string({local_date(ts, zone)}), 7)"
+    return month_text(local_date(ts, zone))
 
 
 def hour_of_day(ts: str, zone: str) -> str:

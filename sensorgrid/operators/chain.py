@@ -24,8 +24,8 @@ def stored_grid(
     With a registry, it also has each sensor's network and is ready for donor work.
     """
     networked = slots if registry is None else with_network(slots.drop("city"), registry, settings)
-    grid = interpolate(networked, settings).select("*", *named(has_hole=has_hole(settings, fill_unmeasured)))
-    return materialize(grid, "grid")
+    grid = interpolate(networked, settings, for_storing=True)
+    return materialize(grid.select("*", *named(has_hole=has_hole(settings, fill_unmeasured))), "grid")
 
 
 def fill_holes_from_donors(grid: DataFrame, settings: FillSettings, donors: DataFrame | None = None) -> DataFrame:

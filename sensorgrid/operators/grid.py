@@ -17,12 +17,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from sensorgrid.functions.numbers import finite, round_half_even
 from sensorgrid.functions.sql import columns, first_known, named
 from sensorgrid.functions.times import DAY_SECONDS, bucket, instant
+from sensorgrid.operators import line_math
 from sensorgrid.operators.ordered import (
     Look,
     along,
@@ -34,10 +37,14 @@ from sensorgrid.operators.ordered import (
     previous,
 )
 from sensorgrid.operators.provenance import INTERPOLATED, RAW, gap_state
+from sensorgrid.runtime import shipped
 from sensorgrid.settings import DEFAULTS, FillSettings
 
 HAS_KEY = "sensor IS NOT NULL AND ts IS NOT NULL"
 
+# Up to this many slots, handing a series to Python costs more than working on whole columns saves.
+_SHORT_SERIES = 1024
+
 
 def is_in_time_range(start: datetime | None, end: datetime | None, include_end: bool = False) -> str:
     """True for a row from ``start`` up to ``end``. A missing bound leaves that side open."""
@@ -190,13 +197,21 @@ def densify(slots: DataFrame, settings: FillSettings = DEFAULTS) -> DataFrame:
     return dense.withColumns(columns(own_values)).drop("stretch_first", "stretch_last")
 
 
-def interpolate(slots: DataFrame, settings: FillSettings = DEFAULTS, from_slot: str | None = None) -> DataFrame:
+def interpolate(
+    slots: DataFrame, settings: FillSettings = DEFAULTS, from_slot: str | None = None, for_storing: bool = False
+) -> DataFrame:
     """Tier 1: slot means to a working grid, with cells near a known value filled on a straight line.
 
     A cell with a known value on one side only takes that value. All cells are rounded to
     2 decimals. Other columns of ``slots`` pass on to the empty slots that follow them.
-    ``from_slot`` may name one of them: earlier slots then shape the lines, but get no rows.
+    ``from_slot`` may name one that is constant in a series: earlier slots then shape the lines, but get no rows.
+
+    A grid ``for_storing`` is needed whole, so Spark could neither prune it nor reuse its partitioning.
+    Series that fit a block are then worked out a column at a time, which gives the same cells for less work.
     """
+    passed = [name for name in slots.columns if name not in ("slot", "reading_count", *settings.metrics)]
+    if for_storing and settings.spans_at_most(settings.block_slots) and not settings.spans_at_most(_SHORT_SERIES):
+        return _interpolate_by_column(slots, passed, settings, from_slot)
     looks = _neighbour_looks(settings, inclusive=True)
     lines, on_line, cells = {}, {}, {}
     for metric in settings.metrics:
@@ -208,7 +223,6 @@ def interpolate(slots: DataFrame, settings: FillSettings = DEFAULTS, from_slot:
             metric: f"IF({unreached}, NULL, {round_half_even(f'{metric}_on_line', 2)})",
             f"{metric}_state": f"IF({unreached}, {in_gap}, IF(slot = {metric}_origin, {RAW}L, {INTERPOLATED}L))",
         }
-    passed = [name for name in slots.columns if name not in ("slot", "reading_count", *settings.metrics)]
     passed += ["first_slot", "last_slot"]
     stretches = _stretches(_with_known_slots(slots, settings), settings, **looks)
     if from_slot is not None:
@@ -218,6 +232,28 @@ def interpolate(slots: DataFrame, settings: FillSettings = DEFAULTS, from_slot:
     return dense.select("*", *named(on_line)).select(*passed, "slot", *named(cells))
 
 
+def _interpolate_by_column(
+    slots: DataFrame, passed: Sequence[str], settings: FillSettings, from_slot: str | None
+) -> DataFrame:
+    schema = slots.select(*passed).schema.toNullable().add("first_slot", "long").add("last_slot", "long")
+    schema.add("slot", "long")
+    for metric in settings.metrics:
+        schema.add(metric, "double").add(f"{metric}_state", "long")
+    compute = partial(
+        shipped(line_math.interpolate_series),
+        schema=to_arrow_schema(schema),
+        metrics=settings.metrics,
+        metadata=settings.metadata,
+        reach=settings.interpolation_slots,
+        whole_gaps_only=settings.whole_gaps_only,
+        from_slot=from_slot,
+        states=(RAW, INTERPOLATED),
+    )
+    series = slots.select(*passed, "slot", *settings.metrics).groupBy(*settings.series_key)
+    grid = series.applyInArrow(lambda occupied: compute(occupied), schema)
+    return grid.withColumns(columns({metric: round_half_even(metric, 2) for metric in settings.metrics}))
+
+
 def _line(metric: str, settings: FillSettings) -> dict[str, str]:
     """The line through a metric's known neighbours, and the slots between them that it must not fill.
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 
 from sensorgrid.functions.numbers import finite, whole_number
 from sensorgrid.functions.sql import any_of, named
-from sensorgrid.functions.times import bucket_start, parse_instant, utc_text
+from sensorgrid.functions.times import bucket_start, parse_instant, utc_minute_text
 from sensorgrid.operators.provenance import row_label
 from sensorgrid.settings import METADATA_TYPES, FillSettings
 
@@ -73,8 +73,8 @@ def run_columns(first: str, last: str, settings: FillSettings) -> list[Column]:
 
 def publish(grid: DataFrame, settings: FillSettings, keep: Sequence[str] = ()) -> DataFrame:
     """A working grid in the published layout: time, metadata, metrics, label and UTC text."""
-    ts = slot_start(settings)
-    labelled = grid.select("*", *named(ts=ts, data_source=row_label(settings.metrics), timestamp_utc=utc_text(ts)))
+    ts, text = slot_start(settings), utc_minute_text(f"slot * {settings.slot_minutes}L")
+    labelled = grid.select("*", *named(ts=ts, data_source=row_label(settings.metrics), timestamp_utc=text))
     return conform(labelled, grid_types(settings.metrics), keep)
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sensorgrid.functions.names import batch_file_name, monthly_file_name
 from sensorgrid.functions.sql import computed_once, count_true, named
-from sensorgrid.functions.times import HOUR_SECONDS, WEEK_SECONDS, bucket, micros_between
+from sensorgrid.functions.times import HOUR_SECONDS, WEEK_SECONDS, bucket, local_date, micros_between, month_text
 from sensorgrid.operators.chain import fill_gaps
 from sensorgrid.operators.grid import HAS_KEY, in_time_range
 from sensorgrid.operators.merge import SLOT_KEY, newest_rows
@@ -20,7 +20,7 @@ from sensorgrid.operators.networks import sensor_cities
 from sensorgrid.operators.ordered import along, each_between_in_strides, following
 from sensorgrid.operators.shape import grid_types
 from sensorgrid.plans.filling import fill_readings
-from sensorgrid.runtime import materialize, output_folder, read_stored, run_together
+from sensorgrid.runtime import materialize, output_folder, run_together
 from sensorgrid.settings import CORE, DEFAULTS, WINDOWS, FillSettings, IngestWindows, profile_named
 from sensorgrid.sinks import csv_files
 from sensorgrid.sinks.archive import (
@@ -28,11 +28,12 @@ from sensorgrid.sinks.archive import (
     MergedArchive,
     append_by_month,
     archive_table,
+    read_by_month,
     seed_by_month,
     with_month,
 )
 from sensorgrid.sources.inputs import readings_and_registry
-from sensorgrid.sources.tables import read_table
+from sensorgrid.sources.tables import read_table, sized_for
 
 
 def _merge_new_rows(
@@ -158,18 +159,21 @@ def append_sensor_months(
     types = grid_types(settings.metrics)
 
     def count_by_month(rows: DataFrame, name: str) -> DataFrame:
-        return with_month(rows, settings.zone).groupBy(*SENSOR_MONTH).agg(*named({name: "count(*)"}))
+        # A month is spelled out once per sensor, not once per row.
+        months = rows.groupBy("sensor", *named(month=f"trunc({local_date('ts', settings.zone)}, 'month')")).count()
+        return months.groupBy("sensor", *named(local_month=month_text("month"))).agg(*named({name: "sum(count)"}))
 
     def count_old_rows() -> DataFrame:
         old = read_table(spark, tables, "slot_archive")
         if not seed_by_month(old, path, list(types), settings.zone):
-            old = read_stored(spark, path, types)
+            old = read_by_month(spark, path, types)
         return materialize(count_by_month(old, "rows_before"), "counts")
 
-    before, filled = run_together(spark, count_old_rows, lambda: fill_readings(spark, tables, settings=settings))
-    append_by_month(filled, path, list(types), settings.zone)
+    with sized_for(spark, tables, "readings", "slot_archive"):
+        before, filled = run_together(spark, count_old_rows, lambda: fill_readings(spark, tables, settings=settings))
+        append_by_month(filled, path, list(types), settings.zone)
     counts = (
-        count_by_month(read_stored(spark, path, types), "rows_after")
+        count_by_month(read_by_month(spark, path, types), "rows_after")
         .join(before, SENSOR_MONTH, "left")
         .join(count_by_month(filled, "rows_added"), SENSOR_MONTH, "left")
         .fillna(0)

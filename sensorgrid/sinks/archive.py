@@ -11,7 +11,7 @@ from sensorgrid.functions.sql import named, quoted
 from sensorgrid.functions.times import local_date, local_month
 from sensorgrid.operators.merge import SLOT_KEY, merge_archive
 from sensorgrid.operators.shape import grid_types
-from sensorgrid.runtime import exists, materialize, qualified
+from sensorgrid.runtime import exists, materialize, qualified, read_stored
 from sensorgrid.settings import DEFAULTS, FillSettings
 from sensorgrid.sinks.file_tasks import read_text, write_text
 from sensorgrid.sinks.keyed_table import KeyedTable, sensor_shard
@@ -126,7 +126,8 @@ def seed_by_month(lines: DataFrame, path: str, content: Sequence[str], zone: str
         return False
     lines = with_month(lines, zone)
     parts = lines.groupBy(*SENSOR_MONTH).agg(*named(parts=f"ceil(count(*) / {ROWS_PER_FILE})"))
-    lines = lines.join(parts.where("parts > 1"), SENSOR_MONTH, "left")
+    # Stored, the crowded months are known to be few before the lines are shuffled to meet them.
+    lines = lines.join(materialize(parts.where("parts > 1"), "crowded"), SENSOR_MONTH, "left")
     _write_by_month(lines, path, content, "seed", part="pmod(xxhash64(line_id), coalesce(parts, 1))")
     write_text(qualified(spark, path), _SEEDED, "")
     return True
@@ -134,13 +135,20 @@ def seed_by_month(lines: DataFrame, path: str, content: Sequence[str], zone: str
 
 def append_by_month(grid: DataFrame, path: str, content: Sequence[str], zone: str) -> None:
     """Adds a time-ordered file to the folder of each sensor month. Nothing that is there is read or rewritten."""
-    _write_by_month(with_month(grid, zone), path, content, uuid.uuid4().hex, part="0")
+    _write_by_month(with_month(grid, zone), path, content, uuid.uuid4().hex, part="0", in_runs=True)
 
 
-def _write_by_month(rows: DataFrame, path: str, content: Sequence[str], stem: str, part: str) -> None:
+def read_by_month(spark: SparkSession, path: str, types: Mapping[str, str]) -> DataFrame:
+    """All rows of an append-only archive. Its files hold all columns, so no folder's name has to be parsed."""
+    return read_stored(spark, path, types, recursiveFileLookup=True)
+
+
+def _write_by_month(
+    rows: DataFrame, path: str, content: Sequence[str], stem: str, part: str, in_runs: bool = False
+) -> None:
     folders = ", ".join(folder_name(name, f"_{name}") for name in SENSOR_MONTH)
     layout = FileLayout(
         key={"_sensor": "sensor", "_local_month": "local_month", "_part": part},
         path=f"concat_ws('/', {folders}, format_string('{stem}-%d.parquet', _part))",
     )
-    write_named(rows, path, layout, content, order=["ts"])
+    write_named(rows, path, layout, content, order=["ts"], in_runs=in_runs)

@@ -10,7 +10,7 @@ straggler can never put an old version over a newer one.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -70,6 +70,16 @@ def in_file_order(
     return arranged.select(*named(_new_file=f"IF(_place = 1, {file}, NULL)"), "_is_row", *content)
 
 
+def _packed(rows: DataFrame, layout: FileLayout, content: Sequence[str]) -> tuple[DataFrame, FileLayout, list[str]]:
+    """The same arguments, with each long run of rows for one file packed into a single row."""
+    pack, key = shipped(file_tasks.pack_runs), list(layout.key)
+    keyed = rows.select(*named({f"_run{name}": value for name, value in layout.key.items()}), *content)
+    run = keyed.columns[: len(key)]
+    schema = keyed.schema.toNullable().add(file_tasks.FOLLOWERS, "binary")
+    packed = keyed.mapInArrow(lambda batches: pack(batches, run), schema)
+    return packed, replace(layout, key=dict(zip(key, run))), [*content, file_tasks.FOLLOWERS]
+
+
 def write_named(
     rows: DataFrame,
     root: str,
@@ -78,19 +88,28 @@ def write_named(
     order: Sequence[str],
     header: str | None = None,
     emptied: DataFrame | None = None,
+    in_runs: bool = False,
 ) -> int:
     """Writes each row to its file under ``root`` and returns the number of files.
 
     Args:
         content: The columns to write.
-        order: The order of the rows within a file.
+        order: The order of the rows within a file. With ``in_runs``, it may only name columns of ``content``.
         header: If given, files are this text followed by that of the one content column. Otherwise Parquet.
         emptied: The keys of further files, which are written even if no row is left for them.
+        in_runs: Says that a file's rows mostly follow each other, and that a task can hold one file.
+            Spark then shuffles and sorts whole runs rather than rows. Any order of rows gives the same files.
     """
     spark = rows.sparkSession
     stage, commit, location = shipped(file_tasks.stage_files), file_tasks.commit_files, qualified(spark, root)
+    if in_runs:
+        rows, layout, content = _packed(rows, layout, content)
     labelled = in_file_order(rows, layout, content, order, emptied)
-    staged = labelled.mapInArrow(lambda batches: stage(batches, location, header), "hidden string, path string")
+    flat = labelled.select(*named(_path="_new_file.path", _full_name="_new_file.full_name"), "_is_row", *content)
+    nested, unpack_by = file_tasks.with_new_file, order if in_runs else None
+    staged = flat.mapInArrow(
+        lambda batches: stage(nested(batches), location, header, unpack_by), "hidden string, path string"
+    )
     # The rows may come from the very files that they replace. Then no lost executor may have them computed again.
     staged = materialize(staged, "staged") if exists(spark, root) else staged.repartition("path")
     per_task = staged.mapInArrow(lambda batches: commit(batches, location), "files bigint")

@@ -70,5 +70,6 @@ def sized_for(spark: SparkSession, tables: str, *names: str) -> Iterator[None]:
     """Inside the block, the number of tasks follows the size of these tables, so that a task's memory does not."""
     share = min(_TASK_BYTES_OF_BODIES if "body string" in SCHEMAS[name] else _TASK_BYTES for name in names)
     size = sum(bytes_under(spark, f"{tables}/{name}.parquet") for name in names)
-    with bounded_tasks(spark, math.ceil(size / share), shuffled_bytes=8 * share, scanned_bytes=_TASK_BYTES):
+    shuffled = min(8 * share, _TASK_BYTES)
+    with bounded_tasks(spark, math.ceil(size / share), shuffled_bytes=shuffled, scanned_bytes=_TASK_BYTES):
         yield
