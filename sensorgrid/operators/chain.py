@@ -40,6 +40,13 @@ def with_holes_replaced(grid: DataFrame, holed: DataFrame) -> DataFrame:
     return grid.where("NOT has_hole").unionByName(holed)
 
 
+def with_outages_marked(grid: DataFrame, holed: DataFrame, settings: FillSettings) -> DataFrame:
+    """Tier 4 on the rows of :func:`with_holes_replaced`. A complete row can only be down for an unmeasured metric."""
+    if settings.skip_unmeasured:
+        return with_holes_replaced(grid, mark_outages(holed, settings))
+    return mark_outages(with_holes_replaced(grid, holed), settings)
+
+
 def fill_slots(
     slots: DataFrame,
     registry: DataFrame | None,
@@ -68,7 +75,7 @@ def fill_slots(
     holed = fill_holes_from_donors(grid, settings, donors) if use_donors else grid.where("has_hole")
     if medians is None:
         medians = hourly_medians(with_holes_replaced(grid, holed), settings, needed_by=holed)
-    return mark_outages(with_holes_replaced(grid, fill_from_medians(holed, medians, settings)), settings)
+    return with_outages_marked(grid, fill_from_medians(holed, medians, settings), settings)
 
 
 def fill_grid(readings: DataFrame, registry: DataFrame | None, settings: FillSettings = DEFAULTS) -> DataFrame:

@@ -61,24 +61,28 @@ class KeyedTable:
         paths = existing_paths(names, self.path) if self.exists() else []
         return self.spark.read.schema(self.schema).parquet(*paths) if paths else no_rows(self.spark, self.types)
 
-    def replace(self, rows: DataFrame, also_beside: DataFrame | None = None) -> None:
+    def replace(self, rows: DataFrame, also_beside: DataFrame | None = None, in_runs: bool = False) -> None:
         """Makes ``rows`` the whole content of their files, and of those that ``also_beside`` would fall in."""
         emptied = None if also_beside is None else self._layout.files_of(also_beside)
-        write_named(self._typed(rows), self.path, self._layout, list(self.types), self.key, emptied=emptied)
+        rows = self._typed(rows)
+        write_named(rows, self.path, self._layout, list(self.types), self.key, emptied=emptied, in_runs=in_runs)
 
-    def upsert(self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame] | None = None) -> None:
+    def upsert(
+        self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame] | None = None, in_runs: bool = False
+    ) -> None:
         """Adds rows, one per key.
 
         ``combine(stored, new)`` gives the touched files' new content. By default a new row
-        replaces the stored one of its key.
+        replaces the stored one of its key. ``in_runs`` says that the new rows of a file mostly follow each other.
         """
         rows = self._typed(rows)
         if not self.exists():
-            self.replace(rows)
+            self.replace(rows, in_runs=in_runs)
             return
         with scratch_scope(self.spark):
             rows = materialize(rows, "new")
-            self.replace((combine or self._prefer_new)(self.read_beside(rows), rows))
+            merged = (combine or self._prefer_new)(self.read_beside(rows), rows)
+            self.replace(merged, in_runs=in_runs and combine is None)
 
     def _prefer_new(self, stored: DataFrame, new: DataFrame) -> DataFrame:
         return stored.join(new, list(self.key), "left_anti").unionByName(new)

@@ -9,9 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sensorgrid.functions.sql import any_of, named
+from sensorgrid.functions.sql import named
 from sensorgrid.operators import climatology, donors
-from sensorgrid.operators.chain import with_holes_replaced
+from sensorgrid.operators.chain import with_outages_marked
 from sensorgrid.operators.gaps import donors_may_fill, has_hole, list_gaps
 from sensorgrid.operators.grid import interpolate, means_of, slot_totals
 from sensorgrid.operators.merge import SLOT_KEY
@@ -60,16 +60,15 @@ class _StandIns:
         days = self._days_of_touched_networks(totals)
         plan = materialize(self._plan(days, totals), "plan")
         grid = self._interpolated(days, plan)
-        revised = grid.where("era > settled_era")
+        revised = grid.where(f"slot >= from_slot + {self._settling}")
         holed, _ = run_together(
             self._spark,
             lambda: self._donor_filled(grid, revised, plan),
             lambda: self._medians.upsert(climatology.hourly_medians(revised, self._by_era)),
         )
         holed = climatology.fill_from_medians(holed, self._usual_values(holed), self._by_era)
-        filled = climatology.mark_outages(with_holes_replaced(revised, holed), settings)
-        is_open = any_of(f"slot > {metric}_newest" for metric in settings.metrics)
-        marked = filled.select("*", *named(is_open=f"{is_open} IS TRUE", revision="1"))
+        filled = with_outages_marked(revised, holed, settings)
+        marked = filled.select("*", *named(is_open="(slot > open_after) IS TRUE", revision="1"))
         return publish(marked, settings, keep=["is_open", "revision"])
 
     def _era(self, slot: str) -> str:
@@ -124,11 +123,14 @@ class _StandIns:
         # An empty slot at the network's newest time draws a silent sensor's grid up to it.
         clock = plan.where(f"{ANY_READING}_newest < now").selectExpr("sensor", "now AS slot")
         slots = means_of(self._slots.totals_of(loaded), settings).unionByName(clock, allowMissingColumns=True)
-        notes = with_network(plan.select("sensor", "from_slot", "settled_era", *newest), self._registry, settings)
+        # Every row of the grid repeats these, so they are few: a row is open once any channel's values have ended.
+        notes = plan.select("sensor", "from_slot", *named(open_after=f"array_min(array({', '.join(newest)}))"))
+        notes = with_network(notes, self._registry, settings)
         span = plan.selectExpr(f"coalesce(max(now - from_slot), 0) + {len(anchors) * self._slots.day_slots}").first()[0]
         bounded = settings.but(scope_minutes=span * settings.slot_minutes)
-        grid = interpolate(slots.join(notes, "sensor"), bounded, from_slot="from_slot")
-        return materialize(grid.select("*", *named(era=self._era("slot"), has_hole=has_hole(settings))), "grid")
+        grid = interpolate(slots.join(notes, "sensor"), bounded, from_slot="from_slot", for_storing=True)
+        grid = materialize(grid.select("*", *named(has_hole=has_hole(settings))), "grid")
+        return grid.select("*", *named(era=self._era("slot")))
 
     def _donor_filled(self, grid: DataFrame, revised: DataFrame, plan: DataFrame) -> DataFrame:
         """Tier 2 on the revised rows that have a hole, with each era's correlations as they stand at its end."""
@@ -195,7 +197,7 @@ def stream_provisional_fill(
 
         def revise() -> None:
             totals = materialize(slot_totals(judged.where("reason IS NULL"), settings), "totals")
-            grid.upsert(stand_ins.revise(totals, batch_id), _with_revisions)
+            grid.upsert(stand_ins.revise(totals, batch_id), _with_revisions, in_runs=True)
 
         run_together(spark, revise, lambda: set_readings_aside(judged, folder, batch_id))
 
