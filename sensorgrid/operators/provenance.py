@@ -15,6 +15,9 @@ OUTCOMES = ("unfilled", "interpolated", "raw", "spatial", "climatology", "sensor
 # The values of ``data_source``.
 ROW_LABELS = ("raw", "interpolated", "spatial", "climatology", "sensor_down")
 
+# The column that says how many of a row's cells have each outcome, in this many bits for each.
+TALLY, _TALLY_BITS = "outcome_tally", 10
+
 
 def state_columns(metrics: Sequence[str]) -> list[str]:
     return [f"{metric}_state" for metric in metrics]
@@ -60,10 +63,19 @@ def row_label(metrics: Sequence[str]) -> str:
     return f"{text_array(('sensor_down', *OUTCOMES[1:]))}[int({deciding})]"
 
 
+def with_tally(grid: DataFrame, metrics: Sequence[str]) -> DataFrame:
+    """Adds ``TALLY`` for up to 1,023 metrics. It is far cheaper to store than a state for each."""
+    tally = " + ".join(f"shiftleft(1L, {_TALLY_BITS} * {outcome(metric)})" for metric in metrics)
+    return grid.select("*", *named({TALLY: tally}))
+
+
 def count_outcomes(grid: DataFrame, metrics: Sequence[str]) -> dict[str, int]:
-    """How many cells of a working grid have each outcome."""
-    counts = {
-        name: f"coalesce(sum({count_true(f'{outcome(metric)} = {code}' for metric in metrics)}), 0)"
-        for code, name in enumerate(OUTCOMES)
-    }
+    """How many cells have each outcome, in a working grid or in rows that have kept its ``TALLY``."""
+
+    def in_row(code: int) -> str:
+        if TALLY in grid.columns:
+            return f"shiftright({TALLY}, {_TALLY_BITS * code}) & {2**_TALLY_BITS - 1}"
+        return count_true(f"{outcome(metric)} = {code}" for metric in metrics)
+
+    counts = {name: f"coalesce(sum({in_row(code)}), 0)" for code, name in enumerate(OUTCOMES)}
     return grid.agg(*named(counts)).first().asDict()

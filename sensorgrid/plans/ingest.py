@@ -11,7 +11,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sensorgrid.operators.provenance import count_outcomes, state_columns
+from sensorgrid.operators.provenance import TALLY, count_outcomes, with_tally
 from sensorgrid.operators.shape import grid_types, publish
 from sensorgrid.plans.profile_run import ProfileRun
 from sensorgrid.runtime import run_together, scratch_path, scratch_scope, store
@@ -43,15 +43,15 @@ def _backfill(
     result, metrics = scratch_path(run.spark, "history"), run.profile.metrics
 
     def fill() -> DataFrame:
-        grid = run.fill_history(intake.readings)
-        return store(publish(grid, run.settings, keep=["city", *state_columns(metrics)]), result)
+        grid = with_tally(run.fill_history(intake.readings), metrics)
+        return store(publish(grid, run.settings, keep=["city", TALLY]), result)
 
     with scratch_scope(run.spark), sized_for(run.spark, run.tables, *run.feed_tables):
         intake = run.take_in(start, end, city, country)
         rows, screened = run_together(run.spark, fill, intake.set_aside)
         _, cells = run_together(
             run.spark,
-            lambda: run.archive.upsert(rows.selectExpr("*", "NULL AS batch_number")),
+            lambda: run.archive.upsert(rows.selectExpr("*", "NULL AS batch_number"), in_runs=True),
             lambda: count_outcomes(rows, metrics),
         )
     report(run.spark, run.folder, "backfill", input=screened, cells=cells)
